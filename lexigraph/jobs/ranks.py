@@ -1,6 +1,8 @@
 """The PageRank job, its stages on their own, and a run that stores every iteration."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from lexigraph.operators.links.adjacency import node_count
 from lexigraph.operators.links.flow import DAMPING, ITERATIONS, require_damping, require_iterations
@@ -60,57 +62,43 @@ def sort_state(
     write_ranked(with_scan_order(rows), ranked_folder)
 
 
-class StoredRun:
-    """A PageRank run that lives in a folder, so that any later process can carry it on.
+def seed_run(
+    spark: SparkSession, adjacency: Paths, run_folder: str, damping: float = DAMPING
+) -> int:
+    """Start a stored run with every line at rank 1, and return the line count N.
 
-    ``state-00000`` is the seed and ``state-0000k`` the state after k iterations. Each is stored
-    with N and the damping factor, and counts only once it has been written to the end.
+    The run folder holds ``state-00000``, the seed, and later ``state-0000k``, the state after k
+    iterations. Each is stored with N and the damping factor, and counts only once it is complete.
     """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self._states = FolderSeries(spark, folder, "state")
-
-    def iterations_done(self) -> int | None:
-        """The number of the last complete state, or ``None`` before the seed is stored."""
-        latest = self._states.latest()
-        return latest[0] if latest else None
-
-    def seed(self, adjacency: Paths, damping: float = DAMPING) -> int:
-        """Store the first state, with every line at rank 1, and return the line count N."""
-        require_damping(damping)
-        if self.iterations_done() is not None:
-            raise FileExistsError(f"a run already exists in {self._states.root}")
-        lines = read_adjacency(self.spark, adjacency)
-        n_nodes = node_count(lines)
-        self._store(0, init_ranks(lines), n_nodes=n_nodes, damping=damping)
-        return n_nodes
-
-    def advance_to(self, iterations: int = ITERATIONS) -> None:
-        """Run and store the iterations that are still missing, from what is stored alone."""
-        done, path = self._latest()
-        if done > iterations:
-            raise ValueError(f"the run is already past iteration {iterations}, at {done}")
-        formula = self._states.note(path)
-        for number in range(done + 1, iterations + 1):
-            state = pagerank_step(read_rank_state(self.spark, path), **formula)
-            path = self._store(number, state, **formula)
-
-    def state_folder(self) -> str:
-        """The folder of the last complete state."""
-        return self._latest()[1]
-
-    def state(self) -> DataFrame:
-        """``(page, rank, links)``: the last complete state."""
-        return read_rank_state(self.spark, self.state_folder())
-
-    def _latest(self) -> tuple[int, str]:
-        latest = self._states.latest()
-        if latest is None:
-            raise FileNotFoundError(f"no complete rank state in {self._states.root}")
-        return latest
-
-    def _store(self, number: int, state: DataFrame, n_nodes: int, damping: float) -> str:
-        return self._states.add(
-            number, lambda path: write_rank_state(state, path), n_nodes=n_nodes, damping=damping
-        )
+    require_damping(damping)
+    states = _states(spark, run_folder)
+    if states.latest() is not None:
+        raise FileExistsError(f"a run already exists in {run_folder}")
+    lines = read_adjacency(spark, adjacency)
+    n_nodes = node_count(lines)
+    states.add(0, partial(write_rank_state, init_ranks(lines)), n_nodes=n_nodes, damping=damping)
+    return n_nodes
+
+
+def resume_run(spark: SparkSession, run_folder: str, iterations: int = ITERATIONS) -> None:
+    """Run and store the iterations that a run still lacks, from what is in its folder alone."""
+    done, path = last_state(spark, run_folder)
+    if done > iterations:
+        raise ValueError(f"the run is already past iteration {iterations}, at {done}")
+    states = _states(spark, run_folder)
+    formula = states.note(path)
+    for number in range(done + 1, iterations + 1):
+        state = pagerank_step(read_rank_state(spark, path), **formula)
+        path = states.add(number, partial(write_rank_state, state), **formula)
+
+
+def last_state(spark: SparkSession, run_folder: str) -> tuple[int, str]:
+    """How many iterations a stored run has completed, and the folder of that state."""
+    latest = _states(spark, run_folder).latest()
+    if latest is None:
+        raise FileNotFoundError(f"no complete rank state in {run_folder}")
+    return latest
+
+
+def _states(spark: SparkSession, run_folder: str) -> FolderSeries:
+    return FolderSeries(spark, run_folder, "state")

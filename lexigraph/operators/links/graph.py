@@ -55,6 +55,10 @@ class Graph:
         """Add the columns of a table with one row per ``page`` to the nodes, null where absent."""
         return replace(self, nodes=checkpoint(self.nodes.join(values, "page", "left")))
 
+    def with_stored_edges(self) -> "Graph":
+        """The same graph with its edges checkpointed, for jobs that read them more than once."""
+        return replace(self, edges=checkpoint(self.edges.select("src", "dst", "weight")))
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Every page, with the other columns of its row in a table with one row per ``id``."""
         return self.nodes.select("id", "page").join(rows, "id", "left")

@@ -1,6 +1,6 @@
 """Many-to-one joins that stay even when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +68,11 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key columns must have the
     same types on both sides. ``rows`` is read a second time to count its keys, unless ``sizes``
-    gives an upper bound ``count`` by some or all of the key columns.
+    gives an upper bound ``count`` by some or all of the key columns. The keys of a stream cannot
+    be counted ahead, so it gets a plain join, whose skew is bounded by the size of a batch.
     """
+    if rows.isStreaming:
+        return rows.join(lookup, list(keys), how)
     if sizes is None:
         sizes = rows.groupBy(*keys).count()
     counted = [key for key in keys if key in sizes.columns]
@@ -78,19 +81,25 @@ def salted_join(
     return spread.join(with_every_salt(lookup, counted, hot), [*keys, SALT], how).drop(SALT)
 
 
+def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:
+    """The join for lookups no larger than this one: a broadcast if it fits, else ``salted_join``.
+
+    Measuring computes ``lookup``, so pass a stored table or a checkpoint.
+    """
+    return _broadcast_join if fits_broadcast(lookup) else salted_join
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast ``lookup`` if it measures small enough, and otherwise use ``salted_join``.
+    """Measure ``lookup`` and join it to the rows in the way that its size allows."""
+    return join_for(lookup)(rows, lookup, keys, how)
 
-    Measuring computes ``lookup``, so pass a stored table or a checkpoint. The keys of a stream
-    cannot be counted ahead; beyond the broadcast size it gets a plain join for each batch.
-    """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+
+def _broadcast_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    return rows.join(F.broadcast(lookup), list(keys), how)
 
 
 def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

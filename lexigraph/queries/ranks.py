@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import spaced
-from lexigraph.jobs.ranks import StoredRun, advance_state, run_pagerank, sort_state
+from lexigraph.jobs.ranks import (
+    advance_state,
+    last_state,
+    resume_run,
+    run_pagerank,
+    seed_run,
+    sort_state,
+)
 from lexigraph.operators.links import personalised, rank_reports, rank_variants, weighted_ranks
 from lexigraph.operators.links.pagerank import page_ranks
 from lexigraph.operators.links.rank_reports import best_ranks
@@ -15,8 +22,6 @@ from lexigraph.sources.link_files import parse_rank_state, read_rank_state
 from lexigraph.sources.ranked_files import RANKED_PAGES, read_ranked, read_ranked_with_positions
 from lexigraph.sources.tables import Tables
 
-_FIRST_LEG = 4
-
 
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """The whole PageRank job, from adjacency files to the ranking that it writes."""
@@ -28,16 +33,16 @@ def pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def seed_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     """The preparing stage alone: the first stored state, and the line count that goes with it."""
     adjacency, work = _export(spark, folder, "adjacency_lines")
-    run = StoredRun(spark, f"{work}/run")
-    n_nodes = F.lit(run.seed(adjacency)).cast("long")
-    return run.state().select("page", "rank", spaced("links"), n_nodes.alias("n_nodes"))
+    n_nodes = seed_run(spark, adjacency, f"{work}/run")
+    _, seed = last_state(spark, f"{work}/run")
+    return _stored_state(spark, seed).withColumn("n_nodes", F.lit(n_nodes).cast("long"))
 
 
 def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
     """One iteration alone: the state that follows the stored one."""
     state, work = _export(spark, folder, "rank_state_lines")
     advance_state(spark, state, f"{work}/next", quarantine=f"{work}/quarantine")
-    return read_rank_state(spark, f"{work}/next").select("page", "rank", spaced("links"))
+    return _stored_state(spark, f"{work}/next")
 
 
 def sort_rank_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,12 +55,11 @@ def sort_rank_state(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The last state of a run that stops after four iterations and is finished from its folder."""
     adjacency, work = _export(spark, folder, "adjacency_lines")
-    first_start = StoredRun(spark, f"{work}/run")
-    first_start.seed(adjacency)
-    first_start.advance_to(_FIRST_LEG)
-    second_start = StoredRun(spark, f"{work}/run")
-    second_start.advance_to()
-    return second_start.state().select("page", "rank", spaced("links"))
+    seed_run(spark, adjacency, f"{work}/run")
+    resume_run(spark, f"{work}/run", iterations=4)
+    resume_run(spark, f"{work}/run")
+    _, final = last_state(spark, f"{work}/run")
+    return _stored_state(spark, final)
 
 
 def rank_state_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,3 +151,7 @@ def _export(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
     """Write a table of lines as text files in a new work folder; return them and that folder."""
     work = work_folder(spark, "ranks")
     return export_lines(Tables(spark, folder).read(table), "line", f"{work}/input"), work
+
+
+def _stored_state(spark: SparkSession, path: str) -> DataFrame:
+    return read_rank_state(spark, path).select("page", "rank", spaced("links"))
