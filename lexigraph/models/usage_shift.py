@@ -19,7 +19,7 @@ def word_vectors(
 ) -> DataFrame:
     """Sparse vectors for the words that occur ``min_count`` times in each corpus.
 
-    One row per ``word`` and ``context``, a neighbour that is such a word too. ``n_left`` and
+    One row per ``word`` and ``context``, another such word that stands next to it. ``n_left`` and
     ``n_right`` say how often the two stand together, and ``chance_left`` and ``chance_right`` how
     often they would by chance. Equal lines count once, so boilerplate does not pass for usage.
     """
@@ -27,7 +27,8 @@ def word_vectors(
     lines = checkpoint(lines.drop("copies"))
     counts = side_counts(lines.select("side", F.explode("words").alias("word")))
     frequent = checkpoint(counts.where(F.least("n_left", "n_right") >= min_count).select("word"))
-    pairs = side_counts(neighbours(lines), ["first_word", "second_word"])
+    pairs = neighbours(lines).where(F.col("first_word") != F.col("second_word"))
+    pairs = side_counts(pairs, ["first_word", "second_word"])
     for end in ("first_word", "second_word"):
         pairs = lookup_join(pairs, frequent.toDF(end), [end], "left_semi")
     both_ways = F.stack(F.lit(2), "first_word", "second_word", "second_word", "first_word")
