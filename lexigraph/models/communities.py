@@ -4,14 +4,15 @@ Links count once and in both directions. Pages move to the neighbouring communit
 modularity most; then each community becomes one node and the moves start again.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.numbers import comparable
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.pagerank import graph_ranks
-from lexigraph.operators.links.passes import LinkTable, reverse, with_own_edges
-from lexigraph.plans.layout import fixed_layout
+from lexigraph.operators.links.passes import held_links, reverse, with_own_edges
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import join_for, lookup_join
 
@@ -24,6 +25,8 @@ MOVING_PERCENT = 70
 # A level is done once the nodes that would still move hold less than this share of the links.
 RESTLESS_SHARE = 0.02
 
+_TIE_MARGIN = 1e-6
+
 
 def communities(adjacency: DataFrame, resolution: float = 1.0) -> DataFrame:
     """``(page, community, n_pages, best_page, best_rank)`` for every page.
@@ -53,63 +56,62 @@ def _louvain(links: DataFrame, resolution: float) -> DataFrame:
     """``(id, group)`` for both ends of all ``(src, dst, weight)`` links."""
     edges = links.union(reverse(links))
     penalty = resolution / max(2 * links.count(), 1)
-    groups, settled = _move_nodes(edges, penalty)
-    members = groups
-    for _ in range(MAX_LEVELS - 1):
+    levels = []
+    while True:
+        groups, sweeps = _move_nodes(edges, penalty)
+        levels.append(groups)
+        if sweeps == 1 or len(levels) == MAX_LEVELS:
+            return reduce(_regroup, reversed(levels))
         edges = _between(edges, groups)
-        groups, settled = _move_nodes(edges, penalty)
-        members = lookup_join(members, groups.toDF("group", "merged"), ["group"])
-        members = checkpoint(members.select("id", F.col("merged").alias("group")))
-        if settled:
-            break
-    return members
+
+
+def _regroup(above: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes of one level, in the groups that their groups joined on the level above."""
+    merged = lookup_join(groups, above.toDF("group", "merged"), ["group"])
+    return checkpoint(merged.select("id", F.col("merged").alias("group")))
 
 
 def _between(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges between groups. Those inside a group become one edge to itself."""
+    join = join_for(groups)
     for end in ("src", "dst"):
-        edges = lookup_join(edges, groups.toDF(end, "group"), [end])
+        edges = join(edges, groups.toDF(end, "group"), [end])
         edges = edges.withColumn(end, F.col("group")).drop("group")
     return checkpoint(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(edges: DataFrame, penalty: float) -> tuple[DataFrame, bool]:
-    """``(id, group)`` after the sweeps of one level, and whether the nodes came to rest."""
-    degree = F.col("degree")
-    nodes = edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-    state = checkpoint(nodes.withColumns({"group": F.col("id"), "sweep": F.lit(0)}))
-    join_volumes = join_for(state.select("id", "degree"))
-    routes = with_own_edges(edges.where(F.col("src") != F.col("dst")), state)
-    routes = checkpoint(join_volumes(routes, state.select(F.col("id").alias("dst"), degree), ["dst"]))
+def _move_nodes(edges: DataFrame, penalty: float) -> tuple[DataFrame, int]:
+    """``(id, group)`` at the end of one level, and how many sweeps that took."""
+    degree, weight = F.col("degree"), F.sum("weight").alias("weight")
+    degrees = checkpoint(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
+    # There are never more groups than nodes, so one measurement covers every sweep.
+    join = join_for(degrees)
+    state = degrees.selectExpr("dst AS id", "degree", "dst AS group", "0 AS sweep")
+    routes = join(with_own_edges(edges.where("src <> dst"), state), degrees, ["dst"])
+    is_own, volume = F.bool_or("own").alias("own"), F.sum(degree).alias("volume")
+    choice = _choice(penalty)
     restless = F.sum(F.when(F.col("restless"), degree).otherwise(0)) / F.sum(degree)
-    with fixed_layout(edges.sparkSession, routes.count()) as layout:
-        links = LinkTable(layout, routes)
-        for _ in range(MAX_SWEEPS):
-            ties = (
-                links.send(state.select("id", "group", "sweep"))
-                .groupBy("dst", "degree", "sweep", "group")
-                .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
-            )
-            volumes = state.groupBy("group").agg(F.sum(degree).alias("volume"))
-            state = checkpoint(_choose(join_volumes(ties, volumes, ["group"]), penalty))
-            if (state.agg(restless).first()[0] or 0.0) < RESTLESS_SHARE:
-                return state.select("id", "group"), True
-    return state.select("id", "group"), False
-
-
-def _choose(options: DataFrame, penalty: float) -> DataFrame:
-    """Each node's next group, from its link ``weight`` to each group and that group's volume."""
-    own, degree = F.col("own"), F.col("degree")
+    with held_links(routes) as links:
+        for sweeps in range(1, MAX_SWEEPS + 1):
+            offers = links.send(state.drop("degree")).groupBy("dst", "degree", "sweep", "group")
+            options = join(offers.agg(weight, is_own), state.groupBy("group").agg(volume), ["group"])
+            state = checkpoint(options.groupBy(F.col("dst").alias("id"), degree).agg(*choice))
+            if sweeps == MAX_SWEEPS or (state.agg(restless).first()[0] or 0) < RESTLESS_SHARE:
+                break
+    return state.select("id", "group"), sweeps
+
+
+def _choice(penalty: float) -> list[Column]:
+    """A node's next state, from its link ``weight`` to each group and that group's ``volume``."""
+    own, degree, sweep = F.col("own"), F.col("degree"), F.max("sweep")
     others = F.col("volume") - F.when(own, degree).otherwise(0)
     gain = F.coalesce("weight", F.lit(0)) - penalty * degree * others
-    best = F.max(F.struct(gain, own, "group")).group
-    present = F.max(F.when(own, F.col("group")))
-    may_move = F.pmod(F.xxhash64("dst", "sweep"), F.lit(100)) < MOVING_PERCENT
-    return (
-        options.groupBy("dst", "degree", "sweep")
-        .agg(
-            F.when(may_move, best).otherwise(present).alias("group"),
-            (best != present).alias("restless"),
-        )
-        .withColumns({"id": F.col("dst"), "sweep": F.col("sweep") + 1})
-    )
+    # A tie goes to the node's own group, or else to the highest id, whatever the order of rows.
+    tie_break = F.when(own, 1.0).otherwise(F.col("group") / 2.0**63) * _TIE_MARGIN
+    best, present = F.max_by("group", gain + tie_break), F.max(F.when(own, F.col("group")))
+    may_move = F.pmod(F.xxhash64("dst", sweep), F.lit(100)) < MOVING_PERCENT
+    return [
+        F.when(may_move, best).otherwise(present).alias("group"),
+        (best != present).alias("restless"),
+        (sweep + 1).alias("sweep"),
+    ]

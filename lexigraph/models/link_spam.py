@@ -41,7 +41,8 @@ def score_spam(adjacency: DataFrame, verdicts: DataFrame, held_out: Column) -> D
 
     pages = checkpoint(graph.nodes.join(_features(graph, base_rate), "id"))
     pages = pages.withColumn("features", array_to_vector(F.col("features")))
-    training = pages.dropna(subset="label").repartition(partitions_for(graph.spark, n_train), "id")
+    partitions = partitions_for(adjacency.sparkSession, n_train)
+    training = pages.dropna(subset="label").repartition(partitions, "id")
     model = LogisticRegression(regParam=REGULARISATION, maxIter=TRAINING_PASSES).fit(training)
     p_spam = vector_to_array(F.col("probability"))[1]
     return model.transform(pages).select("page", role, p_spam.alias("p_spam"))

@@ -58,19 +58,16 @@ def learn_topics(
     terms = checkpoint(_widespread_words(bags))
     cells = checkpoint(bags.join(F.broadcast(terms), "word").select("side", "page", "term", "n"))
 
+    mixture = _Mixture(topics)
     with fixed_layout(left.sparkSession, cells.count()) as layout:
         training = cells.select(F.xxhash64("side", "page").alias("bag"), "term", "n")
         training = layout.hold(training, "bag")
-        drawn = F.pmod("bag", F.lit(n_topics)) + 1
-        shares = training.groupBy("bag").agg(
-            *(F.when(drawn == int(t), _page_scale()).otherwise(0.0).alias(t) for t in topics)
-        )
-        for _ in range(iterations):
-            model = checkpoint(_fit_words(training.join(shares.hint("shuffle_hash"), "bag"), topics))
-            shares = _page_shares(_log_likelihoods(training, model, ["bag"], topics), topics)
+        model = mixture.fit_words(training, mixture.random_shares(training))
+        for _ in range(iterations - 1):
+            model = mixture.fit_words(training, mixture.page_shares(training, model))
 
     best = F.array_position(F.array(*topics), F.greatest(*topics)).cast("int").alias("topic")
-    pages = _log_likelihoods(cells, model, ["side", "page"], topics).select("side", "page", best)
+    pages = mixture.log_likelihoods(cells, model, "side", "page").select("side", "page", best)
     log_p = F.col("log_p")
     words = (
         model.join(terms, "term")
@@ -129,47 +126,52 @@ def _widespread_words(bags: DataFrame) -> DataFrame:
     return widespread.select(F.col("position").alias("term"), "word")
 
 
-def _page_scale() -> Column:
-    return F.least(F.lit(1.0), MAX_PAGE_WEIGHT / F.sum("n"))
+class _Mixture:
+    """The steps of the training, on tables with one column per topic.
 
-
-def _fit_words(cells: DataFrame, topics: list[str]) -> DataFrame:
-    """``(term, overall, *topics)``: each word's overall probability, and its logarithm per topic.
-
-    Every topic is smoothed towards the overall distribution. The window spans the model only.
+    The expressions are wide, so they are built once and used in every iteration.
     """
-    whole = Window.partitionBy()
-    counts = cells.groupBy("term").agg(*(F.sum(F.col("n") * F.col(t)).alias(t) for t in topics))
-    overall = _total(topics) / F.sum(_total(topics)).over(whole)
-    prior = F.count("*").over(whole)
-    return counts.select(
-        "term",
-        overall.alias("overall"),
-        *(
-            F.log((F.col(t) + prior * overall) / (F.sum(t).over(whole) + prior)).alias(t)
-            for t in topics
-        ),
-    )
-
-
-def _log_likelihoods(
-    cells: DataFrame, model: DataFrame, page: list[str], topics: list[str]
-) -> DataFrame:
-    sums = [F.sum(F.col("n") * F.col(t)).alias(t) for t in topics]
-    scale = _page_scale().alias("scale")
-    return cells.join(F.broadcast(model), "term").groupBy(*page).agg(scale, *sums)
-
-
-def _page_shares(likelihoods: DataFrame, topics: list[str]) -> DataFrame:
-    """``(bag, *topics)``: each page's weight, divided among the topics by how well they fit it."""
-    odds = {t: F.exp(_TEMPERING * (F.col(t) - F.col("best"))) for t in topics}
-    return (
-        likelihoods.withColumn("best", F.greatest(*topics))
-        .withColumns(odds)
-        .withColumn("scale", F.col("scale") / _total(topics))
-        .select("bag", *((F.col(t) * F.col("scale")).alias(t) for t in topics))
-    )
-
 
-def _total(topics: list[str]) -> Column:
-    return reduce(add, map(F.col, topics))
+    def __init__(self, topics: list[str]) -> None:
+        n, whole = F.col("n"), Window.partitionBy()
+        columns = {topic: F.col(topic) for topic in topics}
+        total = reduce(add, columns.values())
+        self._topics = topics
+        self._scale = F.least(F.lit(1.0), MAX_PAGE_WEIGHT / F.sum(n))
+        self._sums = [F.sum(n * value).alias(topic) for topic, value in columns.items()]
+
+        overall, prior = total / F.sum(total).over(whole), F.count("*").over(whole)
+        self._word_model = [overall.alias("overall")] + [
+            F.log((count + prior * overall) / (F.sum(count).over(whole) + prior)).alias(topic)
+            for topic, count in columns.items()
+        ]
+        best = F.greatest(*topics)
+        self._odds = {topic: F.exp(_TEMPERING * (fit - best)) for topic, fit in columns.items()}
+        self._shares = [(odds * F.col("scale") / total).alias(t) for t, odds in columns.items()]
+
+    def random_shares(self, cells: DataFrame) -> DataFrame:
+        """``(bag, *topics)``: each page's whole weight on a topic drawn from its hash."""
+        drawn = F.pmod("bag", F.lit(len(self._topics)))
+        shares = [
+            F.when(drawn == index, self._scale).otherwise(0.0).alias(topic)
+            for index, topic in enumerate(self._topics)
+        ]
+        return cells.groupBy("bag").agg(*shares)
+
+    def page_shares(self, cells: DataFrame, model: DataFrame) -> DataFrame:
+        """``(bag, *topics)``: each page's weight, divided by how well the topics fit it."""
+        odds = self.log_likelihoods(cells, model, "bag").withColumns(self._odds)
+        return odds.select("bag", *self._shares)
+
+    def log_likelihoods(self, cells: DataFrame, model: DataFrame, *page: str) -> DataFrame:
+        """``(*page, scale, *topics)``: how likely each topic makes the words of each page."""
+        scored = cells.join(F.broadcast(model), "term")
+        return scored.groupBy(*page).agg(self._scale.alias("scale"), *self._sums)
+
+    def fit_words(self, cells: DataFrame, shares: DataFrame) -> DataFrame:
+        """``(term, overall, *topics)``: a word's overall probability, and its logarithm per topic.
+
+        Every topic is smoothed towards the overall distribution. The window spans the model only.
+        """
+        counts = cells.join(shares.hint("shuffle_hash"), "bag").groupBy("term").agg(*self._sums)
+        return checkpoint(counts.select("term", *self._word_model))

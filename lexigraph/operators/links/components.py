@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.links.graph import graph_of_adjacency
-from lexigraph.operators.links.passes import LinkTable, iterate, reverse, with_own_edges
-from lexigraph.plans.layout import fixed_layout
+from lexigraph.operators.links.passes import held_links, iterate, reverse, with_own_edges
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import lookup_join
 
@@ -15,7 +14,7 @@ MERGE_RADIUS = 6
 def components(adjacency: DataFrame) -> DataFrame:
     """``(page, component, n_pages)``; a component is named after its first page in byte order."""
     graph = graph_of_adjacency(adjacency)
-    leaders = _leaders(graph.nodes.select("id"), checkpoint(graph.edges["src", "dst"]), level=0)
+    leaders = _leaders(graph.nodes.select("id"), checkpoint(graph.edges.select("src", "dst")))
     pages = checkpoint(graph.named(leaders).drop("id"))
     islands = pages.groupBy("leader").agg(
         F.min("page").alias("component"), F.count("*").alias("n_pages")
@@ -23,22 +22,17 @@ def components(adjacency: DataFrame) -> DataFrame:
     return lookup_join(pages, checkpoint(islands), ["leader"]).drop("leader")
 
 
-def _leaders(pages: DataFrame, edges: DataFrame, level: int) -> DataFrame:
+def _leaders(pages: DataFrame, edges: DataFrame, level: int = 0) -> DataFrame:
     """``(id, leader)``, with one leader per component, by randomised contraction.
 
     Every page follows the page that comes first, in a random order, within ``MERGE_RADIUS`` links.
     The leaders and the links between their followers make a graph that is several times smaller,
     whatever the shape of this one, so the number of levels is logarithmic.
     """
-    routes = with_own_edges(edges.union(reverse(edges)), pages)
     first = F.min_by("leader", F.xxhash64(F.lit(level), "leader")).alias("leader")
-    with fixed_layout(pages.sparkSession, routes.count()) as layout:
-        links = LinkTable(layout, routes)
-
-        def step(state: DataFrame) -> DataFrame:
-            return links.send(state).groupBy(F.col("dst").alias("id")).agg(first)
-
-        followers = checkpoint(iterate(step, pages.withColumn("leader", F.col("id")), MERGE_RADIUS))
+    with held_links(with_own_edges(edges.union(reverse(edges)), pages)) as links:
+        alone = pages.withColumn("leader", F.col("id"))
+        followers = checkpoint(iterate(links.step(first), alone, MERGE_RADIUS))
         nearby = checkpoint(links.send(followers).select("dst", "leader").distinct())
     borders = checkpoint(
         lookup_join(nearby.toDF("id", "src"), followers.toDF("id", "dst"), ["id"])

@@ -1,16 +1,15 @@
 """The rank iteration that every kind of PageRank here runs on."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.links.graph import Graph
-from lexigraph.operators.links.passes import LinkTable, iterate
-from lexigraph.plans.layout import fixed_layout
+from lexigraph.operators.links.passes import LinkTable, Step, held_links, iterate
 from lexigraph.plans.lineage import checkpoint
 
 # The standard run: ten iterations from rank 1, with 85% of a page's rank following its links.
@@ -39,13 +38,13 @@ def restart_share(damping: float) -> float:
 
 @dataclass(frozen=True)
 class RankRule:
-    """``rank = base + damping * received``, where ``base`` may use the columns of the nodes."""
+    """``rank = base + damping * received``, where ``base`` may use a sender column."""
 
     base: Column
     damping: float
 
     @classmethod
-    def uniform(cls, n_nodes: int, damping: float) -> "RankRule":
+    def uniform(cls, n_nodes: int, damping: float) -> Self:
         """Every page gets ``(1 - damping) / n_nodes``. An empty graph has no page to give it to."""
         return cls(F.lit(restart_share(damping) / max(n_nodes, 1)), damping)
 
@@ -57,38 +56,39 @@ class RankRule:
 Rules = Mapping[str, RankRule]
 
 
-@dataclass(frozen=True)
-class RankFlow:
-    """A graph laid out for ranking. A state is its nodes plus one column per ranking."""
+def send_ranks(links: LinkTable, ranks: Mapping[str, Column], how: str = "inner") -> Step:
+    """A pass that gives each linked page the credit it receives, one column per ranking."""
+    credit = (F.sum(rank * F.col("share")).alias(name) for name, rank in ranks.items())
+    return links.step(*credit, how=how)
 
-    nodes: DataFrame
-    links: LinkTable
 
-    def receive(self, state: DataFrame, rankings: Sequence[str]) -> DataFrame:
-        """The nodes with the credit that each receives, per ranking; null without in-links."""
-        share = F.col("weight") / F.col("out_weight")
-        sums = (
-            self.links.send(state)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(*(F.sum(F.col(name) * share).alias(name) for name in rankings))
-        )
-        return self.nodes.join(sums.hint("shuffle_hash"), "id", "left")
+def next_credit(links: LinkTable, rules: Rules) -> Step:
+    """A pass from one iteration's credit to the next's.
 
-    def advance(self, state: DataFrame, rules: Rules, steps: int = 1) -> DataFrame:
-        """The state after more iterations. All rankings share each pass over the links."""
-        ranks = {name: rule.apply(F.col(name)) for name, rule in rules.items()}
-        return iterate(lambda old: self.receive(old, list(rules)).withColumns(ranks), state, steps)
+    A sender's rank is worked out on its edges, so pages without in-links need no row and the table
+    of all pages stays out of the loop.
+    """
+    return send_ranks(links, _ranks(rules), how="left")
 
 
-@contextmanager
-def rank_flow(graph: Graph) -> Iterator[RankFlow]:
-    """Hold the graph for the duration of the block. Checkpoint the result before leaving it."""
-    with fixed_layout(graph.spark, graph.n_rows) as layout:
-        yield RankFlow(layout.hold(graph.nodes, "id"), LinkTable.forward(layout, graph))
+def ranks_from_credit(nodes: DataFrame, credit: DataFrame, rules: Rules) -> DataFrame:
+    """The nodes with one column per ranking."""
+    return nodes.join(credit.hint("shuffle_hash"), "id", "left").withColumns(_ranks(rules))
 
 
 def run_rankings(graph: Graph, rules: Rules, start: Mapping[str, Column], steps: int) -> DataFrame:
-    """``(id, page, *rankings)`` after ``steps`` iterations from the ``start`` values."""
-    with rank_flow(graph) as flow:
-        state = flow.advance(flow.nodes.withColumns(dict(start)), rules, steps)
-        return checkpoint(state.select("id", "page", *rules))
+    """``(id, page, *rankings)`` after ``steps`` iterations from ``start``, an expression of nodes.
+
+    All rankings share each pass over the links.
+    """
+    ranks = graph.nodes.withColumns(dict(start))
+    if steps == 0:
+        return ranks.select("id", "page", *rules)
+    with held_links(graph.edges, graph.sending) as links:
+        first_pass = send_ranks(links, {name: F.col(name) for name in rules})
+        credit = iterate(next_credit(links, rules), first_pass(ranks.select("id", *rules)), steps - 1)
+        return checkpoint(ranks_from_credit(graph.nodes, credit, rules).select("id", "page", *rules))
+
+
+def _ranks(rules: Rules) -> dict[str, Column]:
+    return {name: rule.apply(F.col(name)) for name, rule in rules.items()}

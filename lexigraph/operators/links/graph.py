@@ -1,12 +1,16 @@
 """A link graph with 64-bit ids in place of page names, for jobs that pass over it many times."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.links.adjacency import mentions, one_list_per_page, without_nulls
+from lexigraph.operators.links.passes import Fanout
 from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.skew import lookup_join
 
 # A trillion pages share about 50,000 hashes by chance.
 MAX_CLASHES = 1_000_000
@@ -34,41 +38,42 @@ class PageIds:
 class Graph:
     """Pages and the links between their ids.
 
-    ``nodes`` has one row per page: ``id``, ``page``, ``n_lines`` (what it adds to N of the rank
-    formula), ``out_weight``, and upper bounds ``n_out`` and ``n_in`` on its rows in ``edges``.
-    ``edges`` has ``src``, ``dst`` and ``weight``. An edge carries ``weight / out_weight`` of its
-    sender's rank.
+    ``nodes`` has one row per page, with its ``id``, its name ``page`` and ``n_out``, which is 0
+    exactly for dead ends. ``edges`` has ``src``, ``dst`` and the ``share`` of the sender's rank
+    that the edge carries. ``n_lines`` is N of the rank formula. ``sending`` and ``receiving`` bound
+    the edges by either end, with room for one more edge per page.
     """
 
     nodes: DataFrame
     edges: DataFrame
     n_pages: int
     n_lines: int
-    n_rows: int
+    sending: Fanout
+    receiving: Fanout
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the graph lives in."""
-        return self.nodes.sparkSession
-
-    def with_page_columns(self, values: DataFrame) -> "Graph":
+    def with_page_columns(self, values: DataFrame) -> Self:
         """Add the columns of a table with one row per ``page`` to the nodes, null where absent."""
         return replace(self, nodes=checkpoint(self.nodes.join(values, "page", "left")))
 
-    def with_stored_edges(self) -> "Graph":
+    def with_sender_column(self, name: str) -> Self:
+        """Copy a column of the nodes to the edges that leave them."""
+        senders = self.nodes.select(F.col("id").alias("src"), name).dropna()
+        return replace(self, edges=lookup_join(self.edges, senders, ["src"], "left"))
+
+    def with_stored_edges(self) -> Self:
         """The same graph with its edges checkpointed, for jobs that read them more than once."""
-        return replace(self, edges=checkpoint(self.edges.select("src", "dst", "weight")))
+        return replace(self, edges=checkpoint(self.edges))
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Every page, with the other columns of its row in a table with one row per ``id``."""
         return self.nodes.select("id", "page").join(rows, "id", "left")
 
 
-def graph_of_adjacency(adjacency: DataFrame) -> Graph:
+def graph_of_adjacency(adjacency: DataFrame, with_places: bool = False) -> Graph:
     """All names on any line, joined by the links of the kept lists.
 
     Nodes also get ``inflow``, what they would receive if every line, kept or not, had rank 1.
-    Edges also get their ``place`` in the list and the list's length, ``out_degree``.
+    ``with_places`` gives each edge its ``place`` in its list, and the list's ``out_degree``.
     """
     declared, length = F.col("declared"), F.col("length")
     pages = (
@@ -76,67 +81,81 @@ def graph_of_adjacency(adjacency: DataFrame) -> Graph:
         .groupBy("page")
         .agg(
             F.count_if(declared).alias("n_lines"),
-            F.lit(1.0).alias("out_weight"),
             F.max(F.when(declared, length).otherwise(0)).alias("n_out"),
             F.count_if(~declared).alias("n_in"),
             F.sum(F.when(declared, 0.0).otherwise(1 / length)).alias("inflow"),
         )
     )
-    nodes, ids, sizes = _with_ids(pages)
-    lists = one_list_per_page(without_nulls(adjacency).withColumn("page", ids.of("page")))
-    edges = (
-        lists.withColumn("out_degree", F.size("links").cast("long"))
-        .select(F.col("page").alias("src"), "out_degree", F.posexplode("links").alias("place", "dst"))
-        .withColumns({"dst": ids.of("dst"), "weight": 1 / F.col("out_degree")})
-    )
-    return Graph(nodes, edges, **sizes)
+
+    def edges(ids: PageIds) -> DataFrame:
+        # Choosing the lists by id leaves the edges partitioned the way that passes need them.
+        lists = one_list_per_page(without_nulls(adjacency).select(ids.of("page").alias("page"), "links"))
+        out_degree = F.size("links").alias("out_degree")
+        return lists.select("page", out_degree, F.posexplode("links").alias("place", "link")).select(
+            F.col("page").alias("src"),
+            ids.of("link").alias("dst"),
+            (1 / F.col("out_degree")).alias("share"),
+            *(["place", "out_degree"] if with_places else []),
+        )
+
+    return _build(pages, edges)
 
 
 def graph_of_links(links: DataFrame) -> Graph:
-    """The graph of ``(src, dst, weight)`` rows; equal links add up their weights.
+    """The graph of ``(src, dst, weight)`` rows; a page divides its rank by positive weights.
 
-    A row with a null ``dst`` only says that ``src`` is a page. No page's links are ever gathered
-    into one row, so any out-degree will do.
+    A row with a null ``dst`` only says that ``src`` is a page, and N is the number of pages. No
+    page's links are ever gathered into one row, so any out-degree will do.
     """
     links = checkpoint(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    edges = links.dropna(subset="dst")
+    real = links.dropna(subset="dst")
     sent = F.when(F.col("dst").isNotNull(), F.col("weight"))
     pages = (
         links.select(F.col("src").alias("page"), sent.alias("sent"), F.lit(0).alias("received"))
-        .union(edges.select("dst", F.lit(None), F.lit(1)))
+        .union(real.select("dst", F.lit(None), F.lit(1)))
         .groupBy("page")
         .agg(
             F.lit(1).alias("n_lines"),
-            F.sum("sent").alias("out_weight"),
             F.count("sent").alias("n_out"),
             F.sum("received").alias("n_in"),
+            F.sum("sent").alias("out_weight"),
         )
     )
-    nodes, ids, sizes = _with_ids(pages)
-    return Graph(nodes, edges.withColumns({"src": ids.of("src"), "dst": ids.of("dst")}), **sizes)
+    graph = _build(pages, lambda ids: real.withColumns({end: ids.of(end) for end in ("src", "dst")}))
+    share = (F.col("weight") / F.col("out_weight")).alias("share")
+    return replace(graph, edges=graph.with_sender_column("out_weight").edges.select("src", "dst", share))
 
 
-def _with_ids(pages: DataFrame) -> tuple[DataFrame, PageIds, dict[str, int]]:
+def _build(pages: DataFrame, edges: Callable[[PageIds], DataFrame]) -> Graph:
     """Store the pages, find ids that no two of them share, and measure the graph on the way."""
     pages = checkpoint(pages)
     ids = PageIds()
+    shared = F.col("n_pages") > 1
     while True:
         by_id = pages.groupBy(ids.of("page").alias("id")).agg(
             F.count("*").alias("n_pages"),
-            F.sum("n_lines").alias("n_lines"),
-            F.sum(F.col("n_out") + 1).alias("n_rows"),
+            *(F.sum(name).alias(name) for name in ("n_lines", "n_out", "n_in")),
         )
-        shared = F.col("n_pages") > 1
-        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in by_id.columns[1:]]
-        sizes = by_id.agg(F.count_if(shared).alias("n_clashes"), *totals).first().asDict()
-        n_clashes = sizes.pop("n_clashes")
+        sizes = by_id.agg(
+            F.count_if(shared),
+            *map(F.sum, ("n_pages", "n_lines", "n_out")),
+            *map(F.max, ("n_out", "n_in")),
+        ).first()
+        n_clashes, n_pages, n_lines, n_edges, most_out, most_in = (size or 0 for size in sizes)
         if n_clashes == 0:
-            return pages.withColumn("id", ids.of("page")), ids, sizes
+            break
         if n_clashes > MAX_CLASHES:
             raise ValueError(f"page names share {n_clashes} hashes, far more than chance allows")
         clashes = tuple(row.id for row in by_id.where(shared).select("id").collect())
         ids = PageIds((*ids.clashes, clashes))
 
+    nodes = pages.withColumn("id", ids.of("page"))
+    sending, receiving = (
+        Fanout(nodes.select("id", F.col(count).alias("count")), most, n_edges + n_pages)
+        for count, most in (("n_out", most_out), ("n_in", most_in))
+    )
+    return Graph(nodes, edges(ids), n_pages, n_lines, sending, receiving)
+
 
 def _name_hash(name: Column | str, attempt: int) -> Column:
     # The attempt comes first because each argument seeds the hash of the next.

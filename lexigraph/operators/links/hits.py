@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators.links.flow import ITERATIONS, require_iterations
 from lexigraph.operators.links.graph import graph_of_adjacency
-from lexigraph.operators.links.passes import STEPS_PER_CHECKPOINT, LinkTable
+from lexigraph.operators.links.passes import STEPS_PER_CHECKPOINT, LinkTable, reverse
 from lexigraph.plans.layout import fixed_layout
 from lexigraph.plans.lineage import checkpoint
 
@@ -19,15 +19,17 @@ def hubs_and_authorities(adjacency: DataFrame, iterations: int = ITERATIONS) ->
     """
     require_iterations(iterations)
     graph = graph_of_adjacency(adjacency)
-    with fixed_layout(graph.spark, graph.n_rows) as layout:
-        forward, backward = LinkTable.forward(layout, graph), LinkTable.backward(layout, graph)
-        authorities = _sum_along(forward, graph.nodes.select("id", F.lit(1.0).alias("score")))
+    edges, total = graph.edges.select("src", "dst"), F.sum("score").alias("score")
+    with fixed_layout(adjacency.sparkSession, graph.sending.n_rows) as layout:
+        forward = LinkTable(layout, edges, graph.sending).step(total)
+        backward = LinkTable(layout, reverse(edges), graph.receiving).step(total)
+        authorities = forward(graph.nodes.select("id", F.lit(1.0).alias("score")))
         for done in range(1, iterations):
             if 2 * done % STEPS_PER_CHECKPOINT == 0:
                 authorities = _scaled(authorities)
-            authorities = _sum_along(forward, _sum_along(backward, authorities))
+            authorities = forward(backward(authorities))
         authorities = _scaled(authorities)
-        hubs = _scaled(_sum_along(backward, authorities))
+        hubs = _scaled(backward(authorities))
     return (
         graph.named(hubs.toDF("id", "hub"))
         .join(authorities.toDF("id", "authority"), "id", "left")
@@ -36,10 +38,6 @@ def hubs_and_authorities(adjacency: DataFrame, iterations: int = ITERATIONS) ->
     )
 
 
-def _sum_along(links: LinkTable, scores: DataFrame) -> DataFrame:
-    return links.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
-
-
 def _scaled(scores: DataFrame) -> DataFrame:
     scores = checkpoint(scores)
     total = scores.agg(F.sum("score")).first()[0] or 1.0

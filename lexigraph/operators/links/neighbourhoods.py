@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators.links.flow import DAMPING, require_iterations, restart_share
 from lexigraph.operators.links.graph import graph_of_adjacency
-from lexigraph.operators.links.passes import LinkTable, iterate, with_own_edges
+from lexigraph.operators.links.passes import held_links, iterate, with_own_edges
 from lexigraph.plans.layout import fixed_layout
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import lookup_join, salted_join
@@ -16,8 +16,8 @@ from lexigraph.plans.skew import lookup_join, salted_join
 # 2**9 HyperLogLog registers: a standard error below 5% in half a kilobyte per page.
 SUPPORTER_SKETCH_BITS = 9
 
-# A row with such a sketch takes about as much room as this many plain rows.
-_SKETCH_ROWS = 16
+# Sending such a sketch along an edge takes about as much room as this many plain rows.
+_SKETCH_WEIGHT = 16
 
 # The smallest score to report is resolved into this many parcels of probability.
 _PARCELS_PER_SCORE = 5
@@ -31,16 +31,11 @@ def supporters(adjacency: DataFrame, radius: int = 3) -> DataFrame:
     """
     require_iterations(radius)
     graph = graph_of_adjacency(adjacency)
-    routes = with_own_edges(checkpoint(graph.edges["src", "dst"].distinct()), graph.nodes)
-    receiver = F.col("dst").alias("id")
-    with fixed_layout(graph.spark, graph.n_rows + graph.n_pages * _SKETCH_ROWS) as layout:
-        links = LinkTable(layout, routes)
-
-        def step(state: DataFrame) -> DataFrame:
-            return links.send(state).groupBy(receiver).agg(F.hll_union_agg("seen").alias("seen"))
-
-        senders = F.hll_sketch_agg("src", SUPPORTER_SKETCH_BITS).alias("seen")
-        state = iterate(step, routes.groupBy(receiver).agg(senders), radius - 1)
+    routes = with_own_edges(graph.edges.select("src", "dst").distinct(), graph.nodes)
+    with held_links(routes, graph.sending, _SKETCH_WEIGHT) as links:
+        note_senders = links.step(F.hll_sketch_agg("sender", SUPPORTER_SKETCH_BITS).alias("seen"))
+        state = note_senders(graph.nodes.select("id", F.col("id").alias("sender")))
+        state = iterate(links.step(F.hll_union_agg("seen").alias("seen")), state, radius - 1)
         others = F.hll_sketch_estimate("seen") - 1
         counts = checkpoint(state.select("id", others.alias("supporters")))
     return graph.named(counts).drop("id")
@@ -58,7 +53,7 @@ def related_pages(
     """
     if not (0 < min_score < 1 and 0 < damping < 1):
         raise ValueError("min_score and damping must lie strictly between 0 and 1")
-    graph = graph_of_adjacency(adjacency)
+    graph = graph_of_adjacency(adjacency, with_places=True)
     edges = checkpoint(graph.edges.select("src", F.col("place").cast("long"), "dst", "out_degree"))
     degrees = edges.where(F.col("place") == 0).select("src", "out_degree")
     exits = lookup_join(edges.drop("out_degree"), degrees.toDF("dst", "degree"), ["dst"], "left")
@@ -70,8 +65,9 @@ def related_pages(
     stop = restart_share(damping)
     # After this many steps, no visit can add half of the smallest score.
     steps = math.ceil(math.log(min_score / 2 / stop, damping))
+    parcel = min_score / _PARCELS_PER_SCORE
     scores = checkpoint(
-        _visits(starts, exits, graph.n_rows, steps, min_score / _PARCELS_PER_SCORE, damping)
+        _visits(starts, exits, graph.sending.n_rows, steps, parcel, damping)
         .groupBy("origin", "id")
         .agg((stop * F.sum("mass")).alias("score"))
         .where(F.col("score") >= min_score)

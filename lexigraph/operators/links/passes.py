@@ -7,59 +7,86 @@ task. A page with many out-links has them salted over several partitions.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import chain, repeat
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.operators.links.graph import Graph
-from lexigraph.plans.layout import FixedLayout
+from lexigraph.plans.layout import FixedLayout, fixed_layout
 from lexigraph.plans.lineage import checkpoint
-from lexigraph.plans.skew import SALT, hot_keys, lookup_join, with_every_salt, with_one_salt
+from lexigraph.plans.skew import SALT, hot_keys, join_for, with_every_salt, with_one_salt
 
 STEPS_PER_CHECKPOINT = 10
 
+Step = Callable[[DataFrame], DataFrame]
 
-class LinkTable:
-    """``(src, dst, ...)`` edges, held for repeated passes within a ``fixed_layout``.
 
-    ``sizes`` may give an upper bound ``(id, count)`` on each sender's edges, to save counting them.
-    """
+@dataclass(frozen=True)
+class Fanout:
+    """Upper bounds on a table of edges: ``(id, count)`` per sender, their largest, and all rows."""
+
+    counts: DataFrame
+    largest: int
+    n_rows: int
+
+    @classmethod
+    def measure(cls, edges: DataFrame) -> Self:
+        """Count the edges."""
+        counts = edges.groupBy(F.col("src").alias("id")).count()
+        largest, n_rows = counts.agg(F.max("count"), F.sum("count")).first()
+        return cls(counts, largest or 0, n_rows or 0)
 
-    def __init__(
-        self, layout: FixedLayout, edges: DataFrame, sizes: DataFrame | None = None
-    ) -> None:
+
+class LinkTable:
+    """``(src, dst, ...)`` edges, held for repeated passes within a ``fixed_layout``."""
+
+    def __init__(self, layout: FixedLayout, edges: DataFrame, fanout: Fanout) -> None:
         edges = edges.withColumnRenamed("src", "id")
-        if sizes is None:
-            sizes = edges.groupBy("id").count()
         self._keys = ["id"]
         self._hubs = None
-        if layout.partitions > 1 and _largest(sizes) > layout.partition_rows:
+        if fanout.largest > layout.partition_rows:
             self._keys.append(SALT)
-            self._hubs = checkpoint(hot_keys(sizes, ["id"], layout.partition_rows // 2))
+            self._hubs = checkpoint(hot_keys(fanout.counts, ["id"], layout.partition_rows // 4 + 1))
             edges = with_one_salt(edges, ["id"], self._hubs)
         self._edges = layout.hold(edges, *self._keys)
 
-    @classmethod
-    def forward(cls, layout: FixedLayout, graph: Graph) -> "LinkTable":
-        """The graph's edges, from sender to receiver."""
-        sizes = graph.nodes.select("id", F.col("n_out").alias("count"))
-        return cls(layout, graph.edges, sizes)
-
-    @classmethod
-    def backward(cls, layout: FixedLayout, graph: Graph) -> "LinkTable":
-        """The graph's edges, from receiver to sender."""
-        sizes = graph.nodes.select("id", F.col("n_in").alias("count"))
-        return cls(layout, reverse(graph.edges), sizes)
+    def send(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Each edge with the columns of its sender's row in ``values``, which has an ``id``.
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each edge, with the columns of its sender's row in ``values``, which has an ``id``."""
+        With ``how="left"``, the edges of senders without a row stay, with nulls.
+        """
         if self._hubs is not None:
             values = with_every_salt(values, ["id"], self._hubs)
-        return self._edges.join(values.hint("shuffle_hash"), self._keys)
+        return self._edges.join(values.hint("shuffle_hash"), self._keys, how)
+
+    def step(self, *aggregates: Column, only: Column | None = None, how: str = "inner") -> Step:
+        """One pass: send the values, keep ``only`` some, and aggregate them by receiving ``id``."""
+        receiver = F.col("dst").alias("id")
+
+        def run(values: DataFrame) -> DataFrame:
+            sent = self.send(values, how)
+            return (sent if only is None else sent.where(only)).groupBy(receiver).agg(*aggregates)
+
+        return run
+
 
+@contextmanager
+def held_links(
+    edges: DataFrame, fanout: Fanout | None = None, weight: int = 1
+) -> Iterator[LinkTable]:
+    """Hold the edges for the duration of the block. Checkpoint the result before leaving it.
 
-def iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    ``weight`` says how many plain rows of work or memory each edge causes in a pass.
+    """
+    fanout = fanout or Fanout.measure(edges)
+    with fixed_layout(edges.sparkSession, fanout.n_rows * weight) as layout:
+        yield LinkTable(layout, edges, fanout)
+
+
+def iterate(step: Step, state: DataFrame, times: int) -> DataFrame:
     """Apply ``step`` repeatedly. Up to ``STEPS_PER_CHECKPOINT`` steps run as one Spark job."""
     for done in range(times):
         if done and done % STEPS_PER_CHECKPOINT == 0:
@@ -85,9 +112,10 @@ def with_own_edges(edges: DataFrame, pages: DataFrame) -> DataFrame:
 
 def edges_among(edges: DataFrame, pages: DataFrame) -> DataFrame:
     """The edges that have both ends among the ``id`` values of ``pages``."""
-    columns = edges.columns
+    columns, ids = edges.columns, pages.select("id")
+    join = join_for(ids)
     for end in ("dst", "src"):
-        edges = lookup_join(edges, pages.select(F.col("id").alias(end)), [end], "left_semi")
+        edges = join(edges, ids.toDF(end), [end], "left_semi")
     return edges.select(*columns)
 
 
@@ -97,7 +125,3 @@ def doublings_by_phase() -> Iterator[int]:
     Most graphs are done in two phases and pay nothing. After six, a step covers a million links.
     """
     return chain((0, 3, 4, 4, 4, 5), repeat(0))
-
-
-def _largest(sizes: DataFrame) -> int:
-    return sizes.agg(F.max("count")).first()[0] or 0

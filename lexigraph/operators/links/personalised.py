@@ -15,8 +15,7 @@ from lexigraph.operators.links.flow import (
 )
 from lexigraph.operators.links.graph import Graph, graph_of_adjacency
 from lexigraph.operators.links.pagerank import credit_sums, credits, init_ranks
-from lexigraph.operators.links.passes import LinkTable, iterate
-from lexigraph.plans.layout import fixed_layout
+from lexigraph.operators.links.passes import held_links, iterate
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import numbered
 from lexigraph.plans.skew import lookup_join
@@ -42,7 +41,7 @@ def trusted_share(
     rule = RankRule.uniform(graph.n_lines, damping)
     trusted_rule = RankRule(F.when(F.col("trusted"), rule.base).otherwise(0.0), damping)
     ranks = run_rankings(
-        graph,
+        graph.with_sender_column("trusted"),
         {"rank": rule, "trusted_rank": trusted_rule},
         {"rank": rule.apply(F.col("inflow")), "trusted_rank": trusted_rule.apply(F.col("total"))},
         iterations - 1,
@@ -97,12 +96,12 @@ def _spread_bundles(
     """Iterate on ``(id, bundle, *lanes)``. A page has a row once the bundle's rank reaches it."""
     lanes = bases.columns[2:]
     restarts = bases.withColumns({lane: F.col(lane) * restart_share(damping) for lane in lanes})
-    passed_on = [F.col(lane) * F.col("weight") * damping for lane in lanes]
-    with fixed_layout(graph.spark, graph.n_rows * n_bundles) as layout:
-        links = LinkTable.forward(layout, graph)
+    passed_on = [F.col(lane) * F.col("share") * damping for lane in lanes]
+    sums = [F.sum(lane).alias(lane) for lane in lanes]
+    with held_links(graph.edges, graph.sending, weight=n_bundles) as links:
 
         def step(state: DataFrame) -> DataFrame:
             arriving = restarts.union(links.send(state).select("dst", "bundle", *passed_on))
-            return arriving.groupBy("id", "bundle").agg(*(F.sum(x).alias(x) for x in lanes))
+            return arriving.groupBy("id", "bundle").agg(*sums)
 
         return checkpoint(iterate(step, bases, iterations))

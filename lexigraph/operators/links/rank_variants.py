@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,15 @@ from lexigraph.operators.links.flow import (
     INITIAL_RANK,
     ITERATIONS,
     RankRule,
-    rank_flow,
+    next_credit,
+    ranks_from_credit,
+    require_damping,
     require_iterations,
-    restart_share,
     run_rankings,
+    send_ranks,
 )
 from lexigraph.operators.links.graph import graph_of_adjacency
-from lexigraph.operators.links.passes import STEPS_PER_CHECKPOINT
+from lexigraph.operators.links.passes import STEPS_PER_CHECKPOINT, held_links, iterate
 from lexigraph.plans.lineage import checkpoint
 
 
@@ -53,18 +54,24 @@ def warm_started_ranks(
 def normalized_ranks(
     adjacency: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
-    """``(page, rank)`` as probabilities: dead ends share their rank with all pages."""
+    """``(page, rank)`` as probabilities: dead ends share their rank with all pages.
+
+    The ranks add up to 1, so whatever did not arrive along a link is what all pages share.
+    """
     require_iterations(iterations)
+    require_damping(damping)
     graph = graph_of_adjacency(adjacency)
-    uniform = 1 / max(graph.n_pages, 1)
-    with rank_flow(graph) as flow:
-        state = flow.nodes.withColumn("rank", F.lit(uniform))
+    n_pages = max(graph.n_pages, 1)
+    ranks = graph.nodes.withColumn("rank", F.lit(1 / n_pages))
+    with held_links(graph.edges, graph.sending) as links:
+        one_pass = send_ranks(links, {"rank": F.col("rank")})
+        nodes = checkpoint(graph.nodes.select("id").repartition("id"))
         for _ in range(iterations):
-            stranded = state.where(F.col("n_out") == 0).agg(F.sum("rank")).first()[0] or 0.0
-            rule = RankRule(F.lit((restart_share(damping) + damping * stranded) * uniform), damping)
-            state = flow.advance(state, {"rank": rule})
-            state = checkpoint(state.select("id", "n_out", "out_weight", "rank"))
-        return checkpoint(flow.nodes.join(state, "id").select("page", "rank"))
+            credit = checkpoint(one_pass(ranks))
+            arrived = damping * (credit.agg(F.sum("rank")).first()[0] or 0.0)
+            rules = {"rank": RankRule(F.lit((1 - arrived) / n_pages), damping)}
+            ranks = ranks_from_credit(nodes, credit, rules)
+        return checkpoint(ranks_from_credit(graph.nodes, credit, rules).select("page", "rank"))
 
 
 def converged_ranks(
@@ -75,23 +82,25 @@ def converged_ranks(
 ) -> DataFrame:
     """``(page, rank)``: the fixed point of the update, every rank within a relative ``tolerance``.
 
-    Started from nothing, the ranks only grow, and a block of steps adds the previous block's gain
-    passed on once more. So if block n raised no rank by more than a share e of its value, all later
-    blocks together add at most ``n * e`` of the true rank. That bound ends the run.
+    Started from nothing, the ranks only grow: the true ranks are the gains of the first block of
+    iterations, passed on again and again. So once a later block gains at most ``tolerance`` times
+    what the first did, on every page, all that follows adds at most that share of the true rank.
     """
     if damping >= 1:
         raise ValueError("ranks converge only for a damping below 1")
     graph = graph_of_adjacency(adjacency)
-    rules = {"rank": RankRule.uniform(graph.n_lines, damping)}
-    growth = F.max(1 - F.col("before") / F.col("rank"))
-    with rank_flow(graph) as flow:
-        state = flow.nodes.withColumn("rank", F.lit(0.0))
-        for block in range(1, max_iterations // STEPS_PER_CHECKPOINT + 1):
-            before = state.select("id", F.col("rank").alias("before"))
-            state = flow.advance(state, rules, STEPS_PER_CHECKPOINT)
-            state = checkpoint(state.select("id", "out_weight", "rank"))
-            if block * (state.join(before, "id").agg(growth).first()[0] or 0.0) <= tolerance:
-                return checkpoint(flow.nodes.join(state, "id").select("page", "rank"))
+    rule = RankRule.uniform(graph.n_lines, damping)
+    gain = F.max(damping * (F.col("rank") - F.col("before")) / rule.apply(F.col("first")))
+    with held_links(graph.edges, graph.sending) as links:
+        step = next_credit(links, {"rank": rule})
+        nothing = graph.nodes.select("id", F.lit(0.0).alias("rank"))
+        credit = first = checkpoint(iterate(step, nothing, STEPS_PER_CHECKPOINT - 1))
+        for _ in range(max_iterations // STEPS_PER_CHECKPOINT - 1):
+            before, credit = credit, checkpoint(iterate(step, credit, STEPS_PER_CHECKPOINT))
+            history = _side_by_side({"rank": credit, "before": before, "first": first})
+            if (history.agg(gain).first()[0] or 0.0) <= tolerance:
+                ranks = ranks_from_credit(graph.nodes, credit, {"rank": rule})
+                return checkpoint(ranks.select("page", "rank"))
     raise RuntimeError(f"ranks did not converge within {max_iterations} iterations")
 
 
@@ -106,23 +115,29 @@ def rank_trace(
     require_iterations(iterations)
     graph = graph_of_adjacency(adjacency)
     rule = RankRule.uniform(graph.n_lines, damping)
-    rank = F.col("rank")
-    with rank_flow(graph) as flow:
-        columns = ["id", "n_out", "out_weight", "rank"]
-        states = [flow.nodes.withColumn("rank", rule.apply(F.col("inflow"))).select(*columns)]
-        while len(states) < iterations:
-            states.append(checkpoint(flow.advance(states[-1], {"rank": rule}).select(*columns)))
-        moves = [states[0].withColumn("before", F.lit(None).cast("double"))]
-        for old, new in pairwise(states):
-            moves.append(new.join(old.select("id", rank.alias("before")).hint("shuffle_hash"), "id"))
-        numbered = [move.withColumn("round_no", F.lit(n)) for n, move in enumerate(moves, start=1)]
+    with held_links(graph.edges, graph.sending) as links:
+        step = next_credit(links, {"rank": rule})
+        credits = [graph.nodes.select("id", F.col("inflow").alias("rank"))]
+        while len(credits) < iterations:
+            credits.append(checkpoint(step(credits[-1])))
+        columns = {f"credit_{done}": credit for done, credit in enumerate(credits)}
+        history = _side_by_side({"n_out": graph.nodes.select("id", "n_out"), **columns})
+        ranks = F.array(*(rule.apply(F.col(name)) for name in columns))
+        rank, before = F.col("rank"), F.get("ranks", F.col("done") - 1)
         return checkpoint(
-            reduce(DataFrame.union, numbered)
-            .groupBy("round_no")
+            history.select("n_out", ranks.alias("ranks"))
+            .select("*", F.posexplode("ranks").alias("done", "rank"))
+            .groupBy((F.col("done") + 1).alias("round_no"))
             .agg(
                 F.sum(rank).alias("total_rank"),
                 F.max(rank).alias("max_rank"),
                 F.sum(F.when(F.col("n_out") == 0, rank).otherwise(0.0)).alias("dangling_rank"),
-                F.sum(F.abs(rank - F.col("before"))).alias("total_change"),
+                F.sum(F.abs(rank - before)).alias("total_change"),
             )
         )
+
+
+def _side_by_side(tables: dict[str, DataFrame]) -> DataFrame:
+    """The ids of the first of some ``(id, value)`` tables, with each value under its table's name."""
+    named = [table.toDF("id", name) for name, table in tables.items()]
+    return reduce(lambda wide, more: wide.join(more.hint("shuffle_hash"), "id", "left"), named)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import evaluated_once
 from lexigraph.operators.links.structure import distinct_links
 from lexigraph.operators.words.tokens import (
     LEFT,
@@ -14,7 +15,10 @@ from lexigraph.operators.words.tokens import (
 )
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group
-from lexigraph.plans.skew import lookup_join, salted_join
+from lexigraph.plans.skew import join_for, lookup_join, salted_join
+
+# A page with up to this many distinct words is compared as one row.
+ROW_WORDS = 1_000
 
 
 def rank_weighted_common_words(
@@ -37,37 +41,21 @@ def link_word_overlap(
 ) -> DataFrame:
     """``(src, dst, words_shared, tokens_shared)`` for each link between two pages with words.
 
-    The words of the page with the smaller vocabulary are looked up in those of the other, so a
-    link to a huge page costs no more than the small page at its other end.
+    Two ordinary pages meet in one row. A page with a large vocabulary is never gathered or copied:
+    the words of the smaller page are looked up in it, so the link costs what that page does.
     """
     bags = tokenize(corpus.dropna(subset="page")).groupBy("page", "word").count()
     bags = checkpoint(remove_stopwords(bags, stopwords))
-    sizes = checkpoint(bags.groupBy("page").count())
+    sizes = checkpoint(bags.groupBy("page").agg(F.count("*").alias("size")))
+    join_sizes = join_for(sizes)
     links = distinct_links(adjacency).where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
-        links = lookup_join(links, sizes.toDF(end, f"{end}_size"), [end])
-    forward = F.col("forward")
-    links = checkpoint(
-        links.withColumn("forward", F.col("src_size") <= F.col("dst_size")).select(
-            F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("small"),
-            F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("large"),
-            forward,
-        )
-    )
-    wanted = salted_join(links, bags.toDF("small", "word", "n_small"), ["small"])
-    found = salted_join(
-        wanted,
-        bags.toDF("large", "word", "n_large"),
-        ["large", "word"],
-        "left",
-        sizes=links.groupBy("large").count(),
-    )
-    return found.groupBy(
-        F.when(forward, F.col("small")).otherwise(F.col("large")).alias("src"),
-        F.when(forward, F.col("large")).otherwise(F.col("small")).alias("dst"),
-    ).agg(
-        F.count("n_large").alias("words_shared"),
-        F.sum(F.least("n_small", F.coalesce("n_large", F.lit(0)))).alias("tokens_shared"),
+        links = join_sizes(links, sizes.toDF(end, f"{end}_size"), [end])
+    links = checkpoint(links)
+    ordinary = F.greatest("src_size", "dst_size") <= ROW_WORDS
+    ordinary_bags = join_sizes(bags, sizes.where(F.col("size") > ROW_WORDS), ["page"], "left_anti")
+    return _overlap_in_rows(links.where(ordinary), ordinary_bags).union(
+        _overlap_by_lookup(links.where(~ordinary), bags)
     )
 
 
@@ -104,3 +92,45 @@ def ranked_search(
     answers = top_per_group(matches, "question", [F.desc("rank"), "page"], k)
     found = salted_join(asked.drop("words"), answers, ["question"])
     return found.select("search_id", "position", "page", "rank")
+
+
+def _overlap_in_rows(links: DataFrame, bags: DataFrame) -> DataFrame:
+    as_map = F.map_from_entries(F.collect_list(F.struct("word", "count")))
+    maps = bags.groupBy("page").agg(as_map)
+    paired = links.select("src", "dst")
+    for end in ("src", "dst"):
+        degrees = links.groupBy(end).count()
+        paired = salted_join(paired, maps.toDF(end, f"{end}_bag"), [end], sizes=degrees)
+    ours, theirs = F.col("src_bag"), F.col("dst_bag")
+    shared = evaluated_once(F.array_intersect(F.map_keys(ours), F.map_keys(theirs)))
+    tokens = F.aggregate(
+        "shared", F.lit(0).cast("long"), lambda n, word: n + F.least(ours[word], theirs[word])
+    )
+    return paired.withColumn("shared", shared).select(
+        "src",
+        "dst",
+        F.size("shared").cast("long").alias("words_shared"),
+        tokens.alias("tokens_shared"),
+    )
+
+
+def _overlap_by_lookup(links: DataFrame, bags: DataFrame) -> DataFrame:
+    src, dst, src_smaller = F.col("src"), F.col("dst"), F.col("src_size") <= F.col("dst_size")
+    links = links.select(
+        src,
+        dst,
+        F.when(src_smaller, src).otherwise(dst).alias("small"),
+        F.when(src_smaller, dst).otherwise(src).alias("large"),
+    )
+    wanted = salted_join(links, bags.toDF("small", "word", "n_small"), ["small"])
+    found = salted_join(
+        wanted,
+        bags.toDF("large", "word", "n_large"),
+        ["large", "word"],
+        "left",
+        sizes=links.groupBy("large").count(),
+    )
+    return found.groupBy(src, dst).agg(
+        F.count("n_large").alias("words_shared"),
+        F.sum(F.least("n_small", F.coalesce("n_large", F.lit(0)))).alias("tokens_shared"),
+    )

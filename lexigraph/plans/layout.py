@@ -65,15 +65,16 @@ def fixed_layout(spark: SparkSession, n_rows: int) -> Iterator[FixedLayout]:
     """Run an iterative job over about ``n_rows`` rows with one partitioning throughout.
 
     Adaptive execution would re-plan every step and change partition counts under the held tables,
-    and size estimates mean little after a few joins, so both are off and the loop handles its own
-    hot keys. Equal steps share one generated class, which stays compiled. Checkpoint the result
-    before leaving the block.
+    and size estimates and inferred constraints only cost time in a long chain of joins. So they are
+    off, and the loop handles its own hot keys. Equal steps share one generated class, which stays
+    compiled. Checkpoint the result before leaving the block.
     """
     layout = FixedLayout(n_rows, partitions_for(spark, n_rows))
     settings = {
         SHUFFLE_PARTITIONS: layout.partitions,
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with session_settings(spark, settings):

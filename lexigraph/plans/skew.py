@@ -47,7 +47,8 @@ def with_one_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataF
     The salt is a hash of the row and not a random number, so a task that runs again after an
     executor is lost sends every row to the same place.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), _N_SALTS)
+    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+    salt = F.pmod(F.xxhash64(*hashable), _N_SALTS)
     return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias(SALT))
 
 

@@ -15,13 +15,13 @@ from lexigraph.sources.lines import (
 
 
 def parse_stopwords(lines: DataFrame) -> DataFrame:
-    """``(word)``: the distinct non-null lines, neither trimmed nor folded."""
-    return lines.select(F.col("line").alias("word")).dropna().distinct()
+    """``(word)``: the non-null lines, neither trimmed nor folded."""
+    return lines.select(F.col("line").alias("word")).dropna()
 
 
 def read_stopwords(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``(word)``: the entries of a stop list."""
-    return parse_stopwords(read_traced_lines(spark, paths))
+    """``(word)``: the distinct entries of a stop list."""
+    return parse_stopwords(read_traced_lines(spark, paths)).distinct()
 
 
 def parse_counts(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep a stored table current.
 
 Each job takes streaming DataFrames from any source and a folder of its own. No row is too late for
-them, so they set no watermark, and their state lives in RocksDB and not on the heap.
+them, so they set no watermark, and state of unknown or large size lives in RocksDB.
 """

@@ -6,15 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lexigraph.plans.layout import session_settings
+from lexigraph.plans.layout import SHUFFLE_PARTITIONS, partitions_for, session_settings
 from lexigraph.sources.keyed_table import KeyedTable
 
-# Used where the session does not choose for itself.
-STATE_DEFAULTS = {
+# State that is known to stay below this many rows lives on the heap, which is faster.
+HEAP_STATE_ROWS = 1_000_000
+
+# For any other state, unless the session makes these choices itself.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,20 +42,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored results as of the last complete batch."""
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the job, or restart it where it stopped, with a ``DataStreamWriter.trigger``."""
+    def start(self, state_rows: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start the job, or restart it where it stopped, with a ``DataStreamWriter.trigger``.
+
+        ``state_rows`` estimates how large the state will grow. The first start chooses the state's
+        partitions and storage by it; without it, they are the session's partitions and RocksDB.
+        """
+        settings = {}
+        if state_rows is None or state_rows > HEAP_STATE_ROWS:
+            settings = {key: self.spark.conf.get(key, ours) for key, ours in _STATE_ON_DISK.items()}
+        if state_rows is not None:
+            settings[SHUFFLE_PARTITIONS] = partitions_for(self.spark, state_rows)
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.store)
         )
-        state = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
-        with session_settings(self.spark, state):
+        with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_rows: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_rows, availableNow=True).awaitTermination()
 
 
 class TableJob(StreamJob):

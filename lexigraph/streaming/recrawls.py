@@ -35,8 +35,9 @@ class RankRefreshJob(StreamJob):
         self.graph.merge(batch)
         self.publish()
 
-    def catch_up(self) -> None:
-        super().catch_up()
+    def catch_up(self, state_rows: int | None = None) -> None:
+        """Also publishes the ranking of the first crawl, if no fetch has arrived yet."""
+        super().catch_up(state_rows)
         self.publish()
 
     def publish(self) -> None:

@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.plans.layout import SHUFFLE_PARTITIONS, partitions_for, session_settings
 from lexigraph.plans.lineage import work_folder
-from lexigraph.sources.folders import exists, make_folder, rename
+from lexigraph.sources.folders import exists, make_folder, rename, stored_bytes
 from lexigraph.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+# For sizing a job's state: about this much compressed input makes one row of it.
+_BYTES_PER_STATE_ROW = 16
+
 
 class Feed:
     """A table as a file stream that grows by one delivery at a time.
@@ -46,12 +48,10 @@ def replay(
     spark = tables[0].sparkSession
     folder = work_folder(spark, "replay")
     feeds = [Feed(table, f"{folder}/feed-{i}", deliveries) for i, table in enumerate(tables)]
+    state_rows = stored_bytes(spark, folder) // _BYTES_PER_STATE_ROW
     job = make_job(*(feed.stream for feed in feeds), folder=f"{folder}/job")
-    # A stream keeps the number of state partitions that it first started with.
-    partitions = partitions_for(spark, sum(table.count() for table in tables))
-    with session_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
-        for number in range(deliveries):
-            for feed in feeds:
-                feed.deliver(number)
-            job.catch_up()
+    for number in range(deliveries):
+        for feed in feeds:
+            feed.deliver(number)
+        job.catch_up(state_rows)
     return job.result()

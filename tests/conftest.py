@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from lexigraph.operators import pages
 from lexigraph.operators.words import tokens
 from lexigraph.plans import layout, skew
 from lexigraph.plans.layout import session_settings
@@ -46,6 +47,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 1)
     monkeypatch.setattr(tokens, "INLINE_STOPWORDS", 0)
+    monkeypatch.setattr(pages, "ROW_WORDS", 10)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigraph import common_words
-from lexigraph.operators.links.flow import RankRule, rank_flow
+from lexigraph.operators.links.flow import RankRule, next_credit
 from lexigraph.operators.links.graph import graph_of_adjacency
+from lexigraph.operators.links.passes import held_links, iterate
 from lexigraph.queries import pages, ranks, words
 from lexigraph.sources.tables import Tables
 from tests.frames import strings
@@ -37,9 +38,11 @@ def test_top_common_words_shuffle_once_and_read_only_the_text(spark, tiny_tables
 
 @pytest.mark.parametrize("steps", [1, 5])
 def test_a_rank_iteration_shuffles_once_and_never_the_links(spark, tiny_tables, as_if_large, steps):
-    with rank_flow(graph_of_adjacency(Tables(spark, tiny_tables).adjacency())) as flow:
-        start = flow.nodes.withColumn("rank", F.lit(1.0))
-        names = operators(flow.advance(start, {"rank": RankRule.uniform(1, 0.85)}, steps))
+    graph = graph_of_adjacency(Tables(spark, tiny_tables).adjacency())
+    with held_links(graph.edges, graph.sending) as links:
+        step = next_credit(links, {"rank": RankRule.uniform(1, 0.85)})
+        credit = step(graph.nodes.select("id", F.lit(0.0).alias("rank"))).checkpoint()
+        names = operators(iterate(step, credit, steps))
     assert names.count("Exchange") == steps
     assert "Sort" not in names
 
