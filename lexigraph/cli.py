@@ -66,7 +66,7 @@ _ARGUMENTS: dict[str, dict] = {
     "ranked_folder": {"help": "new folder for the ranking"},
     "next_folder": {"help": "new folder for the next state"},
     "run_folder": {"help": "folder that holds the state after every iteration"},
-    "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "%(choices)s"},
     "tables": {"help": "folder of the Parquet tables"},
     "result_folder": {"help": "new folder for the result, as Parquet"},
     "--stop-list": {"help": "text file of words to leave out, one per line"},

@@ -37,9 +37,9 @@ class StoredGraph:
     def merge(self, fetches: DataFrame) -> None:
         """Apply ``(change_id, fetched_at, gone, page, links)`` rows. Only changes are written."""
         newest = checkpoint(newest_fetches(fetches))
-        stored = self._table.read(only=newest).select("page", "crawled", fetch_order().alias("held"))
+        stored = self._table.read(only=newest).withColumn("held", fetch_order())
         changes = checkpoint(
-            newest.join(stored, "page", "left")
+            newest.join(stored.select("page", "crawled", "held"), "page", "left")
             .where(F.col("held").isNull() | (fetch_order() > F.col("held")))
             .fillna({"crawled": False})
         )

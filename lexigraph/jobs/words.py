@@ -15,9 +15,7 @@ def count_common_words(
 ) -> DataFrame:
     """Write ``word TAB n`` for the words of both corpora; return ``(word, n_left, n_right, n)``."""
     require_new(spark, counts_folder)
-    corpora = read_lines(spark, left), read_lines(spark, right)
-    stopwords = None if stop_list is None else read_stopwords(spark, stop_list)
-    counts = checkpoint(intersect_counts(vocabulary(*corpora, stopwords)))
+    counts = checkpoint(_shared_counts(spark, left, right, stop_list))
     write_counts(counts, counts_folder)
     return counts
 
@@ -44,5 +42,13 @@ def run_common_words(
 ) -> None:
     """Count, then sort. If only the sort fails, ``sort_counts`` restarts from the stored counts."""
     require_new(spark, counts_folder, ranked_folder)
-    count_common_words(spark, left, right, stop_list, counts_folder)
+    write_counts(_shared_counts(spark, left, right, stop_list), counts_folder)
     sort_counts(spark, counts_folder, ranked_folder)
+
+
+def _shared_counts(
+    spark: SparkSession, left: Paths, right: Paths, stop_list: Paths | None
+) -> DataFrame:
+    corpora = read_lines(spark, left), read_lines(spark, right)
+    stopwords = None if stop_list is None else read_stopwords(spark, stop_list)
+    return intersect_counts(vocabulary(*corpora, stopwords))

@@ -94,7 +94,8 @@ def _move_nodes(edges: DataFrame, penalty: float) -> tuple[DataFrame, int]:
     with held_links(routes) as links:
         for sweeps in range(1, MAX_SWEEPS + 1):
             offers = links.send(state.drop("degree")).groupBy("dst", "degree", "sweep", "group")
-            options = join(offers.agg(weight, is_own), state.groupBy("group").agg(volume), ["group"])
+            volumes = state.groupBy("group").agg(volume)
+            options = join(offers.agg(weight, is_own), volumes, ["group"])
             state = checkpoint(options.groupBy(F.col("dst").alias("id"), degree).agg(*choice))
             if sweeps == MAX_SWEEPS or (state.agg(restless).first()[0] or 0) < RESTLESS_SHARE:
                 break
@@ -108,7 +109,12 @@ def _choice(penalty: float) -> list[Column]:
     gain = F.coalesce("weight", F.lit(0)) - penalty * degree * others
     # A tie goes to the node's own group, or else to the highest id, whatever the order of rows.
     tie_break = F.when(own, 1.0).otherwise(F.col("group") / 2.0**63) * _TIE_MARGIN
-    best, present = F.max_by("group", gain + tie_break), F.max(F.when(own, F.col("group")))
+    # Of two lone nodes only the smaller may join the other, so that they cannot swap.
+    upward = own | (F.struct("volume", "group") > F.struct(degree, "dst"))
+    best = F.when(
+        F.bool_or(others == 0), F.max_by("group", F.when(upward, gain + tie_break))
+    ).otherwise(F.max_by("group", gain + tie_break))
+    present = F.max(F.when(own, F.col("group")))
     may_move = F.pmod(F.xxhash64("dst", sweep), F.lit(100)) < MOVING_PERCENT
     return [
         F.when(may_move, best).otherwise(present).alias("group"),

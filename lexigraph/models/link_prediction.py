@@ -12,7 +12,7 @@ from lexigraph.functions.names import site_of
 from lexigraph.operators.links.adjacency import edges, mentions
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import expand_range, numbered, top_per_group
-from lexigraph.plans.skew import lookup_join, salted_join
+from lexigraph.plans.skew import lookup_join
 
 # A site's habit of staying starts out as this many links that behave like those of all sites.
 PRIOR_LINKS = 10
@@ -31,12 +31,15 @@ def suggest_links(crawl: DataFrame, k: int = 5) -> DataFrame:
     links = checkpoint(_distinct_pairs(crawl).where(F.col("page") != F.col("target")))
     pages = checkpoint(_link_counts(crawl, links))
     reading = expand_range(_choices(pages), F.lit(1), F.col("n_known") + 1 + k, "place")
+    # A page's own links come along without a chance, which strikes them from its candidates.
     candidates = (
-        salted_join(reading.drop("n_known"), _menus(pages), ["menu", "place"])
+        lookup_join(reading.drop("n_known"), checkpoint(_menus(pages)), ["menu", "place"])
         .where(F.col("page") != F.col("target"))
+        .select("page", "target", (F.col("scale") * F.col("picks")).alias("chance"))
+        .unionByName(links, allowMissingColumns=True)
         .groupBy("page", "target")
-        .agg(F.max(F.col("scale") * F.col("picks")).alias("chance"))
-        .join(links, ["page", "target"], "left_anti")
+        .agg(F.when(F.every(F.col("chance").isNotNull()), F.max("chance")).alias("chance"))
+        .dropna()
     )
     best = top_per_group(candidates, "page", [F.desc("chance"), "target"], k)
     return best.select("page", "position", "target", "chance")

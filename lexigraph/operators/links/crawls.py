@@ -1,4 +1,4 @@
-"""How a link graph changes: comparing two crawls, and picking each page's newest fetch.
+"""How a link graph changes: two crawls compared, each page's newest fetch, and broken links.
 
 A fetch is a row of ``(change_id, fetched_at, gone, page, links)``.
 """
@@ -6,9 +6,11 @@ A fetch is a row of ``(change_id, fetched_at, gone, page, links)``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.operators.links.adjacency import one_list_per_page
+from lexigraph.operators.links.adjacency import edges, one_list_per_page
 from lexigraph.operators.words.common import side_counts
 from lexigraph.operators.words.tokens import tag_union
+from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.skew import lookup_join
 
 
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -53,3 +55,30 @@ def newest_fetches(fetches: DataFrame) -> DataFrame:
         .agg(F.max(fetch).alias("newest"), F.count("*").alias("n_fetches"))
         .select("page", "newest.order.*", "newest.gone", "newest.links", "n_fetches")
     )
+
+
+def broken_targets(adjacency: DataFrame, fetches: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(page, n_sources, n_links, lost_rank)`` for pages that are gone but still linked to.
+
+    The links are those of the graph after the fetches. ``lost_rank`` is the part of their senders'
+    ``(page, rank)`` that they carry into the void, which says what to redirect first.
+    """
+    newest = checkpoint(newest_fetches(fetches))
+    unchanged = one_list_per_page(adjacency).join(newest, "page", "left_anti")
+    links = (
+        edges(unchanged.union(newest.select("page", "links")))
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("n_links"), F.sum(1 / F.col("out_degree")).alias("share"))
+    )
+    gone = newest.where("gone").select(F.col("page").alias("dst"))
+    broken = checkpoint(lookup_join(links, gone, ["dst"], "left_semi"))
+    return (
+        lookup_join(broken, ranks.select(F.col("page").alias("src"), "rank"), ["src"], "left")
+        .fillna({"rank": 0.0})
+        .groupBy(F.col("dst").alias("page"))
+        .agg(
+            F.count("*").alias("n_sources"),
+            F.sum("n_links").alias("n_links"),
+            F.sum(F.col("rank") * F.col("share")).alias("lost_rank"),
+        )
+    )

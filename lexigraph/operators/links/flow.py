@@ -86,8 +86,10 @@ def run_rankings(graph: Graph, rules: Rules, start: Mapping[str, Column], steps:
         return ranks.select("id", "page", *rules)
     with held_links(graph.edges, graph.sending) as links:
         first_pass = send_ranks(links, {name: F.col(name) for name in rules})
-        credit = iterate(next_credit(links, rules), first_pass(ranks.select("id", *rules)), steps - 1)
-        return checkpoint(ranks_from_credit(graph.nodes, credit, rules).select("id", "page", *rules))
+        credit = first_pass(ranks.select("id", *rules))
+        credit = iterate(next_credit(links, rules), credit, steps - 1)
+        ranks = ranks_from_credit(graph.nodes, credit, rules)
+        return checkpoint(ranks.select("id", "page", *rules))
 
 
 def _ranks(rules: Rules) -> dict[str, Column]:

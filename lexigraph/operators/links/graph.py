@@ -1,6 +1,5 @@
 """A link graph with 64-bit ids in place of page names, for jobs that pass over it many times."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -40,16 +39,27 @@ class Graph:
 
     ``nodes`` has one row per page, with its ``id``, its name ``page`` and ``n_out``, which is 0
     exactly for dead ends. ``edges`` has ``src``, ``dst`` and the ``share`` of the sender's rank
-    that the edge carries. ``n_lines`` is N of the rank formula. ``sending`` and ``receiving`` bound
-    the edges by either end, with room for one more edge per page.
+    that the edge carries. ``n_lines`` is N of the rank formula. The other sizes are upper bounds,
+    on all edges and on those of any one page.
     """
 
     nodes: DataFrame
     edges: DataFrame
     n_pages: int
     n_lines: int
-    sending: Fanout
-    receiving: Fanout
+    n_edges: int
+    most_out: int
+    most_in: int
+
+    @property
+    def sending(self) -> Fanout:
+        """The edges by sender, with room for one more per page."""
+        return self._fanout("n_out", self.most_out)
+
+    @property
+    def receiving(self) -> Fanout:
+        """The edges by receiver, with room for one more per page."""
+        return self._fanout("n_in", self.most_in)
 
     def with_page_columns(self, values: DataFrame) -> Self:
         """Add the columns of a table with one row per ``page`` to the nodes, null where absent."""
@@ -68,6 +78,10 @@ class Graph:
         """Every page, with the other columns of its row in a table with one row per ``id``."""
         return self.nodes.select("id", "page").join(rows, "id", "left")
 
+    def _fanout(self, degree: str, largest: int) -> Fanout:
+        counts = self.nodes.select("id", F.col(degree).alias("count"))
+        return Fanout(counts, largest, self.n_edges + self.n_pages)
+
 
 def graph_of_adjacency(adjacency: DataFrame, with_places: bool = False) -> Graph:
     """All names on any line, joined by the links of the kept lists.
@@ -86,19 +100,20 @@ def graph_of_adjacency(adjacency: DataFrame, with_places: bool = False) -> Graph
             F.sum(F.when(declared, 0.0).otherwise(1 / length)).alias("inflow"),
         )
     )
-
-    def edges(ids: PageIds) -> DataFrame:
-        # Choosing the lists by id leaves the edges partitioned the way that passes need them.
-        lists = one_list_per_page(without_nulls(adjacency).select(ids.of("page").alias("page"), "links"))
-        out_degree = F.size("links").alias("out_degree")
-        return lists.select("page", out_degree, F.posexplode("links").alias("place", "link")).select(
+    nodes, ids, sizes = _identify(pages)
+    # Choosing the lists by id leaves the edges partitioned the way that passes need them.
+    edges = (
+        one_list_per_page(without_nulls(adjacency).withColumn("page", ids.of("page")))
+        .withColumn("out_degree", F.size("links"))
+        .select("page", "out_degree", F.posexplode("links").alias("place", "link"))
+        .select(
             F.col("page").alias("src"),
             ids.of("link").alias("dst"),
             (1 / F.col("out_degree")).alias("share"),
             *(["place", "out_degree"] if with_places else []),
         )
-
-    return _build(pages, edges)
+    )
+    return Graph(nodes, edges, **sizes)
 
 
 def graph_of_links(links: DataFrame) -> Graph:
@@ -121,40 +136,36 @@ def graph_of_links(links: DataFrame) -> Graph:
             F.sum("sent").alias("out_weight"),
         )
     )
-    graph = _build(pages, lambda ids: real.withColumns({end: ids.of(end) for end in ("src", "dst")}))
+    nodes, ids, sizes = _identify(pages)
+    edges = real.withColumns({end: ids.of(end) for end in ("src", "dst")})
+    graph = Graph(nodes, edges, **sizes).with_sender_column("out_weight")
     share = (F.col("weight") / F.col("out_weight")).alias("share")
-    return replace(graph, edges=graph.with_sender_column("out_weight").edges.select("src", "dst", share))
+    return replace(graph, edges=graph.edges.select("src", "dst", share))
 
 
-def _build(pages: DataFrame, edges: Callable[[PageIds], DataFrame]) -> Graph:
-    """Store the pages, find ids that no two of them share, and measure the graph on the way."""
+def _identify(pages: DataFrame) -> tuple[DataFrame, PageIds, dict[str, int]]:
+    """Store the pages and give them ids that no two share. The check also measures the graph."""
     pages = checkpoint(pages)
-    ids = PageIds()
+    counts = [F.sum(name).alias(name) for name in ("n_lines", "n_out", "n_in")]
     shared = F.col("n_pages") > 1
+    ids = PageIds()
     while True:
-        by_id = pages.groupBy(ids.of("page").alias("id")).agg(
-            F.count("*").alias("n_pages"),
-            *(F.sum(name).alias(name) for name in ("n_lines", "n_out", "n_in")),
+        by_id = pages.groupBy(ids.of("page")).agg(F.count("*").alias("n_pages"), *counts)
+        measured = by_id.agg(
+            F.count_if(shared).alias("n_clashes"),
+            F.sum("n_pages").alias("n_pages"),
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_out").alias("n_edges"),
+            F.max("n_out").alias("most_out"),
+            F.max("n_in").alias("most_in"),
         )
-        sizes = by_id.agg(
-            F.count_if(shared),
-            *map(F.sum, ("n_pages", "n_lines", "n_out")),
-            *map(F.max, ("n_out", "n_in")),
-        ).first()
-        n_clashes, n_pages, n_lines, n_edges, most_out, most_in = (size or 0 for size in sizes)
+        sizes = {name: size or 0 for name, size in measured.first().asDict().items()}
+        n_clashes = sizes.pop("n_clashes")
         if n_clashes == 0:
-            break
+            return pages.withColumn("id", ids.of("page")), ids, sizes
         if n_clashes > MAX_CLASHES:
             raise ValueError(f"page names share {n_clashes} hashes, far more than chance allows")
-        clashes = tuple(row.id for row in by_id.where(shared).select("id").collect())
-        ids = PageIds((*ids.clashes, clashes))
-
-    nodes = pages.withColumn("id", ids.of("page"))
-    sending, receiving = (
-        Fanout(nodes.select("id", F.col(count).alias("count")), most, n_edges + n_pages)
-        for count, most in (("n_out", most_out), ("n_in", most_in))
-    )
-    return Graph(nodes, edges(ids), n_pages, n_lines, sending, receiving)
+        ids = PageIds((*ids.clashes, tuple(row[0] for row in by_id.where(shared).collect())))
 
 
 def _name_hash(name: Column | str, attempt: int) -> Column:

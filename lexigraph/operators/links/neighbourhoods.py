@@ -89,13 +89,14 @@ def _visits(
     """
     n_origins = starts.count()
     slot = ["src", "place"]
-    with fixed_layout(starts.sparkSession, n_exits + math.ceil(n_origins / parcel)) as layout:
+    n_rows = n_exits + math.ceil(n_origins / parcel)
+    with fixed_layout(starts.sparkSession, n_rows) as layout:
         exits = layout.hold(exits, *slot)
         states = [starts.withColumn("step", F.lit(0))]
         for _ in range(steps):
             leaving = _choose_exits(states[-1], parcel, damping)
             # An origin takes a link at most once per step, so few origins cannot make one hot.
-            if n_origins <= layout.partition_rows:
+            if n_origins <= n_rows // layout.partitions:
                 arriving = exits.join(leaving.hint("shuffle_hash"), slot)
             else:
                 arriving = salted_join(leaving, exits, slot)

@@ -47,9 +47,11 @@ class LinkTable:
         edges = edges.withColumnRenamed("src", "id")
         self._keys = ["id"]
         self._hubs = None
-        if fanout.largest > layout.partition_rows:
+        # Salting costs a second, smaller shuffle per pass: worth it once a page fills a partition.
+        partition_rows = fanout.n_rows // layout.partitions
+        if fanout.largest > partition_rows:
             self._keys.append(SALT)
-            self._hubs = checkpoint(hot_keys(fanout.counts, ["id"], layout.partition_rows // 4 + 1))
+            self._hubs = checkpoint(hot_keys(fanout.counts, ["id"], partition_rows // 4 + 1))
             edges = with_one_salt(edges, ["id"], self._hubs)
         self._edges = layout.hold(edges, *self._keys)
 

@@ -46,11 +46,9 @@ def trusted_share(
         {"rank": rule.apply(F.col("inflow")), "trusted_rank": trusted_rule.apply(F.col("total"))},
         iterations - 1,
     )
-    # The two sums round differently, which could lift the part just above the whole.
-    part = F.least("trusted_rank", "rank")
-    return ranks.select(
-        "page", "rank", part.alias("trusted_rank"), F.try_divide(part, "rank").alias("trusted_share")
-    )
+    # Floating-point error could lift the part just above the whole.
+    ranks = ranks.select("page", "rank", F.least("trusted_rank", "rank").alias("trusted_rank"))
+    return ranks.withColumn("trusted_share", F.try_divide("trusted_rank", "rank"))
 
 
 def topic_ranks(
@@ -63,23 +61,20 @@ def topic_ranks(
     """
     require_iterations(iterations)
     graph = graph_of_adjacency(adjacency)
-    anchors = checkpoint(
-        anchors.select("topic", "page").dropna().distinct().join(graph.nodes, "page")["topic", "id"]
-    )
+    anchors = anchors.select("topic", "page").dropna().distinct()
+    anchors = checkpoint(anchors.join(graph.nodes, "page").select("topic", "id"))
     topics = checkpoint(numbered(anchors.groupBy("topic").count(), ["topic"], "number"))
     n_topics = max(topics.count(), 1)
     lanes = [f"lane_{lane}" for lane in range(min(n_topics, TOPICS_PER_ROW))]
+    index = F.col("number") - 1
     topics = topics.select(
         "topic",
-        F.floor((F.col("number") - 1) / len(lanes)).alias("bundle"),
-        F.concat(F.lit("lane_"), ((F.col("number") - 1) % len(lanes)).cast("string")).alias("lane"),
+        F.floor(index / len(lanes)).alias("bundle"),
+        F.get(F.lit(lanes), (index % len(lanes)).cast("int")).alias("lane"),
         (1 / F.col("count")).alias("base"),
     )
-    bases = lookup_join(anchors, topics, ["topic"]).select(
-        "id",
-        "bundle",
-        *(F.when(F.col("lane") == lane, F.col("base")).otherwise(0.0).alias(lane) for lane in lanes),
-    )
+    in_lane = [F.when(F.col("lane") == x, F.col("base")).otherwise(0.0).alias(x) for x in lanes]
+    bases = lookup_join(anchors, topics, ["topic"]).select("id", "bundle", *in_lane)
     n_bundles = math.ceil(n_topics / len(lanes))
     ranks = (
         _spread_bundles(graph, checkpoint(bases), n_bundles, iterations, damping)

@@ -138,6 +138,6 @@ def rank_trace(
 
 
 def _side_by_side(tables: dict[str, DataFrame]) -> DataFrame:
-    """The ids of the first of some ``(id, value)`` tables, with each value under its table's name."""
+    """The ids of the first ``(id, value)`` table, with each table's value under its name."""
     named = [table.toDF("id", name) for name, table in tables.items()]
     return reduce(lambda wide, more: wide.join(more.hint("shuffle_hash"), "id", "left"), named)

@@ -80,7 +80,8 @@ def frequent_common_words(
             F.expr(f"approx_top_k_accumulate(concat(side, ' ', word), {counters})").alias("sketch"),
             F.count("*").alias("n_tokens"),
         )
-        .groupBy(F.lit("all").alias("period"))
+        # With a constant key, text without words gives no row instead of an unreadable sketch.
+        .groupBy(F.lit("all").alias("whole"))
         .agg(leaders.alias("leaders"), F.sum("n_tokens").alias("n_tokens"))
         .select(F.inline("leaders"), "n_tokens")
     )

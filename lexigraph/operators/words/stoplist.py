@@ -27,7 +27,10 @@ def stopword_effect(left: DataFrame, right: DataFrame, stop_lines: DataFrame) ->
 def stopword_candidates(
     left: DataFrame, right: DataFrame, stopwords: DataFrame | None = None, min_percent: int = 5
 ) -> DataFrame:
-    """``(word, pages_left, pages_right)``: unlisted words on ``min_percent`` of each side's pages."""
+    """``(word, pages_left, pages_right)``: unlisted words that are widespread in both corpora.
+
+    A word qualifies if it stands on at least ``min_percent`` of the pages of each.
+    """
     left, right = left.dropna(subset="page"), right.dropna(subset="page")
     spread = (
         vocabulary(left, right, stopwords, by=["page"])

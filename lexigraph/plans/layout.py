@@ -35,17 +35,18 @@ def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """The session's shuffle partitions, or fewer or more if the row count calls for it."""
-    worthwhile = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), n_rows // MIN_PARTITION_ROWS)
-    return max(worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS), 1)
+    """The session's shuffle partitions, raised for many rows and, if it allows, lowered for few."""
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        partitions = min(partitions, n_rows // MIN_PARTITION_ROWS)
+    return max(partitions, math.ceil(n_rows / MAX_PARTITION_ROWS), 1)
 
 
 class FixedLayout:
     """Holds tables in one hash partitioning, so that a loop joins them without moving them."""
 
-    def __init__(self, n_rows: int, partitions: int) -> None:
+    def __init__(self, partitions: int) -> None:
         self.partitions = partitions
-        self.partition_rows = math.ceil(n_rows / partitions)
         self._held: list[DataFrame] = []
 
     def hold(self, rows: DataFrame, *keys: str) -> DataFrame:
@@ -69,7 +70,7 @@ def fixed_layout(spark: SparkSession, n_rows: int) -> Iterator[FixedLayout]:
     off, and the loop handles its own hot keys. Equal steps share one generated class, which stays
     compiled. Checkpoint the result before leaving the block.
     """
-    layout = FixedLayout(n_rows, partitions_for(spark, n_rows))
+    layout = FixedLayout(partitions_for(spark, n_rows))
     settings = {
         SHUFFLE_PARTITIONS: layout.partitions,
         "spark.sql.adaptive.enabled": "false",

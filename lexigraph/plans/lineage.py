@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     not be shared, so there the missing setting is an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, "")
+    if current is None or urlparse(configured).path not in current:
         context.setCheckpointDir(configured or _single_machine_folder(context.master))
     return context.getCheckpointDir()
 

@@ -44,11 +44,11 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataF
 def with_one_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Give each row one of its key's salts.
 
-    The salt is a hash of the row and not a random number, so a task that runs again after an
-    executor is lost sends every row to the same place.
+    The salt is a hash of the row and of its partition, which spreads exact copies too. Unlike a
+    random number, it is the same when a task runs again after an executor is lost.
     """
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    salt = F.pmod(F.xxhash64(*hashable), _N_SALTS)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), _N_SALTS)
     return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias(SALT))
 
 

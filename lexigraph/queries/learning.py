@@ -45,6 +45,11 @@ def corpus_topics(spark: SparkSession, folder: str) -> DataFrame:
     return compare_by_topics(learn_topics(*Tables(spark, folder).comparison()))
 
 
+def page_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic of each page of either corpus, numbered as in ``corpus_topics``."""
+    return learn_topics(*Tables(spark, folder).comparison()).pages
+
+
 def common_word_usage_shift(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent shared words, by how much their contexts differ between the corpora."""
     return usage_shift(word_vectors(*Tables(spark, folder).comparison()))

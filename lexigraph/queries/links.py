@@ -7,12 +7,13 @@ from lexigraph.functions.arrays import spaced
 from lexigraph.jobs.link_lists import build_adjacency, write_inlink_lists
 from lexigraph.jobs.stored_graph import StoredGraph
 from lexigraph.operators.links import crawls, hits, neighbourhoods, paths, structure
-from lexigraph.operators.links.adjacency import edges
+from lexigraph.operators.links.adjacency import edges, one_list_per_page
 from lexigraph.operators.links.components import components
+from lexigraph.operators.links.pagerank import page_ranks
 from lexigraph.operators.links.pruning import prune_dead_ends
 from lexigraph.operators.links.reviews import reported_pages, trusted_pages
 from lexigraph.plans.lineage import work_folder
-from lexigraph.sources.link_files import parse_adjacency, read_adjacency
+from lexigraph.sources.link_files import read_adjacency
 from lexigraph.sources.tables import Tables
 
 
@@ -21,6 +22,11 @@ def link_edges(spark: SparkSession, folder: str) -> DataFrame:
     return edges(Tables(spark, folder).adjacency())
 
 
+def kept_link_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The one list that ranking keeps for each declared page."""
+    return one_list_per_page(Tables(spark, folder).adjacency()).select("page", spaced("links"))
+
+
 def adjacency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the irregularities in the adjacency lines that shift ranks."""
     return structure.audit(Tables(spark, folder).read("adjacency_lines"))
@@ -52,7 +58,7 @@ def adjacency_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     graph = StoredGraph(spark, work_folder(spark, "graph"))
     graph.load(tables.adjacency())
-    graph.merge(parse_adjacency(tables.read("recrawl_lines")))
+    graph.merge(tables.fetches())
     return graph.pages().select("page", spaced("links"), "status")
 
 
@@ -62,6 +68,13 @@ def crawl_common_links(spark: SparkSession, folder: str) -> DataFrame:
     return crawls.link_changes(tables.rank_state(), tables.adjacency())
 
 
+def broken_link_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that the recrawl found gone, by the links and rank that still lead to them."""
+    tables = Tables(spark, folder)
+    adjacency = tables.adjacency()
+    return crawls.broken_targets(adjacency, tables.fetches(), page_ranks(adjacency))
+
+
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Every page scored as a list of good links and as a good target."""
     return hits.hubs_and_authorities(Tables(spark, folder).adjacency())

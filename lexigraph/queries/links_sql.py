@@ -1,9 +1,19 @@
 """The results of ``lexigraph.queries.links`` in DuckDB SQL, over views named after the tables."""
 
-from lexigraph.queries.sql_parts import GRAPH, RECRAWLED, SIGHTINGS, STATE, joined
+from lexigraph.queries.sql_parts import (
+    GRAPH,
+    RECRAWLED,
+    SIGHTINGS,
+    STATE,
+    graph_of,
+    joined,
+    ten_iterations,
+)
 
 EDGES = f"WITH {GRAPH} SELECT src, dst, degree AS out_degree FROM line_edges"
 
+KEPT_LISTS = f"""WITH {GRAPH} SELECT page, {joined("links")} AS links FROM lists"""
+
 AUDIT = f"""WITH {GRAPH},
 declared AS (
     SELECT count(*) AS n_lines, count(DISTINCT links) AS n_lists, max(len(links)) AS longest
@@ -53,6 +63,14 @@ SELECT page, coalesce(n, 0) AS n_common, coalesce(len(lists.links), 0) - n_commo
        coalesce(len(old_lists.links), 0) - n_common AS n_removed
 FROM lists FULL JOIN old_lists USING (page) LEFT JOIN common USING (page)"""
 
+BROKEN_TARGETS = f"""WITH {RECRAWLED}, {graph_of("crawl")},
+{ten_iterations("r", first_edges="line_edges")}
+SELECT dst AS page, count(DISTINCT src) AS n_sources, count(*) AS n_links,
+       coalesce(sum(rank / degree), 0) AS lost_rank
+FROM (SELECT page AS src, unnest(links) AS dst, len(links) AS degree FROM recrawled)
+LEFT JOIN r10 ON r10.page = src
+WHERE dst IN (SELECT page FROM newest WHERE gone) GROUP BY dst"""
+
 _HITS_STEPS = ",".join(
     f"""
 a{k} AS MATERIALIZED (

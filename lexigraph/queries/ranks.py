@@ -13,7 +13,8 @@ from lexigraph.jobs.ranks import (
     sort_state,
 )
 from lexigraph.operators.links import personalised, rank_reports, rank_variants, weighted_ranks
-from lexigraph.operators.links.pagerank import page_ranks
+from lexigraph.operators.links.adjacency import one_list_per_page
+from lexigraph.operators.links.pagerank import attach_links, credit_sums, credits, page_ranks
 from lexigraph.operators.links.rank_reports import best_ranks
 from lexigraph.operators.links.reviews import trusted_pages
 from lexigraph.plans.lineage import work_folder
@@ -68,6 +69,18 @@ def rank_state_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejected(parsed).select("line_id", "line", "reason")
 
 
+def link_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """The first half of an iteration: the rank that travels along each link of the stored state."""
+    return credits(Tables(spark, folder).rank_state())
+
+
+def incoming_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """The second half, before damping: each page's kept links and all the credit it receives."""
+    state = Tables(spark, folder).rank_state()
+    pages = attach_links(one_list_per_page(state), credit_sums(credits(state)))
+    return pages.select("page", spaced("links"), "total")
+
+
 def pagerank_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty highest-ranked pages."""
     return rank_reports.top_pages(page_ranks(Tables(spark, folder).adjacency()))

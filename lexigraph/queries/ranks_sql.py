@@ -26,12 +26,17 @@ PAGERANK = f"WITH {RANKS} SELECT rank, page FROM r10"
 SEED_STATE = f"""WITH {CRAWL}
 SELECT page, 1e0 AS rank, {joined("links")} AS links, count(*) OVER () AS n_nodes FROM crawl"""
 
-NEXT_STATE = f"""WITH {_CREDITS}, {graph_of("state")}
-SELECT page, 0.15e0 / (SELECT n FROM size) + 0.85e0 * coalesce(total, 0) AS rank,
-       {joined("links")} AS links
+LINK_CREDITS = f"WITH {_CREDITS} SELECT src, dst, credit FROM credits"
+
+INCOMING_CREDIT = f"""WITH {_CREDITS}, {graph_of("state")}
+SELECT page, {joined("links")} AS links, coalesce(total, 0) AS total
 FROM names LEFT JOIN lists USING (page)
 LEFT JOIN (SELECT dst AS page, sum(credit) AS total FROM credits GROUP BY dst) USING (page)"""
 
+NEXT_STATE = f"""WITH {STATE}
+SELECT page, 0.15e0 / (SELECT count(*) FROM state) + 0.85e0 * total AS rank, links
+FROM ({INCOMING_CREDIT})"""
+
 FINAL_STATE = f"""WITH {RANKS}
 SELECT page, rank, {joined("links")} AS links FROM r10 LEFT JOIN lists USING (page)"""
 

@@ -70,6 +70,10 @@ class Tables:
         state = accepted(parse_rank_state(self.read("rank_state_lines")))
         return state.select("page", "rank", "links")
 
+    def fetches(self) -> DataFrame:
+        """``(change_id, fetched_at, gone, page, links)``: the recrawl."""
+        return parse_adjacency(self.read("recrawl_lines"))
+
     def sightings(self) -> DataFrame:
         """``(pair_id, seen_at, src, dst)``: the usable rows of the edge list."""
         return accepted(parse_sightings(self.scan("link_pairs")))

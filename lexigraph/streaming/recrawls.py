@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame
 from lexigraph.jobs.stored_graph import StoredGraph
 from lexigraph.operators.links.crawls import newest_fetches
 from lexigraph.operators.links.pagerank import page_ranks
+from lexigraph.plans.lineage import checkpoint
 from lexigraph.sources.folders import FolderSeries
 from lexigraph.sources.link_files import parse_adjacency
 from lexigraph.sources.ranked_files import RANKED_PAGES, read_ranked, write_ranked
+from lexigraph.streaming.copies import first_deliveries
 from lexigraph.streaming.job import StreamJob, TableJob
 
 
 def latest_adjacency_job(fetches: DataFrame, folder: str) -> TableJob:
     """Keeps ``(page, change_id, gone, links, n_fetches)``: each page's newest fetch."""
-    newest = newest_fetches(parse_adjacency(fetches.dropDuplicates(["change_id"])))
+    newest = newest_fetches(parse_adjacency(first_deliveries(fetches, "change_id")))
     return TableJob(newest.drop("fetched_at"), folder, ["page"])
 
 
@@ -44,7 +46,8 @@ class RankRefreshJob(StreamJob):
         """Rank the stored graph, unless the ranking of its present version is published."""
         version, latest = self.graph.version(), self.rankings.latest()
         if latest is None or latest[0] < version:
-            ranks = page_ranks(self.graph.pages()).select("rank", "page")
+            adjacency = checkpoint(self.graph.pages().select("page", "links"))
+            ranks = page_ranks(adjacency).select("rank", "page")
             self.rankings.add(version, lambda path: write_ranked(ranks, path))
 
     def result(self) -> DataFrame:

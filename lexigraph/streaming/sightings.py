@@ -10,6 +10,7 @@ from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import salted_join
 from lexigraph.sources.lines import accepted
 from lexigraph.sources.link_files import parse_sightings
+from lexigraph.streaming.copies import first_deliveries
 from lexigraph.streaming.job import TableJob
 
 
@@ -21,12 +22,14 @@ def hourly_inlinks_job(sightings: DataFrame, folder: str) -> TableJob:
     """
     keys = ["hour_start", "page"]
     nothing = F.lit(None)
-    facts = F.stack(F.lit(2), "pair_id", nothing, nothing, "src").alias("pair_id", "src")
-    counts = (
+    id_or_source = F.stack(F.lit(2), "pair_id", nothing, nothing, "src").alias("pair_id", "src")
+    facts = (
         accepted(parse_sightings(sightings))
         .dropna(subset="seen_at")
-        .select(utc_hour("seen_at").alias("hour_start"), F.col("dst").alias("page"), facts)
-        .dropDuplicates()
+        .select(utc_hour("seen_at").alias("hour_start"), F.col("dst").alias("page"), id_or_source)
+    )
+    counts = (
+        first_deliveries(facts)
         .groupBy(*keys)
         .agg(F.count("pair_id").alias("n_links"), F.count("src").alias("n_sources"))
     )
@@ -44,7 +47,7 @@ class NewInlinksJob(TableJob):
     def __init__(self, sightings: DataFrame, state: DataFrame, folder: str) -> None:
         links = accepted(parse_sightings(sightings)).where(F.col("src") != F.col("dst"))
         schema = "page string, n_sources long, source_rank double"
-        super().__init__(links.select("src", "dst").dropDuplicates(), folder, ["page"], schema)
+        super().__init__(first_deliveries(links.select("src", "dst")), folder, ["page"], schema)
         state = checkpoint(state)
         self._known_links = edges(state).select("src", "dst").distinct()
         self._ranks = best_ranks(state).withColumnRenamed("page", "src")

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.times import utc_day
 from lexigraph.operators.words.common import intersect_counts, side_counts, vocabulary
-from lexigraph.operators.words.tokens import (
-    LEFT,
-    RIGHT,
-    remove_stopwords,
-    tag_union,
-    tokenize,
-)
+from lexigraph.operators.words.tokens import LEFT, RIGHT, remove_stopwords, tag_union, tokenize
+from lexigraph.streaming.copies import first_deliveries
 from lexigraph.streaming.job import TableJob
 
 
@@ -33,9 +28,9 @@ def daily_common_words_job(
         tag_union(left, right)
         .dropna(subset="written_at")
         .select("side", "line_id", utc_day("written_at").alias("day"), "text")
-        .dropDuplicates(["side", "line_id"])
     )
-    counts = remove_stopwords(side_counts(tokenize(lines), ["day", "word"]), stopwords)
+    tokens = tokenize(first_deliveries(lines, "side", "line_id"))
+    counts = remove_stopwords(side_counts(tokens, ["day", "word"]), stopwords)
     return TableJob(intersect_counts(counts).select("day", "word", "n"), folder, ["day", "word"])
 
 

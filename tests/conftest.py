@@ -6,7 +6,7 @@ import pytest
 
 from lexigraph.operators import pages
 from lexigraph.operators.words import tokens
-from lexigraph.plans import layout, skew
+from lexigraph.plans import skew
 from lexigraph.plans.layout import session_settings
 from lexigraph.session import local_session
 from tests.small_tables import write_tables, written_rows
@@ -45,7 +45,6 @@ def as_if_large(spark, monkeypatch):
     """Makes a handful of rows take the paths meant for huge ones: salts, slices, no broadcasts."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 1)
     monkeypatch.setattr(tokens, "INLINE_STOPWORDS", 0)
     monkeypatch.setattr(pages, "ROW_WORDS", 10)
     settings = {

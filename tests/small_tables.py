@@ -17,9 +17,9 @@ _ARROW_TYPES = {
 }
 
 WORDS = [
-    *("the", "The", "the,", "of", "cat", "Cat", '"cat"', "dog", "fish", "null", "NaN", "...", "a\\b"),
+    *("the", "The", "the,", "of", "cat", "Cat", '"cat"', "dog", "fish", "null", "NaN", "..."),
     *("x\vy", "p\u00a0q", "é", "e\u0301", "\uff5e", "\U00010400", "\ufeffmark", "end.\u2028"),
-    *("ΟΔΟΣ", "οδος", "«İz»", "w" * 3000),
+    *("ΟΔΟΣ", "οδος", "«İz»", "a\\b", "w" * 3000),
 ]
 PAGES = [
     *("a.example/", "a.example/x", "a.example/X", "a.example/x/y", "b.example/", "b.example/1"),
@@ -102,7 +102,8 @@ def _corpus(draw: random.Random, size: int) -> list[tuple]:
 def _count_lines() -> list[str | None]:
     most = str(2**63 - 1)
     return [
-        *("\ufeffmark\t1", "cat\t2", "cat\t2", "cat\t+5", "the\t005", "\t7", "two words\t0", "x\t-3"),
+        *("\ufeffmark\t1", "cat\t2", "cat\t2", "cat\t+5", "the\t005", "\t7", "two words\t0"),
+        *("x\t-3", "x\t-0"),
         *(f"dog\t{most}", f"big\t{most}", "big\t1", f"low\t{-(2**63)}", '"q"\t2', "z\t" + "0" * 30),
         *(None, "", "cat", "cat\t", "cat\t 1", "cat\t1 ", "cat\t1.0", "cat\t1\t2", "cat\t\u0663"),
         *(f"cat\t{2**63}", "cat\t1\r", "a\t1\nb\t2", "cat\t1\u2028", "cat\t+", "cat\t1e3"),

@@ -118,7 +118,8 @@ def test_a_run_that_does_not_converge_fails(spark):
 def test_topics_beyond_one_row_of_columns_stay_apart(spark):
     n_topics = 2 * personalised.TOPICS_PER_ROW + 1
     links = adjacency(spark, [f"{i}\tcentre" for i in range(n_topics)])
-    anchors = frame(spark, [(f"t{i}", str(i)) for i in range(n_topics)], "topic string, page string")
+    rows = [(f"t{i}", str(i)) for i in range(n_topics)]
+    anchors = frame(spark, rows, "topic string, page string")
     result = personalised.topic_ranks(links, anchors, iterations=2)
     assert {(topic, page): rank for topic, page, rank in rows_of(result)} == close_to(
         {(f"t{i}", str(i)): 0.15 for i in range(n_topics)}

@@ -43,6 +43,8 @@ STATEMENTS = {
     ranks.sort_rank_state: ranks_sql.SORTED_STATE,
     ranks.pagerank_resume: ranks_sql.FINAL_STATE,
     ranks.rank_state_rejects: ranks_sql.REJECTED_STATE,
+    ranks.link_credits: ranks_sql.LINK_CREDITS,
+    ranks.incoming_credit: ranks_sql.INCOMING_CREDIT,
     ranks.pagerank_top_k: ranks_sql.TOP_PAGES,
     ranks.top_pages_per_site: ranks_sql.TOP_PAGES_PER_SITE,
     ranks.pagerank_damping_sweep: ranks_sql.DAMPING_SWEEP,
@@ -57,12 +59,14 @@ STATEMENTS = {
     ranks.site_rank_totals: ranks_sql.SITE_TOTALS,
     ranks.rank_movers: ranks_sql.RANK_MOVERS,
     links.link_edges: links_sql.EDGES,
+    links.kept_link_lists: links_sql.KEPT_LISTS,
     links.adjacency_audit: links_sql.AUDIT,
     links.page_degrees: links_sql.DEGREES,
     links.inlink_lists: links_sql.INLINK_BLOCKS,
     links.adjacency_from_pairs: links_sql.ADJACENCY_OF_SIGHTINGS,
     links.adjacency_upsert: links_sql.RECRAWLED_GRAPH,
     links.crawl_common_links: links_sql.LINK_CHANGES,
+    links.broken_link_targets: links_sql.BROKEN_TARGETS,
     links.hubs_and_authorities: links_sql.HUBS_AND_AUTHORITIES,
     pages.common_words_rank_weighted: pages_sql.RANK_WEIGHTED_WORDS,
     pages.ranked_search: pages_sql.SEARCH_RESULTS,

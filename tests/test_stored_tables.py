@@ -62,7 +62,8 @@ def test_a_repeated_or_older_recrawl_changes_nothing(spark, tmp_path):
 
 
 def test_unusable_sightings_go_to_the_quarantine(spark, tmp_path):
-    rows = [(1, "a", "c"), (1, "a", "c"), (2, "a", "c"), (3, "a", "b"), (4, "a ", "b"), (5, "a", "")]
+    rows = [(1, "a", "c"), (1, "a", "c"), (2, "a", "c"), (3, "a", "b")]
+    rows += [(4, "a ", "b"), (5, "a", "")]
     sightings = frame(spark, rows, "pair_id long, src string, dst string")
     build_adjacency(sightings, f"{tmp_path}/graph", f"{tmp_path}/bad")
     assert sorted(lines_of(tmp_path / "graph")) == ["a\tb\tc\tc", "b", "c"]
