@@ -1,6 +1,6 @@
 """Operators that bring the words of pages together with their links and ranks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import evaluated_once
@@ -53,9 +53,11 @@ def link_word_overlap(
         links = join_sizes(links, sizes.toDF(end, f"{end}_size"), [end])
     links = checkpoint(links)
     ordinary = F.greatest("src_size", "dst_size") <= ROW_WORDS
-    ordinary_bags = join_sizes(bags, sizes.where(F.col("size") > ROW_WORDS), ["page"], "left_anti")
+    large_pages = sizes.where(F.col("size") > ROW_WORDS)
+    ordinary_bags = join_sizes(bags, large_pages, ["page"], "left_anti")
+    large_bags = checkpoint(join_sizes(bags, large_pages, ["page"], "left_semi"))
     return _overlap_in_rows(links.where(ordinary), ordinary_bags).union(
-        _overlap_by_lookup(links.where(~ordinary), bags)
+        _overlap_by_lookup(links.where(~ordinary), bags, large_bags)
     )
 
 
@@ -96,7 +98,7 @@ def ranked_search(
 
 def _overlap_in_rows(links: DataFrame, bags: DataFrame) -> DataFrame:
     as_map = F.map_from_entries(F.collect_list(F.struct("word", "count")))
-    maps = bags.groupBy("page").agg(as_map)
+    maps = checkpoint(bags.groupBy("page").agg(as_map))
     paired = links.select("src", "dst")
     for end in ("src", "dst"):
         degrees = links.groupBy(end).count()
@@ -114,23 +116,27 @@ def _overlap_in_rows(links: DataFrame, bags: DataFrame) -> DataFrame:
     )
 
 
-def _overlap_by_lookup(links: DataFrame, bags: DataFrame) -> DataFrame:
-    src, dst, src_smaller = F.col("src"), F.col("dst"), F.col("src_size") <= F.col("dst_size")
-    links = links.select(
-        src,
-        dst,
-        F.when(src_smaller, src).otherwise(dst).alias("small"),
-        F.when(src_smaller, dst).otherwise(src).alias("large"),
+def _overlap_by_lookup(links: DataFrame, bags: DataFrame, large_bags: DataFrame) -> DataFrame:
+    forward = F.col("forward")
+
+    def oriented(first: str, second: str) -> list[Column]:
+        ends = F.col(first), F.col(second)
+        return [F.when(forward, one).otherwise(other) for one, other in (ends, ends[::-1])]
+
+    links = (
+        links.withColumn("forward", F.col("src_size") <= F.col("dst_size"))
+        .select(*oriented("src", "dst"), forward)
+        .toDF("small", "large", "forward")
     )
-    wanted = salted_join(links, bags.toDF("small", "word", "n_small"), ["small"])
     found = salted_join(
-        wanted,
-        bags.toDF("large", "word", "n_large"),
+        salted_join(links, bags.toDF("small", "word", "n_small"), ["small"]),
+        large_bags.toDF("large", "word", "n_large"),
         ["large", "word"],
         "left",
         sizes=links.groupBy("large").count(),
     )
-    return found.groupBy(src, dst).agg(
-        F.count("n_large").alias("words_shared"),
-        F.sum(F.least("n_small", F.coalesce("n_large", F.lit(0)))).alias("tokens_shared"),
+    return (
+        found.groupBy(*oriented("small", "large"))
+        .agg(F.count("n_large"), F.sum(F.least("n_small", F.coalesce("n_large", F.lit(0)))))
+        .toDF("src", "dst", "words_shared", "tokens_shared")
     )
