@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators.links.flow import DAMPING, require_iterations, restart_share
 from lexigraph.operators.links.graph import graph_of_adjacency
-from lexigraph.operators.links.passes import held_links, iterate, with_own_edges
+from lexigraph.operators.links.passes import Step, held_links, iterate, with_own_edges
 from lexigraph.plans.layout import fixed_layout
 from lexigraph.plans.lineage import checkpoint
-from lexigraph.plans.skew import lookup_join, salted_join
+from lexigraph.plans.skew import join_in_place, lookup_join, salted_join
 
 # 2**9 HyperLogLog registers: a standard error below 5% in half a kilobyte per page.
 SUPPORTER_SKETCH_BITS = 9
@@ -90,34 +90,35 @@ def _visits(
     n_origins = starts.count()
     slot = ["src", "place"]
     n_rows = n_exits + math.ceil(n_origins / parcel)
+    choose_exits = _exit_choice(parcel, damping)
+    arrival, mass = F.col("dst").alias("id"), F.sum("mass").alias("mass")
     with fixed_layout(starts.sparkSession, n_rows) as layout:
         exits = layout.hold(exits, *slot)
         states = [starts.withColumn("step", F.lit(0))]
         for _ in range(steps):
-            leaving = _choose_exits(states[-1], parcel, damping)
-            # An origin takes a link at most once per step, so few origins cannot make one hot.
-            if n_origins <= n_rows // layout.partitions:
-                arriving = exits.join(leaving.hint("shuffle_hash"), slot)
-            else:
-                arriving = salted_join(leaving, exits, slot)
-            merged = arriving.groupBy("origin", F.col("dst").alias("id"), "degree", "step")
-            states.append(checkpoint(merged.agg(F.sum("mass").alias("mass"))))
+            # An origin takes a link at most once per step.
+            moved = join_in_place(choose_exits(states[-1]), exits, slot, at_most=n_origins)
+            states.append(checkpoint(moved.groupBy("origin", arrival, "degree", "step").agg(mass)))
     return reduce(DataFrame.unionByName, states).select("origin", "id", "mass")
 
 
-def _choose_exits(state: DataFrame, parcel: float, damping: float) -> DataFrame:
-    """Evenly spaced places in each page's list, from a random offset: one per parcel, or all."""
-    picks = F.least("degree", F.ceil(F.col("mass") / parcel))
-    offset = F.pmod(F.xxhash64("origin", "id", "step"), "degree")
-    return (
-        state.dropna(subset="degree")
-        .withColumns({"picks": picks, "offset": offset})
-        .withColumn("pick", F.explode(F.sequence(F.lit(0), F.col("picks") - 1)))
-        .select(
-            "origin",
-            F.col("id").alias("src"),
-            F.expr("(pick * degree + offset) div picks").alias("place"),
-            (F.col("mass") * damping / F.col("picks")).alias("mass"),
-            (F.col("step") + 1).alias("step"),
-        )
-    )
+def _exit_choice(parcel: float, damping: float) -> Step:
+    """Evenly spaced places in each page's list, from a hashed offset: one per parcel, or all."""
+    draw = {
+        "picks": F.least("degree", F.ceil(F.col("mass") / parcel)),
+        "offset": F.pmod(F.xxhash64("origin", "id", "step"), "degree"),
+    }
+    each_pick = F.explode(F.sequence(F.lit(0), F.col("picks") - 1))
+    leaving = [
+        F.col("origin"),
+        F.col("id").alias("src"),
+        F.expr("(pick * degree + offset) div picks").alias("place"),
+        (F.col("mass") * damping / F.col("picks")).alias("mass"),
+        (F.col("step") + 1).alias("step"),
+    ]
+
+    def choose(state: DataFrame) -> DataFrame:
+        walking = state.dropna(subset="degree").withColumns(draw)
+        return walking.withColumn("pick", each_pick).select(*leaving)
+
+    return choose

@@ -11,7 +11,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Below the minimum a task costs more to start than to run. The maximum keeps one partition of
 # narrow rows, and so the hash table of a partition-wise join, within a few hundred megabytes.
 MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 8_000_000
+MAX_PARTITION_ROWS = 20_000_000
 
 
 @contextmanager

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from lexigraph.plans.lineage import checkpoint
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 250_000
 
@@ -97,6 +99,21 @@ def lookup_join(
     return join_for(lookup)(rows, lookup, keys, how)
 
 
+def join_in_place(rows: DataFrame, held: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
+    """Inner join that never moves ``held``, which has one narrow row per key and is laid out by it.
+
+    The rows go to where their key is held. If ``at_most``, a bound on the rows of one key, allows
+    for hot keys, those stay where they are and their few held rows are broadcast to them.
+    """
+    keys = list(keys)
+    if at_most <= ROWS_PER_SALT:
+        return held.join(rows.hint("shuffle_hash"), keys)
+    hot = F.broadcast(checkpoint(hot_keys(rows.groupBy(*keys).count(), keys, ROWS_PER_SALT)))
+    is_hot = F.xxhash64(*keys) == F.col(_KEY_HASH)
+    others = held.join(rows.join(hot, is_hot, "left_anti").hint("shuffle_hash"), keys)
+    return others.union(F.broadcast(held.join(hot, is_hot, "left_semi")).join(rows, keys))
+
+
 def _broadcast_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,13 +1,14 @@
 """A stored table with one row per key that takes repeatable upserts, in plain Parquet."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexigraph.plans.skew import fits_broadcast
 from lexigraph.sources.folders import FolderSeries
 
 CHANGES_PER_SNAPSHOT = 16
@@ -44,14 +45,14 @@ class KeyedTable:
         if version < self.next_version():
             return
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        self._changes.add(version, typed.write.parquet, **note)
+        self._changes.add(version, partial(self._write, typed), **note)
         if len(self._folders(before=None)) > CHANGES_PER_SNAPSHOT:
-            self._snapshots.add(version, self.read().write.parquet)
+            self._snapshots.add(version, partial(self._write, self.read()))
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        ``only`` narrows the read to the keys of its rows before versions are merged.
+        ``only`` narrows the read to the keys of its rows. A few keys cost a scan and no shuffle.
         """
         parts = [
             self.spark.read.schema(self.schema).parquet(path).withColumn(_VERSION, F.lit(version))
@@ -62,12 +63,18 @@ class KeyedTable:
             return self.spark.range(0).select(*nulls)
         rows = reduce(DataFrame.union, parts)
         if only is not None:
-            rows = rows.join(only, self.keys, "left_semi")
+            wanted = only.select(*self.keys)
+            wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+            rows = rows.join(wanted, self.keys, "left_semi")
         if len(parts) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*self.schema.names)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # In key order, a filter on the first key, such as a day, can skip most of a file.
+        rows.sortWithinPartitions(*self.keys).write.parquet(path)
+
     def _folders(self, before: int | None) -> list[tuple[int, str]]:
         snapshot = self._snapshots.latest(before)
         changes = self._changes.complete(after=snapshot[0] if snapshot else -1).items()

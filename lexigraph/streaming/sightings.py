@@ -7,7 +7,7 @@ from lexigraph.functions.times import utc_hour
 from lexigraph.operators.links.adjacency import edges
 from lexigraph.operators.links.rank_reports import best_ranks
 from lexigraph.plans.lineage import checkpoint
-from lexigraph.plans.skew import salted_join
+from lexigraph.plans.skew import lookup_join, salted_join
 from lexigraph.sources.lines import accepted
 from lexigraph.sources.link_files import parse_sightings
 from lexigraph.streaming.copies import first_deliveries
@@ -41,26 +41,30 @@ class NewInlinksJob(TableJob):
 
     ``n_sources`` counts the other pages that newly link to the page, and ``source_rank`` adds up
     their highest stored ranks. The stream passes each link on only once, and only those first
-    sightings are compared with the state.
+    sightings are compared with their senders' lines in the state.
     """
 
     def __init__(self, sightings: DataFrame, state: DataFrame, folder: str) -> None:
         links = accepted(parse_sightings(sightings)).where(F.col("src") != F.col("dst"))
         schema = "page string, n_sources long, source_rank double"
         super().__init__(first_deliveries(links.select("src", "dst")), folder, ["page"], schema)
-        state = checkpoint(state)
-        self._known_links = edges(state).select("src", "dst").distinct()
-        self._ranks = best_ranks(state).withColumnRenamed("page", "src")
+        self._state = checkpoint(state)
 
     def changes(self, batch: DataFrame, number: int) -> DataFrame:
-        new = checkpoint(batch.join(self._known_links, ["src", "dst"], "left_anti"))
-        new = new.withColumnRenamed("dst", "page")
-        gains = salted_join(new, self._ranks, ["src"], "left").select(
-            "page", F.lit(1), F.coalesce("rank", F.lit(0.0))
+        """The rows of the pages that gained links: what was stored before, plus the gains."""
+        seen = checkpoint(batch)
+        senders = seen.select(F.col("src").alias("page")).distinct()
+        lines = lookup_join(self._state, senders, ["page"], "left_semi")
+        new = seen.join(edges(lines).select("src", "dst").distinct(), ["src", "dst"], "left_anti")
+        ranks = best_ranks(lines).withColumnRenamed("page", "src")
+        gains = checkpoint(
+            salted_join(new, ranks, ["src"], "left", sizes=seen.groupBy("src").count())
+            .fillna({"rank": 0.0})
+            .groupBy(F.col("dst").alias("page"))
+            .agg(F.count("*").alias("n_sources"), F.sum("rank").alias("source_rank"))
         )
         return (
-            self.table.read(before=number, only=new.select("page").distinct())
-            .union(gains)
+            gains.union(self.table.read(before=number, only=gains))
             .groupBy("page")
-            .agg(*(F.sum(name).alias(name) for name in ("n_sources", "source_rank")))
+            .agg(F.sum("n_sources").alias("n_sources"), F.sum("source_rank").alias("source_rank"))
         )

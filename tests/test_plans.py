@@ -26,6 +26,18 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert Counter(rows_of(salted)) == Counter(rows_of(skewed.join(lookup, "key", how)))
 
 
+def test_a_join_in_place_equals_a_plain_one(spark, skewed, as_if_large):
+    held = frame(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, extra long")
+    joined = skew.join_in_place(skewed, held, ["key"], at_most=60)
+    assert Counter(rows_of(joined)) == Counter(rows_of(held.join(skewed, "key")))
+
+
+def test_exact_copies_are_salted_too(spark):
+    copies = spark.range(400, numPartitions=20).select(F.lit("hot").alias("key"))
+    hot = skew.hot_keys(copies.groupBy("key").count(), ["key"], rows_per_salt=100)
+    assert skew.with_one_salt(copies, ["key"], hot).distinct().count() == 4
+
+
 def test_only_hot_keys_are_salted(skewed):
     hot = skew.hot_keys(skewed.groupBy("key").count(), ["key"], rows_per_salt=15)
     salts = skew.with_one_salt(skewed, ["key"], hot).select("key", skew.SALT).distinct()
