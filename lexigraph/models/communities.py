@@ -13,7 +13,7 @@ from lexigraph.functions.numbers import comparable
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.pagerank import graph_ranks
 from lexigraph.operators.links.passes import held_links, reverse, with_own_edges
-from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.lineage import checkpoint, fresh_table
 from lexigraph.plans.skew import join_for, lookup_join
 
 MAX_LEVELS = 6
@@ -77,7 +77,7 @@ def _between(edges: DataFrame, groups: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = join(edges, groups.toDF(end, "group"), [end])
         edges = edges.withColumn(end, F.col("group")).drop("group")
-    return checkpoint(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return fresh_table(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def _move_nodes(edges: DataFrame, penalty: float) -> tuple[DataFrame, int]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.passes import held_links, iterate, reverse, with_own_edges
-from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.lineage import checkpoint, fresh_table
 from lexigraph.plans.skew import lookup_join
 
 MERGE_RADIUS = 6
@@ -34,7 +34,7 @@ def _leaders(pages: DataFrame, edges: DataFrame, level: int = 0) -> DataFrame:
         alone = pages.withColumn("leader", F.col("id"))
         followers = checkpoint(iterate(links.step(first), alone, MERGE_RADIUS))
         nearby = checkpoint(links.send(followers).select("dst", "leader").distinct())
-    borders = checkpoint(
+    borders = fresh_table(
         lookup_join(nearby.toDF("id", "src"), followers.toDF("id", "dst"), ["id"])
         .where(F.col("src") < F.col("dst"))
         .select("src", "dst")

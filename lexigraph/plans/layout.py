@@ -1,4 +1,4 @@
-"""Session settings for the duration of one job."""
+"""Session settings and partitioning for the duration of one job."""
 
 import math
 from collections.abc import Iterator, Mapping
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INFER_CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 
 # Below the minimum a task costs more to start than to run. The maximum keeps one partition of
 # narrow rows, and so the hash table of a partition-wise join, within a few hundred megabytes.
@@ -75,7 +76,7 @@ def fixed_layout(spark: SparkSession, n_rows: int) -> Iterator[FixedLayout]:
         SHUFFLE_PARTITIONS: layout.partitions,
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.constraintPropagation.enabled": "false",
+        INFER_CONSTRAINTS: "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with session_settings(spark, settings):

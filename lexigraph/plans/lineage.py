@@ -9,6 +9,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexigraph.plans.layout import INFER_CONSTRAINTS, session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,7 +35,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a plan that starts at the stored copy."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps the constraints inferred for its plan under their old column ids. Spark 4.1
+    # then fails on a union that holds the checkpoint and is joined with itself.
+    with session_settings(rows.sparkSession, {INFER_CONSTRAINTS: "false"}):
+        return rows.checkpoint()
+
+
+def fresh_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose size Spark takes from its files.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies the estimates of its
+    sides. In a loop that joins a table with itself, the number soon has millions of digits and
+    planning stalls. Such loops pass their tables on through here.
+    """
+    path = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _single_machine_folder(master: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.plans import ordering, skew
 from lexigraph.plans.layout import MAX_PARTITION_ROWS, partitions_for
-from lexigraph.plans.lineage import CHECKPOINT_SETTING, shared_folder, work_folder
+from lexigraph.plans.lineage import CHECKPOINT_SETTING, fresh_table, shared_folder, work_folder
 from tests.frames import frame, rows_of, strings
 
 
@@ -74,6 +74,15 @@ def test_work_goes_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in work_folder(spark, "test")
 
 
+def test_a_fresh_table_forgets_the_size_estimate_of_its_joins(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = rows.join(rows, "id")
+    table = fresh_table(rows)
+    assert table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+    assert table.count() == 100
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
