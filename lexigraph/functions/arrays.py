@@ -1,4 +1,4 @@
-"""Small helpers for array columns."""
+"""Small helpers for arrays and generators."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def stacked(*rows: tuple[Column | str, ...]) -> Column:
+    """A generator that turns each input row into the given rows, which must be of equal width."""
+    return F.stack(F.lit(len(rows)), *(value for row in rows for value in row))
+
+
 def spaced(name: str) -> Column:
     """The named array column as one string, its elements joined by single spaces."""
     return F.array_join(name, " ").alias(name)

@@ -8,6 +8,7 @@ pages, in proportion to how often it was picked there before.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import stacked
 from lexigraph.functions.names import site_of
 from lexigraph.operators.links.adjacency import edges, mentions
 from lexigraph.plans.lineage import checkpoint
@@ -80,9 +81,7 @@ def _link_counts(crawl: DataFrame, links: DataFrame) -> DataFrame:
 def _menus(pages: DataFrame) -> DataFrame:
     """``(menu, picks, target, place)``. One imagined pick gives every target a chance."""
     local = F.col("n_received_local")
-    entries = F.stack(
-        F.lit(2), "site", local + 1, F.lit(_EVERYWHERE), F.col("n_received") - local + 1
-    )
+    entries = stacked(("site", local + 1), (F.lit(_EVERYWHERE), F.col("n_received") - local + 1))
     menus = pages.select(entries.alias("menu", "picks"), F.col("page").alias("target"))
     return numbered(menus, [F.desc("picks"), "target"], "place", within=["menu"])
 
@@ -100,8 +99,8 @@ def _choices(pages: DataFrame) -> DataFrame:
         (staying / (n_local + n_pages)).alias("local_scale"),
         ((1 - staying) / max(all_sent - all_local + all_pages, 1)).alias("wide_scale"),
     )
-    menus = F.stack(
-        F.lit(2), "site", "local_scale", "n_sent_local", F.lit(_EVERYWHERE), "wide_scale", "n_sent"
+    menus = stacked(
+        ("site", "local_scale", "n_sent_local"), (F.lit(_EVERYWHERE), "wide_scale", "n_sent")
     )
     return lookup_join(pages.where("declared"), sites, ["site"]).select(
         "page", menus.alias("menu", "scale", "n_known")

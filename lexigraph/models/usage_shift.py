@@ -8,6 +8,7 @@ compared without aligning them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import stacked
 from lexigraph.operators.words.common import side_counts
 from lexigraph.operators.words.tokens import neighbours, tag_union, word_sequences
 from lexigraph.plans.lineage import checkpoint
@@ -31,7 +32,7 @@ def word_vectors(
     pairs = side_counts(pairs, ["first_word", "second_word"])
     for end in ("first_word", "second_word"):
         pairs = lookup_join(pairs, frequent.toDF(end), [end], "left_semi")
-    both_ways = F.stack(F.lit(2), "first_word", "second_word", "second_word", "first_word")
+    both_ways = stacked(("first_word", "second_word"), ("second_word", "first_word"))
     sums = [F.sum(name).alias(name) for name in ("n_left", "n_right")]
     cells = checkpoint(
         pairs.select(both_ways.alias("word", "context"), "n_left", "n_right")

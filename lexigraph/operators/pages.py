@@ -17,7 +17,7 @@ from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group
 from lexigraph.plans.skew import join_for, lookup_join, salted_join
 
-# A page with up to this many distinct words is compared as one row.
+# A page's distinct words are gathered into rows of about this many.
 ROW_WORDS = 1_000
 
 
@@ -41,23 +41,28 @@ def link_word_overlap(
 ) -> DataFrame:
     """``(src, dst, words_shared, tokens_shared)`` for each link between two pages with words.
 
-    Two ordinary pages meet in one row. A page with a large vocabulary is never gathered or copied:
-    the words of the smaller page are looked up in it, so the link costs what that page does.
+    Two ordinary pages, whose words fit one row each, are compared in one row. Otherwise the words
+    of the smaller page are looked up in those of the larger, so a link to a huge page costs only
+    what the page at its other end does.
     """
-    bags = tokenize(corpus.dropna(subset="page")).groupBy("page", "word").count()
-    bags = checkpoint(remove_stopwords(bags, stopwords))
-    sizes = checkpoint(bags.groupBy("page").agg(F.count("*").alias("size")))
+    counts = tokenize(corpus.dropna(subset="page")).groupBy("page", "word").count()
+    counts = checkpoint(remove_stopwords(counts, stopwords))
+    sizes = checkpoint(counts.groupBy("page").agg(F.ceil(F.count("*") / ROW_WORDS).alias("pieces")))
     join_sizes = join_for(sizes)
+    counts = join_sizes(counts, sizes.where(F.col("pieces") > 1), ["page"], "left").fillna(1)
+    bags = checkpoint(
+        counts.groupBy("page", F.pmod(F.xxhash64("word"), "pieces").alias("piece")).agg(
+            F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("bag")
+        )
+    )
     links = distinct_links(adjacency).where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
-        links = join_sizes(links, sizes.toDF(end, f"{end}_size"), [end])
+        links = join_sizes(links, sizes.toDF(end, f"{end}_pieces"), [end])
     links = checkpoint(links)
-    ordinary = F.greatest("src_size", "dst_size") <= ROW_WORDS
-    large_pages = sizes.where(F.col("size") > ROW_WORDS)
-    ordinary_bags = join_sizes(bags, large_pages, ["page"], "left_anti")
-    large_bags = checkpoint(join_sizes(bags, large_pages, ["page"], "left_semi"))
-    return _overlap_in_rows(links.where(ordinary), ordinary_bags).union(
-        _overlap_by_lookup(links.where(~ordinary), bags, large_bags)
+    ordinary = F.greatest("src_pieces", "dst_pieces") == 1
+    large_counts = checkpoint(counts.where(F.col("pieces") > 1).drop("pieces"))
+    return _overlap_in_rows(links.where(ordinary), bags).union(
+        _overlap_by_lookup(links.where(~ordinary), bags, large_counts)
     )
 
 
@@ -97,12 +102,11 @@ def ranked_search(
 
 
 def _overlap_in_rows(links: DataFrame, bags: DataFrame) -> DataFrame:
-    as_map = F.map_from_entries(F.collect_list(F.struct("word", "count")))
-    maps = checkpoint(bags.groupBy("page").agg(as_map))
+    bags = bags.where(F.col("piece") == 0).drop("piece")
     paired = links.select("src", "dst")
     for end in ("src", "dst"):
         degrees = links.groupBy(end).count()
-        paired = salted_join(paired, maps.toDF(end, f"{end}_bag"), [end], sizes=degrees)
+        paired = salted_join(paired, bags.toDF(end, f"{end}_bag"), [end], sizes=degrees)
     ours, theirs = F.col("src_bag"), F.col("dst_bag")
     shared = evaluated_once(F.array_intersect(F.map_keys(ours), F.map_keys(theirs)))
     tokens = F.aggregate(
@@ -116,27 +120,26 @@ def _overlap_in_rows(links: DataFrame, bags: DataFrame) -> DataFrame:
     )
 
 
-def _overlap_by_lookup(links: DataFrame, bags: DataFrame, large_bags: DataFrame) -> DataFrame:
+def _overlap_by_lookup(links: DataFrame, bags: DataFrame, large_counts: DataFrame) -> DataFrame:
     forward = F.col("forward")
 
     def oriented(first: str, second: str) -> list[Column]:
         ends = F.col(first), F.col(second)
         return [F.when(forward, one).otherwise(other) for one, other in (ends, ends[::-1])]
 
-    links = (
-        links.withColumn("forward", F.col("src_size") <= F.col("dst_size"))
-        .select(*oriented("src", "dst"), forward)
-        .toDF("small", "large", "forward")
+    each_piece = F.explode(F.sequence(F.lit(0), F.least("src_pieces", "dst_pieces") - 1))
+    pieces = (
+        links.withColumn("forward", F.col("src_pieces") <= F.col("dst_pieces"))
+        .select(*oriented("src", "dst"), forward, each_piece)
+        .toDF("page", "larger", "forward", "piece")
     )
-    found = salted_join(
-        salted_join(links, bags.toDF("small", "word", "n_small"), ["small"]),
-        large_bags.toDF("large", "word", "n_large"),
-        ["large", "word"],
-        "left",
-        sizes=links.groupBy("large").count(),
+    wanted = salted_join(pieces, bags, ["page", "piece"]).select(
+        "page", "larger", forward, F.explode("bag").alias("word", "here")
     )
+    offered = large_counts.toDF("larger", "word", "there")
     return (
-        found.groupBy(*oriented("small", "large"))
-        .agg(F.count("n_large"), F.sum(F.least("n_small", F.coalesce("n_large", F.lit(0)))))
+        lookup_join(wanted, offered, ["larger", "word"], "left")
+        .groupBy(*oriented("page", "larger"))
+        .agg(F.count("there"), F.sum(F.least("here", F.coalesce("there", F.lit(0)))))
         .toDF("src", "dst", "words_shared", "tokens_shared")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from lexigraph.plans.layout import SHUFFLE_PARTITIONS
 from lexigraph.plans.lineage import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -18,6 +19,7 @@ MAX_HOT_KEYS = 100_000
 SALT = "_salt"
 _KEY_HASH = "_key_hash"
 _N_SALTS = "_n_salts"
+_SALTS_PER_PARTITION = 4
 _FIELD_BYTES = 16
 
 
@@ -33,11 +35,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """From ``(*keys, count)``, the keys that need more than one salt, and how many each needs."""
+    """From ``(*keys, count)``, the keys that need more than one salt, and how many each gets.
+
+    Beyond a few salts per shuffle partition, more would not spread a key any further.
+    """
+    useful = _SALTS_PER_PARTITION * int(sizes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
         sizes.where(F.col("count") > rows_per_salt)
         .groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
-        .agg(F.ceil(F.max("count") / rows_per_salt).alias(_N_SALTS))
+        .agg(F.least(F.ceil(F.max("count") / rows_per_salt), F.lit(useful)).alias(_N_SALTS))
         .orderBy(F.desc(_N_SALTS), _KEY_HASH)
         .limit(MAX_HOT_KEYS)
     )
@@ -71,17 +77,16 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key columns must have the
     same types on both sides. ``rows`` is read a second time to count its keys, unless ``sizes``
-    gives an upper bound ``count`` by some or all of the key columns. The keys of a stream cannot
-    be counted ahead, so it gets a plain join, whose skew is bounded by the size of a batch.
+    gives an upper bound ``(*keys, count)`` more cheaply. The keys of a stream cannot be counted
+    ahead, so it gets a plain join: aggregate it first.
     """
     if rows.isStreaming:
         return rows.join(lookup, list(keys), how)
     if sizes is None:
         sizes = rows.groupBy(*keys).count()
-    counted = [key for key in keys if key in sizes.columns]
-    hot = hot_keys(sizes, counted, ROWS_PER_SALT)
-    spread = with_one_salt(rows, counted, hot)
-    return spread.join(with_every_salt(lookup, counted, hot), [*keys, SALT], how).drop(SALT)
+    hot = hot_keys(sizes, keys, ROWS_PER_SALT)
+    spread = with_one_salt(rows, keys, hot)
+    return spread.join(with_every_salt(lookup, keys, hot), [*keys, SALT], how).drop(SALT)
 
 
 def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:

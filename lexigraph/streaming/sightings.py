@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import stacked
 from lexigraph.functions.times import utc_hour
 from lexigraph.operators.links.adjacency import edges
 from lexigraph.operators.links.rank_reports import best_ranks
@@ -21,8 +22,7 @@ def hourly_inlinks_job(sightings: DataFrame, folder: str) -> TableJob:
     is a state row of its own and is counted when it is first seen, so a popular page holds no set.
     """
     keys = ["hour_start", "page"]
-    nothing = F.lit(None)
-    id_or_source = F.stack(F.lit(2), "pair_id", nothing, nothing, "src").alias("pair_id", "src")
+    id_or_source = stacked(("pair_id", F.lit(None)), (F.lit(None), "src")).alias("pair_id", "src")
     facts = (
         accepted(parse_sightings(sightings))
         .dropna(subset="seen_at")
