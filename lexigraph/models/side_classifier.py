@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import words_of
-from lexigraph.operators.words.tokens import LEFT, RIGHT, remove_stopwords, tag_union
+from lexigraph.operators.words.tokens import LEFT, RIGHT, per_side, remove_stopwords, tag_union
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import lookup_join
 
@@ -28,10 +28,7 @@ def classify_sides(
     lines = checkpoint(tag_union(left, right).select("side", "line_id", "text").distinct())
     lines = lines.withColumn("held_out", held_out)
     tokens = lines.withColumn("word", F.explode(F.array_distinct(words_of("text")))).drop("text")
-    learnt = [
-        F.count_if(~F.col("held_out") & (F.col("side") == side)).alias(side)
-        for side in (LEFT, RIGHT)
-    ]
+    learnt = per_side(F.count_if, ~F.col("held_out"))
     counts = checkpoint(remove_stopwords(tokens.groupBy("word").agg(*learnt), stopwords))
     lines_left, lines_right = lines.agg(*learnt).first()
     log_odds = math.log((lines_left + 1) / (lines_right + 1)) + F.sum("evidence") / _EVIDENCE_UNITS

@@ -12,10 +12,13 @@ from operator import add
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexigraph.functions.arrays import evaluated_once
-from lexigraph.functions.text import folded
 from lexigraph.operators.words.common import side_counts
-from lexigraph.operators.words.tokens import remove_stopwords, tag_union, tokenize
+from lexigraph.operators.words.tokens import (
+    fold_words,
+    remove_folded_stopwords,
+    tag_union,
+    tokenize,
+)
 from lexigraph.plans.layout import fixed_layout
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group, top_rows
@@ -106,16 +109,10 @@ def compare_by_topics(topics: Topics, n_words: int = 10) -> DataFrame:
 
 
 def _page_bags(lines: DataFrame, stopwords: DataFrame | None) -> DataFrame:
-    bags = (
-        tokenize(lines.select("side", "page", "text").dropna().distinct())
-        .withColumn("word", evaluated_once(folded("word")))
-        .where(F.col("word") != "")
-        .groupBy("side", "page", "word")
-        .agg(F.count("*").alias("n"))
-    )
-    if stopwords is None:
-        return bags
-    return remove_stopwords(bags, stopwords.select(folded("word").alias("word")))
+    """``(side, page, word, n)``: the folded words of each page."""
+    tokens = fold_words(tokenize(lines.select("side", "page", "text").dropna().distinct()))
+    bags = tokens.groupBy("side", "page", "word").agg(F.count("*").alias("n"))
+    return remove_folded_stopwords(bags, stopwords)
 
 
 def _widespread_words(bags: DataFrame) -> DataFrame:

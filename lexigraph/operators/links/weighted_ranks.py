@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.functions.arrays import tail
+from lexigraph.functions.arrays import stacked
 from lexigraph.functions.names import site_of
 from lexigraph.operators.links.adjacency import edges, mentions, one_list_per_page
 from lexigraph.operators.links.flow import (
@@ -16,7 +16,7 @@ from lexigraph.operators.links.flow import (
 )
 from lexigraph.operators.links.graph import graph_of_links
 from lexigraph.operators.links.sightings import distinct_sightings
-from lexigraph.operators.words.tokens import word_sequences
+from lexigraph.operators.words.tokens import neighbours, word_sequences
 
 
 def weighted_ranks(
@@ -64,14 +64,11 @@ def word_ranks(
 
     Two different words that are neighbours once the stop words are gone link to each other.
     """
-    word, following = F.col("word"), F.col("following")
-    one_way = F.struct(word.alias("src"), F.nullif(following, word).alias("dst"))
-    way_back = F.struct(following.alias("src"), word.alias("dst"))
-    ways = F.when(word != following, F.array(one_way, way_back)).otherwise(F.array(one_way))
-    adjacent = F.inline(F.arrays_zip("words", tail("words", 1))).alias("word", "following")
+    other_word = F.nullif("second_word", "first_word")
+    both_ways = stacked(("first_word", other_word), (other_word, "first_word"))
     links = (
-        word_sequences(corpus.select("text"), stopwords)
-        .select(adjacent, F.col("copies").alias("weight"))
-        .select(F.inline(ways), "weight")
+        neighbours(word_sequences(corpus.select("text"), stopwords))
+        .select(both_ways.alias("src", "dst"), F.col("copies").alias("weight"))
+        .dropna(subset="src")
     )
     return weighted_ranks(links, iterations, damping).withColumnRenamed("page", "word")

@@ -8,6 +8,7 @@ from lexigraph.operators.links.structure import distinct_links
 from lexigraph.operators.words.tokens import (
     LEFT,
     RIGHT,
+    per_side,
     remove_stopwords,
     tag_union,
     tokenize,
@@ -29,10 +30,8 @@ def rank_weighted_common_words(
     Lines of pages that are not in the ``(page, rank)`` table are left out.
     """
     lines = lookup_join(tag_union(left, right).dropna(subset="page"), ranks, ["page"])
-    weights = [
-        F.sum(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in (LEFT, RIGHT)
-    ]
-    shared = remove_stopwords(tokenize(lines).groupBy("word").agg(*weights), stopwords).dropna()
+    weights = tokenize(lines).groupBy("word").agg(*per_side(F.sum, F.col("rank")))
+    shared = remove_stopwords(weights, stopwords).dropna()
     return shared.select("word", F.least(LEFT, RIGHT).alias("weight"))
 
 

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.functions.arrays import evaluated_once
 from lexigraph.functions.names import site_of
-from lexigraph.functions.text import folded, words_of
+from lexigraph.functions.text import words_of
 from lexigraph.operators.words.tokens import (
     LEFT,
     RIGHT,
+    fold_words,
     neighbours,
+    remove_folded_stopwords,
     remove_stopwords,
     tag_union,
     tokenize,
@@ -96,16 +97,9 @@ def common_folded_words(
 
     Spellings are counted first, so each is folded once and not once per occurrence.
     """
-    counts = (
-        vocabulary(left, right)
-        .select(evaluated_once(folded("word")).alias("word"), "n_left", "n_right")
-        .where(F.col("word") != "")
-        .groupBy("word")
-        .agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right"))
-    )
-    if stopwords is not None:
-        counts = remove_stopwords(counts, stopwords.select(folded("word").alias("word")))
-    return intersect_counts(counts).select("word", "n")
+    sums = [F.sum(name).alias(name) for name in ("n_left", "n_right")]
+    counts = fold_words(vocabulary(left, right)).groupBy("word").agg(*sums)
+    return intersect_counts(remove_folded_stopwords(counts, stopwords)).select("word", "n")
 
 
 def common_word_pairs(
@@ -114,7 +108,7 @@ def common_word_pairs(
     """``(first_word, second_word, n)``: shared two-word phrases that hold no stop word."""
     phrase = ["first_word", "second_word"]
     lines = tag_union(left, right).select("side", words_of("text").alias("words"))
-    counts = side_counts(neighbours(lines), phrase)
+    counts = side_counts(neighbours(lines).dropna(), phrase)
     for column in phrase:
         counts = remove_stopwords(counts, stopwords, column)
     return intersect_counts(counts).select(*phrase, "n")

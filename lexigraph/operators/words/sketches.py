@@ -1,10 +1,10 @@
 """Estimates from one pass over the text. Only sketches of a fixed size are shuffled."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.times import utc_day
-from lexigraph.operators.words.tokens import LEFT, RIGHT, tagged_tokens
+from lexigraph.operators.words.tokens import LEFT, RIGHT, per_side, tagged_tokens
 from lexigraph.plans.lineage import checkpoint
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%.
@@ -28,10 +28,7 @@ def vocabulary_overlap(
     left, right = (
         corpus.select(utc_day("written_at").alias("day"), "text") for corpus in (left, right)
     )
-    sketches = [
-        F.hll_sketch_agg(_word_on(side), VOCABULARY_SKETCH_BITS).alias(side)
-        for side in (LEFT, RIGHT)
-    ]
+    sketches = per_side(lambda word: F.hll_sketch_agg(word, VOCABULARY_SKETCH_BITS), F.col("word"))
     merged = [F.hll_union_agg(side).alias(side) for side in (LEFT, RIGHT)]
     daily = checkpoint(
         _in_merge_groups(tagged_tokens(left, right, stopwords))
@@ -94,9 +91,5 @@ def frequent_common_words(
     )
 
 
-def _word_on(side: str) -> Column:
-    return F.when(F.col("side") == side, F.col("word"))
-
-
 def _in_merge_groups(tokens: DataFrame) -> DataFrame:
     return tokens.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

@@ -1,10 +1,12 @@
 """From lines of text to words, with the stop list applied."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import evaluated_once, tail
-from lexigraph.functions.text import words_of
+from lexigraph.functions.text import folded, words_of
 from lexigraph.plans.skew import lookup_join
 
 LEFT, RIGHT = "left", "right"
@@ -21,6 +23,11 @@ def tag_union(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def per_side(aggregate: Callable[[Column], Column], value: Column) -> list[Column]:
+    """The aggregate of a value over each side's rows, as the columns ``left`` and ``right``."""
+    return [aggregate(F.when(F.col("side") == side, value)).alias(side) for side in (LEFT, RIGHT)]
+
+
 def tokenize(lines: DataFrame, column: str = "text") -> DataFrame:
     """One row per word occurrence, with ``word`` in place of the text column."""
     others = [name for name in lines.columns if name != column]
@@ -37,6 +44,16 @@ def remove_stopwords(
     return lookup_join(rows, listed, [column], "left_anti").select(*rows.columns)
 
 
+def fold_words(rows: DataFrame) -> DataFrame:
+    """The rows with their ``word`` folded. Rows of nothing but punctuation are dropped."""
+    return rows.withColumn("word", evaluated_once(folded("word"))).where(F.col("word") != "")
+
+
+def remove_folded_stopwords(rows: DataFrame, stopwords: DataFrame | None) -> DataFrame:
+    """``remove_stopwords`` for folded words: the list is folded in the same way."""
+    return rows if stopwords is None else remove_stopwords(rows, fold_words(stopwords))
+
+
 def tagged_tokens(
     left: DataFrame, right: DataFrame, stopwords: DataFrame | None = None
 ) -> DataFrame:
@@ -71,10 +88,10 @@ def word_sequences(lines: DataFrame, stopwords: DataFrame | None) -> DataFrame:
 
 
 def neighbours(sequences: DataFrame) -> DataFrame:
-    """Replace ``words`` by one row per two adjacent words, ``first_word`` and ``second_word``."""
+    """Replace ``words`` by a row per ``first_word`` with the ``second_word`` after it, or null."""
     others = [name for name in sequences.columns if name != "words"]
     pairs = F.inline(F.arrays_zip("words", tail("words", 1))).alias("first_word", "second_word")
-    return sequences.select(*others, pairs).where(F.col("second_word").isNotNull())
+    return sequences.select(*others, pairs)
 
 
 def _short_list(stopwords: DataFrame | None) -> list[str] | None:

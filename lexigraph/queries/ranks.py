@@ -39,7 +39,7 @@ def seed_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_state(spark, seed).withColumn("n_nodes", F.lit(n_nodes).cast("long"))
 
 
-def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
+def pagerank_round(spark: SparkSession, folder: str) -> DataFrame:
     """One iteration alone: the state that follows the stored one."""
     state, work = _export(spark, folder, "rank_state_lines")
     advance_state(spark, state, f"{work}/next", quarantine=f"{work}/quarantine")

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.times import utc_day
 from lexigraph.operators.words.common import intersect_counts, side_counts, vocabulary
-from lexigraph.operators.words.tokens import LEFT, RIGHT, remove_stopwords, tag_union, tokenize
+from lexigraph.operators.words.tokens import (
+    LEFT,
+    RIGHT,
+    per_side,
+    remove_stopwords,
+    tag_union,
+    tokenize,
+)
 from lexigraph.streaming.copies import first_deliveries
 from lexigraph.streaming.job import TableJob
 
@@ -41,10 +48,7 @@ def first_shared_job(
 
     ``first_side`` is ``both`` on a tie. A late line with an earlier time corrects the word.
     """
-    earliest = [
-        F.min(F.when(F.col("side") == side, F.col("written_at"))).alias(side)
-        for side in (LEFT, RIGHT)
-    ]
+    earliest = per_side(F.min, F.col("written_at"))
     tokens = tokenize(tag_union(left, right).dropna(subset="written_at"))
     in_left, in_right = F.col(LEFT), F.col(RIGHT)
     first_side = F.when(in_left < in_right, LEFT).when(in_right < in_left, RIGHT).otherwise("both")

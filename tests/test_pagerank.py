@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigraph import init_ranks, node_count, page_ranks, pagerank, pagerank_step
-from lexigraph.operators.links import graph, personalised, rank_variants
+from lexigraph.operators.links import graph, passes, personalised, rank_variants
 from tests import brute_force
 from tests.frames import adjacency, by_key, frame, rows_of
 
@@ -93,6 +93,24 @@ def test_pages_whose_hashes_clash_stay_apart(spark, monkeypatch):
     assert by_key(result) == close_to(brute_force.pagerank(lines, iterations=3))
 
 
+def test_a_run_survives_losing_all_shuffle_files_and_cached_links(spark, monkeypatch):
+    env, losses = spark._jvm.org.apache.spark.SparkEnv.get(), []
+
+    def checkpoint_and_lose_the_executors(state):
+        stored = state.checkpoint()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(cached, True)
+            losses.append(cached)
+        return stored
+
+    monkeypatch.setattr(passes, "STEPS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(passes, "checkpoint", checkpoint_and_lose_the_executors)
+    lines = brute_force.random_lines(seed=4, n_pages=30, most_links=3)
+    assert by_key(page_ranks(adjacency(spark, lines))) == close_to(brute_force.pagerank(lines))
+    assert losses
+
+
 def test_a_run_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()

@@ -9,7 +9,7 @@ from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.passes import held_links, iterate
 from lexigraph.queries import pages, ranks, words
 from lexigraph.sources.tables import Tables
-from tests.frames import strings
+from tests.frames import by_key, strings
 
 
 def operators(result):
@@ -47,6 +47,14 @@ def test_a_rank_iteration_shuffles_once_and_never_the_links(spark, tiny_tables,
     assert "Sort" not in names
 
 
+def test_the_links_of_a_hub_are_spread_over_the_partitions(spark, as_if_large):
+    sender = F.when(F.col("id") < 900, 0).otherwise(F.col("id"))
+    edges = spark.range(1_000).select(sender.alias("src"), F.col("id").alias("dst"))
+    with held_links(edges) as links:
+        sizes = by_key(links.send(spark.range(1_000)).groupBy(F.spark_partition_id()).count())
+    assert sum(sizes.values()) == 1_000 and max(sizes.values()) < 500
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, tiny_tables):
     assert operators(ranks.rank_contributors(spark, tiny_tables)).count("WindowGroupLimit") == 2
 

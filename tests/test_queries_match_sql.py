@@ -39,7 +39,7 @@ STATEMENTS = {
     words.source_overlap_matrix: words_sql.SOURCE_OVERLAP,
     ranks.pagerank: ranks_sql.PAGERANK,
     ranks.seed_rank_state: ranks_sql.SEED_STATE,
-    ranks.pagerank_step: ranks_sql.NEXT_STATE,
+    ranks.pagerank_round: ranks_sql.NEXT_STATE,
     ranks.sort_rank_state: ranks_sql.SORTED_STATE,
     ranks.pagerank_resume: ranks_sql.FINAL_STATE,
     ranks.rank_state_rejects: ranks_sql.REJECTED_STATE,

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lexigraph.sources.tables import CORPUS_SCHEMA, FETCH_SCHEMA, SIGHTING_SCHEMA
+from lexigraph.streaming.copies import first_deliveries
+from lexigraph.streaming.job import TableJob
 from lexigraph.streaming.recrawls import RankRefreshJob
 from lexigraph.streaming.sightings import NewInlinksJob
 from lexigraph.streaming.words import common_words_job, daily_common_words_job, first_shared_job
@@ -98,6 +100,16 @@ def test_new_inlinks_are_added_once_across_a_crash(spark, tmp_path):
     assert by_key(job.result()) == {"x": (2, 0.5)}
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "rows", "id long")
+    inbox.send(*[(2**62,)] * 5_000, (2**62 + 1,), (None,))
+    job = TableJob(first_deliveries(inbox.stream), f"{tmp_path}/job", ["id"])
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert set(rows_of(job.result())) == {(2**62,), (2**62 + 1,), (None,)}
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
+
+
 def test_every_batch_publishes_a_whole_ranking(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "fetches", FETCH_SCHEMA)
 
