@@ -23,4 +23,6 @@ def is_word(text: Column) -> Column:
 
 def folded(token: Column | str) -> Column:
     """The token in lower case, without the punctuation around it. May be empty."""
-    return F.lower(F.regexp_extract(token, _INSIDE_PUNCTUATION, 1))
+    inside = F.regexp_extract(token, _INSIDE_PUNCTUATION, 1)
+    # Under the default collation, lower() would follow the locale of each executor's JVM.
+    return F.lower(F.collate(inside, "UNICODE")).cast("string")
