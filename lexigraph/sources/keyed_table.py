@@ -52,7 +52,8 @@ class KeyedTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        ``only`` narrows the read to the keys of its rows. A few keys cost a scan and no shuffle.
+        ``only`` narrows the read to the keys of its rows. While the changes since the last snapshot
+        are few, the bulk of the table is scanned and not shuffled.
         """
         parts = [
             self.spark.read.schema(self.schema).parquet(path).withColumn(_VERSION, F.lit(version))
@@ -61,16 +62,21 @@ class KeyedTable:
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls)
-        rows = reduce(DataFrame.union, parts)
         if only is not None:
-            wanted = only.select(*self.keys)
-            wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-            rows = rows.join(wanted, self.keys, "left_semi")
-        if len(parts) > 1:
+            wanted = self._keys_of(only)
+            parts = [part.join(wanted, self.keys, "left_semi") for part in parts]
+        rows, *newer = parts
+        if newer:
+            changed = reduce(DataFrame.union, newer)
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+            latest = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = rows.join(self._keys_of(changed), self.keys, "left_anti").unionByName(latest)
         return rows.select(*self.schema.names)
 
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        keys = rows.select(*self.keys)
+        return F.broadcast(keys) if fits_broadcast(keys) else keys
+
     def _write(self, rows: DataFrame, path: str) -> None:
         # In key order, a filter on the first key, such as a day, can skip most of a file.
         rows.sortWithinPartitions(*self.keys).write.parquet(path)
