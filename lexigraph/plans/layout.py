@@ -1,13 +1,14 @@
-"""Session settings and partitioning for the duration of one job."""
+"""One hash partitioning for all the steps of a loop, so that its large tables never move."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-INFER_CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
+from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.settings import SHUFFLE_PARTITIONS, session_settings
 
 # Below the minimum a task costs more to start than to run. The maximum keeps one partition of
 # narrow rows, and so the hash table of a partition-wise join, within a few hundred megabytes.
@@ -15,26 +16,6 @@ MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 20_000_000
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier ones back after it.
-
-    Settings belong to the session, so jobs that run in parallel threads should each take their own
-    ``spark.newSession()``.
-    """
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """The session's shuffle partitions, raised for many rows and, if it allows, lowered for few."""
     partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -43,44 +24,36 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(partitions, math.ceil(n_rows / MAX_PARTITION_ROWS), 1)
 
 
+@dataclass(frozen=True)
 class FixedLayout:
-    """Holds tables in one hash partitioning, so that a loop joins them without moving them."""
+    """The partitioning inside a ``fixed_layout`` block."""
 
-    def __init__(self, partitions: int) -> None:
-        self.partitions = partitions
-        self._held: list[DataFrame] = []
+    partitions: int
 
     def hold(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Cache the rows, partitioned by the keys. Lost partitions are rebuilt from lineage."""
-        held = rows.repartition(self.partitions, *keys).persist()
-        self._held.append(held)
-        return held
+        """Store the rows partitioned by the keys, so that joins on those keys leave them in place.
 
-    def release(self) -> None:
-        """Drop everything that ``hold`` cached."""
-        while self._held:
-            self._held.pop().unpersist()
+        This is a checkpoint and not a cache. It outlives any executor, and Spark fails to recognise
+        some cached plans when they occur several times in one query.
+        """
+        return checkpoint(rows.repartition(self.partitions, *keys))
 
 
 @contextmanager
 def fixed_layout(spark: SparkSession, n_rows: int) -> Iterator[FixedLayout]:
     """Run an iterative job over about ``n_rows`` rows with one partitioning throughout.
 
-    Adaptive execution would re-plan every step and change partition counts under the held tables,
-    and size estimates and inferred constraints only cost time in a long chain of joins. So they are
-    off, and the loop handles its own hot keys. Equal steps share one generated class, which stays
-    compiled. Checkpoint the result before leaving the block.
+    Adaptive execution would re-plan every step and make checkpoints forget their partitioning, and
+    size estimates mean little in a long chain of joins. So both are off, and the loop handles its
+    own hot keys. Equal steps share one generated class, which stays compiled. Checkpoint the result
+    before leaving the block.
     """
     layout = FixedLayout(partitions_for(spark, n_rows))
     settings = {
         SHUFFLE_PARTITIONS: layout.partitions,
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        INFER_CONSTRAINTS: "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with session_settings(spark, settings):
-        try:
-            yield layout
-        finally:
-            layout.release()
+        yield layout

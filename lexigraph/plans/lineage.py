@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigraph.plans.layout import INFER_CONSTRAINTS, session_settings
+from lexigraph.plans.settings import INFER_CONSTRAINTS, session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

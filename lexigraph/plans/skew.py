@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from lexigraph.plans.layout import SHUFFLE_PARTITIONS
 from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.settings import SHUFFLE_PARTITIONS
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 250_000

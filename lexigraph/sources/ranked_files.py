@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from lexigraph.plans.layout import SHUFFLE_PARTITIONS, session_settings
+from lexigraph.plans.settings import SHUFFLE_PARTITIONS, session_settings
 from lexigraph.sources.lines import FIELD_SEPARATOR, scan_text, write_lines
 
 RANKED_WORDS = StructType().add("n", LongType()).add("word", StringType())

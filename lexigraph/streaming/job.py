@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lexigraph.plans.layout import SHUFFLE_PARTITIONS, partitions_for, session_settings
+from lexigraph.plans.layout import partitions_for
+from lexigraph.plans.settings import SHUFFLE_PARTITIONS, session_settings
 from lexigraph.sources.keyed_table import KeyedTable
 
 # State that is known to stay below this many rows lives on the heap, which is faster.

@@ -7,7 +7,7 @@ import pytest
 from lexigraph.operators import pages
 from lexigraph.operators.words import tokens
 from lexigraph.plans import skew
-from lexigraph.plans.layout import session_settings
+from lexigraph.plans.settings import session_settings
 from lexigraph.session import local_session
 from tests.small_tables import write_tables, written_rows
 

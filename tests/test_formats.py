@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 import lexigraph
-from lexigraph.plans.layout import session_settings
+from lexigraph.plans.settings import session_settings
 from lexigraph.sources.ranked_files import RANKED_WORDS, read_ranked_with_positions
 from tests.frames import files_of, frame, lines_of, rows_of, text_file
 

@@ -13,7 +13,7 @@ from tests.frames import by_key, strings
 
 
 def operators(result):
-    """The names of the physical operators, leaving out those behind a cache."""
+    """The names of the physical operators."""
 
     def walk(node):
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -44,15 +44,18 @@ def test_a_rank_iteration_shuffles_once_and_never_the_links(spark, tiny_tables,
         credit = step(graph.nodes.select("id", F.lit(0.0).alias("rank"))).checkpoint()
         names = operators(iterate(step, credit, steps))
     assert names.count("Exchange") == steps
-    assert "Sort" not in names
+    assert "Sort" not in names and "ReusedExchange" not in names
 
 
 def test_the_links_of_a_hub_are_spread_over_the_partitions(spark, as_if_large):
     sender = F.when(F.col("id") < 900, 0).otherwise(F.col("id"))
     edges = spark.range(1_000).select(sender.alias("src"), F.col("id").alias("dst"))
-    with held_links(edges) as links:
+    with held_links(edges.checkpoint()) as links:
         sizes = by_key(links.send(spark.range(1_000)).groupBy(F.spark_partition_id()).count())
+        names = operators(iterate(links.step(F.count("*")), spark.range(1_000), 5))
     assert sum(sizes.values()) == 1_000 and max(sizes.values()) < 500
+    # Only the values move, once to their salts and once to their receivers.
+    assert names.count("Exchange") == 2 * 5
 
 
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, tiny_tables):
