@@ -14,7 +14,8 @@ MERGE_RADIUS = 6
 def components(adjacency: DataFrame) -> DataFrame:
     """``(page, component, n_pages)``; a component is named after its first page in byte order."""
     graph = graph_of_adjacency(adjacency)
-    leaders = _leaders(graph.nodes.select("id"), checkpoint(graph.edges.select("src", "dst")))
+    edges = checkpoint(graph.edges.select("src", "dst"))
+    leaders = component_leaders(graph.nodes.select("id"), edges)
     pages = checkpoint(graph.named(leaders).drop("id"))
     islands = pages.groupBy("leader").agg(
         F.min("page").alias("component"), F.count("*").alias("n_pages")
@@ -22,7 +23,7 @@ def components(adjacency: DataFrame) -> DataFrame:
     return lookup_join(pages, checkpoint(islands), ["leader"]).drop("leader")
 
 
-def _leaders(pages: DataFrame, edges: DataFrame, level: int = 0) -> DataFrame:
+def component_leaders(pages: DataFrame, edges: DataFrame, level: int = 0) -> DataFrame:
     """``(id, leader)``, with one leader per component, by randomised contraction.
 
     Every page follows the page that comes first, in a random order, within ``MERGE_RADIUS`` links.
@@ -43,7 +44,7 @@ def _leaders(pages: DataFrame, edges: DataFrame, level: int = 0) -> DataFrame:
     if borders.isEmpty():
         return followers
     neighbours = borders.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    above = checkpoint(_leaders(neighbours, borders, level + 1).toDF("leader", "above"))
+    above = checkpoint(component_leaders(neighbours, borders, level + 1).toDF("leader", "above"))
     return lookup_join(followers, above, ["leader"], "left").select(
         "id", F.coalesce("above", "leader").alias("leader")
     )

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.settings import SHUFFLE_PARTITIONS
@@ -25,12 +25,7 @@ _FIELD_BYTES = 16
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows and say whether they are within ``BROADCAST_BYTES``."""
-    row_bytes = F.lit(_FIELD_BYTES * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, ArrayType | MapType | StructType):
-            return False
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    row_bytes = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -55,7 +50,7 @@ def with_one_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataF
     The salt is a hash of the row and of its partition, which spreads exact copies too. Unlike a
     random number, it is the same when a task runs again after an executor is lost.
     """
-    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), _N_SALTS)
     return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias(SALT))
 
@@ -119,6 +114,23 @@ def join_in_place(rows: DataFrame, held: DataFrame, keys: Sequence[str], at_most
     return others.union(F.broadcast(held.join(hot, is_hot, "left_semi")).join(rows, keys))
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound on the memory that a value takes in a row."""
+    content = nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[part.name], part.dataType) for part in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, nothing, lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    elif isinstance(kind, MapType):
+        content = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content += _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    return F.coalesce(content, nothing) + _FIELD_BYTES
+
+
 def _broadcast_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
