@@ -2,20 +2,19 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from lexigraph.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """Same column names, types and rows, in any order. Doubles may differ by rounding."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         relation = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert result.dtypes == list(zip(relation.columns, types, strict=True))
