@@ -3,20 +3,53 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import mixing
+from lexigraph.llm import mixing, toxicity
+from lexigraph.llm.capture_index import capture_index
 from lexigraph.llm.documents import identified_texts
 from lexigraph.llm.exact_copies import exact_copies
 from lexigraph.llm.licenses import scan_licenses
+from lexigraph.llm.neighbours import build_index
+from lexigraph.llm.packing import pack
+from lexigraph.llm.repeats import remove_repeats
 from lexigraph.llm.secret_ledger import SecretLedger, span_list
 from lexigraph.llm.secret_rules import BASE_RULES
+from lexigraph.llm.simhash import near_copies
+from lexigraph.llm.warc import read_warc, write_warc
 from lexigraph.plans.lineage import work_folder
 
+# The pages carry no time of their own, so all are archived as captured at this one.
+CRAWL_TIME = "2025-03-01T00:00:00Z"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``embeddings`` or ``pages``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the quarter of the ids whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learnt from."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "copy",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, ..."""
     docs = read_table(spark, folder, "documents")
@@ -50,3 +83,53 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     digests = identified_texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
     return exact_copies(docs).join(digests.distinct(), "doc_id")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest among all of them."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return piece_digests(pack(read_table(spark, folder, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was kept back from the model."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder))
+    scored = docs.select(
+        "doc_id", is_held_out().alias("held_out"), model.score(F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the others."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the pages' captures, after they were written to web archives and read back."""
+    archives = work_folder(spark, "archives")
+    write_warc(read_table(spark, folder, "pages"), archives, F.lit(CRAWL_TIME).cast("timestamp"))
+    return capture_index(read_warc(spark, archives, with_payloads=False)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "part",
+        "position",
+    )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near copies."""
+    groups = near_copies(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
