@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.passes import held_links, iterate, reverse, with_own_edges
-from lexigraph.plans.lineage import checkpoint, fresh_table
+from lexigraph.plans.lineage import checkpoint, fresh_table, release
 from lexigraph.plans.skew import lookup_join
 
 MERGE_RADIUS = 6
@@ -42,9 +42,11 @@ def component_leaders(pages: DataFrame, edges: DataFrame, level: int = 0) -> Dat
         .distinct()
     )
     if borders.isEmpty():
+        release(borders)
         return followers
     neighbours = borders.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     above = checkpoint(component_leaders(neighbours, borders, level + 1).toDF("leader", "above"))
+    release(borders)
     return lookup_join(followers, above, ["leader"], "left").select(
         "id", F.coalesce("above", "leader").alias("leader")
     )

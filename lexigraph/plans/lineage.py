@@ -4,8 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from lexigraph.plans.settings import INFER_CONSTRAINTS, session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -32,6 +37,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``work_folder`` that is removed, with all that was written into it, after the block."""
+    path = work_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        _remove_work_folder(spark, path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a plan that starts at the stored copy."""
     shared_folder(rows.sparkSession)
@@ -46,11 +61,28 @@ def fresh_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan, and a join multiplies the estimates of its
     sides. In a loop that joins a table with itself, the number soon has millions of digits and
-    planning stalls. Such loops pass their tables on through here.
+    planning stalls. Such loops pass their tables on through here, and ``release`` the old ones.
     """
     path = work_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _TABLE_FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Remove the files of ``fresh_table`` results that nothing will read again.
+
+    Anything else is left alone, so only folders that this process made can ever be removed.
+    """
+    for table in tables:
+        if table in _TABLE_FOLDERS:
+            _remove_work_folder(table.sparkSession, _TABLE_FOLDERS.pop(table))
+
+
+def _remove_work_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _single_machine_folder(master: str) -> str:

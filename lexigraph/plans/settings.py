@@ -1,9 +1,10 @@
 """Session settings for the duration of one job."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INFER_CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
@@ -14,7 +15,7 @@ def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
     """Apply SQL settings inside the block and put the earlier ones back after it.
 
     Settings belong to the session, so jobs that run in parallel threads should each take their own
-    ``spark.newSession()``.
+    ``separate_session``.
     """
     earlier = {key: spark.conf.get(key, None) for key in values}
     try:
@@ -27,3 +28,23 @@ def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def separate_session(spark: SparkSession, values: Mapping[str, str | int]) -> SparkSession:
+    """A session that starts with the settings of ``spark`` and the given ones, and shares none."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**changed, **values}.items():
+        if key in values or spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same table or stream, planned and run by another session."""
+    name = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

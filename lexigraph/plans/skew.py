@@ -132,8 +132,13 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def _broadcast_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
+    """Stands in for ``salted_join``. No row moves, so the sizes of the keys do not matter."""
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from lexigraph.plans import ordering, skew
 from lexigraph.plans.layout import MAX_PARTITION_ROWS, partitions_for
-from lexigraph.plans.lineage import CHECKPOINT_SETTING, fresh_table, shared_folder, work_folder
+from lexigraph.plans.lineage import (
+    CHECKPOINT_SETTING,
+    fresh_table,
+    release,
+    scratch_folder,
+    shared_folder,
+    work_folder,
+)
+from lexigraph.sources.folders import exists
 from tests.frames import frame, rows_of, strings
 
 
@@ -83,6 +91,24 @@ def test_a_fresh_table_forgets_the_size_estimate_of_its_joins(spark):
     assert table.count() == 100
 
 
+def test_only_scratch_data_is_ever_removed(spark):
+    table = fresh_table(spark.range(3))
+    file = table.inputFiles()[0]
+    release(None, table.select("id"), spark.read.parquet(file))
+    assert exists(spark, file)
+    with scratch_folder(spark, "test") as folder:
+        table.write.parquet(folder)
+    release(table)
+    assert not exists(spark, file) and not exists(spark, folder)
+
+
+def test_nested_values_count_towards_the_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000)
+    for length, fits in ((10, True), (1_000, False)):
+        nested = F.create_map(F.lit(1), F.array(F.struct(F.lit("x" * length))))
+        assert skew.fits_broadcast(spark.range(1).select(nested.alias("nested"))) == fits
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
