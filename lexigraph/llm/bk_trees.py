@@ -59,8 +59,8 @@ class Forest(NamedTuple):
                 apart = _distances(fingerprints[probes], self.fingerprints[nodes])
                 yield probes[apart <= radius], nodes[apart <= radius]
                 below = self.numbers[nodes] * _DISTANCES
-                first = np.searchsorted(self.edges, below + np.maximum(apart - radius, 0))
-                end = np.searchsorted(self.edges, below + np.minimum(apart + radius + 1, _DISTANCES))
+                within = np.clip([apart - radius, apart + radius + 1], 0, _DISTANCES)
+                first, end = np.searchsorted(self.edges, below + within)
                 pending.append((np.repeat(probes, end - first), ranges(first, end - first)))
 
 

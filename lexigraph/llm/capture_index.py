@@ -1,8 +1,8 @@
 """A globally ordered index of captures, by an external merge.
 
 Every task sorts the captures that it holds into runs, and cuts the runs at shared splitters. The
-pieces between two splitters meet in one task, which merges them with a loser tree (Knuth, 1973). The
-splitters are whole sort keys, so the history of a hot URL spreads over as many parts as it needs.
+pieces between two splitters meet in one task, which merges them with a loser tree (Knuth, 1973).
+The splitters are whole sort keys, so a hot URL's history spreads over as many parts as it needs.
 """
 
 import bisect
@@ -56,14 +56,16 @@ def capture_index(records: DataFrame, part_captures: int = PART_CAPTURES) -> Dat
     """The records of ``read_warc``, without payloads, with ``url_key``, ``part`` and ``position``.
 
     Part and position order all captures by URL key and time. Ties go by record id, archive and
-    offset. A capture without a URL or a time comes first. The driver holds one splitter per part.
+    offset. A capture without a URL or a time comes first. One splitter per part is collected.
     """
     keys = {
         "url_key": url_key(F.col("url")),
         "micros": F.coalesce(F.unix_micros("captured_at"), F.lit(_NO_TIME)),
         "record_key": F.coalesce("record_id", F.lit("")),
     }
-    captures = checkpoint(records.withColumns(keys).drop("payload", "captured_at", "part", "position"))
+    captures = checkpoint(
+        records.withColumns(keys).drop("payload", "captured_at", "part", "position")
+    )
     n_captures = captures.count()
     splitters = _splitters(
         captures, n_captures, shard_count(records.sparkSession, n_captures, part_captures)

@@ -1,7 +1,7 @@
 """Cross-polytope hashing of unit vectors (Andoni et al., 2015).
 
 Three rounds of random signs and fast Hadamard transforms stand in for a random rotation, and the
-rotated vector is assigned to the nearest signed axis. A table combines a fine and a coarse such hash.
+rotated vector is assigned to the nearest signed axis. A table joins a fine and a coarse such hash.
 """
 
 from dataclasses import dataclass

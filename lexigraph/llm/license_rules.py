@@ -40,6 +40,7 @@ _CC_V = "(?: [1-4] [05])?"
 _NC = "non ?commercial"
 _ND = "no ?deriv(?:s|atives|ative works)"
 _SA = "share ?alike"
+_GRANTED = "permission is hereby granted free of charge"
 _SPDX = "spdx license identifier"
 
 _PHRASES = (
@@ -246,8 +247,8 @@ _WORDING = (
     ("apache-2.0", "apache", f"licensed under the apache {_LICENSE} {_V}2 0"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("mpl-2.0", "mozilla", f"is subject to the terms of the mozilla {_PUBLIC} {_V}2 0"),
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization"),
+    ("mit", "hereby", f"{_GRANTED} to any person obtaining a copy"),
+    ("boost", "hereby", f"{_GRANTED} to any person or organization"),
     ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby"),
     ("hpnd", "hereby", "its documentation for any purpose and without fee is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),

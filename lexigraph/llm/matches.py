@@ -31,7 +31,7 @@ def matches_with_steps(
 
 
 def located(rows: DataFrame, keys: Sequence[str], matches: Column) -> DataFrame:
-    """``(*keys, match, start, end)`` for each entry of ``matches``; one row of nulls if it has none.
+    """``(*keys, match, start, end)`` for each of the ``matches``, or nulls if there is none.
 
     The keys must identify the text and the pattern. Rows that repeat them count once.
     """

@@ -52,10 +52,10 @@ def repetition_rates(
 
 
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as the ``rate`` of its source and the seed say.
+    """The rows of ``docs``, unchanged, each as often as its source's ``rate`` and the seed say.
 
-    Every row counts, also a repeated one. Rows that share an id, or have none, share one draw. Texts
-    without words follow their source's rate like any other. A source without a rate is left out.
+    Every row counts, also a repeated one. Rows that share an id, or have none, share one draw.
+    Texts without words follow their source's rate too. A source without a rate is left out.
     """
     # Wrapped in an array, the null source has a key that joins like any other.
     key = F.to_json(F.array("source")).alias("key")

@@ -1,7 +1,7 @@
 """Recompression (Jeż, 2015): rounds that replace runs, and then pairs, of symbols by new symbols.
 
-A new symbol is named by a hash of its round and its parts, and a hash of its name decides whether it
-is the left or the right half of pairs. So all tasks give the same names without sharing a dictionary.
+A new symbol is named by a hash of its level and its parts, and a hash of its name makes it the left
+or the right half of pairs. So all tasks give the same names without sharing a dictionary.
 
 Each symbol also records its context: the words that were looked at to form it. Wherever those words
 occur, the symbol does. Equal windows of text therefore hold the same interior symbols, those whose
@@ -55,7 +55,7 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
                 & (symbols.high <= len(words))
             )
         )
-        # High symbols come first, and of those the ones with a narrow context: they serve most windows.
+        # High symbols come first, and then narrow contexts, which fit into the most windows.
         spare = (window - (high - low)) * 15 // window
         rank = np.minimum(end - start, high_level) * 15 // high_level * 16 + spare
         anchor = scrambled(name + word_sums[high] - word_sums[low]) >> _RANK_BITS
@@ -84,7 +84,7 @@ def window_names(words: np.ndarray, window: int, salt: int) -> np.ndarray:
 
 
 def _new_symbols(words: np.ndarray, rounds: int) -> Iterator[Symbols]:
-    """The symbols that each step forms. Contexts that need words beyond either end reach outside."""
+    """The symbols that each step forms. Those near either end have contexts that reach outside."""
     guard = np.zeros(1, np.uint64)
     guarded = np.concatenate([guard, words, guard])
     places = np.arange(-1, len(words) + 1, dtype=np.int32)
@@ -121,7 +121,7 @@ def _compress_runs(symbols: Symbols, guarded: np.ndarray, salt: int) -> tuple[Sy
 
 
 def _compress_pairs(symbols: Symbols, salt: int) -> tuple[Symbols, Symbols]:
-    """All symbols after each left symbol has joined a right one behind it, and those new symbols."""
+    """All symbols after each left one has joined a right one behind it, and those new symbols."""
     name, _, end, low, high = symbols
     is_left = (name * (_ODD**salt % 2**64)).view(np.int64) < 0
     # Paired or not, a symbol's fate hangs on the one neighbour that it could join.

@@ -182,7 +182,7 @@ def _outgoing(
     questions: dict[str, np.ndarray],
     settled: dict[str, np.ndarray],
 ) -> pa.Table:
-    """The questions for their buckets, and what is settled for the bucket numbered like the shard."""
+    """The questions for their buckets, and what is settled for the shard's own bucket."""
     number, n_settled = shard["shard"][0].as_py(), len(settled["place"])
     blanks = {name: np.zeros(n_settled, values.dtype) for name, values in questions.items()}
     own_bucket = np.full(n_settled, number)

@@ -15,7 +15,7 @@ def shard_count(spark: SparkSession, amount: int, per_shard: int) -> int:
 
 
 def with_blocks(rows: DataFrame, group: str, spread_by: str, block_rows: Column | int) -> DataFrame:
-    """Add ``block``, which splits each group by a hash into pieces of about ``block_rows`` or less."""
+    """Add ``block``, which splits each group by a hash into pieces of up to ``block_rows``."""
     n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
     sizes = fresh_table(rows.groupBy(group).agg(n_blocks))
     block = F.pmod(F.xxhash64(spread_by), "n_blocks").alias("block")

@@ -4,7 +4,7 @@ Equal fingerprints are merged first, so any number of copies is one node. The bi
 bands; two fingerprints within the radius agree on all but that many bands, so they share the key of
 at least one choice of bands (Manku et al., 2007). Keys are dealt into shards, and each shard grows
 one tree per key. A shard that is too large grows its trees in several blocks, all of which go to
-all of its probes, so no link is lost. A task reports which fingerprints it connected, not the pairs.
+all of its probes, so no link is lost. A task reports what it connected, and not every pair.
 """
 
 import itertools
@@ -93,7 +93,7 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 def near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)``, one row per id; see ``fingerprints`` for odd rows."""
+    """``(doc_id, fingerprint, component_id)``, once per id; see ``fingerprints`` for odd rows."""
     return fingerprint_groups(fingerprints(docs, shingle_words), max_distance)
 
 
@@ -144,7 +144,7 @@ def _grow(block: pa.Table) -> pa.Table:
 
 
 def _connect(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each fingerprint to the smallest that one block of probes and one forest connect it to."""
+    """Link each fingerprint to the smallest that a block of probes and a forest connect it to."""
     for row in single_rows(batches):
         forest, probes = Forest(*(flat(row, name) for name in Forest._fields)), flat(row, "probes")
         members, number = np.unique(np.append(probes, forest.fingerprints), return_inverse=True)

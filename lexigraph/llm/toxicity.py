@@ -125,7 +125,7 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
 
 
 def _word_counts(bigrams: DataFrame) -> DataFrame:
-    """``(word)`` with the counts that ``ClassModels`` needs, once for each fold that is left out."""
+    """``(word)`` with the counts that ``ClassModels`` needs, once per fold that is left out."""
     counts = {
         f"{label}_{left_out}": _count(label, left_out)
         for label in _CLASSES

@@ -1,7 +1,7 @@
 """Writing and reading web archives in the WARC 1.1 format (ISO 28500).
 
 Both go through Spark's own file sources, so they work on any file system and a task that runs twice
-leaves one file. Written archives are uncompressed, so a record can be read straight from its offset.
+leaves one file. Written archives are uncompressed, so a record can be read from its offset.
 """
 
 import gzip
@@ -189,7 +189,7 @@ def _parse(archive: str, data: bytes, with_payloads: bool) -> Iterator[dict]:
 
 
 def _headers(data: bytes, start: int, limit: int) -> tuple[dict[str, str], int]:
-    """The fields between a first line and a blank one, by lower-case name, and where the body is."""
+    """The fields up to a blank line, by lower-case name, and where the body begins."""
     end = data.find(_BLANK_LINE, start, limit)
     end = limit if end < 0 else end
     lines = data[start:end].decode(errors="replace").split(_CRLF)[1:]

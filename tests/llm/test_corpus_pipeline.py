@@ -27,8 +27,8 @@ def run_on(spark, tmp_path, monkeypatch):
 
     def run(rows, labels):
         docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
-        docs.write.parquet(str(tmp_path / "documents.parquet"))
-        frame(spark, labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+        docs.write.parquet(f"{tmp_path}/documents.parquet")
+        frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
         return corpus_pipeline.run(spark, str(tmp_path)).collect(), received
 
     stages = [observed(name, stage) for name, stage in corpus_pipeline.STAGES]

@@ -31,7 +31,7 @@ def recall_of(found, vectors):
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
-    matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
+    matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(16)] for i in range(16)])
     assert np.allclose(hadamard(np.eye(16)), matrix / 4)
 
 

@@ -19,7 +19,8 @@ from tests.llm.corpora import documents, prose, words_of
 
 def brute_force(rows, window):
     seen, result = set(), {}
-    for doc_id, text in sorted({(doc_id, text or "") for doc_id, text in rows if doc_id is not None}):
+    distinct = {(doc_id, text or "") for doc_id, text in rows if doc_id is not None}
+    for doc_id, text in sorted(distinct):
         words, removed = words_of(text), set()
         for start in range(len(words) - window + 1):
             passage = tuple(words[start : start + window])
@@ -63,7 +64,8 @@ def test_equal_windows_have_equal_anchors_in_any_surroundings(window, vocabulary
         assert anchors[start] == anchors[earlier]
         assert start == earlier or anchors[start] == NO_ANCHOR or anchors[start] in repeated
     for start in rng.sample(range(len(words) - window + 1), 30):
-        assert window_anchors(names_of(words[start : start + window]), window)[0][0] == anchors[start]
+        alone, _ = window_anchors(names_of(words[start : start + window]), window)
+        assert alone[0] == anchors[start]
 
 
 def test_few_anchors_cover_ordinary_text():

@@ -94,7 +94,8 @@ def test_fingerprints_of_odd_texts(spark):
 def test_dropping_keeps_one_whole_row_per_group(spark):
     rng = random.Random(1)
     text, other = prose(rng, 3000), prose(rng, 50)
-    docs = documents(spark, [(4, text), (2, f"{text} more"), (3, other), (3, other), (7, ""), (6, None)])
+    rows = [(4, text), (2, f"{text} more"), (3, other), (3, other), (7, ""), (6, None)]
+    docs = documents(spark, rows)
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(row[0] for row in rows_of(kept)) == [2, 3, 6]
