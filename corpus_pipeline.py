@@ -13,7 +13,7 @@ from lexigraph.llm.packing import pack
 from lexigraph.llm.queries import read_table, training_labels
 from lexigraph.llm.simhash import drop_near_copies
 from lexigraph.llm.toxicity import drop_toxic, fit_toxicity
-from lexigraph.plans.lineage import fresh_table
+from lexigraph.plans.lineage import fresh_table, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = fresh_table(stage(spark, docs, sf_dir))
+        earlier, docs = docs, fresh_table(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
