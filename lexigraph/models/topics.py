@@ -1,45 +1,48 @@
 """Comparing two corpora by topics: a mixture of unigrams, learnt by expectation maximisation.
 
-Each page is taken to be about one topic (Nigam et al., 2000), which suits short pages. Words are
-folded. The words of a page stay in one partition throughout, so an iteration shuffles only the
-model: at most ``MAX_TOPIC_WORDS`` rows from each task.
+Each page is taken to be about one topic (Nigam et al., 2000), which suits short pages. Every
+occurrence of every folded word counts. A page is judged by what the other pages say about its
+words, so neither its rare words nor its sheer length can hold it in the topic that it started in.
+
+The words of a page stay in one partition throughout. The model is a table keyed by word, which is
+broadcast only if it is measured to fit.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.words.common import side_counts
 from lexigraph.operators.words.tokens import (
     fold_words,
     remove_folded_stopwords,
+    remove_stopwords,
     tag_union,
     tokenize,
 )
 from lexigraph.plans.layout import fixed_layout
-from lexigraph.plans.lineage import checkpoint
-from lexigraph.plans.ordering import top_per_group, top_rows
-
-# Topics are told apart by the most widespread words: one word for every two pages, in this range.
-MIN_TOPIC_WORDS = 200
-MAX_TOPIC_WORDS = 4_096
+from lexigraph.plans.lineage import checkpoint, fresh_table, release
+from lexigraph.plans.ordering import top_per_group
+from lexigraph.plans.skew import join_for
 
-# A longer page is scaled down to this weight in training, so that none gets a topic to itself.
-MAX_PAGE_WEIGHT = 100
+# Every word is smoothed by this many occurrences, spread over the topics by their size.
+PRIOR_OCCURRENCES = 32
 
-# Trusting the evidence only by half keeps pages from settling on their random first topic.
-_TEMPERING = 0.5
+# Training ends once two iterations in a row fail to raise the best fit by this much. The fit is
+# the mean, over the pages, of the log-likelihood per word that a page gains from its best topic.
+TOLERANCE = 0.002
 
 
 @dataclass(frozen=True)
 class Topics:
     """``pages`` holds ``(side, page, topic)`` and ``words`` holds ``(topic, word, salience)``.
 
-    Topics count from 1. A page without any of the model's words has no topic and no row. A word's
-    salience is its part in what sets the topic apart from the text as a whole.
+    Topics count from 1, the one with the most pages first. Every page with a word that is not on
+    the stop list has a row; it gets topic 1 if its words say nothing. A word's salience is its
+    part in what sets the topic apart from the text as a whole.
     """
 
     pages: DataFrame
@@ -51,34 +54,25 @@ def learn_topics(
     right: DataFrame,
     stopwords: DataFrame | None = None,
     n_topics: int = 8,
-    iterations: int = 12,
+    tolerance: float = TOLERANCE,
 ) -> Topics:
-    """Learn one set of topics from the pages of both corpora. Equal lines of a page count once."""
-    if n_topics < 2 or iterations < 1:
-        raise ValueError("at least two topics and one iteration are needed")
-    topics = [str(topic) for topic in range(1, n_topics + 1)]
-    bags = checkpoint(_page_bags(tag_union(left, right), stopwords))
-    terms = checkpoint(_widespread_words(bags))
-    cells = checkpoint(bags.join(F.broadcast(terms), "word").select("side", "page", "term", "n"))
-
-    mixture = _Mixture(topics)
-    with fixed_layout(left.sparkSession, cells.count()) as layout:
-        training = cells.select(F.xxhash64("side", "page").alias("bag"), "term", "n")
-        training = layout.hold(training, "bag")
-        model = mixture.fit_words(training, mixture.random_shares(training))
-        for _ in range(iterations - 1):
-            model = mixture.fit_words(training, mixture.page_shares(training, model))
-
-    best = F.array_position(F.array(*topics), F.greatest(*topics)).cast("int").alias("topic")
-    pages = mixture.log_likelihoods(cells, model, "side", "page").select("side", "page", best)
-    log_p = F.col("log_p")
-    words = (
-        model.join(terms, "term")
-        .unpivot(["word", "overall"], topics, "topic", "log_p")
-        .withColumn("salience", F.exp(log_p) * (log_p - F.log("overall")))
-        .select(F.col("topic").cast("int"), "word", "salience")
+    """Learn one set of topics from the pages of both corpora."""
+    if n_topics < 2 or tolerance <= 0:
+        raise ValueError("at least two topics and a positive tolerance are needed")
+    tokens = tokenize(tag_union(left, right).dropna(subset="page"))
+    spellings = checkpoint(
+        remove_stopwords(tokens.groupBy("side", "page", "word").count(), stopwords).withColumn(
+            "bag", F.xxhash64("side", "page")
+        )
     )
-    return Topics(pages, words)
+    folded = fold_words(spellings.drop("side", "page"))
+    cells = checkpoint(remove_folded_stopwords(folded, stopwords))
+    mixture = _Mixture(n_topics)
+    with fixed_layout(left.sparkSession, cells.count()) as layout:
+        cells = cells.groupBy("bag", "word").agg(F.sum("count").alias("n"))
+        mixture.fit(layout.hold(cells, "bag"), tolerance)
+    pages = spellings.select("side", "page", "bag").distinct()
+    return Topics(mixture.topics_of(pages), mixture.saliences())
 
 
 def compare_by_topics(topics: Topics, n_words: int = 10) -> DataFrame:
@@ -93,13 +87,13 @@ def compare_by_topics(topics: Topics, n_words: int = 10) -> DataFrame:
         .groupBy("topic")
         .agg(F.array_join(in_order, " ").alias("top_words"))
     )
-    shares = [
-        F.col(count) / F.greatest(F.sum(count).over(Window.partitionBy()), F.lit(1))
-        for count in ("n_left", "n_right")
-    ]
-    return labels.join(side_counts(topics.pages, ["topic"]), "topic").select(
+    counts = checkpoint(side_counts(topics.pages, ["topic"]))
+    sides = ("n_left", "n_right")
+    totals = counts.groupBy().sum(*sides).first()
+    shares = [F.col(side) / (total or 1) for side, total in zip(sides, totals, strict=True)]
+    return counts.join(labels, "topic", "left").select(
         "topic",
-        "top_words",
+        F.coalesce("top_words", F.lit("")).alias("top_words"),
         F.col("n_left").alias("pages_left"),
         F.col("n_right").alias("pages_right"),
         shares[0].alias("share_left"),
@@ -108,67 +102,99 @@ def compare_by_topics(topics: Topics, n_words: int = 10) -> DataFrame:
     )
 
 
-def _page_bags(lines: DataFrame, stopwords: DataFrame | None) -> DataFrame:
-    """``(side, page, word, n)``: the folded words of each page."""
-    tokens = fold_words(tokenize(lines.select("side", "page", "text").dropna().distinct()))
-    bags = tokens.groupBy("side", "page", "word").agg(F.count("*").alias("n"))
-    return remove_folded_stopwords(bags, stopwords)
-
-
-def _widespread_words(bags: DataFrame) -> DataFrame:
-    """``(term, word)``: the model's vocabulary, numbered."""
-    n_pages = bags.select("side", "page").distinct().count()
-    size = min(max(n_pages // 2, MIN_TOPIC_WORDS), MAX_TOPIC_WORDS)
-    widespread = top_rows(bags.groupBy("word").count(), [F.desc("count"), "word"], size)
-    return widespread.select(F.col("position").alias("term"), "word")
-
-
 class _Mixture:
-    """The steps of the training, on tables with one column per topic.
+    """The training, on two tables with one column per topic.
 
-    The expressions are wide, so they are built once and used in every iteration.
+    ``bags`` gives each page's ``length`` and its share in every topic. ``words`` gives each word's
+    ``total`` and how much of it falls to every topic.
     """
 
-    def __init__(self, topics: list[str]) -> None:
-        n, whole = F.col("n"), Window.partitionBy()
-        columns = {topic: F.col(topic) for topic in topics}
-        total = reduce(add, columns.values())
-        self._topics = topics
-        self._scale = F.least(F.lit(1.0), MAX_PAGE_WEIGHT / F.sum(n))
-        self._sums = [F.sum(n * value).alias(topic) for topic, value in columns.items()]
-
-        overall, prior = total / F.sum(total).over(whole), F.count("*").over(whole)
-        self._word_model = [overall.alias("overall")] + [
-            F.log((count + prior * overall) / (F.sum(count).over(whole) + prior)).alias(topic)
-            for topic, count in columns.items()
+    def __init__(self, n_topics: int) -> None:
+        self.shares = [f"share_{topic}" for topic in range(n_topics)]
+        self.counts = [f"count_{topic}" for topic in range(n_topics)]
+        self.bags = self.words = None
+        self.topic_pages, self.topic_words = [], []
+
+    def fit(self, cells: DataFrame, tolerance: float) -> None:
+        """Learn from ``(bag, word, n)``, starting with a topic drawn from each page's hash."""
+        drawn = F.pmod("bag", F.lit(len(self.shares)))
+        start = {name: (drawn == topic).cast("double") for topic, name in enumerate(self.shares)}
+        lengths = cells.groupBy("bag").agg(F.sum("n").alias("length"), F.lit(0.0).alias("fit"))
+        self._adopt(cells, lengths.withColumns(start))
+        join, fits = join_for(self.words), []
+        while len(fits) < 4 or max(fits[-2:]) >= max(fits[1:-2]) + tolerance:
+            known = join(self._with_shares(cells), self.words, ["word"], sizes=self.words)
+            fits.append(self._adopt(cells, self._next_bags(known)))
+
+    def topics_of(self, pages: DataFrame) -> DataFrame:
+        """``(side, page, topic)`` for ``(side, page, bag)``."""
+        shares = F.array(*self._largest_first(self.shares))
+        best = F.coalesce(F.array_position(shares, F.array_max(shares)), F.lit(1))
+        return pages.join(self.bags, "bag", "left").select(
+            "side", "page", best.cast("int").alias("topic")
+        )
+
+    def saliences(self) -> DataFrame:
+        """``(topic, word, salience)``."""
+        all_words = sum(self.topic_words) + len(self.counts)
+        saliences = [
+            F.col(count) / (size + 1) * _lift(F.col(count), F.col("total"), (size + 1) / all_words)
+            for count, size in zip(self.counts, self.topic_words, strict=True)
         ]
-        best = F.greatest(*topics)
-        self._odds = {topic: F.exp(_TEMPERING * (fit - best)) for topic, fit in columns.items()}
-        self._shares = [(odds * F.col("scale") / total).alias(t) for t, odds in columns.items()]
-
-    def random_shares(self, cells: DataFrame) -> DataFrame:
-        """``(bag, *topics)``: each page's whole weight on a topic drawn from its hash."""
-        drawn = F.pmod("bag", F.lit(len(self._topics)))
-        shares = [
-            F.when(drawn == index, self._scale).otherwise(0.0).alias(topic)
-            for index, topic in enumerate(self._topics)
+        each = F.posexplode(F.array(*self._largest_first(saliences))).alias("place", "salience")
+        return self.words.select("word", each).select(
+            (F.col("place") + 1).alias("topic"), "word", "salience"
+        )
+
+    def _adopt(self, cells: DataFrame, bags: DataFrame) -> float:
+        """Take the pages' new shares, count the words by them and return the fit."""
+        self.bags, superseded = checkpoint(bags), self.words
+        counts = [
+            F.sum(F.col("n") * F.col(share)).alias(count)
+            for share, count in zip(self.shares, self.counts, strict=True)
         ]
-        return cells.groupBy("bag").agg(*shares)
-
-    def page_shares(self, cells: DataFrame, model: DataFrame) -> DataFrame:
-        """``(bag, *topics)``: each page's weight, divided by how well the topics fit it."""
-        odds = self.log_likelihoods(cells, model, "bag").withColumns(self._odds)
-        return odds.select("bag", *self._shares)
-
-    def log_likelihoods(self, cells: DataFrame, model: DataFrame, *page: str) -> DataFrame:
-        """``(*page, scale, *topics)``: how likely each topic makes the words of each page."""
-        scored = cells.join(F.broadcast(model), "term")
-        return scored.groupBy(*page).agg(self._scale.alias("scale"), *self._sums)
-
-    def fit_words(self, cells: DataFrame, shares: DataFrame) -> DataFrame:
-        """``(term, overall, *topics)``: a word's overall probability, and its logarithm per topic.
-
-        Every topic is smoothed towards the overall distribution. The window spans the model only.
-        """
-        counts = cells.join(shares.hint("shuffle_hash"), "bag").groupBy("term").agg(*self._sums)
-        return checkpoint(counts.select("term", *self._word_model))
+        self.words = fresh_table(
+            self._with_shares(cells)
+            .groupBy("word")
+            .agg(F.count("*").alias("count"), F.sum("n").alias("total"), *counts)
+        )
+        release(superseded)
+        fit, pages, words = self.bags.agg(
+            F.avg("fit"),
+            F.array(*map(F.sum, self.shares)),
+            F.array(*(F.sum(F.col(share) * F.col("length")) for share in self.shares)),
+        ).first()
+        self.topic_pages, self.topic_words = ([n or 0.0 for n in sums] for sums in (pages, words))
+        return fit or 0.0
+
+    def _next_bags(self, known: DataFrame) -> DataFrame:
+        """Divide each page among the topics by how likely they make its words, without its help."""
+        n, length = F.col("n"), F.col("length")
+        other_words = sum(self.topic_words) + len(self.shares) - length
+        evidence = []
+        for share, count, size in zip(self.shares, self.counts, self.topic_words, strict=True):
+            extent = (size + 1 - F.col(share) * length) / other_words
+            lift = _lift(F.col(count) - F.col(share) * n, F.col("total") - n, extent)
+            evidence.append(F.sum(n * lift).alias(share))
+        best = F.greatest(*self.shares)
+        odds = {share: F.exp(F.col(share) - best) for share in self.shares}
+        all_odds = reduce(add, map(F.col, self.shares))
+        return (
+            known.groupBy("bag")
+            .agg(F.sum(n).alias("length"), *evidence)
+            .withColumns(odds | {"fit": best / length})
+            .withColumns({share: F.col(share) / all_odds for share in self.shares})
+        )
+
+    def _with_shares(self, cells: DataFrame) -> DataFrame:
+        return cells.join(self.bags.hint("shuffle_hash"), "bag")
+
+    def _largest_first(self, per_topic: list) -> list:
+        order = sorted(range(len(per_topic)), key=lambda topic: -round(self.topic_pages[topic], 6))
+        return [per_topic[topic] for topic in order]
+
+
+def _lift(in_topic: Column, in_all: Column, extent: Column | float) -> Column:
+    """The log of how much likelier a word is in a topic, which has ``extent`` of all the text."""
+    expected = F.greatest(in_topic, F.lit(0.0)) / extent
+    return F.log((expected + PRIOR_OCCURRENCES) / (in_all + PRIOR_OCCURRENCES))
