@@ -1,83 +1,87 @@
 """Finding shared words that two corpora use in different company.
 
-Each corpus gives every word a vector over its context words, weighted by positive pointwise mutual
-information (Levy and Goldberg, 2014). Both corpora's vectors have the same axes, so they can be
-compared without aligning them.
+Each corpus gives every shared word a vector over its context words, weighted by positive pointwise
+mutual information (Levy and Goldberg, 2014). The axes are the joint vocabulary, so the vectors can
+be compared without aligning them, and a context that only one corpus knows counts in full.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import stacked
-from lexigraph.operators.words.common import side_counts
-from lexigraph.operators.words.tokens import neighbours, tag_union, word_sequences
+from lexigraph.operators.words.common import in_both, side_counts
+from lexigraph.operators.words.tokens import LEFT, RIGHT, neighbours, tag_union, word_sequences
 from lexigraph.plans.lineage import checkpoint
-from lexigraph.plans.skew import lookup_join
+from lexigraph.plans.skew import join_for
+
+# A word's shift is drawn towards 0 as if it had this many more meetings that show no difference.
+PRIOR_MEETINGS = 20
 
 
 def word_vectors(
-    left: DataFrame, right: DataFrame, stopwords: DataFrame | None = None, min_count: int = 10
+    left: DataFrame, right: DataFrame, stopwords: DataFrame | None = None
 ) -> DataFrame:
-    """Sparse vectors for the words that occur ``min_count`` times in each corpus.
+    """Sparse vectors for all words that occur in both corpora.
 
-    One row per ``word`` and ``context``, another such word that stands next to it. ``n_left`` and
-    ``n_right`` say how often the two stand together, and ``chance_left`` and ``chance_right`` how
-    often they would by chance. Equal lines count once, so boilerplate does not pass for usage.
+    One row per ``word`` and ``context``, any other word that stands next to it. ``n_left`` and
+    ``n_right`` say how often the two meet, ``chance_left`` and ``chance_right`` how often they
+    would by chance, and ``word_left`` and ``word_right`` count all meetings of the word. Every word
+    also has a row with a null context and no meetings. Equal lines count once, so boilerplate does
+    not pass for usage.
     """
-    lines = word_sequences(tag_union(left, right).select("side", "text").distinct(), stopwords)
-    lines = checkpoint(lines.drop("copies"))
-    counts = side_counts(lines.select("side", F.explode("words").alias("word")))
-    frequent = checkpoint(counts.where(F.least("n_left", "n_right") >= min_count).select("word"))
-    pairs = neighbours(lines).where(F.col("first_word") != F.col("second_word"))
-    pairs = side_counts(pairs, ["first_word", "second_word"])
-    for end in ("first_word", "second_word"):
-        pairs = lookup_join(pairs, frequent.toDF(end), [end], "left_semi")
-    both_ways = stacked(("first_word", "second_word"), ("second_word", "first_word"))
+    lines = word_sequences(tag_union(left, right).select("side", "text"), stopwords)
+    pairs = checkpoint(side_counts(neighbours(lines), ["first_word", "second_word"]))
     sums = [F.sum(name).alias(name) for name in ("n_left", "n_right")]
+    shared = in_both(pairs.groupBy(F.col("first_word").alias("word")).agg(*sums))
+    both_ways = stacked(("first_word", "second_word"), ("second_word", "first_word"))
     cells = checkpoint(
-        pairs.select(both_ways.alias("word", "context"), "n_left", "n_right")
+        pairs.where(F.col("first_word") != F.col("second_word"))
+        .select(both_ways.alias("word", "context"), "n_left", "n_right")
+        .union(shared.select("word", F.lit(None), F.lit(0), F.lit(0)))
         .groupBy("word", "context")
         .agg(*sums)
     )
-    margins = checkpoint(cells.groupBy("word").agg(*sums))
-    totals = margins.agg(*sums).first()
-    for axis in ("word", "context"):
-        cells = lookup_join(cells, margins.toDF(axis, f"{axis}_left", f"{axis}_right"), [axis])
+    is_shared = F.bool_or(F.col("context").isNull()).alias("shared")
+    margins = checkpoint(cells.groupBy("word").agg(*sums, is_shared))
+    join, totals = join_for(margins), margins.agg(*sums).first()
+    of_words = margins.where("shared").drop("shared").toDF("word", "word_left", "word_right")
+    of_contexts = margins.drop("shared").toDF("context", "context_left", "context_right")
+    cells = join(join(cells, of_words, ["word"]), of_contexts, ["context"], "left")
     chances = [
         (F.col(f"word_{side}") / (total or 1) * F.col(f"context_{side}")).alias(f"chance_{side}")
-        for side, total in zip(("left", "right"), totals, strict=True)
+        for side, total in zip((LEFT, RIGHT), totals, strict=True)
     ]
-    return cells.select("word", "context", "n_left", "n_right", *chances)
+    return cells.select("word", "context", "n_left", "n_right", *chances, "word_left", "word_right")
 
 
 def usage_shift(vectors: DataFrame) -> DataFrame:
     """``(word, shift, cosine, n_contexts, left_context, right_context)``, largest shift first.
 
     ``cosine`` is the similarity of the word's two vectors, which is low for any rare word. So the
-    order is by ``shift``: the chi-squared distance between them, in standard deviations above what
-    sampling alone would give. The two contexts are those that lean most to each corpus.
+    order is by ``shift``: how well a context tells which corpus the word stands in, as the
+    chi-squared statistic less what sampling alone would give, over the most that it could be. It
+    is near 0 for equal usage and for rare words, and near 1 if the corpora share no context. The
+    two contexts are those that lean most to each corpus.
     """
-    vectors = vectors.where((F.col("chance_left") > 0) & (F.col("chance_right") > 0))
     together = F.col("n_left") + F.col("n_right")
     # With equal usage, a meeting of the two words is in the left corpus with this probability.
-    share = F.col("chance_left") / (F.col("chance_left") + F.col("chance_right"))
-    spread = share * (1 - share)
-    lean = (F.col("n_left") - together * share) / F.sqrt(together * spread)
-    variance = 2 + (1 / spread - 6) / together
-    x, y = _association("left"), _association("right")
+    share = F.try_divide("word_left", F.col("word_left") + F.col("word_right"))
+    lean = F.try_divide(F.col("n_left") - together * share, F.sqrt(together * share * (1 - share)))
+    most = F.sum(together) - F.count("context") + PRIOR_MEETINGS
+    x, y = _association(LEFT), _association(RIGHT)
     return (
         vectors.groupBy("word")
         .agg(
-            (F.sum(lean * lean - 1) / F.sqrt(F.sum(variance) + 1)).alias("shift"),
+            (F.sum(lean * lean - 1) / most).alias("shift"),
             F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y))).alias("cosine"),
-            F.count("*").alias("n_contexts"),
+            F.count("context").alias("n_contexts"),
             F.max(F.when(lean > 0, F.struct(lean, "context"))).context.alias("left_context"),
             F.min(F.when(lean < 0, F.struct(lean, "context"))).context.alias("right_context"),
         )
-        .fillna({"cosine": 0.0})
+        .fillna({"shift": 0.0, "cosine": 0.0})
         .orderBy(F.desc("shift"), "word")
     )
 
 
 def _association(side: str) -> Column:
-    return F.log(F.greatest(F.col(f"n_{side}") / F.col(f"chance_{side}"), F.lit(1.0)))
+    return F.log(F.greatest(F.try_divide(f"n_{side}", f"chance_{side}"), F.lit(1.0)))
