@@ -13,17 +13,17 @@ from lexigraph.functions.numbers import comparable
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.pagerank import graph_ranks
 from lexigraph.operators.links.passes import held_links, reverse, with_own_edges
-from lexigraph.plans.lineage import checkpoint, fresh_table
+from lexigraph.plans.lineage import checkpoint, fresh_table, release
 from lexigraph.plans.skew import join_for, lookup_join
 
-MAX_LEVELS = 6
-MAX_SWEEPS = 8
-
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_PERCENT = 70
 
-# A level is done once the nodes that would still move hold less than this share of the links.
-RESTLESS_SHARE = 0.02
+# A level is done once the best moves of all nodes together would add less modularity than this.
+MIN_GAIN = 1e-3
+
+# A level that has not settled after this many sweeps fails the job.
+SWEEP_LIMIT = 1_000
 
 _TIE_MARGIN = 1e-6
 
@@ -60,9 +60,11 @@ def _louvain(links: DataFrame, resolution: float) -> DataFrame:
     while True:
         groups, sweeps = _move_nodes(edges, penalty)
         levels.append(groups)
-        if sweeps == 1 or len(levels) == MAX_LEVELS:
+        if sweeps == 1:
+            release(edges)
             return reduce(_regroup, reversed(levels))
-        edges = _between(edges, groups)
+        finer, edges = edges, _between(edges, groups)
+        release(finer)
 
 
 def _regroup(above: DataFrame, groups: DataFrame) -> DataFrame:
@@ -90,16 +92,20 @@ def _move_nodes(edges: DataFrame, penalty: float) -> tuple[DataFrame, int]:
     routes = join(with_own_edges(edges.where("src <> dst"), state), degrees, ["dst"])
     is_own, volume = F.bool_or("own").alias("own"), F.sum(degree).alias("volume")
     choice = _choice(penalty)
-    restless = F.sum(F.when(F.col("restless"), degree).otherwise(0)) / F.sum(degree)
+    open_gain = 2 * F.sum("gain") / F.sum(degree)
     with held_links(routes) as links:
-        for sweeps in range(1, MAX_SWEEPS + 1):
+        for sweeps in range(1, SWEEP_LIMIT + 1):
             offers = links.send(state.drop("degree")).groupBy("dst", "degree", "sweep", "group")
             volumes = state.groupBy("group").agg(volume)
             options = join(offers.agg(weight, is_own), volumes, ["group"])
-            state = checkpoint(options.groupBy(F.col("dst").alias("id"), degree).agg(*choice))
-            if sweeps == MAX_SWEEPS or (state.agg(restless).first()[0] or 0) < RESTLESS_SHARE:
-                break
-    return state.select("id", "group"), sweeps
+            earlier = state
+            state = fresh_table(options.groupBy(F.col("dst").alias("id"), degree).agg(*choice))
+            release(earlier)
+            if (state.agg(open_gain).first()[0] or 0) < MIN_GAIN:
+                groups = checkpoint(state.select("id", "group"))
+                release(state)
+                return groups, sweeps
+    raise RuntimeError(f"the communities did not settle in {SWEEP_LIMIT} sweeps")
 
 
 def _choice(penalty: float) -> list[Column]:
@@ -111,13 +117,16 @@ def _choice(penalty: float) -> list[Column]:
     tie_break = F.when(own, 1.0).otherwise(F.col("group") / 2.0**63) * _TIE_MARGIN
     # Of two lone nodes only the smaller may join the other, so that they cannot swap.
     upward = own | (F.struct("volume", "group") > F.struct(degree, "dst"))
-    best = F.when(
-        F.bool_or(others == 0), F.max_by("group", F.when(upward, gain + tie_break))
-    ).otherwise(F.max_by("group", gain + tie_break))
-    present = F.max(F.when(own, F.col("group")))
+    merit = gain + tie_break
+
+    def of_best(value: Column) -> Column:
+        if_alone = F.max_by(value, F.when(upward, merit))
+        return F.when(F.bool_or(others == 0), if_alone).otherwise(F.max_by(value, merit))
+
+    group = F.col("group")
     may_move = F.pmod(F.xxhash64("dst", sweep), F.lit(100)) < MOVING_PERCENT
     return [
-        F.when(may_move, best).otherwise(present).alias("group"),
-        (best != present).alias("restless"),
+        F.when(may_move, of_best(group)).otherwise(F.max(F.when(own, group))).alias("group"),
+        (of_best(gain) - F.max(F.when(own, gain))).alias("gain"),
         (sweep + 1).alias("sweep"),
     ]

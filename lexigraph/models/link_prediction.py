@@ -102,6 +102,6 @@ def _choices(pages: DataFrame) -> DataFrame:
     menus = stacked(
         ("site", "local_scale", "n_sent_local"), (F.lit(_EVERYWHERE), "wide_scale", "n_sent")
     )
-    return lookup_join(pages.where("declared"), sites, ["site"]).select(
+    return lookup_join(pages.where("declared"), checkpoint(sites), ["site"]).select(
         "page", menus.alias("menu", "scale", "n_known")
     )

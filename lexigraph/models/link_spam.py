@@ -13,7 +13,10 @@ from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import lookup_join
 
 REGULARISATION = 0.01
-TRAINING_PASSES = 25
+
+# Training ends when the loss changes by less than the tolerance, and fails if it reaches the limit.
+TOLERANCE = 1e-6
+PASS_LIMIT = 1_000
 
 # A farm's pages link back to each other, and are linked to by pages of little rank.
 _TRAITS = ["log_rank", "log_targets", "log_senders", "returned_out", "returned_in"]
@@ -43,7 +46,10 @@ def score_spam(adjacency: DataFrame, verdicts: DataFrame, held_out: Column) -> D
     pages = pages.withColumn("features", array_to_vector(F.col("features")))
     partitions = partitions_for(adjacency.sparkSession, n_train)
     training = pages.dropna(subset="label").repartition(partitions, "id")
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=TRAINING_PASSES).fit(training)
+    learner = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE, maxIter=PASS_LIMIT)
+    model = learner.fit(training)
+    if model.summary.totalIterations >= PASS_LIMIT:
+        raise RuntimeError(f"the spam model did not converge in {PASS_LIMIT} passes")
     p_spam = vector_to_array(F.col("probability"))[1]
     return model.transform(pages).select("page", role, p_spam.alias("p_spam"))
 

@@ -63,8 +63,8 @@ def related_pages(
         .select(F.col("id").alias("origin"), "id", "degree", F.lit(1.0).alias("mass"))
     )
     stop = restart_share(damping)
-    # After this many steps, no visit can add half of the smallest score.
-    steps = math.ceil(math.log(min_score / 2 / stop, damping))
+    # All the walks that are longer than this together hold a quarter of the smallest score at most.
+    steps = math.ceil(math.log(min_score / 4, damping))
     parcel = min_score / _PARCELS_PER_SCORE
     scores = checkpoint(
         _visits(starts, exits, graph.sending.n_rows, steps, parcel, damping)
