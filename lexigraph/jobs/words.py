@@ -14,8 +14,15 @@ def count_common_words(
     spark: SparkSession, left: Paths, right: Paths, stop_list: Paths | None, counts_folder: str
 ) -> DataFrame:
     """Write ``word TAB n`` for the words of both corpora; return ``(word, n_left, n_right, n)``."""
-    require_new(spark, counts_folder)
-    counts = checkpoint(_shared_counts(spark, left, right, stop_list))
+    return store_common_counts(*_read_inputs(spark, left, right, stop_list), counts_folder)
+
+
+def store_common_counts(
+    left: DataFrame, right: DataFrame, stopwords: DataFrame | None, counts_folder: str
+) -> DataFrame:
+    """``count_common_words`` for corpora and a stop list from any source."""
+    require_new(left.sparkSession, counts_folder)
+    counts = checkpoint(intersect_counts(vocabulary(left, right, stopwords)))
     write_counts(counts, counts_folder)
     return counts
 
@@ -42,13 +49,14 @@ def run_common_words(
 ) -> None:
     """Count, then sort. If only the sort fails, ``sort_counts`` restarts from the stored counts."""
     require_new(spark, counts_folder, ranked_folder)
-    write_counts(_shared_counts(spark, left, right, stop_list), counts_folder)
+    counts = intersect_counts(vocabulary(*_read_inputs(spark, left, right, stop_list)))
+    write_counts(counts, counts_folder)
     sort_counts(spark, counts_folder, ranked_folder)
 
 
-def _shared_counts(
+def _read_inputs(
     spark: SparkSession, left: Paths, right: Paths, stop_list: Paths | None
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     corpora = read_lines(spark, left), read_lines(spark, right)
     stopwords = None if stop_list is None else read_stopwords(spark, stop_list)
-    return intersect_counts(vocabulary(*corpora, stopwords))
+    return *corpora, stopwords

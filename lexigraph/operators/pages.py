@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.functions.arrays import evaluated_once
 from lexigraph.operators.links.structure import distinct_links
 from lexigraph.operators.words.tokens import (
     LEFT,
@@ -18,8 +17,8 @@ from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group
 from lexigraph.plans.skew import join_for, lookup_join, salted_join
 
-# A page's distinct words are gathered into rows of about this many.
-ROW_WORDS = 1_000
+# A page's distinct words are joined in pieces of about this many, which spreads a huge page.
+PIECE_WORDS = 1_000
 
 
 def rank_weighted_common_words(
@@ -35,33 +34,47 @@ def rank_weighted_common_words(
     return shared.select("word", F.least(LEFT, RIGHT).alias("weight"))
 
 
+def page_word_counts(corpus: DataFrame, stopwords: DataFrame | None) -> DataFrame:
+    """``(page, word, n)``, stored: how often each page uses each word that is not a stop word."""
+    tokens = tokenize(corpus.dropna(subset="page"))
+    counts = tokens.groupBy("page", "word").agg(F.count("*").alias("n"))
+    return checkpoint(remove_stopwords(counts, stopwords))
+
+
 def link_word_overlap(
     corpus: DataFrame, stopwords: DataFrame | None, adjacency: DataFrame
 ) -> DataFrame:
     """``(src, dst, words_shared, tokens_shared)`` for each link between two pages with words.
 
-    Two ordinary pages, whose words fit one row each, are compared in one row. Otherwise the words
-    of the smaller page are looked up in those of the larger, so a link to a huge page costs only
-    what the page at its other end does.
+    The words of the smaller page are looked up in those of the larger, so a link costs one lookup
+    per distinct word of its smaller page, however huge the other is.
     """
-    counts = tokenize(corpus.dropna(subset="page")).groupBy("page", "word").count()
-    counts = checkpoint(remove_stopwords(counts, stopwords))
-    sizes = checkpoint(counts.groupBy("page").agg(F.ceil(F.count("*") / ROW_WORDS).alias("pieces")))
-    join_sizes = join_for(sizes)
-    counts = join_sizes(counts, sizes.where(F.col("pieces") > 1), ["page"], "left").fillna(1)
-    bags = checkpoint(
-        counts.groupBy("page", F.pmod(F.xxhash64("word"), "pieces").alias("piece")).agg(
-            F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("bag")
-        )
-    )
+    counts = page_word_counts(corpus, stopwords)
+    sizes = checkpoint(counts.groupBy("page").count())
+    join_sizes, join_words = join_for(sizes), join_for(counts)
     links = distinct_links(adjacency).where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
-        links = join_sizes(links, sizes.toDF(end, f"{end}_pieces"), [end])
-    links = checkpoint(links)
-    ordinary = F.greatest("src_pieces", "dst_pieces") == 1
-    large_counts = checkpoint(counts.where(F.col("pieces") > 1).drop("pieces"))
-    return _overlap_in_rows(links.where(ordinary), bags).union(
-        _overlap_by_lookup(links.where(~ordinary), bags, large_counts)
+        links = join_sizes(links, sizes.toDF(end, f"{end}_words"), [end])
+    forward, src, dst = F.col("src_words") <= F.col("dst_words"), F.col("src"), F.col("dst")
+    last_piece = _n_pieces(F.least("src_words", "dst_words")) - 1
+    pieces = checkpoint(links).select(
+        src,
+        dst,
+        F.when(forward, src).otherwise(dst).alias("page"),
+        F.when(forward, dst).otherwise(src).alias("larger"),
+        F.explode(F.sequence(F.lit(0), last_piece)).alias("piece"),
+    )
+    own_words = join_sizes(counts, sizes, ["page"], sizes=sizes).select(
+        "page", F.pmod(F.xxhash64("word"), _n_pieces(F.col("count"))).alias("piece"), "word", "n"
+    )
+    wanted = join_words(pieces, own_words, ["page", "piece"]).drop("page", "piece")
+    return (
+        join_words(wanted, counts.toDF("larger", "word", "there"), ["larger", "word"], "left")
+        .groupBy("src", "dst")
+        .agg(
+            F.count("there").alias("words_shared"),
+            F.sum(F.least("n", F.coalesce("there", F.lit(0)))).alias("tokens_shared"),
+        )
     )
 
 
@@ -100,45 +113,5 @@ def ranked_search(
     return found.select("search_id", "position", "page", "rank")
 
 
-def _overlap_in_rows(links: DataFrame, bags: DataFrame) -> DataFrame:
-    bags = bags.where(F.col("piece") == 0).drop("piece")
-    paired = links.select("src", "dst")
-    for end in ("src", "dst"):
-        degrees = links.groupBy(end).count()
-        paired = salted_join(paired, bags.toDF(end, f"{end}_bag"), [end], sizes=degrees)
-    ours, theirs = F.col("src_bag"), F.col("dst_bag")
-    shared = evaluated_once(F.array_intersect(F.map_keys(ours), F.map_keys(theirs)))
-    tokens = F.aggregate(
-        "shared", F.lit(0).cast("long"), lambda n, word: n + F.least(ours[word], theirs[word])
-    )
-    return paired.withColumn("shared", shared).select(
-        "src",
-        "dst",
-        F.size("shared").cast("long").alias("words_shared"),
-        tokens.alias("tokens_shared"),
-    )
-
-
-def _overlap_by_lookup(links: DataFrame, bags: DataFrame, large_counts: DataFrame) -> DataFrame:
-    forward = F.col("forward")
-
-    def oriented(first: str, second: str) -> list[Column]:
-        ends = F.col(first), F.col(second)
-        return [F.when(forward, one).otherwise(other) for one, other in (ends, ends[::-1])]
-
-    each_piece = F.explode(F.sequence(F.lit(0), F.least("src_pieces", "dst_pieces") - 1))
-    pieces = (
-        links.withColumn("forward", F.col("src_pieces") <= F.col("dst_pieces"))
-        .select(*oriented("src", "dst"), forward, each_piece)
-        .toDF("page", "larger", "forward", "piece")
-    )
-    wanted = salted_join(pieces, bags, ["page", "piece"]).select(
-        "page", "larger", forward, F.explode("bag").alias("word", "here")
-    )
-    offered = large_counts.toDF("larger", "word", "there")
-    return (
-        lookup_join(wanted, offered, ["larger", "word"], "left")
-        .groupBy(*oriented("page", "larger"))
-        .agg(F.count("there"), F.sum(F.least("here", F.coalesce("there", F.lit(0)))))
-        .toDF("src", "dst", "words_shared", "tokens_shared")
-    )
+def _n_pieces(n_words: Column) -> Column:
+    return F.ceil(n_words / PIECE_WORDS)

@@ -11,10 +11,6 @@ from lexigraph.plans.skew import lookup_join
 
 LEFT, RIGHT = "left", "right"
 
-# A stop list within both bounds becomes a set literal in the plan.
-INLINE_STOPWORDS = 2_000
-INLINE_STOPWORD_BYTES = 1_000
-
 
 def tag_union(left: DataFrame, right: DataFrame) -> DataFrame:
     """All rows of both inputs, led by ``side``: ``'left'`` or ``'right'``."""
@@ -64,15 +60,10 @@ def tagged_tokens(
 def word_sequences(lines: DataFrame, stopwords: DataFrame | None) -> DataFrame:
     """Replace ``text`` by ``words``, in order and without stop words, and a weight ``copies``.
 
-    Equal lines may be merged, which ``copies`` accounts for, and lines without words may be left
-    out. A short stop list is applied inside each line. A long one is joined to the words, which
-    are then put back in order.
+    Equal lines are merged, which ``copies`` accounts for, and lines without words are left out.
+    The list is joined to the words, which are then put back in order, so it may have any length.
     """
     others = [name for name in lines.columns if name != "text"]
-    entries = _short_list(stopwords)
-    if entries is not None:
-        kept = F.filter(words_of("text"), lambda word: ~word.isin(entries))
-        return lines.select(*others, evaluated_once(kept).alias("words"), F.lit(1).alias("copies"))
     tokens = (
         lines.groupBy(*others, "text")
         .agg(F.count("*").alias("copies"))
@@ -92,14 +83,3 @@ def neighbours(sequences: DataFrame) -> DataFrame:
     others = [name for name in sequences.columns if name != "words"]
     pairs = F.inline(F.arrays_zip("words", tail("words", 1))).alias("first_word", "second_word")
     return sequences.select(*others, pairs)
-
-
-def _short_list(stopwords: DataFrame | None) -> list[str] | None:
-    """The entries of a list that is within the inline bounds, or ``None`` for a longer one."""
-    if stopwords is None:
-        return []
-    word = F.col("word")
-    if_short = F.when(F.octet_length(word) <= INLINE_STOPWORD_BYTES, word)
-    rows = stopwords.where(word.isNotNull()).select(if_short).take(INLINE_STOPWORDS + 1)
-    entries = [row[0] for row in rows]
-    return entries if len(entries) <= INLINE_STOPWORDS and None not in entries else None

@@ -31,26 +31,26 @@ def stream_first_shared(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's newest link list, from fetches that arrive out of order."""
-    pages = replay(latest_adjacency_job, Tables(spark, folder).scan("recrawl_lines"))
+    pages = replay(latest_adjacency_job, Tables(spark, folder).read("recrawl_lines"))
     return pages.withColumn("links", spaced("links"))
 
 
 def stream_hourly_inlinks(spark: SparkSession, folder: str) -> DataFrame:
     """The links seen to each page per hour, to catch bursts of linking."""
-    return replay(hourly_inlinks_job, Tables(spark, folder).scan("link_pairs"))
+    return replay(hourly_inlinks_job, Tables(spark, folder).read("link_pairs"))
 
 
 def stream_new_inlinks(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that gain links which the stored state lacks, and the rank behind those links."""
     tables = Tables(spark, folder)
-    return replay(partial(NewInlinksJob, state=tables.rank_state()), tables.scan("link_pairs"))
+    return replay(partial(NewInlinksJob, state=tables.rank_state()), tables.read("link_pairs"))
 
 
 def stream_pagerank_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking that is published once the whole recrawl has streamed into the graph."""
     tables = Tables(spark, folder)
     refresh = partial(RankRefreshJob, adjacency=tables.adjacency())
-    return replay(refresh, tables.scan("recrawl_lines"))
+    return replay(refresh, tables.read("recrawl_lines"))
 
 
 def _replay_corpora(make_job: Callable[..., StreamJob], tables: Tables) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.jobs.word_totals import WordTotals
-from lexigraph.jobs.words import count_common_words, run_common_words, sort_counts
+from lexigraph.jobs.words import run_common_words, sort_counts, store_common_counts
 from lexigraph.operators.words import common, many_corpora, sketches, statistics, stoplist, tokens
-from lexigraph.plans.lineage import work_folder
+from lexigraph.plans.lineage import scratch_folder, work_folder
 from lexigraph.sources.lines import accepted, export_lines, is_one_line, rejected
 from lexigraph.sources.ranked_files import RANKED_WORDS, read_ranked, read_ranked_with_positions
 from lexigraph.sources.tables import Tables
@@ -16,16 +16,15 @@ from lexigraph.sources.word_files import parse_counts
 def common_words(spark: SparkSession, folder: str) -> DataFrame:
     """The whole shared-words job, from text files to the ranking that it writes."""
     work = work_folder(spark, "common-words")
-    inputs = _export_comparison(Tables(spark, folder), work)
-    run_common_words(spark, *inputs, f"{work}/counts", f"{work}/ranked")
+    with scratch_folder(spark, "texts") as texts:
+        inputs = _export_comparison(Tables(spark, folder), texts)
+        run_common_words(spark, *inputs, f"{work}/counts", f"{work}/ranked")
     return read_ranked(spark, f"{work}/ranked", RANKED_WORDS)
 
 
 def common_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counting stage alone: writes the count files and shows both sides' counts."""
-    work = work_folder(spark, "common-counts")
-    inputs = _export_comparison(Tables(spark, folder), work)
-    return count_common_words(spark, *inputs, f"{work}/counts")
+    return store_common_counts(*Tables(spark, folder).comparison(), work_folder(spark, "counts"))
 
 
 def sort_count_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,14 +34,15 @@ def sort_count_file(spark: SparkSession, folder: str) -> DataFrame:
     # A value with a line break would reach the job as two lines, either of which might look valid.
     fits_a_file = is_one_line(F.col("line"))
     rows.where(~fits_a_file).write.parquet(f"{work}/quarantine/rows")
-    counts = export_lines(rows.where(fits_a_file), "line", f"{work}/counts")
-    sort_counts(spark, counts, f"{work}/ranked", quarantine=f"{work}/quarantine/lines")
+    with scratch_folder(spark, "counts") as counts:
+        export_lines(rows.where(fits_a_file), "line", counts)
+        sort_counts(spark, counts, f"{work}/ranked", quarantine=f"{work}/quarantine/lines")
     return read_ranked_with_positions(spark, f"{work}/ranked", RANKED_WORDS)
 
 
 def count_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The stored count lines that the sorting stage cannot read, and why."""
-    parsed = parse_counts(Tables(spark, folder).scan("count_lines"))
+    parsed = parse_counts(Tables(spark, folder).read("count_lines"))
     return rejected(parsed).select("line_id", "folder", "line", "reason")
 
 
@@ -50,7 +50,7 @@ def common_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
     """A table of the stored counts, after the present shared-word counts are merged into it."""
     tables = Tables(spark, folder)
     totals = WordTotals(spark, work_folder(spark, "word-totals"))
-    totals.merge(accepted(parse_counts(tables.scan("count_lines"))), run="stored count files")
+    totals.merge(accepted(parse_counts(tables.read("count_lines"))), run="stored count files")
     totals.merge(common.intersect_counts(common.vocabulary(*tables.comparison())), run="corpora")
     return totals.report()
 
@@ -116,7 +116,7 @@ def stopword_effect(spark: SparkSession, folder: str) -> DataFrame:
     """What each entry of the stop list removes, and which entries can never match."""
     tables = Tables(spark, folder)
     left, right, _ = tables.comparison()
-    return stoplist.stopword_effect(left, right, tables.scan("stopword_lines"))
+    return stoplist.stopword_effect(left, right, tables.read("stopword_lines"))
 
 
 def stopword_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,5 +149,5 @@ def _export_comparison(tables: Tables, work: str) -> tuple[str, str, str]:
     return (
         export_lines(tables.read("corpus_left"), "text", f"{work}/left"),
         export_lines(tables.read("corpus_right"), "text", f"{work}/right"),
-        export_lines(tables.scan("stopword_lines"), "line", f"{work}/stop-list"),
+        export_lines(tables.read("stopword_lines"), "line", f"{work}/stop-list"),
     )

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigraph.sources.folders import stored_bytes
 from lexigraph.sources.lines import accepted
 from lexigraph.sources.link_files import parse_adjacency, parse_rank_state, parse_sightings
 from lexigraph.sources.word_files import parse_stopwords
@@ -17,6 +16,7 @@ SIGHTING_SCHEMA = "pair_id long, seen_at timestamp, src string, dst string"
 SCHEMAS = {
     "corpus_left": CORPUS_SCHEMA,
     "corpus_right": CORPUS_SCHEMA,
+    "corpus_supplement": "line_id long, side string, text string",
     "stopword_lines": LINES_SCHEMA,
     "count_lines": "line_id long, folder string, line string",
     "adjacency_lines": LINES_SCHEMA,
@@ -28,10 +28,6 @@ SCHEMAS = {
     "documents": "source string, text string",
 }
 
-# Spark's smallest file split, and the least compressed text that is worth a task of its own.
-_SPLIT_BYTES = 4 * 1024 * 1024
-_TASK_BYTES = 256 * 1024
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -40,22 +36,13 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def scan(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
     def read(self, name: str) -> DataFrame:
-        """A table, dealt out to more tasks if it has too few file splits to keep the cores busy."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = stored_bytes(self.spark, self._path(name))
-        tasks = min(cores, size // _TASK_BYTES)
-        if tasks > 1 and size < cores * _SPLIT_BYTES:
-            return self.scan(name).repartition(tasks)
-        return self.scan(name)
+        """A table as it is stored."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stopwords(self) -> DataFrame:
         """``(word)``: the stop list."""
-        return parse_stopwords(self.scan("stopword_lines"))
+        return parse_stopwords(self.read("stopword_lines"))
 
     def comparison(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The left corpus, the right corpus and the stop list."""
@@ -76,11 +63,8 @@ class Tables:
 
     def sightings(self) -> DataFrame:
         """``(pair_id, seen_at, src, dst)``: the usable rows of the edge list."""
-        return accepted(parse_sightings(self.scan("link_pairs")))
+        return accepted(parse_sightings(self.read("link_pairs")))
 
     def reviews(self) -> DataFrame:
         """``(review_id, page, topic, spam)``: human judgements of pages."""
-        return self.scan("page_reviews")
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.read("page_reviews")

@@ -5,7 +5,6 @@ import os
 import pytest
 
 from lexigraph.operators import pages
-from lexigraph.operators.words import tokens
 from lexigraph.plans import skew
 from lexigraph.plans.settings import session_settings
 from lexigraph.session import local_session
@@ -18,6 +17,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone far from UTC, and not by whole hours, exposes any use of local days or hours.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # Thousands of tiny jobs gain nothing from the optimising compiler or from file checksums.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = local_session("lexigraph tests", cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -45,8 +49,7 @@ def as_if_large(spark, monkeypatch):
     """Makes a handful of rows take the paths meant for huge ones: salts, slices, no broadcasts."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(tokens, "INLINE_STOPWORDS", 0)
-    monkeypatch.setattr(pages, "ROW_WORDS", 10)
+    monkeypatch.setattr(pages, "PIECE_WORDS", 10)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": -1,
