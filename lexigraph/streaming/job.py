@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lexigraph.plans.layout import partitions_for
-from lexigraph.plans.settings import SHUFFLE_PARTITIONS, session_settings
+from lexigraph.plans.settings import SHUFFLE_PARTITIONS, in_session, separate_session
 from lexigraph.sources.keyed_table import KeyedTable
 
-# State that is known to stay below this many rows lives on the heap, which is faster.
-HEAP_STATE_ROWS = 1_000_000
-
-# For any other state, unless the session makes these choices itself.
+# State never expires, so it lives on disk, unless the session makes these choices itself.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,21 +43,19 @@ class StreamJob(ABC):
     def start(self, state_rows: int | None = None, **trigger: str | bool) -> StreamingQuery:
         """Start the job, or restart it where it stopped, with a ``DataStreamWriter.trigger``.
 
-        ``state_rows`` estimates how large the state will grow. The first start chooses the state's
-        partitions and storage by it; without it, they are the session's partitions and RocksDB.
+        The stream runs in a session of its own, so the caller's settings never change. The first
+        start fixes the state's partitions: enough for ``state_rows``, or else the session's.
         """
-        settings = {}
-        if state_rows is None or state_rows > HEAP_STATE_ROWS:
-            settings = {key: self.spark.conf.get(key, ours) for key, ours in _STATE_ON_DISK.items()}
+        settings = {key: self.spark.conf.get(key, ours) for key, ours in _STATE_ON_DISK.items()}
         if state_rows is not None:
             settings[SHUFFLE_PARTITIONS] = partitions_for(self.spark, state_rows)
         writer = (
-            self.rows.writeStream.outputMode("update")
+            in_session(separate_session(self.spark, settings), self.rows)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.store)
         )
-        with session_settings(self.spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, state_rows: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""

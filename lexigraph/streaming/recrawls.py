@@ -6,6 +6,7 @@ from lexigraph.jobs.stored_graph import StoredGraph
 from lexigraph.operators.links.crawls import newest_fetches
 from lexigraph.operators.links.pagerank import page_ranks
 from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.settings import separate_session
 from lexigraph.sources.folders import FolderSeries
 from lexigraph.sources.link_files import parse_adjacency
 from lexigraph.sources.ranked_files import RANKED_PAGES, read_ranked, write_ranked
@@ -29,7 +30,8 @@ class RankRefreshJob(StreamJob):
 
     def __init__(self, fetches: DataFrame, adjacency: DataFrame, folder: str) -> None:
         super().__init__(parse_adjacency(fetches), folder)
-        self.graph = StoredGraph(self.spark, f"{folder}/graph")
+        # Ranking changes SQL settings while it runs, on the stream's thread.
+        self.graph = StoredGraph(separate_session(self.spark, {}), f"{folder}/graph")
         self.rankings = FolderSeries(self.spark, f"{folder}/rankings", "ranking")
         self.graph.load(adjacency)
 

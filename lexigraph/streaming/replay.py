@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.plans.lineage import work_folder
+from lexigraph.plans.lineage import scratch_folder, work_folder
 from lexigraph.sources.folders import exists, make_folder, rename, stored_bytes
 from lexigraph.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-# For sizing a job's state: about this much compressed input makes one row of it.
+# For partitioning a job's state: about this much compressed input makes one row of it.
 _BYTES_PER_STATE_ROW = 16
 
 
@@ -46,12 +46,12 @@ def replay(
     for the next delivery starts again from its folder.
     """
     spark = tables[0].sparkSession
-    folder = work_folder(spark, "replay")
-    feeds = [Feed(table, f"{folder}/feed-{i}", deliveries) for i, table in enumerate(tables)]
-    state_rows = stored_bytes(spark, folder) // _BYTES_PER_STATE_ROW
-    job = make_job(*(feed.stream for feed in feeds), folder=f"{folder}/job")
-    for number in range(deliveries):
-        for feed in feeds:
-            feed.deliver(number)
-        job.catch_up(state_rows)
+    with scratch_folder(spark, "feeds") as folder:
+        feeds = [Feed(table, f"{folder}/feed-{i}", deliveries) for i, table in enumerate(tables)]
+        state_rows = stored_bytes(spark, folder) // _BYTES_PER_STATE_ROW
+        job = make_job(*(feed.stream for feed in feeds), folder=work_folder(spark, "replay"))
+        for number in range(deliveries):
+            for feed in feeds:
+                feed.deliver(number)
+            job.catch_up(state_rows)
     return job.result()

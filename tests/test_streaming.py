@@ -6,8 +6,8 @@ from pyspark.errors import StreamingQueryException
 from lexigraph.sources.tables import CORPUS_SCHEMA, FETCH_SCHEMA, SIGHTING_SCHEMA
 from lexigraph.streaming.copies import first_deliveries
 from lexigraph.streaming.job import TableJob
-from lexigraph.streaming.recrawls import RankRefreshJob
-from lexigraph.streaming.sightings import NewInlinksJob
+from lexigraph.streaming.recrawls import RankRefreshJob, latest_adjacency_job
+from lexigraph.streaming.sightings import NewInlinksJob, hourly_inlinks_job
 from lexigraph.streaming.words import common_words_job, daily_common_words_job, first_shared_job
 from tests import brute_force
 from tests.frames import adjacency, by_key, frame, rows_of
@@ -100,6 +100,37 @@ def test_new_inlinks_are_added_once_across_a_crash(spark, tmp_path):
     assert by_key(job.result()) == {"x": (2, 0.5)}
 
 
+def test_hourly_inlinks_count_each_sighting_once_across_a_crash(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "links", SIGHTING_SCHEMA)
+    inbox.send((1, march(1), "a", "x"), (2, march(1), "a", "x"))
+    crash_after_storing(hourly_inlinks_job(inbox.stream, f"{tmp_path}/job"))
+    inbox.send((1, march(1), "a", "x"), (3, march(1), "b", "x"))
+    job = hourly_inlinks_job(inbox.stream, f"{tmp_path}/job")
+    job.catch_up()
+    assert by_key(job.result().drop("hour_start")) == {"x": (3, 2)}
+
+
+def test_the_newest_fetch_stays_across_a_crash(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "fetches", FETCH_SCHEMA)
+    inbox.send((2, march(2), None, "a\tnew"))
+    crash_after_storing(latest_adjacency_job(inbox.stream, f"{tmp_path}/job"))
+    inbox.send((1, march(1), False, "a\told"), (2, march(2), None, "a\tnew"))
+    job = latest_adjacency_job(inbox.stream, f"{tmp_path}/job")
+    job.catch_up()
+    assert by_key(job.result()) == {"a": (2, False, ["new"], 2)}
+
+
+def test_a_running_refresh_leaves_the_settings_of_its_caller_alone(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "fetches", FETCH_SCHEMA)
+    inbox.send((1, march(1), False, "b\ta"))
+    settings = spark.conf.getAll
+    job = RankRefreshJob(inbox.stream, adjacency(spark, ["a\tb"]), f"{tmp_path}/job")
+    query = job.start(state_rows=1, availableNow=True)
+    while not query.awaitTermination(0.05):
+        assert spark.conf.getAll == settings
+    assert spark.conf.getAll == settings and job.result().count() == 2
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "rows", "id long")
     inbox.send(*[(2**62,)] * 5_000, (2**62 + 1,), (None,))
