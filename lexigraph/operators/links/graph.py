@@ -89,6 +89,7 @@ def graph_of_adjacency(adjacency: DataFrame, with_places: bool = False) -> Graph
     Nodes also get ``inflow``, what they would receive if every line, kept or not, had rank 1.
     ``with_places`` gives each edge its ``place`` in its list, and the list's ``out_degree``.
     """
+    adjacency = checkpoint(without_nulls(adjacency).select("page", "links"))
     declared, length = F.col("declared"), F.col("length")
     pages = (
         mentions(adjacency)
@@ -103,7 +104,7 @@ def graph_of_adjacency(adjacency: DataFrame, with_places: bool = False) -> Graph
     nodes, ids, sizes = _identify(pages)
     # Choosing the lists by id leaves the edges partitioned the way that passes need them.
     edges = (
-        one_list_per_page(without_nulls(adjacency).withColumn("page", ids.of("page")))
+        one_list_per_page(adjacency.withColumn("page", ids.of("page")))
         .withColumn("out_degree", F.size("links"))
         .select("page", "out_degree", F.posexplode("links").alias("place", "link"))
         .select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.links.adjacency import edges, mentions, one_list_per_page
+from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import numbered
 from lexigraph.sources.link_files import parse_adjacency
 
@@ -55,6 +56,7 @@ def degrees(adjacency: DataFrame) -> DataFrame:
 
     The degrees count repeated links and self-links. ``in_pages`` counts distinct senders.
     """
+    adjacency = checkpoint(adjacency.select("page", "links"))
     lists = one_list_per_page(adjacency)
     sent = lists.select("page", F.size("links").alias("sent"))
     received = (

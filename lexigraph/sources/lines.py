@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.plans.lineage import checkpoint
 from lexigraph.sources.folders import require_inputs
 
 Paths = str | Sequence[str]
@@ -87,9 +88,13 @@ def screen(parsed: DataFrame, quarantine: str | None) -> DataFrame:
     """The usable rows of parsed ``(file, line)`` input.
 
     With a ``quarantine`` folder, the other lines are written there as Parquet, each with its file
-    and reason. Without one the read is strict: the first such line fails the job that meets it.
+    and reason; the input is parsed once, and the rows come from a stored copy. Without one the read
+    is strict: the first such line fails the job that meets it.
     """
     if quarantine is not None:
+        is_rejected = F.col("reason").isNotNull()
+        origin = {name: F.when(is_rejected, F.col(name)) for name in ("file", "line")}
+        parsed = checkpoint(parsed.withColumns(origin))
         rejected(parsed).select("file", "line", "reason").write.parquet(quarantine)
         return accepted(parsed)
     complaint = F.format_string("invalid line (%s) in %s: %.200s", "reason", "file", "line")

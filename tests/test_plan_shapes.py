@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigraph import common_words
+from lexigraph.jobs.ranks import advance_state
 from lexigraph.operators.links.flow import RankRule, next_credit
 from lexigraph.operators.links.graph import graph_of_adjacency
+from lexigraph.operators.links.hits import hubs_and_authorities
 from lexigraph.operators.links.passes import held_links, iterate
+from lexigraph.operators.links.structure import degrees
 from lexigraph.queries import pages, ranks, words
+from lexigraph.sources import link_files
 from lexigraph.sources.tables import Tables
 from tests.frames import by_key, strings
 
@@ -28,7 +32,7 @@ def operators(result):
 def test_top_common_words_shuffle_once_and_read_only_the_text(spark, tiny_tables, capsys):
     tables = Tables(spark, tiny_tables)
     stop = strings(spark, "word", ["the"])
-    result = common_words(tables.scan("corpus_left"), tables.scan("corpus_right"), stop, k=5)
+    result = common_words(tables.read("corpus_left"), tables.read("corpus_right"), stop, k=5)
     names = operators(result)
     assert names.count("Exchange") == 1 and names.count("HashAggregate") == 2
     assert "TakeOrderedAndProject" in names and "BroadcastHashJoin" in names
@@ -58,6 +62,24 @@ def test_the_links_of_a_hub_are_spread_over_the_partitions(spark, as_if_large):
     assert names.count("Exchange") == 2 * 5
 
 
+def test_every_input_line_is_parsed_once(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = strings(spark, "line", ["1\t2\t3"]).withColumn("file", F.lit("made-up"))
+    lines = lines.mapInArrow(counted, lines.schema)
+    monkeypatch.setattr(link_files, "read_traced_lines", lambda *_: lines)
+    advance_state(spark, "state", f"{tmp_path}/strict")
+    advance_state(spark, "state", f"{tmp_path}/lenient", quarantine=f"{tmp_path}/bad")
+    hubs_and_authorities(link_files.read_adjacency(spark, "graph"), iterations=1).collect()
+    degrees(link_files.read_adjacency(spark, "graph")).collect()
+    assert reads.value == 4
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, tiny_tables):
     assert operators(ranks.rank_contributors(spark, tiny_tables)).count("WindowGroupLimit") == 2
 
