@@ -69,6 +69,7 @@ _ARGUMENTS: dict[str, dict] = {
     "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "%(choices)s"},
     "tables": {"help": "folder of the Parquet tables"},
     "result_folder": {"help": "new folder for the result, as Parquet"},
+    "--ranked-folder": {"help": "new folder for the ranking of the last state"},
     "--stop-list": {"help": "text file of words to leave out, one per line"},
     "--quarantine": {"help": "new folder for invalid lines; without it, such a line fails the job"},
     "--iterations": {"type": _positive, "default": ITERATIONS, "help": "default: %(default)s"},
@@ -105,7 +106,12 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str, list[str]]] = {
     "resume": (
         ranks.resume_run,
         "carry a stored run on from its last complete iteration",
-        ["run_folder", "--iterations"],
+        ["run_folder", "--iterations", "--ranked-folder"],
+    ),
+    "all-stages": (
+        ranks.run_all_stages,
+        "seed or carry on a stored PageRank run, and write its ranking",
+        ["adjacency", "run_folder", "ranked_folder", "--iterations", "--damping"],
     ),
     "step": (
         ranks.advance_state,

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.operators.links.adjacency import node_count
 from lexigraph.operators.links.flow import DAMPING, ITERATIONS, require_damping, require_iterations
 from lexigraph.operators.links.pagerank import init_ranks, page_ranks, pagerank_step
-from lexigraph.sources.folders import FolderSeries, require_new
+from lexigraph.plans.lineage import checkpoint
+from lexigraph.sources.folders import FolderSeries, require_apart, require_inputs, require_new
 from lexigraph.sources.lines import Paths
 from lexigraph.sources.link_files import read_adjacency, read_rank_state, write_rank_state
 from lexigraph.sources.ranked_files import with_scan_order, write_ranked
@@ -44,7 +45,7 @@ def advance_state(
     """
     require_damping(damping)
     require_new(spark, next_folder, quarantine)
-    rows = read_rank_state(spark, state, quarantine)
+    rows = _parsed_once(spark, state, quarantine)
     if n_nodes is None:
         n_nodes = node_count(rows)
     write_rank_state(pagerank_step(rows, n_nodes, damping), next_folder)
@@ -80,16 +81,59 @@ def seed_run(
     return n_nodes
 
 
-def resume_run(spark: SparkSession, run_folder: str, iterations: int = ITERATIONS) -> None:
-    """Run and store the iterations that a run still lacks, from what is in its folder alone."""
+def resume_run(
+    spark: SparkSession,
+    run_folder: str,
+    iterations: int = ITERATIONS,
+    ranked_folder: str | None = None,
+) -> None:
+    """Run and store the iterations that a run still lacks, from what is in its folder alone.
+
+    With a ``ranked_folder``, the last state is then written there as a ranking.
+    """
+    require_new(spark, ranked_folder)
+    require_apart(spark, run_folder, ranked_folder)
     done, path = last_state(spark, run_folder)
     if done > iterations:
         raise ValueError(f"the run is already past iteration {iterations}, at {done}")
     states = _states(spark, run_folder)
     formula = states.note(path)
     for number in range(done + 1, iterations + 1):
-        state = pagerank_step(read_rank_state(spark, path), **formula)
+        state = pagerank_step(_parsed_once(spark, path), **formula)
         path = states.add(number, partial(write_rank_state, state), **formula)
+    if ranked_folder is not None:
+        sort_state(spark, path, ranked_folder)
+
+
+def run_all_stages(
+    spark: SparkSession,
+    adjacency: Paths,
+    run_folder: str,
+    ranked_folder: str,
+    iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+) -> None:
+    """Seed a run, store every iteration and write the ranking of the last.
+
+    After an interruption, the same call goes on from the last complete state in the run folder.
+    """
+    require_iterations(iterations)
+    require_damping(damping)
+    require_inputs(spark, *([adjacency] if isinstance(adjacency, str) else adjacency))
+    require_new(spark, ranked_folder)
+    require_apart(spark, run_folder, ranked_folder)
+    states = _states(spark, run_folder)
+    latest = states.latest()
+    if latest is None:
+        seed_run(spark, adjacency, run_folder, damping)
+    elif states.note(latest[1])["damping"] != damping:
+        raise ValueError(f"the run in {run_folder} was started with another damping factor")
+    resume_run(spark, run_folder, iterations, ranked_folder)
+
+
+def stored_states(spark: SparkSession, run_folder: str) -> dict[int, str]:
+    """The folder of every complete state of a run, by the number of iterations behind it."""
+    return _states(spark, run_folder).complete()
 
 
 def last_state(spark: SparkSession, run_folder: str) -> tuple[int, str]:
@@ -102,3 +146,9 @@ def last_state(spark: SparkSession, run_folder: str) -> tuple[int, str]:
 
 def _states(spark: SparkSession, run_folder: str) -> FolderSeries:
     return FolderSeries(spark, run_folder, "state")
+
+
+def _parsed_once(spark: SparkSession, state: Paths, quarantine: str | None = None) -> DataFrame:
+    """A rank state for jobs that read it several times. A quarantine has stored it already."""
+    rows = read_rank_state(spark, state, quarantine)
+    return checkpoint(rows) if quarantine is None else rows

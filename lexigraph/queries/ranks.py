@@ -1,5 +1,9 @@
 """PageRank of the present crawl, its variants, and reports on the stored rank state."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +12,18 @@ from lexigraph.jobs.ranks import (
     advance_state,
     last_state,
     resume_run,
+    run_all_stages,
     run_pagerank,
     seed_run,
     sort_state,
+    stored_states,
 )
 from lexigraph.operators.links import personalised, rank_reports, rank_variants, weighted_ranks
 from lexigraph.operators.links.adjacency import one_list_per_page
 from lexigraph.operators.links.pagerank import attach_links, credit_sums, credits, page_ranks
 from lexigraph.operators.links.rank_reports import best_ranks
 from lexigraph.operators.links.reviews import trusted_pages
-from lexigraph.plans.lineage import work_folder
+from lexigraph.plans.lineage import scratch_folder, work_folder
 from lexigraph.sources.lines import export_lines, rejected
 from lexigraph.sources.link_files import parse_rank_state, read_rank_state
 from lexigraph.sources.ranked_files import RANKED_PAGES, read_ranked, read_ranked_with_positions
@@ -26,43 +32,63 @@ from lexigraph.sources.tables import Tables
 
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """The whole PageRank job, from adjacency files to the ranking that it writes."""
-    adjacency, work = _export(spark, folder, "adjacency_lines")
-    run_pagerank(spark, adjacency, f"{work}/ranked")
+    work = work_folder(spark, "ranks")
+    with _as_text_files(spark, folder, "adjacency_lines") as adjacency:
+        run_pagerank(spark, adjacency, f"{work}/ranked")
     return read_ranked(spark, f"{work}/ranked", RANKED_PAGES)
 
 
 def seed_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     """The preparing stage alone: the first stored state, and the line count that goes with it."""
-    adjacency, work = _export(spark, folder, "adjacency_lines")
-    n_nodes = seed_run(spark, adjacency, f"{work}/run")
+    work = work_folder(spark, "ranks")
+    with _as_text_files(spark, folder, "adjacency_lines") as adjacency:
+        n_nodes = seed_run(spark, adjacency, f"{work}/run")
     _, seed = last_state(spark, f"{work}/run")
     return _stored_state(spark, seed).withColumn("n_nodes", F.lit(n_nodes).cast("long"))
 
 
 def pagerank_round(spark: SparkSession, folder: str) -> DataFrame:
     """One iteration alone: the state that follows the stored one."""
-    state, work = _export(spark, folder, "rank_state_lines")
-    advance_state(spark, state, f"{work}/next", quarantine=f"{work}/quarantine")
+    work = work_folder(spark, "ranks")
+    with _as_text_files(spark, folder, "rank_state_lines") as state:
+        advance_state(spark, state, f"{work}/next", quarantine=f"{work}/quarantine")
     return _stored_state(spark, f"{work}/next")
 
 
 def sort_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     """The sorting stage alone: the stored state as a ranking, with each line's place in it."""
-    state, work = _export(spark, folder, "rank_state_lines")
-    sort_state(spark, state, f"{work}/ranked", quarantine=f"{work}/quarantine")
+    work = work_folder(spark, "ranks")
+    with _as_text_files(spark, folder, "rank_state_lines") as state:
+        sort_state(spark, state, f"{work}/ranked", quarantine=f"{work}/quarantine")
     return read_ranked_with_positions(spark, f"{work}/ranked", RANKED_PAGES)
 
 
 def pagerank_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The last state of a run that stops after four iterations and is finished from its folder."""
-    adjacency, work = _export(spark, folder, "adjacency_lines")
-    seed_run(spark, adjacency, f"{work}/run")
+    work = work_folder(spark, "ranks")
+    with _as_text_files(spark, folder, "adjacency_lines") as adjacency:
+        seed_run(spark, adjacency, f"{work}/run")
     resume_run(spark, f"{work}/run", iterations=4)
     resume_run(spark, f"{work}/run")
     _, final = last_state(spark, f"{work}/run")
     return _stored_state(spark, final)
 
 
+def pagerank_all_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored iteration of a run that one call takes from adjacency files to a ranking."""
+    work = work_folder(spark, "ranks")
+    with _as_text_files(spark, folder, "adjacency_lines") as adjacency:
+        run_all_stages(spark, adjacency, f"{work}/run", f"{work}/ranked")
+    n_links = F.size("links").cast("long").alias("n_links")
+    _seed, *earlier, last = (
+        read_rank_state(spark, path).select(F.lit(k).alias("round_no"), "page", "rank", n_links)
+        for k, path in stored_states(spark, f"{work}/run").items()
+    )
+    positions = read_ranked_with_positions(spark, f"{work}/ranked", RANKED_PAGES).drop("rank")
+    ranked = last.join(positions, "page", "left")
+    return reduce(DataFrame.union, earlier).unionByName(ranked, allowMissingColumns=True)
+
+
 def rank_state_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The stored state lines that a restart cannot use, and why."""
     parsed = parse_rank_state(Tables(spark, folder).read("rank_state_lines"))
@@ -160,10 +186,11 @@ def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return rank_reports.rank_percentiles(best_ranks(Tables(spark, folder).rank_state()))
 
 
-def _export(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
-    """Write a table of lines as text files in a new work folder; return them and that folder."""
-    work = work_folder(spark, "ranks")
-    return export_lines(Tables(spark, folder).read(table), "line", f"{work}/input"), work
+@contextmanager
+def _as_text_files(spark: SparkSession, folder: str, table: str) -> Iterator[str]:
+    """A table of lines as a folder of text files, for the duration of the block."""
+    with scratch_folder(spark, "lines") as files:
+        yield export_lines(Tables(spark, folder).read(table), "line", files)
 
 
 def _stored_state(spark: SparkSession, path: str) -> DataFrame:

@@ -158,3 +158,10 @@ SELECT page, rank() OVER (ORDER BY {nine_digits("stored.rank")} DESC) AS old_pos
        rank() OVER (ORDER BY {nine_digits("r10.rank")} DESC) AS new_position,
        old_position - new_position AS gain
 FROM stored JOIN r10 USING (page)"""
+
+_EVERY_STATE = " UNION ALL ".join(f"SELECT {k} AS round_no, * FROM r{k}" for k in range(1, 11))
+
+# Without the positions, which depend on the last bits of the stored ranks.
+STORED_STATES = f"""WITH {RANKS}
+SELECT round_no, page, rank, coalesce(len(links), 0) AS n_links
+FROM ({_EVERY_STATE}) LEFT JOIN lists USING (page)"""

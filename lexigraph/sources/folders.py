@@ -64,13 +64,17 @@ def require_inputs(spark: SparkSession, *paths: str | None) -> None:
 
 def require_new(spark: SparkSession, *paths: str | None) -> None:
     """Refuse, before any work is done, outputs that exist or that lie inside one another."""
-    taken: list[str] = []
     for path in paths:
-        if path is None:
-            continue
-        location = _Location(spark, path)
-        if location.store.exists(location.path):
+        if path is not None and exists(spark, path):
             raise FileExistsError(f"output already exists: {path}")
+    require_apart(spark, *paths)
+
+
+def require_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse outputs that are the same or lie inside one another."""
+    taken: list[str] = []
+    for path in filter(None, paths):
+        location = _Location(spark, path)
         folder = location.store.makeQualified(location.path).toString() + "/"
         if any(folder.startswith(other) or other.startswith(folder) for other in taken):
             raise ValueError(f"output overlaps another output: {path}")

@@ -65,6 +65,8 @@ def test_a_stored_run_goes_on_from_its_last_complete_state(run, graph, tmp_path)
     (folder / "state-00003").mkdir()
     text_file(folder / "state-00003" / "part-00000", "A\t99.0\tB\n")
 
+    assert run("resume", folder, "--iterations", 3, "--ranked-folder", tmp_path / "third") == 0
+    assert_ranking(tmp_path / "third", iterations=3, damping=0.5)
     assert run("resume", folder, "--iterations", 4) == 0
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
     assert run("sort-state", folder / "state-00004", tmp_path / "ranked") == 0
@@ -73,6 +75,18 @@ def test_a_stored_run_goes_on_from_its_last_complete_state(run, graph, tmp_path)
     assert run("seed", graph, folder) == 1
 
 
+def test_one_command_starts_or_finishes_a_stored_run(run, graph, tmp_path):
+    def all_stages(ranked, *options):
+        return run("all-stages", graph, tmp_path / "run", tmp_path / ranked, *options)
+
+    assert all_stages("early", "--iterations", 1) == 0
+    assert all_stages("early", "--iterations", 2) == 1
+    assert all_stages("late", "--iterations", 2, "--damping", 0.5) == 1
+    assert all_stages("late", "--iterations", 2) == 0
+    assert_ranking(tmp_path / "late", iterations=2)
+    assert len(list((tmp_path / "run").iterdir())) == 3
+
+
 def test_a_single_step_takes_n_as_an_argument(run, tmp_path):
     state = text_file(tmp_path / "state", "A\t1\tB\n")
     assert run("step", state, tmp_path / "next", "--n-nodes", 2, "--damping", 0.5) == 0
@@ -97,6 +111,8 @@ def test_wrong_paths_fail_before_anything_is_written(run, graph, tmp_path, capsy
         (("count-words", graph, graph, new, "--stop-list", missing), "does not exist"),
         (("common-words", graph, graph, new, tmp_path), "already exists"),
         (("common-words", graph, graph, new, new / "inside"), "overlaps"),
+        (("all-stages", missing, new, tmp_path / "other"), "does not exist"),
+        (("all-stages", graph, new, new / "inside"), "overlaps"),
         (("resume", new), "no complete rank state"),
     ]:
         assert run(*arguments) == 1
