@@ -1,4 +1,4 @@
-"""How a link graph changes: two crawls compared, each page's newest fetch, and broken links.
+"""How a link graph changes: two crawls compared, newest fetches, link histories and broken links.
 
 A fetch is a row of ``(change_id, fetched_at, gone, page, links)``.
 """
@@ -6,10 +6,12 @@ A fetch is a row of ``(change_id, fetched_at, gone, page, links)``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import stacked
 from lexigraph.operators.links.adjacency import edges, one_list_per_page
 from lexigraph.operators.words.common import side_counts
 from lexigraph.operators.words.tokens import tag_union
 from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.ordering import numbered
 from lexigraph.plans.skew import lookup_join
 
 
@@ -57,6 +59,44 @@ def newest_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
+def link_periods(fetches: DataFrame) -> DataFrame:
+    """``(src, dst, valid_from, valid_to, n_versions)``: each period in which a link stood.
+
+    A page has one version per time at which it was fetched, that with the highest ``change_id``.
+    ``valid_to`` is the time of the first version without the link, or null while it stands. Fetches
+    without a time are left out. The versions of a page that is fetched very often are numbered by
+    several tasks.
+    """
+    links = F.when(F.col("gone"), F.array()).otherwise(F.array_distinct("links"))
+    newest = (
+        fetches.dropna(subset="fetched_at")
+        .groupBy(F.col("page").alias("src"), "fetched_at")
+        .agg(F.max_by(links, "change_id").alias("links"))
+    )
+    versions = checkpoint(numbered(newest, ["fetched_at"], "version", within=["src"]))
+    # Each sighting opens a period and closes it one version later. Inside a period, these cancel.
+    turns = stacked(("version", F.lit(1)), (F.col("version") + 1, F.lit(-1)))
+    bounds = (
+        versions.select("src", "version", F.explode("links").alias("dst"))
+        .select("src", "dst", turns.alias("version", "turn"))
+        .groupBy("src", "dst", "version")
+        .agg(F.sum("turn").alias("turn"))
+        .where(F.col("turn") != 0)
+        .join(versions.drop("links"), ["src", "version"], "left")
+    )
+    opens, time = F.col("turn") > 0, F.col("fetched_at")
+    return (
+        numbered(bounds, ["version"], "place", within=["src", "dst"])
+        .groupBy("src", "dst", F.ceil(F.col("place") / 2).alias("period"))
+        .agg(
+            F.max(F.when(opens, time)).alias("valid_from"),
+            F.max(F.when(~opens, time)).alias("valid_to"),
+            (F.max("version") - F.min("version")).alias("n_versions"),
+        )
+        .drop("period")
+    )
+
+
 def broken_targets(adjacency: DataFrame, fetches: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(page, n_sources, n_links, lost_rank)`` for pages that are gone but still linked to.
 

@@ -10,6 +10,7 @@ from lexigraph.models.side_classifier import classify_sides
 from lexigraph.models.topics import compare_by_topics, learn_topics
 from lexigraph.models.usage_shift import usage_shift, word_vectors
 from lexigraph.operators.links.reviews import latest_verdicts
+from lexigraph.operators.words.tokens import LEFT, RIGHT
 from lexigraph.sources.tables import Tables
 
 # One id in this many is scored but not learnt from, so that accuracy can be measured on it.
@@ -51,5 +52,13 @@ def page_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def common_word_usage_shift(spark: SparkSession, folder: str) -> DataFrame:
-    """The frequent shared words, by how much their contexts differ between the corpora."""
+    """All shared words, by how much their contexts differ between the corpora."""
     return usage_shift(word_vectors(*Tables(spark, folder).comparison()))
+
+
+def specialist_usage_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared words of the specialist lines, led by the terms that changed their field."""
+    tables = Tables(spark, folder)
+    lines = tables.read("corpus_supplement")
+    sides = (lines.where(F.lower("side") == side).select("text") for side in (LEFT, RIGHT))
+    return usage_shift(word_vectors(*sides, tables.stopwords()))

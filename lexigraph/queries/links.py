@@ -8,10 +8,12 @@ from lexigraph.jobs.link_lists import build_adjacency, write_inlink_lists
 from lexigraph.jobs.stored_graph import StoredGraph
 from lexigraph.operators.links import crawls, hits, neighbourhoods, paths, structure
 from lexigraph.operators.links.adjacency import edges, one_list_per_page
+from lexigraph.operators.links.bow_tie import bow_tie
 from lexigraph.operators.links.components import components
 from lexigraph.operators.links.pagerank import page_ranks
 from lexigraph.operators.links.pruning import prune_dead_ends
 from lexigraph.operators.links.reviews import reported_pages, trusted_pages
+from lexigraph.operators.links.triangles import triangles
 from lexigraph.plans.lineage import work_folder
 from lexigraph.sources.link_files import read_adjacency
 from lexigraph.sources.tables import Tables
@@ -47,7 +49,7 @@ def inlink_lists(spark: SparkSession, folder: str) -> DataFrame:
 def adjacency_from_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The adjacency files that are built from the raw edge list."""
     work = work_folder(spark, "adjacency")
-    sightings = Tables(spark, folder).scan("link_pairs")
+    sightings = Tables(spark, folder).read("link_pairs")
     build_adjacency(sightings, f"{work}/adjacency", f"{work}/quarantine")
     out_degree = F.size("links").cast("long").alias("out_degree")
     return read_adjacency(spark, f"{work}/adjacency").select("page", out_degree, spaced("links"))
@@ -68,6 +70,14 @@ def crawl_common_links(spark: SparkSession, folder: str) -> DataFrame:
     return crawls.link_changes(tables.rank_state(), tables.adjacency())
 
 
+def link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored table of the periods in which each link stood on its page, by the recrawl."""
+    periods = crawls.link_periods(Tables(spark, folder).fetches())
+    table = work_folder(spark, "link-history")
+    periods.sortWithinPartitions("src", "dst", "valid_from").write.parquet(table)
+    return spark.read.schema(periods.schema).parquet(table)
+
+
 def broken_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that the recrawl found gone, by the links and rank that still lead to them."""
     tables = Tables(spark, folder)
@@ -85,6 +95,16 @@ def link_components(spark: SparkSession, folder: str) -> DataFrame:
     return components(Tables(spark, folder).adjacency())
 
 
+def link_bow_tie(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of pages that reach each other, and which pages feed or drain the largest."""
+    return bow_tie(Tables(spark, folder).adjacency())
+
+
+def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly the neighbours of each page link among themselves."""
+    return triangles(Tables(spark, folder).adjacency())
+
+
 def rank_traps(spark: SparkSession, folder: str) -> DataFrame:
     """Closed loops of pages that take rank in and never pass it out."""
     return paths.traps(Tables(spark, folder).adjacency())

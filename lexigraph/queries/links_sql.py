@@ -1,6 +1,7 @@
 """The results of ``lexigraph.queries.links`` in DuckDB SQL, over views named after the tables."""
 
 from lexigraph.queries.sql_parts import (
+    FETCHES,
     GRAPH,
     RECRAWLED,
     SIGHTINGS,
@@ -85,3 +86,30 @@ h{k} AS MATERIALIZED (
 HUBS_AND_AUTHORITIES = f"""WITH {GRAPH}, h0 AS (SELECT page, 1e0 AS score FROM names), {_HITS_STEPS}
 SELECT page, coalesce(h10.score, 0) AS hub, coalesce(a10.score, 0) AS authority
 FROM names LEFT JOIN h10 USING (page) LEFT JOIN a10 USING (page)"""
+
+TRIANGLES = f"""WITH {GRAPH},
+ties AS MATERIALIZED (
+    SELECT src, dst FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+closed AS (
+    SELECT unnest([a.src, a.dst, b.dst]) AS page
+    FROM ties a JOIN ties b ON a.dst = b.src JOIN ties c ON c.src = a.src AND c.dst = b.dst
+    WHERE a.src < a.dst AND b.src < b.dst)
+SELECT page, coalesce(around, 0) AS n_neighbours, coalesce(inside, 0) AS n_triangles,
+       2 * n_triangles / nullif(n_neighbours * (n_neighbours - 1), 0) AS clustering
+FROM names
+LEFT JOIN (SELECT src AS page, count(*) AS around FROM ties GROUP BY src) USING (page)
+LEFT JOIN (SELECT page, count(*) AS inside FROM closed GROUP BY page) USING (page)"""
+
+LINK_PERIODS = f"""WITH {FETCHES},
+versions AS (
+    SELECT page AS src, if(gone, [], list_distinct(links)) AS links, fetched_at,
+           lead(fetched_at) OVER by_time AS next_at, row_number() OVER by_time AS version
+    FROM (SELECT * FROM fetches WHERE fetched_at IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY page, fetched_at ORDER BY change_id DESC) = 1)
+    WINDOW by_time AS (PARTITION BY page ORDER BY fetched_at)),
+runs AS (
+    SELECT *, version - row_number() OVER (PARTITION BY src, dst ORDER BY version) AS run
+    FROM (SELECT *, unnest(links) AS dst FROM versions))
+SELECT src, dst, make_timestamp(epoch_us(min(fetched_at))) AS valid_from,
+       make_timestamp(epoch_us(last(next_at ORDER BY version))) AS valid_to, count(*) AS n_versions
+FROM runs GROUP BY src, dst, run"""

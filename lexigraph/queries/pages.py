@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexigraph.jobs.word_index import build_word_index, read_word_index
 from lexigraph.operators import pages
 from lexigraph.operators.links.pagerank import page_ranks
 from lexigraph.operators.links.rank_reports import best_ranks
 from lexigraph.operators.links.weighted_ranks import word_ranks
+from lexigraph.plans.lineage import work_folder
 from lexigraph.sources.tables import Tables
 
 
@@ -15,12 +17,20 @@ def common_words_rank_weighted(spark: SparkSession, folder: str) -> DataFrame:
     return pages.rank_weighted_common_words(*tables.comparison(), page_ranks(tables.adjacency()))
 
 
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored inverted index of both corpora: the pages of each word, with its weights."""
+    left, right, stopwords = Tables(spark, folder).comparison()
+    index = work_folder(spark, "word-index")
+    build_word_index(left.union(right), stopwords, index)
+    return read_word_index(spark, index)
+
+
 def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best pages for each standing search, by their stored ranks."""
     tables = Tables(spark, folder)
     left, right, stopwords = tables.comparison()
     ranks = best_ranks(tables.rank_state())
-    return pages.ranked_search(left.union(right), stopwords, ranks, tables.scan("search_lines"))
+    return pages.ranked_search(left.union(right), stopwords, ranks, tables.read("search_lines"))
 
 
 def linked_pages_common_words(spark: SparkSession, folder: str) -> DataFrame:

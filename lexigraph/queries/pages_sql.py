@@ -39,3 +39,9 @@ links AS (
 names AS MATERIALIZED (SELECT DISTINCT word AS page FROM placed),
 {WEIGHTED_RANKS}
 SELECT page AS word, rank FROM r10"""
+
+WORD_POSTINGS = f"""WITH {CORPORA},
+counts AS (SELECT word, page, count(*) AS n FROM kept WHERE page IS NOT NULL GROUP BY word, page)
+SELECT *, count(*) OVER (PARTITION BY word) AS n_pages,
+       n * ln((SELECT count(DISTINCT page) FROM counts) / n_pages) AS weight
+FROM counts"""
