@@ -118,6 +118,22 @@ def traps(lists: Lists) -> dict:
     return found
 
 
+def bow_tie(lists: Lists) -> dict:
+    reach, islands = {page: hops_from(lists, page) for page in lists}, components(lists)
+    names = {page: min(other for other in reach[page] if page in reach[other]) for page in lists}
+    sizes = Counter(names.values())
+    core = min(sizes, key=lambda name: (-sizes[name], name), default=None)
+
+    def region(page: str) -> str:
+        if core in reach[page]:
+            return "core" if page in reach[core] else "in"
+        if page in reach[core]:
+            return "out"
+        return "fringe" if islands[page] == islands[core] else "apart"
+
+    return {page: (name, sizes[name], region(page)) for page, name in names.items()}
+
+
 def pruned(lists: Lists) -> dict:
     removed, sweep = {}, 1
     while going := [p for p in lists if p not in removed and removed.keys() >= set(lists[p])]:

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lexigraph.operators.links.neighbourhoods import related_pages
 from lexigraph.operators.links.rank_reports import best_ranks
+from lexigraph.operators.words.sketches import frequent_common_words
 from lexigraph.queries import links, ranks, words
 from lexigraph.sources.tables import Tables
 from tests import brute_force
-from tests.frames import by_key, rows_of
+from tests.frames import adjacency, by_key, rows_of, strings
 from tests.small_tables import write_tables
 
 
@@ -66,6 +68,17 @@ def test_frequent_common_words(spark, folder):
         assert abs(estimate - scores[word]) <= total / 20_000
 
 
+def test_frequent_words_with_far_more_words_than_counters(spark):
+    lines = [f"rare{n} odd{n} {'often' if n % 10 else 'enough'}" for n in range(5_000)]
+    corpus = strings(spark, "text", [*lines, *["seldom"] * 140])
+    result = by_key(frequent_common_words(corpus, corpus, one_in=100))
+    total = 2 * (3 * 5_000 + 140)
+    assert result == {
+        word: (pytest.approx(n, abs=total / 400), total)
+        for word, n in (("often", 4_500), ("enough", 500))
+    }
+
+
 def test_rank_percentiles(spark, folder):
     exact = sorted(by_key(best_ranks(Tables(spark, folder).rank_state())).values())
     result = sorted(rows_of(ranks.approx_rank_quantiles(spark, folder)))
@@ -97,3 +110,12 @@ def test_related_pages(spark, folder):
     assert all(score >= 0.02 for score in result.values())
     assert nearly_all(s == pytest.approx(exact[p], abs=0.01, rel=0.2) for p, s in result.items())
     assert nearly_all(pair in result for pair in exact[exact >= 0.03].index)
+
+
+def test_long_walks_into_closed_loops_are_followed_to_their_end(spark):
+    lines = [f"{n}-{i}\t{n}-{min(i + 1, n)}" for n in (0, 10, 19) for i in range(n + 1)]
+    origins = ["0-0", "10-0", "19-0"]
+    exact = 0.15 * brute_force.visits(brute_force.kept_lists(lines)).loc[origins].stack()
+    rows = rows_of(related_pages(adjacency(spark, lines), strings(spark, "page", origins)))
+    result = {(origin, page): score for origin, page, score in rows}
+    assert result == pytest.approx(exact[exact >= 0.02].to_dict(), abs=0.005)

@@ -2,11 +2,14 @@
 
 import pytest
 
+from lexigraph.operators.links import pruning
+from lexigraph.operators.links.bow_tie import bow_tie
 from lexigraph.operators.links.components import components
 from lexigraph.operators.links.paths import distances, traps
 from lexigraph.operators.links.pruning import prune_dead_ends
 from lexigraph.operators.links.reviews import latest_verdicts, reported_pages, trusted_pages
 from tests import brute_force
+from tests.calls import recorded
 from tests.frames import adjacency, by_key, frame, rows_of, strings
 
 ORIGINS = ["s1/8", "s2/9", "s3/10", "17", "017", "chain-0", "book-0", "ring-7", "not in the graph"]
@@ -54,6 +57,23 @@ def test_pruning(spark, lines):
     assert by_key(prune_dead_ends(adjacency(spark, lines))) == expected
 
 
+def test_ladders_are_pruned_in_a_few_phases(spark, monkeypatch):
+    phases = recorded(monkeypatch, pruning, "_run_phase")
+    lines = [f"two-{i}\ttwo-{i + 1}\ttwo-{i + 2}" for i in range(2_000)]
+    lines += [f"gaps-{i}\tgaps-{i + 2}\tgaps-{i + 3}" for i in range(500)]
+    lines += [f"{rail}-{i}\ta-{i + 1}\tb-{i + 1}\tleaf" for rail in "ab" for i in range(200)]
+    lines += [f"ring-{i}\tring-{(i + 1) % 90}\tring-{(i + 2) % 90}\ttwo-0" for i in range(90)]
+    lines += ["wide\t" + "\t".join(f"a-{i}" for i in range(30)), "mixed\tring-5\twide"]
+    expected = brute_force.pruned(brute_force.kept_lists(lines))
+    assert by_key(prune_dead_ends(adjacency(spark, lines))) == expected
+    assert len(phases) <= 5
+
+
+def test_bow_tie(spark, lines):
+    expected = brute_force.bow_tie(brute_force.kept_lists(lines))
+    assert by_key(bow_tie(adjacency(spark, lines))) == expected
+
+
 def test_reviews_that_disagree(spark):
     verdicts = [("a", False), ("a", None), ("b", True), ("b", False), ("c", None), (None, False)]
     rows = [(i, *verdict) for i, verdict in enumerate(verdicts)]

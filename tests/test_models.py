@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lexigraph.models import communities as louvain
+from lexigraph.models import link_spam
 from lexigraph.models.communities import communities
 from lexigraph.models.link_prediction import suggest_links
 from lexigraph.models.link_spam import score_spam
@@ -15,6 +17,7 @@ from lexigraph.models.usage_shift import usage_shift, word_vectors
 from lexigraph.queries import learning
 from lexigraph.sources.tables import Tables
 from tests import brute_force
+from tests.calls import recorded
 from tests.frames import adjacency, by_key, frame, rows_of, strings
 
 
@@ -76,6 +79,12 @@ def test_held_out_verdicts_teach_nothing(spark, as_if_large):
     assert len(scores[0]) == 5 and scores[0] == pytest.approx(scores[1])
 
 
+def test_a_spam_model_that_does_not_converge_is_an_error(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(link_spam, "PASS_LIMIT", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learning.link_spam_classifier(spark, tiny_tables)
+
+
 def test_one_kind_of_verdict_gives_one_probability(spark):
     verdicts = frame(spark, [("a", False)], "page string, spam boolean")
     result = by_key(score_spam(adjacency(spark, ["a\tb"]), verdicts, F.lit(False)))
@@ -126,27 +135,61 @@ def test_planted_communities_are_found(spark, as_if_large):
     assert by_key(communities(adjacency(spark, lines))) == expected
 
 
-def test_communities_are_denser_than_sites(spark, medium_tables):
+def test_a_level_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(louvain, "SWEEP_LIMIT", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        communities(adjacency(spark, ["a\tb", "c\td"]))
+
+
+def test_communities_are_denser_than_sites(spark, medium_tables, monkeypatch):
+    levels = recorded(monkeypatch, louvain, "_move_nodes")
     lists = brute_force.kept_lists(brute_force.table_lines(medium_tables, "adjacency_lines"))
     found = by_key(learning.link_communities(spark, medium_tables).select("page", "community"))
     sites = {page: page.split("/")[0] for page in lists}
     assert found.keys() == lists.keys()
     assert brute_force.modularity(lists, found) > brute_force.modularity(lists, sites) + 0.1
+    assert brute_force.modularity(lists, found) > 0.625
+    assert max(sweeps for _, sweeps in levels) > 8
+
+
+def pages_with_words(folder):
+    stop = set(brute_force.table_lines(folder, "stopword_lines"))
+    return {
+        (side, row["page"])
+        for side in ("left", "right")
+        for row in brute_force.table(folder, f"corpus_{side}")
+        if row["page"] is not None and brute_force.words(row["text"], stop)
+    }
 
 
 def test_topics_agree_with_reviews_that_the_model_never_saw(spark, medium_tables):
     tables = Tables(spark, medium_tables)
-    topics = learn_topics(*tables.comparison())
+    pages = learning.page_topics(spark, medium_tables)
+    assert sorted(row[:2] for row in rows_of(pages)) == sorted(pages_with_words(medium_tables))
     subjects = tables.reviews().select("page", F.col("topic").alias("subject")).dropna()
     votes = defaultdict(Counter)
-    for topic, subject in rows_of(topics.pages.join(subjects, "page").select("topic", "subject")):
+    for topic, subject in rows_of(pages.join(subjects, "page").select("topic", "subject")):
         votes[topic][subject] += 1
     agreeing = sum(max(counts.values()) for counts in votes.values())
     assert agreeing > 0.65 * sum(counts.total() for counts in votes.values())
 
 
+def test_the_topics_of_the_corpora_count_every_page(spark, tiny_tables):
+    result = learning.corpus_topics(spark, tiny_tables).collect()
+    counted = {side: sum(row[f"pages_{side}"] for row in result) for side in ("left", "right")}
+    assert counted == Counter(side for side, _ in pages_with_words(tiny_tables))
+
+
+def test_pages_of_rare_words_or_punctuation_get_the_largest_topic(spark):
+    rows = [(f"page-{n}", "sun rain " * 40) for n in range(9)]
+    rows += [("rare", " ".join(f"once{n}" for n in range(5_000))), ("dots", "..."), ("empty", " ")]
+    corpus = frame(spark, rows, "page string, text string")
+    topics = by_key(learn_topics(corpus, corpus.limit(0), n_topics=2).pages.drop("side"))
+    assert len(topics) == 11 and topics["rare"] == topics["dots"] == 1
+
+
 def test_topic_shares_add_up_on_awkward_rows(spark, awkward_tables, as_if_large):
-    topics = learn_topics(*Tables(spark, awkward_tables).comparison(), n_topics=3, iterations=2)
+    topics = learn_topics(*Tables(spark, awkward_tables).comparison(), n_topics=3)
     result = compare_by_topics(topics).collect()
     assert sum(row.share_left for row in result) == pytest.approx(1)
     assert sum(row.share_right for row in result) == pytest.approx(1)
@@ -167,3 +210,35 @@ def test_a_word_with_two_senses_shifts_most(spark, as_if_large):
     assert (first.word, first.cosine, len(others)) == ("bank", 0.0, 16)
     assert first.left_context in fields["river"] and first.right_context in fields["money"]
     assert all(row.shift < first.shift / 3 and row.cosine > 0.5 for row in others)
+
+
+def test_contexts_that_only_one_corpus_knows_are_the_strongest_evidence(spark):
+    def corpus(side, before, after):
+        lines = [f"{before} bank {after} stays the same {side}{n}" for n in range(50)]
+        return strings(spark, "text", [*lines, "alone"])
+
+    vectors = word_vectors(corpus("l", "river", "water"), corpus("r", "money", "loan"))
+    first, *others = usage_shift(vectors).collect()
+    assert (first.word, first.cosine, first.n_contexts) == ("bank", 0.0, 4)
+    assert first.shift == pytest.approx(4 * 49 / (4 * 49 + 20))
+    assert {row.word for row in others} == {"stays", "the", "same", "alone"}
+    assert ("alone", 0.0, 0.0, 0, None, None) in others
+
+
+def test_every_shared_word_has_a_shift(spark, tiny_tables):
+    stop = set(brute_force.table_lines(tiny_tables, "stopword_lines"))
+    left, right = (
+        {w for row in brute_force.table(tiny_tables, name) for w in brute_force.words(row["text"])}
+        for name in ("corpus_left", "corpus_right")
+    )
+    shifts = by_key(learning.common_word_usage_shift(spark, tiny_tables))
+    assert shifts.keys() == (left & right) - stop
+
+
+def test_specialist_terms_either_keep_their_field_or_clearly_move(spark, medium_tables):
+    result = learning.specialist_usage_shift(spark, medium_tables)
+    shifts = result.where("n_contexts >= 30").collect()
+    moved = [row for row in shifts if row.shift > 0.5]
+    # About a fifth of the terms move. The others shift a little, as some of their company does.
+    assert 0.15 < len(moved) / len(shifts) < 0.3
+    assert sum(0.35 < row.shift <= 0.5 for row in shifts) < len(moved) / 3

@@ -67,8 +67,11 @@ STATEMENTS = {
     links.adjacency_upsert: links_sql.RECRAWLED_GRAPH,
     links.crawl_common_links: links_sql.LINK_CHANGES,
     links.broken_link_targets: links_sql.BROKEN_TARGETS,
+    links.link_history: links_sql.LINK_PERIODS,
+    links.link_triangles: links_sql.TRIANGLES,
     links.hubs_and_authorities: links_sql.HUBS_AND_AUTHORITIES,
     pages.common_words_rank_weighted: pages_sql.RANK_WEIGHTED_WORDS,
+    pages.word_index: pages_sql.WORD_POSTINGS,
     pages.ranked_search: pages_sql.SEARCH_RESULTS,
     pages.linked_pages_common_words: pages_sql.LINK_WORD_OVERLAP,
     pages.word_graph_rank: pages_sql.WORD_RANKS,
@@ -92,3 +95,12 @@ def test_on_ordinary_tables(spark, tiny_tables, query):
 @each_query
 def test_on_awkward_rows_with_the_plans_for_large_tables(spark, awkward_tables, as_if_large, query):
     assert_matches_sql(query(spark, awkward_tables), STATEMENTS[query], awkward_tables)
+
+
+def test_all_stages_are_stored_and_the_last_is_ranked(spark, awkward_tables):
+    result = ranks.pagerank_all_stages(spark, awkward_tables)
+    assert_matches_sql(result.drop("position"), ranks_sql.STORED_STATES, awkward_tables)
+    rows = sorted(result.collect(), key=lambda row: (-row.rank, row.page))
+    positions = [row.position for row in rows if row.round_no == 10]
+    assert positions == list(range(1, len(rows) // 10 + 1))
+    assert all(row.position is None for row in rows if row.round_no < 10)
