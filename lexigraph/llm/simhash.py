@@ -21,7 +21,7 @@ from lexigraph.llm.bk_trees import Forest
 from lexigraph.llm.documents import WORD, ascii_lower, identified_texts, without_documents
 from lexigraph.llm.shards import meetings, shard_count, with_blocks
 from lexigraph.operators.links.components import component_leaders
-from lexigraph.plans.lineage import checkpoint, fresh_table
+from lexigraph.plans.lineage import checkpoint, fresh_table, release
 from lexigraph.plans.skew import lookup_join
 
 SHINGLE_WORDS = 3
@@ -87,6 +87,7 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
             "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")
         )
     )
+    release(classes, links, linked, smallest)
     return lookup_join(prints, components, ["fingerprint"]).select(*prints.columns, "component_id")
 
 

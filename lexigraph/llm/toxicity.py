@@ -20,7 +20,7 @@ from lexigraph.llm.arrays import slices
 from lexigraph.llm.documents import identified_texts, whole_text
 from lexigraph.llm.kneser_ney import PAIR_DISCOUNT, Bigrams, ClassModels
 from lexigraph.llm.shards import shard_count
-from lexigraph.plans.lineage import checkpoint, fresh_table
+from lexigraph.plans.lineage import checkpoint, fresh_table, release
 from lexigraph.plans.ordering import running_total
 from lexigraph.plans.skew import lookup_join
 
@@ -62,20 +62,14 @@ def fit_toxicity(
     sample = _sample(docs, labelled, training_bytes)
     bigrams = _bigram_counts(sample)
     words = _word_counts(bigrams)
-    if len(counted) < len(_CLASSES):
-        certain = np.inf if 1 in counted else -np.inf
-        return ToxicityModel(_broadcast_models(bigrams, words), 0.0, certain)
-
-    unseen = []
-    for fold in range(_FOLDS):
-        others = _broadcast_models(bigrams, words, left_out=fold)
-        ratio = _log_ratio(others, F.col("text")).alias("ratio")
-        unseen.append(sample.where(F.col("fold") == fold).select(ratio, "label").toArrow())
-        others.unpersist()
-    scored = pa.concat_tables(unseen).sort_by([("ratio", "ascending"), ("label", "ascending")])
-    class_sizes = np.array([counted[label] for label in _CLASSES])
-    line = _logistic_fit(scored["ratio"].to_numpy(), scored["label"].to_numpy(), class_sizes)
-    return ToxicityModel(_broadcast_models(bigrams, words), *line)
+    if len(counted) == len(_CLASSES):
+        class_sizes = np.array([counted[label] for label in _CLASSES])
+        line = _logistic_fit(*_unseen_ratios(sample, bigrams, words), class_sizes)
+    else:
+        line = 0.0, np.inf if 1 in counted else -np.inf
+    model = ToxicityModel(_broadcast_models(bigrams, words), *line)
+    release(labelled, bigrams, words)
+    return model
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -105,12 +99,14 @@ def _sample(docs: DataFrame, labelled: DataFrame, training_bytes: int) -> DataFr
     chosen = fresh_table(totals.where(F.col("total") <= training_bytes).drop("size", "total"))
     texts = identified_texts(docs).withColumn("content", F.xxhash64("text"))
     n_tasks = shard_count(docs.sparkSession, training_bytes * len(_CLASSES), 8 * _SLICE_BYTES)
-    return checkpoint(
+    sample = checkpoint(
         lookup_join(texts, chosen, ["doc_id", "content"])
         .repartition(n_tasks, "content")
         .distinct()
         .select("label", F.pmod("content", F.lit(_FOLDS)).cast("int").alias("fold"), "text")
     )
+    release(chosen)
+    return sample
 
 
 def _bigram_counts(sample: DataFrame) -> DataFrame:
@@ -178,6 +174,20 @@ def _broadcast_models(bigrams: DataFrame, words: DataFrame, left_out: int = _FOL
     return bigrams.sparkSession.sparkContext.broadcast(tuple(models))
 
 
+def _unseen_ratios(
+    sample: DataFrame, bigrams: DataFrame, words: DataFrame
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log-ratio of each text of the sample by the models of the other folds, and its label."""
+    folds = []
+    for fold in range(_FOLDS):
+        others = _broadcast_models(bigrams, words, left_out=fold)
+        ratio = _log_ratio(others, F.col("text")).alias("ratio")
+        folds.append(sample.where(F.col("fold") == fold).select(ratio, "label").toArrow())
+        others.unpersist()
+    scored = pa.concat_tables(folds).sort_by([("ratio", "ascending"), ("label", "ascending")])
+    return scored["ratio"].to_numpy(), scored["label"].to_numpy()
+
+
 def _log_ratio(models: Broadcast, text: Column) -> Column:
     @F.arrow_udf("double")
     def log_ratio(texts: pa.Array) -> pa.Array:

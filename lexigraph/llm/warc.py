@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexigraph.llm.arrays import single_rows
-from lexigraph.plans.lineage import fresh_table
+from lexigraph.plans.lineage import fresh_table, release
 from lexigraph.plans.skew import lookup_join
 
 MIN_REVISIT_BYTES = 100
@@ -72,6 +72,7 @@ def write_warc(
     revisits = _revisits(outlines.where(F.col("size") >= min_revisit_bytes))
     records = lookup_join(captures, revisits, ["page_id", "digest"], "left").select(_record())
     records.write.option("maxRecordsPerFile", max(int(per_file), 1)).text(folder, lineSep=2 * _CRLF)
+    release(outlines, revisits)
 
 
 def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -110,7 +111,9 @@ def _revisits(outlines: DataFrame) -> DataFrame:
         .drop("last")
     )
     later = lookup_join(outlines, originals, ["digest"]).where("page_id > refers_to")
-    return fresh_table(later.select("page_id", "digest", "refers_to").distinct())
+    revisits = fresh_table(later.select("page_id", "digest", "refers_to").distinct())
+    release(originals)
+    return revisits
 
 
 def _record() -> Column:
