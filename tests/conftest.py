@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # Nor do they need a class loader per session, or their plans described for the web page.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = local_session("lexigraph tests", cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
