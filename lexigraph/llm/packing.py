@@ -96,7 +96,9 @@ def pack(
     )
 
 
-def sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
+def sequences(
+    pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0
+) -> DataFrame:
     """``(sequence_id, n_tokens, doc_ids, ids)``: the pieces joined and padded for training.
 
     A sequence whose length is a power of two can be batched as it is, and gets no padding.
@@ -119,7 +121,7 @@ def retrieval_order(
     index: Bm25Index, lengths: np.ndarray, doc_ids: np.ndarray, sequence_tokens: int
 ) -> np.ndarray:
     """The order in which greedy filling takes the documents, whose ``doc_ids`` are sorted."""
-    first_copy, end_of_copies = (np.searchsorted(doc_ids, doc_ids, end) for end in ("left", "right"))
+    first_copy, end_of_copies = (doc_ids.searchsorted(doc_ids, end) for end in ("left", "right"))
     used = np.zeros(len(lengths), bool)
     order, latest, room = [], 0, 0
     for _ in range(len(lengths)):
@@ -231,15 +233,20 @@ class _Packer:
         idf = np.empty(len(shard.term_names), np.float32)
         idf[shard.term_of_word] = flat(answers, "idf")[answer_of_word]
 
-        n_ids, answered = flat(answers, "n_ids"), answer_of_word[shard.codes]
-        ids = flat(answers, "ids")[ranges(offsets_of(n_ids)[answered], n_ids[answered])]
-        text_ends = offsets_of(n_ids[answered])[shard.offsets[1:]]
-        ids, lengths = np.insert(ids, text_ends, self.end_id), np.diff(text_ends, prepend=0) + 1
+        # The end of a document is one more word, whose only id is the last of all the answers.
+        ids = np.append(flat(answers, "ids"), self.end_id).astype("<u4")
+        n_ids = np.append(flat(answers, "n_ids"), 1)
+        words = np.insert(answer_of_word[shard.codes], shard.offsets[1:], len(n_ids) - 1)
+        bounds = shard.offsets + np.arange(len(shard.offsets))
+        lengths = np.add.reduceat(n_ids[words], bounds[:-1])
+
+        order = self._order(shard, idf, lengths)
+        words = words[ranges(bounds[order], np.diff(bounds)[order])]
+        return self._cut(shard, order, lengths, ids[ranges(offsets_of(n_ids)[words], n_ids[words])])
 
+    def _order(self, shard: _Shard, idf: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         index = Bm25Index(*shard.occurrences(), idf, shard.sizes / self.mean_bytes)
-        order = retrieval_order(index, lengths, shard.doc_ids, self.sequence_tokens)
-        stream = ids[ranges(offsets_of(lengths)[order], lengths[order])].astype("<u4")
-        return self._cut(shard, order, lengths, stream)
+        return retrieval_order(index, lengths, shard.doc_ids, self.sequence_tokens)
 
     def _cut(
         self, shard: _Shard, order: np.ndarray, lengths: np.ndarray, stream: np.ndarray

@@ -1,20 +1,20 @@
 """Token ids word by word, so that each distinct word of a corpus is tokenized only once."""
 
 import os
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from lexigraph.llm.arrays import slices
+from lexigraph.llm.arrays import as_lists, offsets_of, run_heads
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# No word holds a line break, so as a token of its own it shows where the ids of each word end.
-_WORD_END = "\n"
-_CALL_BYTES = 8192
+# Words are tokenized in lines of about this size: one call each costs more, and so do long lines.
+_LINE_CHARS = 512
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -22,7 +22,8 @@ def read_tokenizer(path: str | None = None) -> str:
 
     The tokenizer must drop white space, so that a text's ids are those of its words.
     """
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    definition = file.read_text("utf-8")
     text = " Two  words,\nthen\tmore. "
     whole = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
     if whole != encode_words(definition, pa.array(text.split()))[0].tolist():
@@ -35,11 +36,12 @@ def encode_words(definition: str, words: pa.Array) -> tuple[np.ndarray, np.ndarr
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
-    encoded = [np.empty(0, np.int32)]
-    for part in slices(pc.binary_length(words).to_numpy(), _CALL_BYTES):
-        text = _WORD_END.join(words[part].to_pylist()) + _WORD_END
-        encoded.append(np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32))
-    ids = np.concatenate(encoded)
-    is_end = ids == tokenizer.token_to_id(_WORD_END)
-    return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+    starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+    firsts = np.flatnonzero(run_heads(starts[:-1] // _LINE_CHARS))
+    lines = pc.binary_join(as_lists(np.append(firsts, len(words)), words), " ")
+    ids, places = array("i"), array("q")
+    for line, origin in zip(lines.to_pylist(), starts[firsts].tolist(), strict=True):
+        encoded = tokenizer.encode(line, add_special_tokens=False)
+        ids.fromlist(encoded.ids)
+        places.fromlist([origin + start for start, _ in encoded.offsets])
+    return np.array(ids, np.int32), np.diff(np.searchsorted(places, starts))

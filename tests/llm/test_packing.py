@@ -7,13 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from lexigraph.llm import queries
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
 from lexigraph.llm.packing import pack, sequences
-from lexigraph.llm.tokenizing import read_tokenizer
+from lexigraph.llm.tokenizing import encode_words, read_tokenizer
 from tests.frames import by_key
 from tests.llm.corpora import documents, prose
 
@@ -57,6 +58,16 @@ def test_scores_follow_the_bm25_formula():
         assert index.scores(seed) == pytest.approx(wanted, rel=1e-5)
 
 
+def test_words_tokenized_together_keep_their_own_ids(ids_of):
+    rng = random.Random(0)
+    letters = "aB1.'İß\u0301\u0323\u00a0\u2001\x85\x00\u1100\u1161\ufb03\U0001f600"
+    parts = [*letters, "<|endoftext|>", "'s"]
+    words = ["".join(rng.choices(parts, k=rng.randrange(5))) for _ in range(5_000)]
+    ids, n_ids = encode_words(read_tokenizer(), pa.array(words))
+    per_word = np.split(ids, np.cumsum(n_ids)[:-1])
+    assert [own.tobytes() for own in per_word] == [ids_of(word)[:-4] for word in words]
+
+
 def test_every_id_of_every_row_lies_in_one_piece(spark, ids_of):
     rng = random.Random(1)
     texts = [None, "", " \t", "It's  ÉTÉ,\x0bé ́x y\x1cz ΟΔΟΣ \U0001f600", "a<|endoftext|>b"]
@@ -106,7 +117,8 @@ def test_query_has_the_right_checksums_and_little_padding(spark, tiny_tables, id
     ids = {doc_id: ids_of(text) for doc_id, text in texts.items()}
     pieces = queries.retrieval_packing(spark, tiny_tables).collect()
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        own_ids = ids[piece.doc_id][4 * piece.start :][: 4 * piece.length]
+        assert piece.ids_crc32 == zlib.crc32(own_ids)
     n_tokens = sum(map(len, ids.values())) // 4
     assert sum(piece.length for piece in pieces) == n_tokens
     assert len(by_sequence(pieces, 4096)) == math.ceil(n_tokens / 4096)
