@@ -56,7 +56,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] = RULES) -> DataFr
 
 
 def _resolved(docs: DataFrame, rules: Sequence[Signature]) -> DataFrame:
-    """All detections with their verdicts, and a row without a label for each fruitless search."""
+    """All detections, suppressed or not, and a row without a label for each fruitless search."""
     rule = _constant(
         [signature._asdict() for signature in rules],
         "array<struct<label: string, evidence: int, pattern: string>>",
@@ -102,14 +102,14 @@ def _contained() -> Column:
 def _outranked() -> Column:
     """Whether a detection of higher priority reaches into this one, from the left or the right."""
     document = Window.partitionBy(*_DOCUMENT)
-    verdict = F.lit(False)
+    outranked = F.lit(False)
     for level in map(int, sorted(Evidence)[:-1]):
         higher = F.col("priority") > level
         last_end = F.max(F.when(higher, F.col("end"))).over(document.orderBy("start"))
         next_start = F.min(F.when(higher, F.col("start"))).over(document.orderBy(F.desc("start")))
         overlapped = (last_end > F.col("start")) | (next_start < F.col("end"))
-        verdict = F.when((F.col("priority") == level) & overlapped, True).otherwise(verdict)
-    return verdict
+        outranked = F.when((F.col("priority") == level) & overlapped, True).otherwise(outranked)
+    return outranked
 
 
 def _labels_where(condition: Column) -> Column:

@@ -41,8 +41,8 @@ def detections_of(text):
             return rival.evidence > rule.evidence and first < end and start < last
         return first <= start and end <= last and ((first, last) != (start, end) or rank < number)
 
-    verdicts = [(*own[1:], any(beats(other, own) for other in found)) for own in found]
-    return len(words), verdicts
+    outcomes = [(*own[1:], any(beats(other, own) for other in found)) for own in found]
+    return len(words), outcomes
 
 
 def summary_of(text):
@@ -71,9 +71,9 @@ def test_scan_equals_brute_force(spark):
     assert by_key(result) == {doc_id: summary_of(text) for doc_id, text in enumerate(texts)}
     assert runs_no_python(result)
     assert sorted(rows_of(license_detections(docs))) == sorted(
-        (doc_id, rule.label, rule.evidence, *verdict)
+        (doc_id, rule.label, rule.evidence, *outcome)
         for doc_id, text in enumerate(texts)
-        for rule, *verdict in detections_of(text)[1]
+        for rule, *outcome in detections_of(text)[1]
     )
 
 
