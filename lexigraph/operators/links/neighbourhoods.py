@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators.links.flow import DAMPING, require_iterations, restart_share
 from lexigraph.operators.links.graph import graph_of_adjacency
-from lexigraph.operators.links.passes import Step, held_links, iterate, with_own_edges
+from lexigraph.operators.links.passes import (
+    STEPS_PER_CHECKPOINT,
+    Step,
+    held_links,
+    iterate,
+    with_own_edges,
+)
 from lexigraph.plans.layout import fixed_layout
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import join_in_place, lookup_join, salted_join
@@ -95,7 +101,9 @@ def _visits(
     with fixed_layout(starts.sparkSession, n_rows) as layout:
         exits = layout.hold(exits, *slot)
         states = [starts.withColumn("step", F.lit(0))]
-        for _ in range(steps):
+        for done in range(steps):
+            if done % STEPS_PER_CHECKPOINT == 0 and states[-1].isEmpty():
+                break
             # An origin takes a link at most once per step.
             moved = join_in_place(choose_exits(states[-1]), exits, slot, at_most=n_origins)
             states.append(checkpoint(moved.groupBy("origin", arrival, "degree", "step").agg(mass)))
