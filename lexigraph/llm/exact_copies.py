@@ -4,18 +4,16 @@ Each step settles the documents that are alone in their group. Only the rest hav
 hashed, where it is stored, so no text is ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.documents import identified_texts, without_documents
+from lexigraph.llm.key_filter import KeyFilter
 from lexigraph.plans.lineage import fresh_table
 from lexigraph.plans.skew import lookup_join
 
 PREFIX_CHARS = 128
 
-# The surviving groups reach the scan as a bitmap of this many 64-bit words: at most 16 MB.
-_BITMAP_WORDS = 2**20
-
 
 def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept)``: of identical texts, the largest ``doc_id`` stays.
@@ -23,21 +21,16 @@ def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     Texts are compared unchanged, and null equals empty. Rows that repeat both id and text are one
     document, and rows without an id are left out.
     """
-    texts = identified_texts(docs).withColumns(
-        {"length": F.octet_length("text"), "prefix": F.xxhash64(F.left("text", F.lit(prefix_chars)))}
-    )
+    prefix = F.xxhash64(F.left("text", F.lit(prefix_chars)))
+    texts = identified_texts(docs).withColumns({"length": F.octet_length("text"), "prefix": prefix})
     outlines = fresh_table(texts.drop("text"))
     same_length = lookup_join(outlines, _crowded(outlines, "length"), ["length"], "left_semi")
-    survivors = _crowded(same_length, "length", "prefix")
+    survivors = KeyFilter(_crowded(same_length, "length", "prefix"), ["length", "prefix"])
 
-    bitmap = fresh_table(survivors.groupBy(_bitmap_word()).agg(F.bit_or(_bit()).alias("bits")))
-    settled = _marked(outlines, bitmap).where(~F.col("marked"))
-    digests = fresh_table(
-        _marked(texts, bitmap)
-        .where("marked")
-        .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-        .distinct()
-    )
+    _, settled = survivors.split(outlines)
+    unsettled, _ = survivors.split(texts)
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = fresh_table(unsettled.select("doc_id", digest).distinct())
     groups = fresh_table(
         digests.groupBy("digest").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -59,22 +52,3 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 def _crowded(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that more than one row has."""
     return fresh_table(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
-
-
-def _marked(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
-    """Mark all rows of surviving groups. A group that shares their bit is only hashed in vain."""
-    bits = F.coalesce("bits", F.lit(0)).bitwiseAND(_bit())
-    return (
-        rows.select("*", _bitmap_word())
-        .join(F.broadcast(bitmap), "bitmap_word", "left")
-        .withColumn("marked", bits != 0)
-    )
-
-
-def _bitmap_word() -> Column:
-    slot = F.shiftrightunsigned(F.xxhash64("length", "prefix"), 6)
-    return (slot % _BITMAP_WORDS).alias("bitmap_word")
-
-
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(xxhash64(length, prefix) & 63))")

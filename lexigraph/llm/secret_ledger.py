@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.llm.documents import whole_text
+from lexigraph.llm.key_filter import KeyFilter
 from lexigraph.llm.matches import located, matches_with_steps
 from lexigraph.llm.secret_rules import RULES, SecretRule
 from lexigraph.plans.lineage import fresh_table
@@ -24,7 +25,7 @@ _SCHEMAS = {
 
 
 class SecretLedger:
-    """A folder with one entry per scan. An entry counts once it is complete; one writer at a time."""
+    """A folder with one entry per scan. Only complete entries count; one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -51,7 +52,9 @@ class SecretLedger:
         paths = fresh_table(texts.drop("text"))
         unseen = self._unseen(paths, rules)
         if not unseen.isEmpty():
-            self._record(unseen, _findings(lookup_join(texts, unseen, ["blob", "holder"]), rules))
+            # The filter keeps known texts and further copies out of the shuffle.
+            fresh, _ = KeyFilter(unseen, ["blob", "holder"]).split(texts)
+            self._record(unseen, _findings(fresh.join(unseen, ["blob", "holder"]), rules))
         return lookup_join(paths, self._spans(rules), ["blob"], "left").select(
             "path.*", F.coalesce("spans", F.array()).alias("spans")
         )
@@ -65,7 +68,7 @@ class SecretLedger:
         return self._read("findings")
 
     def _unseen(self, paths: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-        """``(blob, holder, rules)``: the rule versions that a blob lacks, and a row to read it in."""
+        """``(blob, holder, rules)``: the rule versions that a blob lacks, and a row with it."""
         seen = self.scanned().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         wanted = F.lit([rule.version for rule in rules])
         lacking = F.array_except(wanted, F.coalesce("seen", F.array()))

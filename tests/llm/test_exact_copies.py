@@ -2,8 +2,7 @@
 
 import pytest
 
-from lexigraph.llm import exact_copies as module
-from lexigraph.llm import queries, queries_sql
+from lexigraph.llm import key_filter, queries, queries_sql
 from lexigraph.llm.exact_copies import drop_exact_copies, exact_copies
 from tests.duck import assert_matches_sql
 from tests.frames import by_key, rows_of
@@ -43,7 +42,7 @@ def test_texts_that_agree_in_length_or_prefix_only_are_told_apart(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_group_and_a_full_bitmap_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(module, "_BITMAP_WORDS", 1)
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1)
     rows = [(n, "hot" if n % 3 == 0 else f"text {n // 2}") for n in range(300)]
     assert by_key(exact_copies(documents(spark, rows))) == expected(rows)
 
