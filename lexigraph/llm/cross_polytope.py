@@ -11,6 +11,9 @@ import numpy as np
 _AXES = (64, 8)
 BUCKETS = 2 * _AXES[0] * 2 * _AXES[1]
 
+# Bounds the memory for ranking all buckets of a table.
+VECTORS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
@@ -27,6 +30,16 @@ class CrossPolytopeHash:
             chosen[table] = fine.argmax(axis=1) * coarse.shape[1] + coarse.argmax(axis=1)
         return chosen
 
+    def probes(self, units: np.ndarray, depth: int) -> np.ndarray:
+        """For each vector and table, the ``depth`` nearest buckets."""
+        chosen = np.empty((len(units), self.n_tables, depth), np.int16)
+        for first in range(0, len(units), VECTORS_AT_ONCE):
+            some = slice(first, first + VECTORS_AT_ONCE)
+            for table in range(self.n_tables):
+                nearness = self.nearness(units[some], table)
+                chosen[some, table] = np.argpartition(nearness, -depth)[:, -depth:]
+        return chosen
+
     def nearness(self, units: np.ndarray, table: int) -> np.ndarray:
         """How near each vector (rows) is to each bucket of a table: the order in which to probe."""
         fine, coarse = self._along_signed_axes(units, table)

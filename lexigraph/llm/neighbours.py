@@ -5,7 +5,7 @@ bucket is hot however many vectors are alike. Blocks of queries probe every bloc
 candidates exactly and pass on only the best.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.arrays import as_lists, flat, offsets_of, ranges, single_rows
-from lexigraph.llm.cross_polytope import BUCKETS, CrossPolytopeHash
+from lexigraph.llm.cross_polytope import BUCKETS, VECTORS_AT_ONCE, CrossPolytopeHash
 from lexigraph.llm.shards import meetings, with_blocks
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group
@@ -23,10 +23,10 @@ from lexigraph.plans.ordering import top_per_group
 NEIGHBOURS = 5
 TARGET_RECALL = 0.98
 TUNING_VECTORS = 200
-BLOCK_COMPONENTS = 2**19
+BLOCK_BYTES = 4 * 1024 * 1024
+
+Buckets = Callable[[np.ndarray], np.ndarray]
 
-_QUERIES_AT_ONCE = 256
-_MIN_VECTOR_COST = 32
 _BLOCK = "dimension int, block long, ids array<long>, vectors array<double>, buckets array<short>"
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -43,17 +43,20 @@ class NeighbourIndex:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found, ties to the smaller id.
 
         ``queries`` has ``(vec_id, embedding)`` and is read like the indexed rows. A query never
-        finds its own id. It probes further where needed to get ``k`` rows, or all there are.
+        finds its own id. A block whose buckets yield fewer than ``k`` candidates is searched in
+        full, so every query gets ``k`` rows, or all there are.
         """
-        return self._best(queries, partial(_probe, self.hashing, self.probes, k), _FOUND, k)
+        probed = partial(self.hashing.probes, depth=self.probes)
+        guests = _blocks(queries, probed, self.hashing.n_tables * self.probes)
+        return self._best(guests, partial(_probe, k), _FOUND, k)
 
     def exact_search(self, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         """Like ``search`` by brute force, with the ``probes`` that it takes to find each row."""
-        return self._best(queries, partial(_scan, self.hashing, k), f"{_FOUND}, probes long", k)
+        guests = _blocks(queries, lambda units: np.empty(0, np.int16), buckets_each=0)
+        return self._best(guests, partial(_scan, self.hashing, k), f"{_FOUND}, probes long", k)
 
-    def _best(self, queries: DataFrame, search: partial, schema: str, k: int) -> DataFrame:
-        guests = _blocks(queries, CrossPolytopeHash(n_tables=0)).drop("buckets")
-        guests = guests.toDF("dimension", "guest", "query_ids", "queries")
+    def _best(self, guests: DataFrame, search: partial, schema: str, k: int) -> DataFrame:
+        guests = guests.toDF("dimension", "guest", "query_ids", "queries", "probed")
         found = meetings(self.blocks, guests, "dimension").mapInArrow(search, schema)
         return top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k).select(
             "query_id", F.col("position").cast("int").alias("rank"), *found.columns[1:]
@@ -74,7 +77,8 @@ def build_index(
     non-finite component take no part, nor do rows without an id. Only vectors of equal length are
     compared, and of those that repeat an id the smallest counts.
     """
-    index = NeighbourIndex(_blocks(embeddings, hashing), hashing, probes=1)
+    blocks = _blocks(embeddings, hashing.buckets, hashing.n_tables)
+    index = NeighbourIndex(blocks, hashing, probes=1)
     sample = _usable(embeddings).orderBy(F.xxhash64("vec_id")).limit(tuning_vectors)
     truth = index.exact_search(checkpoint(sample), k)
     needed = truth.agg(F.ceil(F.percentile("probes", target_recall))).first()[0]
@@ -88,27 +92,28 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     ).where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _blocks(embeddings: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+def _blocks(embeddings: DataFrame, buckets_of: Buckets, buckets_each: int) -> DataFrame:
+    """The usable vectors with their buckets, stored as one row per block."""
     vectors = _usable(embeddings).withColumn("dimension", F.size("embedding"))
-    block_rows = BLOCK_COMPONENTS / F.greatest("dimension", F.lit(_MIN_VECTOR_COST))
+    block_rows = BLOCK_BYTES / (8 * (F.col("dimension") + 1) + 2 * buckets_each)
     return checkpoint(
         with_blocks(vectors, "dimension", "vec_id", block_rows)
         .repartition("dimension", "block")
         .groupBy("dimension", "block", "vec_id")
         .agg(F.min("embedding").alias("embedding"))
         .groupBy("dimension", "block")
-        .applyInArrow(lambda rows: _hashed_block(hashing, rows), _BLOCK)
+        .applyInArrow(lambda rows: _hashed_block(buckets_of, rows), _BLOCK)
     )
 
 
-def _hashed_block(hashing: CrossPolytopeHash, rows: pa.Table) -> pa.Table:
+def _hashed_block(buckets_of: Buckets, rows: pa.Table) -> pa.Table:
     vectors = flat(rows, "embedding").reshape(len(rows), -1)
     # Scaling by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     columns = {
         "ids": rows["vec_id"].to_numpy(),
         "vectors": vectors.ravel(),
-        "buckets": hashing.buckets(vectors / _norms(vectors)[:, None]).ravel(),
+        "buckets": buckets_of(vectors / _norms(vectors)[:, None]).ravel(),
     }
     lists = {name: as_lists(np.array([0, len(values)]), values) for name, values in columns.items()}
     return pa.table({name: rows[name][:1] for name in ("dimension", "block")} | lists)
@@ -124,21 +129,15 @@ class _Meeting:
         self.norms, self.query_norms = _norms(self.vectors), _norms(self.queries)
         self.buckets = flat(row, "buckets").reshape(-1, len(self.ids))
 
-    def query_batches(self) -> Iterator[np.ndarray]:
-        """The numbers of all queries, a bounded few at a time."""
-        numbers = np.arange(len(self.query_ids))
-        return iter(np.split(numbers, numbers[_QUERIES_AT_ONCE::_QUERIES_AT_ONCE]))
-
-    def units(self, queries: np.ndarray) -> np.ndarray:
-        """Some queries, scaled to length 1."""
-        return self.queries[queries] / self.query_norms[queries, None]
-
     def nearest(self, query: int, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """(query, member, cosine) for the best ``k`` candidates other than the query itself."""
         candidates = candidates[self.ids[candidates] != self.query_ids[query]]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         products = (self.vectors[candidates] * self.queries[query]).sum(axis=1)
         scores = products / (self.norms[candidates] * self.query_norms[query])
+        if len(scores) > k:
+            contending = scores >= np.partition(scores, -k)[-k]
+            candidates, scores = candidates[contending], scores[contending]
         best = np.lexsort((self.ids[candidates], -scores))[:k]
         return np.full(len(best), query), candidates[best], scores[best]
 
@@ -149,52 +148,38 @@ class _Meeting:
         )
 
 
-def _probe(
-    hashing: CrossPolytopeHash, probes: int, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for meeting in map(_Meeting, single_rows(batches)):
-        cells = (meeting.buckets + BUCKETS * np.arange(hashing.n_tables)[:, None]).ravel()
+def _probe(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in single_rows(batches):
+        meeting = _Meeting(row)
+        # Cells number the buckets of all tables, one table after the other.
+        first_cells = BUCKETS * np.arange(len(meeting.buckets))[:, None]
+        cells = (meeting.buckets + first_cells).ravel()
         members = np.argsort(cells) % len(meeting.ids)
-        sizes = np.bincount(cells, minlength=BUCKETS * hashing.n_tables)
-        starts = offsets_of(sizes)
-        pending = [(queries, probes) for queries in meeting.query_batches()]
-        found = []
-        while pending:
-            queries, depth = pending.pop()
-            wanting = []
-            probed = _probed_cells(hashing, meeting.units(queries), depth)
-            for query, visited in zip(queries, probed, strict=True):
-                is_candidate = np.zeros(len(meeting.ids), bool)
-                is_candidate[members[ranges(starts[visited], sizes[visited])]] = True
-                if is_candidate.sum() > k or is_candidate.all():
-                    found.append(meeting.nearest(query, np.flatnonzero(is_candidate), k))
-                else:
-                    wanting.append(query)
-            if wanting:
-                pending.append((np.array(wanting), min(4 * depth, BUCKETS)))
+        sizes = np.bincount(cells, minlength=BUCKETS * len(first_cells))
+        starts, found = offsets_of(sizes), []
+        probed = flat(row, "probed").reshape(len(meeting.query_ids), len(first_cells), -1)
+        for query, buckets in enumerate(probed):
+            visited = (buckets + first_cells).ravel()
+            is_candidate = np.zeros(len(meeting.ids), bool)
+            is_candidate[members[ranges(starts[visited], sizes[visited])]] = True
+            is_candidate |= np.count_nonzero(is_candidate) <= k
+            found.append(meeting.nearest(query, np.flatnonzero(is_candidate), k))
         yield meeting.named(*map(np.concatenate, zip(*found, strict=True)))
 
 
-def _probed_cells(hashing: CrossPolytopeHash, units: np.ndarray, depth: int) -> np.ndarray:
-    """For each query, its ``depth`` nearest buckets of every table, numbered across the tables."""
-    nearest = (
-        np.argpartition(hashing.nearness(units, table), -depth)[:, -depth:] + BUCKETS * table
-        for table in range(hashing.n_tables)
-    )
-    return np.hstack([cells.astype(np.int32) for cells in nearest])
-
-
 def _scan(
     hashing: CrossPolytopeHash, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for meeting in map(_Meeting, single_rows(batches)):
         everyone = np.arange(len(meeting.ids))
-        for batch in meeting.query_batches():
-            found = [meeting.nearest(query, everyone, k) for query in batch]
+        units = meeting.queries / meeting.query_norms[:, None]
+        for first in range(0, len(units), VECTORS_AT_ONCE):
+            some = units[first : first + VECTORS_AT_ONCE]
+            found = [meeting.nearest(first + number, everyone, k) for number in range(len(some))]
             queries, members, scores = map(np.concatenate, zip(*found, strict=True))
             probes = np.full(len(queries), BUCKETS)
             for table, buckets in enumerate(meeting.buckets):
-                nearness = hashing.nearness(meeting.units(batch), table)[queries - batch[0]]
+                nearness = hashing.nearness(some, table)[queries - first]
                 own = np.take_along_axis(nearness, buckets[members, None], axis=1)
                 probes = np.minimum(probes, np.count_nonzero(nearness >= own, axis=1))
             yield meeting.named(queries, members, scores).append_column("probes", pa.array(probes))

@@ -37,7 +37,7 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 @pytest.mark.usefixtures("as_if_large")
 def test_recall_over_many_blocks_with_a_hot_vector(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 100 * 400)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 8 * 100 * 400)
     points = np.random.default_rng(0).normal(size=(1500, 100))
     points[1000:] = points[1]
     vectors = dict(enumerate(points.tolist()))
