@@ -13,6 +13,7 @@ from lexigraph.operators.words.tokens import (
     tokenize,
     word_sequences,
 )
+from lexigraph.plans import skew
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group
 from lexigraph.plans.skew import join_for, lookup_join, salted_join
@@ -55,26 +56,22 @@ def link_word_overlap(
     links = distinct_links(adjacency).where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
         links = join_sizes(links, sizes.toDF(end, f"{end}_words"), [end])
-    forward, src, dst = F.col("src_words") <= F.col("dst_words"), F.col("src"), F.col("dst")
     last_piece = _n_pieces(F.least("src_words", "dst_words")) - 1
-    pieces = checkpoint(links).select(
-        src,
-        dst,
-        F.when(forward, src).otherwise(dst).alias("page"),
-        F.when(forward, dst).otherwise(src).alias("larger"),
-        F.explode(F.sequence(F.lit(0), last_piece)).alias("piece"),
+    pieces = checkpoint(
+        links.withColumn("forward", F.col("src_words") <= F.col("dst_words"))
+        .select(*_oriented("src", "dst"), "forward", F.explode(F.sequence(F.lit(0), last_piece)))
+        .toDF("page", "larger", "forward", "piece")
     )
     own_words = join_sizes(counts, sizes, ["page"], sizes=sizes).select(
         "page", F.pmod(F.xxhash64("word"), _n_pieces(F.col("count"))).alias("piece"), "word", "n"
     )
-    wanted = join_words(pieces, own_words, ["page", "piece"]).drop("page", "piece")
+    wanted = join_words(pieces, own_words, ["page", "piece"]).drop("piece")
+    offered = counts.toDF("larger", "word", "there")
     return (
-        join_words(wanted, counts.toDF("larger", "word", "there"), ["larger", "word"], "left")
-        .groupBy("src", "dst")
-        .agg(
-            F.count("there").alias("words_shared"),
-            F.sum(F.least("n", F.coalesce("there", F.lit(0)))).alias("tokens_shared"),
-        )
+        join_words(wanted, offered, ["larger", "word"], "left", sizes=_hub_lookups(pieces, wanted))
+        .groupBy(*_oriented("page", "larger"))
+        .agg(F.count("there"), F.sum(F.least("n", F.coalesce("there", F.lit(0)))))
+        .toDF("src", "dst", "words_shared", "tokens_shared")
     )
 
 
@@ -113,5 +110,18 @@ def ranked_search(
     return found.select("search_id", "position", "page", "rank")
 
 
+def _oriented(first: str, second: str) -> list[Column]:
+    """The two columns, swapped unless the link runs ``forward``, from its smaller page."""
+    ends = F.col(first), F.col(second)
+    return [F.when(F.col("forward"), one).otherwise(other) for one, other in (ends, ends[::-1])]
+
+
+def _hub_lookups(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(larger, word, count)`` for the pages with enough links for a word of theirs to be hot."""
+    links = pieces.groupBy("larger").count()
+    hubs = checkpoint(links.where(F.col("count") > skew.ROWS_PER_SALT).select("larger"))
+    return lookup_join(wanted, hubs, ["larger"], "left_semi").groupBy("larger", "word").count()
+
+
 def _n_pieces(n_words: Column) -> Column:
     return F.ceil(n_words / PIECE_WORDS)
