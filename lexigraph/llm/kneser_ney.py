@@ -1,13 +1,17 @@
 """Two interpolated Kneser-Ney bigram models, one per class, that back off to shared counts.
 
-    bigrams of a class  ->  distinct predecessors of a word in that class  ->  shared counts
+    bigrams of a class  ->  distinct predecessors of a word  ->  its stems  ->  shared counts
 
 Every count gives up a discount to the next level (Kneser and Ney, 1995). It also gives up as much
 as the other class's count can explain. Rare expressions, and those that both classes use, so end up
 wholly in the shared level, where they are equally likely in both: a chance occurrence, or a
 language that is a little more common in one class, is not taken for evidence.
+
+A stem, the first few bytes of a word, pools what its words gave up. A family of inflected forms is
+so recognised although each form is rare, and even in a form that training never saw.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +24,7 @@ from lexigraph.llm.words import Words
 # Discounts for the smaller class. Those of the larger one grow in proportion to its size.
 PAIR_DISCOUNT = 3
 WORD_DISCOUNT = 2
+STEM_DISCOUNT = 3
 
 # A class keeps only what exceeds this many times the other class's frequency.
 CONTRAST = 4
@@ -27,21 +32,29 @@ CONTRAST = 4
 # Texts of class 1 are mostly ordinary language too, so ordinary passages cannot outweigh the rest.
 ORDINARY_SHARE = 0.8
 
+# The lengths of a word's stems, in the order in which counts back off through them.
+STEM_BYTES = (7, 6, 5, 4)
+
 _TEXT_BOUNDARY = 0
+_LENGTH_SHIFT = 56
 
 
 class Bigrams(NamedTuple):
-    """Every word of some texts, and the end of each text, with the word before it."""
+    """Every word of some texts, and the end of each text, with its longest stem."""
 
     words: np.ndarray
+    stems: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Bigrams":
         """The bigrams of lower-case words without punctuation."""
         words = Words.folded(texts)
-        ended = np.insert(words.names(), words.offsets[1:], _TEXT_BOUNDARY)
-        return cls(ended.view(np.int64), words.offsets + np.arange(len(words.offsets)))
+        names, stems = (
+            np.insert(values, words.offsets[1:], _TEXT_BOUNDARY).view(np.int64)
+            for values in (words.names(), words.heads(STEM_BYTES[0]))
+        )
+        return cls(names, stems, words.offsets + np.arange(len(words.offsets)))
 
     @property
     def contexts(self) -> np.ndarray:
@@ -50,9 +63,13 @@ class Bigrams(NamedTuple):
 
 
 class ClassModels(NamedTuple):
-    """Both models. The arrays have a column per class, and a last row for all that is unseen."""
+    """Both models. The arrays have a column per class, and a last row for all that is unseen.
+
+    After the rows of the ``words`` come those of the ``stems``, each for all its unseen words.
+    """
 
     words: pd.Index
+    stems: pd.Index
     word_probability: np.ndarray
     backoff_weight: np.ndarray
     pairs: pd.Index
@@ -62,18 +79,14 @@ class ClassModels(NamedTuple):
     def estimate(cls, words: pa.Table, pairs: pa.Table) -> "ClassModels":
         """The models for given counts, each of which has the suffix of its class, 0 or 1.
 
-        ``words`` says how often each ``word`` ``leads`` a bigram, and how many distinct words it
-        ``follows``. ``pairs`` has the count ``n`` of each ``context`` and ``word`` that exceed
-        ``PAIR_DISCOUNT``; the other bigrams keep nothing.
+        ``words`` gives each ``word``'s longest ``stem``, how often it ``leads`` a bigram, and how
+        many distinct words it ``follows``. ``pairs`` has the count ``n`` of each ``context`` and
+        ``word`` that exceed ``PAIR_DISCOUNT``; the other bigrams keep nothing.
         """
         index = pd.Index(words["word"].to_numpy())
-        leads = np.vstack([_per_class(words, "leads"), np.ones(2)])
-        follows = np.vstack([_per_class(words, "follows"), np.ones(2)])
-
-        own = _kept(follows, follows.sum(axis=0), WORD_DISCOUNT)
-        given_up = follows - own
-        shared = given_up.sum(axis=1, keepdims=True) / given_up.sum()
-        word_probability = (own + given_up.sum(axis=0) * shared) / follows.sum(axis=0)
+        follows = _per_class(words, "follows")
+        stems, word_probability = _lower_orders(follows, words["stem"].to_numpy())
+        leads = np.vstack([_per_class(words, "leads"), np.zeros((len(stems), 2)), np.ones(2)])
 
         contexts = pairs["context"].to_numpy()
         rows = index.get_indexer(contexts)
@@ -83,6 +96,7 @@ class ClassModels(NamedTuple):
         np.subtract.at(backoff_weight, rows, pair_probability)
         return cls(
             index,
+            pd.Index(stems),
             word_probability.astype(np.float32),
             backoff_weight.astype(np.float32),
             pd.Index(_pair_keys(contexts, pairs["word"].to_numpy())),
@@ -91,7 +105,7 @@ class ClassModels(NamedTuple):
 
     def probabilities(self, bigrams: Bigrams) -> np.ndarray:
         """The probability of each word after its context, in each class."""
-        rows = self.words.get_indexer(bigrams.words)
+        rows = self._rows(bigrams)
         pairs = self.pairs.get_indexer(_pair_keys(bigrams.contexts, bigrams.words))
         backoff = self.backoff_weight.take(np.roll(rows, 1), axis=0)
         lower = self.word_probability.take(rows, axis=0)
@@ -106,6 +120,55 @@ class ClassModels(NamedTuple):
         ratios = np.log(likelihood[:, 1] / likelihood[:, 0])
         return np.add.reduceat(ratios, bigrams.offsets[:-1], dtype=float) / np.diff(bigrams.offsets)
 
+    def _rows(self, bigrams: Bigrams) -> np.ndarray:
+        """The row of each word, or else of its longest stem that has one, or else -1."""
+        rows = self.words.get_indexer(bigrams.words)
+        unseen = np.flatnonzero(rows < 0)
+        for n_bytes in STEM_BYTES:
+            found = self.stems.get_indexer(_stem_keys(bigrams.stems[unseen], n_bytes))
+            rows[unseen[found >= 0]] = len(self.words) + found[found >= 0]
+            unseen = unseen[found < 0]
+        return rows
+
+
+def _lower_orders(follows: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that keep a count, and the probabilities of the words, those stems and the unseen.
+
+    What a stem keeps goes to its words, and what nothing keeps to all words, in both cases in
+    proportion to what each word gave up in the two classes together.
+    """
+    class_sizes = follows.sum(axis=0) + 1
+    own = _kept(follows, class_sizes, WORD_DISCOUNT)
+    levels = list(_stem_counts(follows - own, stems, class_sizes))
+    telling = np.concatenate([keys for keys, _ in levels])
+
+    shared = np.append((follows - own).sum(axis=1), np.ones(len(telling) + 1))
+    counts = np.vstack([own, np.zeros((len(telling) + 1, 2))])
+    for n_bytes, (keys, kept) in zip(STEM_BYTES, levels, strict=True):
+        family = pd.Index(keys).get_indexer(_stem_keys(np.append(stems, telling), n_bytes))
+        members, family = np.flatnonzero(family >= 0), family[family >= 0]
+        share = shared[members] / np.bincount(family, shared[members])[family]
+        counts[members] += kept[family] * share[:, None]
+    counts += np.outer(shared / shared.sum(), class_sizes - counts.sum(axis=0))
+    return telling, counts / class_sizes
+
+
+def _stem_counts(
+    given_up: np.ndarray, stems: np.ndarray, class_sizes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the stems that keep some of what the level above gave up, and how much."""
+    for n_bytes in STEM_BYTES:
+        stems, family = np.unique(_stem_keys(stems, n_bytes), return_inverse=True)
+        pooled = np.column_stack([np.bincount(family, counts) for counts in given_up.T])
+        kept = _kept(pooled, class_sizes, STEM_DISCOUNT)
+        given_up = pooled - kept
+        yield stems[kept.any(axis=1)], kept[kept.any(axis=1)]
+
+
+def _stem_keys(stems: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The stems cut to a length, which is noted in their highest byte."""
+    return stems & ((1 << 8 * n_bytes) - 1) | n_bytes << _LENGTH_SHIFT
+
 
 def _kept(counts: np.ndarray, class_sizes: np.ndarray, discount: float) -> np.ndarray:
     scale = class_sizes / class_sizes.min()

@@ -31,6 +31,7 @@ _FOLDS = 3
 _ROW_BYTES = 128
 _SLICE_BYTES = 1024 * 1024
 _CLASSES = (0, 1)
+_MENTIONS = "word long, stem long, context long, fold int, label int"
 
 
 @dataclass(frozen=True)
@@ -110,18 +111,18 @@ def _sample(docs: DataFrame, labelled: DataFrame, training_bytes: int) -> DataFr
 
 
 def _bigram_counts(sample: DataFrame) -> DataFrame:
-    """``(word, context)`` with a count ``n_<class>_<fold>`` for each class and fold."""
-    bigrams = sample.mapInArrow(_first_mentions, "word long, context long, fold int, label int")
+    """``(word, stem, context)`` with a count ``n_<class>_<fold>`` for each class and fold."""
+    bigrams = sample.mapInArrow(_first_mentions, _MENTIONS)
     counts = [
         F.count_if((F.col("label") == label) & (F.col("fold") == fold)).alias(f"n_{label}_{fold}")
         for label in _CLASSES
         for fold in range(_FOLDS)
     ]
-    return fresh_table(bigrams.repartition("word").groupBy("word", "context").agg(*counts))
+    return fresh_table(bigrams.repartition("word").groupBy("word", "stem", "context").agg(*counts))
 
 
 def _word_counts(bigrams: DataFrame) -> DataFrame:
-    """``(word)`` with the counts that ``ClassModels`` needs, once per fold that is left out."""
+    """``(word, stem)`` with the counts that ``ClassModels`` needs, once per fold left out."""
     counts = {
         f"{label}_{left_out}": _count(label, left_out)
         for label in _CLASSES
@@ -130,7 +131,7 @@ def _word_counts(bigrams: DataFrame) -> DataFrame:
     leads = bigrams.groupBy(F.col("context").alias("word")).agg(
         *(F.sum(count).alias(f"leads_{name}") for name, count in counts.items())
     )
-    follows = bigrams.groupBy("word").agg(
+    follows = bigrams.groupBy("word", "stem").agg(
         *(F.count_if(count > 0).alias(f"follows_{name}") for name, count in counts.items())
     )
     return fresh_table(follows.join(leads, "word", "left").fillna(0))
@@ -148,8 +149,9 @@ def _first_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             bigrams = Bigrams.of(rows["text"])
             row = np.repeat(np.arange(len(rows)), np.diff(bigrams.offsets))
             first = ~pd.DataFrame({"row": row, "word": bigrams.words}).duplicated().to_numpy()
+            columns = {"word": bigrams.words, "stem": bigrams.stems, "context": bigrams.contexts}
             yield pa.record_batch(
-                {"word": bigrams.words[first], "context": bigrams.contexts[first]}
+                {name: values[first] for name, values in columns.items()}
                 | {name: rows[name].take(row[first]) for name in ("fold", "label")}
             )
 
@@ -158,6 +160,7 @@ def _broadcast_models(bigrams: DataFrame, words: DataFrame, left_out: int = _FOL
     """The models of all folds but one, or by default of all."""
     words = words.select(
         "word",
+        "stem",
         *(
             F.col(f"{kind}_{label}_{left_out}").cast("int").alias(f"{kind}_{label}")
             for kind in ("leads", "follows")

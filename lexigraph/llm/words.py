@@ -58,6 +58,11 @@ class Words:
         names[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
         return names
 
+    def heads(self, n_bytes: int) -> np.ndarray:
+        """The first ``n_bytes``, at most eight, of each word as a little-endian number."""
+        lengths = np.minimum(self.lengths, n_bytes)
+        return self._chunks(self.starts, lengths) >> (8 * (_CHUNK - lengths)).view(np.uint64)
+
     def joined(self, kept: np.ndarray) -> pa.Array:
         """For each text, its ``kept`` words joined by single spaces."""
         starts, lengths = self.starts[kept], self.lengths[kept]

@@ -54,14 +54,36 @@ def test_the_end_of_a_very_long_text_counts_as_much_as_its_start(spark, trained)
     assert scores[0] < 0.3 < scores[1] == pytest.approx(scores[2], abs=1e-3)
 
 
-def test_each_model_sums_to_one_after_any_context(trained):
-    models = ClassModels(*trained[1].models.value)
-    vocabulary = np.append(models.words.to_numpy(), 12345)
-    assert models.pair_probability.any()
-    for context in vocabulary:
-        words = np.column_stack([np.full(len(vocabulary), context), vocabulary]).ravel()
-        after_context = models.probabilities(Bigrams(words, np.array([0, len(words)])))[1::2]
-        assert after_context.sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+@pytest.fixture(scope="module")
+def inflected(spark):
+    """A model that saw no form of an insult twice, but many forms of two stems."""
+    rng = random.Random(2)
+    rows = [(n, text_of(rng, False) + f" kindly{n}") for n in range(200)]
+    rows += [(n, text_of(rng, False) + f" snarfel{n} grub{n}") for n in range(200, 250)]
+    labels = frame(spark, [(n, int(n >= 200)) for n, _ in rows], LABELS)
+    docs = documents(spark, rows)
+    return docs, fit_toxicity(docs, labels)
+
+
+def test_unseen_forms_of_a_toxic_stem_are_caught(spark, inflected):
+    start = text_of(random.Random(3), False)
+    endings = ["Snarfelish grubbiest", "kindlyish unheard", "snail gruel", ""]
+    docs = documents(spark, enumerate(f"{start} {ending}" for ending in endings))
+    assert sorted(row.doc_id for row in drop_toxic(docs, inflected[1]).collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("corpus", ["trained", "inflected"])
+def test_each_model_sums_to_one_after_any_context(request, corpus):
+    models = ClassModels(*request.getfixturevalue(corpus)[1].models.value)
+    # One unseen word for each stem, continued by a byte that no text holds, and one without a stem.
+    unseen = [key % 2**56 | (0xFF << 8 * (key >> 56)) % 2**56 for key in models.stems] + [0]
+    vocabulary = np.append(models.words.to_numpy(), np.full(len(unseen), 12345))
+    stems = np.append(np.zeros(len(models.words), int), unseen)
+    assert models.pair_probability.any() if corpus == "trained" else len(models.stems)
+    for context in range(len(vocabulary)):
+        text = np.column_stack([np.full(len(stems), context), np.arange(len(stems))]).ravel()
+        bigrams = Bigrams(vocabulary[text], stems[text], np.array([0, len(text)]))
+        assert models.probabilities(bigrams)[1::2].sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
