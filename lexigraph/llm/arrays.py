@@ -38,6 +38,11 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of keys from 0 to 2**31. Sorting plain numbers is much faster."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """All the numbers in a column of lists."""
     return items(table, name).to_numpy()

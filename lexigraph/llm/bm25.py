@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from lexigraph.llm.arrays import offsets_of, ranges
+from lexigraph.llm.arrays import offsets_of, ranges, stable_order
 
 K1 = 1.2
 B = 0.75
@@ -31,8 +31,8 @@ class Bm25Index:
         relative_lengths: np.ndarray,
     ) -> None:
         self.size, n_terms = len(relative_lengths), len(idf)
-        cells, frequency = np.unique(documents * n_terms + terms, return_counts=True)
-        document, term = (side.astype(np.int32) for side in np.divmod(cells, n_terms))
+        cells, frequency = np.unique(documents << 32 | terms, return_counts=True)
+        document, term = cells >> 32, cells & 0xFFFFFFFF
         saturation = K1 * (1 - B + B * relative_lengths)
         weight = idf[term] * frequency * (K1 + 1) / (frequency + saturation[document])
         self._terms = term
@@ -45,7 +45,7 @@ class Bm25Index:
         dense = is_dense[term]
         self._dense[self._dense_row[term[dense]], document[dense]] = weight[dense]
 
-        by_term = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        by_term = np.flatnonzero(~dense)[stable_order(term[~dense])]
         self._holders, self._weights = document[by_term], weight[by_term]
         self._n_postings = np.where(is_dense, 0, n_holding)
         self._first_posting = offsets_of(self._n_postings)

@@ -16,13 +16,23 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.arrays import as_lists, flat, offsets_of, parcels, ranges, run_heads, slices
+from lexigraph.llm.arrays import (
+    as_lists,
+    flat,
+    offsets_of,
+    parcels,
+    ranges,
+    run_heads,
+    slices,
+    stable_order,
+)
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
 from lexigraph.llm.documents import hash_fraction, identified_texts
 from lexigraph.llm.shards import shard_count
@@ -152,7 +162,7 @@ def _route(text: Column) -> Column:
 
 
 class _Shard(NamedTuple):
-    """Documents in a fixed order, their words as numbers, and the term of each distinct word."""
+    """Documents in a fixed order, and their words and terms, numbered as they first occur."""
 
     number: int
     doc_ids: np.ndarray
@@ -160,8 +170,8 @@ class _Shard(NamedTuple):
     offsets: np.ndarray
     codes: np.ndarray
     words: pa.Array
-    term_names: np.ndarray
     term_of_word: np.ndarray
+    term_names: np.ndarray
 
     @classmethod
     def read(cls, rows: pa.Table) -> "_Shard":
@@ -175,7 +185,7 @@ class _Shard(NamedTuple):
             split.offsets.to_numpy(),
             encoded.indices.to_numpy(),
             encoded.dictionary,
-            *np.unique(_term_names(encoded.dictionary), return_inverse=True),
+            *pd.factorize(_term_names(encoded.dictionary)),
         )
 
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
@@ -199,10 +209,10 @@ class _Packer:
         """A shard's words, by bucket. One word of each term says how many documents hold it."""
         shard = _Shard.read(rows)
         documents, terms = shard.occurrences()
-        cells = np.sort(terms * len(shard.doc_ids) + documents)
+        cells = np.sort(terms << 32 | documents)
         n_holding = np.zeros(len(shard.words), np.int32)
-        spokesmen = np.unique(shard.term_of_word, return_index=True)[1]
-        n_holding[spokesmen] = np.bincount(cells[run_heads(cells)] // len(shard.doc_ids))
+        first_of_term = run_heads(np.maximum.accumulate(shard.term_of_word))
+        n_holding[first_of_term] = np.bincount(cells[run_heads(cells)] >> 32)
         columns = {"words": shard.words, "n_holding": n_holding}
         questions = parcels("bucket", self._buckets(shard), columns, shard=shard.number)
         return questions.set_column(2, "words", pc.binary_join(questions["words"], " "))
@@ -212,7 +222,7 @@ class _Packer:
         asked = pc.split_pattern(questions["words"].combine_chunks(), " ")
         encoded = asked.values.dictionary_encode()
         codes, bounds = encoded.indices.to_numpy(), asked.offsets.to_numpy()
-        terms = np.unique(_term_names(encoded.dictionary), return_inverse=True)[1][codes]
+        terms = pd.factorize(_term_names(encoded.dictionary))[0][codes]
         idf = inverse_frequency(np.bincount(terms, flat(questions, "n_holding")), self.n_documents)
         ids, n_ids = encode_words(self.tokenizer.value, encoded.dictionary)
         ids, n_ids = ids[ranges(offsets_of(n_ids)[codes], n_ids[codes])], n_ids[codes]
@@ -229,7 +239,7 @@ class _Packer:
     def fill(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The pieces of a shard's documents."""
         shard, answers = _Shard.read(rows), answers.sort_by("bucket")
-        answer_of_word = np.argsort(np.argsort(self._buckets(shard), kind="stable"))
+        answer_of_word = stable_order(stable_order(self._buckets(shard)))
         idf = np.empty(len(shard.term_names), np.float32)
         idf[shard.term_of_word] = flat(answers, "idf")[answer_of_word]
 
