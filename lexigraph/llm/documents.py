@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.plans.lineage import fresh_table
-from lexigraph.plans.skew import lookup_join
+from lexigraph.plans.skew import join_for, lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -38,6 +38,22 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def split_by_id(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` is in the stored table ``ids``, and the others."""
+    join = join_for(ids)
+    return join(rows, ids, ["doc_id"], "left_semi"), join(rows, ids, ["doc_id"], "left_anti")
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``identified_texts`` without repeated rows. Only the rows of repeated ids are compared."""
+    texts = identified_texts(docs)
+    repeated = fresh_table(_repeated_ids(texts))
+    if repeated.isEmpty():
+        return texts
+    repeats, others = split_by_id(texts, repeated)
+    return others.union(fresh_table(repeats.distinct()))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """One row, with all its columns, for each ``doc_id`` of ``docs`` that ``unwanted`` lacks.
 
@@ -47,11 +63,14 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.struct("*").alias("row")
     )
     unwanted = fresh_table(unwanted.select("doc_id"))
-    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
-    repeated = fresh_table(repeated.join(unwanted, "doc_id", "left_anti"))
+    repeated = fresh_table(_repeated_ids(rows).join(unwanted, "doc_id", "left_anti"))
     kept = lookup_join(rows, unwanted.union(repeated), ["doc_id"], "left_anti").select("row")
     if not repeated.isEmpty():
         place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.to_json("row")))
         repeats = lookup_join(rows, repeated, ["doc_id"], "left_semi").withColumn("place", place)
         kept = kept.union(repeats.where(F.col("place") == 1).select("row"))
     return kept.select("row.*")
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")

@@ -1,7 +1,7 @@
 """Packing documents into training sequences, each filled with a seed's lexical neighbours.
 
 1. Documents are dealt into shards of bounded size by a MinHash of their words, so that two meet
-   more surely the more words they share. The documents of a hot MinHash spread over many shards.
+   more surely the more words they share. The rows of a hot MinHash or id spread over many shards.
 2. Each shard sends out its distinct words. Where equal words meet, they are tokenized once and get
    their document frequency in the whole corpus; both go back to the shard.
 3. Each shard builds its BM25 index. The unused documents that score best for a seed fill the seed's
@@ -34,12 +34,12 @@ from lexigraph.llm.arrays import (
     stable_order,
 )
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
-from lexigraph.llm.documents import hash_fraction, identified_texts
+from lexigraph.llm.documents import hash_fraction, identified_texts, split_by_id
 from lexigraph.llm.shards import shard_count
 from lexigraph.llm.tokenizing import encode_words, read_tokenizer
 from lexigraph.llm.words import Words
-from lexigraph.plans.lineage import fresh_table
-from lexigraph.plans.ordering import running_total
+from lexigraph.plans.lineage import fresh_table, release
+from lexigraph.plans.ordering import expand_range, running_total
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -78,16 +78,20 @@ def pack(
         raise ValueError("a sequence holds at least one token")
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    texts = identified_texts(docs).withColumn("route", _route(F.col("text")))
-    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
-    routes = fresh_table(texts.groupBy("route").agg(size, F.count("*").alias("n_documents")))
+    texts, route = identified_texts(docs), _route(F.col("text")).alias("route")
+    size = (F.octet_length("text") + _ROW_BYTES).alias("size")
+    outlines = fresh_table(texts.select("doc_id", route, size))
+    totals = F.sum("size").alias("size"), F.count("*").alias("n_documents")
+    routes = fresh_table(outlines.groupBy("route").agg(*totals))
     all_bytes, n_documents = (n or 1 for n in routes.groupBy().sum("size", "n_documents").first())
+    texts = _with_first_copy(texts, _scattered_ids(outlines, shard_bytes)).select("*", route)
+    release(outlines)
 
     ends = running_total(routes, ["route"], F.col("size"), "end")
-    place = F.col("end") - 1 - F.floor(hash_fraction("doc_id") * F.col("size"))
+    place = F.col("end") - 1 - F.floor(hash_fraction("doc_id", "first_copy") * F.col("size"))
     even_bytes = math.ceil(all_bytes / math.ceil(all_bytes / shard_bytes))
     shards = texts.join(F.broadcast(ends), "route", "left").select(
-        "doc_id", "text", F.floor(place / even_bytes).alias("shard")
+        "doc_id", "first_copy", "text", F.floor(place / even_bytes).alias("shard")
     )
     packer = _Packer(
         tokenizer,
@@ -148,6 +152,28 @@ def retrieval_order(
     return np.array(order)
 
 
+def _scattered_ids(outlines: DataFrame, shard_bytes: int) -> DataFrame:
+    """The ids whose rows cannot share a shard: they take different routes, or would overfill it."""
+    hot = (F.count("*") > 1) & (F.sum("size") > shard_bytes)
+    scattered = (hot | (F.min("route") != F.max("route"))).alias("scattered")
+    by_id = outlines.groupBy("doc_id").agg(scattered)
+    return fresh_table(by_id.where("scattered").select("doc_id"))
+
+
+def _with_first_copy(texts: DataFrame, scattered: DataFrame) -> DataFrame:
+    """Add ``first_copy``, from which a shard numbers the rows that share it and their id.
+
+    It is 0 except for the ``scattered`` ids, whose rows each get a number of their own here.
+    """
+    if scattered.isEmpty():
+        return texts.withColumn("first_copy", F.lit(0).cast("long"))
+    apart, together = split_by_id(texts, scattered)
+    counted = fresh_table(apart.groupBy("doc_id", "text").count())
+    ends = running_total(counted, [F.sha2("text", 256)], F.col("count"), "end", within=["doc_id"])
+    copies = expand_range(ends, F.col("end") - F.col("count"), F.col("end") - 1, "first_copy")
+    return together.withColumn("first_copy", F.lit(0)).unionByName(copies.drop("count", "end"))
+
+
 def _route(text: Column) -> Column:
     @F.arrow_udf("long")
     def route(texts: pa.Array) -> pa.Array:
@@ -166,6 +192,7 @@ class _Shard(NamedTuple):
 
     number: int
     doc_ids: np.ndarray
+    first_copies: np.ndarray
     sizes: np.ndarray
     offsets: np.ndarray
     codes: np.ndarray
@@ -175,12 +202,13 @@ class _Shard(NamedTuple):
 
     @classmethod
     def read(cls, rows: pa.Table) -> "_Shard":
-        docs = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        docs = rows.sort_by([(name, "ascending") for name in ("doc_id", "first_copy", "text")])
         split = pc.ascii_split_whitespace(docs["text"].combine_chunks())
         encoded = split.values.dictionary_encode()
         return cls(
             docs["shard"][0].as_py(),
             docs["doc_id"].to_numpy(),
+            docs["first_copy"].to_numpy(),
             pc.binary_length(docs["text"]).to_numpy() + _ROW_BYTES,
             split.offsets.to_numpy(),
             encoded.indices.to_numpy(),
@@ -188,6 +216,11 @@ class _Shard(NamedTuple):
             *pd.factorize(_term_names(encoded.dictionary)),
         )
 
+    def copies(self) -> np.ndarray:
+        """Each document's number among all the rows with its id."""
+        heads = np.flatnonzero(run_heads(self.doc_ids, self.first_copies))
+        return ranges(self.first_copies[heads], np.diff(heads, append=len(self.doc_ids)))
+
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """The document and the term of every word."""
         documents = np.repeat(np.arange(len(self.doc_ids)), np.diff(self.offsets))
@@ -271,7 +304,7 @@ class _Packer:
         return pa.table(
             {
                 "doc_id": shard.doc_ids[doc],
-                "copy": doc - np.searchsorted(shard.doc_ids, shard.doc_ids[doc]),
+                "copy": shard.copies()[doc],
                 "start": cuts[:-1] - doc_starts[turn],
                 "length": np.diff(cuts),
                 "doc_tokens": lengths[doc],

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.arrays import as_lists, flat, offsets_of, parcels, per_item, ranges, run_heads
-from lexigraph.llm.documents import identified_texts
+from lexigraph.llm.documents import distinct_texts
 from lexigraph.llm.recompression import NO_ANCHOR, window_anchors, window_names
 from lexigraph.llm.shards import shard_count
 from lexigraph.llm.words import Words
@@ -58,7 +58,7 @@ def remove_repeats(
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
-    texts = identified_texts(docs)
+    texts = distinct_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_shards = shard_count(docs.sparkSession, size, shard_bytes)
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
@@ -152,12 +152,9 @@ def _cut(window: int, shard: pa.Table, repeats: pa.Table) -> pa.Table:
 
 
 def _read(shard: pa.Table) -> tuple[np.ndarray, Words]:
-    """The ids and words of a shard's distinct documents, in an order that every stage agrees on."""
+    """The ids and words of a shard's documents, in an order that every stage agrees on."""
     docs = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    doc_ids, texts = docs["doc_id"].to_numpy(), docs["text"].combine_chunks()
-    distinct = run_heads(doc_ids)
-    distinct[1:] |= np.asarray(pc.not_equal(texts[1:], texts[:-1]))
-    return doc_ids[distinct], Words.between_spaces(texts.filter(distinct))
+    return docs["doc_id"].to_numpy(), Words.between_spaces(docs["text"].combine_chunks())
 
 
 def _covered(places: np.ndarray, window: int, n_words: int) -> np.ndarray:

@@ -103,6 +103,19 @@ def test_sequences_keep_to_one_subject_and_apart_from_copies(spark):
     assert np.mean([len(set(ids)) == len(ids) for ids in held]) > 0.95
 
 
+def test_a_hot_id_spreads_over_shards_and_its_rows_are_numbered_once(spark, ids_of):
+    rng = random.Random(3)
+    rows = [(n, prose(rng, 10)) for n in range(300)] + [(-1, "one and the same row")] * 1200
+    rows += [(-2, prose(rng, 10)) for _ in range(20)]
+    pieces = pack(documents(spark, rows), sequence_tokens=10**6, shard_bytes=40_000).collect()
+    packed = Counter((piece.doc_id, piece.ids) for piece in pieces)
+    assert packed == Counter((doc_id, ids_of(text)) for doc_id, text in rows)
+    for doc_id, n_rows in ((-1, 1200), (-2, 20)):
+        assert sorted(row["copy"] for row in pieces if row.doc_id == doc_id) == [*range(n_rows)]
+    # Sequences are so long here that each holds a whole shard.
+    assert max(Counter(piece.sequence_id for piece in pieces).values()) < 300
+
+
 def test_no_documents(spark):
     assert pack(documents(spark, [])).isEmpty()
 

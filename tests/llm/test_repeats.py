@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lexigraph.llm import queries
+from lexigraph.llm.documents import distinct_texts
 from lexigraph.llm.recompression import NO_ANCHOR, window_anchors
 from lexigraph.llm.repeats import remove_repeats
 from lexigraph.llm.words import Words
@@ -99,3 +100,10 @@ def test_query_equals_brute_force(spark, medium_tables):
         doc_id: (n_words, n_removed, hashlib.sha256(text.encode()).hexdigest())
         for doc_id, (n_words, n_removed, text, _) in brute_force(docs.collect(), 20).items()
     }
+
+
+def test_a_hot_repeated_row_reaches_its_shard_once(spark):
+    rows = [(1, "a b c")] * 500 + [(2, None), (2, ""), (3, "a b c"), (None, "a b c")]
+    docs = documents(spark, rows)
+    assert by_key(distinct_texts(docs)) == {1: "a b c", 2: "", 3: "a b c"}
+    assert by_key(remove_repeats(docs, 2).select("doc_id", "n_removed")) == {1: 0, 2: 0, 3: 3}
