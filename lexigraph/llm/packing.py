@@ -36,7 +36,7 @@ from lexigraph.llm.arrays import (
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
 from lexigraph.llm.documents import hash_fraction, identified_texts, split_by_id
 from lexigraph.llm.shards import shard_count
-from lexigraph.llm.tokenizing import encode_words, read_tokenizer
+from lexigraph.llm.tokenizing import encode_words, gathered, read_tokenizer
 from lexigraph.llm.words import Words
 from lexigraph.plans.lineage import fresh_table, release
 from lexigraph.plans.ordering import expand_range, running_total
@@ -257,8 +257,7 @@ class _Packer:
         codes, bounds = encoded.indices.to_numpy(), asked.offsets.to_numpy()
         terms = pd.factorize(_term_names(encoded.dictionary))[0][codes]
         idf = inverse_frequency(np.bincount(terms, flat(questions, "n_holding")), self.n_documents)
-        ids, n_ids = encode_words(self.tokenizer.value, encoded.dictionary)
-        ids, n_ids = ids[ranges(offsets_of(n_ids)[codes], n_ids[codes])], n_ids[codes]
+        ids, n_ids = gathered(*encode_words(self.tokenizer.value, encoded.dictionary), codes)
         return pa.table(
             {
                 "shard": questions["shard"],

@@ -1,6 +1,11 @@
-"""Token ids word by word, so that each distinct word of a corpus is tokenized only once."""
+"""Token ids word by word, so that each distinct word of a corpus is tokenized only once.
+
+Most of a tokenizer's time goes into normalising and splitting its input. A plain word, which is
+Latin letters and at most one closing mark, is respelled by a table and goes straight to its model.
+"""
 
 import os
+import re
 from array import array
 from pathlib import Path
 
@@ -9,13 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lexigraph.llm.arrays import as_lists, offsets_of, run_heads
+from lexigraph.llm.arrays import as_lists, offsets_of, ranges, run_heads, stable_order
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words are tokenized in lines of about this size: one call each costs more, and so do long lines.
 _LINE_CHARS = 512
 
+# The cased letters of Latin-1. None of them combines with its neighbour.
+_LETTERS = "".join(char for char in map(chr, range(256)) if char.lower() != char.upper())
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The definition in a ``tokenizers`` file, by default ``DEFAULT_TOKENIZER`` in TOKENIZER_DIR.
@@ -36,6 +46,59 @@ def encode_words(definition: str, words: pa.Array) -> tuple[np.ndarray, np.ndarr
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if not _passes_plain_words_on(tokenizer):
+        return _encode_lines(tokenizer, words)
+    is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+    others = _encode_lines(tokenizer, words.filter(~is_plain))
+    plain = _encode_plain(tokenizer, words.filter(is_plain))
+    ids, n_ids = map(np.concatenate, zip(others, plain, strict=True))
+    return gathered(ids, n_ids, stable_order(stable_order(is_plain)))
+
+
+def gathered(
+    ids: np.ndarray, n_ids: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From a result of ``encode_words``, the result for the words with the ``chosen`` numbers."""
+    return ids[ranges(offsets_of(n_ids)[chosen], n_ids[chosen])], n_ids[chosen]
+
+
+def _passes_plain_words_on(tokenizer: Tokenizer) -> bool:
+    """Whether the model gets a plain word as its letters, each respelled, and then its mark."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    fits_in_a_word = re.compile(f"[{_LETTERS}{_MARKS}]+").fullmatch
+    if tokenizer.pre_tokenizer is None or any(map(fits_in_a_word, added)):
+        return False
+    bodies = ("a", "Two", "camelCase", _LETTERS)
+    probes = pa.array([body + mark for body in bodies for mark in ("", *_MARKS)])
+    direct, whole = _encode_plain(tokenizer, probes), _encode_lines(tokenizer, probes)
+    return all(map(np.array_equal, direct, whole))
+
+
+def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    bodies = _respelled(tokenizer, pc.ascii_rtrim(words, _MARKS))
+    marks = pc.utf8_ltrim(words, _LETTERS)
+    parts = pa.concat_arrays([bodies, marks]).dictionary_encode()
+    tokenize = tokenizer.model.tokenize
+    ids, ends = array("i"), array("q", [0])
+    for part in parts.dictionary.to_numpy(zero_copy_only=False):
+        if part:
+            ids.fromlist([token.id for token in tokenize(part)])
+        ends.append(len(ids))
+    body_then_mark = parts.indices.to_numpy().reshape(2, len(words)).T.ravel()
+    ids, n_ids = gathered(np.array(ids, np.int32), np.diff(ends), body_then_mark)
+    return ids, n_ids[::2] + n_ids[1::2]
+
+
+def _respelled(tokenizer: Tokenizer, bodies: pa.Array) -> pa.Array:
+    """Runs of letters, with each letter as the tokenizer's model gets it when it stands alone."""
+    normalised = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    table = {ord(char): "".join(part for part, _ in split(normalised(char))) for char in _LETTERS}
+    respelled = [body.translate(table) for body in bodies.to_numpy(zero_copy_only=False)]
+    return pa.array(respelled, pa.string())
+
+
+def _encode_lines(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
     firsts = np.flatnonzero(run_heads(starts[:-1] // _LINE_CHARS))
     lines = pc.binary_join(as_lists(np.append(firsts, len(words)), words), " ")

@@ -63,11 +63,25 @@ def test_words_tokenized_together_keep_their_own_ids(ids_of):
     letters = "aB1.'İß\u0301\u0323\u00a0\u2001\x85\x00\u1100\u1161\ufb03\U0001f600"
     parts = [*letters, "<|endoftext|>", "'s"]
     words = ["".join(rng.choices(parts, k=rng.randrange(5))) for _ in range(5_000)]
+    words += ["".join(rng.choices("thEsZéÜßµÿ×.,;:!?", k=rng.randrange(8))) for _ in range(5_000)]
     ids, n_ids = encode_words(read_tokenizer(), pa.array(words))
     per_word = np.split(ids, np.cumsum(n_ids)[:-1])
     assert [own.tobytes() for own in per_word] == [ids_of(word)[:-4] for word in words]
 
 
+@pytest.mark.parametrize("change", ["keeps case", "has an added word", "none"])
+@pytest.mark.parametrize("words", [[], ["42"], ["Plain."], ["Unzorbed,", "é", "The", "", "end?"]])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(change, words):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    if change == "keeps case":
+        tokenizer.normalizer = None
+    elif change == "has an added word":
+        tokenizer.add_tokens(["zorb"])
+    wanted = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    ids, n_ids = encode_words(tokenizer.to_str(), pa.array(words, pa.string()))
+    assert (ids.tolist(), n_ids.tolist()) == (sum(wanted, []), [*map(len, wanted)])
+
+
 def test_every_id_of_every_row_lies_in_one_piece(spark, ids_of):
     rng = random.Random(1)
     texts = [None, "", " \t", "It's  ÉTÉ,\x0bé ́x y\x1cz ΟΔΟΣ \U0001f600", "a<|endoftext|>b"]
