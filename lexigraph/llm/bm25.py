@@ -31,9 +31,8 @@ class Bm25Index:
         relative_lengths: np.ndarray,
     ) -> None:
         self.size, n_terms = len(relative_lengths), len(idf)
-        cells, frequency = np.unique(documents << 32 | terms, return_counts=True)
-        document, term = cells >> 32, cells & 0xFFFFFFFF
-        saturation = K1 * (1 - B + B * relative_lengths)
+        document, term, frequency = _term_frequencies(documents, terms)
+        saturation = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
         weight = idf[term] * frequency * (K1 + 1) / (frequency + saturation[document])
         self._terms = term
         self._term_offsets = np.searchsorted(document, np.arange(self.size + 1))
@@ -57,3 +56,9 @@ class Bm25Index:
         sparse = np.bincount(self._holders[postings], self._weights[postings], self.size)
         rows = self._dense_row[terms]
         return sparse + self._dense[rows[rows >= 0]].sum(axis=0)
+
+
+def _term_frequencies(documents: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of document and term, in order, and how often each occurs."""
+    cells, counts = np.unique(documents.astype(np.int64) << 32 | terms, return_counts=True)
+    return (cells >> 32).astype(np.int32), cells.astype(np.int32), counts.astype(np.float32)

@@ -49,6 +49,7 @@ SHARD_BYTES = 8 * 1024 * 1024
 _ROUTES = 2**16
 _ROW_BYTES = 256
 _SLICE_BYTES = 1024 * 1024
+_SLICE_WORDS = 2**16
 _SEQUENCES_PER_SHARD = 2**32
 
 _QUESTIONS = "bucket long, shard long, words string, n_holding array<int>"
@@ -223,8 +224,8 @@ class _Shard(NamedTuple):
 
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """The document and the term of every word."""
-        documents = np.repeat(np.arange(len(self.doc_ids)), np.diff(self.offsets))
-        return documents, self.term_of_word[self.codes]
+        documents = np.repeat(np.arange(len(self.doc_ids), dtype=np.int32), np.diff(self.offsets))
+        return documents, self.term_of_word.astype(np.int32)[self.codes]
 
 
 @dataclass(frozen=True)
@@ -242,7 +243,7 @@ class _Packer:
         """A shard's words, by bucket. One word of each term says how many documents hold it."""
         shard = _Shard.read(rows)
         documents, terms = shard.occurrences()
-        cells = np.sort(terms << 32 | documents)
+        cells = np.sort(terms.astype(np.int64) << 32 | documents)
         n_holding = np.zeros(len(shard.words), np.int32)
         first_of_term = run_heads(np.maximum.accumulate(shard.term_of_word))
         n_holding[first_of_term] = np.bincount(cells[run_heads(cells)] >> 32)
@@ -257,7 +258,9 @@ class _Packer:
         codes, bounds = encoded.indices.to_numpy(), asked.offsets.to_numpy()
         terms = pd.factorize(_term_names(encoded.dictionary))[0][codes]
         idf = inverse_frequency(np.bincount(terms, flat(questions, "n_holding")), self.n_documents)
-        ids, n_ids = gathered(*encode_words(self.tokenizer.value, encoded.dictionary), codes)
+        ids, n_ids = encode_words(self.tokenizer.value, encoded.dictionary)
+        _release_arrow_memory()
+        ids, n_ids = gathered(ids, n_ids, codes)
         return pa.table(
             {
                 "shard": questions["shard"],
@@ -271,7 +274,8 @@ class _Packer:
     def fill(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The pieces of a shard's documents."""
         shard, answers = _Shard.read(rows), answers.sort_by("bucket")
-        answer_of_word = stable_order(stable_order(self._buckets(shard)))
+        _release_arrow_memory()
+        answer_of_word = stable_order(stable_order(self._buckets(shard))).astype(np.int32)
         idf = np.empty(len(shard.term_names), np.float32)
         idf[shard.term_of_word] = flat(answers, "idf")[answer_of_word]
 
@@ -284,7 +288,9 @@ class _Packer:
 
         order = self._order(shard, idf, lengths)
         words = words[ranges(bounds[order], np.diff(bounds)[order])]
-        return self._cut(shard, order, lengths, ids[ranges(offsets_of(n_ids)[words], n_ids[words])])
+        starts, parts = offsets_of(n_ids), np.array_split(words, len(words) // _SLICE_WORDS + 1)
+        stream = np.concatenate([ids[ranges(starts[part], n_ids[part])] for part in parts])
+        return self._cut(shard, order, lengths, stream)
 
     def _order(self, shard: _Shard, idf: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         index = Bm25Index(*shard.occurrences(), idf, shard.sizes / self.mean_bytes)
@@ -318,6 +324,11 @@ class _Packer:
         return shard.term_names[shard.term_of_word] % self.n_buckets
 
 
+def _release_arrow_memory() -> None:
+    """Arrow keeps the memory that it has freed, where the NumPy steps that follow cannot use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _term_names(words: pa.Array) -> np.ndarray:
     """Words are the same search term if they differ only in case and surrounding punctuation."""
     return Words.whole(pc.ascii_trim(pc.utf8_lower(words), string.punctuation)).names()

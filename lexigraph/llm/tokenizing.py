@@ -4,9 +4,11 @@ Most of a tokenizer's time goes into normalising and splitting its input. A plai
 Latin letters and at most one closing mark, is respelled by a table and goes straight to its model.
 """
 
+import itertools
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words are tokenized in lines of about this size: one call each costs more, and so do long lines.
 _LINE_CHARS = 512
+_STRINGS_AT_ONCE = 4096
 
 # The cased letters of Latin-1. None of them combines with its neighbour.
 _LETTERS = "".join(char for char in map(chr, range(256)) if char.lower() != char.upper())
@@ -80,7 +83,7 @@ def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np
     parts = pa.concat_arrays([bodies, marks]).dictionary_encode()
     tokenize = tokenizer.model.tokenize
     ids, ends = array("i"), array("q", [0])
-    for part in parts.dictionary.to_numpy(zero_copy_only=False):
+    for part in _strings(parts.dictionary):
         if part:
             ids.fromlist([token.id for token in tokenize(part)])
         ends.append(len(ids))
@@ -94,8 +97,15 @@ def _respelled(tokenizer: Tokenizer, bodies: pa.Array) -> pa.Array:
     normalised = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
     table = {ord(char): "".join(part for part, _ in split(normalised(char))) for char in _LETTERS}
-    respelled = [body.translate(table) for body in bodies.to_numpy(zero_copy_only=False)]
-    return pa.array(respelled, pa.string())
+    batches = itertools.batched(_strings(bodies), _STRINGS_AT_ONCE)
+    chunks = [pa.array([body.translate(table) for body in batch]) for batch in batches]
+    return pa.chunked_array(chunks, pa.string()).combine_chunks()
+
+
+def _strings(values: pa.Array) -> Iterator[str]:
+    """The values, of which only a few exist as Python objects at any time."""
+    for start in range(0, len(values), _STRINGS_AT_ONCE):
+        yield from values.slice(start, _STRINGS_AT_ONCE).to_numpy(zero_copy_only=False)
 
 
 def _encode_lines(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
