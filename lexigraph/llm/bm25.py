@@ -1,8 +1,10 @@
 """The BM25 inverted index of one shard of documents (Robertson and Zaragoza, 2009)."""
 
+import itertools
+
 import numpy as np
 
-from lexigraph.llm.arrays import offsets_of, ranges, stable_order
+from lexigraph.llm.arrays import offsets_of, ranges, run_heads, stable_order
 
 K1 = 1.2
 B = 0.75
@@ -10,6 +12,9 @@ B = 0.75
 # The postings of a term in at least one document in this many are stored as a dense row.
 _DENSE_FROM = 12
 
+# The others are stored, and fetched, in blocks of this size. A term's last one is padded with zeros.
+_BLOCK = 8
+
 
 def inverse_frequency(n_holding: np.ndarray, n_documents: int) -> np.ndarray:
     """The weight of a term that so many of the documents hold."""
@@ -19,8 +24,8 @@ def inverse_frequency(n_holding: np.ndarray, n_documents: int) -> np.ndarray:
 class Bm25Index:
     """Scores all documents for the distinct terms of any one of them.
 
-    ``documents`` and ``terms`` number the two sides of every occurrence. ``idf`` has one entry per
-    term, and ``relative_lengths`` gives each document's length over the corpus's mean.
+    ``documents``, ascending, and ``terms`` number the two sides of every occurrence. ``idf`` has one
+    entry per term, and ``relative_lengths`` gives each document's length over the corpus's mean.
     """
 
     def __init__(
@@ -31,7 +36,7 @@ class Bm25Index:
         relative_lengths: np.ndarray,
     ) -> None:
         self.size, n_terms = len(relative_lengths), len(idf)
-        document, term, frequency = _term_frequencies(documents, terms)
+        document, term, frequency = term_frequencies(documents, terms)
         saturation = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
         weight = idf[term] * frequency * (K1 + 1) / (frequency + saturation[document])
         self._terms = term
@@ -45,20 +50,29 @@ class Bm25Index:
         self._dense[self._dense_row[term[dense]], document[dense]] = weight[dense]
 
         by_term = np.flatnonzero(~dense)[stable_order(term[~dense])]
-        self._holders, self._weights = document[by_term], weight[by_term]
-        self._n_postings = np.where(is_dense, 0, n_holding)
-        self._first_posting = offsets_of(self._n_postings)
+        n_postings = np.where(is_dense, 0, n_holding)
+        self._n_blocks = -(-n_postings // _BLOCK)
+        self._first_block = offsets_of(self._n_blocks)
+        places = ranges(_BLOCK * self._first_block[:-1], n_postings)
+        self._holders = np.zeros((self._first_block[-1], _BLOCK), np.min_scalar_type(self.size))
+        self._weights = np.zeros(self._holders.shape, np.float32)
+        self._holders.ravel()[places] = document[by_term]
+        self._weights.ravel()[places] = weight[by_term]
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every document, with all the terms of ``seed`` as the query."""
-        terms = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
-        postings = ranges(self._first_posting[terms], self._n_postings[terms])
-        sparse = np.bincount(self._holders[postings], self._weights[postings], self.size)
+        terms = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]].astype(np.intp)
+        blocks = ranges(self._first_block[terms], self._n_blocks[terms])
+        holders, weights = self._holders.take(blocks, 0), self._weights.take(blocks, 0)
+        sparse = np.bincount(holders.ravel(), weights.ravel(), self.size)
         rows = self._dense_row[terms]
-        return sparse + self._dense[rows[rows >= 0]].sum(axis=0)
+        return sparse + self._dense.take(rows[rows >= 0], 0).sum(axis=0)
 
 
-def _term_frequencies(documents: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of document and term, in order, and how often each occurs."""
-    cells, counts = np.unique(documents.astype(np.int64) << 32 | terms, return_counts=True)
-    return (cells >> 32).astype(np.int32), cells.astype(np.int32), counts.astype(np.float32)
+def term_frequencies(documents: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of ascending ``documents`` and terms, in order, and their counts."""
+    terms, heads = terms.astype(np.int32), run_heads(documents)
+    for start, end in itertools.pairwise([*np.flatnonzero(heads).tolist(), len(terms)]):
+        terms[start:end].sort()
+    firsts = np.flatnonzero(heads | run_heads(terms))
+    return documents[firsts], terms[firsts], np.diff(firsts, append=len(terms)).astype(np.float32)

@@ -33,7 +33,7 @@ from lexigraph.llm.arrays import (
     slices,
     stable_order,
 )
-from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
+from lexigraph.llm.bm25 import Bm25Index, inverse_frequency, term_frequencies
 from lexigraph.llm.documents import hash_fraction, identified_texts, split_by_id
 from lexigraph.llm.shards import shard_count
 from lexigraph.llm.tokenizing import encode_words, gathered, read_tokenizer
@@ -189,7 +189,7 @@ def _route(text: Column) -> Column:
 
 
 class _Shard(NamedTuple):
-    """Documents in a fixed order, and their words and terms, numbered as they first occur."""
+    """Documents in a fixed order, and their numbered words. Terms are numbered in that order."""
 
     number: int
     doc_ids: np.ndarray
@@ -204,17 +204,17 @@ class _Shard(NamedTuple):
     @classmethod
     def read(cls, rows: pa.Table) -> "_Shard":
         docs = rows.sort_by([(name, "ascending") for name in ("doc_id", "first_copy", "text")])
-        split = pc.ascii_split_whitespace(docs["text"].combine_chunks())
-        encoded = split.values.dictionary_encode()
+        words = Words.between_spaces(docs["text"].combine_chunks())
+        codes, distinct = words.numbered()
         return cls(
             docs["shard"][0].as_py(),
             docs["doc_id"].to_numpy(),
             docs["first_copy"].to_numpy(),
             pc.binary_length(docs["text"]).to_numpy() + _ROW_BYTES,
-            split.offsets.to_numpy(),
-            encoded.indices.to_numpy(),
-            encoded.dictionary,
-            *pd.factorize(_term_names(encoded.dictionary)),
+            words.offsets,
+            codes,
+            distinct,
+            *pd.factorize(_term_names(distinct)),
         )
 
     def copies(self) -> np.ndarray:
@@ -225,7 +225,7 @@ class _Shard(NamedTuple):
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """The document and the term of every word."""
         documents = np.repeat(np.arange(len(self.doc_ids), dtype=np.int32), np.diff(self.offsets))
-        return documents, self.term_of_word.astype(np.int32)[self.codes]
+        return documents, self.term_of_word.astype(np.int32).take(self.codes)
 
 
 @dataclass(frozen=True)
@@ -242,11 +242,10 @@ class _Packer:
     def ask(self, rows: pa.Table) -> pa.Table:
         """A shard's words, by bucket. One word of each term says how many documents hold it."""
         shard = _Shard.read(rows)
-        documents, terms = shard.occurrences()
-        cells = np.sort(terms.astype(np.int64) << 32 | documents)
+        _, held_terms, _ = term_frequencies(*shard.occurrences())
         n_holding = np.zeros(len(shard.words), np.int32)
         first_of_term = run_heads(np.maximum.accumulate(shard.term_of_word))
-        n_holding[first_of_term] = np.bincount(cells[run_heads(cells)] >> 32)
+        n_holding[first_of_term] = np.bincount(held_terms)
         columns = {"words": shard.words, "n_holding": n_holding}
         questions = parcels("bucket", self._buckets(shard), columns, shard=shard.number)
         return questions.set_column(2, "words", pc.binary_join(questions["words"], " "))
@@ -282,14 +281,14 @@ class _Packer:
         # The end of a document is one more word, whose only id is the last of all the answers.
         ids = np.append(flat(answers, "ids"), self.end_id).astype("<u4")
         n_ids = np.append(flat(answers, "n_ids"), 1)
-        words = np.insert(answer_of_word[shard.codes], shard.offsets[1:], len(n_ids) - 1)
+        words = np.insert(answer_of_word.take(shard.codes), shard.offsets[1:], len(n_ids) - 1)
         bounds = shard.offsets + np.arange(len(shard.offsets))
-        lengths = np.add.reduceat(n_ids[words], bounds[:-1])
+        lengths = np.add.reduceat(n_ids.take(words), bounds[:-1])
 
         order = self._order(shard, idf, lengths)
         words = words[ranges(bounds[order], np.diff(bounds)[order])]
         starts, parts = offsets_of(n_ids), np.array_split(words, len(words) // _SLICE_WORDS + 1)
-        stream = np.concatenate([ids[ranges(starts[part], n_ids[part])] for part in parts])
+        stream = np.concatenate([ids[ranges(starts.take(n), n_ids.take(n))] for n in parts])
         return self._cut(shard, order, lengths, stream)
 
     def _order(self, shard: _Shard, idf: np.ndarray, lengths: np.ndarray) -> np.ndarray:

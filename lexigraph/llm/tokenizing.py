@@ -1,14 +1,16 @@
 """Token ids word by word, so that each distinct word of a corpus is tokenized only once.
 
 Most of a tokenizer's time goes into normalising and splitting its input. A plain word, which is
-Latin letters and at most one closing mark, is respelled by a table and goes straight to its model.
+Latin letters and any closing punctuation, is respelled by a table and goes straight to its model.
 """
 
 import itertools
 import os
 import re
+import string
 from array import array
-from collections.abc import Iterator
+from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +24,13 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words are tokenized in lines of about this size: one call each costs more, and so do long lines.
 _LINE_CHARS = 512
-_STRINGS_AT_ONCE = 4096
+_STRINGS_AT_ONCE = 128
 
 # The cased letters of Latin-1. None of them combines with its neighbour.
 _LETTERS = "".join(char for char in map(chr, range(256)) if char.lower() != char.upper())
-_MARKS = ".,;:!?"
-_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+# ASCII punctuation, except what opens a contraction or a special token.
+_MARKS = "".join(char for char in string.punctuation if char not in "'<[")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -46,10 +49,8 @@ def read_tokenizer(path: str | None = None) -> str:
 
 def encode_words(definition: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all the words, one word after the other, and how many each word has."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _passes_plain_words_on(tokenizer):
+    tokenizer, passes_plain_words_on = _loaded(definition)
+    if not passes_plain_words_on:
         return _encode_lines(tokenizer, words)
     is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
     others = _encode_lines(tokenizer, words.filter(~is_plain))
@@ -65,14 +66,22 @@ def gathered(
     return ids[ranges(offsets_of(n_ids)[chosen], n_ids[chosen])], n_ids[chosen]
 
 
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> tuple[Tokenizer, bool]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, _passes_plain_words_on(tokenizer)
+
+
 def _passes_plain_words_on(tokenizer: Tokenizer) -> bool:
-    """Whether the model gets a plain word as its letters, each respelled, and then its mark."""
+    """Whether the model gets a plain word as its letters, each respelled, and then its marks."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    fits_in_a_word = re.compile(f"[{_LETTERS}{_MARKS}]+").fullmatch
+    fits_in_a_word = re.compile(f"[{_LETTERS}{re.escape(_MARKS)}]+").fullmatch
     if tokenizer.pre_tokenizer is None or any(map(fits_in_a_word, added)):
         return False
     bodies = ("a", "Two", "camelCase", _LETTERS)
-    probes = pa.array([body + mark for body in bodies for mark in ("", *_MARKS)])
+    probes = pa.array([body + mark for body in bodies for mark in ("", "...", _MARKS, *_MARKS)])
     direct, whole = _encode_plain(tokenizer, probes), _encode_lines(tokenizer, probes)
     return all(map(np.array_equal, direct, whole))
 
@@ -81,14 +90,14 @@ def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np
     bodies = _respelled(tokenizer, pc.ascii_rtrim(words, _MARKS))
     marks = pc.utf8_ltrim(words, _LETTERS)
     parts = pa.concat_arrays([bodies, marks]).dictionary_encode()
-    tokenize = tokenizer.model.tokenize
-    ids, ends = array("i"), array("q", [0])
-    for part in _strings(parts.dictionary):
-        if part:
-            ids.fromlist([token.id for token in tokenize(part)])
-        ends.append(len(ids))
+    ids, n_ids = array("i"), array("q")
+    for start in range(0, len(parts.dictionary), _STRINGS_AT_ONCE):
+        strings = parts.dictionary.slice(start, _STRINGS_AT_ONCE).to_numpy(zero_copy_only=False)
+        tokens = [*map(tokenizer.model.tokenize, strings)]
+        ids.fromlist([*map(attrgetter("id"), itertools.chain(*tokens))])
+        n_ids.fromlist([*map(len, tokens)])
     body_then_mark = parts.indices.to_numpy().reshape(2, len(words)).T.ravel()
-    ids, n_ids = gathered(np.array(ids, np.int32), np.diff(ends), body_then_mark)
+    ids, n_ids = gathered(np.array(ids, np.int32), np.array(n_ids), body_then_mark)
     return ids, n_ids[::2] + n_ids[1::2]
 
 
@@ -96,16 +105,13 @@ def _respelled(tokenizer: Tokenizer, bodies: pa.Array) -> pa.Array:
     """Runs of letters, with each letter as the tokenizer's model gets it when it stands alone."""
     normalised = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
-    table = {ord(char): "".join(part for part, _ in split(normalised(char))) for char in _LETTERS}
-    batches = itertools.batched(_strings(bodies), _STRINGS_AT_ONCE)
-    chunks = [pa.array([body.translate(table) for body in batch]) for batch in batches]
-    return pa.chunked_array(chunks, pa.string()).combine_chunks()
-
-
-def _strings(values: pa.Array) -> Iterator[str]:
-    """The values, of which only a few exist as Python objects at any time."""
-    for start in range(0, len(values), _STRINGS_AT_ONCE):
-        yield from values.slice(start, _STRINGS_AT_ONCE).to_numpy(zero_copy_only=False)
+    table = [b" "] * 256
+    for letter in _LETTERS:
+        table[ord(letter)] = "".join(part for part, _ in split(normalised(letter))).encode()
+    line = pc.binary_join(as_lists(np.array([0, len(bodies)]), bodies), " ")[0].as_py()
+    padded = np.array(table)[np.frombuffer(line.encode("latin-1"), np.uint8)]
+    respelled = pa.array([padded.tobytes().translate(None, b"\0")], pa.string())
+    return pc.split_pattern(respelled, " ").values[: len(bodies)]
 
 
 def _encode_lines(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,12 +4,14 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from lexigraph.llm.arrays import offsets_of, ranges, scrambled
 
 _CHUNK = 8
+_SPACES = int.from_bytes(b" " * _CHUNK)
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,23 @@ class Words:
         names[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
         return names
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for every word, and the distinct words that the numbers stand for.
+
+        Most words fit in one chunk. As they hold no space, that chunk identifies them exactly, and
+        numbers are told apart much faster than strings.
+        """
+        fits = self.lengths <= _CHUNK
+        codes = np.empty(len(fits), np.int32)
+        codes[fits], distinct = pd.factorize(
+            self._chunks(self.starts, self.lengths, _SPACES)[fits], size_hint=len(fits) // 8
+        )
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes[fits]] = np.flatnonzero(fits)
+        long = self._strings(np.flatnonzero(~fits)).dictionary_encode()
+        codes[~fits] = len(distinct) + long.indices.to_numpy()
+        return codes, pa.concat_arrays([self._strings(examples), long.dictionary])
+
     def heads(self, n_bytes: int) -> np.ndarray:
         """The first ``n_bytes``, at most eight, of each word as a little-endian number."""
         lengths = np.minimum(self.lengths, n_bytes)
@@ -74,10 +93,20 @@ class Words:
         per_text = pa.array(offsets_of(kept)[self.offsets], pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(per_text, words), " ")
 
-    def _chunks(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Up to eight bytes from each start, as one number."""
+    def _strings(self, chosen: np.ndarray) -> pa.Array:
+        edges = np.zeros(2 * len(self.starts) + 1, np.int32)
+        edges[1::2], edges[2::2] = self.starts, self.starts + self.lengths
+        buffers = pa.py_buffer(edges), pa.py_buffer(self.data)
+        gaps_and_words = pa.StringArray.from_buffers(len(edges) - 1, *buffers)
+        return gaps_and_words.take(2 * chosen + 1)
+
+    def _chunks(self, starts: np.ndarray, lengths: np.ndarray, blank: int = 0) -> np.ndarray:
+        """Up to eight bytes from each start, as one number in which those of ``blank`` are 0."""
         at_every_byte = np.ndarray(max(len(self.data) - _CHUNK + 1, 0), "<u8", self.data, 0, (1,))
-        return at_every_byte[starts] << (8 * np.maximum(_CHUNK - lengths, 0)).view(np.uint64)
+        chunks = at_every_byte[starts]
+        chunks ^= blank
+        chunks <<= 8 * (_CHUNK - np.minimum(lengths, _CHUNK).astype(np.uint8))
+        return chunks
 
 
 def _padded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

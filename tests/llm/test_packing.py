@@ -3,20 +3,24 @@
 import math
 import os
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lexigraph.llm import queries
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
 from lexigraph.llm.packing import pack, sequences
 from lexigraph.llm.tokenizing import encode_words, read_tokenizer
+from lexigraph.llm.words import Words
 from tests.frames import by_key
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, words_of
 
 
 @pytest.fixture(scope="module")
@@ -58,12 +62,21 @@ def test_scores_follow_the_bm25_formula():
         assert index.scores(seed) == pytest.approx(wanted, rel=1e-5)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aaab \x0b\x00é\U0001f600", max_size=40), min_size=1, max_size=6))
+def test_numbered_words_give_back_the_words(texts):
+    codes, distinct = Words.between_spaces(pa.array(texts)).numbered()
+    wanted = [word for text in texts for word in words_of(text)]
+    assert distinct.take(codes).to_pylist() == wanted and len(distinct) == len(set(wanted))
+
+
 def test_words_tokenized_together_keep_their_own_ids(ids_of):
     rng = random.Random(0)
     letters = "aB1.'İß\u0301\u0323\u00a0\u2001\x85\x00\u1100\u1161\ufb03\U0001f600"
     parts = [*letters, "<|endoftext|>", "'s"]
     words = ["".join(rng.choices(parts, k=rng.randrange(5))) for _ in range(5_000)]
     words += ["".join(rng.choices("thEsZéÜßµÿ×.,;:!?", k=rng.randrange(8))) for _ in range(5_000)]
+    words += ["Café" + "".join(rng.choices(string.punctuation + "s", k=3)) for _ in range(5_000)]
     ids, n_ids = encode_words(read_tokenizer(), pa.array(words))
     per_word = np.split(ids, np.cumsum(n_ids)[:-1])
     assert [own.tobytes() for own in per_word] == [ids_of(word)[:-4] for word in words]
@@ -134,6 +147,11 @@ def test_no_documents(spark):
     assert pack(documents(spark, [])).isEmpty()
 
 
+def test_documents_without_any_word_are_their_end_ids(spark):
+    pieces = pack(documents(spark, [(1, None), (2, " "), (3, "")]))
+    assert by_key(pieces.select("doc_id", "offset", "length")) == {1: (0, 1), 2: (1, 1), 3: (2, 1)}
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
