@@ -12,7 +12,7 @@ B = 0.75
 # The postings of a term in at least one document in this many are stored as a dense row.
 _DENSE_FROM = 12
 
-# The others are stored, and fetched, in blocks of this size. A term's last one is padded with zeros.
+# The others are stored and fetched in blocks of this size. A term's last one is padded with zeros.
 _BLOCK = 8
 
 
@@ -24,8 +24,8 @@ def inverse_frequency(n_holding: np.ndarray, n_documents: int) -> np.ndarray:
 class Bm25Index:
     """Scores all documents for the distinct terms of any one of them.
 
-    ``documents``, ascending, and ``terms`` number the two sides of every occurrence. ``idf`` has one
-    entry per term, and ``relative_lengths`` gives each document's length over the corpus's mean.
+    ``documents``, ascending, and ``terms`` number the two sides of every occurrence. ``idf`` has
+    an entry per term, and ``relative_lengths`` is each document's length over the corpus's mean.
     """
 
     def __init__(
