@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.arrays import as_lists, flat, offsets_of, parcels, per_item, ranges, run_heads
-from lexigraph.llm.documents import distinct_texts
+from lexigraph.llm.documents import distinct_texts, hash_fraction
 from lexigraph.llm.recompression import NO_ANCHOR, window_anchors, window_names
 from lexigraph.llm.shards import shard_count
 from lexigraph.llm.words import Words
@@ -54,14 +54,17 @@ def remove_repeats(
     that also start earlier in the input: in a document with a smaller id, or earlier in the same
     one. ``text`` joins the other words by spaces, and ``removed`` lists the ranges of words that
     went. Null and short texts lose nothing. Rows that repeat both id and text are one document,
-    and rows without an id are left out. One document must fit in a task's memory 30 times over.
+    and rows without an id are left out. Different texts under one id are documents of their own,
+    in the order of their hashes. One document must fit in a task's memory 30 times over.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
     texts = distinct_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_shards = shard_count(docs.sparkSession, size, shard_bytes)
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
+    # Shards are ranges of the hash, so their numbers order the texts of one id as it does.
+    shards = texts.withColumn("hash", hash_fraction("doc_id", "text"))
+    shards = shards.withColumn("shard", F.floor(F.col("hash") * n_shards))
 
     def in_shards(mail: DataFrame, step: partial, schema: str) -> DataFrame:
         return shards.groupBy("shard").cogroup(mail.groupBy("shard")).applyInArrow(step, schema)
@@ -126,8 +129,9 @@ def _named_windows(window: int, n_buckets: int, shard: pa.Table, suspects: pa.Ta
 
 
 def _later_windows(bucket: pa.Table) -> pa.Table:
-    """Return to their shards the windows that also stand in a document with a smaller id."""
-    later = _not_first(*(flat(bucket, name) for name in ("name", "check", "doc_id")))
+    """Return to their shards the windows that also stand in an earlier document."""
+    name, check, doc_id = (flat(bucket, column) for column in ("name", "check", "doc_id"))
+    later = _not_first(name, check, doc_id, per_item(bucket, "shard", "place"))
     return _returned(bucket, later | per_item(bucket, "known", "place"), "place")
 
 
@@ -153,7 +157,7 @@ def _cut(window: int, shard: pa.Table, repeats: pa.Table) -> pa.Table:
 
 def _read(shard: pa.Table) -> tuple[np.ndarray, Words]:
     """The ids and words of a shard's documents, in an order that every stage agrees on."""
-    docs = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    docs = shard.sort_by([(name, "ascending") for name in ("doc_id", "hash", "text")])
     return docs["doc_id"].to_numpy(), Words.between_spaces(docs["text"].combine_chunks())
 
 
@@ -165,9 +169,9 @@ def _covered(places: np.ndarray, window: int, n_words: int) -> np.ndarray:
     return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
-def _not_first(name: np.ndarray, check: np.ndarray, age: np.ndarray) -> np.ndarray:
+def _not_first(name: np.ndarray, check: np.ndarray, *age: np.ndarray) -> np.ndarray:
     """Whether another entry with the same name and check has a smaller ``age``."""
-    order = np.lexsort((age, check, name))
+    order = np.lexsort((*reversed(age), check, name))
     later = np.empty(len(order), bool)
     later[order] = ~run_heads(name[order], check[order])
     return later

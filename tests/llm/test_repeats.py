@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lexigraph.llm import queries
-from lexigraph.llm.documents import distinct_texts
+from lexigraph.llm.documents import distinct_texts, hash_fraction
 from lexigraph.llm.recompression import NO_ANCHOR, window_anchors
 from lexigraph.llm.repeats import remove_repeats
 from lexigraph.llm.words import Words
@@ -102,6 +102,15 @@ def test_query_equals_brute_force(spark, medium_tables):
     }
 
 
+@pytest.mark.parametrize("shard_bytes", [500, 10**6])
+def test_the_texts_of_a_hot_id_are_ordered_alike_in_any_number_of_shards(spark, shard_bytes):
+    docs = documents(spark, [(7, f"own{n} a b c") for n in range(300)] + [(8, "a b c")])
+    first = docs.where("doc_id = 7").orderBy(hash_fraction("doc_id", "text")).first().text
+    wanted = {f"own{n}" for n in range(300)} - {first.split()[0]} | {first, ""}
+    kept = [row.text for row in remove_repeats(docs, 3, shard_bytes).collect()]
+    assert sorted(kept) == sorted(wanted)
+
+
 def test_a_hot_repeated_row_reaches_its_shard_once(spark):
     rows = [(1, "a b c")] * 500 + [(2, None), (2, ""), (3, "a b c"), (None, "a b c")]
     docs = documents(spark, rows)
