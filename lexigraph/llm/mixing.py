@@ -1,27 +1,35 @@
 """Mixing sources to target weights by repeating and thinning their documents.
 
 A source's rate is its target over its size. Each of its documents is emitted floor(rate) times, and
-once more with a probability of the rate's fraction, decided by a hash of its id.
+once more with a probability of the rate's fraction, decided by a seeded hash of its id.
+
+Where a few long documents make up much of a source, one such draw can miss the target by half. So
+each source uses, of several seeds, the one that comes closest (rejective sampling; Fuller, 2009).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.documents import hash_fraction, whole_text, word_count
 from lexigraph.plans.lineage import fresh_table
-from lexigraph.plans.ordering import numbered, running_total
+from lexigraph.plans.ordering import expand_range, numbered, running_total
 from lexigraph.plans.skew import lookup_join
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (1, 2, 3)
+SEEDS = range(64)
+
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, source, size)``: the words of every row. A null text has none."""
+    return fresh_table(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
 
-def source_sizes(docs: DataFrame) -> DataFrame:
-    """``(source, source_size)``: the words of each source. Null is a source of its own."""
-    size = F.sum(word_count(whole_text()))
-    return fresh_table(docs.groupBy("source").agg(size.alias("source_size")))
+
+def source_sizes(sizes: DataFrame) -> DataFrame:
+    """``(source, source_size)`` from ``document_sizes``. Null is a source of its own."""
+    return fresh_table(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
@@ -51,43 +59,76 @@ def repetition_rates(
     return sources.select("source", size, target.alias("target"), rate.alias("rate"))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as its source's ``rate`` and the seed say.
+def with_seeds(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Add ``seed``: the one whose draw from ``document_sizes`` is closest to the source's target.
 
-    Every row counts, also a repeated one. Rows that share an id, or have none, share one draw.
-    Texts without words follow their source's rate too. A source without a rate is left out.
+    Ties go to the smaller seed. Given a single seed, the documents' draws are wholly independent.
     """
-    # Wrapped in an array, the null source has a key that joins like any other.
-    key = F.to_json(F.array("source")).alias("key")
-    rows = docs.select(
-        key, hash_fraction(F.lit(seed), "doc_id").alias("draw"), F.struct("*").alias("row")
+    if not seeds:
+        raise ValueError("at least one seed is needed")
+    rates = rates.select(_source_key(), "*")
+    rows = lookup_join(sizes.select(_source_key(), "doc_id", "size"), rates, ["key"])
+    miss = F.abs(F.sum(F.col("size") * _copies()) - F.col("target")).alias("miss")
+    return fresh_table(
+        rows.withColumn("seed", F.explode(F.lit(list(seeds))))
+        .groupBy("source", "source_size", "target", "rate", "seed")
+        .agg(miss)
+        .groupBy("source", "source_size", "target", "rate")
+        .agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed"))
     )
-    whole = F.floor("rate")
-    copies = whole + (F.col("draw") < F.col("rate") - whole).cast("long")
+
+
+def cyclic_recipe(sizes: DataFrame) -> DataFrame:
+    """From ``document_sizes``, the rates and seeds that make the sources weigh 1, 2, 3, 1, ..."""
+    return with_seeds(repetition_rates(cyclic_weights(source_sizes(sizes))), sizes)
+
+
+def mix(docs: DataFrame, recipe: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, each as often as its source's ``rate`` and ``seed`` say.
+
+    Every row counts, also a repeated one. Rows of a source that share an id, or have none, share
+    one draw. Texts without words follow their source's rate too. A source that the recipe lacks is
+    left out.
+    """
+    rows = docs.select(_source_key(), "doc_id", F.struct("*").alias("row"))
     return (
-        lookup_join(rows, rates.select(key, "rate"), ["key"])
-        .select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        lookup_join(rows, recipe.select(_source_key(), "rate", "seed"), ["key"])
+        .select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int"))))
         .select("row.*")
     )
 
 
-def mix_report(docs: DataFrame, mixed: DataFrame, rates: DataFrame) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken, copies, source)``: what a mix took of each id.
+def mix_report(sizes: DataFrame, recipe: DataFrame) -> DataFrame:
+    """``(doc_id, size, source_size, target, taken, copies, source)``: what ``mix`` emits of each
+    row of ``document_sizes``.
 
-    ``taken`` counts words, repeats included. Rows without an id are not reported.
+    ``taken`` counts words, repeats included. A repeated row is reported each time, and so is a row
+    without an id, so the rows of a source add up to its share of the mix.
     """
-    key = F.to_json(F.array("source")).alias("key")
-    sized = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", key, word_count(whole_text()).alias("size")
+    given, mixed = sizes.withColumn("mixed", F.lit(False)), mix(sizes, recipe)
+    n_rows = F.count_if(~F.col("mixed"))
+    counted = (
+        given.union(mixed.withColumn("mixed", F.lit(True)))
+        .groupBy("doc_id", _source_key(), "size")
+        .agg((F.count_if("mixed") / n_rows).cast("long").alias("copies"), n_rows.alias("n_rows"))
     )
-    emitted = mixed.groupBy("doc_id").agg(F.count("*").alias("copies"))
-    counted = sized.distinct().join(emitted, "doc_id", "left").fillna({"copies": 0})
+    rows = expand_range(fresh_table(counted), F.lit(1), F.col("n_rows"), "repeat")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return lookup_join(counted, rates.select(key, "*"), ["key"]).select(
+    return lookup_join(rows, recipe.select(_source_key(), "*"), ["key"]).select(
         "doc_id", "size", "source_size", "target", taken, "copies", "source"
     )
 
 
+def _source_key() -> Column:
+    """Wrapped in an array, the null source has a key that joins like any other."""
+    return F.to_json(F.array("source")).alias("key")
+
+
+def _copies() -> Column:
+    whole = F.floor("rate")
+    return whole + (hash_fraction("seed", "doc_id") < F.col("rate") - whole).cast("long")
+
+
 def _words_per_weight(sources: DataFrame, budget: float, max_repeats: float) -> float:
     """The words that one unit of weight gets once the sources that reach their limit are served.
 

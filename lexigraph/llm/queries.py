@@ -52,9 +52,8 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, ..."""
-    docs = read_table(spark, folder, "documents")
-    rates = mixing.repetition_rates(mixing.cyclic_weights(mixing.source_sizes(docs)))
-    return mixing.mix_report(docs, mixing.mix(docs.select("doc_id", "source"), rates), rates)
+    sizes = mixing.document_sizes(read_table(spark, folder, "documents"))
+    return mixing.mix_report(sizes, mixing.cyclic_recipe(sizes))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

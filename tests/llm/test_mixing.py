@@ -27,8 +27,8 @@ def reshared_targets(sizes):
     return targets
 
 
-def rates_of(docs):
-    return mixing.repetition_rates(mixing.cyclic_weights(mixing.source_sizes(docs)))
+def recipe_of(docs):
+    return mixing.cyclic_recipe(mixing.document_sizes(docs))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -44,9 +44,9 @@ def test_sources_come_near_their_targets(spark):
         sizes[source] += len(words_of(text))
     targets = reshared_targets(sizes)
 
-    rates = rates_of(docs)
-    mixed = mixing.mix(docs, rates)
-    report = by_key(mixing.mix_report(docs, mixed, rates))
+    recipe = recipe_of(docs)
+    mixed = mixing.mix(docs, recipe)
+    report = by_key(mixing.mix_report(mixing.document_sizes(docs), recipe))
 
     assert mixed.columns == docs.columns and runs_no_python(mixed)
     assert len(report) == len(rows)
@@ -56,11 +56,37 @@ def test_sources_come_near_their_targets(spark):
         assert words == size * copies and copies <= 3
         assert abs(copies - target / max(source_size, 1)) < 1
         taken[source] += words
-    assert taken == pytest.approx(targets, rel=0.08)
-    emitted = Counter(row[0] for row in rows_of(mixing.mix(docs.repartition(3), rates)))
+    assert taken == pytest.approx(targets, rel=0.01)
+    emitted = Counter(row[0] for row in rows_of(mixing.mix(docs.repartition(3), recipe)))
     assert emitted == {doc_id: row[4] for doc_id, row in report.items() if row[4]}
 
 
+def test_the_closest_seed_is_chosen_and_one_seed_draws_at_the_fraction(spark):
+    rng = random.Random(2)
+    rows = [(n, "a", int(rng.paretovariate(1.0))) for n in range(2000)]
+    sizes = frame(spark, rows, "doc_id long, source string, size long")
+    total = sum(size for _, _, size in rows)
+    columns = "source string, source_size long, target double, rate double"
+    rates = frame(spark, [("a", total, 1.3 * total, 1.3)], columns)
+
+    def mixed(seeds):
+        return sorted(rows_of(mixing.mix(sizes, mixing.with_seeds(rates, sizes, seeds))))
+
+    draws = [mixed([seed]) for seed in range(4)]
+    assert [len(draw) for draw in draws] == pytest.approx([1.3 * len(rows)] * 4, rel=0.03)
+    closest = min(draws, key=lambda draw: abs(sum(size for _, _, size in draw) - 1.3 * total))
+    assert mixed(range(4)) == closest
+
+
+def test_rows_that_share_an_id_are_reported_one_by_one(spark):
+    rows = [(1, "a", 2), (1, "a", 2), (1, "a", 5), (1, "b", 100), (None, "a", 1), (2, "b", 100)]
+    sizes = frame(spark, rows, "doc_id long, source string, size long")
+    columns = "source string, source_size long, target double, rate double, seed int"
+    recipe = frame(spark, [("a", 10, 30.0, 3.0, 0), ("b", 200, 0.0, 0.0, 0)], columns)
+    report = mixing.mix_report(sizes, recipe).select("doc_id", "source", "size", "taken")
+    assert Counter(rows_of(report)) == Counter((*row, 3 * row[2] * (row[1] == "a")) for row in rows)
+
+
 def test_given_weights_and_share(spark):
     rows = [("a", 100, 1.0), ("b", 10, 3.0), ("c", 90, 0.0), ("d", 0, None)]
     weighted = frame(spark, rows, "source string, source_size long, weight double")
@@ -75,12 +101,12 @@ def test_given_weights_and_share(spark):
 def test_one_source_is_passed_on_as_it_is(spark):
     rows = [(1, "a b", None), (1, "a b", None), (None, "c", None), (2, "w " * 200_000, None)]
     docs = frame(spark, rows, SCHEMA)
-    assert Counter(rows_of(mixing.mix(docs, rates_of(docs)))) == Counter(rows)
+    assert Counter(rows_of(mixing.mix(docs, recipe_of(docs)))) == Counter(rows)
 
 
 def test_no_documents(spark):
     docs = frame(spark, [], SCHEMA)
-    assert mixing.mix(docs, rates_of(docs)).isEmpty()
+    assert mixing.mix(docs, recipe_of(docs)).isEmpty()
 
 
 def test_query_reports_every_document(spark, tiny_tables):
