@@ -33,8 +33,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the rows so that the sources weigh 1, 2, 3, 1, ... Copies keep their id."""
-    rates = mixing.repetition_rates(mixing.cyclic_weights(mixing.source_sizes(docs)))
-    return mixing.mix(docs, rates)
+    return mixing.mix(docs, mixing.cyclic_recipe(mixing.document_sizes(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
