@@ -15,11 +15,14 @@ from lexigraph.plans.skew import lookup_join
 PREFIX_CHARS = 128
 
 
-def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+def exact_copies(
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, with_digests: bool = False
+) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept)``: of identical texts, the largest ``doc_id`` stays.
 
     Texts are compared unchanged, and null equals empty. Rows that repeat both id and text are one
-    document, and rows without an id are left out.
+    document, and rows without an id are left out. Different texts under one id get a row each.
+    ``with_digests`` adds ``text_sha256``, for which texts that were settled early are hashed too.
     """
     prefix = F.xxhash64(F.left("text", F.lit(prefix_chars)))
     texts = identified_texts(docs).withColumns({"length": F.octet_length("text"), "prefix": prefix})
@@ -27,7 +30,7 @@ def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     same_length = lookup_join(outlines, _crowded(outlines, "length"), ["length"], "left_semi")
     survivors = KeyFilter(_crowded(same_length, "length", "prefix"), ["length", "prefix"])
 
-    _, settled = survivors.split(outlines)
+    _, settled = survivors.split(texts if with_digests else outlines)
     unsettled, _ = survivors.split(texts)
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = fresh_table(unsettled.select("doc_id", digest).distinct())
@@ -36,12 +39,14 @@ def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
     )
-    return (
-        lookup_join(digests, groups, ["digest"])
-        .select("doc_id", "keep_id", "group_size")
-        .union(settled.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1)))
-        .withColumn("kept", F.col("doc_id") == F.col("keep_id"))
-    )
+    grouped = lookup_join(digests, groups, ["digest"])
+    alone = settled.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
+    columns = ["doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id AS kept")]
+    if with_digests:
+        grouped = grouped.withColumn("text_sha256", F.lower(F.hex("digest")))
+        alone = alone.withColumn("text_sha256", F.sha2("text", 256))
+        columns.append("text_sha256")
+    return grouped.select(columns).union(alone.select(columns))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm import mixing, toxicity
 from lexigraph.llm.capture_index import capture_index
-from lexigraph.llm.documents import identified_texts
 from lexigraph.llm.exact_copies import exact_copies
 from lexigraph.llm.licenses import scan_licenses
 from lexigraph.llm.neighbours import build_index
@@ -79,9 +78,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays of its identical copies, and its text's digest."""
-    docs = read_table(spark, folder, "documents")
-    digests = identified_texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests.distinct(), "doc_id")
+    return exact_copies(read_table(spark, folder, "documents"), with_digests=True)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Exact duplicates equal a grouping by the whole text."""
 
+import hashlib
+
 import pytest
 
 from lexigraph.llm import key_filter, queries, queries_sql
@@ -47,6 +49,15 @@ def test_a_hot_group_and_a_full_bitmap_change_nothing(spark, monkeypatch):
     assert by_key(exact_copies(documents(spark, rows))) == expected(rows)
 
 
+def test_each_text_of_a_repeated_id_has_its_own_group_and_digest(spark):
+    groups = {(1, "a"): (2, 2), (1, "b"): (1, 2), (1, "alone"): (1, 1)}
+    groups |= {(2, "a"): (2, 2), (0, "b"): (1, 2)}
+    assert sorted(rows_of(exact_copies(documents(spark, groups), with_digests=True))) == sorted(
+        (doc_id, keep_id, size, doc_id == keep_id, hashlib.sha256(text.encode()).hexdigest())
+        for (doc_id, text), (keep_id, size) in groups.items()
+    )
+
+
 def test_dropping_keeps_one_whole_row_per_text(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_copies(docs)
