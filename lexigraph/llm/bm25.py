@@ -1,19 +1,27 @@
 """The BM25 inverted index of one shard of documents (Robertson and Zaragoza, 2009)."""
 
 import itertools
+from collections.abc import Iterator, Sequence
+from typing import Self
 
 import numpy as np
 
-from lexigraph.llm.arrays import offsets_of, ranges, run_heads, stable_order
+from lexigraph.llm.arrays import offsets_of, ranges, run_heads, slices, stable_order
 
 K1 = 1.2
 B = 0.75
 
-# The postings of a term in at least one document in this many are stored as a dense row.
+# A term in one document and one query in this many, or in as many pairs, is scored as a dense row.
 _DENSE_FROM = 12
 
-# The others are stored and fetched in blocks of this size. A term's last one is padded with zeros.
-_BLOCK = 8
+# Queries are scored in blocks of about this many scores and postings.
+_BLOCK_CELLS = 2**20
+
+# So many postings are added up at a time, which fit the processor's cache.
+_CACHED_POSTINGS = 2**14
+
+# Weights are multiples of this, so that their sums are exact in any order and equal scores tie.
+_WEIGHT_UNIT = 2.0**-28
 
 
 def inverse_frequency(n_holding: np.ndarray, n_documents: int) -> np.ndarray:
@@ -22,7 +30,7 @@ def inverse_frequency(n_holding: np.ndarray, n_documents: int) -> np.ndarray:
 
 
 class Bm25Index:
-    """Scores all documents for the distinct terms of any one of them.
+    """Scores its documents for queries, each of which is a set of terms.
 
     ``documents``, ascending, and ``terms`` number the two sides of every occurrence. ``idf`` has
     an entry per term, and ``relative_lengths`` is each document's length over the corpus's mean.
@@ -35,38 +43,89 @@ class Bm25Index:
         idf: np.ndarray,
         relative_lengths: np.ndarray,
     ) -> None:
-        self.size, n_terms = len(relative_lengths), len(idf)
         document, term, frequency = term_frequencies(documents, terms)
-        saturation = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
-        weight = idf[term] * frequency * (K1 + 1) / (frequency + saturation[document])
-        self._terms = term
-        self._term_offsets = np.searchsorted(document, np.arange(self.size + 1))
-
-        n_holding = np.bincount(term, minlength=n_terms)
-        is_dense = n_holding * _DENSE_FROM >= self.size
-        self._dense_row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._dense = np.zeros((is_dense.sum(), self.size), np.float32)
-        dense = is_dense[term]
-        self._dense[self._dense_row[term[dense]], document[dense]] = weight[dense]
-
-        by_term = np.flatnonzero(~dense)[stable_order(term[~dense])]
-        n_postings = np.where(is_dense, 0, n_holding)
-        self._n_blocks = -(-n_postings // _BLOCK)
-        self._first_block = offsets_of(self._n_blocks)
-        places = ranges(_BLOCK * self._first_block[:-1], n_postings)
-        self._holders = np.zeros((self._first_block[-1], _BLOCK), np.min_scalar_type(self.size))
-        self._weights = np.zeros(self._holders.shape, np.float32)
-        self._holders.ravel()[places] = document[by_term]
-        self._weights.ravel()[places] = weight[by_term]
+        by_term, narrow = stable_order(term), np.min_scalar_type(len(relative_lengths))
+        self._idf = idf.astype(np.float32)
+        self._saturation = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
+        self._n_holding = np.bincount(term, minlength=len(idf)).astype(narrow)
+        self._holders = document[by_term].astype(narrow)
+        self._counts = frequency[by_term].astype(np.min_scalar_type(int(frequency.max(initial=0))))
+
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        """All that has to be stored of the index."""
+        return self._idf, self._saturation, self._n_holding, self._holders, self._counts
+
+    @classmethod
+    def of_arrays(cls, arrays: Sequence[np.ndarray]) -> Self:
+        """The index that gave these ``arrays``."""
+        index = cls.__new__(cls)
+        index._idf, index._saturation, index._n_holding, index._holders, index._counts = arrays
+        return index
+
+    def terms_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of document and term, for the documents that ``chosen`` marks."""
+        postings = np.flatnonzero(chosen.take(self._holders))
+        terms = offsets_of(self._n_holding).searchsorted(postings, "right") - 1
+        return self._holders[postings], terms
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every document, with all the terms of ``seed`` as the query."""
-        terms = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]].astype(np.intp)
-        blocks = ranges(self._first_block[terms], self._n_blocks[terms])
-        holders, weights = self._holders.take(blocks, 0), self._weights.take(blocks, 0)
-        sparse = np.bincount(holders.ravel(), weights.ravel(), self.size)
-        rows = self._dense_row[terms]
-        return sparse + self._dense.take(rows[rows >= 0], 0).sum(axis=0)
+        size = len(self._saturation)
+        _, terms = self.terms_of(np.arange(size) == seed)
+        _, scores = next(self.search(terms, np.array([0, len(terms)]), np.ones(size, bool)))
+        return scores[0]
+
+    def search(
+        self, terms: np.ndarray, offsets: np.ndarray, among: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Blocks of queries, with a row of scores each for the documents that ``among`` marks.
+
+        ``offsets`` cuts the ``terms`` into queries. A term that the index lacks is given as -1.
+        """
+        known = np.flatnonzero(terms >= 0)
+        terms, offsets = terms.take(known), known.searchsorted(offsets)
+        size, n_queries = np.count_nonzero(among), len(offsets) - 1
+        n_asking = np.bincount(terms, minlength=len(self._idf))
+        n_holding, holders, weights = self._postings(np.flatnonzero(n_asking), among)
+        firsts = offsets_of(n_holding)[:-1]
+
+        is_dense = n_holding * (n_asking - 1) * _DENSE_FROM**2 >= size * n_queries
+        dense_row, n_dense = np.cumsum(is_dense) - 1, n_holding[is_dense]
+        dense = np.zeros((len(n_dense), size))
+        places = ranges(firsts[is_dense], n_dense)
+        dense[np.repeat(np.arange(len(dense)), n_dense), holders[places]] = weights[places]
+
+        n_sparse = np.where(is_dense, 0, n_holding).take(terms)
+        n_postings = np.diff(offsets_of(n_sparse)[offsets])
+        for block in slices(n_postings + size + len(dense), _BLOCK_CELLS):
+            bounds = offsets[block.start : block.stop + 1]
+            own, rows = terms[bounds[0] : bounds[-1]], np.arange(len(bounds) - 1)
+            common = np.flatnonzero(is_dense.take(own))
+            asked = np.zeros((len(rows), len(dense)))
+            asked[np.repeat(rows, np.diff(bounds))[common], dense_row[own[common]]] = 1
+            scores = asked @ dense
+            for few in slices(n_postings[block], _CACHED_POSTINGS):
+                theirs = slice(bounds[few.start], bounds[few.stop])
+                places = ranges(firsts.take(terms[theirs]), n_sparse[theirs])
+                cells = np.repeat(rows[few] * size, n_postings[block][few])
+                cells += holders[places]
+                np.add.at(scores.ravel(), cells, weights[places])
+            yield block, scores
+
+    def _postings(self, terms: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of ascending terms in the marked documents: postings per term, holders and weights."""
+        n_holding = self._n_holding[terms]
+        places = ranges(offsets_of(self._n_holding)[terms], n_holding)
+        marked = np.flatnonzero(among.take(self._holders.take(places)))
+        term, places = np.repeat(terms, n_holding).take(marked), places.take(marked)
+        document = self._holders.take(places).astype(np.intp)
+        count = self._counts.take(places).astype(np.float32)
+        weight = self._idf.take(term) * count * (K1 + 1) / (count + self._saturation.take(document))
+        return (
+            np.bincount(term, minlength=len(self._idf)),
+            (np.cumsum(among, dtype=np.int32) - 1).take(document),
+            np.ceil(weight / _WEIGHT_UNIT).astype(np.float64) * _WEIGHT_UNIT,
+        )
 
 
 def term_frequencies(documents: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,17 +1,22 @@
 """Packing documents into training sequences, each filled with a seed's lexical neighbours.
 
-1. Documents are dealt into shards of bounded size by a MinHash of their words, so that two meet
-   more surely the more words they share. The rows of a hot MinHash or id spread over many shards.
+1. Documents are dealt into shards by a hash of their id. The rows of a hot id spread over many.
 2. Each shard sends out its distinct words. Where equal words meet, they are tokenized once and get
    their document frequency in the whole corpus; both go back to the shard.
-3. Each shard builds its BM25 index. The unused documents that score best for a seed fill the seed's
-   sequence. The one that overflows is cut, and its rest seeds the next sequence.
-
-Only the last sequence of a shard has room to spare.
+3. Each shard stores its token ids and its BM25 index.
+4. Blocks of seeds search every shard. The unused documents of the whole corpus that score best for
+   a seed fill the seed's sequence. The one that overflows is cut, and its rest seeds the next
+   sequence. Many such chains of sequences grow side by side, and take documents in turns.
+5. Each shard learns where its documents lie, and cuts their ids into pieces.
+
+Only the last sequence of a chain has room to spare. Every seed scores every unused document, so the
+work grows with the square of the corpus. The turns are settled in the calling process, which holds
+a few numbers per document.
 """
 
 import math
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,40 +25,44 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.arrays import (
-    as_lists,
     flat,
+    from_blob,
     offsets_of,
     parcels,
     ranges,
     run_heads,
-    slices,
+    single_rows,
     stable_order,
+    to_blob,
 )
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency, term_frequencies
 from lexigraph.llm.documents import hash_fraction, identified_texts, split_by_id
+from lexigraph.llm.retrieval import CorpusIndex, retrieval_places
 from lexigraph.llm.shards import shard_count
 from lexigraph.llm.tokenizing import encode_words, gathered, read_tokenizer
 from lexigraph.llm.words import Words
 from lexigraph.plans.lineage import fresh_table, release
 from lexigraph.plans.ordering import expand_range, running_total
+from lexigraph.plans.skew import lookup_join
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 SHARD_BYTES = 8 * 1024 * 1024
 
-# MinHashes are folded into this many routes, which bounds the broadcast table of their sizes.
-_ROUTES = 2**16
 _ROW_BYTES = 256
-_SLICE_BYTES = 1024 * 1024
 _SLICE_WORDS = 2**16
-_SEQUENCES_PER_SHARD = 2**32
+_SEQUENCE_IDS_PER_CHAIN = 2**32
+
+# Longer chains leave fewer sequences unfilled, but take more searches one after the other.
+_SEQUENCES_PER_CHAIN = 64
 
 _QUESTIONS = "bucket long, shard long, words string, n_holding array<int>"
-_ANSWERS = "shard long, bucket long, idf array<float>, n_ids array<int>, ids array<int>"
+_ANSWERS = "shard long, bucket long, answer binary"
+_STORED = "shard long, outline binary, index binary, tokens binary"
 _PIECES = (
     "doc_id long, copy long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -79,21 +88,16 @@ def pack(
         raise ValueError("a sequence holds at least one token")
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    texts, route = identified_texts(docs), _route(F.col("text")).alias("route")
-    size = (F.octet_length("text") + _ROW_BYTES).alias("size")
-    outlines = fresh_table(texts.select("doc_id", route, size))
-    totals = F.sum("size").alias("size"), F.count("*").alias("n_documents")
-    routes = fresh_table(outlines.groupBy("route").agg(*totals))
-    all_bytes, n_documents = (n or 1 for n in routes.groupBy().sum("size", "n_documents").first())
-    texts = _with_first_copy(texts, _scattered_ids(outlines, shard_bytes)).select("*", route)
+    texts, size = identified_texts(docs), (F.octet_length("text") + _ROW_BYTES).alias("size")
+    outlines = fresh_table(texts.select("doc_id", size))
+    all_bytes, n_documents = outlines.agg(F.sum("size"), F.count("*")).first()
+    texts = _with_first_copy(texts, _scattered_ids(outlines, shard_bytes))
     release(outlines)
+    if not n_documents:
+        return spark.createDataFrame([], _PIECES)
 
-    ends = running_total(routes, ["route"], F.col("size"), "end")
-    place = F.col("end") - 1 - F.floor(hash_fraction("doc_id", "first_copy") * F.col("size"))
-    even_bytes = math.ceil(all_bytes / math.ceil(all_bytes / shard_bytes))
-    shards = texts.join(F.broadcast(ends), "route", "left").select(
-        "doc_id", "first_copy", "text", F.floor(place / even_bytes).alias("shard")
-    )
+    n_shards = math.ceil(all_bytes / shard_bytes)
+    shards = texts.withColumn("shard", F.floor(hash_fraction("doc_id", "first_copy") * n_shards))
     packer = _Packer(
         tokenizer,
         sequence_tokens,
@@ -104,11 +108,13 @@ def pack(
     )
     questions = shards.groupBy("shard").applyInArrow(lambda rows: packer.ask(rows), _QUESTIONS)
     answers = questions.groupBy("bucket").applyInArrow(lambda rows: packer.answer(rows), _ANSWERS)
-    return (
+    stored = fresh_table(
         shards.groupBy("shard")
         .cogroup(answers.groupBy("shard"))
-        .applyInArrow(lambda rows, answered: packer.fill(rows, answered), _PIECES)
+        .applyInArrow(lambda rows, answered: packer.store(rows, answered), _STORED)
     )
+    placed = lookup_join(stored.drop("index"), _places(stored, sequence_tokens), ["shard"])
+    return placed.mapInArrow(lambda batches: packer.cut(batches), _PIECES)
 
 
 def sequences(
@@ -132,31 +138,24 @@ def sequences(
     )
 
 
-def retrieval_order(
-    index: Bm25Index, lengths: np.ndarray, doc_ids: np.ndarray, sequence_tokens: int
-) -> np.ndarray:
-    """The order in which greedy filling takes the documents, whose ``doc_ids`` are sorted."""
-    first_copy, end_of_copies = (doc_ids.searchsorted(doc_ids, end) for end in ("left", "right"))
-    used = np.zeros(len(lengths), bool)
-    order, latest, room = [], 0, 0
-    for _ in range(len(lengths)):
-        order.append(latest)
-        used[latest] = True
-        room -= lengths[latest]
-        if room <= 0:
-            room = room % sequence_tokens or sequence_tokens
-            scores = np.where(used, -np.inf, index.scores(latest))
-        copies = scores[first_copy[latest] : end_of_copies[latest]]
-        np.minimum(copies, -1, out=copies)
-        scores[latest] = -np.inf
-        latest = scores.argmax()
-    return np.array(order)
+def _places(stored: DataFrame, sequence_tokens: int) -> DataFrame:
+    """``(shard, places)``: the chain of each of the shard's documents, and its position in it."""
+    shards, outlines = zip(*sorted(stored.select("shard", "outline").collect()))
+    doc_ids, lengths = zip(*map(from_blob, outlines))
+    bounds = offsets_of([*map(len, doc_ids)]).tolist()
+    doc_ids, lengths = np.concatenate(doc_ids), np.concatenate(lengths)
+    wanted = lengths.sum() // (sequence_tokens * _SEQUENCES_PER_CHAIN)
+    n_chains = max(min(wanted, len(lengths) // _SEQUENCES_PER_CHAIN), len(shards))
+    index = CorpusIndex(stored, dict(zip(shards, bounds)))
+    chains, positions = retrieval_places(index, lengths, doc_ids, sequence_tokens, n_chains)
+    places = [to_blob(chains[own], positions[own]) for own in map(slice, bounds, bounds[1:])]
+    table = pa.table({"shard": shards, "places": places})
+    return fresh_table(stored.sparkSession.createDataFrame(table))
 
 
 def _scattered_ids(outlines: DataFrame, shard_bytes: int) -> DataFrame:
-    """The ids whose rows cannot share a shard: they take different routes, or would overfill it."""
-    hot = (F.count("*") > 1) & (F.sum("size") > shard_bytes)
-    scattered = (hot | (F.min("route") != F.max("route"))).alias("scattered")
+    """The ids whose rows cannot share a shard, because they would overfill it."""
+    scattered = ((F.count("*") > 1) & (F.sum("size") > shard_bytes)).alias("scattered")
     by_id = outlines.groupBy("doc_id").agg(scattered)
     return fresh_table(by_id.where("scattered").select("doc_id"))
 
@@ -175,21 +174,8 @@ def _with_first_copy(texts: DataFrame, scattered: DataFrame) -> DataFrame:
     return together.withColumn("first_copy", F.lit(0)).unionByName(copies.drop("count", "end"))
 
 
-def _route(text: Column) -> Column:
-    @F.arrow_udf("long")
-    def route(texts: pa.Array) -> pa.Array:
-        smallest = np.zeros(len(texts), np.uint64)
-        for part in slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
-            words = Words.between_spaces(texts[part])
-            worded = np.diff(words.offsets) > 0
-            smallest[part][worded] = np.minimum.reduceat(words.names(), words.offsets[:-1][worded])
-        return pa.array((smallest % _ROUTES).astype(np.int64))
-
-    return route(text)
-
-
 class _Shard(NamedTuple):
-    """Documents in a fixed order, and their numbered words. Terms are numbered in that order."""
+    """Documents in a fixed order, and their numbered words. Terms are numbered by their names."""
 
     number: int
     doc_ids: np.ndarray
@@ -214,7 +200,7 @@ class _Shard(NamedTuple):
             words.offsets,
             codes,
             distinct,
-            *pd.factorize(_term_names(distinct)),
+            *pd.factorize(_term_names(distinct), sort=True),
         )
 
     def copies(self) -> np.ndarray:
@@ -244,8 +230,9 @@ class _Packer:
         shard = _Shard.read(rows)
         _, held_terms, _ = term_frequencies(*shard.occurrences())
         n_holding = np.zeros(len(shard.words), np.int32)
-        first_of_term = run_heads(np.maximum.accumulate(shard.term_of_word))
-        n_holding[first_of_term] = np.bincount(held_terms)
+        word_of_term = np.empty(len(shard.term_names), np.intp)
+        word_of_term[shard.term_of_word] = np.arange(len(shard.words))
+        n_holding[word_of_term] = np.bincount(held_terms)
         columns = {"words": shard.words, "n_holding": n_holding}
         questions = parcels("bucket", self._buckets(shard), columns, shard=shard.number)
         return questions.set_column(2, "words", pc.binary_join(questions["words"], " "))
@@ -259,70 +246,79 @@ class _Packer:
         idf = inverse_frequency(np.bincount(terms, flat(questions, "n_holding")), self.n_documents)
         ids, n_ids = encode_words(self.tokenizer.value, encoded.dictionary)
         _release_arrow_memory()
-        ids, n_ids = gathered(ids, n_ids, codes)
-        return pa.table(
-            {
-                "shard": questions["shard"],
-                "bucket": questions["bucket"],
-                "idf": as_lists(bounds, idf[terms].astype(np.float32)),
-                "n_ids": as_lists(bounds, n_ids.astype(np.int32)),
-                "ids": as_lists(offsets_of(n_ids)[bounds], ids),
-            }
+        ids, n_ids = gathered(_narrow(ids), n_ids, codes)
+        answers = map(
+            to_blob,
+            np.split(idf[terms].astype(np.float32), bounds[1:-1]),
+            np.split(_narrow(n_ids), bounds[1:-1]),
+            np.split(ids, offsets_of(n_ids)[bounds[1:-1]]),
         )
+        return questions.select(["shard", "bucket"]).append_column("answer", pa.array([*answers]))
 
-    def fill(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """The pieces of a shard's documents."""
-        shard, answers = _Shard.read(rows), answers.sort_by("bucket")
+    def store(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """A shard as one row: its documents' ids and lengths, its index, and its token ids."""
+        shard, answers = _Shard.read(rows), answers.sort_by("bucket")["answer"].to_pylist()
+        no_words = np.empty((3, 0), np.uint8)
+        weights, n_ids, ids = map(np.concatenate, zip(no_words, *map(from_blob, answers)))
         _release_arrow_memory()
         answer_of_word = stable_order(stable_order(self._buckets(shard))).astype(np.int32)
         idf = np.empty(len(shard.term_names), np.float32)
-        idf[shard.term_of_word] = flat(answers, "idf")[answer_of_word]
+        idf[shard.term_of_word] = weights[answer_of_word]
 
         # The end of a document is one more word, whose only id is the last of all the answers.
-        ids = np.append(flat(answers, "ids"), self.end_id).astype("<u4")
-        n_ids = np.append(flat(answers, "n_ids"), 1)
+        ids = _narrow(np.append(ids, self.end_id).astype("<u4"))
+        n_ids = np.append(n_ids, 1)
         words = np.insert(answer_of_word.take(shard.codes), shard.offsets[1:], len(n_ids) - 1)
         bounds = shard.offsets + np.arange(len(shard.offsets))
         lengths = np.add.reduceat(n_ids.take(words), bounds[:-1])
 
-        order = self._order(shard, idf, lengths)
-        words = words[ranges(bounds[order], np.diff(bounds)[order])]
         starts, parts = offsets_of(n_ids), np.array_split(words, len(words) // _SLICE_WORDS + 1)
         stream = np.concatenate([ids[ranges(starts.take(n), n_ids.take(n))] for n in parts])
-        return self._cut(shard, order, lengths, stream)
-
-    def _order(self, shard: _Shard, idf: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         index = Bm25Index(*shard.occurrences(), idf, shard.sizes / self.mean_bytes)
-        return retrieval_order(index, lengths, shard.doc_ids, self.sequence_tokens)
-
-    def _cut(
-        self, shard: _Shard, order: np.ndarray, lengths: np.ndarray, stream: np.ndarray
-    ) -> pa.Table:
-        """Cut the ordered documents' ids wherever a document or a sequence ends."""
-        doc_starts = offsets_of(lengths[order])
-        cuts = np.union1d(doc_starts, np.arange(0, len(stream), self.sequence_tokens))
-        turn = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-        doc = order[turn]
-        sequence, offset = np.divmod(cuts[:-1], self.sequence_tokens)
-        buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(stream)]
         return pa.table(
             {
-                "doc_id": shard.doc_ids[doc],
-                "copy": shard.copies()[doc],
-                "start": cuts[:-1] - doc_starts[turn],
-                "length": np.diff(cuts),
-                "doc_tokens": lengths[doc],
-                "sequence_id": shard.number * _SEQUENCES_PER_SHARD + sequence,
-                "offset": offset,
-                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+                "shard": [shard.number],
+                "outline": [to_blob(shard.doc_ids, lengths)],
+                "index": [to_blob(shard.doc_ids, shard.term_names, *index.arrays())],
+                "tokens": [to_blob(shard.copies(), stream)],
             }
         )
 
+    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the ids of each placed shard wherever a document or a sequence ends."""
+        for row in single_rows(batches):
+            (doc_ids, lengths), (copies, stream), (chains, positions) = (
+                from_blob(row[name][0].as_buffer()) for name in ("outline", "tokens", "places")
+            )
+            first = positions // self.sequence_tokens
+            n_pieces = (positions + lengths - 1) // self.sequence_tokens - first + 1
+            doc, sequence = np.repeat(np.arange(len(lengths)), n_pieces), ranges(first, n_pieces)
+            start = np.maximum(sequence * self.sequence_tokens - positions[doc], 0)
+            cuts = np.append(offsets_of(lengths)[doc] + start, len(stream))
+            buffers = [None, *map(pa.py_buffer, [(4 * cuts).astype("<i4"), stream.astype("<u4")])]
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids[doc],
+                    "copy": copies[doc],
+                    "start": start,
+                    "length": np.diff(cuts),
+                    "doc_tokens": lengths[doc],
+                    "sequence_id": chains[doc] * _SEQUENCE_IDS_PER_CHAIN + sequence,
+                    "offset": (positions[doc] + start) % self.sequence_tokens,
+                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+                }
+            )
+
     def _buckets(self, shard: _Shard) -> np.ndarray:
         """Where each distinct word is asked about. All words of one term go to one bucket."""
         return shard.term_names[shard.term_of_word] % self.n_buckets
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """The numbers, none of them negative, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _release_arrow_memory() -> None:
     """Arrow keeps the memory that it has freed, where the NumPy steps that follow cannot use it."""
     pa.default_memory_pool().release_unused()

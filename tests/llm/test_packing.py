@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lexigraph.llm import queries
+from lexigraph.llm import queries, retrieval
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
 from lexigraph.llm.packing import pack, sequences
 from lexigraph.llm.tokenizing import encode_words, read_tokenizer
@@ -130,6 +130,45 @@ def test_sequences_keep_to_one_subject_and_apart_from_copies(spark):
     assert np.mean([len(set(ids)) == len(ids) for ids in held]) > 0.95
 
 
+def test_a_seed_finds_the_one_document_that_shares_its_rare_word_in_any_shard(spark):
+    rng = random.Random(4)
+    rows = [(n, f"{prose(rng, 20, stem=f'own{n}x')} rare{n % 101}") for n in range(202)]
+    pieces = pack(documents(spark, rows), sequence_tokens=10**6, shard_bytes=16_000).collect()
+    groups = by_sequence(pieces, 10**6).values()
+    assert len(groups) > 1
+    assert all(abs(seed.doc_id - nearest.doc_id) == 101 for seed, nearest, *_ in groups)
+
+
+def test_competing_seeds_take_the_best_of_the_whole_corpus_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_SMALLEST_PAGE", 4)
+    monkeypatch.setattr(retrieval, "_LARGEST_PAGE", 16)
+    rng = random.Random(5)
+    texts = [prose(rng, rng.randrange(5, 30), vocabulary=150) for _ in range(150)]
+    pieces = pack(documents(spark, enumerate(texts)), None, 10**6, shard_bytes=8_000).collect()
+    groups = [[piece.doc_id for piece in group] for group in by_sequence(pieces, 10**6).values()]
+
+    counts = [Counter(text.split()) for text in texts]
+    holding = Counter(word for count in counts for word in count)
+    mean_size = np.mean([len(text) + 256 for text in texts])
+
+    def score(seed, doc):
+        saturation = 1.2 * (0.25 + 0.75 * (len(texts[doc]) + 256) / mean_size)
+        return sum(
+            inverse_frequency(holding[word], len(texts)) * n * 2.2 / (n + saturation)
+            for word, n in counts[doc].items()
+            if word in counts[seed]
+        )
+
+    # Replay the filling: some sequence always goes on with the best of all that is left.
+    unused = set(range(len(texts))) - {group[0] for group in groups}
+    while unused:
+        n_before = len(unused)
+        for group in (group for group in groups if len(group) > 1):
+            if score(*group[:2]) >= max(score(group[0], doc) for doc in unused) - 1e-4:
+                unused.remove(group.pop(1))
+        assert len(unused) < n_before
+
+
 def test_a_hot_id_spreads_over_shards_and_its_rows_are_numbered_once(spark, ids_of):
     rng = random.Random(3)
     rows = [(n, prose(rng, 10)) for n in range(300)] + [(-1, "one and the same row")] * 1200
@@ -139,7 +178,7 @@ def test_a_hot_id_spreads_over_shards_and_its_rows_are_numbered_once(spark, ids_
     assert packed == Counter((doc_id, ids_of(text)) for doc_id, text in rows)
     for doc_id, n_rows in ((-1, 1200), (-2, 20)):
         assert sorted(row["copy"] for row in pieces if row.doc_id == doc_id) == [*range(n_rows)]
-    # Sequences are so long here that each holds a whole shard.
+    # Sequences are so long here that each holds a whole chain, and there is one chain per shard.
     assert max(Counter(piece.sequence_id for piece in pieces).values()) < 300
 
 
