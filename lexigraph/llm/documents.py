@@ -54,20 +54,29 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return others.union(fresh_table(repeats.distinct()))
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without_documents(docs: DataFrame, unwanted: DataFrame, by_text: bool = False) -> DataFrame:
     """One row, with all its columns, for each ``doc_id`` of ``docs`` that ``unwanted`` lacks.
 
-    Only the rows of repeated ids are sorted to choose among them; the choice is by content.
+    With ``by_text``, each text of an id is a document of its own, which ``unwanted`` names by
+    ``doc_id`` and ``text_sha256``. Only the rows of repeated ids are hashed, and sorted to choose
+    among them; the choice is by content.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.struct("*").alias("row")
     )
-    unwanted = fresh_table(unwanted.select("doc_id"))
-    repeated = fresh_table(_repeated_ids(rows).join(unwanted, "doc_id", "left_anti"))
-    kept = lookup_join(rows, unwanted.union(repeated), ["doc_id"], "left_anti").select("row")
+    keys = ["doc_id", "text_sha256"] if by_text else ["doc_id"]
+    unwanted = fresh_table(unwanted.select(keys))
+    repeated = _repeated_ids(rows)
+    repeated = fresh_table(repeated if by_text else repeated.join(unwanted, keys, "left_anti"))
+    set_aside = unwanted.select("doc_id").union(repeated)
+    kept = lookup_join(rows, set_aside, ["doc_id"], "left_anti").select("row")
     if not repeated.isEmpty():
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.to_json("row")))
-        repeats = lookup_join(rows, repeated, ["doc_id"], "left_semi").withColumn("place", place)
+        repeats = lookup_join(rows, repeated, ["doc_id"], "left_semi")
+        if by_text:
+            digest = F.sha2(F.coalesce("row.text", F.lit("")), 256).alias("text_sha256")
+            repeats = lookup_join(repeats.select("*", digest), unwanted, keys, "left_anti")
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.to_json("row")))
+        repeats = repeats.withColumn("place", place)
         kept = kept.union(repeats.where(F.col("place") == 1).select("row"))
     return kept.select("row.*")
 

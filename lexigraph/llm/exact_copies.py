@@ -51,7 +51,8 @@ def exact_copies(
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_copies`` keeps, once each and with all their columns."""
-    return without_documents(docs, exact_copies(docs).where(~F.col("kept")))
+    copies = exact_copies(docs, with_digests=True).where(~F.col("kept"))
+    return without_documents(docs, copies, by_text=True)
 
 
 def _crowded(rows: DataFrame, *keys: str) -> DataFrame:

@@ -65,6 +65,19 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert sorted(row[0] for row in rows_of(kept)) == [2, 3, 4, 6, 8, 9, 10, 11, 12]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_dropping_keeps_every_text_of_a_repeated_id(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows = [(1, "a"), (1, "b"), (1, "alone"), (2, "a"), (0, "b")]
+    rows += [(3, "c"), (3, "c"), (3, "d"), (4, None), (4, "e"), (5, ""), (5, None)]
+    docs = documents(spark, rows)
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    wanted = [(1, "alone"), (1, "b"), (2, "a"), (3, "c"), (3, "d"), (4, "e"), (5, "")]
+    assert sorted((row.doc_id, row.text or "") for row in kept.collect()) == wanted
+
+
 def test_no_documents(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()
 
