@@ -16,6 +16,9 @@ from lexigraph.plans.settings import INFER_CONSTRAINTS, session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored, nothing reads the shuffles that led to it.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -64,12 +67,30 @@ def fresh_table(rows: DataFrame) -> DataFrame:
     planning stalls. Such loops pass their tables on through here, and ``release`` the old ones.
     """
     path = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _DROP_SHUFFLES):
+        rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _TABLE_FOLDERS[table] = path
     return table
 
 
+def bucketed_table(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """A ``fresh_table`` whose rows stay where they are when they are joined or grouped by ``key``.
+
+    Writing does not shuffle either: each task writes a file for every bucket that it has rows of.
+    The table is in the catalog only until its layout has been read from there.
+    """
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    path = work_folder(spark, "table")
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with session_settings(spark, _DROP_SHUFFLES):
+        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _TABLE_FOLDERS[table] = path
+    return table
+
+
 def release(*tables: DataFrame | None) -> None:
     """Remove the files of ``fresh_table`` results that nothing will read again.
 

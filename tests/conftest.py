@@ -15,6 +15,7 @@ from tests.small_tables import write_tables, written_rows
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone far from UTC, and not by whole hours, exposes any use of local days or hours.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # Thousands of tiny jobs gain nothing from the optimising compiler or from file checksums.

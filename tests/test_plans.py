@@ -10,6 +10,7 @@ from lexigraph.plans import ordering, skew
 from lexigraph.plans.layout import MAX_PARTITION_ROWS, partitions_for
 from lexigraph.plans.lineage import (
     CHECKPOINT_SETTING,
+    bucketed_table,
     fresh_table,
     release,
     scratch_folder,
@@ -113,3 +114,14 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_bucketed_table_is_grouped_where_it_lies(spark, skewed):
+    table = bucketed_table(skewed, "key", 3)
+    counts = table.groupBy("key").count()
+    assert dict(rows_of(counts)) == {"hot": 60, "a": 2, "unmatched": 1, None: 1}
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert not spark.catalog.listTables()
+    files = table.inputFiles()
+    release(table)
+    assert files and not any(exists(spark, file) for file in files)
