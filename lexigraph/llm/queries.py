@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexigraph.llm import mixing, toxicity
 from lexigraph.llm.capture_index import capture_index
 from lexigraph.llm.exact_copies import exact_copies
+from lexigraph.llm.katz import fit_katz
 from lexigraph.llm.licenses import scan_licenses
 from lexigraph.llm.neighbours import build_index
 from lexigraph.llm.packing import pack
@@ -13,6 +14,7 @@ from lexigraph.llm.repeats import remove_repeats
 from lexigraph.llm.secret_ledger import SecretLedger, span_list
 from lexigraph.llm.secret_rules import BASE_RULES
 from lexigraph.llm.simhash import near_copies
+from lexigraph.llm.token_alignment import tokenize_twice
 from lexigraph.llm.warc import read_warc, write_warc
 from lexigraph.plans.lineage import work_folder
 
@@ -49,6 +51,24 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     )
 
 
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Collapsed texts with their longest run, and checksums in place of the runs and the text."""
+    runs = F.col("runs")
+    most_words = F.array_position("runs.length", F.array_max("runs.length"))
+    longest = F.get(runs, most_words.cast("int") - 1)
+    lines = F.transform(
+        runs, lambda run: F.printf(F.lit("%s,%s,%s\n"), run["start"], run["length"], run["period"])
+    )
+    return collapsed.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, ..."""
     sizes = mixing.document_sizes(read_table(spark, folder, "documents"))
@@ -129,3 +149,26 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     groups = near_copies(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    aligned = tokenize_twice(read_table(spark, folder, "documents")).alignments()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by a trigram model of nine tenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = fit_katz(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -1,5 +1,6 @@
 """Small made-up corpora, and plain readings of them to compare results with."""
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable
@@ -26,6 +27,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def prose(rng: random.Random, n_words: int, vocabulary: int = 5000, stem: str = "w") -> str:
     return " ".join(f"{stem}{rng.randrange(vocabulary)}" for _ in range(n_words))
 
