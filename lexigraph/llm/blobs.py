@@ -9,19 +9,20 @@ import pyarrow.compute as pc
 
 from lexigraph.llm.arrays import as_lists
 
-_SIZE = struct.Struct("<Q")
-_SHAPE = struct.Struct("<BBQ")
+_SIZE = "<Q"
+_SHAPE = "<BBQ"
 
 
 def compressed(data: np.ndarray | pa.Buffer) -> bytes:
     """The bytes in Zstandard form, led by their number."""
     data = pa.py_buffer(data)
-    return _SIZE.pack(data.size) + pa.compress(data, "zstd", asbytes=True)
+    return struct.pack(_SIZE, data.size) + pa.compress(data, "zstd", asbytes=True)
 
 
 def expanded(blob: bytes) -> bytes:
     """What ``compressed`` was given."""
-    return pa.decompress(memoryview(blob)[_SIZE.size :], *_SIZE.unpack_from(blob), "zstd", True)
+    data = memoryview(blob)[struct.calcsize(_SIZE) :]
+    return pa.decompress(data, *struct.unpack_from(_SIZE, blob), "zstd", asbytes=True)
 
 
 def pack_numbers(matrix: np.ndarray) -> bytes:
@@ -29,13 +30,13 @@ def pack_numbers(matrix: np.ndarray) -> bytes:
     matrix = np.ascontiguousarray(matrix, "<i8")
     width = -(-int(matrix.max(initial=0)).bit_length() // 8)
     planes = matrix.view(np.uint8).reshape(*matrix.shape, 8)[:, :, :width].swapaxes(1, 2)
-    return _SHAPE.pack(*planes.shape) + compressed(planes.ravel())
+    return struct.pack(_SHAPE, *planes.shape) + compressed(planes.ravel())
 
 
 def unpack_numbers(blob: bytes) -> np.ndarray:
     """What ``pack_numbers`` was given."""
-    n_rows, width, length = shape = _SHAPE.unpack_from(blob)
-    planes = np.frombuffer(expanded(blob[_SHAPE.size :]), np.uint8).reshape(shape)
+    n_rows, width, length = shape = struct.unpack_from(_SHAPE, blob)
+    planes = np.frombuffer(expanded(blob[struct.calcsize(_SHAPE) :]), np.uint8).reshape(shape)
     matrix = np.zeros((n_rows, length, 8), np.uint8)
     for byte in range(width):
         matrix[:, :, byte] = planes[:, byte]

@@ -37,7 +37,8 @@ class PlainKatz:
             for (context, word), count in counts.items():
                 self.after[context][word] = count
             n_with = Counter(counts.values())
-            self.shares.append(dict(enumerate(good_turing_discounts([n_with[r] for r in range(7)]))))
+            shares = good_turing_discounts([n_with[count] for count in range(7)])
+            self.shares.append(dict(enumerate(shares)))
         self.seen, self.backoff = cache(self.seen), cache(self.backoff)
 
     def seen(self, context):
