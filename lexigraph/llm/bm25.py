@@ -1,25 +1,14 @@
 """The BM25 inverted index of one shard of documents (Robertson and Zaragoza, 2009)."""
 
-import itertools
-from collections.abc import Iterator, Sequence
-from typing import Self
+from typing import NamedTuple
 
 import numpy as np
 
-from lexigraph.llm.arrays import offsets_of, ranges, run_heads, slices, stable_order
+from lexigraph.llm.arrays import offsets_of, ranges, run_heads, stable_order
 
 K1 = 1.2
 B = 0.75
 
-# A term in one document and one query in this many, or in as many pairs, is scored as a dense row.
-_DENSE_FROM = 12
-
-# Queries are scored in blocks of about this many scores and postings.
-_BLOCK_CELLS = 2**20
-
-# So many postings are added up at a time, which fit the processor's cache.
-_CACHED_POSTINGS = 2**14
-
 # Weights are multiples of this, so that their sums are exact in any order and equal scores tie.
 _WEIGHT_UNIT = 2.0**-28
 
@@ -29,109 +18,66 @@ def inverse_frequency(n_holding: np.ndarray, n_documents: int) -> np.ndarray:
     return np.log1p((n_documents - n_holding + 0.5) / (n_holding + 0.5))
 
 
-class Bm25Index:
-    """Scores its documents for queries, each of which is a set of terms.
+def term_frequencies(documents: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of term and document, in ascending order, and their counts."""
+    pairs = np.sort(terms.astype(np.int64) << 32 | documents)
+    firsts = np.flatnonzero(run_heads(pairs))
+    distinct = pairs.take(firsts)
+    return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+
+
+class Bm25Index(NamedTuple):
+    """Postings by term and then by document. A term has ``n_holding`` of them.
 
-    ``documents``, ascending, and ``terms`` number the two sides of every occurrence. ``idf`` has
-    an entry per term, and ``relative_lengths`` is each document's length over the corpus's mean.
+    A posting has its document in ``holders`` and its number of occurrences in ``counts``. Those
+    that ``queries`` lists are the terms with which their documents search.
     """
 
-    def __init__(
-        self,
+    idf: np.ndarray
+    saturation: np.ndarray
+    n_holding: np.ndarray
+    holders: np.ndarray
+    counts: np.ndarray
+    queries: np.ndarray
+
+    @classmethod
+    def build(
+        cls,
         documents: np.ndarray,
         terms: np.ndarray,
         idf: np.ndarray,
         relative_lengths: np.ndarray,
-    ) -> None:
-        document, term, frequency = term_frequencies(documents, terms)
-        by_term, narrow = stable_order(term), np.min_scalar_type(len(relative_lengths))
-        self._idf = idf.astype(np.float32)
-        self._saturation = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
-        self._n_holding = np.bincount(term, minlength=len(idf)).astype(narrow)
-        self._holders = document[by_term].astype(narrow)
-        self._counts = frequency[by_term].astype(np.min_scalar_type(int(frequency.max(initial=0))))
-
-    def arrays(self) -> tuple[np.ndarray, ...]:
-        """All that has to be stored of the index."""
-        return self._idf, self._saturation, self._n_holding, self._holders, self._counts
+        query_terms: int | None = None,
+    ) -> "Bm25Index":
+        """The index of the occurrences. A query is the ``query_terms`` heaviest terms, or all.
 
-    @classmethod
-    def of_arrays(cls, arrays: Sequence[np.ndarray]) -> Self:
-        """The index that gave these ``arrays``."""
-        index = cls.__new__(cls)
-        index._idf, index._saturation, index._n_holding, index._holders, index._counts = arrays
-        return index
-
-    def terms_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of document and term, for the documents that ``chosen`` marks."""
-        postings = np.flatnonzero(chosen.take(self._holders))
-        terms = offsets_of(self._n_holding).searchsorted(postings, "right") - 1
-        return self._holders[postings], terms
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every document, with all the terms of ``seed`` as the query."""
-        size = len(self._saturation)
-        _, terms = self.terms_of(np.arange(size) == seed)
-        _, scores = next(self.search(terms, np.array([0, len(terms)]), np.ones(size, bool)))
-        return scores[0]
-
-    def search(
-        self, terms: np.ndarray, offsets: np.ndarray, among: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """Blocks of queries, with a row of scores each for the documents that ``among`` marks.
-
-        ``offsets`` cuts the ``terms`` into queries. A term that the index lacks is given as -1.
+        ``idf`` has an entry per term, and ``relative_lengths`` is each document's length over the
+        corpus's mean. Of equally heavy terms, those with the smaller numbers come first.
         """
-        known = np.flatnonzero(terms >= 0)
-        terms, offsets = terms.take(known), known.searchsorted(offsets)
-        size, n_queries = np.count_nonzero(among), len(offsets) - 1
-        n_asking = np.bincount(terms, minlength=len(self._idf))
-        n_holding, holders, weights = self._postings(np.flatnonzero(n_asking), among)
-        firsts = offsets_of(n_holding)[:-1]
-
-        is_dense = n_holding * (n_asking - 1) * _DENSE_FROM**2 >= size * n_queries
-        dense_row, n_dense = np.cumsum(is_dense) - 1, n_holding[is_dense]
-        dense = np.zeros((len(n_dense), size))
-        places = ranges(firsts[is_dense], n_dense)
-        dense[np.repeat(np.arange(len(dense)), n_dense), holders[places]] = weights[places]
-
-        n_sparse = np.where(is_dense, 0, n_holding).take(terms)
-        n_postings = np.diff(offsets_of(n_sparse)[offsets])
-        for block in slices(n_postings + size + len(dense), _BLOCK_CELLS):
-            bounds = offsets[block.start : block.stop + 1]
-            own, rows = terms[bounds[0] : bounds[-1]], np.arange(len(bounds) - 1)
-            common = np.flatnonzero(is_dense.take(own))
-            asked = np.zeros((len(rows), len(dense)))
-            asked[np.repeat(rows, np.diff(bounds))[common], dense_row[own[common]]] = 1
-            scores = asked @ dense
-            for few in slices(n_postings[block], _CACHED_POSTINGS):
-                theirs = slice(bounds[few.start], bounds[few.stop])
-                places = ranges(firsts.take(terms[theirs]), n_sparse[theirs])
-                cells = np.repeat(rows[few] * size, n_postings[block][few])
-                cells += holders[places]
-                np.add.at(scores.ravel(), cells, weights[places])
-            yield block, scores
-
-    def _postings(self, terms: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of ascending terms in the marked documents: postings per term, holders and weights."""
-        n_holding = self._n_holding[terms]
-        places = ranges(offsets_of(self._n_holding)[terms], n_holding)
-        marked = np.flatnonzero(among.take(self._holders.take(places)))
-        term, places = np.repeat(terms, n_holding).take(marked), places.take(marked)
-        document = self._holders.take(places).astype(np.intp)
-        count = self._counts.take(places).astype(np.float32)
-        weight = self._idf.take(term) * count * (K1 + 1) / (count + self._saturation.take(document))
-        return (
-            np.bincount(term, minlength=len(self._idf)),
-            (np.cumsum(among, dtype=np.int32) - 1).take(document),
-            np.ceil(weight / _WEIGHT_UNIT).astype(np.float64) * _WEIGHT_UNIT,
+        term, document, count = term_frequencies(documents, terms)
+        narrow = np.min_scalar_type(len(relative_lengths))
+        index = cls(
+            idf.astype(np.float32),
+            (K1 * (1 - B + B * relative_lengths)).astype(np.float32),
+            np.bincount(term, minlength=len(idf)).astype(narrow),
+            document.astype(narrow),
+            count.astype(np.min_scalar_type(count.max(initial=0))),
+            np.arange(len(term), dtype=np.int32),
         )
-
-
-def term_frequencies(documents: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of ascending ``documents`` and terms, in order, and their counts."""
-    terms, heads = terms.astype(np.int32), run_heads(documents)
-    for start, end in itertools.pairwise([*np.flatnonzero(heads).tolist(), len(terms)]):
-        terms[start:end].sort()
-    firsts = np.flatnonzero(heads | run_heads(terms))
-    return documents[firsts], terms[firsts], np.diff(firsts, append=len(terms)).astype(np.float32)
+        if query_terms is None:
+            return index
+        # The bits of positive floats are in the order of their values.
+        heaviest = stable_order(2**31 - 1 - index._weights(term, index.queries).view(np.int32))
+        heaviest = heaviest.take(np.argsort(index.holders.take(heaviest), kind="stable"))
+        n_terms = np.bincount(document)
+        chosen = heaviest[ranges(offsets_of(n_terms)[:-1], np.minimum(n_terms, query_terms))]
+        return index._replace(queries=np.sort(chosen).astype(np.int32))
+
+    def weights(self, terms: np.ndarray, postings: np.ndarray) -> np.ndarray:
+        """What these postings, which are of these terms, add to the scores of their documents."""
+        return np.ceil(self._weights(terms, postings) / _WEIGHT_UNIT).astype(float) * _WEIGHT_UNIT
+
+    def _weights(self, terms: np.ndarray, postings: np.ndarray) -> np.ndarray:
+        count = self.counts.take(postings).astype(np.float32)
+        saturation = self.saturation.take(self.holders.take(postings))
+        return self.idf.take(terms) * count * (K1 + 1) / (count + saturation)

@@ -3,22 +3,14 @@
 1. Documents are dealt into shards by a hash of their id. The rows of a hot id spread over many.
 2. Each shard sends out its distinct words. Where equal words meet, they are tokenized once and get
    their document frequency in the whole corpus; both go back to the shard.
-3. Each shard stores its token ids and its BM25 index.
-4. Blocks of seeds search every shard. The unused documents of the whole corpus that score best for
-   a seed fill the seed's sequence. The one that overflows is cut, and its rest seeds the next
-   sequence. Many such chains of sequences grow side by side, and take documents in turns.
+3. Each shard stores its words' token ids and its BM25 index.
+4. In rounds, seeds search the index for unused documents, which fill their windows (``filling``).
 5. Each shard learns where its documents lie, and cuts their ids into pieces.
-
-Only the last sequence of a chain has room to spare. Every seed scores every unused document, so the
-work grows with the square of the corpus. The turns are settled in the calling process, which holds
-a few numbers per document.
 """
 
 import math
 import string
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,44 +20,34 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.arrays import (
-    flat,
-    from_blob,
-    offsets_of,
-    parcels,
-    ranges,
-    run_heads,
-    single_rows,
-    stable_order,
-    to_blob,
-)
+from lexigraph.llm import mail
+from lexigraph.llm.arrays import as_lists, from_blob, offsets_of, ranges, run_heads, to_blob
+from lexigraph.llm.blobs import pack_numbers, pack_words, unpack_numbers, unpack_words
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency, term_frequencies
 from lexigraph.llm.documents import hash_fraction, identified_texts, split_by_id
-from lexigraph.llm.retrieval import CorpusIndex, retrieval_places
-from lexigraph.llm.shards import shard_count
+from lexigraph.llm.filling import fill
+from lexigraph.llm.retrieval import PLACE_BITS, CorpusIndex
 from lexigraph.llm.tokenizing import encode_words, gathered, read_tokenizer
 from lexigraph.llm.words import Words
 from lexigraph.plans.lineage import fresh_table, release
 from lexigraph.plans.ordering import expand_range, running_total
-from lexigraph.plans.skew import lookup_join
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 SHARD_BYTES = 8 * 1024 * 1024
+QUERY_TERMS = 25
+REACH = 128
+ROUNDS = 5
 
 _ROW_BYTES = 256
 _SLICE_WORDS = 2**16
-_SEQUENCE_IDS_PER_CHAIN = 2**32
-
-# Longer chains leave fewer sequences unfilled, but take more searches one after the other.
-_SEQUENCES_PER_CHAIN = 64
 
-_QUESTIONS = "bucket long, shard long, words string, n_holding array<int>"
-_ANSWERS = "shard long, bucket long, answer binary"
-_STORED = "shard long, outline binary, index binary, tokens binary"
+_SPLIT = f"shard long, outline binary, codes binary, questions array<struct<{mail.MAIL}>>"
+_STORED = "shard long, outline binary, codes binary, lexicon binary, index binary"
+_DOCUMENTS = "doc long, doc_id long, copy long, doc_tokens long, subject long, first_sequence long"
 _PIECES = (
     "doc_id long, copy long, start long, length long, doc_tokens long, "
-    "sequence_id long, offset long, ids binary"
+    "sequence_id long, offset long, ids binary, seed_id long, round long, score double"
 )
 
 
@@ -75,17 +57,29 @@ def pack(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
     shard_bytes: int = SHARD_BYTES,
+    query_terms: int | None = QUERY_TERMS,
+    reach: int | None = REACH,
+    rounds: int = ROUNDS,
 ) -> DataFrame:
-    """``(doc_id, copy, start, length, doc_tokens, sequence_id, offset, ids)`` for every piece.
+    """``(doc_id, copy, start, length, doc_tokens, sequence_id, offset, ids, ...)`` for every piece.
 
     A document is its text's ids and then ``end_id``, so a null or empty text is that id alone. A
     piece holds ``length`` of them from ``start`` on, as little-endian unsigned 32-bit numbers, and
-    lies at ``offset`` in its sequence. Every row is packed: those that share an id are numbered by
-    ``copy``, and share a sequence only when nothing else is left. Ties go to the smaller id. Rows
-    without an id are left out. The result does not depend on the partitions or the cluster.
+    lies at ``offset`` in its sequence. If it is in a window, ``seed_id``, ``round`` and ``score``
+    say who retrieved it, when and how well. All sequences but one are full.
+
+    A seed's query is the ``query_terms`` of its terms that weigh most in it, of those that another
+    document has too. It reads ``reach`` holders of each, which for rare terms are all. With None
+    for both, all terms and holders count, and the work grows with the square of the corpus. What
+    is unused or unfilled after the ``rounds`` is packed in the order of its rare terms.
+
+    Every row is packed: those that share an id are numbered by ``copy``, and never share a window.
+    Of equal scores, the smaller id is taken first. Rows without an id are left out, other columns
+    are ignored, and an empty table gives no pieces. A text may have any length that leaves its task
+    30 bytes of memory per byte. The result does not depend on the partitions or the cluster.
     """
-    if sequence_tokens < 1:
-        raise ValueError("a sequence holds at least one token")
+    if any(n is not None and n < 1 for n in (sequence_tokens, query_terms, reach)):
+        raise ValueError("the sequence length, the query terms and the reach must be at least 1")
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     texts, size = identified_texts(docs), (F.octet_length("text") + _ROW_BYTES).alias("size")
@@ -97,24 +91,22 @@ def pack(
         return spark.createDataFrame([], _PIECES)
 
     n_shards = math.ceil(all_bytes / shard_bytes)
+    packer = _Packer(tokenizer, end_id, query_terms, n_shards, n_documents, all_bytes / n_documents)
     shards = texts.withColumn("shard", F.floor(hash_fraction("doc_id", "first_copy") * n_shards))
-    packer = _Packer(
-        tokenizer,
-        sequence_tokens,
-        end_id,
-        n_buckets=shard_count(spark, all_bytes, 2 * shard_bytes),
-        n_documents=n_documents,
-        mean_bytes=all_bytes / n_documents,
+    split = shards.groupBy("shard").applyInArrow(lambda rows: packer.split(rows), _SPLIT)
+    split = mail.store_shards(split, n_shards)
+    answers = mail.each_inbox(split.select(F.inline("questions")), packer.answer)
+    stored = mail.each_shard_with_inbox(split.drop("questions"), answers, packer.store, _STORED)
+    stored = mail.store_shards(stored, n_shards)
+    release(split)
+
+    documents = mail.each_shard(
+        stored.select("shard", "outline"), lambda row: _documents(sequence_tokens, row), _DOCUMENTS
     )
-    questions = shards.groupBy("shard").applyInArrow(lambda rows: packer.ask(rows), _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(lambda rows: packer.answer(rows), _ANSWERS)
-    stored = fresh_table(
-        shards.groupBy("shard")
-        .cogroup(answers.groupBy("shard"))
-        .applyInArrow(lambda rows, answered: packer.store(rows, answered), _STORED)
-    )
-    placed = lookup_join(stored.drop("index"), _places(stored, sequence_tokens), ["shard"])
-    return placed.mapInArrow(lambda batches: packer.cut(batches), _PIECES)
+    index = CorpusIndex(stored, n_shards, reach)
+    pieces = fill(fresh_table(documents), index, sequence_tokens, rounds)
+    pieces = pieces.withColumn("shard", F.shiftright("doc", PLACE_BITS)).groupBy("shard")
+    return stored.drop("index").groupBy("shard").cogroup(pieces).applyInArrow(_cut, _PIECES)
 
 
 def sequences(
@@ -174,144 +166,128 @@ def _with_first_copy(texts: DataFrame, scattered: DataFrame) -> DataFrame:
     return together.withColumn("first_copy", F.lit(0)).unionByName(copies.drop("count", "end"))
 
 
-class _Shard(NamedTuple):
-    """Documents in a fixed order, and their numbered words. Terms are numbered by their names."""
-
-    number: int
-    doc_ids: np.ndarray
-    first_copies: np.ndarray
-    sizes: np.ndarray
-    offsets: np.ndarray
-    codes: np.ndarray
-    words: pa.Array
-    term_of_word: np.ndarray
-    term_names: np.ndarray
-
-    @classmethod
-    def read(cls, rows: pa.Table) -> "_Shard":
-        docs = rows.sort_by([(name, "ascending") for name in ("doc_id", "first_copy", "text")])
-        words = Words.between_spaces(docs["text"].combine_chunks())
-        codes, distinct = words.numbered()
-        return cls(
-            docs["shard"][0].as_py(),
-            docs["doc_id"].to_numpy(),
-            docs["first_copy"].to_numpy(),
-            pc.binary_length(docs["text"]).to_numpy() + _ROW_BYTES,
-            words.offsets,
-            codes,
-            distinct,
-            *pd.factorize(_term_names(distinct), sort=True),
-        )
-
-    def copies(self) -> np.ndarray:
-        """Each document's number among all the rows with its id."""
-        heads = np.flatnonzero(run_heads(self.doc_ids, self.first_copies))
-        return ranges(self.first_copies[heads], np.diff(heads, append=len(self.doc_ids)))
-
-    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
-        """The document and the term of every word."""
-        documents = np.repeat(np.arange(len(self.doc_ids), dtype=np.int32), np.diff(self.offsets))
-        return documents, self.term_of_word.astype(np.int32).take(self.codes)
-
-
 @dataclass(frozen=True)
 class _Packer:
     """The work of the tasks, with the settings and corpus statistics that they share."""
 
     tokenizer: Broadcast
-    sequence_tokens: int
     end_id: int
-    n_buckets: int
+    query_terms: int | None
+    n_shards: int
     n_documents: int
     mean_bytes: float
 
-    def ask(self, rows: pa.Table) -> pa.Table:
-        """A shard's words, by bucket. One word of each term says how many documents hold it."""
-        shard = _Shard.read(rows)
-        _, held_terms, _ = term_frequencies(*shard.occurrences())
-        n_holding = np.zeros(len(shard.words), np.int32)
-        word_of_term = np.empty(len(shard.term_names), np.intp)
-        word_of_term[shard.term_of_word] = np.arange(len(shard.words))
-        n_holding[word_of_term] = np.bincount(held_terms)
-        columns = {"words": shard.words, "n_holding": n_holding}
-        questions = parcels("bucket", self._buckets(shard), columns, shard=shard.number)
-        return questions.set_column(2, "words", pc.binary_join(questions["words"], " "))
-
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """For each shard's words in one bucket, in the order asked: their weights and ids."""
-        asked = pc.split_pattern(questions["words"].combine_chunks(), " ")
-        encoded = asked.values.dictionary_encode()
-        codes, bounds = encoded.indices.to_numpy(), asked.offsets.to_numpy()
-        terms = pd.factorize(_term_names(encoded.dictionary))[0][codes]
-        idf = inverse_frequency(np.bincount(terms, flat(questions, "n_holding")), self.n_documents)
-        ids, n_ids = encode_words(self.tokenizer.value, encoded.dictionary)
+    def split(self, rows: pa.Table) -> pa.Table:
+        """A shard's texts as codes for its distinct words, and its questions about those words.
+
+        All words of a term go to one receiver, and one of them says how many ids hold the term.
+        """
+        docs = rows.sort_by([(name, "ascending") for name in ("doc_id", "first_copy", "text")])
+        shard, doc_ids = docs["shard"][0].as_py(), docs["doc_id"].to_numpy()
+        words = Words.between_spaces(docs["text"].combine_chunks())
+        (codes, distinct), offsets = words.numbered(), words.offsets
+        del words
+        term_of_word, names = pd.factorize(_term_names(distinct))
+        holders = np.repeat(np.cumsum(run_heads(doc_ids), dtype=np.int32), np.diff(offsets))
+        word_of_term = np.empty(len(names), np.intp)
+        word_of_term[term_of_word] = np.arange(len(distinct))
+        n_holding = np.zeros(len(distinct), np.int32)
+        n_holding[word_of_term] = np.bincount(term_frequencies(holders, term_of_word[codes])[0])
+
+        routes = mail.Routes.to(names[term_of_word] % self.n_shards)
+        lines = pack_words(distinct.take(routes.order), routes.offsets)
+        lines = (np.frombuffer(line, np.uint8) for line in lines)
+        letters = map(to_blob, lines, routes.parts(_narrow(n_holding)))
+        questions = mail.addressed(shard, routes.receivers, letters).to_struct_array()
+        copies = _copies(doc_ids, docs["first_copy"].to_numpy())
+        row = mail.shard_row(
+            shard=shard,
+            outline=to_blob(doc_ids, copies, pc.binary_length(docs["text"]).to_numpy(), offsets),
+            codes=pack_numbers(routes.restored(np.arange(len(distinct))).take(codes)[None]),
+        )
+        whole = np.array([0, len(questions)])
+        return pa.table(row.append_column("questions", as_lists(whole, questions)))
+
+    def answer(self, inbox: mail.Inbox) -> pa.RecordBatch:
+        """For each word asked: the number of its term, the holders of that, and the word's ids."""
+        lines, n_holding = zip(*map(from_blob, inbox.letters))
+        asked, bounds = unpack_words(*map(bytes, lines))
+        asked = asked.dictionary_encode()
+        codes = asked.indices.to_numpy()
+        terms = pd.factorize(_term_names(asked.dictionary))[0][codes]
+        n_holding = np.bincount(terms, np.concatenate(n_holding)).astype(np.int64)
+        ids, n_ids = encode_words(self.tokenizer.value, asked.dictionary)
         _release_arrow_memory()
         ids, n_ids = gathered(_narrow(ids), n_ids, codes)
-        answers = map(
-            to_blob,
-            np.split(idf[terms].astype(np.float32), bounds[1:-1]),
-            np.split(_narrow(n_ids), bounds[1:-1]),
-            np.split(ids, offsets_of(n_ids)[bounds[1:-1]]),
-        )
-        return questions.select(["shard", "bucket"]).append_column("answer", pa.array([*answers]))
-
-    def store(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """A shard as one row: its documents' ids and lengths, its index, and its token ids."""
-        shard, answers = _Shard.read(rows), answers.sort_by("bucket")["answer"].to_pylist()
-        no_words = np.empty((3, 0), np.uint8)
-        weights, n_ids, ids = map(np.concatenate, zip(no_words, *map(from_blob, answers)))
+        per_word = (np.split(_narrow(n), bounds[1:-1]) for n in (terms, n_holding[terms], n_ids))
+        return inbox.reply(map(to_blob, *per_word, np.split(ids, offsets_of(n_ids)[bounds[1:-1]])))
+
+    def store(self, shard: mail.Shard, inbox: mail.Inbox) -> pa.RecordBatch:
+        """A shard with its documents' lengths, the ids of its distinct words, and its index."""
+        doc_ids, copies, sizes, offsets = from_blob(shard["outline"])
+        codes, answers = unpack_numbers(shard["codes"])[0], [*map(from_blob, inbox.letters)]
+        terms, n_holding, n_ids, ids = map(np.concatenate, zip(np.empty((4, 0), int), *answers))
+        terms = terms * self.n_shards + np.repeat(inbox.senders, [len(a[0]) for a in answers])
         _release_arrow_memory()
-        answer_of_word = stable_order(stable_order(self._buckets(shard))).astype(np.int32)
-        idf = np.empty(len(shard.term_names), np.float32)
-        idf[shard.term_of_word] = weights[answer_of_word]
-
-        # The end of a document is one more word, whose only id is the last of all the answers.
-        ids = _narrow(np.append(ids, self.end_id).astype("<u4"))
-        n_ids = np.append(n_ids, 1)
-        words = np.insert(answer_of_word.take(shard.codes), shard.offsets[1:], len(n_ids) - 1)
-        bounds = shard.offsets + np.arange(len(shard.offsets))
-        lengths = np.add.reduceat(n_ids.take(words), bounds[:-1])
-
-        starts, parts = offsets_of(n_ids), np.array_split(words, len(words) // _SLICE_WORDS + 1)
-        stream = np.concatenate([ids[ranges(starts.take(n), n_ids.take(n))] for n in parts])
-        index = Bm25Index(*shard.occurrences(), idf, shard.sizes / self.mean_bytes)
-        return pa.table(
-            {
-                "shard": [shard.number],
-                "outline": [to_blob(shard.doc_ids, lengths)],
-                "index": [to_blob(shard.doc_ids, shard.term_names, *index.arrays())],
-                "tokens": [to_blob(shard.copies(), stream)],
-            }
+        lengths = np.diff(offsets_of(n_ids.take(codes))[offsets]) + 1
+
+        # A term of a single document finds no neighbour, so the index leaves it out.
+        is_shared, term_of_word = n_holding > 1, np.full(len(terms), -1, np.int32)
+        term_ids, term_of_word[is_shared] = np.unique(terms[is_shared], return_inverse=True)
+        idf = np.empty(len(term_ids))
+        idf[term_of_word[is_shared]] = inverse_frequency(n_holding[is_shared], self.n_documents)
+        document = np.repeat(np.arange(len(doc_ids), dtype=np.int32), np.diff(offsets))
+        term, relative = term_of_word.take(codes), (sizes + _ROW_BYTES) / self.mean_bytes
+        document, term = document[term >= 0], term[term >= 0]
+        index = Bm25Index.build(document, term, idf, relative, self.query_terms)
+
+        # Documents whose queries overlap are likely to agree on their last term.
+        subjects = np.full(len(doc_ids), -1)
+        asked = offsets_of(index.n_holding).searchsorted(index.queries, "right") - 1
+        np.maximum.at(subjects, index.holders[index.queries], term_ids[asked])
+        return mail.shard_row(
+            shard=shard["shard"],
+            outline=to_blob(doc_ids, copies, lengths, subjects, offsets),
+            codes=shard["codes"],
+            # The end of a document is one more word, with a single id.
+            lexicon=to_blob(_narrow(np.append(ids, self.end_id)), _narrow(np.append(n_ids, 1))),
+            index=to_blob(doc_ids, term_ids, *index),
         )
 
-    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut the ids of each placed shard wherever a document or a sequence ends."""
-        for row in single_rows(batches):
-            (doc_ids, lengths), (copies, stream), (chains, positions) = (
-                from_blob(row[name][0].as_buffer()) for name in ("outline", "tokens", "places")
-            )
-            first = positions // self.sequence_tokens
-            n_pieces = (positions + lengths - 1) // self.sequence_tokens - first + 1
-            doc, sequence = np.repeat(np.arange(len(lengths)), n_pieces), ranges(first, n_pieces)
-            start = np.maximum(sequence * self.sequence_tokens - positions[doc], 0)
-            cuts = np.append(offsets_of(lengths)[doc] + start, len(stream))
-            buffers = [None, *map(pa.py_buffer, [(4 * cuts).astype("<i4"), stream.astype("<u4")])]
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids[doc],
-                    "copy": copies[doc],
-                    "start": start,
-                    "length": np.diff(cuts),
-                    "doc_tokens": lengths[doc],
-                    "sequence_id": chains[doc] * _SEQUENCE_IDS_PER_CHAIN + sequence,
-                    "offset": (positions[doc] + start) % self.sequence_tokens,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-                }
-            )
-
-    def _buckets(self, shard: _Shard) -> np.ndarray:
-        """Where each distinct word is asked about. All words of one term go to one bucket."""
-        return shard.term_names[shard.term_of_word] % self.n_buckets
+
+def _copies(doc_ids: np.ndarray, first_copies: np.ndarray) -> np.ndarray:
+    """Each document's number among all the rows with its id."""
+    heads = np.flatnonzero(run_heads(doc_ids, first_copies))
+    return ranges(first_copies[heads], np.diff(heads, append=len(doc_ids)))
+
+
+def _documents(sequence_tokens: int, shard: mail.Shard) -> pa.RecordBatch:
+    """A shard's documents. The sequences that they fill alone are numbered after them."""
+    doc_ids, copies, lengths, subjects, _ = from_blob(shard["outline"])
+    docs = (shard["shard"] << PLACE_BITS) + np.arange(len(doc_ids))
+    first_sequences = docs[-1] + 1 + offsets_of(lengths // sequence_tokens)[:-1]
+    columns = [docs, doc_ids, copies, lengths, subjects, first_sequences]
+    return pa.record_batch(columns, _DOCUMENTS.split()[::2])
+
+
+def _cut(shard: pa.Table, pieces: pa.Table) -> pa.Table:
+    """Give each piece of a shard's documents its ids."""
+    (shard,), pieces = shard.to_pylist(), pieces.sort_by("start").sort_by("doc")
+    doc_ids, copies, lengths, _, offsets = from_blob(shard["outline"])
+    ids, n_ids = from_blob(shard["lexicon"])
+    words = np.insert(unpack_numbers(shard["codes"])[0], offsets[1:], len(n_ids) - 1)
+    starts, parts = offsets_of(n_ids), np.array_split(words, len(words) // _SLICE_WORDS + 1)
+    stream = np.concatenate([ids[ranges(starts.take(n), n_ids.take(n))] for n in parts])
+    cuts = 4 * offsets_of(pieces["length"].to_numpy())
+    buffers = [None, *map(pa.py_buffer, [cuts.astype("<i4"), stream.astype("<u4")])]
+    place = pieces["doc"].to_numpy() - (shard["shard"] << PLACE_BITS)
+    columns = dict(zip(pieces.column_names, pieces.columns, strict=True)) | {
+        "doc_id": doc_ids[place],
+        "copy": copies[place],
+        "doc_tokens": lengths[place],
+        "ids": pa.Array.from_buffers(pa.binary(), len(pieces), buffers),
+    }
+    return pa.table({name: columns[name] for name in _PIECES.split()[::2]})
 
 
 def _narrow(numbers: np.ndarray) -> np.ndarray:

@@ -1,261 +1,147 @@
-"""Searching every shard of a stored BM25 index, and filling sequences from the merged rankings.
+"""All seeds search a sharded BM25 index at once. The postings stay where they are stored.
 
-Documents are numbered through all shards, one shard after the other.
+1. Each shard tells the directory of every term how many of its documents hold the term, and which
+   of its seeds ask for it.
+2. The directory lays those lists end to end in a ring, and sends each seed on to the shards that
+   have the holders after it. So a seed reaches every shard that has its terms, and no other.
+3. Each shard scores its unused documents for the seeds that reached them.
+
+A seed reads at most ``reach`` holders of a term, and so a holder meets at most that many seeds.
+That splits a term which a third of the corpus holds among its seeds, and keeps the work linear.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lexigraph.llm.arrays import (
-    from_blob,
-    offsets_of,
-    ranges,
-    single_rows,
-    slices,
-    stable_order,
-    to_blob,
-)
+from lexigraph.llm import mail
+from lexigraph.llm.arrays import from_blob, offsets_of, ranges, run_heads
+from lexigraph.llm.blobs import pack_numbers, unpack_numbers
 from lexigraph.llm.bm25 import Bm25Index
+from lexigraph.llm.grams import distinct_grams
 
-# A seed fetches its ranking in pages of such sizes, and as many pages as it takes.
-_SMALLEST_PAGE = 128
-_LARGEST_PAGE = 4096
-
-# The seeds that search together have about this many candidates and tokens at most.
-_BLOCK_CANDIDATES = 2**19
-_BLOCK_TOKENS = 2**23
-
-# Below every BM25 score: that of a document whose id the sequence holds already.
-_COPY_SCORE = -1.0
-
-
-class _Part(NamedTuple):
-    """One shard of the index. Its ``doc_ids`` and ``term_names`` are ascending."""
-
-    documents: np.ndarray
-    doc_ids: np.ndarray
-    term_names: np.ndarray
-    index: Bm25Index
-
-
-class _Queries(NamedTuple):
-    """A block of seeds. Their ``terms``, cut at ``offsets``, point into the sorted ``names``."""
-
-    names: np.ndarray
-    terms: np.ndarray
-    offsets: np.ndarray
-    pages: np.ndarray
-    held_ids: np.ndarray
-    held_by: np.ndarray
-    unused: np.ndarray
-
+# A document's number is that of its shard, followed by so many bits for its place there.
+PLACE_BITS = 32
 
-class _Hits(NamedTuple):
-    query: np.ndarray
-    score: np.ndarray
-    doc_id: np.ndarray
-    document: np.ndarray
+_SHARDS_PER_DIRECTORY = 4
+_UNLIMITED = 2**62
 
 
+@dataclass(frozen=True)
 class CorpusIndex:
-    """A stored table ``(shard, index)``, and the number of each shard's first document."""
+    """A stored table ``(shard, index)``. With a ``reach`` of None, seeds read whole lists."""
 
-    def __init__(self, shards: DataFrame, firsts: dict[int, int]) -> None:
-        self._context = shards.sparkSession.sparkContext
-        self._shards = shards.select("shard", "index").coalesce(self._context.defaultParallelism)
-        self._firsts = firsts
+    shards: DataFrame
+    n_shards: int
+    reach: int | None
 
-    def rankings(
-        self, seeds: np.ndarray, pages: np.ndarray, held: list[set[int]], unused: np.ndarray
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each seed, a page of the corpus's best ``unused`` documents, and their scores.
+    def best_seeds(self, documents: DataFrame) -> DataFrame:
+        """``(doc, seed, score)``: each unused document that is found, and for whom it scores best.
 
-        Documents with an id that is ``held`` for the seed come last. Ties go to the smaller id.
+        Only the documents in ``(doc, is_seed)`` take part, and those that are no seeds are unused.
+        A tie goes to the nearest seed before the document. No seed finds a copy with its own id.
         """
-        query, name = map(np.concatenate, zip(*self._on_all_shards(_seed_terms, seeds)))
-        terms, names = pd.factorize(name[stable_order(query)], sort=True)
-        queries = _Queries(
-            names,
-            terms.astype(np.int32),
-            offsets_of(np.bincount(query, minlength=len(seeds))),
-            pages,
-            np.array([doc_id for ids in held for doc_id in ids], np.int64),
-            np.repeat(np.arange(len(seeds)), [*map(len, held)]),
-            unused,
+        roles = documents.groupBy(F.shiftright("doc", PLACE_BITS).alias("shard")).agg(
+            F.collect_list(F.when(F.col("is_seed"), F.col("doc"))).alias("seeds"),
+            F.collect_list(F.when(~F.col("is_seed"), F.col("doc"))).alias("unused"),
         )
-        best = _best(self._on_all_shards(_search, queries), pages)
-        cuts = best.query.searchsorted(np.arange(1, len(seeds)))
-        return [*zip(np.split(best.document, cuts), np.split(best.score, cuts))]
-
-    def _on_all_shards(self, work: Callable, question: object) -> list[list[np.ndarray]]:
-        """The arrays that ``work`` yields for the question and the shards of each task."""
-        shared, firsts = self._context.broadcast(question), self._firsts
-
-        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for arrays in work(_parts(batches, firsts), shared.value):
-                yield pa.record_batch({"arrays": [to_blob(*arrays)]})
-
-        try:
-            rows = self._shards.mapInArrow(task, "arrays binary").collect()
-        finally:
-            shared.destroy()
-        return [from_blob(row.arrays) for row in rows]
-
-
-@dataclass
-class _Chain:
-    """Documents laid end to end, of which the one that ends a sequence seeds the next."""
-
-    number: int
-    seed: int
-    page: int
-    n_tokens: int = 0
-    held: set[int] = field(default_factory=set)
-
-
-def retrieval_places(
-    index: CorpusIndex,
-    lengths: np.ndarray,
-    doc_ids: np.ndarray,
-    sequence_tokens: int,
-    n_chains: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The chain that greedy filling gives each document, and how many tokens precede it there.
-
-    The chains take turns. Each turn takes the document that scores best for the chain's seed among
-    all that are unused at that moment. A chain whose page has gone to others searches again.
-    """
-    unused = np.ones(len(lengths), bool)
-    chain_of, position = np.empty((2, len(lengths)), np.int64)
-
-    def take(chain: _Chain, document: int) -> bool:
-        """Append the document, and say whether that ended a sequence."""
-        room = sequence_tokens - chain.n_tokens % sequence_tokens
-        unused[document] = False
-        chain_of[document], position[document] = chain.number, chain.n_tokens
-        chain.n_tokens += lengths[document]
-        if full := lengths[document] >= room:
-            chain.seed, chain.held = document, set()
-        chain.held.add(doc_ids[document])
-        return full
-
-    def turns(chain: _Chain, documents: np.ndarray, scores: np.ndarray) -> Iterator[bool]:
-        n_read, passed_a_copy = 0, False
-        for n_read, document in enumerate(documents.tolist(), 1):
-            if not unused[document]:
-                continue
-            if doc_ids[document] in chain.held:
-                # An id that was taken from this very page has yet to be ranked as a copy.
-                passed_a_copy |= scores[n_read - 1] != _COPY_SCORE
-                if passed_a_copy:
-                    continue
-            if take(chain, document):
-                break
-            yield True
-        chain.page = min(max(4 * n_read, chain.page // 2, _SMALLEST_PAGE), _LARGEST_PAGE)
-
-    starts = np.argsort(doc_ids, kind="stable")[np.arange(n_chains) * len(lengths) // n_chains]
-    waiting = deque(_Chain(n, seed, _SMALLEST_PAGE) for n, seed in enumerate(starts.tolist()))
-    for chain in waiting:
-        take(chain, chain.seed)
-    while unused.any():
-        block = _next_block(waiting, lengths)
-        seeds, pages = np.array([(chain.seed, chain.page) for chain in block]).T
-        rankings = index.rankings(seeds, pages, [chain.held for chain in block], unused)
-        takers = [turns(chain, *ranking) for chain, ranking in zip(block, rankings)]
-        while takers:
-            takers = [taker for taker in takers if next(taker, False)]
-    return chain_of, position
-
-
-def _next_block(waiting: deque[_Chain], lengths: np.ndarray) -> list[_Chain]:
-    """As many chains as can search together. They go from the front of the queue to its back."""
-    per_candidate = _BLOCK_TOKENS // _BLOCK_CANDIDATES
-    loads = np.array([max(chain.page * per_candidate, lengths[chain.seed]) for chain in waiting])
-    block = [*waiting][next(slices(loads, _BLOCK_TOKENS))]
-    waiting.rotate(-len(block))
-    return block
-
-
-def _parts(batches: Iterable[pa.RecordBatch], firsts: dict[int, int]) -> Iterator[_Part]:
-    for row in single_rows(batches):
-        doc_ids, term_names, *arrays = from_blob(row["index"][0].as_buffer())
-        documents = firsts[row["shard"][0].as_py()] + np.arange(len(doc_ids))
-        yield _Part(documents, doc_ids, term_names, Bm25Index.of_arrays(arrays))
-
-
-def _seed_terms(parts: Iterable[_Part], seeds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For every term of every seed: the place of the seed in ``seeds``, and the term's name."""
-    places = pd.Index(seeds)
-    for part in parts:
-        query = places.get_indexer(part.documents).astype(np.int32)
-        documents, terms = part.index.terms_of(query >= 0)
-        yield query[documents], part.term_names[terms]
-
-
-def _search(parts: Iterable[_Part], queries: _Queries) -> Iterator[_Hits]:
-    """The best of these shards. Once a query's page is full, its last score is the one to reach."""
-    found, to_reach = [], np.full(len(queries.pages), -np.inf)
-    for part in parts:
-        found += _hits(part, queries, to_reach)
-        if sum(len(hits.query) for hits in found) >= 2 * queries.pages.sum():
-            found = [best := _best(found, queries.pages)]
-            n_hits = np.bincount(best.query, minlength=len(to_reach))
-            full = n_hits == queries.pages
-            to_reach[full] = best.score[np.cumsum(n_hits)[full] - 1]
-    if found:
-        yield _best(found, queries.pages)
-
-
-def _hits(part: _Part, queries: _Queries, to_reach: np.ndarray) -> Iterator[_Hits]:
-    """Up to a page of the shard's best unused documents for each query."""
-    unused = queries.unused[part.documents]
-    if not unused.any():
-        return
-    documents, doc_ids = part.documents[unused], part.doc_ids[unused]
-    first, end = (doc_ids.searchsorted(queries.held_ids, side) for side in ("left", "right"))
-    terms = _places_in(part.term_names, queries.names).take(queries.terms)
-    for block, scores in part.index.search(terms, queries.offsets, unused):
-        held = slice(*queries.held_by.searchsorted([block.start, block.stop]))
-        n_copies = end[held] - first[held]
-        holders = np.repeat(queries.held_by[held] - block.start, n_copies)
-        scores[holders, ranges(first[held], n_copies)] = _COPY_SCORE
-
-        good, pages = scores >= to_reach[block, None], queries.pages[block]
-        for row in np.flatnonzero(np.count_nonzero(good, axis=1) > pages):
-            last = np.partition(scores[row], -pages[row])[-pages[row]]
-            good[row] = scores[row] > last
-            n_tied = pages[row] - np.count_nonzero(good[row])
-            good[row, np.flatnonzero(scores[row] == last)[:n_tied]] = True
-        row, column = np.divmod(np.flatnonzero(good), len(documents))
-        yield _Hits(row + block.start, scores[row, column], doc_ids[column], documents[column])
-
-
-def _best(found: list, pages: np.ndarray) -> _Hits:
-    """Merge hits into one page for each query, the best first."""
-    hits = _Hits(*map(np.concatenate, zip(*found)))
-    cuts = np.cumsum(np.bincount(hits.query, minlength=len(pages)))[:-1]
-    chosen = []
-    for own, page in zip(np.split(stable_order(hits.query), cuts), pages):
-        if len(own) > page:
-            scores = hits.score[own]
-            own = own[scores >= np.partition(scores, -page)[-page]]
-        order = np.lexsort((hits.document[own], hits.doc_id[own], -hits.score[own]))
-        chosen.append(own[order[:page]])
-    chosen = np.concatenate(chosen)
-    return _Hits(*(column[chosen] for column in hits))
-
-
-def _places_in(known: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Where each name stands among the ascending ``known`` ones, or -1."""
-    if not len(known):
-        return np.full(len(names), -1)
-    places = known.searchsorted(names)
-    return np.where(known.take(places, mode="clip") == names, places, -1)
+        shards = self.shards.select("shard", "index").join(roles.hint("shuffle_hash"), "shard")
+        reach, n_directories = self.reach or _UNLIMITED, -(-self.n_shards // _SHARDS_PER_DIRECTORY)
+        notices = mail.each_shard(shards, partial(_announce, reach, n_directories))
+        requests = mail.each_inbox(notices, partial(_direct, reach))
+        schema = "doc long, seed long, score double"
+        return mail.each_shard_with_inbox(shards, requests, partial(_score, reach), schema)
+
+
+class _Shard:
+    """The postings of the documents that take part. Term ``n`` has those from ``bounds[n]`` on."""
+
+    def __init__(self, stored: mail.Shard) -> None:
+        self.doc_ids, self.term_ids, *arrays = from_blob(stored["index"])
+        self.index, self.first_doc = Bm25Index(*arrays), stored["shard"] << PLACE_BITS
+        is_seed, self.is_unused = flags = np.zeros((2, len(self.doc_ids)), bool)
+        for marks, name in zip(flags, ("seeds", "unused"), strict=True):
+            marks[np.array(stored[name], np.int64) - self.first_doc] = True
+        holders, queries = self.index.holders, self.index.queries
+        takes_part = flags.any(axis=0).take(holders)
+        self.postings, n_before = np.flatnonzero(takes_part), offsets_of(takes_part)
+        self.bounds = n_before[offsets_of(self.index.n_holding)]
+
+        # For every term of every seed: the seed, the term, and the holders here after the seed.
+        queries = queries[is_seed[holders[queries]]]
+        self.seeds = self.first_doc + holders[queries].astype(np.int64)
+        self.after = n_before[queries] + 1
+        self.terms = self.bounds.searchsorted(self.after) - 1
+        self.n_after = self.bounds[self.terms + 1] - self.after
+
+
+def _announce(reach: int, n_directories: int, stored: mail.Shard) -> pa.RecordBatch:
+    """``(term, count, 0)`` for its holders, and ``(term, holders after it, 1 + seed's place)``."""
+    shard = _Shard(stored)
+    n_holders = np.diff(shard.bounds)
+    held = np.stack([shard.term_ids, n_holders, np.zeros_like(n_holders)])
+    asked = np.stack([shard.term_ids[shard.terms], shard.n_after, shard.seeds + 1])
+    asked[2] -= shard.first_doc
+    notices = np.hstack([held.compress(n_holders > 0, 1), asked.compress(shard.n_after < reach, 1)])
+    routes = mail.Routes.to(notices[0] % n_directories)
+    letters = map(pack_numbers, routes.parts(notices))
+    return mail.addressed(stored["shard"], routes.receivers, letters)
+
+
+def _direct(reach: int, inbox: mail.Inbox) -> pa.RecordBatch:
+    """Tell the shards which seed reads which of a term's holders: ``(term, first, count, ...)``."""
+    notices = [*map(unpack_numbers, inbox.letters)]
+    sender = np.repeat(np.arange(len(notices)), [notice.shape[1] for notice in notices])
+    term, count, asker = np.hstack(notices)
+    keys, asks = term * len(notices) + sender, np.flatnonzero(asker)
+    lists = np.flatnonzero((asker == 0) & np.isin(term, term[asks]))
+    lists = lists[np.argsort(keys[lists])]
+    starts = offsets_of(count[lists])
+
+    # A seed reads on from the end of its own shard's list, and then from the start of the ring.
+    low, high = (starts[term[lists].searchsorted(term[asks], side)] for side in ("left", "right"))
+    onward = starts[keys[lists].searchsorted(keys[asks]) + 1]
+    wanted = np.minimum(high - low - 1, reach) - count[asks]
+    begin = np.append(onward, low)
+    end = np.append(np.minimum(onward + wanted, high), low + wanted - (high - onward))
+    ask, begin, end = (column[begin < end] for column in (np.tile(asks, 2), begin, end))
+
+    first_list = starts.searchsorted(begin, "right") - 1
+    n_lists = starts.searchsorted(end) - first_list
+    ask, begin, end = (np.repeat(column, n_lists) for column in (ask, begin, end))
+    read = ranges(first_list, n_lists)
+    begin, end = np.maximum(begin, starts[read]), np.minimum(end, starts[read + 1])
+    seeds = inbox.senders[sender[ask]], asker[ask] - 1
+    requests = np.stack([term[ask], begin - starts[read], end - begin, *seeds])
+    routes = mail.Routes.to(inbox.senders[sender[lists[read]]])
+    return mail.addressed(inbox.shard, routes.receivers, map(pack_numbers, routes.parts(requests)))
+
+
+def _score(reach: int, stored: mail.Shard, inbox: mail.Inbox) -> pa.RecordBatch:
+    shard = _Shard(stored)
+    requests = np.hstack([np.empty((5, 0), np.int64), *map(unpack_numbers, inbox.letters)])
+    term_ids, skipped, counts, seed_shards, seed_places = requests
+    asked = shard.term_ids.searchsorted(term_ids)
+    firsts = np.append(shard.after, shard.bounds[asked] + skipped)
+    counts = np.append(np.minimum(shard.n_after, reach), counts)
+    term = np.repeat(np.append(shard.terms, asked), counts)
+    seed = np.repeat(np.append(shard.seeds, seed_shards << PLACE_BITS | seed_places), counts)
+    posting = shard.postings.take(ranges(firsts, counts))
+    place = shard.index.holders.take(posting).astype(np.int64)
+
+    is_found, own = shard.is_unused[place], np.flatnonzero(seed >> PLACE_BITS == stored["shard"])
+    is_found[own] &= shard.doc_ids[place[own]] != shard.doc_ids[seed[own] - shard.first_doc]
+    term, seed, posting, place = (column[is_found] for column in (term, seed, posting, place))
+    (place, seed), pair = distinct_grams(np.stack([place, seed]))
+    score = np.bincount(pair, shard.index.weights(term, posting)).astype(float)
+
+    heads = run_heads(place)
+    firsts = np.flatnonzero(heads)
+    best, doc = np.maximum.reduceat(score, firsts), shard.first_doc + place
+    distance = np.where(score == best[np.cumsum(heads) - 1], (doc - seed) % _UNLIMITED, _UNLIMITED)
+    winner = (doc[firsts] - np.minimum.reduceat(distance, firsts)) % _UNLIMITED
+    return pa.record_batch({"doc": doc[firsts], "seed": winner, "score": best})

@@ -12,13 +12,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexigraph.llm import queries, retrieval
+from lexigraph.llm import filling, packing, queries
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
-from lexigraph.llm.packing import pack, sequences
+from lexigraph.llm.documents import hash_fraction
+from lexigraph.llm.packing import ROUNDS, pack, sequences
+from lexigraph.llm.retrieval import PLACE_BITS
 from lexigraph.llm.tokenizing import encode_words, read_tokenizer
 from lexigraph.llm.words import Words
+from tests.calls import recorded
 from tests.frames import by_key
 from tests.llm.corpora import documents, prose, words_of
 
@@ -51,7 +55,9 @@ def test_scores_follow_the_bm25_formula():
     holding = np.array([sum(term in doc for doc in docs) for term in range(90)])
     relative = np.array([len(doc) / 15 for doc in docs])
     occurrences = np.array([(number, term) for number, doc in enumerate(docs) for term in doc])
-    index = Bm25Index(*occurrences.T, inverse_frequency(holding, len(docs)), relative)
+    index = Bm25Index.build(*occurrences.T, inverse_frequency(holding, len(docs)), relative, 3)
+    terms = np.repeat(np.arange(90), index.n_holding)
+    weights = index.weights(terms, np.arange(len(terms)))
 
     def weight(term, doc):
         idf = math.log(1 + (len(docs) - holding[term] + 0.5) / (holding[term] + 0.5))
@@ -59,7 +65,11 @@ def test_scores_follow_the_bm25_formula():
 
     for seed, query in enumerate(docs):
         wanted = [sum(weight(term, doc) for term in set(query)) for doc in docs]
-        assert index.scores(seed) == pytest.approx(wanted, rel=1e-5)
+        scores = np.bincount(index.holders, weights * np.isin(terms, query), len(docs))
+        assert scores == pytest.approx(wanted, rel=1e-5)
+        heaviest = sorted(weight(term, query) for term in set(query))[-3:]
+        asked = index.queries[index.holders[index.queries] == seed]
+        assert sorted(weights[asked]) == pytest.approx(heaviest, rel=1e-5)
 
 
 @settings(max_examples=300, deadline=None)
@@ -115,6 +125,7 @@ def test_every_id_of_every_row_lies_in_one_piece(spark, ids_of):
     assert all(4 * piece.doc_tokens == len(rebuilt[piece.doc_id, 0]) for piece in pieces)
 
     grouped = by_sequence(pieces, 100)
+    assert len(grouped) == math.ceil(sum(piece.length for piece in pieces) / 100)
     for row in sequences(pack(docs.repartition(3), None, 100, shard_bytes=40_000), 100).collect():
         ids = b"".join(piece.ids for piece in grouped.pop(row.sequence_id))
         assert row.ids == (ids if row.n_tokens.bit_count() == 1 else ids.ljust(400, b"\0"))
@@ -130,46 +141,75 @@ def test_sequences_keep_to_one_subject_and_apart_from_copies(spark):
     assert np.mean([len(set(ids)) == len(ids) for ids in held]) > 0.95
 
 
+def draws_of(spark, n_docs):
+    """For each id: the fraction that picks its shard, and those that make it a seed by round."""
+    first_copy = F.lit(0).cast("long")
+    rounds = F.array(*(hash_fraction("id", first_copy, F.lit(n)) for n in range(ROUNDS)))
+    return by_key(spark.range(n_docs).select("id", hash_fraction("id", first_copy), rounds))
+
+
 def test_a_seed_finds_the_one_document_that_shares_its_rare_word_in_any_shard(spark):
     rng = random.Random(4)
     rows = [(n, f"{prose(rng, 20, stem=f'own{n}x')} rare{n % 101}") for n in range(202)]
-    pieces = pack(documents(spark, rows), sequence_tokens=10**6, shard_bytes=16_000).collect()
-    groups = by_sequence(pieces, 10**6).values()
-    assert len(groups) > 1
-    assert all(abs(seed.doc_id - nearest.doc_id) == 101 for seed, nearest, *_ in groups)
+    pieces = pack(documents(spark, rows), None, 800, shard_bytes=16_000, rounds=1).collect()
+    draws = draws_of(spark, 202)
+    seeds = {row.doc_id for row in pieces if draws[row.doc_id][1][0] < 0.8 * row.doc_tokens / 800}
+    wanted = {(seed, (seed + 101) % 202) for seed in seeds if (seed + 101) % 202 not in seeds}
+    assert {(piece.seed_id, piece.doc_id) for piece in pieces if piece.score} == wanted
+    assert len(wanted) > 10
 
 
-def test_competing_seeds_take_the_best_of_the_whole_corpus_in_turns(spark, monkeypatch):
-    monkeypatch.setattr(retrieval, "_SMALLEST_PAGE", 4)
-    monkeypatch.setattr(retrieval, "_LARGEST_PAGE", 16)
+def test_the_exact_search_fills_windows_as_scoring_all_pairs_does(spark, ids_of, monkeypatch):
+    rounds = recorded(monkeypatch, filling, "_taken")
     rng = random.Random(5)
-    texts = [prose(rng, rng.randrange(5, 30), vocabulary=150) for _ in range(150)]
-    pieces = pack(documents(spark, enumerate(texts)), None, 10**6, shard_bytes=8_000).collect()
-    groups = [[piece.doc_id for piece in group] for group in by_sequence(pieces, 10**6).values()]
+    texts = [prose(rng, rng.randrange(5, 50), vocabulary=150) for _ in range(150)]
+    docs, size = documents(spark, enumerate(texts)), 150
+    pieces = pack(docs, None, size, shard_bytes=8_000, query_terms=None, reach=None).collect()
 
-    counts = [Counter(text.split()) for text in texts]
-    holding = Counter(word for count in counts for word in count)
-    mean_size = np.mean([len(text) + 256 for text in texts])
+    counts, sizes = [Counter(text.split()) for text in texts], [len(text) + 256 for text in texts]
+    holding, draws = Counter(word for count in counts for word in count), draws_of(spark, 150)
+    ring = sorted(range(150), key=lambda doc: int(draws[doc][0] * math.ceil(sum(sizes) / 8_000)))
 
     def score(seed, doc):
-        saturation = 1.2 * (0.25 + 0.75 * (len(texts[doc]) + 256) / mean_size)
-        return sum(
+        saturation = 1.2 * (0.25 + 0.75 * sizes[doc] * 150 / sum(sizes))
+        return math.fsum(
             inverse_frequency(holding[word], len(texts)) * n * 2.2 / (n + saturation)
             for word, n in counts[doc].items()
             if word in counts[seed]
         )
 
-    # Replay the filling: some sequence always goes on with the best of all that is left.
-    unused = set(range(len(texts))) - {group[0] for group in groups}
-    while unused:
-        n_before = len(unused)
-        for group in (group for group in groups if len(group) > 1):
-            if score(*group[:2]) >= max(score(group[0], doc) for doc in unused) - 1e-4:
-                unused.remove(group.pop(1))
-        assert len(unused) < n_before
-
-
-def test_a_hot_id_spreads_over_shards_and_its_rows_are_numbered_once(spark, ids_of):
+    unused = +Counter({doc: len(ids_of(text)) // 4 % size for doc, text in enumerate(texts)})
+    room, wanted = Counter(), Counter()
+    for number in range(len(rounds)):
+        chance = max(0.8 - room.total() / unused.total(), 0.25) / size
+        drawn = [doc for doc in unused if draws[doc][1][number] < unused[doc] * chance]
+        seeds, won = [*room, *drawn], []
+        for doc in unused.keys() - drawn:
+            seeds.sort(key=lambda seed: (ring.index(doc) - ring.index(seed)) % 150)
+            winner = max(seeds, key=lambda seed: score(seed, doc))
+            won += [(-score(winner, doc), doc, winner)] * (score(winner, doc) > 0)
+        for _, doc, seed in sorted(won):
+            if seed in unused:
+                wanted[seed, seed, number], room[seed] = unused[seed], size - unused.pop(seed)
+            wanted[seed, doc, number] = taken = min(unused[doc], room[seed])
+            unused[doc], room[seed] = unused[doc] - taken, room[seed] - taken
+        unused, room = +unused, +room
+
+    found = Counter()
+    for piece in (piece for piece in pieces if piece.seed_id is not None):
+        found[piece.seed_id, piece.doc_id, piece["round"]] += piece.length
+    assert found == +wanted and 1 < len(rounds) <= ROUNDS
+    assert len(by_sequence(pieces, size)) == math.ceil(sum(row.length for row in pieces) / size)
+
+
+def test_seeds_share_out_a_large_group_of_equal_texts(spark):
+    docs = documents(spark, [(n, "one and the same text") for n in range(3000)])
+    pieces = pack(docs, sequence_tokens=60, shard_bytes=200_000, reach=32).collect()
+    assert np.mean([piece.seed_id is not None for piece in pieces]) > 0.85
+
+
+def test_a_hot_id_spreads_over_shards_and_its_rows_are_numbered_once(spark, ids_of, monkeypatch):
+    placements = recorded(monkeypatch, packing, "fill")
     rng = random.Random(3)
     rows = [(n, prose(rng, 10)) for n in range(300)] + [(-1, "one and the same row")] * 1200
     rows += [(-2, prose(rng, 10)) for _ in range(20)]
@@ -178,8 +218,8 @@ def test_a_hot_id_spreads_over_shards_and_its_rows_are_numbered_once(spark, ids_
     assert packed == Counter((doc_id, ids_of(text)) for doc_id, text in rows)
     for doc_id, n_rows in ((-1, 1200), (-2, 20)):
         assert sorted(row["copy"] for row in pieces if row.doc_id == doc_id) == [*range(n_rows)]
-    # Sequences are so long here that each holds a whole chain, and there is one chain per shard.
-    assert max(Counter(piece.sequence_id for piece in pieces).values()) < 300
+    shards = Counter(row.doc >> PLACE_BITS for row in placements[0].select("doc").collect())
+    assert max(shards.values()) < 300
 
 
 def test_no_documents(spark):
