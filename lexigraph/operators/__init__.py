@@ -1 +1 @@
-"""``DataFrame -> DataFrame`` operators on words, on links, and on pages that have both."""
+"""``DataFrame -> DataFrame`` operators on words, on links, on pages that have both, and on time."""
