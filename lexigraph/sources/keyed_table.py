@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexigraph.plans.skew import fits_broadcast
+from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.skew import fits_broadcast, lookup_join
 from lexigraph.sources.folders import FolderSeries
 
 CHANGES_PER_SNAPSHOT = 16
@@ -40,6 +41,11 @@ class KeyedTable:
         """What was recorded with each upsert, oldest first."""
         return [self._changes.note(path) for path in self._changes.complete().values()]
 
+    def note(self, before: int | None = None) -> dict[str, Any]:
+        """What was recorded with the last upsert, or with the last one ``before`` a version."""
+        latest = self._changes.latest(before)
+        return self._changes.note(latest[1]) if latest else {}
+
     def upsert(self, rows: DataFrame, version: int, **note: Any) -> None:
         """Insert or replace the rows, one per key. A version that is stored already is skipped."""
         if version < self.next_version():
@@ -60,8 +66,7 @@ class KeyedTable:
             for version, path in self._folders(before)
         ]
         if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls)
+            return self._no_rows()
         if only is not None:
             wanted = self._keys_of(only)
             parts = [part.join(wanted, self.keys, "left_semi") for part in parts]
@@ -73,6 +78,28 @@ class KeyedTable:
             rows = rows.join(self._keys_of(changed), self.keys, "left_anti").unionByName(latest)
         return rows.select(*self.schema.names)
 
+    def read_groups(self, groups: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the rows that agree with one of ``groups``, which has leading keys.
+
+        Files are in key order, so their parts outside the range of the first key are skipped.
+        """
+        groups, first_key = checkpoint(groups.distinct()), F.col(self.keys[0])
+        low, high = groups.agg(F.min(first_key), F.max(first_key)).first()
+        in_range = self.read(before).where(first_key.between(low, high))
+        return lookup_join(in_range, groups, groups.columns, "left_semi").select(*self.schema.names)
+
+    def history(self, after: int = -1) -> DataFrame:
+        """The rows of all upserts ``after`` a version, each with its ``version``."""
+        upserts = (
+            self.spark.read.schema(self.schema).parquet(path).withColumn("version", F.lit(version))
+            for version, path in self._changes.complete(after).items()
+        )
+        return reduce(DataFrame.union, upserts, self._no_rows().withColumn("version", F.lit(0)))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(*nulls)
+
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         keys = rows.select(*self.keys)
         return F.broadcast(keys) if fits_broadcast(keys) else keys

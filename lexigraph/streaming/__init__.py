@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep a stored table current.
 
-Each job takes streaming DataFrames from any source and a folder of its own. No row is too late for
-them, so they set no watermark, and state of unknown or large size lives in RocksDB.
+Each job takes streaming DataFrames from any source and a folder of its own. None sets one of
+Spark's watermarks, which drop rows. A late row corrects the results, or is stored apart where they
+are final. State of unknown or large size lives in RocksDB or in stored tables.
 """

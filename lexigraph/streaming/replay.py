@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.plans.lineage import scratch_folder, work_folder
@@ -18,13 +18,20 @@ _BYTES_PER_STATE_ROW = 16
 class Feed:
     """A table as a file stream that grows by one delivery at a time.
 
-    Rows are dealt to the deliveries in turn, so most of them arrive out of order.
+    Rows are dealt to the deliveries in turn, so most of them arrive out of order, or else in
+    ascending ranges of the column ``ordered_by``.
     """
 
-    def __init__(self, table: DataFrame, folder: str, deliveries: int = DELIVERIES) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        folder: str,
+        deliveries: int = DELIVERIES,
+        ordered_by: str | None = None,
+    ) -> None:
         self._spark = table.sparkSession
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt = table.withColumn("delivery", _delivery(table, deliveries, ordered_by))
         dealt.write.partitionBy("delivery").parquet(self._waiting)
         make_folder(self._spark, self._inbox)
         reader = self._spark.readStream.schema(table.schema)
@@ -38,7 +45,10 @@ class Feed:
 
 
 def replay(
-    make_job: Callable[..., StreamJob], *tables: DataFrame, deliveries: int = DELIVERIES
+    make_job: Callable[..., StreamJob],
+    *tables: DataFrame,
+    deliveries: int = DELIVERIES,
+    ordered_by: str | None = None,
 ) -> DataFrame:
     """The result of ``make_job(*streams, folder=...)`` once all rows of the tables have arrived.
 
@@ -47,7 +57,10 @@ def replay(
     """
     spark = tables[0].sparkSession
     with scratch_folder(spark, "feeds") as folder:
-        feeds = [Feed(table, f"{folder}/feed-{i}", deliveries) for i, table in enumerate(tables)]
+        feeds = [
+            Feed(table, f"{folder}/feed-{number}", deliveries, ordered_by)
+            for number, table in enumerate(tables)
+        ]
         state_rows = stored_bytes(spark, folder) // _BYTES_PER_STATE_ROW
         job = make_job(*(feed.stream for feed in feeds), folder=work_folder(spark, "replay"))
         for number in range(deliveries):
@@ -55,3 +68,11 @@ def replay(
                 feed.deliver(number)
             job.catch_up(state_rows)
     return job.result()
+
+
+def _delivery(table: DataFrame, deliveries: int, ordered_by: str | None) -> Column:
+    if ordered_by is None:
+        return F.monotonically_increasing_id() % deliveries
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    ends = table.agg(F.percentile_approx(ordered_by, shares)).first()[0] or []
+    return sum(((F.col(ordered_by) > end).cast("int") for end in ends[:-1]), F.lit(0))

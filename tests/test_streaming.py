@@ -1,7 +1,6 @@
 """Streaming jobs between batches, and across a crash."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from lexigraph.sources.tables import CORPUS_SCHEMA, FETCH_SCHEMA, SIGHTING_SCHEMA
 from lexigraph.streaming.copies import first_deliveries
@@ -12,18 +11,7 @@ from lexigraph.streaming.words import common_words_job, daily_common_words_job,
 from tests import brute_force
 from tests.frames import adjacency, by_key, frame, rows_of
 from tests.small_tables import march
-
-
-class Inbox:
-    """A folder that is read as a stream."""
-
-    def __init__(self, spark, folder, schema):
-        folder.mkdir()
-        self.spark, self.folder, self.schema = spark, str(folder), schema
-        self.stream = spark.readStream.schema(schema).parquet(self.folder)
-
-    def send(self, *rows):
-        frame(self.spark, rows, self.schema).coalesce(1).write.mode("append").parquet(self.folder)
+from tests.streams import Inbox, crash_after_storing
 
 
 @pytest.fixture
@@ -31,19 +19,6 @@ def corpora(spark, tmp_path):
     return [Inbox(spark, tmp_path / side, CORPUS_SCHEMA) for side in ("left", "right")]
 
 
-def crash_after_storing(job):
-    """Run a batch up to the worst moment: its results are stored, but Spark has not noted that."""
-    store = job.store
-
-    def store_and_crash(batch, number):
-        store(batch, number)
-        raise RuntimeError("made-up crash")
-
-    job.store = store_and_crash
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job.catch_up()
-
-
 def test_counts_survive_a_crash_without_recounting(corpora, tmp_path):
     left, right = corpora
 
