@@ -157,3 +157,18 @@ def area_under_roc(scored: list[tuple[float, bool]]) -> float:
     places, positives = pd.Series(scores).rank(), sum(truths)
     wins = places[list(truths)].sum() - positives * (positives + 1) / 2
     return wins / positives / (len(truths) - positives)
+
+
+def cores(lists: Lists) -> dict[str, tuple[int, int]]:
+    """Peels off a page with the fewest neighbours until none is left."""
+    neighbours = {page: set(links) - {page} for page, links in lists.items()}
+    for page in lists:
+        for other in neighbours[page]:
+            neighbours[other].add(page)
+    left, core, level = {page: set(near) for page, near in neighbours.items()}, {}, 0
+    while left:
+        page = min(left, key=lambda name: len(left[name]))
+        core[page] = level = max(level, len(left[page]))
+        for other in left.pop(page):
+            left[other].remove(page)
+    return {page: (k, sum(core[n] >= k for n in neighbours[page])) for page, k in core.items()}
