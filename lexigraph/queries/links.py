@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lexigraph.functions.arrays import spaced
 from lexigraph.jobs.link_lists import build_adjacency, write_inlink_lists
 from lexigraph.jobs.stored_graph import StoredGraph
-from lexigraph.operators.links import crawls, hits, neighbourhoods, paths, structure
+from lexigraph.operators.links import crawls, hits, neighbourhoods, paths, structure, timelines
 from lexigraph.operators.links.adjacency import edges, one_list_per_page
 from lexigraph.operators.links.bow_tie import bow_tie
 from lexigraph.operators.links.components import components
+from lexigraph.operators.links.cores import cores
 from lexigraph.operators.links.pagerank import page_ranks
 from lexigraph.operators.links.pruning import prune_dead_ends
 from lexigraph.operators.links.reviews import reported_pages, trusted_pages
@@ -78,6 +79,23 @@ def link_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(periods.schema).parquet(table)
 
 
+def link_period_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each link was seen in each period in which it stood on its page."""
+    tables = Tables(spark, folder)
+    return timelines.sightings_per_period(tables.sightings(), crawls.link_periods(tables.fetches()))
+
+
+def stray_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sightings that fall outside all periods in which their link stood on its page."""
+    tables = Tables(spark, folder)
+    return timelines.stray_sightings(tables.sightings(), crawls.link_periods(tables.fetches()))
+
+
+def link_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The bursts of linking to each page: sightings that are at most half an hour apart."""
+    return timelines.link_bursts(Tables(spark, folder).sightings())
+
+
 def broken_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that the recrawl found gone, by the links and rank that still lead to them."""
     tables = Tables(spark, folder)
@@ -105,6 +123,11 @@ def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
     return triangles(Tables(spark, folder).adjacency())
 
 
+def link_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """The densest of the graph's nested cores that holds each page."""
+    return cores(Tables(spark, folder).adjacency())
+
+
 def rank_traps(spark: SparkSession, folder: str) -> DataFrame:
     """Closed loops of pages that take rank in and never pass it out."""
     return paths.traps(Tables(spark, folder).adjacency())

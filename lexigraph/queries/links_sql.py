@@ -6,6 +6,7 @@ from lexigraph.queries.sql_parts import (
     RECRAWLED,
     SIGHTINGS,
     STATE,
+    TIMED_SIGHTINGS,
     graph_of,
     joined,
     ten_iterations,
@@ -113,3 +114,30 @@ runs AS (
 SELECT src, dst, make_timestamp(epoch_us(min(fetched_at))) AS valid_from,
        make_timestamp(epoch_us(last(next_at ORDER BY version))) AS valid_to, count(*) AS n_versions
 FROM runs GROUP BY src, dst, run"""
+
+_SIGHTINGS_AND_PERIODS = f"{TIMED_SIGHTINGS}, periods AS ({LINK_PERIODS})"
+_IN_PERIOD = "seen_at >= valid_from AND seen_at < coalesce(valid_to, 'infinity')"
+
+SIGHTINGS_PER_PERIOD = f"""WITH {_SIGHTINGS_AND_PERIODS}
+SELECT p.src, p.dst, valid_from, valid_to, count(seen_at) AS n_sightings,
+       min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at
+FROM periods p LEFT JOIN timed t ON p.src = t.src AND p.dst = t.dst AND {_IN_PERIOD}
+GROUP BY ALL"""
+
+STRAY_SIGHTINGS = f"""WITH {_SIGHTINGS_AND_PERIODS}
+SELECT pair_id, seen_at, src, dst,
+       CASE WHEN bool_and(seen_at < valid_from) THEN 'before'
+            WHEN bool_and(seen_at > valid_from) THEN 'after' ELSE 'between' END AS place
+FROM timed JOIN periods USING (src, dst)
+GROUP BY pair_id, seen_at, src, dst HAVING NOT bool_or({_IN_PERIOD})"""
+
+LINK_BURSTS = f"""WITH {TIMED_SIGHTINGS},
+pauses AS (
+    SELECT *, epoch_us(seen_at) - epoch_us(lag(seen_at) OVER (PARTITION BY dst ORDER BY seen_at))
+              AS pause
+    FROM timed),
+bursts AS (
+    SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY dst ORDER BY seen_at) AS burst
+    FROM pauses)
+SELECT dst AS page, min(seen_at) AS started_at, max(seen_at) AS ended_at, count(*) AS n_sightings
+FROM bursts GROUP BY dst, burst"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexigraph.jobs.dated_lines import read_dated_lines, write_dated_lines
 from lexigraph.jobs.word_index import build_word_index, read_word_index
 from lexigraph.operators import pages
 from lexigraph.operators.links.pagerank import page_ranks
@@ -44,3 +45,11 @@ def word_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The central words of the left corpus, by PageRank over neighbouring words."""
     tables = Tables(spark, folder)
     return word_ranks(tables.read("corpus_left"), tables.stopwords())
+
+
+def lines_as_of_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored table of every line, with the fetch of its page that was current at its time."""
+    tables, stored = Tables(spark, folder), work_folder(spark, "dated-lines")
+    left, right, _ = tables.comparison()
+    write_dated_lines(left, right, tables.fetches(), stored)
+    return read_dated_lines(spark, stored)

@@ -1,6 +1,14 @@
 """The results of ``lexigraph.queries.pages`` in DuckDB SQL, over views named after the tables."""
 
-from lexigraph.queries.sql_parts import CORPORA, GRAPH, RANKS, STATE, WEIGHTED_RANKS, WORDS
+from lexigraph.queries.sql_parts import (
+    CORPORA,
+    GRAPH,
+    RANKS,
+    STATE,
+    TIMED_FETCHES,
+    WEIGHTED_RANKS,
+    WORDS,
+)
 
 RANK_WEIGHTED_WORDS = f"""WITH {CORPORA}, {RANKS}
 SELECT word, least(sum(rank) FILTER (side = 'left'), sum(rank) FILTER (side = 'right')) AS weight
@@ -45,3 +53,11 @@ counts AS (SELECT word, page, count(*) AS n FROM kept WHERE page IS NOT NULL GRO
 SELECT *, count(*) OVER (PARTITION BY word) AS n_pages,
        n * ln((SELECT count(DISTINCT page) FROM counts) / n_pages) AS weight
 FROM counts"""
+
+DATED_LINES = f"""WITH {CORPORA}, {TIMED_FETCHES},
+lines AS (
+    SELECT DISTINCT side, line_id, page, make_timestamp(epoch_us(written_at)) AS written_at
+    FROM corpus)
+SELECT lines.*, CASE gone WHEN true THEN 'gone' WHEN false THEN 'live' ELSE 'unknown' END AS state,
+       change_id, fetched_at, if(gone, 0, len(links)) AS n_links
+FROM lines ASOF LEFT JOIN visits ON lines.page = visits.page AND written_at >= fetched_at"""

@@ -23,6 +23,7 @@ from lexigraph.operators.links.adjacency import one_list_per_page
 from lexigraph.operators.links.pagerank import attach_links, credit_sums, credits, page_ranks
 from lexigraph.operators.links.rank_reports import best_ranks
 from lexigraph.operators.links.reviews import trusted_pages
+from lexigraph.operators.links.sections import heavy_sections, section_totals
 from lexigraph.plans.lineage import scratch_folder, work_folder
 from lexigraph.sources.lines import export_lines, rejected
 from lexigraph.sources.link_files import parse_rank_state, read_rank_state
@@ -175,6 +176,16 @@ def site_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rank_reports.site_totals(best_ranks(Tables(spark, folder).rank_state()))
 
 
+def section_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ranks rolled up to every prefix of the pages' paths."""
+    return section_totals(best_ranks(Tables(spark, folder).rank_state()))
+
+
+def heavy_rank_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """The path prefixes that hold a 200th of the stored rank beyond the heavy ones below them."""
+    return heavy_sections(best_ranks(Tables(spark, folder).rank_state()))
+
+
 def rank_movers(spark: SparkSession, folder: str) -> DataFrame:
     """How far each page rose or fell from the stored ranking to that of the present crawl."""
     tables = Tables(spark, folder)

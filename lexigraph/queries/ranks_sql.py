@@ -165,3 +165,28 @@ _EVERY_STATE = " UNION ALL ".join(f"SELECT {k} AS round_no, * FROM r{k}" for k i
 STORED_STATES = f"""WITH {RANKS}
 SELECT round_no, page, rank, coalesce(len(links), 0) AS n_links
 FROM ({_EVERY_STATE}) LEFT JOIN lists USING (page)"""
+
+_SECTIONS = f"""{STATE},
+within AS (
+    SELECT page, rank, depth, array_to_string(parts[:depth], '/') AS section
+    FROM (SELECT *, unnest(generate_series(1, len(parts)))::INTEGER AS depth
+          FROM (SELECT *, string_split(page, '/') AS parts FROM stored WHERE rank > 0))),
+sections AS (SELECT section, depth, count(*) AS n_pages, sum(rank) AS rank FROM within GROUP BY ALL)
+"""
+
+SECTION_TOTALS = f"WITH {_SECTIONS} FROM sections"
+
+# From the deepest level up, the pages of each heavy section leave the table.
+HEAVY_SECTIONS = f"""WITH RECURSIVE {_SECTIONS},
+bar AS (SELECT sum(rank) * 0.005e0 * (1 - 1e-9) AS least_rank FROM stored WHERE rank > 0),
+climb AS (
+    SELECT page, rank, (SELECT max(depth) + 1 FROM within) AS depth,
+           NULL::VARCHAR AS section, 0e0 AS own_rank
+    FROM stored WHERE rank > 0
+    UNION ALL
+    SELECT c.page, c.rank, c.depth - 1, w.section,
+           coalesce(sum(w.rank) OVER (PARTITION BY w.section), 0)
+    FROM climb c LEFT JOIN within w ON w.page = c.page AND w.depth = c.depth - 1
+    WHERE c.depth > 1 AND c.own_rank < (FROM bar))
+SELECT DISTINCT sections.*, own_rank FROM sections JOIN climb USING (section)
+WHERE own_rank >= (FROM bar)"""

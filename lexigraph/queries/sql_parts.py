@@ -52,6 +52,19 @@ sightings AS (
     SELECT DISTINCT * FROM link_pairs
     WHERE regexp_full_match(src, '[^\t-\r ]+') AND regexp_full_match(dst, '[^\t-\r ]+'))"""
 
+TIMED_SIGHTINGS = f"""{SIGHTINGS},
+timed AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(seen_at)) AS seen_at)
+    FROM sightings WHERE seen_at IS NOT NULL)"""
+
+TIMED_FETCHES = f"""{FETCHES},
+fetched AS (
+    SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(fetched_at)) AS fetched_at)
+    FROM fetches WHERE fetched_at IS NOT NULL),
+visits AS (
+    FROM fetched
+    QUALIFY row_number() OVER (PARTITION BY page, fetched_at ORDER BY change_id DESC) = 1)"""
+
 TRUSTED = """
 trusted AS (
     SELECT page FROM page_reviews SEMI JOIN names USING (page) WHERE NOT spam

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.functions.arrays import spaced
 from lexigraph.sources.tables import Tables
+from lexigraph.streaming.bursts import LinkBurstsJob
+from lexigraph.streaming.confirmations import ConfirmedSightingsJob
 from lexigraph.streaming.job import StreamJob
 from lexigraph.streaming.recrawls import RankRefreshJob, latest_adjacency_job
 from lexigraph.streaming.replay import replay
+from lexigraph.streaming.sighting_log import SightingLogJob
 from lexigraph.streaming.sightings import NewInlinksJob, hourly_inlinks_job
+from lexigraph.streaming.silences import SilentPagesJob
 from lexigraph.streaming.words import common_words_job, daily_common_words_job, first_shared_job
 
 
@@ -53,6 +57,27 @@ def stream_pagerank_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return replay(refresh, tables.read("recrawl_lines"))
 
 
+def stream_sighting_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sighting once: in the append-only log, or set aside as late or invalid."""
+    return replay(SightingLogJob, Tables(spark, folder).read("link_pairs"), ordered_by="pair_id")
+
+
+def stream_link_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The bursts of linking to each page, which late sightings extend and join."""
+    return replay(LinkBurstsJob, Tables(spark, folder).read("link_pairs"))
+
+
+def stream_confirmed_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a fetch of its page confirms each sighted link within a day."""
+    tables = Tables(spark, folder)
+    return replay(ConfirmedSightingsJob, tables.read("link_pairs"), tables.read("recrawl_lines"))
+
+
+def stream_silent_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for each time that a live page went more than a week without a fetch."""
+    return replay(SilentPagesJob, Tables(spark, folder).read("recrawl_lines"))
+
+
 def _replay_corpora(make_job: Callable[..., StreamJob], tables: Tables) -> DataFrame:
     left, right, stopwords = tables.comparison()
     return replay(partial(make_job, stopwords=stopwords), left, right)

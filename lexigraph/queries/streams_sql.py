@@ -1,6 +1,7 @@
 """The final results of ``lexigraph.queries.streams`` in DuckDB SQL, over whole tables.
 
-The running shared words end as ``words_sql.COMMON_COUNTS``.
+The running shared words end as ``words_sql.COMMON_COUNTS``, and the bursts of linking as
+``links_sql.LINK_BURSTS``.
 """
 
 from lexigraph.queries.sql_parts import (
@@ -10,6 +11,8 @@ from lexigraph.queries.sql_parts import (
     SIGHTINGS,
     SMALLER_COUNT,
     STATE,
+    TIMED_FETCHES,
+    TIMED_SIGHTINGS,
     WORDS,
     graph_of,
     joined,
@@ -46,3 +49,31 @@ LEFT JOIN stored ON stored.page = src GROUP BY dst"""
 
 REFRESHED_RANKS = f"""WITH {RECRAWLED}, {graph_of("recrawled")}, {ten_iterations("r")}
 SELECT page, rank FROM r10"""
+
+SIGHTING_LOG = f"""WITH {TIMED_SIGHTINGS},
+valid AS (
+    SELECT pair_id, if(max(seen_at) OVER (ORDER BY pair_id) > seen_at + INTERVAL 24 HOUR,
+                       'late', 'logged') AS status
+    FROM timed)
+SELECT DISTINCT pair_id, make_timestamp(epoch_us(seen_at)) AS seen_at, src, dst,
+       coalesce(status, 'invalid') AS status
+FROM link_pairs LEFT JOIN valid USING (pair_id)"""
+
+CONFIRMED_SIGHTINGS = f"""WITH {TIMED_SIGHTINGS}, {TIMED_FETCHES},
+checked AS (
+    SELECT pair_id, src, dst, count(change_id) AS n_checks,
+           min(fetched_at) FILTER (NOT gone AND list_contains(links, dst)) AS confirmed_at
+    FROM timed LEFT JOIN fetched
+      ON page = src AND fetched_at BETWEEN seen_at AND seen_at + INTERVAL 24 HOUR
+    GROUP BY ALL)
+SELECT pair_id, src, dst,
+       CASE WHEN confirmed_at IS NOT NULL THEN 'confirmed'
+            WHEN n_checks = 0 THEN 'unchecked' ELSE 'refuted' END AS status,
+       n_checks, confirmed_at
+FROM checked"""
+
+SILENCES = f"""WITH {TIMED_FETCHES}
+SELECT page, fetched_at, fetched_at + INTERVAL 168 HOUR AS due_at,
+       lead(fetched_at) OVER (PARTITION BY page ORDER BY fetched_at) AS resumed_at
+FROM visits
+QUALIFY NOT gone AND due_at < max(fetched_at) OVER () AND coalesce(resumed_at > due_at, true)"""

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from lexigraph.jobs.word_totals import WordTotals
 from lexigraph.jobs.words import run_common_words, sort_counts, store_common_counts
-from lexigraph.operators.words import common, many_corpora, sketches, statistics, stoplist, tokens
+from lexigraph.operators.words import (
+    common,
+    many_corpora,
+    near_matches,
+    sketches,
+    statistics,
+    stems,
+    stoplist,
+    tokens,
+)
 from lexigraph.plans.lineage import scratch_folder, work_folder
 from lexigraph.sources.lines import accepted, export_lines, is_one_line, rejected
 from lexigraph.sources.ranked_files import RANKED_WORDS, read_ranked, read_ranked_with_positions
@@ -81,6 +90,21 @@ def common_words_folded(spark: SparkSession, folder: str) -> DataFrame:
     return common.common_folded_words(*Tables(spark, folder).comparison())
 
 
+def near_shared_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of only one corpus that are a single edit away from a word of the other."""
+    return near_matches.near_shared_words(*Tables(spark, folder).comparison())
+
+
+def word_stems(spark: SparkSession, folder: str) -> DataFrame:
+    """Every folded word of the corpora with its stem, as learnt from their vocabulary."""
+    return stems.stemmed_vocabulary(*Tables(spark, folder).comparison())
+
+
+def common_stems(spark: SparkSession, folder: str) -> DataFrame:
+    """The word families that both corpora use, even if in different forms."""
+    return stems.common_stems(*Tables(spark, folder).comparison())
+
+
 def common_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Two-word phrases that both corpora use."""
     return common.common_word_pairs(*Tables(spark, folder).comparison())

@@ -143,3 +143,43 @@ SELECT source_a, source_b, coalesce(words, 0) AS words_shared,
 FROM (SELECT a.source AS source_a, b.source AS source_b
       FROM sources a JOIN sources b ON a.source < b.source)
 LEFT JOIN overlap USING (source_a, source_b)"""
+
+NEAR_SHARED_WORDS = f"""WITH {CORPORA},
+counts AS (
+    SELECT side, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_sides
+    FROM kept GROUP BY side, word),
+rests AS (
+    SELECT word, place, left(word, place - 1) || substr(word, place + 1) AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place
+          FROM (SELECT DISTINCT word FROM counts))),
+edits AS (
+    SELECT a.word, b.word AS other FROM rests a JOIN rests b USING (place, rest)
+    UNION SELECT word, rest FROM rests UNION SELECT rest, word FROM rests)
+SELECT own.word, own.side, own.n AS n_word, count(*) AS n_matches,
+       first(other ORDER BY theirs.n DESC, other) AS best_match, least(own.n, max(theirs.n)) AS n
+FROM counts own JOIN edits USING (word)
+JOIN counts theirs ON theirs.word = other AND theirs.side <> own.side
+WHERE own.n_sides = 1 GROUP BY own.word, own.side, own.n"""
+
+WORD_STEMS = f"""WITH {CORPORA},
+forms AS (
+    SELECT word, {SIDE_COUNTS} FROM (SELECT side, {_FOLD} AS word FROM tokens)
+    ANTI JOIN (SELECT {_FOLD} AS word FROM stop) USING (word) WHERE word <> '' GROUP BY word),
+prefixes AS (
+    SELECT word, n, left(word, n) AS prefix, substr(word, n + 1, 1) AS successor
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS n FROM forms)),
+trie AS (SELECT prefix, count(DISTINCT successor) AS variety FROM prefixes GROUP BY prefix),
+peaks AS (
+    SELECT word, prefix FROM prefixes JOIN trie USING (prefix)
+    WINDOW along AS (PARTITION BY word ORDER BY n)
+    QUALIFY n >= 3 AND variety > lag(variety) OVER along
+        AND variety >= lead(variety, 1, 1) OVER along)
+SELECT word, coalesce(max(prefix), word) AS stem, n_left, n_right
+FROM forms LEFT JOIN peaks USING (word) GROUP BY word, n_left, n_right"""
+
+COMMON_STEMS = f"""
+SELECT * EXCLUDE (by_form), least(n_left, n_right) AS n, n - by_form AS n_gained
+FROM (SELECT stem, count(*) AS n_forms, sum(n_left)::BIGINT AS n_left,
+             sum(n_right)::BIGINT AS n_right, sum(least(n_left, n_right))::BIGINT AS by_form
+      FROM ({WORD_STEMS}) GROUP BY stem)
+WHERE n > 0"""

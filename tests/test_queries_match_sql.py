@@ -27,6 +27,9 @@ STATEMENTS = {
     words.tagged_tokens: words_sql.TAGGED_TOKENS,
     words.side_counts: words_sql.JOINT_VOCABULARY,
     words.common_words_folded: words_sql.FOLDED_COMMON_WORDS,
+    words.near_shared_words: words_sql.NEAR_SHARED_WORDS,
+    words.word_stems: words_sql.WORD_STEMS,
+    words.common_stems: words_sql.COMMON_STEMS,
     words.common_word_pairs: words_sql.COMMON_WORD_PAIRS,
     words.common_words_by_site: words_sql.COMMON_WORDS_BY_SITE,
     words.common_words_growth: words_sql.OVERLAP_GROWTH,
@@ -57,6 +60,8 @@ STATEMENTS = {
     ranks.pagerank_trusted_share: ranks_sql.TRUSTED_SHARE,
     ranks.rank_contributors: ranks_sql.TOP_CONTRIBUTORS,
     ranks.site_rank_totals: ranks_sql.SITE_TOTALS,
+    ranks.section_rank_totals: ranks_sql.SECTION_TOTALS,
+    ranks.heavy_rank_sections: ranks_sql.HEAVY_SECTIONS,
     ranks.rank_movers: ranks_sql.RANK_MOVERS,
     links.link_edges: links_sql.EDGES,
     links.kept_link_lists: links_sql.KEPT_LISTS,
@@ -69,8 +74,12 @@ STATEMENTS = {
     links.broken_link_targets: links_sql.BROKEN_TARGETS,
     links.link_history: links_sql.LINK_PERIODS,
     links.link_triangles: links_sql.TRIANGLES,
+    links.link_period_sightings: links_sql.SIGHTINGS_PER_PERIOD,
+    links.stray_sightings: links_sql.STRAY_SIGHTINGS,
+    links.link_bursts: links_sql.LINK_BURSTS,
     links.hubs_and_authorities: links_sql.HUBS_AND_AUTHORITIES,
     pages.common_words_rank_weighted: pages_sql.RANK_WEIGHTED_WORDS,
+    pages.lines_as_of_fetch: pages_sql.DATED_LINES,
     pages.word_index: pages_sql.WORD_POSTINGS,
     pages.ranked_search: pages_sql.SEARCH_RESULTS,
     pages.linked_pages_common_words: pages_sql.LINK_WORD_OVERLAP,
@@ -81,6 +90,10 @@ STATEMENTS = {
     streams.stream_latest_adjacency: streams_sql.LATEST_ADJACENCY,
     streams.stream_hourly_inlinks: streams_sql.HOURLY_INLINKS,
     streams.stream_new_inlinks: streams_sql.NEW_INLINKS,
+    streams.stream_sighting_log: streams_sql.SIGHTING_LOG,
+    streams.stream_link_bursts: links_sql.LINK_BURSTS,
+    streams.stream_confirmed_sightings: streams_sql.CONFIRMED_SIGHTINGS,
+    streams.stream_silent_pages: streams_sql.SILENCES,
     streams.stream_pagerank_refresh: streams_sql.REFRESHED_RANKS,
 }
 
