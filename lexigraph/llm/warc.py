@@ -2,19 +2,21 @@
 
 Both go through Spark's own file sources, so they work on any file system and a task that runs twice
 leaves one file. Written archives are uncompressed, so a record can be read from its offset.
+Archives are read as streams, so they may be far larger than a task's memory.
 """
 
-import gzip
 import hashlib
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexigraph.llm.arrays import single_rows
 from lexigraph.plans.lineage import fresh_table, release
+from lexigraph.plans.settings import in_session, separate_session
 from lexigraph.plans.skew import lookup_join
 
 MIN_REVISIT_BYTES = 100
@@ -22,8 +24,13 @@ ARCHIVE_BYTES = 16 * 1024 * 1024
 
 _CRLF = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
-_HEADER_BYTES = 512
-_MAX_FILE_BYTES = 2**30
+_BATCH_BYTES = 4 * 1024 * 1024
+
+# Only an archive's start tells where its records begin, so each task must read one whole archive.
+_WHOLE_FILES = dict.fromkeys(
+    ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), 2**38
+)
+
 _ID_PREFIX = "urn:lexigraph:page:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = pa.schema(
@@ -55,7 +62,9 @@ def write_warc(
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response
     and the others revisit it. Null html is empty, a null URL becomes the record's id, and a null
     time the start of 1970. Line breaks in URLs are percent-encoded. A repeated row is written
-    again, and a row without an id is left out. Files hold about ``archive_bytes`` at most.
+    again, and a row without an id is left out. Other columns are ignored, and an empty table gives
+    an archive without records. A file ends with the record that takes it to ``archive_bytes``, so
+    a page may have any length that fits in a task's memory a few times over.
     """
     html = F.coalesce("html", F.lit(""))
     captures = pages.where(F.col("page_id").isNotNull()).select(
@@ -67,16 +76,22 @@ def write_warc(
         F.sha2(html, 256).alias("digest"),
     )
     outlines = fresh_table(captures.select("page_id", "size", "digest"))
-    mean, largest = (n or 0 for n in outlines.agg(F.avg("size"), F.max("size")).first())
-    per_file = min(archive_bytes / (mean + _HEADER_BYTES), _MAX_FILE_BYTES / (largest + 1))
     revisits = _revisits(outlines.where(F.col("size") >= min_revisit_bytes))
-    records = lookup_join(captures, revisits, ["page_id", "digest"], "left").select(_record())
-    records.write.option("maxRecordsPerFile", max(int(per_file), 1)).text(folder, lineSep=2 * _CRLF)
+    captures = lookup_join(captures, revisits, ["page_id", "digest"], "left")
+    records = captures.select(_record().cast("binary").alias("record"))
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (record for batch in batches for record in batch["record"].to_pylist())
+        for some in _groups(each, len, archive_bytes):
+            yield pa.record_batch({"archive": [_BLANK_LINE.join(some)]})
+
+    archives = records.mapInArrow(bundle, "archive binary").select(F.col("archive").cast("string"))
+    archives.write.option("maxRecordsPerFile", 1).text(folder, lineSep=2 * _CRLF)
     release(outlines, revisits)
 
 
 def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
-    """One row per record of the plain or gzipped archives, with its ``archive``, ``offset`` and
+    """One row per record of the plain or ``.gz`` archives, with its ``archive``, ``offset`` and
     ``length``, its main headers and its payload's size, SHA-256 and, if wanted, bytes.
 
     A revisit has the size and digest of the full payload, but no payload. ``page_id`` and
@@ -87,13 +102,17 @@ def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> Dat
     def page_of(record_id: str) -> Column:
         return F.regexp_extract(record_id, rf"^<{_ID_PREFIX}(-?\d+)>$", 1).try_cast("long")
 
-    def parse(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in single_rows(files):
-            records = _parse(file["path"][0].as_py(), file["content"][0].as_py(), with_payloads)
-            yield pa.RecordBatch.from_pylist(list(records), _RECORD)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, from_arrow_schema(_RECORD)).withColumns(
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for archive, own in itertools.groupby(rows, itemgetter(0)):
+            records = _parse(archive, map(itemgetter(1), own), with_payloads)
+            for some in _groups(records, itemgetter("length"), _BATCH_BYTES):
+                yield pa.RecordBatch.from_pylist(some, _RECORD)
+
+    paragraphs = separate_session(spark, _WHOLE_FILES).read.text(path, lineSep=2 * _CRLF)
+    paragraphs = paragraphs.select("_metadata.file_path", F.col("value").cast("binary"))
+    parsed = in_session(spark, paragraphs).mapInArrow(parse, from_arrow_schema(_RECORD))
+    return parsed.withColumns(
         {
             "captured_at": F.col("captured_at").try_cast("timestamp"),
             "page_id": page_of("record_id"),
@@ -151,21 +170,50 @@ def _record() -> Column:
     )
 
 
-def _parse(archive: str, data: bytes, with_payloads: bool) -> Iterator[dict]:
-    if data.startswith(b"\x1f\x8b"):
-        data = gzip.decompress(data)
-    offset = 0
-    while offset < len(data):
-        headers, start = _headers(data, offset, len(data))
-        size = headers.get("content-length", "")
-        end = start + int(size) if size.isdecimal() else len(data)
-        if not (data.startswith(b"WARC/1.", offset) and data.startswith(_BLANK_LINE, end)):
-            raise ValueError(f"broken record at byte {offset} of {archive}")
-        http = {}
+def _groups[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Consecutive items. A group ends once it reaches the limit, with a blank line after each."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        if (size := size + size_of(item) + len(_BLANK_LINE)) >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _records(archive: str, paragraphs: Iterator[bytes]) -> Iterator[tuple[int, int, dict, bytes]]:
+    """Each record's offset, length, headers and block, from the stretches between blank lines.
+
+    A block may end in line breaks, so the stretches need not end where the records do.
+    """
+    pending, offset, length = bytearray(), 0, None
+    for paragraph in paragraphs:
+        pending += paragraph + _BLANK_LINE
+        while len(pending) >= (length or len(_BLANK_LINE) + 1):
+            if length is None:
+                start = pending.find(_BLANK_LINE) + len(_BLANK_LINE)
+                headers, _ = _headers(pending[:start])
+                size = headers.get("content-length", "")
+                if not (pending.startswith(b"WARC/1.") and size.isdecimal()):
+                    raise ValueError(f"broken record at byte {offset} of {archive}: no header")
+                length = start + int(size) + len(_BLANK_LINE)
+            elif pending.endswith(_BLANK_LINE, 0, length):
+                yield offset, length, headers, bytes(pending[start : length - len(_BLANK_LINE)])
+                del pending[:length]
+                offset, length = offset + length, None
+            else:
+                raise ValueError(f"broken record at byte {offset} of {archive}: wrong length")
+    if pending not in (b"", _BLANK_LINE):
+        raise ValueError(f"broken record at byte {offset} of {archive}: cut off")
+
+
+def _parse(archive: str, paragraphs: Iterator[bytes], with_payloads: bool) -> Iterator[dict]:
+    for offset, length, headers, block in _records(archive, paragraphs):
+        http, payload = {}, block
         if headers.get("content-type", "").startswith("application/http"):
-            http, start = _headers(data, start, end)
+            http, payload = _headers(block)
 
-        payload = data[start:end]
         algorithm, _, claimed = headers.get("warc-payload-digest", "").partition(":")
         claimed = claimed.lower() if algorithm == "sha256" and len(claimed) == 64 else None
         if headers.get("warc-type") == "revisit":
@@ -178,7 +226,7 @@ def _parse(archive: str, data: bytes, with_payloads: bool) -> Iterator[dict]:
         yield {
             "archive": archive,
             "offset": offset,
-            "length": end + len(_BLANK_LINE) - offset,
+            "length": length,
             "record_type": headers.get("warc-type"),
             "record_id": headers.get("warc-record-id"),
             "original_id": headers.get("warc-refers-to"),
@@ -188,14 +236,11 @@ def _parse(archive: str, data: bytes, with_payloads: bool) -> Iterator[dict]:
             "payload_digest": digest,
             "payload": payload if with_payloads else None,
         }
-        offset = end + len(_BLANK_LINE)
+        offset += length
 
 
-def _headers(data: bytes, start: int, limit: int) -> tuple[dict[str, str], int]:
-    """The fields up to a blank line, by lower-case name, and where the body begins."""
-    end = data.find(_BLANK_LINE, start, limit)
-    end = limit if end < 0 else end
-    lines = data[start:end].decode(errors="replace").split(_CRLF)[1:]
-    fields = (line.partition(":") for line in lines)
-    body = min(end + len(_BLANK_LINE), limit)
+def _headers(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields up to a blank line, by lower-case name, and the body after it."""
+    head, _, body = message.partition(_BLANK_LINE)
+    fields = (line.partition(":") for line in head.decode(errors="replace").split(_CRLF)[1:])
     return {name.lower(): value.strip(" \t") for name, _, value in fields}, body

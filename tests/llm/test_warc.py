@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lexigraph.llm import queries, queries_sql
 from lexigraph.llm.capture_index import capture_histories, capture_index, loser_tree_merge, url_key
 from lexigraph.llm.warc import read_warc, write_warc
+from lexigraph.plans.settings import session_settings
 from tests.duck import assert_matches_sql
 from tests.frames import by_key, frame, strings
 from tests.llm.corpora import with_clashing_columns
@@ -69,6 +70,17 @@ def test_round_trip(spark, tmp_path):
     assert by_id[-1].url == "http://a.example/%0D%0AWARC-Type: x"
 
 
+def test_archives_keep_to_their_size_and_are_never_split_for_reading(spark, tmp_path):
+    rng = random.Random(0)
+    sizes = [10] * 500 + [20_000] * 12 + [10] * 500
+    rows = [(n, "u", "".join(rng.choices("\r\nx", k=size)), 0) for n, size in enumerate(sizes)]
+    write_warc(frame(spark, rows, SCHEMA), f"{tmp_path}/out", F.expr(SEEN_AT), archive_bytes=50_000)
+    assert 50_000 < max(file.stat().st_size for file in tmp_path.glob("out/part-*")) < 70_500
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
+        payloads = by_key(read_warc(spark, f"{tmp_path}/out").select("page_id", "payload"))
+    assert payloads == {page_id: html.encode() for page_id, _, html, _ in rows}
+
+
 def test_gzipped_archives_are_read_and_broken_ones_refused(spark, tmp_path):
     record = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
     (tmp_path / "two.warc.gz").write_bytes(gzip.compress(record) * 2)
@@ -102,3 +114,21 @@ def test_no_pages(spark, tmp_path):
 def test_query_matches_sql(spark, tiny_tables):
     result = queries.warc_round_trip(spark, tiny_tables).drop("url_key", "part", "position")
     assert_matches_sql(result, queries_sql.ARCHIVE_RECORDS, tiny_tables)
+
+
+def test_query_with_revisits_and_repeated_urls_equals_brute_force(spark, tmp_path):
+    rng = random.Random(1)
+    payloads = [None, "short", *(letter * 100 for letter in "abé")]
+    rows = [(n, f"http://{rng.choice('xyz')}.example", rng.choice(payloads), 0) for n in range(80)]
+    frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    firsts, wanted = {}, {}
+    for page_id, url, html, _ in rows:
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        digest = hashlib.sha256(payload).hexdigest()
+        wanted[page_id] = (len(payload), digest, *kind, f"example,{url[7]})/")
+    found = by_key(queries.warc_round_trip(spark, str(tmp_path)))
+    assert {page_id: row[:-2] for page_id, row in found.items()} == wanted
+    url_keys = [row[-3] for row in sorted(found.values(), key=lambda row: row[-2:])]
+    assert url_keys == sorted(url_keys)
