@@ -1,18 +1,16 @@
 """Cross-polytope hashing of unit vectors (Andoni et al., 2015).
 
 Three rounds of random signs and fast Hadamard transforms stand in for a random rotation, and the
-rotated vector is assigned to the nearest signed axis. A table joins a fine and a coarse such hash.
+rotated vector is assigned to the nearest signed axis. A table joins as many such hashes as it takes
+to give its buckets codes of the wanted number of bits.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_AXES = (64, 8)
-BUCKETS = 2 * _AXES[0] * 2 * _AXES[1]
-
-# Bounds the memory for ranking all buckets of a table.
-VECTORS_AT_ONCE = 256
+# A whole polytope has 64 axes, and so 2**7 signed ones.
+_POLYTOPE_BITS = 7
 
 
 @dataclass(frozen=True)
@@ -22,40 +20,29 @@ class CrossPolytopeHash:
     n_tables: int = 32
     seed: int = 0
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each vector (columns) in each table (rows)."""
-        chosen = np.empty((self.n_tables, len(units)), np.int16)
-        for table in range(self.n_tables):
-            fine, coarse = self._along_signed_axes(units, table)
-            chosen[table] = fine.argmax(axis=1) * coarse.shape[1] + coarse.argmax(axis=1)
-        return chosen
-
-    def probes(self, units: np.ndarray, depth: int) -> np.ndarray:
-        """For each vector and table, the ``depth`` nearest buckets."""
-        chosen = np.empty((len(units), self.n_tables, depth), np.int16)
-        for first in range(0, len(units), VECTORS_AT_ONCE):
-            some = slice(first, first + VECTORS_AT_ONCE)
-            for table in range(self.n_tables):
-                nearness = self.nearness(units[some], table)
-                chosen[some, table] = np.argpartition(nearness, -depth)[:, -depth:]
-        return chosen
-
-    def nearness(self, units: np.ndarray, table: int) -> np.ndarray:
-        """How near each vector (rows) is to each bucket of a table: the order in which to probe."""
-        fine, coarse = self._along_signed_axes(units, table)
-        return (fine[:, :, None] + coarse[:, None, :]).reshape(len(units), BUCKETS)
-
-    def _along_signed_axes(self, units: np.ndarray, table: int) -> list[np.ndarray]:
+    def cells(self, units: np.ndarray, n_bits: int, depth: int = 1) -> np.ndarray:
+        """For each vector and table, its ``depth`` nearest buckets, or all, the nearest first.
+
+        A cell numbers the buckets of all tables. A vector itself lies in its nearest bucket.
+        """
+        tables = range(self.n_tables)
+        codes = (self._nearest(units, table, n_bits, depth) for table in tables)
+        return np.stack([code * self.n_tables + table for table, code in enumerate(codes)], axis=1)
+
+    def _nearest(self, units: np.ndarray, table: int, n_bits: int, depth: int) -> np.ndarray:
+        """A bucket is as near as the sum of the vector's coordinates along its signed axes."""
         random = np.random.default_rng([self.seed, table])
-        size = max(1 << (units.shape[1] - 1).bit_length(), *_AXES)
-        polytopes = []
-        for n_axes in _AXES:
-            rotated = np.zeros((size, len(units)), np.float32)
-            rotated[: units.shape[1]] = units.T
-            for signs in random.choice(np.float32([-1, 1]), (3, size, 1)):
-                rotated = hadamard(rotated * signs)
-            polytopes.append(np.vstack([rotated[:n_axes], -rotated[:n_axes]]).T)
-        return polytopes
+        codes, nearness = np.zeros((len(units), 1), np.int64), np.zeros((len(units), 1), np.float32)
+        for bits_left in range(n_bits, 0, -_POLYTOPE_BITS):
+            rotated = _rotated(units, random)[:, : 1 << min(bits_left, _POLYTOPE_BITS) - 1]
+            along, axes = _greatest(np.hstack([rotated, -rotated]), depth)
+            # The i-th best code with the j-th best axis is at best the (i * j)-th best bucket.
+            ranks = (np.arange(1, choices.shape[1] + 1) for choices in (codes, axes))
+            code, axis = np.nonzero(np.outer(*ranks) <= depth)
+            nearness, best = _greatest(nearness[:, code] + along[:, axis], depth)
+            longer = codes[:, code] * 2 * rotated.shape[1] + axes[:, axis]
+            codes = np.take_along_axis(longer, best, axis=1)
+        return codes
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -68,3 +55,18 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
         upper += lower
         lower[:] = difference
     return result
+
+
+def _rotated(units: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    size = 1 << max((units.shape[1] - 1).bit_length(), _POLYTOPE_BITS - 1)
+    rotated = np.zeros((size, len(units)), np.float32)
+    rotated[: units.shape[1]] = units.T
+    for signs in random.choice(np.float32([-1, 1]), (3, size, 1)):
+        rotated = hadamard(rotated * signs)
+    return rotated.T
+
+
+def _greatest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest values of each row in descending order, and their places."""
+    places = values.argmax(axis=1)[:, None] if count == 1 else np.argsort(-values)[:, :count]
+    return np.take_along_axis(values, places, axis=1), places

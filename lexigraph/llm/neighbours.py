@@ -1,41 +1,55 @@
 """Approximate nearest neighbours by cosine, from multiprobe cross-polytope tables.
 
-The vectors are dealt by id into blocks of bounded size, each with hash tables of its own, so no
-bucket is hot however many vectors are alike. Blocks of queries probe every block's tables, rank the
-candidates exactly and pass on only the best.
+The vectors are stored once, dealt by id into blocks of bounded size. A directory lists the blocks
+that have members of each bucket. A query's probes are joined to it, and the query visits only those
+blocks, which rank its candidates exactly and pass on the best. A hot bucket is so split over all
+its blocks, and no pair of query and candidate is ever shuffled. Codes grow with the number of rows,
+which keeps the buckets small.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.arrays import as_lists, flat, offsets_of, ranges, single_rows
-from lexigraph.llm.cross_polytope import BUCKETS, VECTORS_AT_ONCE, CrossPolytopeHash
-from lexigraph.llm.shards import meetings, with_blocks
-from lexigraph.plans.lineage import checkpoint
+from lexigraph.llm.arrays import as_lists, flat, ranges, run_heads, single_rows
+from lexigraph.llm.cross_polytope import CrossPolytopeHash
+from lexigraph.plans.lineage import fresh_table
 from lexigraph.plans.ordering import top_per_group
+from lexigraph.plans.skew import lookup_join
 
 NEIGHBOURS = 5
 TARGET_RECALL = 0.98
 TUNING_VECTORS = 200
 BLOCK_BYTES = 4 * 1024 * 1024
 
-Buckets = Callable[[np.ndarray], np.ndarray]
+# A bucket holds from so many rows to twice as many, on average.
+_BUCKET_ROWS = 8
+_CELLS_AT_ONCE = 2**19
+_WIDENING = 4
 
-_BLOCK = "dimension int, block long, ids array<long>, vectors array<double>, buckets array<short>"
+_BLOCK = (
+    "dimension int, block long, n_bits int, "
+    "ids array<long>, vectors array<double>, cells array<long>"
+)
 _FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Stored blocks of vectors with their buckets, and how many buckets of a table to probe."""
+    """Stored blocks of vectors, their directory, and how many buckets of a table to probe.
+
+    ``sizes`` has the ``n_rows`` of each ``dimension``, and the ``n_bits`` of its codes.
+    """
 
     blocks: DataFrame
+    directory: DataFrame
+    sizes: DataFrame
     hashing: CrossPolytopeHash
     probes: int
 
@@ -43,23 +57,36 @@ class NeighbourIndex:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found, ties to the smaller id.
 
         ``queries`` has ``(vec_id, embedding)`` and is read like the indexed rows. A query never
-        finds its own id. A block whose buckets yield fewer than ``k`` candidates is searched in
-        full, so every query gets ``k`` rows, or all there are.
+        finds its own id. One with fewer than ``k`` candidates in all blocks together probes more
+        buckets, until it has ``k`` rows or all there are.
         """
-        probed = partial(self.hashing.probes, depth=self.probes)
-        guests = _blocks(queries, probed, self.hashing.n_tables * self.probes)
-        return self._best(guests, partial(_probe, k), _FOUND, k)
-
-    def exact_search(self, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-        """Like ``search`` by brute force, with the ``probes`` that it takes to find each row."""
-        guests = _blocks(queries, lambda units: np.empty(0, np.int16), buckets_each=0)
-        return self._best(guests, partial(_scan, self.hashing, k), f"{_FOUND}, probes long", k)
-
-    def _best(self, guests: DataFrame, search: partial, schema: str, k: int) -> DataFrame:
-        guests = guests.toDF("dimension", "guest", "query_ids", "queries", "probed")
-        found = meetings(self.blocks, guests, "dimension").mapInArrow(search, schema)
-        return top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k).select(
-            "query_id", F.col("position").cast("int").alias("rank"), *found.columns[1:]
+        distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        waiting = _with_sizes(distinct, self.sizes).withColumnRenamed("vec_id", "query_id")
+        answers, depth = [], self.probes
+        while not answers or not waiting.isEmpty():
+            found = self._visits(waiting, depth).mapInArrow(partial(_rerank, k), _FOUND)
+            found = fresh_table(_ranked(found, k))
+            unprobed = waiting.where(F.col("n_bits") >= depth.bit_length())
+            waiting = fresh_table(unprobed.join(found.where(found.rank == k), "query_id", "anti"))
+            answers.append(found.join(waiting, "query_id", "anti"))
+            depth *= _WIDENING
+        return reduce(DataFrame.union, answers)
+
+    def _visits(self, queries: DataFrame, depth: int) -> DataFrame:
+        """Each block's row, followed by the queries that visit it, with the cells they probe."""
+        probed = queries.select("query_id", "dimension", "n_bits", "embedding").mapInArrow(
+            partial(_probes, self.hashing, depth), "query_id long, dimension int, cell long"
+        )
+        visitors = (
+            lookup_join(probed, self.directory, ["dimension", "cell"])
+            .groupBy("query_id", "dimension", "block")
+            .agg(F.collect_list("cell").alias("probed"))
+            .join(queries.select("query_id", "embedding"), "query_id")
+        )
+        return (
+            self.blocks.unionByName(visitors, allowMissingColumns=True)
+            .repartition("dimension", "block")
+            .sortWithinPartitions("dimension", "block", "query_id")
         )
 
 
@@ -75,14 +102,27 @@ def build_index(
     The number of probes is the least that finds ``target_recall`` of the true ``k`` nearest for a
     sample of at most ``tuning_vectors`` rows. Vectors that are null, empty, zero or hold a null or
     non-finite component take no part, nor do rows without an id. Only vectors of equal length are
-    compared, and of those that repeat an id the smallest counts.
+    compared, and of those that repeat an id the smallest counts. Other columns are ignored, and in
+    the index of an empty table nothing is found.
     """
-    blocks = _blocks(embeddings, hashing.buckets, hashing.n_tables)
-    index = NeighbourIndex(blocks, hashing, probes=1)
-    sample = _usable(embeddings).orderBy(F.xxhash64("vec_id")).limit(tuning_vectors)
-    truth = index.exact_search(checkpoint(sample), k)
-    needed = truth.agg(F.ceil(F.percentile("probes", target_recall))).first()[0]
-    return replace(index, probes=needed or 1)
+    vectors = _usable(embeddings)
+    n_bits = F.length(F.bin(F.floor(F.count("*") / _BUCKET_ROWS))) - 1
+    by_length = vectors.groupBy(F.size("embedding").alias("dimension"))
+    sizes = fresh_table(by_length.agg(F.count("*").alias("n_rows"), n_bits.alias("n_bits")))
+    row_bytes = 8 * (F.col("dimension") + 1 + hashing.n_tables)
+    block = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("n_rows") * row_bytes / BLOCK_BYTES))
+    blocks = fresh_table(
+        _with_sizes(vectors, sizes)
+        .groupBy("dimension", block.alias("block"), "n_bits", "vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+        .groupBy("dimension", "block")
+        .applyInArrow(lambda rows: _hashed_block(hashing, rows), _BLOCK)
+    )
+    cells = F.explode(F.array_distinct("cells")).alias("cell")
+    directory = fresh_table(blocks.select("dimension", cells, "block"))
+    index = NeighbourIndex(blocks, directory, sizes, hashing, probes=1)
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(tuning_vectors).toArrow()
+    return replace(index, probes=_probes_needed(index, sample, k, target_recall))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -92,97 +132,136 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     ).where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _blocks(embeddings: DataFrame, buckets_of: Buckets, buckets_each: int) -> DataFrame:
-    """The usable vectors with their buckets, stored as one row per block."""
-    vectors = _usable(embeddings).withColumn("dimension", F.size("embedding"))
-    block_rows = BLOCK_BYTES / (8 * (F.col("dimension") + 1) + 2 * buckets_each)
-    return checkpoint(
-        with_blocks(vectors, "dimension", "vec_id", block_rows)
-        .repartition("dimension", "block")
-        .groupBy("dimension", "block", "vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-        .groupBy("dimension", "block")
-        .applyInArrow(lambda rows: _hashed_block(buckets_of, rows), _BLOCK)
+def _with_sizes(vectors: DataFrame, sizes: DataFrame) -> DataFrame:
+    return lookup_join(vectors.withColumn("dimension", F.size("embedding")), sizes, ["dimension"])
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k).select(
+        "query_id", F.col("position").cast("int").alias("rank"), *found.columns[1:]
     )
 
 
-def _hashed_block(buckets_of: Buckets, rows: pa.Table) -> pa.Table:
-    vectors = flat(rows, "embedding").reshape(len(rows), -1)
-    # Scaling by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def _probes_needed(index: NeighbourIndex, sample: pa.Table, k: int, recall: float) -> int:
+    """Find the sample's true neighbours by brute force, and see how deep their buckets lie."""
+    vectors = dict(zip(sample["vec_id"].to_pylist(), sample["embedding"].to_pylist()))
+    shared = index.blocks.sparkSession.sparkContext.broadcast(vectors)
+    schema = f"{_FOUND}, dimension int, n_bits int, cells array<long>"
+    truth = _ranked(index.blocks.mapInArrow(partial(_scan, shared, k), schema), k)
+    truth, depth = truth.toArrow().to_pandas(), 4 * _WIDENING
+    while len(truth):
+        needed = []
+        for (_, n_bits), pairs in truth.groupby(["dimension", "n_bits"]):
+            asking, query = np.unique(pairs["query_id"], return_inverse=True)
+            units = _units(np.array([vectors[query_id] for query_id in asking]))
+            probed = index.hashing.cells(units, int(n_bits), depth)
+            for own, cells in zip(query, pairs["cells"], strict=True):
+                hits = np.flatnonzero((probed[own] == cells[:, None]).any(axis=0))
+                needed.append(hits.min(initial=depth) + 1)
+        if (enough := np.quantile(needed, recall, method="higher")) <= depth:
+            return int(enough)
+        depth *= _WIDENING
+    return 1
+
+
+def _hashed_block(hashing: CrossPolytopeHash, rows: pa.Table) -> pa.Table:
+    vectors = _scaled(flat(rows, "embedding").reshape(len(rows), -1))
     columns = {
         "ids": rows["vec_id"].to_numpy(),
         "vectors": vectors.ravel(),
-        "buckets": buckets_of(vectors / _norms(vectors)[:, None]).ravel(),
+        "cells": hashing.cells(_units(vectors), rows["n_bits"][0].as_py()).ravel(),
     }
     lists = {name: as_lists(np.array([0, len(values)]), values) for name, values in columns.items()}
-    return pa.table({name: rows[name][:1] for name in ("dimension", "block")} | lists)
+    return pa.table({name: rows[name][:1] for name in ("dimension", "block", "n_bits")} | lists)
+
+
+def _probes(
+    hashing: CrossPolytopeHash, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    at_once = _CELLS_AT_ONCE // (hashing.n_tables * depth) + 1
+    for batch in batches:
+        for dimension in np.unique(batch["dimension"]):
+            alike = batch.filter(batch["dimension"].to_numpy() == dimension)
+            for some in (alike.slice(first, at_once) for first in range(0, len(alike), at_once)):
+                units = _units(flat(some, "embedding").reshape(len(some), -1))
+                cells = hashing.cells(units, some["n_bits"][0].as_py(), depth)
+                rows = np.repeat(np.arange(len(some)), cells[0].size)
+                probing = some.select(["query_id", "dimension"]).take(rows)
+                yield probing.append_column("cell", pa.array(cells.ravel()))
 
 
-class _Meeting:
-    """A block of the index together with a block of queries."""
+class _Block:
+    """A stored block, with its members in the order of their cells."""
 
     def __init__(self, row: pa.RecordBatch) -> None:
-        self.ids, self.query_ids = flat(row, "ids"), flat(row, "query_ids")
+        self.ids = flat(row, "ids")
         self.vectors = flat(row, "vectors").reshape(len(self.ids), -1)
-        self.queries = flat(row, "queries").reshape(len(self.query_ids), -1)
-        self.norms, self.query_norms = _norms(self.vectors), _norms(self.queries)
-        self.buckets = flat(row, "buckets").reshape(-1, len(self.ids))
-
-    def nearest(self, query: int, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """(query, member, cosine) for the best ``k`` candidates other than the query itself."""
-        candidates = candidates[self.ids[candidates] != self.query_ids[query]]
+        self.cells = flat(row, "cells").reshape(len(self.ids), -1)
+        self._norms, order = _norms(self.vectors), np.argsort(self.cells, axis=None)
+        self._sorted_cells, self._members = self.cells.take(order), order // self.cells.shape[1]
+
+    def members(self, cells: np.ndarray) -> np.ndarray:
+        """The distinct members of the cells."""
+        first, end = (self._sorted_cells.searchsorted(cells, side) for side in ("left", "right"))
+        members = np.sort(self._members.take(ranges(first, end - first)))
+        return members[run_heads(members)]
+
+    def nearest(
+        self, query_id: int, query: np.ndarray, candidates: np.ndarray, k: int
+    ) -> tuple[np.ndarray, ...]:
+        """(query id, member, cosine) for the best ``k`` candidates other than the query itself."""
+        query, candidates = _scaled(query[None]), candidates[self.ids[candidates] != query_id]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        products = (self.vectors[candidates] * self.queries[query]).sum(axis=1)
-        scores = products / (self.norms[candidates] * self.query_norms[query])
+        products = (self.vectors[candidates] * query).sum(axis=1)
+        scores = products / (self._norms[candidates] * _norms(query))
         if len(scores) > k:
             contending = scores >= np.partition(scores, -k)[-k]
             candidates, scores = candidates[contending], scores[contending]
         best = np.lexsort((self.ids[candidates], -scores))[:k]
-        return np.full(len(best), query), candidates[best], scores[best]
+        return np.full(len(best), query_id), candidates[best], scores[best]
 
-    def named(self, queries: np.ndarray, members: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-        """Results with ids in place of numbers."""
-        return pa.record_batch(
-            {"query_id": self.query_ids[queries], "vec_id": self.ids[members], "score": scores}
-        )
 
+def _rerank(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = None
+    for batch in batches:
+        found, queries, probed = [], batch["embedding"], batch["probed"]
+        for row, query_id in enumerate(batch["query_id"].to_pylist()):
+            if query_id is None:
+                block = _Block(batch.slice(row, 1))
+                continue
+            query, cells = queries[row].values.to_numpy(), probed[row].values.to_numpy()
+            query_ids, members, scores = block.nearest(query_id, query, block.members(cells), k)
+            found.append((query_ids, block.ids[members], scores))
+        if found:
+            yield pa.record_batch([*map(np.concatenate, zip(*found))], _FOUND.split()[::2])
 
-def _probe(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _scan(sample: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in single_rows(batches):
-        meeting = _Meeting(row)
-        # Cells number the buckets of all tables, one table after the other.
-        first_cells = BUCKETS * np.arange(len(meeting.buckets))[:, None]
-        cells = (meeting.buckets + first_cells).ravel()
-        members = np.argsort(cells) % len(meeting.ids)
-        sizes = np.bincount(cells, minlength=BUCKETS * len(first_cells))
-        starts, found = offsets_of(sizes), []
-        probed = flat(row, "probed").reshape(len(meeting.query_ids), len(first_cells), -1)
-        for query, buckets in enumerate(probed):
-            visited = (buckets + first_cells).ravel()
-            is_candidate = np.zeros(len(meeting.ids), bool)
-            is_candidate[members[ranges(starts[visited], sizes[visited])]] = True
-            is_candidate |= np.count_nonzero(is_candidate) <= k
-            found.append(meeting.nearest(query, np.flatnonzero(is_candidate), k))
-        yield meeting.named(*map(np.concatenate, zip(*found, strict=True)))
-
-
-def _scan(
-    hashing: CrossPolytopeHash, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for meeting in map(_Meeting, single_rows(batches)):
-        everyone = np.arange(len(meeting.ids))
-        units = meeting.queries / meeting.query_norms[:, None]
-        for first in range(0, len(units), VECTORS_AT_ONCE):
-            some = units[first : first + VECTORS_AT_ONCE]
-            found = [meeting.nearest(first + number, everyone, k) for number in range(len(some))]
-            queries, members, scores = map(np.concatenate, zip(*found, strict=True))
-            probes = np.full(len(queries), BUCKETS)
-            for table, buckets in enumerate(meeting.buckets):
-                nearness = hashing.nearness(some, table)[queries - first]
-                own = np.take_along_axis(nearness, buckets[members, None], axis=1)
-                probes = np.minimum(probes, np.count_nonzero(nearness >= own, axis=1))
-            yield meeting.named(queries, members, scores).append_column("probes", pa.array(probes))
+        block = _Block(row)
+        found = [
+            block.nearest(query_id, np.array(query), np.arange(len(block.ids)), k)
+            for query_id, query in sample.value.items()
+            if len(query) == block.vectors.shape[1]
+        ]
+        if found:
+            query_ids, members, scores = map(np.concatenate, zip(*found, strict=True))
+            bounds = np.arange(len(members) + 1) * block.cells.shape[1]
+            yield pa.record_batch(
+                {"query_id": query_ids, "vec_id": block.ids[members], "score": scores}
+                | {name: pa.repeat(row[name][0], len(members)) for name in ("dimension", "n_bits")}
+                | {"cells": as_lists(bounds, block.cells[members].ravel())}
+            )
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Scaling by a power of two changes no cosine, and keeps squares from leaving their range."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = _scaled(vectors)
+    return vectors / _norms(vectors)[:, None]
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:

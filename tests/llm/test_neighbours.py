@@ -1,12 +1,15 @@
 """Nearest neighbours are measured against a full matrix of cosines."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexigraph.llm import neighbours, queries
-from lexigraph.llm.cross_polytope import BUCKETS, hadamard
+from lexigraph.llm.cross_polytope import CrossPolytopeHash, hadamard
+from tests.calls import recorded
 from tests.frames import by_key, frame, rows_of
 from tests.llm.corpora import with_clashing_columns
 
@@ -45,10 +48,34 @@ def test_recall_over_many_blocks_with_a_hot_vector(spark, monkeypatch):
     index = neighbours.build_index(embeddings)
     found = rows_of(index.search(embeddings.where("vec_id % 50 = 0")))
     assert recall_of(found, vectors) >= 0.9
-    assert index.probes < BUCKETS / 10
+    assert index.probes < 2 ** index.sizes.first().n_bits / 10
     assert sorted(row[2] for row in found if row[0] == 1000) == [1, 1001, 1002, 1003, 1004]
 
 
+def test_shallow_probes_are_the_start_of_the_order_of_all_buckets():
+    units, hashing = np.random.default_rng(0).normal(size=(5, 70)), CrossPolytopeHash(n_tables=2)
+    every_bucket = hashing.cells(units, 15, 2**15)
+    assert all(sorted(cells.ravel()) == [*range(2**16)] for cells in every_bucket)
+    for depth in (1, 20):
+        assert (hashing.cells(units, 15, depth) == every_bucket[:, :, :depth]).all()
+
+
+def test_a_query_visits_only_its_buckets_and_widens_only_for_lack_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 8 * 66 * 10)
+    visits = recorded(monkeypatch, neighbours.NeighbourIndex, "_visits")
+    points = np.random.default_rng(1).normal(size=(2100, 64))
+    embeddings = frame(spark, enumerate(points.tolist()), SCHEMA)
+    index = neighbours.build_index(embeddings, tuning_vectors=1, hashing=CrossPolytopeHash(1))
+    found = replace(index, probes=1).search(embeddings.where("vec_id % 50 = 0"))
+    assert found.count() == 5 * 42 and index.sizes.first().n_bits == 8
+    first, second = (by_key(rows.groupBy("query_id").count().dropna()) for rows in visits)
+    stored = index.blocks.select(F.inline(F.arrays_zip("ids", "cells")), "block")
+    places = by_key(stored)
+    mates = {n: [block for cell, block in places.values() if cell == places[n][0]] for n in first}
+    assert first == {query: len(set(blocks)) for query, blocks in mates.items()}
+    assert second.keys() == {query for query, blocks in mates.items() if len(blocks) <= 5}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1e-300])]
