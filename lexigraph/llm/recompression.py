@@ -9,12 +9,13 @@ contexts they contain, however differently their edges are parsed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from lexigraph.llm.arrays import run_heads, scrambled
+from lexigraph.llm.grams import distinct_grams
 
 NO_ANCHOR = 0
 
@@ -74,12 +75,26 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     return bids[0].copy(), again[run_heads(again)]
 
 
-def window_names(words: np.ndarray, window: int, salt: int) -> np.ndarray:
-    """A 64-bit name for each whole window, from pairing the names of ever longer stretches."""
-    names, covered = words, 1
+def window_names(words: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit hash of each whole window, the same in every task."""
+    return _paired_up(words, window, _named)
+
+
+def window_kinds(words: np.ndarray, window: int) -> np.ndarray:
+    """For numbered words, a number for each whole window that exactly the equal windows share."""
+
+    def numbered(left: np.ndarray, right: np.ndarray, _: int) -> np.ndarray:
+        return distinct_grams(np.stack([left, right], dtype=np.int64))[1]
+
+    return _paired_up(words, window, numbered)
+
+
+def _paired_up(names: np.ndarray, window: int, name_pairs: Callable) -> np.ndarray:
+    """Name ever longer stretches by the names of their two halves, which may overlap."""
+    covered = 1
     while covered < window:
         step = min(covered, window - covered)
-        names, covered = _named(names[:-step], names[step:], salt + covered), covered + step
+        names, covered = name_pairs(names[:-step], names[step:], covered), covered + step
     return names
 
 

@@ -4,28 +4,41 @@ The documents are dealt into shards of bounded size, and go through these stages
 
 1. Each shard is recompressed, which anchors every window of words on one high-level symbol.
 2. The anchors meet by name. A window whose anchor occurs nowhere else cannot be a repeat.
-3. The remaining windows get 128-bit names, and meet by those. All but the earliest are repeats.
+3. The passages around each shared anchor meet, and their windows are compared word by word. All
+   but the earliest of equal windows are repeats. So hashes only bring windows together.
 4. Each shard cuts out the words that its repeats cover.
 
-A shard sends each name once, so a passage in a third of all documents costs one entry per shard.
+A shard sends each window once, so a passage in a third of all documents costs one entry per shard.
+The windows of a very frequent anchor do not meet in one place, but each where its own hash says.
 """
 
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.arrays import as_lists, flat, offsets_of, parcels, per_item, ranges, run_heads
+from lexigraph.llm.arrays import (
+    as_lists,
+    flat,
+    items,
+    offsets_of,
+    parcels,
+    per_item,
+    ranges,
+    run_heads,
+)
 from lexigraph.llm.documents import distinct_texts, hash_fraction
-from lexigraph.llm.recompression import NO_ANCHOR, window_anchors, window_names
+from lexigraph.llm.recompression import NO_ANCHOR, window_anchors, window_kinds, window_names
 from lexigraph.llm.shards import shard_count
 from lexigraph.llm.words import Words
 
 WINDOW = 20
 SHARD_BYTES = 4 * 1024 * 1024
+HOT_ANCHOR = 4096
 
 # A place is the number of a word within its shard. A stretch is ``length`` windows from a place on.
 # Rows that are ``known`` hold what their shard has settled by itself, and only pass through.
@@ -33,10 +46,12 @@ _ANCHORS = (
     "bucket long, shard long, known boolean, "
     "anchor array<long>, place array<int>, length array<int>"
 )
-_STRETCHES = "shard long, place array<int>, length array<int>"
-_WINDOWS = (
+_STRETCHES = (
+    "shard long, anchor array<long>, place array<int>, length array<int>, is_hot array<boolean>"
+)
+_PASSAGES = (
     "bucket long, shard long, known boolean, "
-    "name array<long>, check array<long>, doc_id array<long>, place array<int>"
+    "text array<string>, doc_id array<long>, place array<int>"
 )
 _REPEATS = "shard long, place array<int>"
 _RESULT = (
@@ -55,7 +70,8 @@ def remove_repeats(
     one. ``text`` joins the other words by spaces, and ``removed`` lists the ranges of words that
     went. Null and short texts lose nothing. Rows that repeat both id and text are one document,
     and rows without an id are left out. Different texts under one id are documents of their own,
-    in the order of their hashes. One document must fit in a task's memory 30 times over.
+    in the order of their hashes. One document must fit in a task's memory 30 times over. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
@@ -73,8 +89,10 @@ def remove_repeats(
         lambda shard: _anchors(window, n_shards, shard), _ANCHORS
     )
     suspects = anchors.groupBy("bucket").applyInArrow(_shared_stretches, _STRETCHES)
-    windows = in_shards(suspects, partial(_named_windows, window, n_shards), _WINDOWS)
-    repeats = windows.groupBy("bucket").applyInArrow(_later_windows, _REPEATS)
+    passages = in_shards(suspects, partial(_passages, window, n_shards), _PASSAGES)
+    repeats = passages.groupBy("bucket").applyInArrow(
+        lambda bucket: _later_windows(window, bucket), _REPEATS
+    )
     return in_shards(repeats, partial(_cut, window), _RESULT)
 
 
@@ -89,50 +107,75 @@ def _anchors(window: int, n_buckets: int, shard: pa.Table) -> pa.Table:
     length = np.diff(heads, append=len(places)).astype(np.int32)
     known = (anchor == NO_ANCHOR) | np.asarray(pc.is_in(anchor, pa.array(repeated)))
 
-    # Other shards must still hear of an anchor that is repeated here: it goes with no windows.
-    announced = np.unique(anchor[known])
-    nowhere = np.zeros(len(announced), np.int32)
+    # Other shards must still hear of an anchor that is repeated here. It goes without windows, and
+    # with its number of stretches for a place.
+    announced, n_stretches = np.unique(anchor[known], return_counts=True)
     sent = np.append(anchor[~known], announced)
     open_stretches = {
         "anchor": sent.view(np.int64),
-        "place": np.append(place[~known], nowhere),
-        "length": np.append(length[~known], nowhere),
+        "place": np.append(place[~known], n_stretches.astype(np.int32)),
+        "length": np.append(length[~known], np.zeros(len(announced), np.int32)),
     }
-    settled = {"place": place[known], "length": length[known]}
+    stretches = {"anchor": anchor.view(np.int64), "place": place, "length": length}
+    settled = {name: values[known] for name, values in stretches.items()}
     return _outgoing(shard, sent % n_buckets, open_stretches, settled)
 
 
 def _shared_stretches(bucket: pa.Table) -> pa.Table:
     """Return to their shards the stretches whose anchors occur more than once."""
     codes = pa.array(flat(bucket, "anchor")).dictionary_encode().indices.to_numpy()
-    shared = (np.bincount(codes)[codes] > 1) | per_item(bucket, "known", "place")
-    return _returned(bucket, shared, "place", "length")
+    known = per_item(bucket, "known", "place")
+    votes = np.where(flat(bucket, "length") == 0, flat(bucket, "place"), ~known)
+    n_stretches = np.bincount(codes, votes)[codes]
+    columns = {name: flat(bucket, name) for name in ("anchor", "place", "length")}
+    columns["is_hot"], shared = n_stretches > HOT_ANCHOR, (n_stretches > 1) | known
+    senders = per_item(bucket, "shard", "place")[shared]
+    return parcels("shard", senders, {name: values[shared] for name, values in columns.items()})
 
 
-def _named_windows(window: int, n_buckets: int, shard: pa.Table, suspects: pa.Table) -> pa.Table:
-    """The first of each kind of suspect window in the shard, addressed by its name."""
+def _passages(window: int, n_buckets: int, shard: pa.Table, suspects: pa.Table) -> pa.Table:
+    """The text of the first of each kind of suspect window in the shard, addressed by anchor."""
     doc_ids, words = _read(shard)
-    places = np.sort(ranges(flat(suspects, "place"), flat(suspects, "length")))
+    anchor, place, length = (flat(suspects, name) for name in ("anchor", "place", "length"))
+    hot = [NO_ANCHOR, *np.unique(anchor[np.asarray(items(suspects, "is_hot"), bool)])]
+    order = np.argsort(place)
+    places, address = ranges(place[order], length[order]), np.repeat(anchor[order], length[order])
+
     covered = np.flatnonzero(_covered(places, window, len(words.starts)))
-    names = Words(words.data, words.starts[covered], words.lengths[covered], words.offsets).names()
+    suspect = Words(words.data, words.starts[covered], words.lengths[covered], words.offsets)
     among_covered = np.searchsorted(covered, places)
-    name, check = (window_names(names, window, salt)[among_covered] for salt in (0, window))
-    later = _not_first(name, check, places)
-    firsts = {
-        "name": name[~later].view(np.int64),
-        "check": check[~later].view(np.int64),
-        "doc_id": doc_ids[np.searchsorted(words.offsets, places[~later], "right") - 1],
-        "place": places[~later].astype(np.int32),
+    later = _not_first(window_kinds(suspect.numbered()[0], window)[among_covered])
+    if (is_hot := np.isin(address, hot)).any():
+        names = window_names(suspect.names(), window).view(np.int64)
+        address[is_hot] = names[among_covered[is_hot]]
+
+    firsts, address = places[~later], address[~later]
+    heads = np.flatnonzero(run_heads(address, firsts - np.arange(len(firsts))))
+    passages = {
+        "text": words.passages(firsts[heads], np.diff(heads, append=len(firsts)) + window - 1),
+        "doc_id": doc_ids[np.searchsorted(words.offsets, firsts[heads], "right") - 1],
+        "place": firsts[heads].astype(np.int32),
     }
-    settled = {"place": places[later].astype(np.int32)}
-    return _outgoing(shard, name[~later] % n_buckets, firsts, settled)
+    settled = {
+        "text": pa.repeat("", np.count_nonzero(later)),
+        "doc_id": np.zeros_like(places[later]),
+        "place": places[later].astype(np.int32),
+    }
+    return _outgoing(shard, address[heads] % n_buckets, passages, settled)
 
 
-def _later_windows(bucket: pa.Table) -> pa.Table:
-    """Return to their shards the windows that also stand in an earlier document."""
-    name, check, doc_id = (flat(bucket, column) for column in ("name", "check", "doc_id"))
-    later = _not_first(name, check, doc_id, per_item(bucket, "shard", "place"))
-    return _returned(bucket, later | per_item(bucket, "known", "place"), "place")
+def _later_windows(window: int, bucket: pa.Table) -> pa.Table:
+    """Return to their shards the windows whose very words also stand in an earlier document."""
+    shard, known = (per_item(bucket, name, "place") for name in ("shard", "known"))
+    place, by_age = flat(bucket, "place"), np.flatnonzero(~known)
+    by_age = by_age[np.lexsort((shard[by_age], flat(bucket, "doc_id")[by_age]))]
+    words = Words.between_spaces(items(bucket, "text").take(by_age))
+    n_windows = np.diff(words.offsets) - window + 1
+    kinds = window_kinds(words.numbered()[0], window)[ranges(words.offsets[:-1], n_windows)]
+    later = _not_first(kinds)
+    senders = np.append(shard[known], np.repeat(shard[by_age], n_windows)[later])
+    places = np.append(place[known], ranges(place[by_age], n_windows)[later])
+    return parcels("shard", senders, {"place": places.astype(np.int32)})
 
 
 def _cut(window: int, shard: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -169,12 +212,8 @@ def _covered(places: np.ndarray, window: int, n_words: int) -> np.ndarray:
     return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
-def _not_first(name: np.ndarray, check: np.ndarray, *age: np.ndarray) -> np.ndarray:
-    """Whether another entry with the same name and check has a smaller ``age``."""
-    order = np.lexsort((*reversed(age), check, name))
-    later = np.empty(len(order), bool)
-    later[order] = ~run_heads(name[order], check[order])
-    return later
+def _not_first(kinds: np.ndarray) -> np.ndarray:
+    return pd.Index(kinds).duplicated()
 
 
 def _outgoing(
@@ -184,17 +223,11 @@ def _outgoing(
     settled: dict[str, np.ndarray],
 ) -> pa.Table:
     """The questions for their buckets, and what is settled for the shard's own bucket."""
-    number, n_settled = shard["shard"][0].as_py(), len(settled["place"])
-    blanks = {name: np.zeros(n_settled, values.dtype) for name, values in questions.items()}
-    own_bucket = np.full(n_settled, number)
+    number = shard["shard"][0].as_py()
+    own_bucket = np.full(len(settled["place"]), number)
     return pa.concat_tables(
         [
             parcels("bucket", buckets, questions, shard=number, known=False),
-            parcels("bucket", own_bucket, blanks | settled, shard=number, known=True),
+            parcels("bucket", own_bucket, settled, shard=number, known=True),
         ]
     )
-
-
-def _returned(bucket: pa.Table, chosen: np.ndarray, *columns: str) -> pa.Table:
-    senders = per_item(bucket, "shard", "place")
-    return parcels("shard", senders[chosen], {name: flat(bucket, name)[chosen] for name in columns})

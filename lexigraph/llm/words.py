@@ -93,6 +93,13 @@ class Words:
         per_text = pa.array(offsets_of(kept)[self.offsets], pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(per_text, words), " ")
 
+    def passages(self, firsts: np.ndarray, n_words: np.ndarray) -> pa.Array:
+        """The text of so many consecutive words from each of the ``firsts`` on."""
+        starts, lasts = self.starts[firsts], firsts + n_words - 1
+        lengths = self.starts[lasts] + self.lengths[lasts] - starts
+        buffers = offsets_of(lengths).astype(np.int32), self.data.take(ranges(starts, lengths))
+        return pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers))
+
     def _strings(self, chosen: np.ndarray) -> pa.Array:
         edges = np.zeros(2 * len(self.starts) + 1, np.int32)
         edges[1::2], edges[2::2] = self.starts, self.starts + self.lengths

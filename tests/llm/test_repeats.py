@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexigraph.llm import queries
+from lexigraph.llm import queries, repeats
 from lexigraph.llm.documents import distinct_texts, hash_fraction
 from lexigraph.llm.recompression import NO_ANCHOR, window_anchors
 from lexigraph.llm.repeats import remove_repeats
@@ -89,6 +89,26 @@ def test_removal_equals_brute_force(spark, window):
     assert by_key(result) == brute_force(rows, window)
 
 
+def test_words_with_the_same_hash_are_no_repeat(spark):
+    colliding = ["w13076", "{e^I392v"]
+    assert len(set(names_of(colliding))) == 1
+    start = " ".join(f"x{n}" for n in range(19))
+    docs = documents(spark, enumerate(f"{start} {word}" for word in colliding))
+    assert by_key(remove_repeats(docs).select("doc_id", "n_removed")) == {0: 0, 1: 0}
+
+
+@pytest.mark.parametrize("hot_anchor", [5, 10**6])
+def test_a_hash_of_two_bits_and_hot_anchors_change_nothing(spark, monkeypatch, hot_anchor):
+    whole_names = Words.names
+    monkeypatch.setattr(Words, "names", lambda words: whole_names(words) & 3)
+    monkeypatch.setattr(repeats, "HOT_ANCHOR", hot_anchor)
+    rng = random.Random(0)
+    phrases = [prose(rng, rng.randint(3, 15), vocabulary=6) for _ in range(8)]
+    rows = [(n, " ".join(rng.choices(phrases, k=rng.randrange(8)))) for n in range(150)]
+    result = remove_repeats(documents(spark, rows), shard_bytes=2_000)
+    assert by_key(result) == brute_force(rows, 20)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words(spark, rows):
     assert by_key(remove_repeats(documents(spark, rows))) == brute_force(rows, 20)
