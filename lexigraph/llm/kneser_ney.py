@@ -2,10 +2,13 @@
 
     bigrams of a class  ->  distinct predecessors of a word  ->  its stems  ->  shared counts
 
-Every count gives up a discount to the next level (Kneser and Ney, 1995). It also gives up as much
-as the other class's count can explain. Rare expressions, and those that both classes use, so end up
-wholly in the shared level, where they are equally likely in both: a chance occurrence, or a
-language that is a little more common in one class, is not taken for evidence.
+Every count gives up a discount to the next level (Kneser and Ney, 1995). With ``PLAIN`` smoothing
+that is all: each class is estimated from its own counts, and only the last level is shared.
+
+Where a few words in a long text decide its class, the chance differences of all the others drown
+them. So with ``CONTRASTED`` smoothing a count also gives up as much as the other class's count can
+explain. Rare expressions, and those that both classes use, end up wholly in the shared level: a
+chance occurrence, or a language that is a little more common in one class, is no evidence.
 
 A stem, the first few bytes of a word, pools what its words gave up. A family of inflected forms is
 so recognised although each form is rare, and even in a form that training never saw.
@@ -21,17 +24,6 @@ import pyarrow as pa
 from lexigraph.llm.arrays import scrambled
 from lexigraph.llm.words import Words
 
-# Discounts for the smaller class. Those of the larger one grow in proportion to its size.
-PAIR_DISCOUNT = 3
-WORD_DISCOUNT = 2
-STEM_DISCOUNT = 3
-
-# A class keeps only what exceeds this many times the other class's frequency.
-CONTRAST = 4
-
-# Texts of class 1 are mostly ordinary language too, so ordinary passages cannot outweigh the rest.
-ORDINARY_SHARE = 0.8
-
 # The lengths of a word's stems, in the order in which counts back off through them.
 STEM_BYTES = (7, 6, 5, 4)
 
@@ -39,6 +31,25 @@ _TEXT_BOUNDARY = 0
 _LENGTH_SHIFT = 56
 
 
+class Smoothing(NamedTuple):
+    """What the counts of each level give up.
+
+    A ``contrast`` lets a class keep only what exceeds so many times the other class's frequency,
+    and makes the discounts of the larger class grow with its size. ``ordinary_share`` of class 1 is
+    taken to be language of class 0, so that ordinary passages cannot outweigh the rest.
+    """
+
+    pair_discount: float = 0.75
+    word_discount: float = 0.75
+    stem_discount: float = np.inf
+    contrast: float = 0
+    ordinary_share: float = 0
+
+
+PLAIN = Smoothing()
+CONTRASTED = Smoothing(3, 2, 3, contrast=4, ordinary_share=0.8)
+
+
 class Bigrams(NamedTuple):
     """Every word of some texts, and the end of each text, with its longest stem."""
 
@@ -74,23 +85,24 @@ class ClassModels(NamedTuple):
     backoff_weight: np.ndarray
     pairs: pd.Index
     pair_probability: np.ndarray
+    ordinary_share: float
 
     @classmethod
-    def estimate(cls, words: pa.Table, pairs: pa.Table) -> "ClassModels":
+    def estimate(cls, words: pa.Table, pairs: pa.Table, smoothing: Smoothing) -> "ClassModels":
         """The models for given counts, each of which has the suffix of its class, 0 or 1.
 
         ``words`` gives each ``word``'s longest ``stem``, how often it ``leads`` a bigram, and how
         many distinct words it ``follows``. ``pairs`` has the count ``n`` of each ``context`` and
-        ``word`` that exceed ``PAIR_DISCOUNT``; the other bigrams keep nothing.
+        ``word`` that exceed the discount; the other bigrams keep nothing.
         """
         index = pd.Index(words["word"].to_numpy())
         follows = _per_class(words, "follows")
-        stems, word_probability = _lower_orders(follows, words["stem"].to_numpy())
+        stems, word_probability = _lower_orders(follows, words["stem"].to_numpy(), smoothing)
         leads = np.vstack([_per_class(words, "leads"), np.zeros((len(stems), 2)), np.ones(2)])
 
         contexts = pairs["context"].to_numpy()
         rows = index.get_indexer(contexts)
-        own = _kept(_per_class(pairs, "n"), leads.sum(axis=0), PAIR_DISCOUNT)
+        own = _kept(_per_class(pairs, "n"), leads.sum(axis=0), smoothing.pair_discount, smoothing)
         pair_probability = own / np.maximum(leads[rows], 1)
         backoff_weight = np.ones_like(leads)
         np.subtract.at(backoff_weight, rows, pair_probability)
@@ -101,6 +113,7 @@ class ClassModels(NamedTuple):
             backoff_weight.astype(np.float32),
             pd.Index(_pair_keys(contexts, pairs["word"].to_numpy())),
             np.vstack([pair_probability, np.zeros(2)]).astype(np.float32),
+            smoothing.ordinary_share,
         )
 
     def probabilities(self, bigrams: Bigrams) -> np.ndarray:
@@ -110,7 +123,7 @@ class ClassModels(NamedTuple):
         backoff = self.backoff_weight.take(np.roll(rows, 1), axis=0)
         lower = self.word_probability.take(rows, axis=0)
         both = self.pair_probability.take(pairs, axis=0) + backoff * lower
-        both[:, 1] += ORDINARY_SHARE * (both[:, 0] - both[:, 1])
+        both[:, 1] += self.ordinary_share * (both[:, 0] - both[:, 1])
         return both
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
@@ -131,15 +144,17 @@ class ClassModels(NamedTuple):
         return rows
 
 
-def _lower_orders(follows: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _lower_orders(
+    follows: np.ndarray, stems: np.ndarray, smoothing: Smoothing
+) -> tuple[np.ndarray, np.ndarray]:
     """The stems that keep a count, and the probabilities of the words, those stems and the unseen.
 
     What a stem keeps goes to its words, and what nothing keeps to all words, in both cases in
     proportion to what each word gave up in the two classes together.
     """
     class_sizes = follows.sum(axis=0) + 1
-    own = _kept(follows, class_sizes, WORD_DISCOUNT)
-    levels = list(_stem_counts(follows - own, stems, class_sizes))
+    own = _kept(follows, class_sizes, smoothing.word_discount, smoothing)
+    levels = list(_stem_counts(follows - own, stems, class_sizes, smoothing))
     telling = np.concatenate([keys for keys, _ in levels])
 
     shared = np.append((follows - own).sum(axis=1), np.ones(len(telling) + 1))
@@ -154,13 +169,13 @@ def _lower_orders(follows: np.ndarray, stems: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _stem_counts(
-    given_up: np.ndarray, stems: np.ndarray, class_sizes: np.ndarray
+    given_up: np.ndarray, stems: np.ndarray, class_sizes: np.ndarray, smoothing: Smoothing
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the stems that keep some of what the level above gave up, and how much."""
     for n_bytes in STEM_BYTES:
         stems, family = np.unique(_stem_keys(stems, n_bytes), return_inverse=True)
         pooled = np.column_stack([np.bincount(family, counts) for counts in given_up.T])
-        kept = _kept(pooled, class_sizes, STEM_DISCOUNT)
+        kept = _kept(pooled, class_sizes, smoothing.stem_discount, smoothing)
         given_up = pooled - kept
         yield stems[kept.any(axis=1)], kept[kept.any(axis=1)]
 
@@ -170,10 +185,12 @@ def _stem_keys(stems: np.ndarray, n_bytes: int) -> np.ndarray:
     return stems & ((1 << 8 * n_bytes) - 1) | n_bytes << _LENGTH_SHIFT
 
 
-def _kept(counts: np.ndarray, class_sizes: np.ndarray, discount: float) -> np.ndarray:
-    scale = class_sizes / class_sizes.min()
+def _kept(
+    counts: np.ndarray, class_sizes: np.ndarray, discount: float, smoothing: Smoothing
+) -> np.ndarray:
+    scale = class_sizes / class_sizes.min() if smoothing.contrast else 1
     of_other_class = (counts / scale)[:, ::-1]
-    return np.maximum(counts - scale * (discount + CONTRAST * of_other_class), 0)
+    return np.maximum(counts - scale * (discount + smoothing.contrast * of_other_class), 0)
 
 
 def _per_class(counts: pa.Table, name: str) -> np.ndarray:

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm.arrays import slices
 from lexigraph.llm.documents import identified_texts, whole_text
-from lexigraph.llm.kneser_ney import PAIR_DISCOUNT, Bigrams, ClassModels
+from lexigraph.llm.kneser_ney import CONTRASTED, Bigrams, ClassModels, Smoothing
 from lexigraph.llm.shards import shard_count
 from lexigraph.plans.lineage import checkpoint, fresh_table, release
 from lexigraph.plans.ordering import running_total
@@ -43,20 +42,24 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole text is toxic. A null text is scored as the empty one."""
+        """The probability that the text, of any length, is toxic. Null is the empty text."""
         log_odds = _log_ratio(self.models, text) * self.slope + self.intercept
         return 1 / (1 + F.exp(-log_odds))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, training_bytes: int = TRAINING_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    training_bytes: int = TRAINING_BYTES,
+    smoothing: Smoothing = CONTRASTED,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``; others are ignored.
 
     ``training_bytes`` bounds the text of each class that is learnt from, and with it the models,
     which hold at most one entry per word of it. The sample is drawn by hash, in whole documents.
-    Equal texts count once. Unless both classes occur, every text gets the same score, and without
-    any label that score is 0.
+    Equal texts count once in each class that they are labelled with, and a null text is empty.
+    Unless both classes occur, every text gets the score of the one that does, or without any label
+    0. Other columns are ignored.
     """
     labelled = _labelled(docs, labels)
     counted = dict(labelled.groupBy("label").count().collect())
@@ -65,10 +68,10 @@ def fit_toxicity(
     words = _word_counts(bigrams)
     if len(counted) == len(_CLASSES):
         class_sizes = np.array([counted[label] for label in _CLASSES])
-        line = _logistic_fit(*_unseen_ratios(sample, bigrams, words), class_sizes)
+        line = _logistic_fit(*_unseen_ratios(sample, bigrams, words, smoothing), class_sizes)
     else:
         line = 0.0, np.inf if 1 in counted else -np.inf
-    model = ToxicityModel(_broadcast_models(bigrams, words), *line)
+    model = ToxicityModel(_broadcast_models(bigrams, words, smoothing), *line)
     release(labelled, bigrams, words)
     return model
 
@@ -112,7 +115,7 @@ def _sample(docs: DataFrame, labelled: DataFrame, training_bytes: int) -> DataFr
 
 def _bigram_counts(sample: DataFrame) -> DataFrame:
     """``(word, stem, context)`` with a count ``n_<class>_<fold>`` for each class and fold."""
-    bigrams = sample.mapInArrow(_first_mentions, _MENTIONS)
+    bigrams = sample.mapInArrow(_mentions, _MENTIONS)
     counts = [
         F.count_if((F.col("label") == label) & (F.col("fold") == fold)).alias(f"n_{label}_{fold}")
         for label in _CLASSES
@@ -141,22 +144,22 @@ def _count(label: int, left_out: int) -> Column:
     return sum(F.col(f"n_{label}_{fold}") for fold in range(_FOLDS) if fold != left_out)
 
 
-def _first_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bigram in which each text first uses each word. Dwelling on a word adds no evidence."""
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every bigram of every text."""
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
             rows = batch[part]
             bigrams = Bigrams.of(rows["text"])
             row = np.repeat(np.arange(len(rows)), np.diff(bigrams.offsets))
-            first = ~pd.DataFrame({"row": row, "word": bigrams.words}).duplicated().to_numpy()
-            columns = {"word": bigrams.words, "stem": bigrams.stems, "context": bigrams.contexts}
             yield pa.record_batch(
-                {name: values[first] for name, values in columns.items()}
-                | {name: rows[name].take(row[first]) for name in ("fold", "label")}
+                {"word": bigrams.words, "stem": bigrams.stems, "context": bigrams.contexts}
+                | {name: rows[name].take(row) for name in ("fold", "label")}
             )
 
 
-def _broadcast_models(bigrams: DataFrame, words: DataFrame, left_out: int = _FOLDS) -> Broadcast:
+def _broadcast_models(
+    bigrams: DataFrame, words: DataFrame, smoothing: Smoothing, left_out: int = _FOLDS
+) -> Broadcast:
     """The models of all folds but one, or by default of all."""
     words = words.select(
         "word",
@@ -172,18 +175,19 @@ def _broadcast_models(bigrams: DataFrame, words: DataFrame, left_out: int = _FOL
     )
     models = ClassModels.estimate(
         words.where(F.col("follows_0") + F.col("follows_1") > 0).toArrow(),
-        pairs.where(F.greatest("n_0", "n_1") > PAIR_DISCOUNT).toArrow(),
+        pairs.where(F.greatest("n_0", "n_1") > smoothing.pair_discount).toArrow(),
+        smoothing,
     )
     return bigrams.sparkSession.sparkContext.broadcast(tuple(models))
 
 
 def _unseen_ratios(
-    sample: DataFrame, bigrams: DataFrame, words: DataFrame
+    sample: DataFrame, bigrams: DataFrame, words: DataFrame, smoothing: Smoothing
 ) -> tuple[np.ndarray, np.ndarray]:
     """The log-ratio of each text of the sample by the models of the other folds, and its label."""
     folds = []
     for fold in range(_FOLDS):
-        others = _broadcast_models(bigrams, words, left_out=fold)
+        others = _broadcast_models(bigrams, words, smoothing, left_out=fold)
         ratio = _log_ratio(others, F.col("text")).alias("ratio")
         folds.append(sample.where(F.col("fold") == fold).select(ratio, "label").toArrow())
         others.unpersist()

@@ -1,5 +1,7 @@
 """The toxicity models are probability distributions, and are right about held-out texts."""
 
+import itertools
+import math
 import random
 from collections import Counter
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigraph.llm import queries
-from lexigraph.llm.kneser_ney import Bigrams, ClassModels
+from lexigraph.llm.kneser_ney import CONTRASTED, PLAIN, Bigrams, ClassModels
 from lexigraph.llm.toxicity import drop_toxic, fit_toxicity
 from tests.frames import by_key, frame, rows_of
 from tests.llm.corpora import documents, prose
@@ -86,6 +88,55 @@ def test_each_model_sums_to_one_after_any_context(request, corpus):
         assert models.probabilities(bigrams)[1::2].sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
 
 
+def bigrams_of(text):
+    return list(itertools.pairwise([None, *text.split(), None]))
+
+
+def test_plain_scores_equal_kneser_ney_in_dictionaries(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 25, 60) + f" {prose(rng, 3, 9, 'blorg')}" * (n % 3 == 0) for n in range(90)]
+    labels = [(n, int(n % 3 == 0)) for n in range(60)] + [(0, 0)]
+    pairs = [
+        Counter(pair for n, toxic in labels if toxic == label for pair in bigrams_of(texts[n]))
+        for label in (0, 1)
+    ]
+    follows = [Counter(word for _, word in own) for own in pairs]
+    given_up = Counter(word for own in follows for word in own)
+
+    def probability(label, context, word):
+        shared = (0.75 * given_up[word] or 1) / (0.75 * given_up.total() + 1)
+        own = follows[label]
+        lower = (max(own[word] - 0.75, 0) + (0.75 * len(own) + 1) * shared) / (own.total() + 1)
+        after = [n for (first, _), n in pairs[label].items() if first == context]
+        kept = max(pairs[label][context, word] - 0.75, 0)
+        return (kept + 0.75 * len(after) * lower) / sum(after) if after else lower
+
+    docs = documents(spark, enumerate([*texts, "", "unseen w1 words"]))
+    model = fit_toxicity(docs, frame(spark, labels, LABELS), smoothing=PLAIN)
+    assert model.slope > 0
+    for text, score in rows_of(docs.select("text", model.score(F.col("text")))):
+        ratios = [probability(1, *pair) / probability(0, *pair) for pair in bigrams_of(text)]
+        log_odds = model.slope * np.log(ratios).mean() + model.intercept
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)), rel=1e-4)
+
+
+@pytest.mark.parametrize("smoothing", [PLAIN, CONTRASTED])
+def test_word_order_alone_can_mark_a_text(spark, smoothing):
+    rng = random.Random(5)
+    phrases = [" snarf blorg ", " blorg snarf "]
+    rows = [(n, phrases[n % 2].join(prose(rng, 6, 40) for _ in range(4))) for n in range(300)]
+    docs, labels = documents(spark, rows), frame(spark, [(n, n % 2) for n in range(200)], LABELS)
+    kept = drop_toxic(docs, fit_toxicity(docs, labels, smoothing=smoothing))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(0, 300, 2)]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_one_class_every_text_is_of_that_class(spark, label):
+    docs = documents(spark, [(1, "some text"), (2, "another")])
+    model = fit_toxicity(docs, frame(spark, [(1, label)], LABELS))
+    assert rows_of(docs.select(model.score(F.col("text")))) == [(label,)] * 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]])
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
