@@ -1,6 +1,7 @@
 """What the operators agree on about a table of documents ``(doc_id, text, ...)``."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,29 +55,26 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return others.union(fresh_table(repeats.distinct()))
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame, by_text: bool = False) -> DataFrame:
-    """One row, with all its columns, for each ``doc_id`` of ``docs`` that ``unwanted`` lacks.
+def without_documents(
+    docs: DataFrame, unwanted: DataFrame, text_key: Callable[[Column], Column]
+) -> DataFrame:
+    """One row, with all its columns, for each id and text of ``docs`` that ``unwanted`` lacks.
 
-    With ``by_text``, each text of an id is a document of its own, which ``unwanted`` names by
-    ``doc_id`` and ``text_sha256``. Only the rows of repeated ids are hashed, and sorted to choose
-    among them; the choice is by content.
+    ``unwanted`` names documents by their ``doc_id`` and their text's ``text_key``. Only the rows of
+    repeated ids are hashed, and sorted to choose among them; the choice is by content.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.struct("*").alias("row")
     )
-    keys = ["doc_id", "text_sha256"] if by_text else ["doc_id"]
-    unwanted = fresh_table(unwanted.select(keys))
-    repeated = _repeated_ids(rows)
-    repeated = fresh_table(repeated if by_text else repeated.join(unwanted, keys, "left_anti"))
+    keys = ["doc_id", "text_key"]
+    unwanted, repeated = fresh_table(unwanted.select(keys)), fresh_table(_repeated_ids(rows))
     set_aside = unwanted.select("doc_id").union(repeated)
     kept = lookup_join(rows, set_aside, ["doc_id"], "left_anti").select("row")
     if not repeated.isEmpty():
         repeats = lookup_join(rows, repeated, ["doc_id"], "left_semi")
-        if by_text:
-            digest = F.sha2(F.coalesce("row.text", F.lit("")), 256).alias("text_sha256")
-            repeats = lookup_join(repeats.select("*", digest), unwanted, keys, "left_anti")
+        repeats = repeats.withColumn("text_key", text_key(F.coalesce("row.text", F.lit(""))))
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.to_json("row")))
-        repeats = repeats.withColumn("place", place)
+        repeats = lookup_join(repeats, unwanted, keys, "left_anti").withColumn("place", place)
         kept = kept.union(repeats.where(F.col("place") == 1).select("row"))
     return kept.select("row.*")
 

@@ -4,7 +4,7 @@ Each step settles the documents that are alone in their group. Only the rest hav
 hashed, where it is stored, so no text is ever shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.documents import identified_texts, without_documents
@@ -22,6 +22,7 @@ def exact_copies(
 
     Texts are compared unchanged, and null equals empty. Rows that repeat both id and text are one
     document, and rows without an id are left out. Different texts under one id get a row each.
+    Texts may have any length, other columns are ignored, and an empty table gives an empty result.
     ``with_digests`` adds ``text_sha256``, for which texts that were settled early are hashed too.
     """
     prefix = F.xxhash64(F.left("text", F.lit(prefix_chars)))
@@ -52,7 +53,11 @@ def exact_copies(
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_copies`` keeps, once each and with all their columns."""
     copies = exact_copies(docs, with_digests=True).where(~F.col("kept"))
-    return without_documents(docs, copies, by_text=True)
+    return without_documents(docs, copies.withColumnRenamed("text_sha256", "text_key"), _digest)
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text, 256)
 
 
 def _crowded(rows: DataFrame, *keys: str) -> DataFrame:

@@ -42,17 +42,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     Shingles are consecutive words, with A to Z in lower case, hashed by XXH64 with seed 42. A text
     with too few words is one shingle, and one without words, or null, has the fingerprint 0. Rows
-    that share an id pool their shingles, which changes nothing if they are repeats. Rows without
-    an id are left out.
+    that repeat both id and text give one row, and different texts under one id a row each. Rows
+    without an id are left out. Texts may have any length, other columns are ignored, and an empty
+    table gives an empty result.
     """
+    return _keyed_fingerprints(docs, shingle_words).drop("text_key")
+
+
+def _keyed_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0).alias("words")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
     shingle = F.concat_ws(" ", F.slice("words", "start", shingle_words))
     hashes = (
         identified_texts(docs)
-        .select("doc_id", words)
+        .select("doc_id", F.xxhash64("text").alias("text_key"), words)
         .withColumn("start", F.explode_outer(starts))
-        .select("doc_id", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0).alias("h"))
+        .withColumn("h", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0))
     )
     # Each sum counts two bits at once, in its two halves.
     half = _BITS // 2
@@ -66,8 +71,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         return F.shiftleft((votes * 2 > F.col("n")).cast("long"), bit)
 
     fingerprint = reduce(lambda low, high: low.bitwiseOR(high), map(majority, range(_BITS)))
-    counted = hashes.groupBy("doc_id").agg(F.count("*").alias("n"), *sums)
-    return counted.select("doc_id", fingerprint.alias("fingerprint"))
+    counted = hashes.groupBy("doc_id", "text_key").agg(F.count("*").alias("n"), *sums)
+    return counted.select("doc_id", "text_key", fingerprint.alias("fingerprint"))
 
 
 def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -94,16 +99,21 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
 def near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)``, once per id; see ``fingerprints`` for odd rows."""
+    """``(doc_id, fingerprint, component_id)`` per document; see ``fingerprints`` for odd rows."""
     return fingerprint_groups(fingerprints(docs, shingle_words), max_distance)
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the smallest id of each group of near copies, with all its columns."""
-    groups = near_copies(docs, shingle_words, max_distance)
-    return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """The row with the smallest id of each group of near copies, with all its columns.
+
+    Different texts under one id are documents of their own, in the order of their hashes.
+    """
+    prints = _keyed_fingerprints(docs, shingle_words)
+    prints = prints.withColumn("doc_id", F.struct("doc_id", "text_key"))
+    later = fingerprint_groups(prints, max_distance).where(F.col("doc_id") != F.col("component_id"))
+    return without_documents(docs, later.select("doc_id.*"), F.xxhash64)
 
 
 def key_masks(n_fingerprints: int, radius: int) -> list[int]:

@@ -46,12 +46,13 @@ def test_each_stage_works_on_what_the_one_before_kept(run_on):
     rows = [(n, text, None, "small" if 1 <= n <= 3 else None, None) for n, text in texts.items()]
     labels = [(n, int(n >= 100)) for n in range(20, 130)]
 
+    rows.append((6, prose(rng, 80, vocabulary=200), None, None, None))
     pieces, received = run_on([*rows, rows[5], (None, "no id", None, None, None)], labels)
 
     clean = {*range(100), *range(200, 205)}
-    assert received["exact_dedup"] == Counter([*clean, 5, None])
-    assert received["near_dedup"] == Counter(clean - {0, 201})
-    assert received["mixing"] == Counter(clean - {0, 201, 204})
+    assert received["exact_dedup"] == Counter([*clean, 5, 6, None])
+    assert received["near_dedup"] == Counter([*clean - {0, 201}, 6])
+    assert received["mixing"] == Counter([*clean - {0, 201, 204}, 6])
     assert [received["packing"][n] for n in (1, 2, 3)] == [3, 3, 3]
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == received["packing"]
 

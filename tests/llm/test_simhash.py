@@ -101,6 +101,14 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     assert sorted(row[0] for row in rows_of(kept)) == [2, 3, 6]
 
 
+def test_each_text_of_a_repeated_id_is_judged_alone(spark):
+    texts = ["alpha beta gamma delta", "wholly other words stand here", "a third text, and no copy"]
+    rows = [*((1, text) for text in texts), (1, texts[0].upper()), (0, texts[2]), (2, texts[1])]
+    kept = simhash.drop_near_copies(documents(spark, rows)).collect()
+    wanted = [(0, texts[2]), (1, texts[0]), (1, texts[1])]
+    assert sorted((row.doc_id, row.text.lower()) for row in kept) == wanted
+
+
 def test_no_documents(spark):
     assert simhash.near_copies(documents(spark, [])).isEmpty()
 
