@@ -1,29 +1,50 @@
-"""A set of keys of any size as a bitmap of bounded size, to filter a scan without shuffling it."""
+"""A set of keys as bitmaps of bounded size, to filter a scan without shuffling it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.plans.lineage import fresh_table
+from lexigraph.plans.skew import salted_join
 
-# Bounds the broadcast bitmap at this many 64-bit words and their numbers: 16 MB.
+# Bound a broadcast bitmap at this many 64-bit words and their numbers, 16 MB, and the bitmaps.
 BITMAP_WORDS = 2**20
+MAX_BITMAPS = 16
+
+_BITS_PER_KEY = 16
 
 
 class KeyFilter:
-    """A Bloom filter with one hash. It passes all members, and other keys that share a bit."""
+    """A Bloom filter with one hash, sized for a stored table of distinct ``members``.
+
+    It passes all members, and about one other key in 16 at most. Members that outnumber all the
+    bitmaps are joined to the rows instead, which is exact and shuffles them.
+    """
 
     def __init__(self, members: DataFrame, keys: Sequence[str]) -> None:
-        hashed = F.xxhash64(*keys)
-        self._word = (F.shiftrightunsigned(hashed, 6) % BITMAP_WORDS).alias("bitmap_word")
+        self._members, self._keys = members.select(*keys), list(keys)
+        self._n_bitmaps = max(math.ceil(members.count() * _BITS_PER_KEY / 64 / BITMAP_WORDS), 1)
+        hashed, n_words = F.xxhash64(*keys), self._n_bitmaps * BITMAP_WORDS
+        self._word = (F.shiftrightunsigned(hashed, 6) % n_words).alias("bitmap_word")
         one, place = F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int")
         self._bit = F.call_function("shiftleft", one, place)
-        bits = F.bit_or(self._bit).alias("bits")
-        self._bitmap = fresh_table(members.groupBy(self._word).agg(bits))
+        if self._n_bitmaps <= MAX_BITMAPS:
+            bits = F.bit_or(self._bit).alias("bits")
+            self._bitmaps = fresh_table(members.groupBy(self._word).agg(bits))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose keys may be members, and those whose keys surely are not."""
-        marked = rows.select("*", self._word).join(F.broadcast(self._bitmap), "bitmap_word", "left")
-        passes = F.coalesce("bits", F.lit(0)).bitwiseAND(self._bit) != 0
+        if self._n_bitmaps > MAX_BITMAPS:
+            return tuple(
+                salted_join(rows, self._members, self._keys, how).select(rows.columns)
+                for how in ("left_semi", "left_anti")
+            )
+        marked, names = rows.select("*", self._word), [f"bits_{n}" for n in range(self._n_bitmaps)]
+        for number, name in enumerate(names):
+            bitmap = self._bitmaps.where(F.col("bitmap_word") % len(names) == number)
+            bitmap = F.broadcast(bitmap.withColumnRenamed("bits", name))
+            marked = marked.join(bitmap, "bitmap_word", "left")
+        passes = F.coalesce(*names, F.lit(0)).bitwiseAND(self._bit) != 0
         return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)

@@ -6,6 +6,7 @@ import pytest
 
 from lexigraph.llm import key_filter, queries, queries_sql
 from lexigraph.llm.exact_copies import drop_exact_copies, exact_copies
+from tests.calls import recorded
 from tests.duck import assert_matches_sql
 from tests.frames import by_key, rows_of
 from tests.llm.corpora import documents, runs_no_python
@@ -49,6 +50,18 @@ def test_a_hot_group_and_a_full_bitmap_change_nothing(spark, monkeypatch):
     assert by_key(exact_copies(documents(spark, rows))) == expected(rows)
 
 
+@pytest.mark.parametrize(("max_bitmaps", "most_strangers"), [(16, 150), (1, 0)])
+def test_few_settled_texts_are_hashed_when_the_keys_outnumber_a_bitmap(
+    spark, monkeypatch, max_bitmaps, most_strangers
+):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 8)
+    monkeypatch.setattr(key_filter, "MAX_BITMAPS", max_bitmaps)
+    splits = recorded(monkeypatch, key_filter.KeyFilter, "split")
+    rows = [(n, f"text {n // 2}" if n < 400 else f"own {n}") for n in range(2000)]
+    assert by_key(exact_copies(documents(spark, rows))) == expected(rows)
+    assert 400 <= splits[-1][0].count() <= 400 + most_strangers
+
+
 def test_each_text_of_a_repeated_id_has_its_own_group_and_digest(spark):
     groups = {(1, "a"): (2, 2), (1, "b"): (1, 2), (1, "alone"): (1, 1)}
     groups |= {(2, "a"): (2, 2), (0, "b"): (1, 2)}
@@ -82,6 +95,8 @@ def test_no_documents(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()
 
 
-def test_query_matches_sql(spark, tiny_tables):
+def test_query_matches_sql_and_brute_force(spark, tiny_tables):
     result = queries.exact_dedup(spark, tiny_tables)
     assert_matches_sql(result, queries_sql.EXACT_COPIES, tiny_tables)
+    docs = queries.read_table(spark, tiny_tables, "documents").select("doc_id", "text")
+    assert by_key(result.drop("text_sha256")) == expected(docs.collect())
