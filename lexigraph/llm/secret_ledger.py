@@ -3,9 +3,11 @@
 Every version of every file is addressed by the SHA-256 of its content, its blob. The ledger records
 which rule versions have seen which blobs, and where they matched, but never the secrets themselves.
 A scan reads only unseen pairs of blob and rule version, and then joins the findings to all paths.
+Texts are scanned where they are stored; only their hashes and findings are shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,9 @@ class SecretLedger:
 
         ``keys`` name a version of a file, such as a path and a commit, and may be null. ``spans``
         lists ``(kind, start, end)`` in code points, end exclusive, by start and then by the order
-        of the rules. A null text is empty, and a repeated row is reported each time.
+        of the rules. A null text is empty, and a text may have any length that fits in a row. A
+        repeated row is reported each time, other columns are ignored, and an empty table gives an
+        empty result.
         """
         texts = versions.select(
             F.struct(*keys).alias("path"),
@@ -51,10 +55,11 @@ class SecretLedger:
         )
         paths = fresh_table(texts.drop("text"))
         unseen = self._unseen(paths, rules)
-        if not unseen.isEmpty():
-            # The filter keeps known texts and further copies out of the shuffle.
-            fresh, _ = KeyFilter(unseen, ["blob", "holder"]).split(texts)
-            self._record(unseen, _findings(fresh.join(unseen, ["blob", "holder"]), rules))
+        # Blobs lack the same rule versions unless different sets of rules have scanned them.
+        backlogs = [row.rules for row in unseen.select("rules").distinct().collect()]
+        if backlogs:
+            due = ([rule for rule in rules if rule.version in backlog] for backlog in backlogs)
+            self._record(unseen, reduce(DataFrame.union, (_scan(texts, unseen, r) for r in due)))
         return lookup_join(paths, self._spans(rules), ["blob"], "left").select(
             "path.*", F.coalesce("spans", F.array()).alias("spans")
         )
@@ -116,15 +121,23 @@ def span_list(spans: Column) -> Column:
     return F.array_join(described, ",")
 
 
+def _scan(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """The findings in the blobs that lack exactly these rules, from one holder of each.
+
+    The filter lets a few other texts through as well, whose findings are dropped again.
+    """
+    blobs = unseen.where(F.col("rules") == F.array_distinct(F.lit([r.version for r in rules])))
+    chosen, _ = KeyFilter(blobs, ["blob", "holder"]).split(texts)
+    return _findings(chosen, rules).join(blobs, "blob", "left_semi")
+
+
 def _findings(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """Run on each of ``(blob, text, rules)`` the rule versions that it lists."""
+    """``(blob, rule, start, end)`` for the matches in each of ``(blob, text)``."""
     text = F.col("text")
     searches, passes = [], F.lit(False)
     for rule in rules:
-        due = F.array_contains("rules", rule.version) & text.contains(rule.keyword)
-        matches = F.when(
-            due & text.rlike(rule.pattern), matches_with_steps(text, F.lit(rule.pattern), F.length)
-        )
+        is_hit = text.contains(rule.keyword) & text.rlike(rule.pattern)
+        matches = F.when(is_hit, matches_with_steps(text, F.lit(rule.pattern), F.length))
         searches.append(F.struct(F.lit(rule.version).alias("rule"), matches.alias("matches")))
         value = F.regexp_extract("match", rule.pattern, rule.group) if rule.group else "match"
         passes |= (F.col("rule") == rule.version) & (F.length(value) >= rule.min_length)

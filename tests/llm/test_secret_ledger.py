@@ -6,9 +6,10 @@ from dataclasses import replace
 
 import pytest
 
-from lexigraph.llm import queries
+from lexigraph.llm import queries, secret_ledger
 from lexigraph.llm.secret_ledger import SecretLedger
 from lexigraph.llm.secret_rules import BASE_RULES, RULES
+from tests.calls import recorded
 from tests.frames import by_key, frame, rows_of
 from tests.llm.corpora import documents, runs_no_python
 
@@ -73,6 +74,14 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     assert scan(history, BASE_RULES) == 3 * 3 + 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_are_scanned_before_the_first_shuffle(spark, ledger, monkeypatch):
+    scans = recorded(monkeypatch, secret_ledger, "_scan")
+    ledger.scan(documents(spark, [(1, HEX)]))
+    plan = scans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hash" not in plan[plan.index("regexp_extract_all") : plan.index("Scan")]
+
+
 def test_an_interrupted_scan_is_done_again(spark, ledger, tmp_path):
     (tmp_path / "ledger" / "scan-00000" / "findings").mkdir(parents=True)
     assert by_key(ledger.scan(documents(spark, [(1, HEX)]))) == {1: [("hex", 0, 24)]}
