@@ -49,10 +49,10 @@ class Bm25Index(NamedTuple):
         relative_lengths: np.ndarray,
         query_terms: int | None = None,
     ) -> "Bm25Index":
-        """The index of the occurrences. A query is the ``query_terms`` heaviest terms, or all.
+        """The index of the occurrences. A query is the ``query_terms`` rarest terms, or all.
 
         ``idf`` has an entry per term, and ``relative_lengths`` is each document's length over the
-        corpus's mean. Of equally heavy terms, those with the smaller numbers come first.
+        corpus's mean. Of equally rare terms, those with the smaller numbers come first.
         """
         term, document, count = term_frequencies(documents, terms)
         narrow = np.min_scalar_type(len(relative_lengths))
@@ -67,17 +67,15 @@ class Bm25Index(NamedTuple):
         if query_terms is None:
             return index
         # The bits of positive floats are in the order of their values.
-        heaviest = stable_order(2**31 - 1 - index._weights(term, index.queries).view(np.int32))
-        heaviest = heaviest.take(np.argsort(index.holders.take(heaviest), kind="stable"))
+        rarest = stable_order((2**31 - 1 - index.idf.view(np.int32)).take(term))
+        rarest = rarest.take(np.argsort(index.holders.take(rarest), kind="stable"))
         n_terms = np.bincount(document)
-        chosen = heaviest[ranges(offsets_of(n_terms)[:-1], np.minimum(n_terms, query_terms))]
+        chosen = rarest[ranges(offsets_of(n_terms)[:-1], np.minimum(n_terms, query_terms))]
         return index._replace(queries=np.sort(chosen).astype(np.int32))
 
     def weights(self, terms: np.ndarray, postings: np.ndarray) -> np.ndarray:
         """What these postings, which are of these terms, add to the scores of their documents."""
-        return np.ceil(self._weights(terms, postings) / _WEIGHT_UNIT).astype(float) * _WEIGHT_UNIT
-
-    def _weights(self, terms: np.ndarray, postings: np.ndarray) -> np.ndarray:
         count = self.counts.take(postings).astype(np.float32)
         saturation = self.saturation.take(self.holders.take(postings))
-        return self.idf.take(terms) * count * (K1 + 1) / (count + saturation)
+        weight = self.idf.take(terms) * count * (K1 + 1) / (count + saturation)
+        return np.ceil(weight / _WEIGHT_UNIT).astype(float) * _WEIGHT_UNIT

@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.llm.arrays import run_heads, single_rows, stable_order
 from lexigraph.plans.lineage import bucketed_table
@@ -77,10 +77,13 @@ def shard_row(**columns: Any) -> pa.RecordBatch:
 
 
 def store_shards(shards: DataFrame, n_shards: int) -> DataFrame:
-    """Store about so many shards, a few to a bucket unless that would leave cores idle."""
-    n_cores = shards.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(n_shards // _SHARDS_PER_BUCKET, min(2 * n_shards, 3 * n_cores), 1)
-    return bucketed_table(shards, "shard", n_buckets)
+    """Store a table of about so many shards."""
+    return bucketed_table(shards, "shard", _bucket_count(shards.sparkSession, n_shards))
+
+
+def beside_shards(rows: DataFrame, n_shards: int) -> DataFrame:
+    """The rows, partitioned like such a table, so that joining them leaves the table in place."""
+    return rows.repartition(_bucket_count(rows.sparkSession, n_shards), "shard")
 
 
 def each_shard(
@@ -119,6 +122,12 @@ def each_shard_with_inbox(
     return shards.groupBy("shard").cogroup(mail.groupBy("shard")).applyInArrow(task, schema)
 
 
+def _bucket_count(spark: SparkSession, n_shards: int) -> int:
+    """A few shards share a bucket, unless that would leave cores idle."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return max(n_shards // _SHARDS_PER_BUCKET, min(2 * n_shards, 3 * n_cores), 1)
+
+
 def _inbox(key: tuple[pa.Scalar, ...], mail: pa.Table) -> Inbox:
     letters = sorted(zip(mail["sender"].to_pylist(), mail["letter"].to_pylist()))
     senders = np.array([sender for sender, _ in letters], np.int64)

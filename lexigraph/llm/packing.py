@@ -68,10 +68,10 @@ def pack(
     lies at ``offset`` in its sequence. If it is in a window, ``seed_id``, ``round`` and ``score``
     say who retrieved it, when and how well. All sequences but one are full.
 
-    A seed's query is the ``query_terms`` of its terms that weigh most in it, of those that another
-    document has too. It reads ``reach`` holders of each, which for rare terms are all. With None
-    for both, all terms and holders count, and the work grows with the square of the corpus. What
-    is unused or unfilled after the ``rounds`` is packed in the order of its rare terms.
+    A seed's query is the ``query_terms`` rarest of its terms that another document has too. It
+    reads ``reach`` holders of each, which for rare terms are all. With None for both, all terms and
+    holders count, and the work grows with the square of the corpus. What is unused or unfilled
+    after the ``rounds`` is packed in the order of its rare terms.
 
     Every row is packed: those that share an id are numbered by ``copy``, and never share a window.
     Of equal scores, the smaller id is taken first. Rows without an id are left out, other columns

@@ -45,10 +45,10 @@ class CorpusIndex:
         Only the documents in ``(doc, is_seed)`` take part, and those that are no seeds are unused.
         A tie goes to the nearest seed before the document. No seed finds a copy with its own id.
         """
-        roles = documents.groupBy(F.shiftright("doc", PLACE_BITS).alias("shard")).agg(
-            F.collect_list(F.when(F.col("is_seed"), F.col("doc"))).alias("seeds"),
-            F.collect_list(F.when(~F.col("is_seed"), F.col("doc"))).alias("unused"),
-        )
+        documents = documents.withColumn("shard", F.shiftright("doc", PLACE_BITS))
+        seeds = F.collect_list(F.when(F.col("is_seed"), F.col("doc"))).alias("seeds")
+        unused = F.collect_list(F.when(~F.col("is_seed"), F.col("doc"))).alias("unused")
+        roles = mail.beside_shards(documents, self.n_shards).groupBy("shard").agg(seeds, unused)
         shards = self.shards.select("shard", "index").join(roles.hint("shuffle_hash"), "shard")
         reach, n_directories = self.reach or _UNLIMITED, -(-self.n_shards // _SHARDS_PER_DIRECTORY)
         notices = mail.each_shard(shards, partial(_announce, reach, n_directories))
@@ -67,14 +67,13 @@ class _Shard:
         for marks, name in zip(flags, ("seeds", "unused"), strict=True):
             marks[np.array(stored[name], np.int64) - self.first_doc] = True
         holders, queries = self.index.holders, self.index.queries
-        takes_part = flags.any(axis=0).take(holders)
-        self.postings, n_before = np.flatnonzero(takes_part), offsets_of(takes_part)
-        self.bounds = n_before[offsets_of(self.index.n_holding)]
+        self.postings = np.flatnonzero(flags.any(axis=0)[holders])
+        self.bounds = self.postings.searchsorted(offsets_of(self.index.n_holding))
 
         # For every term of every seed: the seed, the term, and the holders here after the seed.
         queries = queries[is_seed[holders[queries]]]
         self.seeds = self.first_doc + holders[queries].astype(np.int64)
-        self.after = n_before[queries] + 1
+        self.after = self.postings.searchsorted(queries) + 1
         self.terms = self.bounds.searchsorted(self.after) - 1
         self.n_after = self.bounds[self.terms + 1] - self.after
 

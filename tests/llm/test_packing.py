@@ -67,9 +67,8 @@ def test_scores_follow_the_bm25_formula():
         wanted = [sum(weight(term, doc) for term in set(query)) for doc in docs]
         scores = np.bincount(index.holders, weights * np.isin(terms, query), len(docs))
         assert scores == pytest.approx(wanted, rel=1e-5)
-        heaviest = sorted(weight(term, query) for term in set(query))[-3:]
-        asked = index.queries[index.holders[index.queries] == seed]
-        assert sorted(weights[asked]) == pytest.approx(heaviest, rel=1e-5)
+        rarest = sorted(set(query), key=lambda term: (holding[term], term))[:3]
+        assert terms[index.queries[index.holders[index.queries] == seed]].tolist() == sorted(rarest)
 
 
 @settings(max_examples=300, deadline=None)
