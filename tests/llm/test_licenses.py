@@ -95,6 +95,28 @@ def test_every_alternative_of_a_pattern_holds_its_keyword():
         assert all(rule.keyword in part.split() for part in required.split("|")), rule
 
 
+def example_of(pattern, longest):
+    """A text that the pattern matches, with its first choices, or its last and all options."""
+
+    def choice(alternatives, is_optional):
+        return "" if is_optional and not longest else alternatives[-longest]
+
+    text = f"(?:{pattern})".replace("[^ ]+){0,8}", "of this file)?")
+    text = re.sub(r"\[(.+?)](\??)\+?", lambda found: choice(found[1], found[2]), text)
+    text = re.sub(r"([^()])(\?)", lambda found: choice(found[1], found[2]), text)
+    while "(" in text:
+        text = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: choice(m[1].split("|"), m[2]), text)
+    return text
+
+
+def test_every_rule_detects_its_own_examples(spark):
+    rows = [(n, example_of(RULES[n // 2].pattern, n % 2)) for n in range(2 * len(RULES))]
+    found = set(rows_of(license_detections(documents(spark, rows)).drop("suppressed", "end")))
+    for n, text in rows:
+        rule = RULES[n // 2]
+        assert re.fullmatch(rule.pattern, text) and (n, rule.label, rule.evidence, 0) in found, text
+
+
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 

@@ -1,5 +1,6 @@
 """A mix meets targets that are worked out by resharing the excess step by step."""
 
+import math
 import random
 from collections import Counter
 
@@ -114,3 +115,7 @@ def test_query_reports_every_document(spark, tiny_tables):
     assert len(report) == queries.read_table(spark, tiny_tables, "documents").count()
     targets = reshared_targets({row.source: row.source_size for row in report})
     assert {row.source: row.target for row in report} == pytest.approx(targets)
+    texts = by_key(queries.read_table(spark, tiny_tables, "documents").select("doc_id", "text"))
+    for row in report:
+        size, rate = len(words_of(texts[row.doc_id])), targets[row.source] / row.source_size
+        assert row.taken in (size * math.floor(rate), size * math.ceil(rate))
