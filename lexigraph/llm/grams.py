@@ -1,39 +1,42 @@
 """Blocks of n-grams: matrices of word ids with a row per position and a column per n-gram."""
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 
-from lexigraph.llm.arrays import run_heads, scrambled
+from lexigraph.llm.arrays import offsets_of, run_heads
 from lexigraph.llm.blobs import pack_numbers, unpack_numbers
 
-_KEY_LIMIT = 2**63
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and where each given one stands among them."""
-    keys = grams[0]
-    for ids in grams[1:]:
-        base = int(ids.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * base >= _KEY_LIMIT:
-            keys = _ranks(keys)[1]
-        keys = keys * base + ids
-    firsts, places = _ranks(keys)
-    return grams.take(firsts, axis=1), places
+    distinct, order, firsts = _sorted(grams)
+    places = np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+    return distinct, places
+
+
+def counted_grams(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The distinct n-grams in ascending order, and below them their added ``counts``, or ones."""
+    distinct, order, firsts = _sorted(grams)
+    bounds = np.append(firsts, len(order))
+    totals = bounds if counts is None else offsets_of(counts.take(order)).take(bounds)
+    return np.vstack([distinct, np.diff(totals)])
 
 
 def find_grams(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """Where each asked n-gram first stands among the ascending ``known`` ones, or -1."""
-    if not known.shape[1]:
-        return np.full(asked.shape[1], -1)
-    keys, wanted = np.zeros(known.shape[1], np.int64), np.zeros(asked.shape[1], np.int64)
-    limit = 1
-    for ids, asked_ids in zip(known, asked, strict=True):
-        base = int(max(ids.max(), asked_ids.max(initial=0))) + 1
-        if limit * base >= _KEY_LIMIT:
-            # What is not found stays negative from here on.
-            wanted, limit = _places(keys, wanted), len(keys)
-            keys = np.maximum.accumulate(np.arange(len(keys)) * run_heads(keys))
-        keys, wanted, limit = keys * base + ids, wanted * base + asked_ids, limit * base
-    return _places(keys, wanted)
+    """Where each asked n-gram stands among the distinct ``known`` ones, or -1."""
+    indexes = (pd.Index(_hashes(known, attempt)) for attempt in itertools.count())
+    attempt, index = next(each for each in enumerate(indexes) if each[1].is_unique)
+    places = index.get_indexer(_hashes(asked, attempt))
+    hits = np.flatnonzero(places >= 0)
+    differs = known.take(places.take(hits), axis=1) != asked.take(hits, axis=1)
+    places[hits[differs.any(axis=0)]] = -1
+    return places
 
 
 def context_heads(grams: np.ndarray) -> np.ndarray:
@@ -42,11 +45,8 @@ def context_heads(grams: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
-    """A hash of every n-gram, from 0 to 2**62."""
-    hashes = np.zeros(grams.shape[1], np.uint64)
-    for ids in grams:
-        hashes = scrambled(hashes + ids.astype(np.uint64) + 1)
-    return (hashes >> 2).view(np.int64)
+    """A hash of every n-gram, from 0 to 2**30."""
+    return (_hashes(grams, 0) >> 34).astype(np.int32)
 
 
 def pack_grams(grams: np.ndarray) -> bytes:
@@ -71,14 +71,39 @@ def unpack_grams(blob: bytes) -> np.ndarray:
     return grams
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, in ascending order, and each key's number among those."""
-    order = np.argsort(keys)
-    heads, ranks = run_heads(keys.take(order)), np.empty_like(order)
-    ranks[order] = np.cumsum(heads) - 1
-    return order.compress(heads), ranks
-
-
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    places = keys.searchsorted(wanted)
-    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
+def _sorted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, the order that sorts all, and where each distinct one begins in it.
+
+    Sorting numbers is many times faster than finding their order. So this is a radix sort whose
+    digits are as wide as fits into one number beside each n-gram's place.
+    """
+    places, place_bits = np.arange(grams.shape[1]), grams.shape[1].bit_length()
+    digits, order = [*_digits(grams, 63 - place_bits)], None
+    for digit in digits:
+        keys = (digit if order is None else digit.take(order)) << place_bits
+        keys |= places
+        keys.sort()
+        moves = keys & ((1 << place_bits) - 1)
+        order = moves if order is None else order.take(moves)
+    firsts = np.flatnonzero(run_heads(keys >> place_bits, *(d.take(order) for d in digits[:-1])))
+    return grams.take(order.take(firsts), axis=1), order, firsts
+
+
+def _digits(grams: np.ndarray, n_bits: int) -> Iterator[np.ndarray]:
+    """The bits of each n-gram's ids, laid end to end and cut into digits, the lowest first."""
+    digit, filled = 0, 0
+    for ids in reversed(grams):
+        width = int(ids.max(initial=0)).bit_length()
+        while (room := n_bits - filled) < width:
+            yield digit | (ids & ((1 << room) - 1)) << filled
+            ids, width, digit, filled = ids >> room, width - room, 0, 0
+        digit, filled = digit | ids << filled if filled else ids, filled + width
+    yield digit
+
+
+def _hashes(grams: np.ndarray, attempt: int) -> np.ndarray:
+    hashes = np.zeros(grams.shape[1], np.uint64)
+    for ids in grams:
+        hashes += ids.view(np.uint64)
+        hashes *= _GOLDEN_RATIO + 2 * attempt
+    return hashes

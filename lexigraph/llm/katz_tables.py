@@ -20,6 +20,7 @@ from lexigraph.llm import mail
 from lexigraph.llm.arrays import as_lists, flat, from_blob, offsets_of, to_blob
 from lexigraph.llm.grams import (
     context_heads,
+    counted_grams,
     distinct_grams,
     find_grams,
     gram_hashes,
@@ -96,7 +97,8 @@ class GramTable:
         shared = partial(_unshared, self.shared)
 
         def ask(shard: mail.Shard) -> pa.RecordBatch:
-            return _letters(shared().layout, shard["shard"], distinct_grams(grams_of(shard))[0])
+            grams = counted_grams(grams_of(shard))[:-1]
+            return _letters(shard["shard"], shared().layout.routes(grams), grams)
 
         def hear(shard: mail.Shard, inbox: mail.Inbox) -> pa.RecordBatch:
             grams, places = distinct_grams(grams_of(shard))
@@ -204,26 +206,24 @@ class _Partition:
         self.freed = np.bincount(self.context, counts - self.kept)
 
 
-def _letters(layout: Layout, sender: int, grams: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-    routes = layout.routes(grams)
-    letters = map(pack_grams, routes.parts(np.vstack([grams, *more])))
-    return mail.addressed(sender, routes.receivers, letters)
+def _letters(sender: int, routes: mail.Routes, grams: np.ndarray) -> pa.RecordBatch:
+    return mail.addressed(sender, routes.receivers, map(pack_grams, routes.parts(grams)))
 
 
 def _tallies(layout: Layout, grams_of: GramsOf, shard: mail.Shard) -> pa.RecordBatch:
-    grams, places = distinct_grams(grams_of(shard))
-    return _letters(layout, shard["shard"], grams, np.bincount(places))
+    tallies = counted_grams(grams_of(shard))
+    return _letters(shard["shard"], layout.routes(tallies[:-1]), tallies)
 
 
 def _counted(max_discounted: int, hot_count: int, inbox: mail.Inbox) -> pa.RecordBatch:
     tallies = np.hstack([*map(unpack_grams, inbox.letters)])
-    grams, places = distinct_grams(tallies[:-1])
-    counts = np.bincount(places, tallies[-1]).astype(np.int64)
+    tallies = counted_grams(tallies[:-1], tallies[-1])
+    grams, counts = tallies[:-1], tallies[-1]
     is_frequent = counts > hot_count
     ids = pa.array(grams[:, is_frequent].T.tolist(), pa.list_(pa.int64()))
     row = mail.shard_row(
         shard=inbox.shard,
-        grams=pack_grams(np.vstack([grams, counts])),
+        grams=pack_grams(tallies),
         n_with_count=np.bincount(counts.clip(max=max_discounted + 2), minlength=max_discounted + 2),
     )
     return row.append_column("frequent", _one_list(ids=ids, count=counts[is_frequent]))
