@@ -2,6 +2,7 @@
 
 import pytest
 
+from lexigraph.operators.links import bow_tie as bow_ties
 from lexigraph.operators.links import pruning
 from lexigraph.operators.links.bow_tie import bow_tie
 from lexigraph.operators.links.components import components
@@ -74,6 +75,15 @@ def test_bow_tie(spark, lines):
     assert by_key(bow_tie(adjacency(spark, lines))) == expected
 
 
+def test_a_hub_in_the_core_needs_one_search_of_the_whole_graph(spark, monkeypatch):
+    searches = recorded(monkeypatch, bow_ties, "_least_both_ways")
+    lines = [f"spoke-{n}\thub" for n in range(9)] + ["hub\tspoke-0\tspoke-1\tspoke-2\tloop-a"]
+    lines += ["loop-a\tloop-b", "loop-b\tloop-a\tleaf"]
+    expected = brute_force.bow_tie(brute_force.kept_lists(lines))
+    assert by_key(bow_tie(adjacency(spark, lines))) == expected
+    assert [labels.count() for labels in searches] == [13, 2]
+
+
 def test_reviews_that_disagree(spark):
     verdicts = [("a", False), ("a", None), ("b", True), ("b", False), ("c", None), (None, False)]
     rows = [(i, *verdict) for i, verdict in enumerate(verdicts)]
