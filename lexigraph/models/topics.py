@@ -5,7 +5,7 @@ occurrence of every folded word counts. A page is judged by what the other pages
 words, so neither its rare words nor its sheer length can hold it in the topic that it started in.
 
 The words of a page stay in one partition throughout. The model is a table keyed by word, which is
-broadcast only if it is measured to fit.
+broadcast if it is measured to fit. Otherwise each partition is sent the rows of its own words.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,8 @@ from lexigraph.operators.words.tokens import (
 from lexigraph.plans.layout import fixed_layout
 from lexigraph.plans.lineage import checkpoint, fresh_table, release
 from lexigraph.plans.ordering import top_per_group
-from lexigraph.plans.skew import join_for
+from lexigraph.plans.settings import session_settings
+from lexigraph.plans.skew import fits_broadcast, salted_join
 
 # Every word is smoothed by this many occurrences, spread over the topics by their size.
 PRIOR_OCCURRENCES = 32
@@ -35,6 +36,11 @@ PRIOR_OCCURRENCES = 32
 # the mean, over the pages, of the log-likelihood per word that a page gains from its best topic.
 TOLERANCE = 0.002
 
+# Pages are dealt into groups, a few for each partition, and joined by their group alone.
+_GROUPS_PER_PARTITION = 4
+_JOIN_BY_GROUP = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+_BAG = ["group", "bag"]
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -67,10 +73,11 @@ def learn_topics(
     )
     folded = fold_words(spellings.drop("side", "page"))
     cells = checkpoint(remove_folded_stopwords(folded, stopwords))
-    mixture = _Mixture(n_topics)
-    with fixed_layout(left.sparkSession, cells.count()) as layout:
-        cells = cells.groupBy("bag", "word").agg(F.sum("count").alias("n"))
-        mixture.fit(layout.hold(cells, "bag"), tolerance)
+    mixture, spark = _Mixture(n_topics), left.sparkSession
+    with fixed_layout(spark, cells.count()) as layout, session_settings(spark, _JOIN_BY_GROUP):
+        group = F.pmod("bag", F.lit(_GROUPS_PER_PARTITION * layout.partitions)).alias("group")
+        cells = cells.groupBy(group, "bag", "word").agg(F.sum("count").alias("n"))
+        mixture.fit(layout.hold(cells, "group"), tolerance)
     pages = spellings.select("side", "page", "bag").distinct()
     return Topics(mixture.topics_of(pages), mixture.saliences())
 
@@ -119,12 +126,15 @@ class _Mixture:
         """Learn from ``(bag, word, n)``, starting with a topic drawn from each page's hash."""
         drawn = F.pmod("bag", F.lit(len(self.shares)))
         start = {name: (drawn == topic).cast("double") for topic, name in enumerate(self.shares)}
-        lengths = cells.groupBy("bag").agg(F.sum("n").alias("length"), F.lit(0.0).alias("fit"))
+        lengths = cells.groupBy(*_BAG).agg(F.sum("n").alias("length"), F.lit(0.0).alias("fit"))
         self._adopt(cells, lengths.withColumns(start))
-        join, fits = join_for(self.words), []
+        needs, fits = None, []
+        if not fits_broadcast(self.words):
+            needs = fresh_table(cells.select("group", "word").distinct())
         while len(fits) < 4 or max(fits[-2:]) >= max(fits[1:-2]) + tolerance:
-            known = join(self._with_shares(cells), self.words, ["word"], sizes=self.words)
+            known = self._with_counts(self._with_shares(cells), needs)
             fits.append(self._adopt(cells, self._next_bags(known)))
+        release(needs)
 
     def topics_of(self, pages: DataFrame) -> DataFrame:
         """``(side, page, topic)`` for ``(side, page, bag)``."""
@@ -180,14 +190,21 @@ class _Mixture:
         odds = {share: F.exp(F.col(share) - best) for share in self.shares}
         all_odds = reduce(add, map(F.col, self.shares))
         return (
-            known.groupBy("bag")
+            known.groupBy(*_BAG)
             .agg(F.sum(n).alias("length"), *evidence)
             .withColumns(odds | {"fit": best / length})
             .withColumns({share: F.col(share) / all_odds for share in self.shares})
         )
 
     def _with_shares(self, cells: DataFrame) -> DataFrame:
-        return cells.join(self.bags.hint("shuffle_hash"), "bag")
+        return cells.join(self.bags.hint("shuffle_hash"), _BAG)
+
+    def _with_counts(self, cells: DataFrame, needs: DataFrame | None) -> DataFrame:
+        """Join the model: by a broadcast, or else by the ``(group, word)`` rows that it needs."""
+        if needs is None:
+            return cells.join(F.broadcast(self.words), "word")
+        sent = salted_join(needs, self.words, ["word"], sizes=self.words).repartition("group")
+        return cells.join(sent.hint("shuffle_hash"), ["group", "word"])
 
     def _largest_first(self, per_topic: list) -> list:
         order = sorted(range(len(per_topic)), key=lambda topic: -round(self.topic_pages[topic], 6))

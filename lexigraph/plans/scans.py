@@ -29,6 +29,7 @@ def preceding_max(
     sliced = range_slices(rows, [*within, *order])
     group = F.struct(F.lit(0), *within)
     last = F.max(F.struct(group.alias("group"), value.alias("value"))).alias(_CARRIED)
+    # This window holds one row for each slice.
     so_far = Window.partitionBy(F.col(_SLICE) >= 0).orderBy(_SLICE)
     carried = checkpoint(
         sliced.groupBy(_SLICE)

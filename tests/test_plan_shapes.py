@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexigraph import common_words
 from lexigraph.jobs.ranks import advance_state
+from lexigraph.models import topics
 from lexigraph.operators.links.flow import RankRule, next_credit
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.hits import hubs_and_authorities
@@ -13,6 +14,7 @@ from lexigraph.operators.links.structure import degrees
 from lexigraph.queries import pages, ranks, words
 from lexigraph.sources import link_files
 from lexigraph.sources.tables import Tables
+from tests.calls import recorded
 from tests.frames import by_key, strings
 
 
@@ -90,3 +92,12 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, tiny_tables):
 def test_no_products_and_no_python(spark, tiny_tables, query):
     names = " ".join(operators(query(spark, tiny_tables)))
     assert not any(part in names for part in ("Cartesian", "NestedLoop", "Python", "Pandas"))
+
+
+def test_a_large_topic_model_goes_to_the_words_of_the_pages(
+    spark, awkward_tables, as_if_large, monkeypatch
+):
+    iterations = recorded(monkeypatch, topics._Mixture, "_next_bags")
+    topics.learn_topics(*Tables(spark, awkward_tables).comparison(), n_topics=2, tolerance=9)
+    names = operators(iterations[-1])
+    assert "Exchange" in names and "Exchange" not in names[: names.index("Scan ExistingRDD")]
