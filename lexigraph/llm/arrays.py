@@ -96,21 +96,5 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def to_blob(*arrays: np.ndarray) -> bytes:
-    """Arrays of any lengths and number types as one compressed value, which Spark only copies."""
-    lists = [as_lists(np.array([0, len(array)]), array) for array in arrays]
-    row, sink = pa.record_batch(lists, [*map(str, range(len(lists)))]), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
-        writer.write_batch(row)
-    return sink.getvalue().to_pybytes()
-
-
-def from_blob(blob: bytes | pa.Buffer) -> list[np.ndarray]:
-    """The arrays that ``to_blob`` was given."""
-    reader = pa.ipc.open_stream(blob, options=pa.ipc.IpcReadOptions(use_threads=False))
-    return [column.flatten().to_numpy() for column in reader.read_next_batch().columns]
-
-
 def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

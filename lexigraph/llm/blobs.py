@@ -1,4 +1,8 @@
-"""Compact binary values for the numbers and words that shards store and exchange."""
+"""Compact binary values for the numbers and words that shards store and exchange.
+
+The more shards there are, the more and the shorter are their letters. So short values are left as
+they are, and cost a few microseconds each.
+"""
 
 import struct
 from collections.abc import Sequence
@@ -9,34 +13,61 @@ import pyarrow.compute as pc
 
 from lexigraph.llm.arrays import as_lists
 
-_SIZE = "<Q"
-_SHAPE = "<BBQ"
+SHORT_BYTES = 1024
+
+_SIZE = "<I"
+_SHAPE = "<BBI"
+_ARRAY = "<3sI"
 
 
-def compressed(data: np.ndarray | pa.Buffer) -> bytes:
-    """The bytes in Zstandard form, led by their number."""
-    data = pa.py_buffer(data)
-    return struct.pack(_SIZE, data.size) + pa.compress(data, "zstd", asbytes=True)
+def compressed(data: bytes) -> bytes:
+    """The number of the bytes, and the bytes in Zstandard form unless they are few."""
+    body = data if len(data) < SHORT_BYTES else pa.compress(data, "zstd", asbytes=True)
+    return struct.pack(_SIZE, len(data)) + body
 
 
 def expanded(blob: bytes) -> bytes:
     """What ``compressed`` was given."""
-    data = memoryview(blob)[struct.calcsize(_SIZE) :]
-    return pa.decompress(data, *struct.unpack_from(_SIZE, blob), "zstd", asbytes=True)
+    (size,), body = struct.unpack_from(_SIZE, blob), blob[struct.calcsize(_SIZE) :]
+    return body if size < SHORT_BYTES else pa.decompress(body, size, "zstd", asbytes=True)
+
+
+def to_blob(*arrays: np.ndarray) -> bytes:
+    """Arrays of any lengths and number types as one value, which Spark only copies."""
+    parts = []
+    for array in arrays:
+        body = compressed(array.tobytes())
+        parts += [struct.pack(_ARRAY, array.dtype.str.encode(), len(body)), body]
+    return b"".join(parts)
+
+
+def from_blob(blob: bytes) -> list[np.ndarray]:
+    """The arrays that ``to_blob`` was given."""
+    arrays, end = [], 0
+    while end < len(blob):
+        kind, size = struct.unpack_from(_ARRAY, blob, end)
+        end += struct.calcsize(_ARRAY) + size
+        arrays.append(np.frombuffer(expanded(blob[end - size : end]), kind))
+    return arrays
 
 
 def pack_numbers(matrix: np.ndarray) -> bytes:
     """A few rows of numbers from 0 on. Bytes of equal weight go together, which compresses best."""
     matrix = np.ascontiguousarray(matrix, "<i8")
-    width = -(-int(matrix.max(initial=0)).bit_length() // 8)
+    if matrix.nbytes < SHORT_BYTES:
+        return struct.pack(_SHAPE, len(matrix), 8, matrix.shape[1]) + matrix.tobytes()
+    width = -(-int(matrix.max()).bit_length() // 8)
     planes = matrix.view(np.uint8).reshape(*matrix.shape, 8)[:, :, :width].swapaxes(1, 2)
-    return struct.pack(_SHAPE, *planes.shape) + compressed(planes.ravel())
+    return struct.pack(_SHAPE, *planes.shape) + compressed(planes.ravel().tobytes())
 
 
 def unpack_numbers(blob: bytes) -> np.ndarray:
     """What ``pack_numbers`` was given."""
     n_rows, width, length = shape = struct.unpack_from(_SHAPE, blob)
-    planes = np.frombuffer(expanded(blob[struct.calcsize(_SHAPE) :]), np.uint8).reshape(shape)
+    body = blob[struct.calcsize(_SHAPE) :]
+    if 8 * n_rows * length < SHORT_BYTES:
+        return np.frombuffer(body, "<i8").reshape(n_rows, length)
+    planes = np.frombuffer(expanded(body), np.uint8).reshape(shape)
     matrix = np.zeros((n_rows, length, 8), np.uint8)
     for byte in range(width):
         matrix[:, :, byte] = planes[:, byte]
@@ -46,7 +77,8 @@ def unpack_numbers(blob: bytes) -> np.ndarray:
 def pack_words(words: pa.Array, offsets: Sequence[int] | None = None) -> list[bytes]:
     """Words without white space, as one blob or as one for each stretch between the offsets."""
     offsets = np.array([0, len(words)] if offsets is None else offsets)
-    return [compressed(line.as_buffer()) for line in pc.binary_join(as_lists(offsets, words), " ")]
+    lines = pc.binary_join(as_lists(offsets, words), " ").cast(pa.binary())
+    return [*map(compressed, lines.to_pylist())]
 
 
 def unpack_words(*blobs: bytes) -> tuple[pa.Array, np.ndarray]:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 from lexigraph.llm.arrays import offsets_of, run_heads
-from lexigraph.llm.blobs import pack_numbers, unpack_numbers
+from lexigraph.llm.blobs import SHORT_BYTES, pack_numbers, unpack_numbers
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -51,7 +51,9 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
 
 def pack_grams(grams: np.ndarray) -> bytes:
     """Ascending n-grams, and any further rows below them, as differences from the one before."""
-    steps, tied = np.array(grams, np.int64), np.ones(max(grams.shape[1] - 1, 0), bool)
+    if grams.nbytes < SHORT_BYTES:
+        return pack_numbers(grams)
+    steps, tied = grams.copy(), np.ones(grams.shape[1] - 1, bool)
     for step, ids in zip(steps, grams):
         step[1:] -= ids[:-1] * tied
         tied &= step[1:] == 0
@@ -61,6 +63,8 @@ def pack_grams(grams: np.ndarray) -> bytes:
 def unpack_grams(blob: bytes) -> np.ndarray:
     """What ``pack_grams`` was given."""
     grams = unpack_numbers(blob)
+    if grams.nbytes < SHORT_BYTES:
+        return grams
     restarts = np.zeros(grams.shape[1], bool)
     for ids in grams:
         if restarts[1:].all():

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lexigraph.llm import mail
-from lexigraph.llm.arrays import from_blob, to_blob
-from lexigraph.llm.blobs import pack_numbers, unpack_numbers
+from lexigraph.llm.blobs import from_blob, pack_numbers, to_blob, unpack_numbers
 from lexigraph.llm.katz_tables import Found, GramTable, Layout, build_table
 from lexigraph.llm.vocabulary import END, START, EncodedTexts, SplitTexts, Vocabulary, split_texts
 from lexigraph.plans.lineage import release

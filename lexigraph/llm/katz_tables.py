@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm import mail
-from lexigraph.llm.arrays import as_lists, flat, from_blob, offsets_of, to_blob
+from lexigraph.llm.arrays import as_lists, flat, offsets_of
+from lexigraph.llm.blobs import from_blob, to_blob
 from lexigraph.llm.grams import (
     context_heads,
     counted_grams,
@@ -103,9 +104,9 @@ class GramTable:
         def hear(shard: mail.Shard, inbox: mail.Inbox) -> pa.RecordBatch:
             grams, places = distinct_grams(grams_of(shard))
             places = shared().layout.routes(grams).restored(np.arange(grams.shape[1])).take(places)
-            answers = zip((np.empty(0), np.empty(0, np.uint8)), *map(from_blob, inbox.letters))
+            answers = zip((np.empty(0), np.empty(0, bool)), *map(from_blob, inbox.letters))
             log_weight, is_seen = (np.concatenate(parts).take(places) for parts in answers)
-            return step(shard, Found(log_weight, is_seen.view(bool)))
+            return step(shard, Found(log_weight, is_seen))
 
         answers = mail.each_shard_with_inbox(
             self.parts.drop("hot_sums"),
@@ -265,8 +266,7 @@ def _answer(shared: _Shared, stored: mail.Shard | None, inbox: mail.Inbox) -> pa
     unseen = np.flatnonzero(~is_seen)
     hot = find_grams(shared.layout.hot, asked[:-1, unseen])
     log_weight[unseen[hot >= 0]] = shared.hot_backoffs[hot[hot >= 0]]
-    answers = np.split(log_weight, cuts), np.split(is_seen.view(np.uint8), cuts)
-    return inbox.reply(map(to_blob, *answers))
+    return inbox.reply(map(to_blob, np.split(log_weight, cuts), np.split(is_seen, cuts)))
 
 
 def _one_list(**fields: np.ndarray | pa.Array) -> pa.ListArray:

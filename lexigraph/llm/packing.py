@@ -21,8 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm import mail
-from lexigraph.llm.arrays import as_lists, from_blob, offsets_of, ranges, run_heads, to_blob
-from lexigraph.llm.blobs import pack_numbers, pack_words, unpack_numbers, unpack_words
+from lexigraph.llm.arrays import as_lists, offsets_of, ranges, run_heads
+from lexigraph.llm.blobs import (
+    from_blob,
+    pack_numbers,
+    pack_words,
+    to_blob,
+    unpack_numbers,
+    unpack_words,
+)
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency, term_frequencies
 from lexigraph.llm.documents import hash_fraction, identified_texts, split_by_id
 from lexigraph.llm.filling import fill

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm import mail
-from lexigraph.llm.arrays import from_blob, offsets_of, ranges, run_heads
-from lexigraph.llm.blobs import pack_numbers, unpack_numbers
+from lexigraph.llm.arrays import offsets_of, ranges, run_heads
+from lexigraph.llm.blobs import from_blob, pack_numbers, unpack_numbers
 from lexigraph.llm.bm25 import Bm25Index
 from lexigraph.llm.grams import distinct_grams
 

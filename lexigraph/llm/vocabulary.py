@@ -17,8 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm import mail
-from lexigraph.llm.arrays import from_blob, slices, to_blob
-from lexigraph.llm.blobs import pack_numbers, pack_words, unpack_numbers, unpack_words
+from lexigraph.llm.arrays import slices
+from lexigraph.llm.blobs import (
+    from_blob,
+    pack_numbers,
+    pack_words,
+    to_blob,
+    unpack_numbers,
+    unpack_words,
+)
 from lexigraph.llm.documents import identified_texts
 from lexigraph.llm.words import Words
 
