@@ -35,7 +35,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] = RULES) -> DataFr
     The base columns describe the plain phrases of ``Evidence.PHRASE``, which are always reported.
     ``labels`` adds those of all detections that are not suppressed, and ``score`` is the strongest
     evidence on a scale from 0 to 1. A text without detections, such as a null one, has empty labels
-    and null positions. Rows that repeat both id and text give one row; the id may be null.
+    and null positions. Rows that repeat both id and text give one row; the id may be null. Texts
+    may have any length, other columns are ignored, and an empty table gives an empty result.
     """
     is_base = F.col("priority") == int(Evidence.PHRASE)
     base_start = F.when(is_base, F.col("start"))

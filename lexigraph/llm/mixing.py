@@ -88,7 +88,7 @@ def mix(docs: DataFrame, recipe: DataFrame) -> DataFrame:
 
     Every row counts, also a repeated one. Rows of a source that share an id, or have none, share
     one draw. Texts without words follow their source's rate too. A source that the recipe lacks is
-    left out.
+    left out. Texts may have any length and other columns any names, and an empty table stays empty.
     """
     rows = docs.select(_source_key(), "doc_id", F.struct("*").alias("row"))
     return (
