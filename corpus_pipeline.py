@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return rows with the columns of the documents.
+tables. All but the last return rows with the columns of the documents, extra ones included. Texts
+may be of any length that fits in a task, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from lexigraph.plans.lineage import fresh_table, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and keep the rows that the model passes."""
+    """Learn toxicity from the labelled documents, and keep the rows that the model passes.
+
+    A null text is scored as the empty one, and every row is judged alone, repeated or not.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
@@ -27,17 +31,26 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of linked SimHash fingerprints."""
+    """Keep one row, that with the smallest id, of each group of linked SimHash fingerprints.
+
+    Null, empty and blank texts are one group. Different texts under one id are judged apart.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the rows so that the sources weigh 1, 2, 3, 1, ... Copies keep their id."""
+    """Repeat and thin the rows so that the sources weigh 1, 2, 3, 1, ... Copies keep their id.
+
+    A null source is one of its own. Null and empty texts weigh nothing and follow their source.
+    """
     return mixing.mix(docs, mixing.cyclic_recipe(mixing.document_sizes(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies too, into sequences. Each piece has its token ids and their CRC-32."""
+    """Pack every row, copies too, into sequences. Each piece has its token ids and their CRC-32.
+
+    A null or empty text is its end mark alone.
+    """
     return pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
