@@ -1,8 +1,8 @@
 """Shared words of text corpora and PageRank of link graphs, on Apache Spark.
 
-The names below are the two core analyses, their steps, and the readers and writers of their text
-formats. ``lexigraph.jobs`` runs them from files to files, and ``lexigraph.operators``,
-``lexigraph.models`` and ``lexigraph.streaming`` build on them.
+The names below are the two core analyses, their steps, the readers and writers of their text
+formats, and the joins and windows on time. ``lexigraph.jobs`` runs them from files to files, and
+``lexigraph.operators``, ``lexigraph.models`` and ``lexigraph.streaming`` build on them.
 """
 
 from lexigraph.operators.links.adjacency import edges, node_count, one_list_per_page
@@ -17,6 +17,9 @@ from lexigraph.operators.links.pagerank import (
     pagerank_step,
     rank_pages,
 )
+from lexigraph.operators.temporal.as_of import as_of_join
+from lexigraph.operators.temporal.ranges import count_between, range_join
+from lexigraph.operators.temporal.sessions import sessions
 from lexigraph.operators.words.common import (
     common_counts,
     common_words,
@@ -38,9 +41,11 @@ from lexigraph.sources.ranked_files import write_ranked
 from lexigraph.sources.word_files import read_counts, read_stopwords, write_counts
 
 __all__ = [
+    "as_of_join",
     "attach_links",
     "common_counts",
     "common_words",
+    "count_between",
     "credit_sums",
     "credits",
     "damped_rank",
@@ -52,6 +57,7 @@ __all__ = [
     "page_ranks",
     "pagerank",
     "pagerank_step",
+    "range_join",
     "rank_pages",
     "rank_words",
     "read_adjacency",
@@ -60,6 +66,7 @@ __all__ = [
     "read_rank_state",
     "read_stopwords",
     "remove_stopwords",
+    "sessions",
     "shared_words",
     "side_counts",
     "tag_union",
