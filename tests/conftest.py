@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         # Nor do they need a class loader per session, or their plans described for the web page.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
+        # A few rows of streaming state need no disk reserved for them.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
     session = local_session("lexigraph tests", cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
