@@ -30,7 +30,7 @@ class Bm25Index(NamedTuple):
     """Postings by term and then by document. A term has ``n_holding`` of them.
 
     A posting has its document in ``holders`` and its number of occurrences in ``counts``. Those
-    that ``queries`` lists are the terms with which their documents search.
+    that ``queries`` lists are their documents' rarest terms.
     """
 
     idf: np.ndarray
@@ -47,9 +47,9 @@ class Bm25Index(NamedTuple):
         terms: np.ndarray,
         idf: np.ndarray,
         relative_lengths: np.ndarray,
-        query_terms: int | None = None,
+        query_terms: int,
     ) -> "Bm25Index":
-        """The index of the occurrences. A query is the ``query_terms`` rarest terms, or all.
+        """The index of the occurrences. A query is the ``query_terms`` rarest terms.
 
         ``idf`` has an entry per term, and ``relative_lengths`` is each document's length over the
         corpus's mean. Of equally rare terms, those with the smaller numbers come first.
@@ -64,8 +64,6 @@ class Bm25Index(NamedTuple):
             count.astype(np.min_scalar_type(count.max(initial=0))),
             np.arange(len(term), dtype=np.int32),
         )
-        if query_terms is None:
-            return index
         # The bits of positive floats are in the order of their values.
         rarest = stable_order((2**31 - 1 - index.idf.view(np.int32)).take(term))
         rarest = rarest.take(np.argsort(index.holders.take(rarest), kind="stable"))

@@ -1,20 +1,21 @@
 """Filling the windows of seed documents with their neighbours, in rounds over a table of pieces.
 
-A round draws new seeds among the unused documents and lets all open seeds search. A document that
-several find goes to the one for which it scores best. Each seed takes the best that it won until
-its window is full, and the rest of the document that overflows stays unused. Every round is stored,
-and only two totals per round reach the calling process.
+A round draws new seeds among the unused documents, and a search says which seed wins which of the
+others. Each seed takes the best that it won until its window is full, and the rest of the document
+that overflows stays unused. Every round is stored, so a lost executor costs a part of one round.
 """
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import stacked
+from lexigraph.llm.block_search import BlockSearch
 from lexigraph.llm.documents import hash_fraction
-from lexigraph.llm.retrieval import PLACE_BITS, CorpusIndex
-from lexigraph.plans.lineage import fresh_table
+from lexigraph.llm.retrieval import PLACE_BITS, RoutedSearch
+from lexigraph.plans.lineage import fresh_table, release
 from lexigraph.plans.ordering import running_total
 
 # Windows are opened until they have room for the first share of the unused tokens. A round opens
@@ -24,17 +25,21 @@ _NEW_SHARE = 0.25
 
 _PLACED = ("doc", "start", "length", "sequence_id", "offset", "seed_id", "round", "score")
 
+Search = BlockSearch | RoutedSearch
 
-def fill(documents: DataFrame, index: CorpusIndex, size: int, rounds: int) -> DataFrame:
+
+def fill(documents: DataFrame, search: Search, size: int, rounds: int | None) -> DataFrame:
     """``(doc, start, length, sequence_id, offset, seed_id, round, score)`` for every piece.
 
     ``documents`` is a stored table ``(doc, doc_id, copy, subject, doc_tokens, first_sequence)``.
-    A long document first fills sequences of its own, numbered from its ``first_sequence``.
+    A long document first fills sequences of its own, numbered from its ``first_sequence``. The
+    rounds end when one places nothing, or when the unused documents fit into one sequence.
     """
     rest = F.col("doc_tokens") % size
     name = F.struct("copy", "subject", "doc_id")
     pieces = documents.where(rest > 0).select(
         "doc",
+        "doc_tokens",
         name.alias("name"),
         name.alias("lead"),
         (F.col("doc_tokens") - rest).alias("start"),
@@ -42,17 +47,19 @@ def fill(documents: DataFrame, index: CorpusIndex, size: int, rounds: int) -> Da
         *(F.lit(None).cast("long").alias(column) for column in ("seed", "round", "offset")),
         F.lit(None).cast("double").alias("score"),
     )
-    placed = []
-    for number in range(rounds):
+    placed, stored, before = [], None, None
+    for number in itertools.islice(itertools.count(), rounds):
         unused, held, n_open = _totals(pieces)
-        if unused == 0 or unused + held <= size:
+        if unused <= size or unused == before:
             break
         share = max(_OPEN_SHARE - (n_open * size - held) / unused, _NEW_SHARE)
-        offered = _offered(_with_new_seeds(pieces, share / size, number), index, number)
-        pieces = fresh_table(_taken(offered, size))
-        placed.append(pieces.where("is_full").withColumn("sequence_id", F.col("seed")))
-        pieces = pieces.where(~F.col("is_full"))
-    placed.append(_laid_end_to_end(pieces, size, index.n_shards << PLACE_BITS))
+        chance_per_token = min(share / size, (search.max_seeds - n_open) / unused)
+        offered = _offered(_with_new_seeds(pieces, chance_per_token, number), search, number)
+        earlier, stored, before = stored, fresh_table(_taken(offered, size)), unused
+        release(earlier)
+        placed.append(fresh_table(stored.where("is_full").withColumn("sequence_id", F.col("seed"))))
+        pieces = stored.where(~F.col("is_full"))
+    placed.append(_laid_end_to_end(pieces, size, search.n_shards << PLACE_BITS))
     seed_id = F.when(F.col("seed").isNotNull(), F.col("lead.doc_id"))
     placed = (part.withColumn("seed_id", seed_id).select(*_PLACED) for part in placed)
     return reduce(DataFrame.union, placed).unionByName(_own_sequences(documents, size), True)
@@ -72,11 +79,10 @@ def _with_new_seeds(pieces: DataFrame, chance_per_token: float, number: int) ->
     return pieces.withColumn("seed", F.coalesce("seed", drawn))
 
 
-def _offered(pieces: DataFrame, index: CorpusIndex, number: int) -> DataFrame:
+def _offered(pieces: DataFrame, search: Search, number: int) -> DataFrame:
     """Every unused piece with the seed that won it, or as its own seed if none found it."""
     seed = F.col("seed")
-    searching = pieces.where(seed.isNull() | (seed == F.col("doc")))
-    found = index.best_seeds(searching.select("doc", seed.isNotNull().alias("is_seed")))
+    found = search.best_seeds(pieces.select("doc", "name.doc_id", "doc_tokens", "length", seed))
     return pieces.join(found.toDF("doc", "winner", "winning_score"), "doc", "left").withColumns(
         {
             "seed": F.coalesce(seed, "winner", "doc"),
@@ -110,7 +116,7 @@ def _taken(offered: DataFrame, size: int) -> DataFrame:
         (F.lit(True), "start", taken), (F.lit(False), F.col("start") + taken, length - taken)
     )
     inside, of_window = F.col("inside"), ("seed", "round", "offset", "score")
-    columns = ["doc", "name", "lead", "filled", *of_window]
+    columns = ["doc", "doc_tokens", "name", "lead", "filled", *of_window]
     return (
         measured.select(*columns, parts.alias("inside", "start", "length"))
         .where(length > 0)

@@ -30,10 +30,11 @@ from lexigraph.llm.blobs import (
     unpack_numbers,
     unpack_words,
 )
+from lexigraph.llm.block_search import BlockSearch
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency, term_frequencies
 from lexigraph.llm.documents import hash_fraction, identified_texts, split_by_id
 from lexigraph.llm.filling import fill
-from lexigraph.llm.retrieval import PLACE_BITS, CorpusIndex
+from lexigraph.llm.retrieval import PLACE_BITS, RoutedSearch
 from lexigraph.llm.tokenizing import encode_words, gathered, read_tokenizer
 from lexigraph.llm.words import Words
 from lexigraph.plans.lineage import fresh_table, release
@@ -42,9 +43,6 @@ from lexigraph.plans.ordering import expand_range, running_total
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 SHARD_BYTES = 8 * 1024 * 1024
-QUERY_TERMS = 25
-REACH = 128
-ROUNDS = 5
 
 _ROW_BYTES = 256
 _SLICE_WORDS = 2**16
@@ -64,9 +62,9 @@ def pack(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
     shard_bytes: int = SHARD_BYTES,
-    query_terms: int | None = QUERY_TERMS,
-    reach: int | None = REACH,
-    rounds: int = ROUNDS,
+    query_terms: int | None = None,
+    reach: int | None = None,
+    rounds: int | None = None,
 ) -> DataFrame:
     """``(doc_id, copy, start, length, doc_tokens, sequence_id, offset, ids, ...)`` for every piece.
 
@@ -75,10 +73,11 @@ def pack(
     lies at ``offset`` in its sequence. If it is in a window, ``seed_id``, ``round`` and ``score``
     say who retrieved it, when and how well. All sequences but one are full.
 
-    A seed's query is the ``query_terms`` rarest of its terms that another document has too. It
-    reads ``reach`` holders of each, which for rare terms are all. With None for both, all terms and
-    holders count, and the work grows with the square of the corpus. What is unused or unfilled
-    after the ``rounds`` is packed in the order of its rare terms.
+    By default a seed searches with all its terms and takes the best unused documents of the whole
+    corpus, which is work that grows with its square. ``query_terms`` makes the search approximate
+    and linear: a seed then asks only for so many of its rarest terms, and reads ``reach`` holders
+    of each. That finds near copies, but not who merely shares the most common words. What is unused
+    or unfilled after the ``rounds``, if those are limited, is packed in the order of its terms.
 
     Every row is packed: those that share an id are numbered by ``copy``, and never share a window.
     Of equal scores, the smaller id is taken first. Rows without an id are left out, other columns
@@ -87,6 +86,8 @@ def pack(
     """
     if any(n is not None and n < 1 for n in (sequence_tokens, query_terms, reach)):
         raise ValueError("the sequence length, the query terms and the reach must be at least 1")
+    if reach and not query_terms:
+        raise ValueError("a reach needs a number of query terms")
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     texts, size = identified_texts(docs), (F.octet_length("text") + _ROW_BYTES).alias("size")
@@ -110,8 +111,11 @@ def pack(
     documents = mail.each_shard(
         stored.select("shard", "outline"), lambda row: _documents(sequence_tokens, row), _DOCUMENTS
     )
-    index = CorpusIndex(stored, n_shards, reach)
-    pieces = fill(fresh_table(documents), index, sequence_tokens, rounds)
+    if query_terms is None:
+        search = BlockSearch(stored, n_shards, sequence_tokens)
+    else:
+        search = RoutedSearch(stored, n_shards, reach)
+    pieces = fill(fresh_table(documents), search, sequence_tokens, rounds)
     pieces = pieces.withColumn("shard", F.shiftright("doc", PLACE_BITS)).groupBy("shard")
     return stored.drop("index").groupBy("shard").cogroup(pieces).applyInArrow(_cut, _PIECES)
 
@@ -246,9 +250,9 @@ class _Packer:
         document = np.repeat(np.arange(len(doc_ids), dtype=np.int32), np.diff(offsets))
         term, relative = term_of_word.take(codes), (sizes + _ROW_BYTES) / self.mean_bytes
         document, term = document[term >= 0], term[term >= 0]
-        index = Bm25Index.build(document, term, idf, relative, self.query_terms)
+        index = Bm25Index.build(document, term, idf, relative, self.query_terms or 1)
 
-        # Documents whose queries overlap are likely to agree on their last term.
+        # Documents whose rarest terms overlap are likely to agree on the last of them.
         subjects = np.full(len(doc_ids), -1)
         asked = offsets_of(index.n_holding).searchsorted(index.queries, "right") - 1
         np.maximum.at(subjects, index.holders[index.queries], term_ids[asked])

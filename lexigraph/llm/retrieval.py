@@ -1,4 +1,4 @@
-"""All seeds search a sharded BM25 index at once. The postings stay where they are stored.
+"""The routed search of a sharded BM25 index: all seeds at once, each with a few of its terms.
 
 1. Each shard tells the directory of every term how many of its documents hold the term, and which
    of its seeds ask for it.
@@ -10,6 +10,7 @@ A seed reads at most ``reach`` holders of a term, and so a holder meets at most
 That splits a term which a third of the corpus holds among its seeds, and keeps the work linear.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,22 +33,24 @@ _UNLIMITED = 2**62
 
 
 @dataclass(frozen=True)
-class CorpusIndex:
+class RoutedSearch:
     """A stored table ``(shard, index)``. With a ``reach`` of None, seeds read whole lists."""
 
     shards: DataFrame
     n_shards: int
     reach: int | None
+    max_seeds = math.inf
 
-    def best_seeds(self, documents: DataFrame) -> DataFrame:
+    def best_seeds(self, pieces: DataFrame) -> DataFrame:
         """``(doc, seed, score)``: each unused document that is found, and for whom it scores best.
 
-        Only the documents in ``(doc, is_seed)`` take part, and those that are no seeds are unused.
-        A tie goes to the nearest seed before the document. No seed finds a copy with its own id.
+        ``pieces`` has ``(doc, seed)``, with a null seed if unused. A tie goes to the nearest seed
+        before the document. No seed finds a copy with its own id.
         """
-        documents = documents.withColumn("shard", F.shiftright("doc", PLACE_BITS))
-        seeds = F.collect_list(F.when(F.col("is_seed"), F.col("doc"))).alias("seeds")
-        unused = F.collect_list(F.when(~F.col("is_seed"), F.col("doc"))).alias("unused")
+        doc, seed = F.col("doc"), F.col("seed")
+        documents = pieces.select(doc, seed, F.shiftright(doc, PLACE_BITS).alias("shard"))
+        seeds = F.collect_list(F.when(seed == doc, doc)).alias("seeds")
+        unused = F.collect_list(F.when(seed.isNull(), doc)).alias("unused")
         roles = mail.beside_shards(documents, self.n_shards).groupBy("shard").agg(seeds, unused)
         shards = self.shards.select("shard", "index").join(roles.hint("shuffle_hash"), "shard")
         reach, n_directories = self.reach or _UNLIMITED, -(-self.n_shards // _SHARDS_PER_DIRECTORY)

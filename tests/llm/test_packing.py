@@ -15,10 +15,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexigraph.llm import filling, packing, queries
+from lexigraph.llm import block_search, filling, packing, queries
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
 from lexigraph.llm.documents import hash_fraction
-from lexigraph.llm.packing import ROUNDS, pack, sequences
+from lexigraph.llm.packing import pack, sequences
 from lexigraph.llm.retrieval import PLACE_BITS
 from lexigraph.llm.tokenizing import encode_words, read_tokenizer
 from lexigraph.llm.words import Words
@@ -143,27 +143,37 @@ def test_sequences_keep_to_one_subject_and_apart_from_copies(spark):
 def draws_of(spark, n_docs):
     """For each id: the fraction that picks its shard, and those that make it a seed by round."""
     first_copy = F.lit(0).cast("long")
-    rounds = F.array(*(hash_fraction("id", first_copy, F.lit(n)) for n in range(ROUNDS)))
+    rounds = F.array(*(hash_fraction("id", first_copy, F.lit(n)) for n in range(30)))
     return by_key(spark.range(n_docs).select("id", hash_fraction("id", first_copy), rounds))
 
 
-def test_a_seed_finds_the_one_document_that_shares_its_rare_word_in_any_shard(spark):
+@pytest.mark.parametrize("query_terms", [None, 25])
+def test_a_seed_finds_the_one_document_that_shares_its_rare_word_in_any_shard(spark, query_terms):
     rng = random.Random(4)
     rows = [(n, f"{prose(rng, 20, stem=f'own{n}x')} rare{n % 101}") for n in range(202)]
-    pieces = pack(documents(spark, rows), None, 800, shard_bytes=16_000, rounds=1).collect()
+    options = {"shard_bytes": 16_000, "query_terms": query_terms, "rounds": 1}
+    pieces = pack(documents(spark, rows), None, 800, **options).collect()
     draws = draws_of(spark, 202)
     seeds = {row.doc_id for row in pieces if draws[row.doc_id][1][0] < 0.8 * row.doc_tokens / 800}
     wanted = {(seed, (seed + 101) % 202) for seed in seeds if (seed + 101) % 202 not in seeds}
+    if query_terms is None:
+        # A seed fills its room even with strangers, and so may take the partner of a later one.
+        turns = {row.doc_id: -row.doc_tokens for row in pieces}
+        takers = {row.doc_id: row.seed_id for row in pieces if row.seed_id is not None}
+        assert all(turns[takers[partner]] <= turns[seed] for seed, partner in wanted)
+        wanted = {(seed, partner) for seed, partner in wanted if takers[partner] == seed}
     assert {(piece.seed_id, piece.doc_id) for piece in pieces if piece.score} == wanted
     assert len(wanted) > 10
 
 
-def test_the_exact_search_fills_windows_as_scoring_all_pairs_does(spark, ids_of, monkeypatch):
+@pytest.mark.parametrize("routed", [False, True])
+def test_windows_are_filled_as_scoring_all_pairs_says(spark, ids_of, monkeypatch, routed):
     rounds = recorded(monkeypatch, filling, "_taken")
     rng = random.Random(5)
     texts = [prose(rng, rng.randrange(5, 50), vocabulary=150) for _ in range(150)]
     docs, size = documents(spark, enumerate(texts)), 150
-    pieces = pack(docs, None, size, shard_bytes=8_000, query_terms=None, reach=None).collect()
+    options = {"query_terms": 150, "rounds": 3} if routed else {}
+    pieces = pack(docs, None, size, shard_bytes=8_000, **options).collect()
 
     counts, sizes = [Counter(text.split()) for text in texts], [len(text) + 256 for text in texts]
     holding, draws = Counter(word for count in counts for word in count), draws_of(spark, 150)
@@ -177,17 +187,27 @@ def test_the_exact_search_fills_windows_as_scoring_all_pairs_does(spark, ids_of,
             if word in counts[seed]
         )
 
+    def best_seed_of_each(seeds, docs):
+        won = []
+        for doc in docs:
+            seeds.sort(key=lambda seed: (ring.index(doc) - ring.index(seed)) % 150)
+            winner = max(seeds, key=lambda seed: score(seed, doc))
+            won += [(-score(winner, doc), doc, winner)] * (score(winner, doc) > 0)
+        return [(seed, doc) for _, doc, seed in sorted(won)]
+
+    def best_unused_in_turns(seeds, docs):
+        for seed in sorted(seeds, key=lambda n: (room[n] or size - unused[n], ring.index(n))):
+            while docs and (seed in unused or room[seed]):
+                docs.remove(best := max(docs, key=lambda doc: (score(seed, doc), -ring.index(doc))))
+                yield seed, best
+
     unused = +Counter({doc: len(ids_of(text)) // 4 % size for doc, text in enumerate(texts)})
     room, wanted = Counter(), Counter()
+    match = best_seed_of_each if routed else best_unused_in_turns
     for number in range(len(rounds)):
         chance = max(0.8 - room.total() / unused.total(), 0.25) / size
         drawn = [doc for doc in unused if draws[doc][1][number] < unused[doc] * chance]
-        seeds, won = [*room, *drawn], []
-        for doc in unused.keys() - drawn:
-            seeds.sort(key=lambda seed: (ring.index(doc) - ring.index(seed)) % 150)
-            winner = max(seeds, key=lambda seed: score(seed, doc))
-            won += [(-score(winner, doc), doc, winner)] * (score(winner, doc) > 0)
-        for _, doc, seed in sorted(won):
+        for seed, doc in match([*room, *drawn], unused.keys() - drawn):
             if seed in unused:
                 wanted[seed, seed, number], room[seed] = unused[seed], size - unused.pop(seed)
             wanted[seed, doc, number] = taken = min(unused[doc], room[seed])
@@ -197,13 +217,31 @@ def test_the_exact_search_fills_windows_as_scoring_all_pairs_does(spark, ids_of,
     found = Counter()
     for piece in (piece for piece in pieces if piece.seed_id is not None):
         found[piece.seed_id, piece.doc_id, piece["round"]] += piece.length
-    assert found == +wanted and 1 < len(rounds) <= ROUNDS
+    assert found == +wanted and 1 < len(rounds) <= 5
     assert len(by_sequence(pieces, size)) == math.ceil(sum(row.length for row in pieces) / size)
 
 
+def test_short_pages_never_hide_a_better_unused_document(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = documents(spark, [(n, prose(rng, rng.randrange(5, 30), 150)) for n in range(100)])
+    monkeypatch.setattr(block_search, "MAX_SEEDS", 1)
+    monkeypatch.setattr(filling, "hash_fraction", lambda *_: F.expr("int(name.doc_id <> 7)"))
+
+    def window():
+        pieces = pack(docs, None, 1_500, shard_bytes=8_000).where("seed_id = 7").orderBy("offset")
+        return zip(*pieces.select("doc_id", "round").collect())
+
+    wanted, _ = window()
+    monkeypatch.setattr(block_search, "_BLOCK_HITS", len(wanted) // 2)
+    monkeypatch.setattr(block_search, "_DOCS_AT_ONCE", 10)
+    found, rounds = window()
+    assert found == wanted and max(rounds) > 0
+
+
 def test_seeds_share_out_a_large_group_of_equal_texts(spark):
     docs = documents(spark, [(n, "one and the same text") for n in range(3000)])
-    pieces = pack(docs, sequence_tokens=60, shard_bytes=200_000, reach=32).collect()
+    routed = {"query_terms": 25, "reach": 32, "rounds": 5}
+    pieces = pack(docs, sequence_tokens=60, shard_bytes=200_000, **routed).collect()
     assert np.mean([piece.seed_id is not None for piece in pieces]) > 0.85
 
 
