@@ -32,9 +32,12 @@ MAX_SEEDS = 4096
 _BLOCK_TOKENS = 2**24
 _BLOCK_HITS = 2**22
 
-# The commonest terms of a block, if one seed in so many has them, are scored by a matrix product.
-_DENSE_FROM = 32
+# The commonest terms of a block, if one seed in so many has them, may be scored by a matrix
+# product, in which this many cells cost as much as adding up one posting.
 _DENSE_TERMS = 4096
+_DENSE_FROM = 32
+_CELLS_PER_POSTING = 500
+
 _DOCS_AT_ONCE = 2560
 _SEEDS_AT_ONCE = 192
 _CACHED_POSTINGS = 2**15
@@ -114,28 +117,11 @@ class BlockSearch:
         return seeds.filter(offsets_of(seeds["doc_tokens"].to_numpy())[:-1] < _BLOCK_TOKENS)
 
     def _block(self, seeds: pa.Table) -> _Block:
-        look_up = partial(_seed_terms, seeds["seed"].to_numpy())
-        found = mail.each_shard(self._shards, look_up, "terms binary").collect()
-        turns, n_terms, terms = map(np.concatenate, zip(*(from_blob(row.terms) for row in found)))
-        by_turn = np.argsort(turns)
-        terms = terms[ranges(offsets_of(n_terms)[by_turn], n_terms[by_turn])]
-        terms, term_ids = pd.factorize(terms)
-        n_asking = np.bincount(terms)
-        commonest = np.argsort(-n_asking, kind="stable")
-        terms = np.argsort(commonest).astype(np.int32).take(terms)
-        n_dense = min(np.count_nonzero((n_asking - 1) * _DENSE_FROM >= len(seeds)), _DENSE_TERMS)
-        turn = np.repeat(np.arange(len(seeds), dtype=np.int32), n_terms[by_turn])
-        is_asked, is_dense = np.zeros((len(seeds), n_dense), bool), terms < n_dense
-        is_asked[turn[is_dense], terms[is_dense]] = True
-        return _Block(
-            flat(seeds, "held"),
-            seeds["held"].combine_chunks().offsets.to_numpy(),
-            term_ids[commonest],
-            n_dense,
-            np.packbits(is_asked, axis=1),
-            terms[~is_dense],
-            turn[~is_dense].searchsorted(np.arange(len(seeds) + 1)),
-        )
+        terms = mail.each_shard(self._shards, partial(_seed_terms, seeds["seed"].to_numpy()))
+        (row,) = mail.each_inbox(terms, _queries, "n_dense long, arrays binary").collect()
+        term_ids, is_asked, *sparse = from_blob(row.arrays)
+        held = flat(seeds, "held"), seeds["held"].combine_chunks().offsets.to_numpy()
+        return _Block(*held, term_ids, row.n_dense, is_asked.reshape(len(seeds), -1), *sparse)
 
 
 def _seed_terms(seeds: np.ndarray, stored: mail.Shard) -> pa.RecordBatch:
@@ -148,7 +134,25 @@ def _seed_terms(seeds: np.ndarray, stored: mail.Shard) -> pa.RecordBatch:
     terms = offsets_of(index.n_holding).searchsorted(postings, "right") - 1
     n_terms = np.bincount(holders[postings], minlength=len(turns) + 1)[1:]
     terms = term_ids[terms[np.argsort(holders[postings], kind="stable")]]
-    return mail.shard_row(terms=to_blob(turns, n_terms, terms))
+    letters = [to_blob(turns, n_terms, terms)] if len(turns) else []
+    return mail.addressed(stored["shard"], np.zeros(len(letters)), letters)
+
+
+def _queries(inbox: mail.Inbox) -> pa.RecordBatch:
+    """The terms of a block, numbered from the commonest down."""
+    turns, n_terms, terms = map(np.concatenate, zip(*map(from_blob, inbox.letters)))
+    by_turn = np.argsort(turns)
+    terms, term_ids = pd.factorize(terms[ranges(offsets_of(n_terms)[by_turn], n_terms[by_turn])])
+    n_asking = np.bincount(terms)
+    commonest = np.argsort(-n_asking, kind="stable")
+    terms = np.argsort(commonest).astype(np.int32).take(terms)
+    n_dense = min(np.count_nonzero((n_asking - 1) * _DENSE_FROM >= len(turns)), _DENSE_TERMS)
+    turn = np.repeat(np.arange(len(turns), dtype=np.int32), n_terms[by_turn])
+    is_asked, is_dense = np.zeros((len(turns), n_dense), bool), terms < n_dense
+    is_asked[turn[is_dense], terms[is_dense]] = True
+    sparse = terms[~is_dense], turn[~is_dense].searchsorted(np.arange(len(turns) + 1))
+    arrays = to_blob(term_ids[commonest], np.packbits(is_asked, axis=1), *sparse)
+    return mail.shard_row(n_dense=n_dense, arrays=arrays)
 
 
 def _rank(shared: Broadcast, depth: int, n_mergers: int, stored: mail.Shard) -> pa.RecordBatch:
@@ -197,11 +201,13 @@ def _scores(
     # Seeds that agree on the commonest terms, as those of one language do, need few dense rows.
     alike = np.lexsort([block.offsets[1:], *block.is_asked[:, 3::-1].T])
     for turns in np.array_split(alike, -(-len(alike) // _SEEDS_AT_ONCE)):
-        is_asked = np.unpackbits(block.is_asked[turns], axis=1)
-        needed = np.flatnonzero(is_asked.any(axis=0))
-        scores = is_asked[:, needed].astype(np.float32) @ dense[needed]
+        is_asked = np.unpackbits(block.is_asked[turns], axis=1, count=len(dense)).view(bool)
+        n_read = np.count_nonzero(is_asked, axis=0) * n_holding[: len(dense)]
+        pays = n_read * _CELLS_PER_POSTING >= len(turns) * len(places)
+        scores = is_asked[:, pays].astype(np.float32) @ dense[pays]
         rows, asked = _entries(block.offsets, turns)
-        asked = block.terms.take(asked)
+        others = np.divmod(np.flatnonzero(is_asked & ~pays), len(dense))
+        rows, asked = np.hstack([(rows, block.terms.take(asked)), others])
         starts, counts, cells = firsts.take(asked), n_holding.take(asked), rows * len(places)
         for few in slices(counts, _CACHED_POSTINGS):
             read = ranges(starts[few], counts[few])
