@@ -28,7 +28,8 @@ def near_shared_words(
 
     A word of only one corpus matches the words of the other that differ from it by one inserted,
     deleted or replaced code point. ``best_match`` is the most frequent there, or of several the
-    first in byte order, and ``n`` the smaller of the two counts. Words of any length count.
+    first in byte order, and ``n`` the smaller of the two counts. Words of any length count; one
+    that shares an end with a word of the other side costs the square of its length.
     """
     sides = stacked((F.lit(LEFT), "n_left", "n_right"), (F.lit(RIGHT), "n_right", "n_left"))
     words = checkpoint(
