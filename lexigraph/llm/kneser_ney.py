@@ -36,7 +36,8 @@ class Smoothing(NamedTuple):
 
     A ``contrast`` lets a class keep only what exceeds so many times the other class's frequency,
     and makes the discounts of the larger class grow with its size. ``ordinary_share`` of class 1 is
-    taken to be language of class 0, so that ordinary passages cannot outweigh the rest.
+    taken to be language of class 0, so that ordinary passages cannot outweigh the rest. With
+    ``discounts_repeats``, a bigram gives up all that one text repeats, as a looping line does.
     """
 
     pair_discount: float = 0.75
@@ -44,10 +45,11 @@ class Smoothing(NamedTuple):
     stem_discount: float = np.inf
     contrast: float = 0
     ordinary_share: float = 0
+    discounts_repeats: bool = False
 
 
 PLAIN = Smoothing()
-CONTRASTED = Smoothing(3, 2, 3, contrast=4, ordinary_share=0.8)
+CONTRASTED = Smoothing(3, 2, 3, contrast=4, ordinary_share=0.8, discounts_repeats=True)
 
 
 class Bigrams(NamedTuple):

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -30,7 +31,7 @@ _FOLDS = 3
 _ROW_BYTES = 128
 _SLICE_BYTES = 1024 * 1024
 _CLASSES = (0, 1)
-_MENTIONS = "word long, stem long, context long, fold int, label int"
+_MENTIONS = "word long, stem long, context long, fold int, label int, is_repeat boolean"
 
 
 @dataclass(frozen=True)
@@ -114,10 +115,13 @@ def _sample(docs: DataFrame, labelled: DataFrame, training_bytes: int) -> DataFr
 
 
 def _bigram_counts(sample: DataFrame) -> DataFrame:
-    """``(word, stem, context)`` with a count ``n_<class>_<fold>`` for each class and fold."""
+    """``(word, stem, context)`` with its occurrences ``n`` and ``texts`` by class and fold."""
     bigrams = sample.mapInArrow(_mentions, _MENTIONS)
     counts = [
-        F.count_if((F.col("label") == label) & (F.col("fold") == fold)).alias(f"n_{label}_{fold}")
+        F.count_if(counted & (F.col("label") == label) & (F.col("fold") == fold)).alias(
+            f"{kind}_{label}_{fold}"
+        )
+        for kind, counted in (("n", F.lit(True)), ("texts", ~F.col("is_repeat")))
         for label in _CLASSES
         for fold in range(_FOLDS)
     ]
@@ -140,20 +144,22 @@ def _word_counts(bigrams: DataFrame) -> DataFrame:
     return fresh_table(follows.join(leads, "word", "left").fillna(0))
 
 
-def _count(label: int, left_out: int) -> Column:
-    return sum(F.col(f"n_{label}_{fold}") for fold in range(_FOLDS) if fold != left_out)
+def _count(label: int, left_out: int, kind: str = "n") -> Column:
+    return sum(F.col(f"{kind}_{label}_{fold}") for fold in range(_FOLDS) if fold != left_out)
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every bigram of every text."""
+    """Every bigram of every text, and whether the text had it before."""
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
             rows = batch[part]
             bigrams = Bigrams.of(rows["text"])
             row = np.repeat(np.arange(len(rows)), np.diff(bigrams.offsets))
+            columns = {"word": bigrams.words, "stem": bigrams.stems, "context": bigrams.contexts}
             yield pa.record_batch(
-                {"word": bigrams.words, "stem": bigrams.stems, "context": bigrams.contexts}
+                columns
                 | {name: rows[name].take(row) for name in ("fold", "label")}
+                | {"is_repeat": pd.DataFrame(columns | {"row": row}).duplicated().to_numpy()}
             )
 
 
@@ -170,9 +176,9 @@ def _broadcast_models(
             for label in _CLASSES
         ),
     )
-    pairs = bigrams.select(
-        "word", "context", *(_count(label, left_out).alias(f"n_{label}") for label in _CLASSES)
-    )
+    kind = "texts" if smoothing.discounts_repeats else "n"
+    counts = (_count(label, left_out, kind).alias(f"n_{label}") for label in _CLASSES)
+    pairs = bigrams.select("word", "context", *counts)
     models = ClassModels.estimate(
         words.where(F.col("follows_0") + F.col("follows_1") > 0).toArrow(),
         pairs.where(F.greatest("n_0", "n_1") > smoothing.pair_discount).toArrow(),

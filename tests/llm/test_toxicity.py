@@ -130,6 +130,14 @@ def test_word_order_alone_can_mark_a_text(spark, smoothing):
     assert sorted(row.doc_id for row in kept.collect()) == [*range(0, 300, 2)]
 
 
+def test_a_line_that_loops_in_one_toxic_text_is_no_evidence(spark):
+    rng = random.Random(6)
+    rows = [(n, text_of(rng, n % 3 == 0) + " click here" * 500 * (n == 0)) for n in range(200)]
+    labels = frame(spark, [(n, int(n % 3 == 0)) for n in range(200)], LABELS)
+    looping = documents(spark, [(1, text_of(rng, False) + " click here" * 500)])
+    assert drop_toxic(looping, fit_toxicity(documents(spark, rows), labels)).count() == 1
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_with_one_class_every_text_is_of_that_class(spark, label):
     docs = documents(spark, [(1, "some text"), (2, "another")])
