@@ -217,13 +217,16 @@ def _scores(
 
 
 def _merge(page: int, inbox: mail.Inbox) -> pa.RecordBatch:
-    """Each seed's page. It ends at the highest score that a shard may have left out."""
+    """Each seed's page. It ends at the highest score that a shard may have left out.
+
+    Documents without any of the seed's terms are on it only if no other is left.
+    """
     floors, *columns = zip(*map(from_blob, inbox.letters))
     scores, places, lengths = ([n.reshape(len(floors[0]), -1) for n in parts] for parts in columns)
     docs = [(shard << PLACE_BITS) + own for shard, own in zip(inbox.senders, places, strict=True)]
     order = np.argsort(-np.hstack(scores), axis=1, kind="stable")[:, :page]
     columns = [np.take_along_axis(np.hstack(n), order, axis=1) for n in (scores, docs, lengths)]
-    is_sure = columns[0] >= np.max(floors, axis=0, initial=0)[:, None]
+    is_sure = columns[0] >= np.max([*floors, columns[0][:, 0] > 0], axis=0)[:, None]
     letter = to_blob(is_sure.sum(axis=1), *(column[is_sure] for column in columns))
     return mail.addressed(inbox.shard, np.zeros(1), [letter])
 

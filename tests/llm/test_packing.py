@@ -157,7 +157,7 @@ def test_a_seed_finds_the_one_document_that_shares_its_rare_word_in_any_shard(sp
     seeds = {row.doc_id for row in pieces if draws[row.doc_id][1][0] < 0.8 * row.doc_tokens / 800}
     wanted = {(seed, (seed + 101) % 202) for seed in seeds if (seed + 101) % 202 not in seeds}
     if query_terms is None:
-        # A seed fills its room even with strangers, and so may take the partner of a later one.
+        # A seed without a partner takes strangers, and so may take the partner of a later one.
         turns = {row.doc_id: -row.doc_tokens for row in pieces}
         takers = {row.doc_id: row.seed_id for row in pieces if row.seed_id is not None}
         assert all(turns[takers[partner]] <= turns[seed] for seed, partner in wanted)
@@ -196,9 +196,10 @@ def test_windows_are_filled_as_scoring_all_pairs_says(spark, ids_of, monkeypatch
         return [(seed, doc) for _, doc, seed in sorted(won)]
 
     def best_unused_in_turns(seeds, docs):
+        related = {seed: {doc for doc in docs if score(seed, doc)} or set(docs) for seed in seeds}
         for seed in sorted(seeds, key=lambda n: (room[n] or size - unused[n], ring.index(n))):
-            while docs and (seed in unused or room[seed]):
-                docs.remove(best := max(docs, key=lambda doc: (score(seed, doc), -ring.index(doc))))
+            while (left := docs & related[seed]) and (seed in unused or room[seed]):
+                docs.remove(best := max(left, key=lambda doc: (score(seed, doc), -ring.index(doc))))
                 yield seed, best
 
     unused = +Counter({doc: len(ids_of(text)) // 4 % size for doc, text in enumerate(texts)})
