@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -31,7 +30,7 @@ _FOLDS = 3
 _ROW_BYTES = 128
 _SLICE_BYTES = 1024 * 1024
 _CLASSES = (0, 1)
-_MENTIONS = "word long, stem long, context long, fold int, label int, is_repeat boolean"
+_MENTIONS = "word long, stem long, context long, fold int, label int, n long, texts long"
 
 
 @dataclass(frozen=True)
@@ -116,16 +115,14 @@ def _sample(docs: DataFrame, labelled: DataFrame, training_bytes: int) -> DataFr
 
 def _bigram_counts(sample: DataFrame) -> DataFrame:
     """``(word, stem, context)`` with its occurrences ``n`` and ``texts`` by class and fold."""
-    bigrams = sample.mapInArrow(_mentions, _MENTIONS)
+    bigrams = sample.mapInArrow(_mentions, _MENTIONS).repartition("word", "context")
     counts = [
-        F.count_if(counted & (F.col("label") == label) & (F.col("fold") == fold)).alias(
-            f"{kind}_{label}_{fold}"
-        )
-        for kind, counted in (("n", F.lit(True)), ("texts", ~F.col("is_repeat")))
+        F.expr(f"sum(if(label = {label} AND fold = {fold}, {kind}, 0)) AS {kind}_{label}_{fold}")
+        for kind in ("n", "texts")
         for label in _CLASSES
         for fold in range(_FOLDS)
     ]
-    return fresh_table(bigrams.repartition("word").groupBy("word", "stem", "context").agg(*counts))
+    return fresh_table(bigrams.groupBy("word", "stem", "context").agg(*counts))
 
 
 def _word_counts(bigrams: DataFrame) -> DataFrame:
@@ -149,18 +146,17 @@ def _count(label: int, left_out: int, kind: str = "n") -> Column:
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every bigram of every text, and whether the text had it before."""
+    """The bigrams of a few texts at a time, with their occurrences and numbers of texts."""
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
             rows = batch[part]
             bigrams = Bigrams.of(rows["text"])
             row = np.repeat(np.arange(len(rows)), np.diff(bigrams.offsets))
             columns = {"word": bigrams.words, "stem": bigrams.stems, "context": bigrams.contexts}
-            yield pa.record_batch(
-                columns
-                | {name: rows[name].take(row) for name in ("fold", "label")}
-                | {"is_repeat": pd.DataFrame(columns | {"row": row}).duplicated().to_numpy()}
-            )
+            columns |= {name: rows[name].take(row) for name in ("fold", "label")}
+            mentions = pa.table(columns | {"row": row}).group_by([*columns], use_threads=False)
+            counts = mentions.aggregate([("row", "count"), ("row", "count_distinct")])
+            yield from counts.rename_columns([*columns, "n", "texts"]).to_batches()
 
 
 def _broadcast_models(
