@@ -73,26 +73,23 @@ class BlockSearch:
         self.n_shards, self.max_seeds = n_shards, MAX_SEEDS
         self._shards, self._size, self._taken = shards.select("shard", "index"), size, None
 
-    def best_seeds(self, pieces: DataFrame) -> DataFrame:
+    def best_seeds(self, windows: DataFrame, unused: DataFrame) -> DataFrame:
         """``(doc, seed, score)`` for what the seeds take; those with the least room go first.
 
-        ``pieces`` has ``(doc, doc_id, doc_tokens, length, seed)``, with a null seed if unused. No
-        seed takes an id that it holds, and of the unused rows of one id only one is on offer.
+        ``windows`` has the pieces ``(doc, doc_id, doc_tokens, length, seed)``, and ``unused`` the
+        lists ``doc`` and ``length`` of each ``shard``. No seed takes an id that it holds, and of
+        the unused rows of one id only one is on offer.
         """
-        seeds = self._next_seeds(pieces)
+        seeds = self._next_seeds(windows)
         if not len(seeds):
-            return pieces.select("doc", "seed", F.lit(0.0).alias("score")).limit(0)
-        block = pieces.sparkSession.sparkContext.broadcast(tuple(self._block(seeds)))
+            return windows.select("doc", "seed", F.lit(0.0).alias("score")).limit(0)
+        block = windows.sparkSession.sparkContext.broadcast(tuple(self._block(seeds)))
         page = max(_BLOCK_HITS // len(seeds), 1)
         n_mergers = min(-(-self.n_shards // _SHARDS_PER_MERGER), len(seeds))
         # Nearly every shard has fewer than this on a page.
         depth = math.ceil(page / self.n_shards + 3 * math.sqrt(page / self.n_shards) + 2)
 
-        shard = F.shiftright("doc", PLACE_BITS).alias("shard")
-        unused = pieces.where(F.col("seed").isNull()).select(shard, "doc", "length")
-        lists = (F.collect_list(name).alias(name) for name in ("doc", "length"))
-        unused = mail.beside_shards(unused, self.n_shards).groupBy("shard").agg(*lists)
-        shards = self._shards.join(unused.hint("shuffle_hash"), "shard")
+        shards = self._shards.join(unused.where(F.size("doc") > 0).hint("shuffle_hash"), "shard")
         rankings = mail.each_shard(shards, partial(_rank, block, depth, n_mergers))
         pages = mail.each_inbox(rankings, partial(_merge, page))
         take = partial(_take_turns, seeds["seed"].to_numpy(), seeds["room"].to_numpy())
@@ -105,10 +102,9 @@ class BlockSearch:
         self.max_seeds = min(max(2 * n_filled, self.max_seeds // 2, 1), MAX_SEEDS)
         return self._taken.drop("fills")
 
-    def _next_seeds(self, pieces: DataFrame) -> pa.Table:
-        windows = pieces.dropna(subset="seed").groupBy("seed")
+    def _next_seeds(self, windows: DataFrame) -> pa.Table:
         own_tokens = F.max(F.when(F.col("doc") == F.col("seed"), F.col("doc_tokens")))
-        seeds = windows.agg(
+        seeds = windows.groupBy("seed").agg(
             (self._size - F.sum("length")).alias("room"),
             F.collect_list("doc_id").alias("held"),
             own_tokens.alias("doc_tokens"),

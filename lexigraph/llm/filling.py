@@ -1,17 +1,22 @@
-"""Filling the windows of seed documents with their neighbours, in rounds over a table of pieces.
+"""Filling the windows of seed documents with their neighbours, in rounds over stored tables.
 
 A round draws new seeds among the unused documents, and a search says which seed wins which of the
 others. Each seed takes the best that it won until its window is full, and the rest of the document
 that overflows stays unused. Every round is stored, so a lost executor costs a part of one round.
+
+The unused pieces lie beside the index as a stock, with one list per shard. Only those that a round
+draws or wins become rows and are shuffled.
 """
 
 import itertools
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import stacked
+from lexigraph.llm import mail
 from lexigraph.llm.block_search import BlockSearch
 from lexigraph.llm.documents import hash_fraction
 from lexigraph.llm.retrieval import PLACE_BITS, RoutedSearch
@@ -23,6 +28,7 @@ from lexigraph.plans.ordering import running_total
 _OPEN_SHARE = 0.8
 _NEW_SHARE = 0.25
 
+_STOCKED = ("doc", "doc_tokens", "name", "start", "length")
 _PLACED = ("doc", "start", "length", "sequence_id", "offset", "seed_id", "round", "score")
 
 Search = BlockSearch | RoutedSearch
@@ -37,59 +43,85 @@ def fill(documents: DataFrame, search: Search, size: int, rounds: int | None) ->
     """
     rest = F.col("doc_tokens") % size
     name = F.struct("copy", "subject", "doc_id")
-    pieces = documents.where(rest > 0).select(
-        "doc",
-        "doc_tokens",
-        name.alias("name"),
-        name.alias("lead"),
-        (F.col("doc_tokens") - rest).alias("start"),
-        rest.alias("length"),
-        *(F.lit(None).cast("long").alias(column) for column in ("seed", "round", "offset")),
-        F.lit(None).cast("double").alias("score"),
+    rests = documents.where(rest > 0).withColumns(
+        {"name": name, "start": F.col("doc_tokens") - rest, "length": rest}
     )
-    placed, stored, before = [], None, None
+    stock = _per_shard(rests, search, F.collect_list(F.struct(*_STOCKED)).alias("unused"))
+    stock = mail.store_shards(stock, search.n_shards)
+    windows, placed, taken, before = _listed(stock).limit(0), [], None, None
     for number in itertools.islice(itertools.count(), rounds):
-        unused, held, n_open = _totals(pieces)
+        unused, held, n_open = _totals(stock, windows)
         if unused <= size or unused == before:
             break
         share = max(_OPEN_SHARE - (n_open * size - held) / unused, _NEW_SHARE)
         chance_per_token = min(share / size, (search.max_seeds - n_open) / unused)
-        offered = _offered(_with_new_seeds(pieces, chance_per_token, number), search, number)
-        earlier, stored, before = stored, fresh_table(_taken(offered, size)), unused
-        release(earlier)
-        placed.append(fresh_table(stored.where("is_full").withColumn("sequence_id", F.col("seed"))))
-        pieces = stored.where(~F.col("is_full"))
-    placed.append(_laid_end_to_end(pieces, size, search.n_shards << PLACE_BITS))
+        earlier, before = (taken, stock), unused
+        offered = _offered(stock, windows, search, chance_per_token, number)
+        taken = fresh_table(_taken(offered, size))
+        stock = mail.store_shards(_restocked(stock, taken, search), search.n_shards)
+        release(*earlier)
+        placed.append(fresh_table(taken.where("is_full").withColumn("sequence_id", F.col("seed"))))
+        windows = taken.dropna(subset="seed").where(~F.col("is_full")).drop("is_full")
+    left_over = windows.unionByName(_listed(stock))
+    placed.append(_laid_end_to_end(left_over, size, search.n_shards << PLACE_BITS))
     seed_id = F.when(F.col("seed").isNotNull(), F.col("lead.doc_id"))
     placed = (part.withColumn("seed_id", seed_id).select(*_PLACED) for part in placed)
     return reduce(DataFrame.union, placed).unionByName(_own_sequences(documents, size), True)
 
 
-def _totals(pieces: DataFrame) -> list[int]:
+def _per_shard(rows: DataFrame, search: Search, *aggregates: Column) -> DataFrame:
+    rows = rows.withColumn("shard", F.shiftright("doc", PLACE_BITS))
+    return mail.beside_shards(rows, search.n_shards).groupBy("shard").agg(*aggregates)
+
+
+def _listed(stock: DataFrame, only: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Pieces of the stock as rows that are in no window."""
+    return stock.select(F.inline(F.filter("unused", only) if only else "unused")).withColumns(
+        {"lead": F.col("name"), "score": F.lit(None).cast("double")}
+        | dict.fromkeys(("seed", "round", "offset"), F.lit(None).cast("long"))
+    )
+
+
+def _totals(stock: DataFrame, windows: DataFrame) -> list[int]:
     """The unused tokens, the tokens in open windows, and the number of those windows."""
-    seed, length = F.col("seed"), F.col("length")
-    tokens = (F.sum(F.when(chosen, length)) for chosen in (seed.isNull(), seed.isNotNull()))
-    return [total or 0 for total in pieces.agg(*tokens, F.count_if(seed == F.col("doc"))).first()]
-
-
-def _with_new_seeds(pieces: DataFrame, chance_per_token: float, number: int) -> DataFrame:
-    """Seeds are drawn by length, so every subject gets windows in proportion to its tokens."""
-    draw = hash_fraction("name.doc_id", "name.copy", F.lit(number))
-    drawn = F.when(draw < F.col("length") * chance_per_token, F.col("doc"))
-    return pieces.withColumn("seed", F.coalesce("seed", drawn))
-
-
-def _offered(pieces: DataFrame, search: Search, number: int) -> DataFrame:
-    """Every unused piece with the seed that won it, or as its own seed if none found it."""
-    seed = F.col("seed")
-    found = search.best_seeds(pieces.select("doc", "name.doc_id", "doc_tokens", "length", seed))
-    return pieces.join(found.toDF("doc", "winner", "winning_score"), "doc", "left").withColumns(
-        {
-            "seed": F.coalesce(seed, "winner", "doc"),
-            "score": F.coalesce("score", "winning_score"),
-            "round": F.coalesce("round", F.lit(number)),
-        }
+    zero = F.lit(0).cast("long")
+    unused = F.aggregate("unused.length", zero, lambda total, length: total + length)
+    held = windows.select(zero, "length", (F.col("seed") == F.col("doc")).cast("long"))
+    amounts = stock.select(unused, zero, zero).union(held).toDF("unused", "held", "n_open")
+    return [total or 0 for total in amounts.groupBy().sum().first()]
+
+
+def _offered(
+    stock: DataFrame, windows: DataFrame, search: Search, chance_per_token: float, number: int
+) -> DataFrame:
+    """The open windows, the new seeds, and the pieces that all of them win in one search.
+
+    Seeds are drawn by length, so every subject gets windows in proportion to its tokens.
+    """
+
+    def is_drawn(piece: Column) -> Column:
+        draw = hash_fraction(piece["name"]["doc_id"], piece["name"]["copy"], F.lit(number))
+        return draw < piece["length"] * chance_per_token
+
+    windows = windows.unionByName(_listed(stock, is_drawn).withColumn("seed", F.col("doc")))
+    others = stock.withColumn("unused", F.filter("unused", lambda piece: ~is_drawn(piece)))
+    found = search.best_seeds(
+        windows.select("doc", "name.doc_id", "doc_tokens", "length", "seed"),
+        others.select("shard", "unused.doc", "unused.length"),
     )
+    stock = stock.join(_per_shard(found, search, F.collect_list("doc").alias("won")), "shard")
+    won = _listed(stock, lambda piece: F.array_contains("won", piece["doc"]))
+    won = won.drop("seed", "score").join(found, "doc")
+    return windows.unionByName(won).fillna({"round": number})
+
+
+def _restocked(stock: DataFrame, taken: DataFrame, search: Search) -> DataFrame:
+    """The stock without the pieces that left it, and with the parts that came back unused."""
+    back = F.collect_list(F.when(F.col("seed").isNull(), F.struct(*_STOCKED))).alias("back")
+    changes = _per_shard(taken, search, F.collect_list("doc").alias("gone"), back)
+    kept = F.filter("unused", lambda piece: ~F.array_contains("gone", piece["doc"]))
+    unused = F.coalesce(F.concat(kept, "back"), "unused").alias("unused")
+    return stock.join(changes, "shard", "left").select("shard", unused)
 
 
 def _taken(offered: DataFrame, size: int) -> DataFrame:

@@ -24,6 +24,7 @@ from lexigraph.llm.arrays import offsets_of, ranges, run_heads
 from lexigraph.llm.blobs import from_blob, pack_numbers, unpack_numbers
 from lexigraph.llm.bm25 import Bm25Index
 from lexigraph.llm.grams import distinct_grams
+from lexigraph.plans.lineage import fresh_table
 
 # A document's number is that of its shard, followed by so many bits for its place there.
 PLACE_BITS = 32
@@ -41,23 +42,21 @@ class RoutedSearch:
     reach: int | None
     max_seeds = math.inf
 
-    def best_seeds(self, pieces: DataFrame) -> DataFrame:
+    def best_seeds(self, windows: DataFrame, unused: DataFrame) -> DataFrame:
         """``(doc, seed, score)``: each unused document that is found, and for whom it scores best.
 
-        ``pieces`` has ``(doc, seed)``, with a null seed if unused. A tie goes to the nearest seed
-        before the document. No seed finds a copy with its own id.
+        ``windows`` names each ``seed``, and ``unused`` has the list ``doc`` of each ``shard``. A
+        tie goes to the nearest seed before the document. No seed finds a copy with its own id.
         """
-        doc, seed = F.col("doc"), F.col("seed")
-        documents = pieces.select(doc, seed, F.shiftright(doc, PLACE_BITS).alias("shard"))
-        seeds = F.collect_list(F.when(seed == doc, doc)).alias("seeds")
-        unused = F.collect_list(F.when(seed.isNull(), doc)).alias("unused")
-        roles = mail.beside_shards(documents, self.n_shards).groupBy("shard").agg(seeds, unused)
+        seeds = windows.select("seed", F.shiftright("seed", PLACE_BITS).alias("shard"))
+        seeds = mail.beside_shards(seeds, self.n_shards).groupBy("shard")
+        roles = unused.join(seeds.agg(F.collect_set("seed").alias("seeds")), "shard", "left")
         shards = self.shards.select("shard", "index").join(roles.hint("shuffle_hash"), "shard")
         reach, n_directories = self.reach or _UNLIMITED, -(-self.n_shards // _SHARDS_PER_DIRECTORY)
         notices = mail.each_shard(shards, partial(_announce, reach, n_directories))
         requests = mail.each_inbox(notices, partial(_direct, reach))
-        schema = "doc long, seed long, score double"
-        return mail.each_shard_with_inbox(shards, requests, partial(_score, reach), schema)
+        score, schema = partial(_score, reach), "doc long, seed long, score double"
+        return fresh_table(mail.each_shard_with_inbox(shards, requests, score, schema))
 
 
 class _Shard:
@@ -67,8 +66,8 @@ class _Shard:
         self.doc_ids, self.term_ids, *arrays = from_blob(stored["index"])
         self.index, self.first_doc = Bm25Index(*arrays), stored["shard"] << PLACE_BITS
         is_seed, self.is_unused = flags = np.zeros((2, len(self.doc_ids)), bool)
-        for marks, name in zip(flags, ("seeds", "unused"), strict=True):
-            marks[np.array(stored[name], np.int64) - self.first_doc] = True
+        for marks, name in zip(flags, ("seeds", "doc"), strict=True):
+            marks[np.array(stored[name] or [], np.int64) - self.first_doc] = True
         holders, queries = self.index.holders, self.index.queries
         self.postings = np.flatnonzero(flags.any(axis=0)[holders])
         self.bounds = self.postings.searchsorted(offsets_of(self.index.n_holding))
