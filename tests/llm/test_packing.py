@@ -226,7 +226,7 @@ def test_short_pages_never_hide_a_better_unused_document(spark, monkeypatch):
     rng = random.Random(6)
     docs = documents(spark, [(n, prose(rng, rng.randrange(5, 30), 150)) for n in range(100)])
     monkeypatch.setattr(block_search, "MAX_SEEDS", 1)
-    monkeypatch.setattr(filling, "hash_fraction", lambda *_: F.expr("int(name.doc_id <> 7)"))
+    monkeypatch.setattr(filling, "hash_fraction", lambda doc_id, *_: (doc_id != 7).cast("int"))
 
     def window():
         pieces = pack(docs, None, 1_500, shard_bytes=8_000).where("seed_id = 7").orderBy("offset")
