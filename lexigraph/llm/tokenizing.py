@@ -5,6 +5,7 @@ Latin letters and any closing punctuation, is respelled by a table and goes stra
 """
 
 import itertools
+import json
 import os
 import re
 import string
@@ -40,9 +41,16 @@ def read_tokenizer(path: str | None = None) -> str:
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = file.read_text("utf-8")
-    text = " Two  words,\nthen\tmore. "
-    whole = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    if whole != encode_words(definition, pa.array(text.split()))[0].tolist():
+    # The steps before the model decide that, so the calling process need not load the vocabulary.
+    no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+    steps = Tokenizer.from_str(json.dumps(json.loads(definition) | no_model))
+
+    def parts(text: str) -> list[str]:
+        text = text if steps.normalizer is None else steps.normalizer.normalize_str(text)
+        return [part for part, _ in steps.pre_tokenizer.pre_tokenize_str(text)]
+
+    probe = " Two  words,\nthen\tmore. "
+    if steps.pre_tokenizer is None or parts(probe) != sum(map(parts, probe.split()), []):
         raise ValueError("the tokenizer keeps white space, so it cannot be applied word by word")
     return definition
 

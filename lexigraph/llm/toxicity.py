@@ -73,6 +73,8 @@ def fit_toxicity(
         line = 0.0, np.inf if 1 in counted else -np.inf
     model = ToxicityModel(_broadcast_models(bigrams, words, smoothing), *line)
     release(labelled, bigrams, words)
+    # Arrow would keep the memory of the collected counts for the rest of the calling process.
+    pa.default_memory_pool().release_unused()
     return model
 
 
