@@ -2,19 +2,36 @@
 
 Links count once and in both directions. Pages move to the neighbouring community that raises
 modularity most; then each community becomes one node and the moves start again.
+
+The edges of a level stay in blocks. A sweep sends a node's group and that group's volume once to
+each block that has a neighbour of it.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.numbers import comparable
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.pagerank import graph_ranks
-from lexigraph.operators.links.passes import held_links, reverse, with_own_edges
+from lexigraph.operators.links.passes import reverse
+from lexigraph.plans.blocks import (
+    Arrays,
+    Block,
+    Blocks,
+    Mail,
+    Marker,
+    by_home,
+    cut_into_letters,
+    held_blocks,
+    narrow,
+    tallied,
+)
 from lexigraph.plans.lineage import checkpoint, fresh_table, release
-from lexigraph.plans.skew import join_for, lookup_join
+from lexigraph.plans.skew import lookup_join
 
 # If all nodes moved at once, neighbours would keep swapping places.
 MOVING_PERCENT = 70
@@ -54,17 +71,18 @@ def communities(adjacency: DataFrame, resolution: float = 1.0) -> DataFrame:
 
 def _louvain(links: DataFrame, resolution: float) -> DataFrame:
     """``(id, group)`` for both ends of all ``(src, dst, weight)`` links."""
-    edges = links.union(reverse(links))
-    penalty = resolution / max(2 * links.count(), 1)
-    levels = []
+    edges, volume = links.union(reverse(links)), 2 * links.count()
+    levels, n_edges = [], volume
     while True:
-        groups, sweeps = _move_nodes(edges, penalty)
-        levels.append(groups)
-        if sweeps == 1:
+        with held_blocks(edges, n_edges) as blocks:
             release(edges)
-            return reduce(_regroup, reversed(levels))
-        finer, edges = edges, _between(edges, groups)
-        release(finer)
+            state, sweeps = _move_nodes(blocks, resolution, max(volume, 1))
+            levels.append(checkpoint(blocks.rows(state, _members, "id long, group long")))
+            if sweeps == 1:
+                break
+            edges = _between(blocks, state)
+        n_edges = edges.count()
+    return reduce(_regroup, reversed(levels))
 
 
 def _regroup(above: DataFrame, groups: DataFrame) -> DataFrame:
@@ -73,60 +91,94 @@ def _regroup(above: DataFrame, groups: DataFrame) -> DataFrame:
     return checkpoint(merged.select("id", F.col("merged").alias("group")))
 
 
-def _between(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def _between(blocks: Blocks, state: DataFrame) -> DataFrame:
     """The edges between groups. Those inside a group become one edge to itself."""
-    join = join_for(groups)
-    for end in ("src", "dst"):
-        edges = join(edges, groups.toDF(end, "group"), [end])
-        edges = edges.withColumn(end, F.col("group")).drop("group")
+    told = blocks.step(state, lambda block, mail: Mail(block.to_linkers(*mail.kept), mail.kept))
+    edges = blocks.rows(told, _group_edges, "src long, dst long, weight long")
     return fresh_table(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(edges: DataFrame, penalty: float) -> tuple[DataFrame, int]:
-    """``(id, group)`` at the end of one level, and how many sweeps that took."""
-    degree, weight = F.col("degree"), F.sum("weight").alias("weight")
-    degrees = checkpoint(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
-    # There are never more groups than nodes, so one measurement covers every sweep.
-    join = join_for(degrees)
-    state = degrees.selectExpr("dst AS id", "degree", "dst AS group", "0 AS sweep")
-    routes = join(with_own_edges(edges.where("src <> dst"), state), degrees, ["dst"])
-    is_own, volume = F.bool_or("own").alias("own"), F.sum(degree).alias("volume")
-    choice = _choice(penalty)
-    open_gain = 2 * F.sum("gain") / F.sum(degree)
-    with held_links(routes) as links:
-        for sweeps in range(1, SWEEP_LIMIT + 1):
-            offers = links.send(state.drop("degree")).groupBy("dst", "degree", "sweep", "group")
-            volumes = state.groupBy("group").agg(volume)
-            options = join(offers.agg(weight, is_own), volumes, ["group"])
-            earlier = state
-            state = fresh_table(options.groupBy(F.col("dst").alias("id"), degree).agg(*choice))
-            release(earlier)
-            if (state.agg(open_gain).first()[0] or 0) < MIN_GAIN:
-                groups = checkpoint(state.select("id", "group"))
-                release(state)
-                return groups, sweeps
+def _move_nodes(blocks: Blocks, resolution: float, volume: int) -> tuple[DataFrame, int]:
+    """Mail that keeps every node's group at the end of one level, and how many sweeps that took."""
+    offers = blocks.step(None, lambda block, _: _offer(block, block.ids, _degrees(block)))
+    for sweep in range(SWEEP_LIMIT):
+        move = partial(_move, resolution / volume)
+        state = checkpoint(blocks.step(offers, move, marks=_may_move(sweep)))
+        if 2 * blocks.totals(state)[0] / volume < MIN_GAIN:
+            return state, sweep + 1
+        offers = blocks.step(blocks.step(state, _add_volumes), _offer_groups)
     raise RuntimeError(f"the communities did not settle in {SWEEP_LIMIT} sweeps")
 
 
-def _choice(penalty: float) -> list[Column]:
-    """A node's next state, from its link ``weight`` to each group and that group's ``volume``."""
-    own, degree, sweep = F.col("own"), F.col("degree"), F.max("sweep")
-    others = F.col("volume") - F.when(own, degree).otherwise(0)
-    gain = F.coalesce("weight", F.lit(0)) - penalty * degree * others
+def _may_move(sweep: int) -> Marker:
+    return lambda node: F.pmod(F.xxhash64(node, F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
+
+
+def _degrees(block: Block) -> np.ndarray:
+    return block.sum_by_sender(block.weights)
+
+
+def _offer(block: Block, groups: np.ndarray, volumes: np.ndarray) -> Mail:
+    state = groups, narrow(volumes)
+    return Mail(block.to_linkers(*state), state)
+
+
+def _move(penalty: float, block: Block, offers: Mail) -> Mail:
+    """Move the marked nodes, and tell the home of each group what this block adds to its volume."""
+    degrees = _degrees(block)
+    best, gains = _best_groups(penalty, block, degrees, offers)
+    groups = np.where(block.marks, best, offers.kept[0])
+    names, places, bounds = by_home(groups, block.n_blocks)
+    parts = np.zeros(len(names), np.int64)
+    np.add.at(parts, places, degrees)
+    return Mail(cut_into_letters(bounds, names, narrow(parts)), [groups], [gains.sum()])
+
+
+def _best_groups(penalty: float, block: Block, degrees: np.ndarray, offers: Mail) -> Arrays:
+    """Each node's best group, by its links to a group and that group's volume, and the gain."""
+    nodes, (groups, volumes) = np.arange(len(block.ids)), offers.kept
+    codes, names = pd.factorize(np.concatenate([groups, offers.gathered(0)]))
+    volume_of = np.empty(len(names), np.int64)
+    volume_of[codes] = np.concatenate([volumes, offers.gathered(1)])
+    # A node's own group is always an option, in which its edge to itself does not count.
+    node, code, weight = tallied(
+        np.concatenate([nodes, block.on_links(nodes)]),
+        np.concatenate([codes[nodes], codes[len(nodes) :][block.targets]]),
+        np.concatenate([-block.loops, block.weights]),
+    )
+    own, degree, group, volume = code == codes[node], degrees[node], names[code], volume_of[code]
+    gain = weight - penalty * degree * (volume - own * degree)
     # A tie goes to the node's own group, or else to the highest id, whatever the order of rows.
-    tie_break = F.when(own, 1.0).otherwise(F.col("group") / 2.0**63) * _TIE_MARGIN
+    merit = gain + np.where(own, 1.0, group / 2.0**63) * _TIE_MARGIN
     # Of two lone nodes only the smaller may join the other, so that they cannot swap.
-    upward = own | (F.struct("volume", "group") > F.struct(degree, "dst"))
-    merit = gain + tie_break
-
-    def of_best(value: Column) -> Column:
-        if_alone = F.max_by(value, F.when(upward, merit))
-        return F.when(F.bool_or(others == 0), if_alone).otherwise(F.max_by(value, merit))
-
-    group = F.col("group")
-    may_move = F.pmod(F.xxhash64("dst", sweep), F.lit(100)) < MOVING_PERCENT
-    return [
-        F.when(may_move, of_best(group)).otherwise(F.max(F.when(own, group))).alias("group"),
-        (of_best(gain) - F.max(F.when(own, gain))).alias("gain"),
-        (sweep + 1).alias("sweep"),
-    ]
+    upward = own | (volume > degree) | ((volume == degree) & (group > block.ids[node]))
+    merit[(volumes == degrees)[node] & ~upward] = -np.inf
+    best = np.flatnonzero(merit == np.maximum.reduceat(merit, node.searchsorted(nodes))[node])
+    best = best[node[best].searchsorted(nodes)]
+    return group[best], gain[best] - gain[own]
+
+
+def _add_volumes(block: Block, mail: Mail) -> Mail:
+    """Answer every block with the whole volumes of the groups that it named."""
+    volumes = np.zeros(len(block.ids), np.uint64)
+    places = {sender: block.ids.searchsorted(names) for sender, (names, _) in mail.letters.items()}
+    for sender, (_, parts) in mail.letters.items():
+        volumes[places[sender]] += parts
+    return Mail({sender: [narrow(volumes[own])] for sender, own in places.items()}, mail.kept)
+
+
+def _offer_groups(block: Block, answers: Mail) -> Mail:
+    (groups,) = answers.kept
+    _, places, _ = by_home(groups, block.n_blocks)
+    return _offer(block, groups, answers.gathered()[places])
+
+
+def _members(block: Block, state: Mail) -> Arrays:
+    return block.ids, *state.kept
+
+
+def _group_edges(block: Block, told: Mail) -> Arrays:
+    codes, names = pd.factorize(np.concatenate([*told.kept, told.gathered()]))
+    own, others = np.split(codes, [len(block.ids)])
+    src, dst, weights = tallied(block.on_links(own), others[block.targets], block.weights)
+    return names[src], names[dst], weights
