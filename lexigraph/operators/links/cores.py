@@ -1,31 +1,31 @@
 """The k-cores of a link graph: nested sets of pages with at least k neighbours among themselves.
 
 Every page starts at its number of neighbours, and again and again takes the h-index of their
-values. The values only fall, and end at the core numbers (Montresor et al., 2013). A page receives
-a histogram, so a hub gets one entry per distinct value and not one per neighbour.
+values. The values only fall, and end at the core numbers (Montresor et al., 2013). The ties stay in
+blocks, and a pass sends a page's value, a small number, once to each block that has a neighbour.
 """
 
 import itertools
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.functions.arrays import stacked
 from lexigraph.operators.links.components import component_leaders
 from lexigraph.operators.links.graph import graph_of_adjacency
-from lexigraph.operators.links.passes import (
-    STEPS_PER_CHECKPOINT,
-    LinkTable,
-    held_links,
-    iterate,
-    reverse,
-    with_own_edges,
-)
+from lexigraph.operators.links.passes import STEPS_PER_CHECKPOINT, iterate
+from lexigraph.plans.blocks import Arrays, Block, Blocks, Mail, held_blocks, looked_up, narrow
 from lexigraph.plans.lineage import checkpoint, fresh_table, release
-from lexigraph.plans.skew import join_for, lookup_join
+from lexigraph.plans.skew import lookup_join
 
-# Most graphs settle within so many phases. One that does not has long chains.
+# Most graphs settle within so many phases. In one that does not, long chains are looked for after
+# every so many, which costs about as much as those phases.
 _PLAIN_PHASES = 4
 
+_STATE = "id long, core long, before long, support long"
+
 
 def cores(adjacency: DataFrame) -> DataFrame:
     """``(page, core, n_core_neighbours)`` for every page.
@@ -36,65 +36,83 @@ def cores(adjacency: DataFrame) -> DataFrame:
     """
     graph = graph_of_adjacency(adjacency)
     links = graph.edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    ties = checkpoint(links.union(reverse(links)).distinct())
-    state = fresh_table(ties.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core")))
-    with held_links(with_own_edges(ties, state)) as held:
+    both_ways = stacked(("src", "dst"), ("dst", "src")).alias("src", "dst")
+    with held_blocks(links.distinct().select(both_ways, F.lit(1)), 2 * graph.n_edges) as ties:
+        told = ties.step(None, lambda block, _: _tell(block, block.n_links))
         for phase in itertools.count(1):
-            lowered = iterate(lambda values: _lowered(held, values), state, STEPS_PER_CHECKPOINT)
-            earlier, state = state, fresh_table(lowered)
-            release(earlier)
-            if state.where(F.col("core") < F.col("before")).isEmpty():
+            told = checkpoint(iterate(partial(_lowered, ties), told, STEPS_PER_CHECKPOINT))
+            if ties.totals(told) == [0]:
                 break
-            if phase >= _PLAIN_PHASES:
-                earlier, state = state, fresh_table(_with_fallen_chains(state, ties))
-                release(earlier)
+            if phase % _PLAIN_PHASES == 0:
+                told = _with_fallen_chains(ties, told)
+        state = checkpoint(ties.rows(told, _h_indices, _STATE))
     named = graph.named(state).select("page", "core", F.col("support").alias("n_core_neighbours"))
     return named.fillna(0)
 
 
-def _lowered(ties: LinkTable, values: DataFrame) -> DataFrame:
-    """One pass. ``support`` counts the neighbours that were at least at the value ``before``."""
-
-    def with_level(total: Column, level: Column) -> Column:
-        n_above = total["n"] + level["n"]
-        index = F.greatest(total["core"], F.least(level["core"], n_above))
-        return F.struct(index.alias("core"), n_above.alias("n"))
-
-    def with_supporters(total: Column, level: Column) -> Column:
-        return total + F.when(level["core"] >= F.col("before"), level["n"]).otherwise(0)
-
-    own, nothing = F.col("own"), F.lit(0).cast("long")
-    start = F.struct(nothing.alias("core"), nothing.alias("n"))
-    return (
-        ties.send(values.select("id", "core"))
-        .groupBy(F.col("dst").alias("id"), "core")
-        .agg(F.count_if(~own).alias("n"), F.max(own).alias("own"))
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("core", "n")), asc=False).alias("levels"),
-            F.max(F.when(own, F.col("core"))).alias("before"),
-        )
-        .select(
-            "id",
-            F.aggregate("levels", start, with_level)["core"].alias("core"),
-            "before",
-            F.aggregate("levels", nothing, with_supporters).alias("support"),
-        )
-    )
-
-
-def _with_fallen_chains(state: DataFrame, ties: DataFrame) -> DataFrame:
-    """``(id, core)`` after every fall has run to the end of its chain.
+def _lowered(ties: Blocks, told: DataFrame) -> DataFrame:
+    """One pass. Its figure is the number of pages that fell."""
+
+    def lower(block: Block, mail: Mail) -> Mail:
+        _, core, before, _ = _h_indices(block, mail)
+        return _tell(block, core)._replace(figures=[np.count_nonzero(core < before)])
+
+    return ties.step(told, lower)
+
+
+def _tell(block: Block, values: np.ndarray) -> Mail:
+    values = narrow(values)
+    return Mail(block.to_linkers(values), [values])
+
+
+def _h_indices(block: Block, told: Mail) -> Arrays:
+    """``(id, core, before, support)``; the last counts the neighbours at ``before`` or above."""
+    (before,), seen = told.kept, told.gathered().take(block.targets)
+    support = block.sum_by_sender(seen >= block.on_links(before))
+    falls = support < before
+    seen, n_seen = seen[block.on_links(falls)].astype(np.int64), block.n_links[falls]
+    page = np.repeat(np.arange(len(n_seen)), n_seen)
+    apart = page * (seen.max(initial=0) + 1)
+    descending = apart - np.sort(apart - seen)
+    n_above = np.arange(len(seen)) - (np.cumsum(n_seen) - n_seen)[page]
+    core = before.copy()
+    core[falls] = np.bincount(page[descending > n_above], minlength=len(n_seen))
+    return block.ids, core, before, support
+
+
+def _with_fallen_chains(ties: Blocks, told: DataFrame) -> DataFrame:
+    """The values after every fall has run to the end of its chain.
 
     A page with no supporter to spare falls as soon as one does. So connected such pages of one
     value fall together, which passes would find out one link at a time.
     """
-    frail = checkpoint(state.where(F.col("support") <= F.col("before")).select("id", "before"))
-    join = join_for(frail)
-    ties = join(ties, frail.toDF("src", "before"), ["src"])
-    ties = join(ties, frail.toDF("dst", "before"), ["dst", "before"]).select("src", "dst")
-    chains = checkpoint(component_leaders(frail.select("id"), checkpoint(ties)))
-    struck = chains.join(state.where(F.col("core") < F.col("before")), "id").select("leader")
-    falling = lookup_join(chains, checkpoint(struck.distinct()), ["leader"])
-    ceiling = F.when(F.col("leader").isNotNull(), F.col("before") - 1)
-    return state.join(falling, "id", "left").select("id", F.least("core", ceiling).alias("core"))
+    fallen = fresh_table(ties.rows(told, _h_indices, _STATE).where("core < before"))
+    frail = ties.rows(ties.step(told, _tell_frail), _frail_ties, "src long, dst long, before long")
+    frail = fresh_table(lookup_join(frail, fallen.select("before").distinct(), ["before"]))
+    pages = frail.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    chains = checkpoint(component_leaders(checkpoint(pages), frail.select("src", "dst")))
+    struck = checkpoint(chains.join(fallen, "id").select("leader", "before").distinct())
+    falling = lookup_join(chains, struck, ["leader"])
+    ceilings = fresh_table(falling.select("id", (F.col("before") - 1).alias("ceiling")))
+    told = checkpoint(ties.step(ties.with_values(told, ceilings), _tell_capped))
+    release(fallen, frail, ceilings)
+    return told
+
+
+def _tell_frail(block: Block, told: Mail) -> Mail:
+    """The values and ids of the pages with no supporter to spare, and zeros for the others."""
+    ids, _, before, support = _h_indices(block, told)
+    is_frail = support <= before
+    return Mail(block.to_linkers(before * is_frail, ids * is_frail), [before * is_frail])
+
+
+def _frail_ties(block: Block, told: Mail) -> Arrays:
+    src, before = block.on_links(block.ids), block.on_links(*told.kept)
+    other, dst = (told.gathered(column).take(block.targets) for column in range(2))
+    joins = (before > 0) & (before == other) & (src < dst)
+    return src[joins], dst[joins], before[joins]
+
+
+def _tell_capped(block: Block, told: Mail) -> Mail:
+    ids, core, _, _ = _h_indices(block, told)
+    return _tell(block, np.minimum(core, looked_up(ids, *told.given, otherwise=core)))

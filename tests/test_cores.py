@@ -1,6 +1,7 @@
 """Core numbers from h-indices equal those from peeling the graph page by page."""
 
 from lexigraph.operators.links import cores
+from lexigraph.plans import blocks
 from tests import brute_force
 from tests.calls import recorded
 from tests.frames import adjacency, by_key
@@ -28,5 +29,12 @@ def test_a_long_chain_falls_at_once_and_a_ring_stands(spark, monkeypatch):
     assert len(passes) <= 20
 
 
+def test_a_pass_moves_letters_and_not_a_row_per_page(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_LINKS", 500)
+    passes = recorded(monkeypatch, cores, "_lowered")
+    assert_equals_peeling(spark, brute_force.random_lines(seed=7, n_pages=200, most_links=6))
+    assert 2 < passes[0].count() < 50
+
+
 def test_no_pages(spark):
     assert_equals_peeling(spark, [])
