@@ -84,6 +84,14 @@ def test_a_hub_in_the_core_needs_one_search_of_the_whole_graph(spark, monkeypatc
     assert [labels.count() for labels in searches] == [13, 2]
 
 
+def test_islands_are_sought_only_beyond_the_reach_of_the_core(spark, monkeypatch):
+    islands = recorded(monkeypatch, bow_ties, "component_leaders")
+    lines = ["a\tb\tc", "b\ta\tc", "c\ta\tout", "in\ta\ttendril", "feeder\tout", "far\taway"]
+    expected = brute_force.bow_tie(brute_force.kept_lists(lines))
+    assert by_key(bow_tie(adjacency(spark, lines))) == expected
+    assert [leaders.count() for leaders in islands] == [5]
+
+
 def test_reviews_that_disagree(spark):
     verdicts = [("a", False), ("a", None), ("b", True), ("b", False), ("c", None), (None, False)]
     rows = [(i, *verdict) for i, verdict in enumerate(verdicts)]
