@@ -1,5 +1,7 @@
 """Operators that bring the words of pages together with their links and ranks."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lexigraph.operators.words.tokens import (
     word_sequences,
 )
 from lexigraph.plans import skew
+from lexigraph.plans.layout import partitions_for
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group
 from lexigraph.plans.skew import join_for, lookup_join, salted_join
@@ -21,6 +24,11 @@ from lexigraph.plans.skew import join_for, lookup_join, salted_join
 # A page's distinct words are joined in pieces of about this many, which spreads a huge page.
 PIECE_WORDS = 1_000
 
+# A task counts the words of about this much text. A page with more is counted by several.
+COUNTED_BYTES = 8 * 1024 * 1024
+
+_WORD_BYTES = 8
+
 
 def rank_weighted_common_words(
     left: DataFrame, right: DataFrame, stopwords: DataFrame | None, ranks: DataFrame
@@ -36,9 +44,24 @@ def rank_weighted_common_words(
 
 
 def page_word_counts(corpus: DataFrame, stopwords: DataFrame | None) -> DataFrame:
-    """``(page, word, n)``, stored: how often each page uses each word that is not a stop word."""
-    tokens = tokenize(corpus.dropna(subset="page"))
-    counts = tokens.groupBy("page", "word").agg(F.count("*").alias("n"))
+    """``(page, word, n)``, stored: how often each page uses each word that is not a stop word.
+
+    Lines are far smaller than their words with a page name each. So the lines of a page are brought
+    together and counted there, and only those of huge pages are counted before they move.
+    """
+    lines = corpus.select("page", "text").dropna()
+    size = F.sum(F.octet_length("text") + _WORD_BYTES).alias("size")
+    sizes = checkpoint(lines.groupBy(F.hash("page").alias("key")).agg(size))
+    all_bytes, largest = (n or 0 for n in sizes.agg(F.sum("size"), F.max("size")).first())
+    n_tasks = partitions_for(corpus.sparkSession, all_bytes // _WORD_BYTES)
+    n_tasks = max(n_tasks, math.ceil(all_bytes / COUNTED_BYTES))
+    if largest <= COUNTED_BYTES:
+        counts = _counted(lines.repartition(n_tasks, "page"))
+    else:
+        huge = sizes.where(F.col("size") > COUNTED_BYTES).select("key")
+        join, lines = join_for(huge), lines.withColumn("key", F.hash("page"))
+        counts = _counted(join(lines, huge, ["key"], "left_anti").repartition(n_tasks, "page"))
+        counts = counts.union(_counted(join(lines, huge, ["key"], "left_semi")))
     return checkpoint(remove_stopwords(counts, stopwords))
 
 
@@ -47,31 +70,48 @@ def link_word_overlap(
 ) -> DataFrame:
     """``(src, dst, words_shared, tokens_shared)`` for each link between two pages with words.
 
-    The words of the smaller page are looked up in those of the larger, so a link costs one lookup
-    per distinct word of its smaller page, however huge the other is.
+    The words of the smaller page travel to the larger in one row, where the two are intersected.
+    If the larger has more than one piece, they are looked up in it one by one instead, so a link
+    costs one lookup per distinct word of its smaller page, however huge the other is.
     """
     counts = page_word_counts(corpus, stopwords)
     sizes = checkpoint(counts.groupBy("page").count())
-    join_sizes, join_words = join_for(sizes), join_for(counts)
+    long_pages = sizes.where(F.col("count") > PIECE_WORDS)
+    bags = checkpoint(_bags(counts, long_pages))
+    join_sizes, join_bags = join_for(sizes), join_for(bags)
     links = distinct_links(adjacency).where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
         links = join_sizes(links, sizes.toDF(end, f"{end}_words"), [end])
-    last_piece = _n_pieces(F.least("src_words", "dst_words")) - 1
+    each_piece = F.explode(F.sequence(F.lit(0), _n_pieces(F.least("src_words", "dst_words")) - 1))
+    to_long = F.greatest("src_words", "dst_words") > PIECE_WORDS
     pieces = checkpoint(
         links.withColumn("forward", F.col("src_words") <= F.col("dst_words"))
-        .select(*_oriented("src", "dst"), "forward", F.explode(F.sequence(F.lit(0), last_piece)))
-        .toDF("page", "larger", "forward", "piece")
+        .select(*_oriented("src", "dst"), "forward", to_long, each_piece)
+        .toDF("page", "larger", "forward", "to_long", "piece")
+    )
+    short, long = (pieces.where(F.col("to_long") == side).drop("to_long") for side in (False, True))
+    visits, lookups = (
+        join_bags(some, bags.drop("is_long"), ["page", "piece"]).drop("piece")
+        for some in (short, long)
     )
-    own_words = join_sizes(counts, sizes, ["page"], sizes=sizes).select(
-        "page", F.pmod(F.xxhash64("word"), _n_pieces(F.col("count"))).alias("piece"), "word", "n"
+    hosts = bags.where(~F.col("is_long")).select("page", "words", "repeats")
+    met = join_bags(
+        visits,
+        hosts.toDF("larger", "host_words", "host_repeats"),
+        ["larger"],
+        sizes=short.groupBy("larger").count(),
+    )
+    wanted = lookups.select("page", "larger", "forward", _each_word()).fillna({"n": 1})
+    offered = bags.where("is_long").select("page", _each_word()).fillna({"n": 1})
+    offered = offered.toDF("larger", "word", "there")
+    found = join_for(offered)(
+        wanted, offered, ["larger", "word"], "left", sizes=_hub_lookups(long, wanted)
     )
-    wanted = join_words(pieces, own_words, ["page", "piece"]).drop("piece")
-    offered = counts.toDF("larger", "word", "there")
     return (
-        join_words(wanted, offered, ["larger", "word"], "left", sizes=_hub_lookups(pieces, wanted))
-        .groupBy(*_oriented("page", "larger"))
+        found.groupBy(*_oriented("page", "larger"))
         .agg(F.count("there"), F.sum(F.least("n", F.coalesce("there", F.lit(0)))))
         .toDF("src", "dst", "words_shared", "tokens_shared")
+        .union(_intersected(met))
     )
 
 
@@ -110,6 +150,53 @@ def ranked_search(
     return found.select("search_id", "position", "page", "rank")
 
 
+def _counted(lines: DataFrame) -> DataFrame:
+    return tokenize(lines).groupBy("page", "word").agg(F.count("*").alias("n"))
+
+
+def _bags(counts: DataFrame, long_pages: DataFrame) -> DataFrame:
+    """``(page, piece, is_long, words, repeats)``: a piece's distinct words, joined by spaces.
+
+    The words that stand on the page more than once come first, and ``repeats`` has their counts.
+    """
+    n, size = F.col("n"), F.col("count")
+    piece = F.coalesce(F.pmod(F.xxhash64("word"), _n_pieces(size)), F.lit(0))
+    words = F.array_join(F.concat("repeated.word", "single"), " ").alias("words")
+    return (
+        join_for(long_pages)(counts, long_pages, ["page"], "left", sizes=long_pages)
+        .groupBy("page", piece.alias("piece"), size.isNotNull().alias("is_long"))
+        .agg(
+            F.collect_list(F.when(n > 1, F.struct("word", "n"))).alias("repeated"),
+            F.collect_list(F.when(n == 1, F.col("word"))).alias("single"),
+        )
+        .select("page", "piece", "is_long", words, F.col("repeated.n").alias("repeats"))
+    )
+
+
+def _each_word() -> Column:
+    """A row ``(word, n)`` for every word of a bag, with null for a count of 1."""
+    return F.inline(F.arrays_zip(F.split("words", " "), "repeats")).alias("word", "n")
+
+
+def _intersected(met: DataFrame) -> DataFrame:
+    """The ends of each link and what they share, from rows that hold the bags of both."""
+
+    def repeated(words: str, repeats: str) -> Column:
+        return F.map_from_arrays(F.slice(words, 1, F.size(repeats)), repeats)
+
+    further = F.map_zip_with(
+        repeated("words", "repeats"),
+        repeated("host_words", "host_repeats"),
+        lambda _, one, other: F.least(F.coalesce(one, F.lit(1)), F.coalesce(other, F.lit(1))) - 1,
+    )
+    tokens = F.aggregate(F.map_values(further), F.col("shared"), lambda total, n: total + n)
+    return (
+        met.withColumns({name: F.split(name, " ") for name in ("words", "host_words")})
+        .withColumn("shared", F.size(F.array_intersect("host_words", "words")).cast("long"))
+        .select(*_oriented("page", "larger"), "shared", tokens)
+    )
+
+
 def _oriented(first: str, second: str) -> list[Column]:
     """The two columns, swapped unless the link runs ``forward``, from its smaller page."""
     ends = F.col(first), F.col(second)

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lexigraph.operators import pages
 from lexigraph.operators.pages import link_word_overlap
 from tests import brute_force
+from tests.calls import recorded
 from tests.frames import adjacency, frame, rows_of, strings
 
 
@@ -34,3 +36,13 @@ def test_link_overlap_for_pages_of_every_size(spark, request, large):
     assert sorted(rows_of(overlap)) == sorted(
         (*link, len(bag), bag.total()) for link, bag in shared.items()
     )
+
+
+def test_short_pages_meet_in_one_row_per_link(spark, monkeypatch):
+    monkeypatch.setattr(pages, "COUNTED_BYTES", 25)
+    met = recorded(monkeypatch, pages, "_intersected")
+    rows = [("a", "x x x y z"), ("b", "x x y y"), ("b", "w w v"), ("c", "u")]
+    corpus = frame(spark, rows, "page string, text string")
+    overlap = link_word_overlap(corpus, None, adjacency(spark, ["a\tb\tc", "b\ta"]))
+    expected = [("a", "b", 2, 3), ("a", "c", 0, 0), ("b", "a", 2, 3)]
+    assert sorted(rows_of(overlap)) == sorted(rows_of(met[0])) == expected
