@@ -1,11 +1,12 @@
 """PageRank with another start, another end, several damping factors or a view of its progress."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.operators.links.block_flow import block_flow
 from lexigraph.operators.links.flow import (
     DAMPING,
     INITIAL_RANK,
@@ -22,6 +23,9 @@ from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.passes import STEPS_PER_CHECKPOINT, held_links, iterate
 from lexigraph.plans.lineage import checkpoint
 
+# The gains of a converging run are rounded to this share of its tolerance.
+_ROUNDING = 1e-8
+
 
 def damping_sweep(
     adjacency: DataFrame, percents: Sequence[int] = (50, 85, 95), iterations: int = ITERATIONS
@@ -91,13 +95,16 @@ def converged_ranks(
     graph = graph_of_adjacency(adjacency)
     rule = RankRule.uniform(graph.n_lines, damping)
     gain = F.max(damping * (F.col("rank") - F.col("before")) / rule.apply(F.col("first")))
-    with held_links(graph.edges, graph.sending) as links:
-        step = next_credit(links, {"rank": rule})
-        nothing = graph.nodes.select("id", F.lit(0.0).alias("rank"))
-        credit = first = checkpoint(iterate(step, nothing, STEPS_PER_CHECKPOINT - 1))
-        for _ in range(max_iterations // STEPS_PER_CHECKPOINT - 1):
-            before, credit = credit, checkpoint(iterate(step, credit, STEPS_PER_CHECKPOINT))
-            history = _side_by_side({"rank": credit, "before": before, "first": first})
+    with block_flow(graph, graph.n_lines, damping) as flow:
+        mail = checkpoint(iterate(flow.next_pass, None, STEPS_PER_CHECKPOINT - 1))
+        credit = first = checkpoint(flow.credit(mail))
+        pass_on = partial(flow.pass_gains_on, max(tolerance, _ROUNDING**2) * _ROUNDING)
+        for done in range(max_iterations // STEPS_PER_CHECKPOINT - 1):
+            mail = pass_on(mail) if done else flow.next_pass(mail)
+            mail = checkpoint(iterate(pass_on, mail, STEPS_PER_CHECKPOINT - 1))
+            history = _side_by_side({"before": credit, "more": flow.credit(mail), "first": first})
+            history = checkpoint(history.withColumn("rank", F.col("before") + F.col("more")))
+            credit = history.select("id", "rank")
             if (history.agg(gain).first()[0] or 0.0) <= tolerance:
                 ranks = ranks_from_credit(graph.nodes, credit, {"rank": rule})
                 return checkpoint(ranks.select("page", "rank"))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from lexigraph import init_ranks, node_count, page_ranks, pagerank, pagerank_step
 from lexigraph.operators.links import graph, passes, personalised, rank_variants
+from lexigraph.plans import blocks
 from tests import brute_force
+from tests.calls import recorded
 from tests.frames import adjacency, by_key, frame, rows_of
 
 # The lines of a graph, and each page's rank after one and after ten iterations.
@@ -126,6 +128,17 @@ def test_converged_ranks_solve_the_linear_system(spark):
     assert by_key(result) == pytest.approx(exact.to_dict(), rel=1e-4)
 
 
+def test_converging_passes_move_letters_and_not_a_row_per_page(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_LINKS", 100)
+    passed = recorded(monkeypatch, rank_variants, "iterate")
+    lines = [f"ring-{i}\tring-{(i + 1) % 90}\tleaf" for i in range(90)]
+    in_ring = 0.15 / 90 / (1 - 0.85 / 2)
+    exact = {f"ring-{i}": in_ring for i in range(90)} | {"leaf": 0.15 / 90 + 0.85 * 45 * in_ring}
+    result = rank_variants.converged_ranks(adjacency(spark, lines))
+    assert by_key(result) == pytest.approx(exact, rel=1e-9)
+    assert passed[0].count() == 6
+
+
 def test_a_run_that_does_not_converge_fails(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         rank_variants.converged_ranks(adjacency(spark, ["A\tA", "B\tA"]), max_iterations=10)
