@@ -4,17 +4,18 @@ Each page is taken to be about one topic (Nigam et al., 2000), which suits short
 occurrence of every folded word counts. A page is judged by what the other pages say about its
 words, so neither its rare words nor its sheer length can hold it in the topic that it started in.
 
-The words of a page stay in one partition throughout. The model is a table keyed by word, which is
-broadcast if it is measured to fit. Otherwise each partition is sent the rows of its own words.
+The words of a page stay in one block throughout. The model is spread over the blocks by word. In an
+iteration each block sends out its part of the counts, and is sent the sums for its own words.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.operators.links.graph import name_ids
 from lexigraph.operators.words.common import side_counts
 from lexigraph.operators.words.tokens import (
     fold_words,
@@ -23,11 +24,9 @@ from lexigraph.operators.words.tokens import (
     tag_union,
     tokenize,
 )
-from lexigraph.plans.layout import fixed_layout
-from lexigraph.plans.lineage import checkpoint, fresh_table, release
+from lexigraph.plans.blocks import BLOCK_LINKS, Arrays, Block, Blocks, Mail, held_blocks
+from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import top_per_group
-from lexigraph.plans.settings import session_settings
-from lexigraph.plans.skew import fits_broadcast, salted_join
 
 # Every word is smoothed by this many occurrences, spread over the topics by their size.
 PRIOR_OCCURRENCES = 32
@@ -36,10 +35,8 @@ PRIOR_OCCURRENCES = 32
 # the mean, over the pages, of the log-likelihood per word that a page gains from its best topic.
 TOLERANCE = 0.002
 
-# Pages are dealt into groups, a few for each partition, and joined by their group alone.
-_GROUPS_PER_PARTITION = 4
-_JOIN_BY_GROUP = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-_BAG = ["group", "bag"]
+# Shares are whole numbers of this unit. Most are next to 0 or 1, and so take little room when sent.
+_SHARE_UNIT = 2.0**-40
 
 
 @dataclass(frozen=True)
@@ -66,20 +63,19 @@ def learn_topics(
     if n_topics < 2 or tolerance <= 0:
         raise ValueError("at least two topics and a positive tolerance are needed")
     tokens = tokenize(tag_union(left, right).dropna(subset="page"))
-    spellings = checkpoint(
-        remove_stopwords(tokens.groupBy("side", "page", "word").count(), stopwords).withColumn(
-            "bag", F.xxhash64("side", "page")
-        )
-    )
-    folded = fold_words(spellings.drop("side", "page"))
-    cells = checkpoint(remove_folded_stopwords(folded, stopwords))
-    mixture, spark = _Mixture(n_topics), left.sparkSession
-    with fixed_layout(spark, cells.count()) as layout, session_settings(spark, _JOIN_BY_GROUP):
-        group = F.pmod("bag", F.lit(_GROUPS_PER_PARTITION * layout.partitions)).alias("group")
-        cells = cells.groupBy(group, "bag", "word").agg(F.sum("count").alias("n"))
-        mixture.fit(layout.hold(cells, "group"), tolerance)
-    pages = spellings.select("side", "page", "bag").distinct()
-    return Topics(mixture.topics_of(pages), mixture.saliences())
+    tokens, bag = remove_stopwords(tokens, stopwords), F.xxhash64("side", "page").alias("bag")
+    pages = checkpoint(tokens.groupBy("side", "page").count())
+    n_tokens, longest = (n or 0 for n in pages.agg(F.sum("count"), F.max("count")).first())
+    folded = checkpoint(remove_folded_stopwords(fold_words(tokens.select(bag, "word")), stopwords))
+    vocabulary, ids = name_ids(folded.select("word").distinct())
+    cells = folded.select("bag", ids.of("word").alias("id"), F.lit(1))
+    # A block adds up its own tokens, unless those of one page would overfill it.
+    if longest > BLOCK_LINKS:
+        cells = cells.groupBy("bag", "id").count()
+    mixture = _Mixture(n_topics)
+    with held_blocks(cells, n_tokens) as blocks:
+        mixture.fit(blocks, tolerance)
+    return Topics(mixture.topics_of(pages.withColumn("bag", bag)), mixture.saliences(vocabulary))
 
 
 def compare_by_topics(topics: Topics, n_words: int = 10) -> DataFrame:
@@ -110,10 +106,10 @@ def compare_by_topics(topics: Topics, n_words: int = 10) -> DataFrame:
 
 
 class _Mixture:
-    """The training, on two tables with one column per topic.
+    """The training, which leaves two tables with one column per topic.
 
-    ``bags`` gives each page's ``length`` and its share in every topic. ``words`` gives each word's
-    ``total`` and how much of it falls to every topic.
+    ``bags`` gives each page's share in every topic. ``words`` gives the ``total`` of each word's
+    ``id`` and how much of it falls to every topic.
     """
 
     def __init__(self, n_topics: int) -> None:
@@ -122,19 +118,18 @@ class _Mixture:
         self.bags = self.words = None
         self.topic_pages, self.topic_words = [], []
 
-    def fit(self, cells: DataFrame, tolerance: float) -> None:
+    def fit(self, cells: Blocks, tolerance: float) -> None:
         """Learn from ``(bag, word, n)``, starting with a topic drawn from each page's hash."""
-        drawn = F.pmod("bag", F.lit(len(self.shares)))
-        start = {name: (drawn == topic).cast("double") for topic, name in enumerate(self.shares)}
-        lengths = cells.groupBy(*_BAG).agg(F.sum("n").alias("length"), F.lit(0.0).alias("fit"))
-        self._adopt(cells, lengths.withColumns(start))
-        needs, fits = None, []
-        if not fits_broadcast(self.words):
-            needs = fresh_table(cells.select("group", "word").distinct())
+        n_topics, fits = len(self.shares), []
+        counted = checkpoint(cells.step(None, partial(_draw_topics, n_topics)))
+        self._adopt(counted)
         while len(fits) < 4 or max(fits[-2:]) >= max(fits[1:-2]) + tolerance:
-            known = self._with_counts(self._with_shares(cells), needs)
-            fits.append(self._adopt(cells, self._next_bags(known)))
-        release(needs)
+            counted = checkpoint(self._next_bags(cells, counted))
+            fits.append(self._adopt(counted))
+        bags = ", ".join(["bag long", *(f"{name} double" for name in self.shares)])
+        words = ", ".join(["id long", *(f"{name} double" for name in ["total", *self.counts])])
+        self.bags = checkpoint(cells.rows(counted, _shares, bags))
+        self.words = checkpoint(cells.rows(counted, partial(_word_counts, n_topics), words))
 
     def topics_of(self, pages: DataFrame) -> DataFrame:
         """``(side, page, topic)`` for ``(side, page, bag)``."""
@@ -144,73 +139,80 @@ class _Mixture:
             "side", "page", best.cast("int").alias("topic")
         )
 
-    def saliences(self) -> DataFrame:
-        """``(topic, word, salience)``."""
+    def saliences(self, vocabulary: DataFrame) -> DataFrame:
+        """``(topic, word, salience)`` for ``(word, id)``."""
         all_words = sum(self.topic_words) + len(self.counts)
         saliences = [
             F.col(count) / (size + 1) * _lift(F.col(count), F.col("total"), (size + 1) / all_words)
             for count, size in zip(self.counts, self.topic_words, strict=True)
         ]
         each = F.posexplode(F.array(*self._largest_first(saliences))).alias("place", "salience")
-        return self.words.select("word", each).select(
-            (F.col("place") + 1).alias("topic"), "word", "salience"
-        )
-
-    def _adopt(self, cells: DataFrame, bags: DataFrame) -> float:
-        """Take the pages' new shares, count the words by them and return the fit."""
-        self.bags, superseded = checkpoint(bags), self.words
-        counts = [
-            F.sum(F.col("n") * F.col(share)).alias(count)
-            for share, count in zip(self.shares, self.counts, strict=True)
-        ]
-        self.words = fresh_table(
-            self._with_shares(cells)
-            .groupBy("word")
-            .agg(F.count("*").alias("count"), F.sum("n").alias("total"), *counts)
-        )
-        release(superseded)
-        fit, pages, words = self.bags.agg(
-            F.avg("fit"),
-            F.array(*map(F.sum, self.shares)),
-            F.array(*(F.sum(F.col(share) * F.col("length")) for share in self.shares)),
-        ).first()
-        self.topic_pages, self.topic_words = ([n or 0.0 for n in sums] for sums in (pages, words))
-        return fit or 0.0
-
-    def _next_bags(self, known: DataFrame) -> DataFrame:
-        """Divide each page among the topics by how likely they make its words, without its help."""
-        n, length = F.col("n"), F.col("length")
-        other_words = sum(self.topic_words) + len(self.shares) - length
-        evidence = []
-        for share, count, size in zip(self.shares, self.counts, self.topic_words, strict=True):
-            extent = (size + 1 - F.col(share) * length) / other_words
-            lift = _lift(F.col(count) - F.col(share) * n, F.col("total") - n, extent)
-            evidence.append(F.sum(n * lift).alias(share))
-        best = F.greatest(*self.shares)
-        odds = {share: F.exp(F.col(share) - best) for share in self.shares}
-        all_odds = reduce(add, map(F.col, self.shares))
         return (
-            known.groupBy(*_BAG)
-            .agg(F.sum(n).alias("length"), *evidence)
-            .withColumns(odds | {"fit": best / length})
-            .withColumns({share: F.col(share) / all_odds for share in self.shares})
+            self.words.join(vocabulary, "id")
+            .select("word", each)
+            .select((F.col("place") + 1).alias("topic"), "word", "salience")
         )
 
-    def _with_shares(self, cells: DataFrame) -> DataFrame:
-        return cells.join(self.bags.hint("shuffle_hash"), _BAG)
+    def _adopt(self, counted: DataFrame) -> float:
+        """Take the topics' new sizes from stored mail, and return the fit."""
+        n_topics = len(self.shares)
+        fit, n_pages, *sizes = Blocks.totals(counted, 2 + 2 * n_topics)
+        self.topic_pages, self.topic_words = sizes[:n_topics], sizes[n_topics:]
+        return fit / max(n_pages, 1)
 
-    def _with_counts(self, cells: DataFrame, needs: DataFrame | None) -> DataFrame:
-        """Join the model: by a broadcast, or else by the ``(group, word)`` rows that it needs."""
-        if needs is None:
-            return cells.join(F.broadcast(self.words), "word")
-        sent = salted_join(needs, self.words, ["word"], sizes=self.words).repartition("group")
-        return cells.join(sent.hint("shuffle_hash"), ["group", "word"])
+    def _next_bags(self, cells: Blocks, counted: DataFrame) -> DataFrame:
+        """One iteration: the counts of all blocks are added up, and the pages judged by them."""
+        known = cells.step(counted, partial(_answer_counts, len(self.shares)))
+        return cells.step(known, partial(_divide_pages, self.topic_words))
 
     def _largest_first(self, per_topic: list) -> list:
         order = sorted(range(len(per_topic)), key=lambda topic: -round(self.topic_pages[topic], 6))
         return [per_topic[topic] for topic in order]
 
 
+def _draw_topics(n_topics: int, block: Block, _: Mail) -> Mail:
+    return _count_words(block, (block.ids % n_topics == np.arange(n_topics)[:, None]) * 1.0, 0.0)
+
+
+def _count_words(block: Block, shares: np.ndarray, fit: float) -> Mail:
+    """Count the block's words by its pages' shares, and send each word's counts to its home."""
+    n = block.weights
+    counts = np.stack([np.bincount(block.targets, n * block.on_links(own)) for own in shares])
+    sizes = [*shares.sum(axis=1), *(shares * block.sum_by_sender(n)).sum(axis=1)]
+    return Mail(block.to_homes(counts), [shares], [fit, len(block.ids), *sizes])
+
+
+def _answer_counts(n_topics: int, block: Block, counted: Mail) -> Mail:
+    return Mail(block.to_linkers(block.added_up(counted, n_topics)), counted.kept)
+
+
+def _divide_pages(topic_words: list[float], block: Block, known: Mail) -> Mail:
+    """Divide each page among the topics by how likely they make its words, without its help."""
+    (shares,), n = known.kept, block.weights.astype(float)
+    counts, length = known.gathered().reshape(len(shares), -1), block.sum_by_sender(n)
+    other_words = sum(topic_words) + len(shares) - length
+    in_all = np.rint(counts.sum(axis=0)).take(block.targets) - n + PRIOR_OCCURRENCES
+    evidence = np.empty_like(shares)
+    for topic, size in enumerate(topic_words):
+        extent = (size + 1 - shares[topic] * length) / other_words
+        in_topic = counts[topic].take(block.targets) - block.on_links(shares[topic]) * n
+        expected = np.maximum(in_topic, 0.0) / block.on_links(extent)
+        evidence[topic] = block.sum_by_sender(n * np.log((expected + PRIOR_OCCURRENCES) / in_all))
+    best = evidence.max(axis=0)
+    odds = np.exp(evidence - best)
+    shares = np.rint(odds / odds.sum(axis=0) / _SHARE_UNIT) * _SHARE_UNIT
+    return _count_words(block, shares, (best / length).sum())
+
+
+def _shares(block: Block, counted: Mail) -> Arrays:
+    return block.ids, *counted.kept[0]
+
+
+def _word_counts(n_topics: int, block: Block, counted: Mail) -> Arrays:
+    counts = block.added_up(counted, n_topics)
+    return block.linked, np.rint(counts.sum(axis=0)), *counts
+
+
 def _lift(in_topic: Column, in_all: Column, extent: Column | float) -> Column:
     """The log of how much likelier a word is in a topic, which has ``extent`` of all the text."""
     expected = F.greatest(in_topic, F.lit(0.0)) / extent

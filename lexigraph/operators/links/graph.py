@@ -83,6 +83,13 @@ class Graph:
         return Fanout(counts, largest, self.n_edges + self.n_pages)
 
 
+def name_ids(names: DataFrame) -> tuple[DataFrame, PageIds]:
+    """A column of distinct names, stored with an ``id`` that no two share, and the rule for it."""
+    no_links = dict.fromkeys(("n_lines", "n_out", "n_in"), F.lit(0))
+    named, ids, _ = _identify(names.toDF("page").withColumns(no_links))
+    return named.select("page", "id").toDF(*names.columns, "id"), ids
+
+
 def graph_of_adjacency(adjacency: DataFrame, with_places: bool = False) -> Graph:
     """All names on any line, joined by the links of the kept lists.
 

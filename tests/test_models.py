@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from lexigraph.models import communities as louvain
 from lexigraph.models import link_spam
+from lexigraph.models import topics as mixtures
 from lexigraph.models.communities import communities
 from lexigraph.models.link_prediction import suggest_links
 from lexigraph.models.link_spam import score_spam
 from lexigraph.models.side_classifier import classify_sides
 from lexigraph.models.topics import compare_by_topics, learn_topics
 from lexigraph.models.usage_shift import usage_shift, word_vectors
+from lexigraph.plans import blocks
 from lexigraph.queries import learning
 from lexigraph.sources.tables import Tables
 from tests import brute_force
@@ -188,6 +190,20 @@ def test_pages_of_rare_words_or_punctuation_get_the_largest_topic(spark):
     assert len(topics) == 11 and topics["rare"] == topics["dots"] == 1
 
 
+def test_topics_move_letters_and_do_not_depend_on_the_blocks(spark, monkeypatch):
+    draw = random.Random(2)
+    pools = [[f"{field}{i}" for i in range(9)] + ["and"] for field in ("river", "money")]
+    rows = [(f"page-{n}", " ".join(draw.choices(pools[n % 3 == 0], k=20))) for n in range(60)]
+    corpus = frame(spark, rows, "page string, text string")
+    expected = {f"page-{n}": 1 + (n % 3 == 0) for n in range(60)}
+    assert by_key(learn_topics(corpus, corpus.limit(0), n_topics=2).pages.drop("side")) == expected
+    monkeypatch.setattr(blocks, "BLOCK_LINKS", 400)
+    monkeypatch.setattr(mixtures, "BLOCK_LINKS", 10)
+    iterations = recorded(monkeypatch, mixtures._Mixture, "_next_bags")
+    assert by_key(learn_topics(corpus, corpus.limit(0), n_topics=2).pages.drop("side")) == expected
+    assert iterations[-1].count() == 12
+
+
 def test_topic_shares_add_up_on_awkward_rows(spark, awkward_tables, as_if_large):
     topics = learn_topics(*Tables(spark, awkward_tables).comparison(), n_topics=3)
     result = compare_by_topics(topics).collect()
