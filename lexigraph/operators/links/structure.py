@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.operators.links.adjacency import edges, mentions, one_list_per_page
+from lexigraph.functions.arrays import tail
+from lexigraph.operators.links.adjacency import mentions, one_list_per_page
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.ordering import numbered
 from lexigraph.sources.link_files import parse_adjacency
@@ -59,11 +60,11 @@ def degrees(adjacency: DataFrame) -> DataFrame:
     adjacency = checkpoint(adjacency.select("page", "links"))
     lists = one_list_per_page(adjacency)
     sent = lists.select("page", F.size("links").alias("sent"))
+    # In a sorted list, the last of equal links stands for the sender.
     received = (
-        edges(lists)
-        .groupBy("src", F.col("dst").alias("page"))
-        .agg(F.count("*").alias("received"))
-        .drop("src")
+        lists.select(F.sort_array("links").alias("links"))
+        .select(F.inline(F.arrays_zip("links", tail("links", 1))).alias("page", "next"))
+        .select("page", (~F.col("page").eqNullSafe(F.col("next"))).alias("is_last"))
     )
     return (
         mentions(adjacency)
@@ -73,8 +74,8 @@ def degrees(adjacency: DataFrame) -> DataFrame:
         .agg(
             F.bool_or("declared").alias("declared"),
             F.coalesce(F.sum("sent"), F.lit(0)).alias("out_degree"),
-            F.coalesce(F.sum("received"), F.lit(0)).alias("in_degree"),
-            F.count("received").alias("in_pages"),
+            F.count("is_last").alias("in_degree"),
+            F.count_if("is_last").alias("in_pages"),
         )
     )
 

@@ -15,7 +15,7 @@ from lexigraph.queries import pages, ranks, words
 from lexigraph.sources import link_files
 from lexigraph.sources.tables import Tables
 from tests.calls import recorded
-from tests.frames import by_key, strings
+from tests.frames import adjacency, by_key, strings
 
 
 def operators(result):
@@ -82,6 +82,17 @@ def test_every_input_line_is_parsed_once(spark, tmp_path, monkeypatch):
     assert reads.value == 4
 
 
+def test_degrees_keep_no_table_of_all_links_in_a_task(spark):
+    result = degrees(adjacency(spark, ["a\tb\ta\tb", "b\tc", "b\tb\td", "c\tb"]))
+    assert operators(result).count("HashAggregate") == 2
+    assert by_key(result) == {
+        "a": (True, 3, 1, 1),
+        "b": (True, 1, 3, 2),
+        "c": (True, 1, 1, 1),
+        "d": (False, 0, 0, 0),
+    }
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, tiny_tables):
     assert operators(ranks.rank_contributors(spark, tiny_tables)).count("WindowGroupLimit") == 2
 
