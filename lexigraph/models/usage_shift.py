@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.functions.arrays import stacked
-from lexigraph.operators.words.common import in_both, side_counts
+from lexigraph.operators.words.common import side_counts
 from lexigraph.operators.words.tokens import LEFT, RIGHT, neighbours, tag_union, word_sequences
 from lexigraph.plans.lineage import checkpoint
-from lexigraph.plans.skew import join_for
+from lexigraph.plans.skew import join_by_use
 
 # A word's shift is drawn towards 0 as if it had this many more meetings that show no difference.
 PRIOR_MEETINGS = 20
@@ -30,23 +30,27 @@ def word_vectors(
     not pass for usage.
     """
     lines = word_sequences(tag_union(left, right).select("side", "text"), stopwords)
-    pairs = checkpoint(side_counts(neighbours(lines), ["first_word", "second_word"]))
-    sums = [F.sum(name).alias(name) for name in ("n_left", "n_right")]
-    shared = in_both(pairs.groupBy(F.col("first_word").alias("word")).agg(*sums))
-    both_ways = stacked(("first_word", "second_word"), ("second_word", "first_word"))
-    cells = checkpoint(
-        pairs.where(F.col("first_word") != F.col("second_word"))
-        .select(both_ways.alias("word", "context"), "n_left", "n_right")
-        .union(shared.select("word", F.lit(None), F.lit(0), F.lit(0)))
-        .groupBy("word", "context")
-        .agg(*sums)
+    # Two words are counted once for both directions. A word that meets no other has a null there.
+    words = F.col("first_word"), F.col("second_word")
+    ends = {"one": F.least(*words), "other": F.when(words[0] != words[1], F.greatest(*words))}
+    pairs = checkpoint(side_counts(neighbours(lines).withColumns(ends), list(ends)))
+    both_ways = stacked(("one", "other"), ("other", "one")).alias("word", "context")
+    cells = pairs.select(both_ways, "n_left", "n_right").dropna(subset="word")
+    meets, counts = F.col("context").isNotNull(), ("n_left", "n_right")
+    margins = checkpoint(
+        cells.groupBy("word").agg(
+            *(F.sum(F.when(meets, F.col(name)).otherwise(0)).alias(name) for name in counts),
+            ((F.max("n_left") > 0) & (F.max("n_right") > 0)).alias("shared"),
+        )
     )
-    is_shared = F.bool_or(F.col("context").isNull()).alias("shared")
-    margins = checkpoint(cells.groupBy("word").agg(*sums, is_shared))
-    join, totals = join_for(margins), margins.agg(*sums).first()
+    totals = margins.groupBy().sum(*counts).first()
     of_words = margins.where("shared").drop("shared").toDF("word", "word_left", "word_right")
     of_contexts = margins.drop("shared").toDF("context", "context_left", "context_right")
-    cells = join(join(cells, of_words, ["word"]), of_contexts, ["context"], "left")
+    cells = cells.where(meets)
+    for key, of_key in (("context", of_contexts), ("word", of_words)):
+        cells = join_by_use(cells, of_key, [key], F.col(f"{key}_left") + F.col(f"{key}_right"))
+    unmet = of_words.withColumns(dict.fromkeys(counts, F.lit(0)))
+    cells = cells.unionByName(unmet, allowMissingColumns=True)
     chances = [
         (F.col(f"word_{side}") / (total or 1) * F.col(f"context_{side}")).alias(f"chance_{side}")
         for side, total in zip((LEFT, RIGHT), totals, strict=True)
@@ -68,9 +72,11 @@ def usage_shift(vectors: DataFrame) -> DataFrame:
     share = F.try_divide("word_left", F.col("word_left") + F.col("word_right"))
     lean = F.try_divide(F.col("n_left") - together * share, F.sqrt(together * share * (1 - share)))
     most = F.sum(together) - F.count("context") + PRIOR_MEETINGS
-    x, y = _association(LEFT), _association(RIGHT)
+    terms = {"lean": lean, "x": _association(LEFT), "y": _association(RIGHT)}
+    lean, x, y = map(F.col, terms)
     return (
-        vectors.groupBy("word")
+        vectors.withColumns(terms)
+        .groupBy("word")
         .agg(
             (F.sum(lean * lean - 1) / most).alias("shift"),
             F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y))).alias("cosine"),

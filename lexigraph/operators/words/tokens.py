@@ -62,12 +62,13 @@ def word_sequences(lines: DataFrame, stopwords: DataFrame | None) -> DataFrame:
 
     Equal lines are merged, which ``copies`` accounts for, and lines without words are left out.
     The list is joined to the words, which are then put back in order, so it may have any length.
+    Lines are merged and put together again by one key, so a list that is broadcast moves no word.
     """
     others = [name for name in lines.columns if name != "text"]
     tokens = (
-        lines.groupBy(*others, "text")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
+        lines.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        .groupBy(*others, "digest")
+        .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
         .select(*others, "digest", "copies", F.posexplode(words_of("text")).alias("place", "word"))
     )
     return (

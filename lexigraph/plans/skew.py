@@ -1,6 +1,8 @@
 """Many-to-one joins that stay even when one key holds a large share of the rows."""
 
+from bisect import bisect
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,7 @@ _FIELD_BYTES = 16
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows and say whether they are within ``BROADCAST_BYTES``."""
-    row_bytes = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
@@ -99,6 +100,25 @@ def lookup_join(
     return join_for(lookup)(rows, lookup, keys, how)
 
 
+def join_by_use(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses: Column) -> DataFrame:
+    """Inner join in which only the rows of rare keys move, if not all of ``lookup`` is broadcast.
+
+    ``lookup`` has one row per key, and its expression ``uses`` bounds the rows with that key. The
+    most used keys are broadcast, as many as are measured to fit. Both tables are read repeatedly.
+    """
+    keys, level = list(keys), F.floor(4 * F.log2(uses + 1))
+    levels = sorted(lookup.groupBy(level).agg(F.sum(_row_bytes(lookup))).collect(), reverse=True)
+    sizes = list(accumulate(size for _, size in levels))
+    if max(sizes, default=0) <= max(BROADCAST_BYTES, 0):
+        return _broadcast_join(rows, lookup, keys)
+    # The common keys are broadcast twice, and a plan may hold two such joins.
+    is_common = level > levels[bisect(sizes, BROADCAST_BYTES // 4)][0]
+    common, rare = lookup.where(is_common), lookup.where(~is_common)
+    others = _broadcast_join(rows, common.select(*keys), keys, "left_anti")
+    moved = salted_join(others, rare, keys, sizes=rare.select(*keys, uses.alias("count")))
+    return _broadcast_join(rows, common, keys).unionByName(moved)
+
+
 def join_in_place(rows: DataFrame, held: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
     """Inner join that never moves ``held``, which has one narrow row per key and is laid out by it.
 
@@ -114,6 +134,10 @@ def join_in_place(rows: DataFrame, held: DataFrame, keys: Sequence[str], at_most
     return others.union(F.broadcast(held.join(hot, is_hot, "left_semi")).join(rows, keys))
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    return sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """An upper bound on the memory that a value takes in a row."""
     content = nothing = F.lit(0).cast("long")
