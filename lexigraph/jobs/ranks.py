@@ -1,18 +1,25 @@
 """The PageRank job, its stages on their own, and a run that stores every iteration."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexigraph.operators.links.adjacency import node_count
 from lexigraph.operators.links.flow import DAMPING, ITERATIONS, require_damping, require_iterations
 from lexigraph.operators.links.pagerank import init_ranks, page_ranks, pagerank_step
+from lexigraph.plans.layout import fixed_layout
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.sources.folders import FolderSeries, require_apart, require_inputs, require_new
 from lexigraph.sources.lines import Paths
 from lexigraph.sources.link_files import read_adjacency, read_rank_state, write_rank_state
 from lexigraph.sources.ranked_files import with_scan_order, write_ranked
 
+# Each iteration squares Spark's estimate of the state's size. Reading a stored state resets it.
+_ITERATIONS_PER_READ = 10
+
 
 def run_pagerank(
     spark: SparkSession,
@@ -70,6 +77,7 @@ def seed_run(
 
     The run folder holds ``state-00000``, the seed, and later ``state-0000k``, the state after k
     iterations. Each is stored with N and the damping factor, and counts only once it is complete.
+    Every state repeats all links, so its text files are gzipped; all readers here take them so.
     """
     require_damping(damping)
     states = _states(spark, run_folder)
@@ -77,7 +85,7 @@ def seed_run(
         raise FileExistsError(f"a run already exists in {run_folder}")
     lines = read_adjacency(spark, adjacency)
     n_nodes = node_count(lines)
-    states.add(0, partial(write_rank_state, init_ranks(lines)), n_nodes=n_nodes, damping=damping)
+    states.add(0, _state_writer(init_ranks(lines)), n_nodes=n_nodes, damping=damping)
     return n_nodes
 
 
@@ -96,11 +104,8 @@ def resume_run(
     done, path = last_state(spark, run_folder)
     if done > iterations:
         raise ValueError(f"the run is already past iteration {iterations}, at {done}")
-    states = _states(spark, run_folder)
-    formula = states.note(path)
-    for number in range(done + 1, iterations + 1):
-        state = pagerank_step(_parsed_once(spark, path), **formula)
-        path = states.add(number, partial(write_rank_state, state), **formula)
+    for numbers in batched(range(done + 1, iterations + 1), _ITERATIONS_PER_READ):
+        path = _store_iterations(_states(spark, run_folder), path, numbers)
     if ranked_folder is not None:
         sort_state(spark, path, ranked_folder)
 
@@ -148,6 +153,27 @@ def _states(spark: SparkSession, run_folder: str) -> FolderSeries:
     return FolderSeries(spark, run_folder, "state")
 
 
+def _state_writer(state: DataFrame) -> Callable[[str], None]:
+    return partial(write_rank_state, state, gzipped=True)
+
+
+def _store_iterations(states: FolderSeries, path: str, numbers: Sequence[int]) -> str:
+    """Store the states that follow the one in ``path``, and return the folder of the last.
+
+    The first iteration settles the pages and their lists. The later ones shuffle only credit.
+    """
+    formula, state = states.note(path), _parsed_once(states.spark, path)
+    n_names = state.agg(F.sum(F.size("links") + 1)).first()[0] or 0
+    with fixed_layout(states.spark, n_names) as layout:
+        for number in numbers:
+            if number == numbers[0]:
+                state = layout.hold(pagerank_step(state, **formula), "page")
+            else:
+                state = checkpoint(pagerank_step(state, **formula, complete=True))
+            path = states.add(number, _state_writer(state), **formula)
+    return path
+
+
 def _parsed_once(spark: SparkSession, state: Paths, quarantine: str | None = None) -> DataFrame:
     """A rank state for jobs that read it several times. A quarantine has stored it already."""
     rows = read_rank_state(spark, state, quarantine)

@@ -59,13 +59,21 @@ def damped_rank(total: Column, n_nodes: int, damping: float = DAMPING) -> Column
     return RankRule.uniform(n_nodes, damping).apply(total)
 
 
-def pagerank_step(state: DataFrame, n_nodes: int, damping: float = DAMPING) -> DataFrame:
+def pagerank_step(
+    state: DataFrame, n_nodes: int, damping: float = DAMPING, complete: bool = False
+) -> DataFrame:
     """``(page, rank, links)``: the next state, with one row per page.
 
     ``n_nodes`` is the line count of the original adjacency. It cannot be recounted from a later
-    state, which also has rows for the pages that are only linked to.
+    state, which also has rows for the pages that are only linked to. A state is ``complete`` if it
+    has exactly one row for every name in it, as each result has. If such a state is partitioned by
+    page, its lists stay where they are.
     """
-    pages = attach_links(one_list_per_page(state), credit_sums(credits(state)))
+    sums = credit_sums(credits(state))
+    if complete:
+        pages = state.select("page", "links").join(sums, "page", "left")
+    else:
+        pages = attach_links(one_list_per_page(state), sums)
     rank = damped_rank(F.col("total"), n_nodes, damping)
     return pages.select("page", rank.alias("rank"), "links")
 

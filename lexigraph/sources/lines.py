@@ -18,6 +18,8 @@ FIELD_SEPARATOR = "\t"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # monotonically_increasing_id keeps the row's number within its partition in the lower 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
 
@@ -41,7 +43,9 @@ def read_traced_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def write_lines(rows: DataFrame, fields: Sequence[Column | str], path: str) -> None:
+def write_lines(
+    rows: DataFrame, fields: Sequence[Column | str], path: str, gzipped: bool = False
+) -> None:
     """Write one line of tab-separated fields per row, unquoted, to a folder that must be new.
 
     An array field contributes one field per element. Readers drop a byte order mark at the start
@@ -53,7 +57,7 @@ def write_lines(rows: DataFrame, fields: Sequence[Column | str], path: str) -> N
         starts_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line)
     )
     lines = rows.select(F.concat_ws(FIELD_SEPARATOR, *fields).alias("line"))
-    lines.select(protected.otherwise(line)).write.text(path)
+    lines.select(protected.otherwise(line)).write.options(**(_GZIP if gzipped else {})).text(path)
 
 
 def is_one_line(text: Column) -> Column:

@@ -62,14 +62,14 @@ def read_rank_state(spark: SparkSession, paths: Paths, quarantine: str | None =
     return screen(parsed, quarantine).select("page", "rank", "links")
 
 
-def write_rank_state(state: DataFrame, path: str) -> None:
+def write_rank_state(state: DataFrame, path: str, gzipped: bool = False) -> None:
     """Write ``(page, rank, links)`` as rank state lines, each file in the order of its pages.
 
     Ranks look like ``1.0`` or ``1.0E-4`` and read back as the same double. A line without links
     ends in a tab.
     """
     fields = ["page", "rank", F.concat_ws(FIELD_SEPARATOR, "links")]
-    write_lines(state.sortWithinPartitions("page"), fields, path)
+    write_lines(state.sortWithinPartitions("page"), fields, path, gzipped)
 
 
 def parse_sightings(sightings: DataFrame) -> DataFrame:
