@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigraph.operators.pages import page_word_counts
+from lexigraph.plans import skew
 from lexigraph.plans.lineage import checkpoint
 from lexigraph.plans.skew import join_for
 from lexigraph.sources.folders import require_new
@@ -18,13 +19,26 @@ def postings(corpus: DataFrame, stopwords: DataFrame | None = None) -> DataFrame
 
     The word stands ``n`` times on the page and is used by ``n_pages`` pages. With P pages that have
     words, its weight there is ``n * ln(P / n_pages)``.
+
+    The rows are in the order of word and page, and move only for that sort: the pages of a word are
+    counted where they arrive. Only widespread words, which may span ranges, are counted ahead.
     """
     counts = page_word_counts(corpus, stopwords)
     all_pages = counts.select("page").distinct().count()
-    spread = checkpoint(counts.groupBy("word").count())
-    weight = F.col("n") * F.log(all_pages / F.col("count"))
-    return join_for(spread)(counts, spread, ["word"], sizes=spread).select(
-        "word", "page", "n", F.col("count").alias("n_pages"), weight.alias("weight")
+    spread = checkpoint(counts.groupBy("word").count().where(F.col("count") > skew.ROWS_PER_SALT))
+    together = (
+        Window.partitionBy("word", "part")
+        .orderBy("page")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    weight = F.col("n") * F.log(all_pages / F.col("n_pages"))
+    return (
+        join_for(spread)(counts, spread, ["word"], "left", sizes=spread)
+        .withColumn("part", F.when(F.col("count").isNotNull(), F.col("page")))
+        .repartitionByRange("word", "part")
+        .withColumn("n_pages", F.coalesce("count", F.count("*").over(together)))
+        .sortWithinPartitions("word", "part", "page")
+        .select("word", "page", "n", "n_pages", weight.alias("weight"))
     )
 
 
@@ -34,7 +48,7 @@ def build_word_index(corpus: DataFrame, stopwords: DataFrame | None, folder: str
     Each file covers one range, so a lookup skips the others and a widespread word spans several.
     """
     require_new(corpus.sparkSession, folder)
-    postings(corpus, stopwords).orderBy("word", "page").write.parquet(folder)
+    postings(corpus, stopwords).write.parquet(folder)
 
 
 def read_word_index(
