@@ -40,7 +40,7 @@ class Graph:
     ``nodes`` has one row per page, with its ``id``, its name ``page`` and ``n_out``, which is 0
     exactly for dead ends. ``edges`` has ``src``, ``dst`` and the ``share`` of the sender's rank
     that the edge carries. ``n_lines`` is N of the rank formula. The other sizes are upper bounds,
-    on all edges and on those of any one page.
+    on all edges, and on the edges and lines of any one page.
     """
 
     nodes: DataFrame
@@ -50,6 +50,7 @@ class Graph:
     n_edges: int
     most_out: int
     most_in: int
+    most_lines: int
 
     @property
     def sending(self) -> Fanout:
@@ -110,8 +111,9 @@ def graph_of_adjacency(adjacency: DataFrame, with_places: bool = False) -> Graph
     )
     nodes, ids, sizes = _identify(pages)
     # Choosing the lists by id leaves the edges partitioned the way that passes need them.
+    lists = adjacency.withColumn("page", ids.of("page"))
     edges = (
-        one_list_per_page(adjacency.withColumn("page", ids.of("page")))
+        (one_list_per_page(lists) if sizes["most_lines"] > 1 else lists)
         .withColumn("out_degree", F.size("links"))
         .select("page", "out_degree", F.posexplode("links").alias("place", "link"))
         .select(
@@ -166,6 +168,7 @@ def _identify(pages: DataFrame) -> tuple[DataFrame, PageIds, dict[str, int]]:
             F.sum("n_out").alias("n_edges"),
             F.max("n_out").alias("most_out"),
             F.max("n_in").alias("most_in"),
+            F.max("n_lines").alias("most_lines"),
         )
         sizes = {name: size or 0 for name, size in measured.first().asDict().items()}
         n_clashes = sizes.pop("n_clashes")

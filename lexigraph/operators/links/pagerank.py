@@ -22,9 +22,9 @@ from lexigraph.operators.links.flow import (
     ITERATIONS,
     RankRule,
     require_iterations,
-    run_rankings,
 )
 from lexigraph.operators.links.graph import Graph, graph_of_adjacency
+from lexigraph.operators.links.uniform_ranks import uniform_ranks
 
 
 def init_ranks(adjacency: DataFrame, initial_rank: float = INITIAL_RANK) -> DataFrame:
@@ -88,7 +88,7 @@ def graph_ranks(
     require_iterations(iterations)
     rule = RankRule.uniform(graph.n_lines, damping)
     first = rule.apply(F.col("inflow") * initial_rank)
-    return run_rankings(graph, {"rank": rule}, {"rank": first}, iterations - 1)
+    return uniform_ranks(graph, graph.n_lines, damping, first, iterations - 1)
 
 
 def page_ranks(
