@@ -3,14 +3,13 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.links.flow import DAMPING, require_iterations, restart_share
 from lexigraph.operators.links.graph import graph_of_adjacency
 from lexigraph.operators.links.passes import (
     STEPS_PER_CHECKPOINT,
-    Step,
     held_links,
     iterate,
     with_own_edges,
@@ -28,6 +27,9 @@ _SKETCH_WEIGHT = 16
 # The smallest score to report is resolved into this many parcels of probability.
 _PARCELS_PER_SCORE = 5
 
+# A page's links are held in rows of at most so many.
+EXITS_PER_ROW = 256
+
 
 def supporters(adjacency: DataFrame, radius: int = 3) -> DataFrame:
     """``(page, supporters)``: about how many other pages reach it within ``radius`` kept links.
@@ -91,42 +93,71 @@ def _visits(
 ) -> DataFrame:
     """``(origin, id, mass)``: the chance that the walk is at a page, once for every step.
 
-    ``exits`` holds ``(src, place, dst, degree)``, with the out-degree of ``dst``.
+    ``exits`` holds ``(src, place, dst, degree)``, with the out-degree of ``dst``. Every step reads
+    them, so they are held as lists. All steps are stored by origin, and can be added up in place.
     """
     n_origins = starts.count()
-    slot = ["src", "place"]
+    slot = ["id", "row"]
     n_rows = n_exits + math.ceil(n_origins / parcel)
-    choose_exits = _exit_choice(parcel, damping)
-    arrival, mass = F.col("dst").alias("id"), F.sum("mass").alias("mass")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "dst", "degree"))).alias("exits")
     with fixed_layout(starts.sparkSession, n_rows) as layout:
-        exits = layout.hold(exits, *slot)
-        states = [starts.withColumn("step", F.lit(0))]
+        exits = checkpoint(
+            exits.withColumns({"id": F.col("src"), "row": _row_of(F.col("place"))})
+            .repartition(layout.partitions, *slot)
+            .groupBy(*slot)
+            .agg(in_order)
+            .selectExpr(*slot, "exits.dst AS targets", "exits.degree AS degrees")
+        )
+        states = [layout.hold(starts.withColumn("step", F.lit(0)), "origin")]
         for done in range(steps):
             if done % STEPS_PER_CHECKPOINT == 0 and states[-1].isEmpty():
                 break
-            # An origin takes a link at most once per step.
-            moved = join_in_place(choose_exits(states[-1]), exits, slot, at_most=n_origins)
-            states.append(checkpoint(moved.groupBy("origin", arrival, "degree", "step").agg(mass)))
+            # An origin asks for a row of exits at most once per step.
+            found = join_in_place(_rows_wanted(states[-1], parcel), exits, slot, at_most=n_origins)
+            moved = _take_exits(found, parcel, damping).repartition(layout.partitions, "origin")
+            arrived = moved.groupBy("origin", "id", "degree", "step")
+            states.append(checkpoint(arrived.agg(F.sum("mass").alias("mass"))))
     return reduce(DataFrame.unionByName, states).select("origin", "id", "mass")
 
 
-def _exit_choice(parcel: float, damping: float) -> Step:
-    """Evenly spaced places in each page's list, from a hashed offset: one per parcel, or all."""
-    draw = {
-        "picks": F.least("degree", F.ceil(F.col("mass") / parcel)),
-        "offset": F.pmod(F.xxhash64("origin", "id", "step"), "degree"),
-    }
-    each_pick = F.explode(F.sequence(F.lit(0), F.col("picks") - 1))
-    leaving = [
-        F.col("origin"),
-        F.col("id").alias("src"),
-        F.expr("(pick * degree + offset) div picks").alias("place"),
-        (F.col("mass") * damping / F.col("picks")).alias("mass"),
-        (F.col("step") + 1).alias("step"),
-    ]
-
-    def choose(state: DataFrame) -> DataFrame:
-        walking = state.dropna(subset="degree").withColumns(draw)
-        return walking.withColumn("pick", each_pick).select(*leaving)
-
-    return choose
+def _rows_wanted(state: DataFrame, parcel: float) -> DataFrame:
+    """Each walk that can go on, once for every ``row`` of its page's exits in which it picks."""
+    rows = F.array_distinct(F.transform(_picks(parcel), lambda n: _row_of(_place(n, parcel))))
+    rows = F.when(F.col("degree") > EXITS_PER_ROW, rows).otherwise(F.array(F.lit(0)))
+    return state.dropna(subset="degree").withColumn("row", F.explode(rows))
+
+
+def _take_exits(found: DataFrame, parcel: float, damping: float) -> DataFrame:
+    """The walks after their next link, from rows that hold a walk and a row of its exits."""
+    within = (F.col("place") % EXITS_PER_ROW).cast("int")
+    return (
+        found.withColumn("pick", F.explode(_picks(parcel)))
+        .withColumn("place", _place(F.col("pick"), parcel))
+        .where(_row_of(F.col("place")) == F.col("row"))
+        .select(
+            "origin",
+            F.get("targets", within).alias("id"),
+            F.get("degrees", within).alias("degree"),
+            (F.col("mass") * damping / _n_picks(parcel)).alias("mass"),
+            (F.col("step") + 1).alias("step"),
+        )
+    )
+
+
+def _n_picks(parcel: float) -> Column:
+    """A walk takes one link per parcel, or all."""
+    return F.least("degree", F.ceil(F.col("mass") / parcel))
+
+
+def _picks(parcel: float) -> Column:
+    return F.sequence(F.lit(0), _n_picks(parcel) - 1)
+
+
+def _place(pick: Column, parcel: float) -> Column:
+    """The picks are evenly spaced places in the page's list, from a hashed offset."""
+    offset = F.pmod(F.xxhash64("origin", "id", "step"), "degree")
+    return F.call_function("div", pick * F.col("degree") + offset, _n_picks(parcel))
+
+
+def _row_of(place: Column) -> Column:
+    return F.floor(place / EXITS_PER_ROW)

@@ -119,3 +119,12 @@ def test_long_walks_into_closed_loops_are_followed_to_their_end(spark):
     rows = rows_of(related_pages(adjacency(spark, lines), strings(spark, "page", origins)))
     result = {(origin, page): score for origin, page, score in rows}
     assert result == pytest.approx(exact[exact >= 0.02].to_dict(), abs=0.005)
+
+
+def test_walks_hold_links_as_lists_of_any_length(spark, monkeypatch):
+    lines = ["\t".join(["hub", *(f"p{n}" for n in range(8))]), "p7\tend"]
+    expected = {"hub": 0.5, **{f"p{n}": 1 / 32 for n in range(8)}, "end": 1 / 64}
+    monkeypatch.setattr("lexigraph.operators.links.neighbourhoods.EXITS_PER_ROW", 3)
+    origins = strings(spark, "page", ["hub"])
+    result = related_pages(adjacency(spark, lines), origins, min_score=0.015, damping=0.5)
+    assert by_key(result.drop("origin")) == expected
