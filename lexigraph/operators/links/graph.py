@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexigraph.operators.links.adjacency import mentions, one_list_per_page, without_nulls
 from lexigraph.operators.links.passes import Fanout
 from lexigraph.plans.lineage import checkpoint
-from lexigraph.plans.skew import lookup_join
+from lexigraph.plans.skew import join_by_use, lookup_join
 
 # A trillion pages share about 50,000 hashes by chance.
 MAX_CLASHES = 1_000_000
@@ -148,9 +148,10 @@ def graph_of_links(links: DataFrame) -> Graph:
     )
     nodes, ids, sizes = _identify(pages)
     edges = real.withColumns({end: ids.of(end) for end in ("src", "dst")})
-    graph = Graph(nodes, edges, **sizes).with_sender_column("out_weight")
+    senders = nodes.select(F.col("id").alias("src"), "n_out", "out_weight").dropna()
+    edges = join_by_use(edges, senders, ["src"], F.col("n_out"))
     share = (F.col("weight") / F.col("out_weight")).alias("share")
-    return replace(graph, edges=graph.edges.select("src", "dst", share))
+    return Graph(nodes, edges.select("src", "dst", share), **sizes)
 
 
 def _identify(pages: DataFrame) -> tuple[DataFrame, PageIds, dict[str, int]]:

@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from lexigraph.functions.arrays import stacked
 from lexigraph.functions.names import site_of
 from lexigraph.operators.links.adjacency import edges, mentions, one_list_per_page
-from lexigraph.operators.links.flow import (
-    DAMPING,
-    INITIAL_RANK,
-    ITERATIONS,
-    RankRule,
-    require_iterations,
-    run_rankings,
-)
+from lexigraph.operators.links.flow import DAMPING, INITIAL_RANK, ITERATIONS, require_iterations
 from lexigraph.operators.links.graph import graph_of_links
 from lexigraph.operators.links.sightings import distinct_sightings
+from lexigraph.operators.links.uniform_ranks import uniform_ranks
 from lexigraph.operators.words.tokens import neighbours, word_sequences
 
 
@@ -28,8 +22,7 @@ def weighted_ranks(
     """
     require_iterations(iterations)
     graph = graph_of_links(links)
-    rules = {"rank": RankRule.uniform(graph.n_pages, damping)}
-    return run_rankings(graph, rules, {"rank": F.lit(INITIAL_RANK)}, iterations).drop("id")
+    return uniform_ranks(graph, graph.n_pages, damping, F.lit(INITIAL_RANK), iterations).drop("id")
 
 
 def sighting_ranks(
