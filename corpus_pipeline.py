@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm import mixing
 from lexigraph.llm.exact_copies import drop_exact_copies
+from lexigraph.llm.memory import small_batches
 from lexigraph.llm.packing import pack
 from lexigraph.llm.queries import read_table, training_labels
 from lexigraph.llm.simhash import drop_near_copies
 from lexigraph.llm.toxicity import drop_toxic, fit_toxicity
-from lexigraph.plans.lineage import fresh_table, release
+from lexigraph.plans.lineage import as_table, fresh_table, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and keep the rows that the model passes.
 
-    A null text is scored as the empty one, and every row is judged alone, repeated or not.
+    A null text is scored as the empty one, and every row is judged alone, repeated or not. The
+    rows are scored and stored here, because the size of the batches is settled when a job runs.
     """
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    with small_batches(spark):
+        return fresh_table(drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir))))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, fresh_table(stage(spark, docs, sf_dir))
+        earlier, docs = docs, as_table(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
