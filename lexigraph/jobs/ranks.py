@@ -160,14 +160,14 @@ def _state_writer(state: DataFrame) -> Callable[[str], None]:
 def _store_iterations(states: FolderSeries, path: str, numbers: Sequence[int]) -> str:
     """Store the states that follow the one in ``path``, and return the folder of the last.
 
-    The first iteration settles the pages and their lists. The later ones shuffle only credit.
+    The first iteration settles the pages and moves their lists, once. The others move only credit.
     """
     formula, state = states.note(path), _parsed_once(states.spark, path)
     n_names = state.agg(F.sum(F.size("links") + 1)).first()[0] or 0
     with fixed_layout(states.spark, n_names) as layout:
         for number in numbers:
             if number == numbers[0]:
-                state = layout.hold(pagerank_step(state, **formula), "page")
+                state = layout.hold(pagerank_step(state, **formula, by_page=True), "page")
             else:
                 state = checkpoint(pagerank_step(state, **formula, complete=True))
             path = states.add(number, _state_writer(state), **formula)

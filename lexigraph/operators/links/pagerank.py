@@ -47,9 +47,18 @@ def credit_sums(sent: DataFrame) -> DataFrame:
     return sent.groupBy(F.col("dst").alias("page")).agg(F.sum("credit").alias("total"))
 
 
-def attach_links(lists: DataFrame, sums: DataFrame) -> DataFrame:
-    """``(page, links, total)`` for every page that has a list, receives credit, or both."""
-    return lists.join(sums, "page", "full").select(
+def attach_links(lists: DataFrame, sums: DataFrame, by_page: bool = False) -> DataFrame:
+    """``(page, links, total)`` for every page that has a list, receives credit, or both.
+
+    A full join forgets its partitioning. ``by_page`` makes it in two halves, which read both inputs
+    twice but, in a ``fixed_layout``, leave the result partitioned by page.
+    """
+    if by_page:
+        only_linked = sums.join(lists, "page", "left_anti")
+        pages = lists.join(sums, "page", "left").unionByName(only_linked, allowMissingColumns=True)
+    else:
+        pages = lists.join(sums, "page", "full")
+    return pages.select(
         "page", or_empty("links").alias("links"), F.coalesce("total", F.lit(0.0)).alias("total")
     )
 
@@ -60,20 +69,24 @@ def damped_rank(total: Column, n_nodes: int, damping: float = DAMPING) -> Column
 
 
 def pagerank_step(
-    state: DataFrame, n_nodes: int, damping: float = DAMPING, complete: bool = False
+    state: DataFrame,
+    n_nodes: int,
+    damping: float = DAMPING,
+    complete: bool = False,
+    by_page: bool = False,
 ) -> DataFrame:
     """``(page, rank, links)``: the next state, with one row per page.
 
     ``n_nodes`` is the line count of the original adjacency. It cannot be recounted from a later
     state, which also has rows for the pages that are only linked to. A state is ``complete`` if it
     has exactly one row for every name in it, as each result has. If such a state is partitioned by
-    page, its lists stay where they are.
+    page, its lists stay where they are. For any other state, ``by_page`` goes to ``attach_links``.
     """
     sums = credit_sums(credits(state))
     if complete:
         pages = state.select("page", "links").join(sums, "page", "left")
     else:
-        pages = attach_links(one_list_per_page(state), sums)
+        pages = attach_links(one_list_per_page(state), sums, by_page)
     rank = damped_rank(F.col("total"), n_nodes, damping)
     return pages.select("page", rank.alias("rank"), "links")
 

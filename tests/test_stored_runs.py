@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from lexigraph.jobs import ranks
+from lexigraph.plans import layout
 from lexigraph.sources.link_files import read_rank_state
 from tests import brute_force
 from tests.frames import by_key, text_file
@@ -28,6 +29,28 @@ def test_later_iterations_shuffle_only_credit(spark, tmp_path, as_if_large, monk
     assert by_key(last) == pytest.approx(brute_force.pagerank(LINES, iterations=3))
 
 
+def test_each_start_shuffles_the_lists_once(spark, tmp_path, as_if_large, monkeypatch):
+    def list_shuffles(node):
+        moves_lists = node.nodeName() == "Exchange" and "array" in node.schema().simpleString()
+        children = map(node.children().apply, range(node.children().size()))
+        return moves_lists + sum(map(list_shuffles, children))
+
+    shuffles, store = [], layout.checkpoint
+
+    def record(rows):
+        shuffles.append(list_shuffles(rows._jdf.queryExecution().executedPlan()))
+        return store(rows)
+
+    monkeypatch.setattr(layout, "checkpoint", record)
+    run = str(tmp_path / "run")
+    ranks.seed_run(spark, text_file(tmp_path / "graph", "\n".join(LINES)), run)
+    ranks.resume_run(spark, run, iterations=2)
+    ranks.resume_run(spark, run, iterations=4)
+    assert shuffles == [1, 1]
+    last = read_rank_state(spark, ranks.last_state(spark, run)[1]).drop("links")
+    assert by_key(last) == pytest.approx(brute_force.pagerank(LINES, iterations=4))
+
+
 def test_states_are_gzipped_lines(spark, tmp_path):
     ranks.seed_run(spark, text_file(tmp_path / "graph", LINES[0]), str(tmp_path / "run"))
     parts = (tmp_path / "run" / "state-00000").glob("part-*")
