@@ -8,8 +8,10 @@ The words of a page stay in one block throughout. The model is spread over the b
 iteration each block sends out its part of the counts, and is sent the sums for its own words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ from lexigraph.operators.words.tokens import (
     tokenize,
 )
 from lexigraph.plans.blocks import BLOCK_LINKS, Arrays, Block, Blocks, Mail, held_blocks
-from lexigraph.plans.lineage import checkpoint
+from lexigraph.plans.lineage import checkpoint, fresh_table, release
 from lexigraph.plans.ordering import top_per_group
 
 # Every word is smoothed by this many occurrences, spread over the topics by their size.
@@ -38,6 +40,9 @@ TOLERANCE = 0.002
 # Shares are whole numbers of this unit. Most are next to 0 or 1, and so take little room when sent.
 _SHARE_UNIT = 2.0**-40
 
+# Pages are judged in stretches of about so many words, whose figures fit the processor's cache.
+_WORDS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -62,18 +67,23 @@ def learn_topics(
     """Learn one set of topics from the pages of both corpora."""
     if n_topics < 2 or tolerance <= 0:
         raise ValueError("at least two topics and a positive tolerance are needed")
-    tokens = tokenize(tag_union(left, right).dropna(subset="page"))
-    tokens, bag = remove_stopwords(tokens, stopwords), F.xxhash64("side", "page").alias("bag")
+
+    def folded(words: DataFrame) -> DataFrame:
+        return remove_folded_stopwords(fold_words(words), stopwords)
+
+    lines = tag_union(left, right).dropna(subset="page").select("side", "page", "text")
+    tokens = fresh_table(remove_stopwords(tokenize(lines), stopwords))
+    bag = F.xxhash64("side", "page").alias("bag")
     pages = checkpoint(tokens.groupBy("side", "page").count())
     n_tokens, longest = (n or 0 for n in pages.agg(F.sum("count"), F.max("count")).first())
-    folded = checkpoint(remove_folded_stopwords(fold_words(tokens.select(bag, "word")), stopwords))
-    vocabulary, ids = name_ids(folded.select("word").distinct())
-    cells = folded.select("bag", ids.of("word").alias("id"), F.lit(1))
+    vocabulary, ids = name_ids(folded(tokens.select("word").distinct()).distinct())
+    cells = folded(tokens.select(bag, "word")).select("bag", ids.of("word").alias("id"), F.lit(1))
     # A block adds up its own tokens, unless those of one page would overfill it.
     if longest > BLOCK_LINKS:
         cells = cells.groupBy("bag", "id").count()
     mixture = _Mixture(n_topics)
     with held_blocks(cells, n_tokens) as blocks:
+        release(tokens)
         mixture.fit(blocks, tolerance)
     return Topics(mixture.topics_of(pages.withColumn("bag", bag)), mixture.saliences(vocabulary))
 
@@ -176,8 +186,8 @@ def _draw_topics(n_topics: int, block: Block, _: Mail) -> Mail:
 
 def _count_words(block: Block, shares: np.ndarray, fit: float) -> Mail:
     """Count the block's words by its pages' shares, and send each word's counts to its home."""
-    n = block.weights
-    counts = np.stack([np.bincount(block.targets, n * block.on_links(own)) for own in shares])
+    n, targets = block.weights.astype(float), block.targets.astype(np.intp)
+    counts = np.stack([np.bincount(targets, block.on_links(own) * n) for own in shares])
     sizes = [*shares.sum(axis=1), *(shares * block.sum_by_sender(n)).sum(axis=1)]
     return Mail(block.to_homes(counts), [shares], [fit, len(block.ids), *sizes])
 
@@ -191,19 +201,35 @@ def _divide_pages(topic_words: list[float], block: Block, known: Mail) -> Mail:
     (shares,), n = known.kept, block.weights.astype(float)
     counts, length = known.gathered().reshape(len(shares), -1), block.sum_by_sender(n)
     other_words = sum(topic_words) + len(shares) - length
-    in_all = np.rint(counts.sum(axis=0)).take(block.targets) - n + PRIOR_OCCURRENCES
+    extents = (np.array(topic_words)[:, None] + 1 - shares * length) / other_words
+    totals, by_word = np.rint(counts.sum(axis=0)), np.ascontiguousarray(counts.T)
     evidence = np.empty_like(shares)
-    for topic, size in enumerate(topic_words):
-        extent = (size + 1 - shares[topic] * length) / other_words
-        in_topic = counts[topic].take(block.targets) - block.on_links(shares[topic]) * n
-        expected = np.maximum(in_topic, 0.0) / block.on_links(extent)
-        evidence[topic] = block.sum_by_sender(n * np.log((expected + PRIOR_OCCURRENCES) / in_all))
+    for pages, links in _stretches(block):
+        words, n_words, times = block.targets[links], block.n_links[pages], n[links]
+        own = shares[:, pages].repeat(n_words, axis=1)
+        own *= times
+        lifts = np.subtract(by_word.take(words, axis=0).T, own, out=own)
+        np.maximum(lifts, 0.0, out=lifts)
+        lifts /= extents[:, pages].repeat(n_words, axis=1)
+        lifts += PRIOR_OCCURRENCES
+        lifts /= totals.take(words) - times + PRIOR_OCCURRENCES
+        np.log(lifts, out=lifts)
+        lifts *= times
+        evidence[:, pages] = np.add.reduceat(lifts, block.starts[pages] - links.start, axis=1)
     best = evidence.max(axis=0)
     odds = np.exp(evidence - best)
     shares = np.rint(odds / odds.sum(axis=0) / _SHARE_UNIT) * _SHARE_UNIT
     return _count_words(block, shares, (best / length).sum())
 
 
+def _stretches(block: Block) -> Iterator[tuple[slice, slice]]:
+    """A few whole pages at a time, and their links."""
+    firsts = np.flatnonzero(np.diff(block.starts // _WORDS_AT_ONCE, prepend=-1))
+    bounds = np.append(block.starts, len(block.targets))
+    for first, end in pairwise([*firsts, len(block.ids)]):
+        yield slice(first, end), slice(bounds[first], bounds[end])
+
+
 def _shares(block: Block, counted: Mail) -> Arrays:
     return block.ids, *counted.kept[0]
 

@@ -277,7 +277,8 @@ def _sealed(arrays: Arrays) -> bytes:
     parts = []
     for array in map(np.ascontiguousarray, arrays):
         raw = array.reshape(-1, 1).view(np.uint8)
-        parts.append((array.dtype.str, array.shape, raw.tobytes(_byte_order(array.dtype))))
+        # tobytes can reorder too, but does so one byte at a time.
+        parts.append((array.dtype.str, array.shape, raw.ravel(_byte_order(array.dtype)).tobytes()))
     plain = pickle.dumps(parts)
     return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
 

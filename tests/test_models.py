@@ -204,6 +204,23 @@ def test_topics_move_letters_and_do_not_depend_on_the_blocks(spark, monkeypatch)
     assert iterations[-1].count() == 12
 
 
+def test_topics_read_each_line_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    draw = random.Random(2)
+    pools = [[f"{field}{i}" for i in range(9)] + ["and"] for field in ("river", "money")]
+    rows = [(f"page-{n}", " ".join(draw.choices(pools[n % 3 == 0], k=20))) for n in range(60)]
+    corpus = frame(spark, rows, "page string, text string")
+    watched = corpus.withColumn("text", F.udf(read).asNondeterministic()("text"))
+    pages = learn_topics(watched, corpus.limit(0), n_topics=2).pages.drop("side")
+    assert by_key(pages) == {f"page-{n}": 1 + (n % 3 == 0) for n in range(60)}
+    assert reads.value == len(rows)
+
+
 def test_topic_shares_add_up_on_awkward_rows(spark, awkward_tables, as_if_large):
     topics = learn_topics(*Tables(spark, awkward_tables).comparison(), n_topics=3)
     result = compare_by_topics(topics).collect()
