@@ -1,9 +1,12 @@
 """A block of queries gets exact scores and rankings, however its work is divided."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from lexigraph.llm import block_scores, block_search
+from lexigraph.llm.blobs import from_blob, to_blob
 from lexigraph.llm.block_scores import UNIT, QueryBlock
 from lexigraph.llm.bm25 import Bm25Index, inverse_frequency
 from lexigraph.llm.retrieval import PLACE_BITS
@@ -101,3 +104,21 @@ def test_most_scores_are_never_put_in_order(monkeypatch):
     scores = np.random.default_rng(4).integers(0, 10**6, (2000, 10)).astype(np.float32)
     block_search._best_keys(scores, np.arange(2000), 6)
     assert sum(keys.size for keys in compared) < scores.size / 7
+
+
+def test_a_shard_of_repeated_rows_offers_each_id_once_and_none_to_its_holder(monkeypatch):
+    monkeypatch.setattr(block_search, "_DOCS_AT_ONCE", 160)
+    texts, doc_ids = texts_in(np.random.default_rng(5), np.arange(300) % 3), np.arange(600) // 2
+    index, term_ids = indexed([texts[doc_id] for doc_id in doc_ids])
+    shard = {"shard": 0, "doc": [*range(600)], "length": [9] * 600}
+    shard["index"] = to_blob(doc_ids, term_ids, *index)
+    block = block_search._Block(np.arange(300), np.ones(300, int), block_of(texts))
+    (letter,) = block_search._rank(SimpleNamespace(value=block), 5, 1, shard)["letter"].to_pylist()
+    floors, scores, places, _ = (n.reshape(300, -1) for n in from_blob(letter))
+
+    wanted = all_pairs(index, term_ids, texts)[::2].T
+    np.fill_diagonal(wanted, -1)
+    best = np.argsort(-wanted, kind="stable")[:, :5]
+    assert np.array_equal(places, 2 * best) and len(block.queries.n_dense) == 3
+    assert np.array_equal(scores, np.take_along_axis(wanted, best, axis=1))
+    assert np.array_equal(floors, scores[:, -1:])
